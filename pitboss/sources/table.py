@@ -1,0 +1,197 @@
+"""Parquet tables whose changes appear completely or not at all.
+
+Overwriting Parquet in place loses data if the job stops midway. So every write goes to a new folder,
+``data/load_id=<id>/<column>=<value>``, and then a small file in ``_versions`` lists the folders that
+make up the table. Readers use the last such file and never see an unfinished write.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import timedelta
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from pitboss.functions.clock import HOUR
+from pitboss.sources.files import Folder
+from pitboss.sources.schemas import check_columns
+
+
+class WriteConflict(RuntimeError):
+    """Another writer replaced the same rows first. Nothing was changed, and the job can be rerun."""
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table at one version, or some of its folders, each with the version that added it."""
+
+    spark: SparkSession
+    path: str
+    version: int = 0
+    schema: Mapping[str, Any] | None = None
+    folders: Mapping[str, int] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> list[str]:
+        """The partition value of each folder, as text. It repeats for every load that wrote to it."""
+        return [_partition_value(folder) for folder in self.folders]
+
+    def only(self, partitions: Iterable[object]) -> Snapshot:
+        """The part that lies in the given partitions."""
+        wanted = set(map(str, partitions))
+        kept = {folder: added for folder, added in self.folders.items() if _partition_value(folder) in wanted}
+        return replace(self, folders=kept)
+
+    def since(self, version: int) -> Snapshot:
+        """The part that was written after the given version."""
+        return replace(self, folders={folder: added for folder, added in self.folders.items() if added > version})
+
+    def last_load(self) -> Snapshot:
+        """The part that the latest write added."""
+        return self.since(self.version - 1)
+
+    def rows(self) -> DataFrame:
+        if self.schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        schema = StructType.fromJson(self.schema)
+        if not self.folders:
+            nothing = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(1).select(*nothing).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in self.folders)).select(*schema.names)
+
+
+def _partition_value(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+class Table:
+    """A table at ``path``, created by its first write.
+
+    Files are split by the ``partition_by`` column and sorted by ``sort_by``. With ``rebalance``, Spark
+    first merges small partitions and splits large ones, so a busy day is written by many tasks.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        *,
+        rebalance: bool = True,
+        keep_replaced: timedelta = HOUR,
+    ) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._partition_by = [partition_by] if partition_by else []
+        self._sort_by = list(sort_by)
+        self._rebalance = rebalance
+        self._keep_replaced = keep_replaced
+        self._own_folders: set[str] = set()
+        self._replaced_at: dict[str, float] = {}
+
+    def current(self) -> Snapshot:
+        """The latest version; version 0 if nothing has been written yet."""
+        latest = self._folder.last_name("_versions/*.json")
+        recorded = json.loads(self._folder.read_text(f"_versions/{latest}")) if latest else {}
+        return Snapshot(self._spark, self._folder.root, **recorded)
+
+    def read(self) -> DataFrame:
+        return self.current().rows()
+
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back from it."""
+        return self.write(rows, replacing=self.current()).rows()
+
+    def write(
+        self,
+        rows: DataFrame,
+        *,
+        replacing: Snapshot | None = None,
+        batch_id: int | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Snapshot:
+        """Add ``rows`` and drop the folders of ``replacing``, in one step.
+
+        Rows that another writer appends in the meantime stay. ``notes`` are recorded in the same step,
+        so that a job's progress cannot disagree with its output. A ``batch_id`` that is not above the
+        last one written marks a replay, which changes nothing.
+        """
+        before = self.current()
+        notes = dict(notes or {})
+        if batch_id is not None:
+            if batch_id <= before.notes.get("batch_id", -1):
+                return before
+            notes["batch_id"] = batch_id
+        dropped = set(replacing.folders) if replacing else set()
+        if before.folders.keys() - dropped:
+            check_columns(self._folder.root, rows.schema, StructType.fromJson(before.schema))
+        return self._commit(rows.schema.jsonValue(), self._write_files(rows), dropped, notes)
+
+    def drop(self, part: Snapshot) -> None:
+        """Take some folders out of the table."""
+        if part.folders:
+            self._commit(part.schema, [], set(part.folders), {})
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the latest version does not list: replaced, expired or never finished.
+
+        They can be deleted while no job is using the table.
+        """
+        listed = self.current().folders
+        found = []
+        for load in self._folder.names("data/load_id=*"):
+            parts = self._folder.names(f"data/{load}/*=*")
+            found += [f"data/{load}/{part}" for part in parts] or [f"data/{load}"]
+        return [self._folder.path(folder) for folder in found if folder not in listed]
+
+    def _write_files(self, rows: DataFrame) -> list[str]:
+        load = f"data/load_id=x{uuid.uuid4().hex}"
+        if self._rebalance:
+            rows = rows.hint("rebalance", *self._partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        rows.write.partitionBy(*self._partition_by).parquet(self._folder.path(load))
+        folders = [f"{load}/{part}" for part in self._folder.names(f"{load}/*=*")] if self._partition_by else [load]
+        self._own_folders.update(folders)
+        return folders
+
+    def _commit(self, schema: Mapping[str, Any], added: list[str], dropped: set[str], notes: dict) -> Snapshot:
+        while True:
+            base = self.current()
+            if not dropped <= base.folders.keys():
+                raise WriteConflict(f"{self._folder.root} was rewritten by another job")
+            version = base.version + 1
+            kept = {folder: since for folder, since in base.folders.items() if folder not in dropped}
+            record = {
+                "version": version,
+                "schema": schema,
+                "folders": kept | dict.fromkeys(added, version),
+                "notes": {**base.notes, **notes},
+            }
+            draft, final = f"_versions/{uuid.uuid4().hex}.draft", f"_versions/{version:012d}.json"
+            self._folder.write_text(draft, json.dumps(record))
+            if self._folder.publish(draft, final):
+                self._reclaim(dropped)
+                return Snapshot(self._spark, self._folder.root, **record)
+            if not self._folder.exists(final):
+                raise OSError(f"could not write {self._folder.path(final)}")
+
+    def _reclaim(self, dropped: set[str]) -> None:
+        """Delete folders that this object itself wrote and replaced, once readers have had time to finish."""
+        now = time.monotonic()
+        self._replaced_at.update(dict.fromkeys(dropped & self._own_folders, now))
+        self._own_folders -= dropped
+        for folder, replaced_at in list(self._replaced_at.items()):
+            if now - replaced_at >= self._keep_replaced.total_seconds():
+                self._folder.remove(folder)
+                del self._replaced_at[folder]
