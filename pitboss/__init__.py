@@ -1,3 +1 @@
 """Monitoring of high-volume betting feeds on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -22,6 +22,11 @@ DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+def now() -> datetime:
+    """The current time. Only entry points ask for it; everything else is told the time."""
+    return datetime.now(UTC)
+
+
 def utc(moment: datetime) -> datetime:
     """The moment in UTC. One without a time zone is taken to be in UTC already."""
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)

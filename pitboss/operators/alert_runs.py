@@ -135,14 +135,15 @@ def states(runs: DataFrame, ticks: DataFrame) -> DataFrame:
     last_ticks = ticks.groupBy("rule_id").agg(F.max("eval_ts").alias("last_tick"))
     next_start = F.lead("started_at").over(Window.partitionBy(*SERIES_KEY).orderBy("started_at"))
     hours = F.sequence(step_of("started_at", HOUR), step_of(F.coalesce("next_start", "last_tick"), HOUR))
-    covering = runs.withColumn("next_start", next_start).join(last_ticks, "rule_id").withColumn("hour", F.explode(hours))
+    covering = runs.withColumn("next_start", next_start).join(last_ticks, "rule_id")
     hourly_ticks = ticks.select("rule_id", "eval_ts", "failed").distinct().withColumn("hour", step_of("eval_ts", HOUR))
     state = """CASE WHEN failed THEN 'Error'
                     WHEN eval_ts > last_breach_at THEN 'Normal'
                     WHEN eval_ts >= fired_at THEN 'Firing'
                     ELSE 'Pending' END AS state"""
     return (
-        covering.join(hourly_ticks, ["rule_id", "hour"])
+        covering.withColumn("hour", F.explode(hours))
+        .join(hourly_ticks, ["rule_id", "hour"])
         .where("eval_ts >= started_at AND (next_start IS NULL OR eval_ts < next_start)")
         .selectExpr(*SERIES_KEY, "eval_ts", state, "if(eval_ts <= last_breach_at, started_at, NULL) AS active_since")
     )
@@ -175,7 +176,11 @@ def pending_sweep(rules: DataFrame, ticks: DataFrame, samples: DataFrame, trials
     counts = (
         join_pieces(tried, (*SERIES_KEY, "trial_pending_s"))
         .groupBy("rule_id", "trial_pending_s")
-        .agg(F.expr("count(*) AS runs"), F.expr("count(fired_at) AS fired_runs"), F.expr("sum(firing_ticks) AS firing_ticks"))
+        .agg(
+            F.expr("count(*) AS runs"),
+            F.expr("count(fired_at) AS fired_runs"),
+            F.expr("sum(firing_ticks) AS firing_ticks"),
+        )
     )
     everyone = rules.select("rule_id", each_trial.alias("trial_pending_s"))
     return everyone.join(counts, ["rule_id", "trial_pending_s"], "left").fillna(0)

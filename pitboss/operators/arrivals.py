@@ -65,7 +65,11 @@ def late_rows(feed: DataFrame, slacks: Sequence[int]) -> DataFrame:
         .agg(F.count("*").alias("records"), *(F.expr(f"count_if(delay_s > {60 * n}) AS late_{n}") for n in slacks))
     )
     by_slack = (
-        F.expr(f"struct({n} AS slack_minutes, sum(late_{n}) AS late_records, count_if(late_{n} = records) AS missed_bets)")
+        F.struct(
+            F.lit(n).alias("slack_minutes"),
+            F.expr(f"sum(late_{n}) AS late_records"),
+            F.expr(f"count_if(late_{n} = records) AS missed_bets"),
+        )
         for n in slacks
     )
     late_pct = percent(F.col("late_records"), F.col("records")).alias("late_pct")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.session import materialize
+from pitboss.session import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     order, which shrinks any graph by a constant share. So even long chains take logarithmically many passes.
     """
     merges: list[DataFrame] = []
-    remaining = materialize(_simple(edges))
+    remaining = stage(_simple(edges))
     while not remaining.isEmpty():
-        leaders = materialize(_leaders(remaining, seed=len(merges)))
-        remaining = materialize(_simple(_follow(_follow(remaining, "a", leaders), "b", leaders)))
+        leaders = stage(_leaders(remaining, seed=len(merges)))
+        remaining = stage(_simple(_follow(_follow(remaining, "a", leaders), "b", leaders)))
         merges.append(leaders)
     components = merges.pop() if merges else _leaders(remaining, seed=0)
     for leaders in reversed(merges):

@@ -2,8 +2,9 @@
 
 A flat 24-hour average is too low every evening, too high every morning, and takes a day to notice a
 promotion. The model here multiplies two things: the *season*, a game's usual share of the day at that
-hour, and the *level*, its bets in the last few hours relative to their season. Training estimates the
-seasons and picks, per game, the number of recent hours whose level predicted best.
+hour, and the *level*, its recent bets relative to their season. The level looks back just far enough to
+rest on a given number of bets, so it follows a busy game closely and is not thrown by a quiet one's noise.
+Training estimates the seasons and picks, per game, the number of bets that predicted best.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import HOUR, Span, step_at, step_of, step_start
@@ -20,17 +21,18 @@ from pitboss.operators.volume import SERIES_KEY
 from pitboss.session import materialize
 
 _HOURS_PER_DAY = 24
+_LOOK_BACK_HOURS = (1, 2, 3, 6, 12, 24)
 
 
 @dataclass(frozen=True)
 class ForecastModel:
-    """``level_hours`` are the candidates for measuring the level.
+    """``level_bets`` are the candidates for how many bets the level should rest on.
 
     A game's season starts from its feed's, which counts like ``prior_bets`` of the game's own.
     """
 
     training_days: int = 28
-    level_hours: tuple[int, ...] = (1, 2, 3, 6, 12, 24)
+    level_bets: tuple[int, ...] = (10, 30, 100, 300, 1_000, 3_000)
     prior_bets: int = 2_400
 
 
@@ -74,7 +76,7 @@ def _every_hour(counts: DataFrame, first: int, cut: int, end: int) -> DataFrame:
 def _seasons(whole_days: DataFrame, model: ForecastModel) -> DataFrame:
     """Each game's share of a day's bets at each hour, drawn towards its feed's where it has few bets."""
 
-    def bets_of(*keys: str):
+    def bets_of(*keys: str) -> Column:
         return F.sum("bets").over(Window.partitionBy(*keys))
 
     feed_share = (bets_of("game_type", "hour_of_day") + 1) / (bets_of("game_type") + _HOURS_PER_DAY)
@@ -84,13 +86,19 @@ def _seasons(whole_days: DataFrame, model: ForecastModel) -> DataFrame:
 
 
 def _candidates(series: DataFrame, model: ForecastModel) -> DataFrame:
-    """Add the flat baseline, and a forecast for each of ``level_hours``. All look only at earlier hours."""
+    """Add the flat baseline, and a forecast for each of ``level_bets``. All look only at earlier hours."""
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("step")
-    columns = {"baseline_bets": F.avg("bets").over(in_order.rowsBetween(-_HOURS_PER_DAY - 1, -2))}
-    for hours in model.level_hours:
-        recent = in_order.rowsBetween(-hours, -1)
-        columns[f"from_{hours}h"] = F.col("season") * F.sum("bets").over(recent) / F.sum("season").over(recent)
-    return series.withColumns(columns)
+    recent = {"baseline_bets": F.avg("bets").over(in_order.rowsBetween(-_HOURS_PER_DAY - 1, -2))}
+    for hours in _LOOK_BACK_HOURS:
+        recent[f"bets_{hours}h"] = F.sum("bets").over(in_order.rowsBetween(-hours, -1))
+        recent[f"season_{hours}h"] = F.sum("season").over(in_order.rowsBetween(-hours, -1))
+
+    def forecast(enough: int) -> Column:
+        *shorter, longest = _LOOK_BACK_HOURS
+        levels = " ".join(f"WHEN bets_{hours}h >= {enough} THEN bets_{hours}h / season_{hours}h" for hours in shorter)
+        return F.expr(f"season * CASE {levels} ELSE bets_{longest}h / season_{longest}h END")
+
+    return series.withColumns(recent).withColumns({f"forecast_{bets}": forecast(bets) for bets in model.level_bets})
 
 
 def _best_candidate(candidates: DataFrame, cut: int, model: ForecastModel) -> DataFrame:
@@ -100,7 +108,7 @@ def _best_candidate(candidates: DataFrame, cut: int, model: ForecastModel) -> Da
     """
     game = Window.partitionBy(*SERIES_KEY)
     scored = []
-    for hours in model.level_hours:
-        error = F.expr(f"sum(if(step < {cut}, CAST(abs(from_{hours}h - bets) AS decimal(28,6)), 0))").over(game)
-        scored.append(F.struct(error.alias("error"), F.lit(-hours).alias("tie"), F.col(f"from_{hours}h").alias("bets")))
+    for bets in model.level_bets:
+        error = F.expr(f"sum(if(step < {cut}, CAST(abs(forecast_{bets} - bets) AS decimal(28,6)), 0))").over(game)
+        scored.append(F.struct(error.alias("error"), F.lit(bets).alias("tie"), F.col(f"forecast_{bets}").alias("bets")))
     return candidates.withColumn("forecast_bets", F.array_min(F.array(*scored))["bets"])

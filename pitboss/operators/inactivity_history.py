@@ -31,7 +31,7 @@ def exact_slice_counts(traffic: DataFrame, rule: InactivityRule) -> DataFrame:
     The versions of a bet may disagree about its time. Knowing its next appearance lets a sliding window
     count it once even then.
     """
-    bet = Window.partitionBy("game_id", *BET_KEY).orderBy("slice")
+    bet = Window.partitionBy(*BET_KEY, "game_id").orderBy("slice")
     return (
         traffic.select("game_id", *BET_KEY, _slice_of("created_at", rule))
         .distinct()
@@ -64,6 +64,7 @@ def silent_ticks(
     tick_time = step_start(F.col("step"), rule.every)
     ticks = ticks.withColumns(
         {
+            "eval_ts": tick_time,
             "today": utc_day(tick_time),
             "covered_days": covered_days(first_minute, tick_time - F.lit(rule.lag + rule.window), rule),
         }
@@ -73,7 +74,7 @@ def silent_ticks(
         silent = silent.where(F.col("step") >= first)
     return (
         _with_lifecycle(silent, in_catalog(active_days(daily), games), rule)
-        .select("game_id", "game_type", "lifecycle", tick_time.alias("eval_ts"), expected_bets(rule).alias("expected_bets"))
+        .select("game_id", "game_type", "lifecycle", "eval_ts", expected_bets(rule).alias("expected_bets"))
         .where("expected_bets IS NOT NULL")
     )
 

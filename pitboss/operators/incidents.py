@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitboss.operators.components import connected_components
 from pitboss.operators.sliding import with_chain_start
-from pitboss.session import materialize
+from pitboss.session import stage
 
 
 def group_into_incidents(runs: DataFrame, rules: DataFrame) -> DataFrame:
@@ -19,14 +19,14 @@ def group_into_incidents(runs: DataFrame, rules: DataFrame) -> DataFrame:
     is all that links connect. Runs are never paired up: those of a rule that overlap form one *node*, and
     each chain of overlapping runs of a game ties its nodes to its first.
     """
-    spans = materialize(
+    spans = stage(
         runs.join(rules.select("rule_id", "receiver"), "rule_id").select(
             "rule_id", "series", "started_at", "last_breach_at", "receiver", "labels.game_id"
         )
     )
-    rule_chains = _chains(spans, ["rule_id"]).selectExpr("rule_id", "started_at", "struct(chain_start, rule_id) AS node")
-    placed = spans.join(rule_chains, ["rule_id", "started_at"])
-    grouped = materialize(
+    nodes = _chains(spans, ["rule_id"]).selectExpr("rule_id", "started_at", "struct(chain_start, rule_id) AS node")
+    placed = spans.join(nodes, ["rule_id", "started_at"])
+    grouped = stage(
         placed.join(connected_components(_game_links(placed)), "node", "left").withColumn(
             "component", F.coalesce("component", "node")
         )

@@ -6,7 +6,7 @@ same answers on the raw and on the normalised feed. Any number of them run in on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -15,13 +15,27 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import MINUTE, complete_window, truncate, utc_day
+from pitboss.functions.clock import MINUTE, complete_window, step_of, truncate, utc_day
 from pitboss.functions.ratios import rounded_ratio
+from pitboss.operators import schedule
 from pitboss.operators.dimensions import listed_keys, mark_listed
 from pitboss.operators.frames import worst_first
 from pitboss.operators.versions import latest_version
 from pitboss.settings import QualityRule
 
+# The built-in checks, with the label that each gives its alerts.
+FIELDS = {
+    "casino": "casino (wlId)",
+    "country": "country",
+    "game": "game (gameId)",
+    "currency": "currency",
+    "player": "player (wlUserId)",
+    "eur_conversion": "EUR conversion",
+}
+
+# Only the shape of a country code is checked, not whether the country exists.
+COUNTRY_CODE = "[A-Z]{2}"
+
 
 @dataclass(frozen=True)
 class RowCheck:
@@ -74,23 +88,26 @@ def is_unconverted(amount: str, converted: str) -> Column:
     return F.expr(f"coalesce(`{amount}`, 0) > 0 AND coalesce(`{converted}`, 0) = 0")
 
 
-# The built-in checks by name, with their alert labels. Only the shape of a country code is checked.
-_BUILT_IN: dict[str, Callable[[Tables], Check]] = {
-    "casino": lambda tables: KeyCheck("casino (wlId)", "wl_id", tables["casinos"], "wl_id"),
-    "country": lambda _: RowCheck("country", is_not_like("country", "[A-Z]{2}"), "country"),
-    "game": lambda tables: KeyCheck("game (gameId)", "game_id", tables["games"], "game_id"),
-    "currency": lambda tables: KeyCheck("currency", "currency", tables["currencies"], "symbol"),
-    "player": lambda _: RowCheck("player (wlUserId)", is_empty("wl_user_id"), "wl_user_id"),
-    "eur_conversion": lambda _: RowCheck("EUR conversion", is_unconverted("bet_size", "converted_bet")),
-}
-
-
 def built_in_checks(names: Sequence[str], tables: Tables) -> list[Check]:
     """The named checks. Only the reference tables that they need are opened."""
-    unknown = [name for name in names if name not in _BUILT_IN]
-    if unknown:
-        raise ValueError(f"no such check: {', '.join(unknown)}; choose from {', '.join(_BUILT_IN)}")
-    return [_BUILT_IN[name](tables) for name in names]
+    return [_built_in_check(name, tables) for name in names]
+
+
+def _built_in_check(name: str, tables: Tables) -> Check:
+    match name:
+        case "casino":
+            return KeyCheck(FIELDS[name], "wl_id", tables["casinos"], "wl_id")
+        case "country":
+            return RowCheck(FIELDS[name], is_not_like("country", COUNTRY_CODE), "country")
+        case "game":
+            return KeyCheck(FIELDS[name], "game_id", tables["games"], "game_id")
+        case "currency":
+            return KeyCheck(FIELDS[name], "currency", tables["currencies"], "symbol")
+        case "player":
+            return RowCheck(FIELDS[name], is_empty("wl_user_id"), "wl_user_id")
+        case "eur_conversion":
+            return RowCheck(FIELDS[name], is_unconverted("bet_size", "converted_bet"))
+    raise ValueError(f"there is no check {name!r}; choose from {', '.join(FIELDS)}")
 
 
 def _flagged(records: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, dict[str, Check]]:
@@ -123,7 +140,9 @@ def missing_now(records: DataFrame, checks: Sequence[Check], as_of: datetime, ru
     """The alert frame for the last complete window, worst field first. Healthy fields are in it, at 0."""
     window = complete_window(as_of, MINUTE, rule.lag, rule.window)
     rates = with_null_pct(count_flags(records.where(window.contains("created_at")), checks))
-    return worst_first(rates.select("feed_type", "field", "null_pct"), F.desc("null_pct"), ["feed_type", "field"])
+    # One row per feed and check is too little to sort in parallel.
+    frame = rates.select("feed_type", "field", "null_pct").coalesce(1)
+    return worst_first(frame, F.desc("null_pct"), ["feed_type", "field"])
 
 
 def missing_by_window(records: DataFrame, checks: Sequence[Check], rule: QualityRule) -> DataFrame:
@@ -132,6 +151,11 @@ def missing_by_window(records: DataFrame, checks: Sequence[Check], rule: Quality
     return with_null_pct(count_flags(windowed, checks, "minute_start"))
 
 
+def at_ticks(windows: DataFrame, rule: QualityRule) -> DataFrame:
+    """Add the tick (``eval_ts``) at which each of those windows is checked."""
+    return schedule.at_ticks(windows, step_of("minute_start", rule.window) + 1, rule.window, rule.lag, rule.every)
+
+
 def missing_by_day(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Counts and ``null_pct`` per day, with the number of minutes that had a flagged record."""
     minutes = count_flags(records.withColumn("minute_start", truncate("created_at", MINUTE)), checks, "minute_start")

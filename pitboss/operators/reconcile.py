@@ -20,7 +20,7 @@ def rollup_against_feed(cells: DataFrame, bets: DataFrame) -> DataFrame:
     return (
         exact.withColumnRenamed("bets", "raw_bets")
         .join(stored, ["feed", "hour_start"], "full")
-        .selectExpr("feed", "hour_start", "coalesce(raw_bets, 0) AS raw_bets", "double(coalesce(bets, 0)) AS rollup_bets")
+        .selectExpr("feed", "hour_start", "nvl(raw_bets, 0) AS raw_bets", "double(nvl(bets, 0)) AS rollup_bets")
         .withColumn("diff_pct", percent(F.expr("rollup_bets - raw_bets"), F.col("raw_bets")))
     )
 

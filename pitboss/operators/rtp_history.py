@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitboss.functions.clock import HOUR, step_at, step_of, step_start
 from pitboss.functions.ratios import MONEY_TOTAL, money_sum, percent
-from pitboss.operators import rtp
+from pitboss.operators import rtp, schedule
 from pitboss.operators.rtp import GAME_KEY, MEASURES, PLAYER_KEY, WINDOW_KEY
 from pitboss.operators.sliding import Share, each_step, sliding_totals, with_run
 from pitboss.settings import RtpRule
@@ -43,6 +43,11 @@ def rolling_totals(
     )
 
 
+def player_stretches(play: DataFrame, lengths: Mapping[str, timedelta], grain: timedelta) -> DataFrame:
+    """``rolling_totals`` per game and player. The user id leads the key, which makes its sort cheap."""
+    return rolling_totals(play, (*reversed(PLAYER_KEY), *GAME_KEY), lengths, grain)
+
+
 def window_totals(
     play: DataFrame, lengths: Mapping[str, timedelta], grain: timedelta, last: int, first: int | None = None
 ) -> DataFrame:
@@ -51,9 +56,9 @@ def window_totals(
     Players are summed per stretch before stretches become windows, so the work on player rows is the
     same however long the windows are and however finely they slide.
     """
-    players = rolling_totals(play, (*GAME_KEY, *PLAYER_KEY), lengths, grain)
+    stretches = rtp.game_totals(player_stretches(play, lengths, grain), "first_step", "last_step")
     return (
-        each_step(rtp.game_totals(players, "first_step", "last_step"), first, last)
+        each_step(stretches, first, last)
         .groupBy(*WINDOW_KEY, "step")
         .agg(
             money_sum("bet_eur").alias("bet_eur"),
@@ -71,6 +76,14 @@ def hourly_scores(play: DataFrame, until: datetime, rule: RtpRule) -> DataFrame:
     return rtp.score(window_totals(play, rule.lengths, HOUR, last=step_at(until, HOUR)), rule)
 
 
+def breaching_ticks(play: DataFrame, rule: RtpRule, last: datetime, first: datetime | None = None) -> DataFrame:
+    """The scores that raise an alert, at each tick (``eval_ts``) of the buckets from ``first`` through ``last``."""
+    first_step = None if first is None else step_at(first, rule.bucket)
+    totals = window_totals(play, rule.lengths, rule.bucket, step_at(last, rule.bucket), first_step)
+    breaches = rtp.score(totals, rule).where("breaching")
+    return schedule.at_ticks(breaches, F.col("step"), rule.bucket, timedelta(0), rule.every)
+
+
 def breach_counts(scores: DataFrame) -> DataFrame:
     """Per game and window, how often RTP was too high before and after removing the top winner."""
     return scores.groupBy(*WINDOW_KEY).agg(

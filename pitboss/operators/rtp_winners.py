@@ -5,19 +5,19 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import HOUR, step_at, step_start
-from pitboss.functions.ratios import MONEY_TOTAL
+from pitboss.functions.ratios import MONEY_TOTAL, money_sum
 from pitboss.functions.text import number_label
 from pitboss.operators.rtp import GAME_KEY, PLAYER_KEY, WINDOW_KEY, per_window
-from pitboss.operators.rtp_history import rolling_totals
+from pitboss.operators.rtp_history import player_stretches, rolling_totals
 from pitboss.operators.sliding import each_step
-from pitboss.session import materialize
+from pitboss.session import stage
 from pitboss.settings import RtpRule
 
-_SPIKE_KEY = [*WINDOW_KEY, "step"]
+_SPIKE_KEY = ["step", *WINDOW_KEY]
 
 # Net wins are put into bands by their logarithm. Each band spans about 4%, and the whole range of a
 # money total takes fewer than 1,500 of them.
@@ -32,28 +32,30 @@ def explain_spikes(play: DataFrame, until: datetime, rule: RtpRule) -> DataFrame
     wins are summed by band, and only the band in which the running sum reaches the excess is put in
     order, with equal amounts counted together. The result is exact.
     """
-    wins = materialize(
-        rolling_totals(play, (*GAME_KEY, *PLAYER_KEY), rule.lengths, HOUR)
-        .where("win_eur > bet_eur")
-        .withColumn("net", F.expr("win_eur - bet_eur").cast(MONEY_TOTAL))
-        .withColumn("band", F.floor(F.log2("net") * _BANDS_PER_DOUBLING))
-        .select(*WINDOW_KEY, *PLAYER_KEY, "first_step", "last_step", "net", "band")
+    net = F.expr("win_eur - bet_eur").cast(MONEY_TOTAL)
+    winners = stage(
+        player_stretches(play, rule.lengths, HOUR)
+        .where(net > 0)
+        .select(*WINDOW_KEY, *PLAYER_KEY, "first_step", "last_step", net.alias("net"), _band(net).alias("band"))
     )
     last = step_at(until, HOUR)
-    winners = each_step(wins, last=last)
-    deciding_bands = materialize(_deciding_bands(winners.join(_spikes(play, last, rule), _SPIKE_KEY)))
-    return deciding_bands.join(_winners_needed(winners, deciding_bands), _SPIKE_KEY).select(
+    spikes = _with_deciding_band(_spikes(play, last, rule), winners, last)
+    return _at_deciding_amount(spikes, winners).select(
         *GAME_KEY,
         step_start(F.col("step"), HOUR).alias("window_end"),
         "window_label",
         F.col("top.wl_id").alias("top_wl_id"),
         F.col("top.wl_user_id").alias("top_wl_user_id"),
-        (-F.col("top.loss")).alias("top_net_win_eur"),
+        "top_net_win_eur",
         "winners",
-        (F.col("winners_before") + F.col("needed_in_band")).alias("winners_to_explain"),
+        F.expr("taken + excess div net + if(excess % net > 0, 1, 0) AS winners_to_explain"),
     )
 
 
+def _band(net: Column) -> Column:
+    return F.floor(F.log2(net) * _BANDS_PER_DOUBLING)
+
+
 def _spikes(play: DataFrame, last: int, rule: RtpRule) -> DataFrame:
     """The windows above their threshold, with the ``excess``: the win beyond what it allows."""
     thresholds = {window: Decimal(number_label(rule.target_pct + window.offset_pp)) for window in rule.windows}
@@ -68,36 +70,52 @@ def _spikes(play: DataFrame, last: int, rule: RtpRule) -> DataFrame:
     )
 
 
-def _deciding_bands(winners: DataFrame) -> DataFrame:
-    """Per spike: its top winner and number of winners, and the band in which the excess is reached."""
-    bands = winners.groupBy(*_SPIKE_KEY, "excess", "band").agg(
-        F.count("*").alias("players"),
-        F.sum("net").alias("won"),
-        F.min(F.struct((-F.col("net")).alias("loss"), *PLAYER_KEY)).alias("top"),
+def _with_deciding_band(spikes: DataFrame, winners: DataFrame, last: int) -> DataFrame:
+    """Per spike: its number of winners, its top net win, and the band in which the excess is reached."""
+    alike = winners.groupBy(*WINDOW_KEY, "first_step", "last_step", "band").agg(
+        F.count("*").alias("players"), money_sum("net").alias("won"), F.max("net").alias("net")
+    )
+    bands = (
+        each_step(alike, last=last)
+        .groupBy(*_SPIKE_KEY, "band")
+        .agg(F.sum("players").alias("players"), money_sum("won").alias("won"), F.max("net").alias("net"))
+        .join(spikes, _SPIKE_KEY)
     )
     spike = Window.partitionBy(*_SPIKE_KEY)
-    described = bands.withColumns({"winners": F.sum("players").over(spike), "top": F.min("top").over(spike)})
-    return _reaching_excess(described, F.desc("band"))
+    described = bands.withColumns(
+        {"winners": F.sum("players").over(spike), "top_net_win_eur": F.max("net").over(spike), "taken": F.lit(0)}
+    )
+    return _reaching_excess(described).withColumnRenamed("band", "deciding_band").drop("players", "won", "net")
 
 
-def _winners_needed(winners: DataFrame, deciding_bands: DataFrame) -> DataFrame:
-    """Per spike, how many winners of its deciding band it takes to cover what higher bands left over."""
+def _at_deciding_amount(spikes: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per spike: its ``top`` winner, and the ``net`` amount at which the excess is reached.
+
+    Only the winners of two bands are fetched for it. They meet the spikes a day of window ends at a time.
+    """
+    bands = F.array_distinct(F.array("deciding_band", _band(F.col("top_net_win_eur"))))
+    wanted = spikes.withColumn("day", F.expr("floor(step / 24)")).withColumn("band", F.explode(bands))
     amounts = (
-        winners.join(deciding_bands.select(*_SPIKE_KEY, "band", "excess"), [*_SPIKE_KEY, "band"])
-        .groupBy(*_SPIKE_KEY, "excess", "net")
-        .agg(F.count("*").alias("players"), F.sum("net").alias("won"))
+        winners.withColumn("day", F.expr("explode(sequence(floor(first_step / 24), floor(last_step / 24)))"))
+        .join(wanted, [*WINDOW_KEY, "day", "band"])
+        .where("step BETWEEN first_step AND last_step AND (band = deciding_band OR net = top_net_win_eur)")
+        .groupBy(*spikes.columns, "band", "net")
+        .agg(F.count("*").alias("players"), money_sum("net").alias("won"), F.min(F.struct(*PLAYER_KEY)).alias("top"))
     )
-    needed = F.expr("winners_before + excess div net + if(excess % net > 0, 1, 0)")
-    return _reaching_excess(amounts, F.desc("net")).select(*_SPIKE_KEY, needed.alias("needed_in_band"))
+    named = amounts.withColumn("top", F.first("top").over(_largest_first()))
+    return _reaching_excess(named.where("band = deciding_band"))
+
+
+def _largest_first() -> WindowSpec:
+    return Window.partitionBy(*_SPIKE_KEY).orderBy(F.desc("net"))
 
 
-def _reaching_excess(groups: DataFrame, largest_first: Column) -> DataFrame:
-    """Each spike's group of winners at which their running sum reaches the excess.
+def _reaching_excess(groups: DataFrame) -> DataFrame:
+    """Each spike's group of winners at which the running sum of what they ``won`` reaches the excess.
 
-    It comes with the ``winners_before`` it and with the part of the ``excess`` that they leave over.
+    The groups before it are added to the winners ``taken`` and subtracted from the ``excess``.
     """
-    so_far = Window.partitionBy(*_SPIKE_KEY).orderBy(largest_first)
-    won_before = (F.sum("won").over(so_far) - F.col("won")).cast(MONEY_TOTAL)
-    return groups.withColumns(
-        {"winners_before": F.sum("players").over(so_far) - F.col("players"), "excess": F.col("excess") - won_before}
-    ).where("excess > 0 AND excess <= CAST(won AS decimal(28,4))")
+    players_before = F.sum("players").over(_largest_first()) - F.col("players")
+    won_before = F.sum("won").over(_largest_first()).cast(MONEY_TOTAL) - F.col("won")
+    remaining = groups.withColumns({"taken": F.col("taken") + players_before, "excess": F.col("excess") - won_before})
+    return remaining.where("excess > 0 AND excess <= won")

@@ -9,14 +9,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import SECOND, instant, step_of, step_start
+from pitboss.functions.clock import SECOND, instant, step_start
 from pitboss.operators.alert_runs import join_pieces, run_pieces, transitions
 
 
-def at_ticks(verdicts: DataFrame, period_end: Column, grain: timedelta, lag: timedelta, every: timedelta) -> DataFrame:
-    """Repeat each period's rows at the ticks (``eval_ts``) for which it is the last complete period."""
-    first = step_of(period_end, every) + math.ceil(lag / every)
-    ticks = verdicts.withColumn("eval_ts", F.explode(F.sequence(first, first + (grain // every - 1))))
+def at_ticks(verdicts: DataFrame, end_step: Column, grain: timedelta, lag: timedelta, every: timedelta) -> DataFrame:
+    """Repeat each period's rows at the ticks (``eval_ts``) for which it is the last complete period.
+
+    A period ends where ``end_step`` begins, and counts as complete ``lag`` later.
+    """
+    ticks_per_period = grain // every
+    first = end_step * ticks_per_period + math.ceil(lag / every)
+    ticks = verdicts.withColumn("eval_ts", F.explode(F.sequence(first, first + (ticks_per_period - 1))))
     return ticks.withColumn("eval_ts", step_start(F.col("eval_ts"), every))
 
 

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import ALL_TIME, Span
 
-BET_KEY = ("feed", "mongo_id")
+# The id comes first because Spark sorts fastest when the leading column already tells most rows apart.
+BET_KEY = ("mongo_id", "feed")
 
 
-def latest_version(rows: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
-    """The row with the highest ``row_version`` for each key, plus any aggregates in ``also``.
+def latest_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row with the highest ``row_version`` for each key.
 
-    An aggregate rather than a ranking window: each task reduces a key to one row before the shuffle,
-    however many versions or copies it has, and columns that nobody uses are never read.
+    Safe for hot keys: Spark plans this as a partial ``WindowGroupLimit``, so every task cuts a key down to
+    one row before the shuffle, however many versions or copies it has.
     """
-    newest = [F.expr(f"max_by(`{name}`, row_version) AS `{name}`") for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*newest, *also)
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("row_version"))
+    return rows.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1").drop("recency")
+
+
+def with_version_count(current: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add ``versions``: how many distinct versions each bet has in the feed."""
+    updated = feed.groupBy(*BET_KEY).agg(F.count_distinct("row_version").alias("versions")).where("versions > 1")
+    return current.join(updated, list(BET_KEY), "left").selectExpr(*current.columns, "nvl(versions, 1) AS versions")
 
 
 def live_dimension(table: DataFrame, key: str) -> DataFrame:
@@ -43,23 +50,23 @@ def current_bets(feed: DataFrame, span: Span = ALL_TIME, *, created_at_is_fixed:
     return latest_version(candidates, BET_KEY).where("created_at IS NOT NULL")
 
 
-def version_changes(stored: DataFrame, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
-    """What ``arrivals`` change about the current rows of ``stored``, which has the same columns.
+def version_changes(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
+    """What ``arrivals`` change about the current bets among the ``stored`` rows, which have the same columns.
 
     Each new current row comes with ``weight`` 1 and the row it supersedes with ``weight`` -1. Copies and
     outdated versions change nothing, so applying the same arrivals twice is harmless.
     """
+    key = list(BET_KEY)
+    newest = latest_version(arrivals, key)
+    if stored is None:
+        return newest.withColumn("weight", F.lit(1))
     values = F.struct(*(name for name in arrivals.columns if name not in key))
-    affected = stored.join(arrivals.select(*key).distinct(), list(key), "left_semi")
-    both = arrivals.select(*key, values.alias("row"), F.lit(None).cast("long").alias("stored_version")).unionByName(
-        affected.select(*key, values.alias("row"), F.col("row_version").alias("stored_version"))
-    )
-    newest = both.groupBy(*key).agg(
-        F.max_by("row", "row.row_version").alias("new"), F.max_by("row", "stored_version").alias("old")
-    )
+    previous = latest_version(stored.join(arrivals.select(*key).distinct(), key, "left_semi"), key)
     return (
-        newest.where("old IS NULL OR new.row_version > old.row_version")
-        .selectExpr(*key, "stack(2, 1, new, -1, old) AS (weight, row)")
+        newest.select(*key, values.alias("new"))
+        .join(previous.select(*key, values.alias("old")), key, "left")
+        .where("old IS NULL OR new.row_version > old.row_version")
+        .selectExpr(*key, "inline(array(struct(1 AS weight, new AS row), struct(-1 AS weight, old AS row)))")
         .where("row IS NOT NULL")
         .select(*key, "row.*", "weight")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import DAY, MICROSECOND, Span, floor_to, step_at, step_of, step_start
-from pitboss.operators import volume
+from pitboss.operators import schedule, volume
 from pitboss.operators.bets import count_bets
+from pitboss.operators.rollups import count_cells
 from pitboss.operators.sliding import Share, each_step, sliding_totals, with_run
 from pitboss.operators.volume import SERIES_KEY
 from pitboss.settings import VolumeRule
@@ -22,6 +23,11 @@ def bucket_counts(traffic: DataFrame, until: datetime, rule: VolumeRule) -> Data
     return count_bets(complete, "feed", "game_id", step_of("created_at", rule.bucket).alias("step"))
 
 
+def rollup_bucket_counts(cells: DataFrame, rule: VolumeRule) -> DataFrame:
+    """The same from cells of the minute rollup."""
+    return count_cells(cells, "feed", "game_id", step_of("minute_start", rule.bucket).alias("step"))
+
+
 def arrival_counts(traffic: DataFrame, rule: VolumeRule) -> DataFrame:
     """Rows per feed, game and bucket, split by ``known_from``: the first bucket judged after they arrived."""
     step = step_of("created_at", rule.bucket)
@@ -66,6 +72,12 @@ def backtest(traffic: DataFrame, until: datetime, rule: VolumeRule) -> DataFrame
     return score_buckets(bucket_counts(traffic, until, rule), rule, last=step_at(until, rule.bucket) - 1)
 
 
+def breaching_ticks(scores: DataFrame, rule: VolumeRule) -> DataFrame:
+    """The scores that raise an alert, repeated at each tick (``eval_ts``) that judges their bucket."""
+    breaches = scores.where(F.col("breaching") & ~volume.is_excluded(rule))
+    return schedule.at_ticks(breaches, F.col("step") + 1, rule.bucket, rule.lag, rule.every)
+
+
 def _is_sustained(buckets: Column, rule: VolumeRule) -> Column:
     return buckets >= rule.pending / rule.bucket
 

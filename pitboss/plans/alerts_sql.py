@@ -123,7 +123,8 @@ FROM worded
 NOTIFICATION_DIGEST = f"""{_WORDED},
 blocks AS (
     SELECT *, concat(
-        if(event = 'fired', ':red_circle:', ':large_green_circle:'), ' *', if(summary = '', title, summary), '*', chr(10),
+        if(event = 'fired', ':red_circle:', ':large_green_circle:'),
+        ' *', if(summary = '', title, summary), '*', chr(10),
         if(description = '', concat({_pairs(_AS_LIST_ITEM, (*LABELS, "team", "severity"))}), description), chr(10),
         if(rule_url LIKE 'http://%' OR rule_url LIKE 'https://%', '<' || rule_url || '|Open rule>  ·  ', ''),
         '<', silence_url, '|Silence>', if(dashboard_url != '', '  ·  <' || dashboard_url || '|Dashboard>', ''),
@@ -133,7 +134,8 @@ blocks AS (
 )
 SELECT rule_id, happened_at AS eval_ts, receiver, count(*) AS alerts,
        concat(if(bool_or(event = 'fired'), ':rotating_light: ', ':white_check_mark: RESOLVED · '),
-              if(alertname != '', alertname, 'BI alerts'), if(count(*) > 1, ' (' || count(*) || ' alerts)', '')) AS title,
+              if(alertname != '', alertname, 'BI alerts'),
+              if(count(*) > 1, ' (' || count(*) || ' alerts)', '')) AS title,
        string_agg(block, '' ORDER BY series) AS body
 FROM blocks GROUP BY rule_id, happened_at, receiver, alertname
 """

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitboss.functions.clock import MINUTE, utc_day
 from pitboss.operators import arrivals, bets, dimensions, versions
@@ -28,8 +27,8 @@ def feed_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
 
 def current_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every bet, with the number of versions that it has had."""
-    counted = F.count_distinct("row_version").alias("versions")
-    return versions.latest_version(Inputs(spark, data_dir).feed(), versions.BET_KEY, counted)
+    feed = Inputs(spark, data_dir).feed()
+    return versions.with_version_count(versions.current_bets(feed), feed)
 
 
 def current_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

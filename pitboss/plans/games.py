@@ -18,7 +18,9 @@ from pitboss.settings import Settings
 from pitboss.stores.history import History
 
 
-def game_life(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, daily_dir: str | None = None) -> DataFrame:
+def game_life(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, daily_dir: str | None = None
+) -> DataFrame:
     """Each game's first and last day with bets, its bets yesterday, and how long it took to launch."""
     data = Inputs(spark, data_dir)
     return lifecycle.with_launch_delay(lifecycle.game_lives(data.daily(daily_dir), utc(as_of).date()), data["games"])
@@ -124,9 +126,12 @@ def same_hour_profile(
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bets and exact distinct players per game for every hour of history."""
-    return bets_and_players(Inputs(spark, data_dir).traffic(), truncate("created_at", HOUR).alias("hour_start"), "game_id")
+    hour = truncate("created_at", HOUR).alias("hour_start")
+    return bets_and_players(Inputs(spark, data_dir).traffic(), hour, "game_id")
 
 
-def distinct_players_approx(spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, hours: int = 24) -> DataFrame:
+def distinct_players_approx(
+    spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, hours: int = 24
+) -> DataFrame:
     """Estimated distinct players per game and for the platform over a rolling day, hourly through history."""
     return rolling_players(Inputs(spark, data_dir).traffic(), hours * HOUR, until)

@@ -130,7 +130,8 @@ runs AS (
 )
 SELECT game_id, game_type, lifecycle, first_tick AS eval_ts, 'fired' AS event, expected_bets FROM runs
 UNION ALL
-SELECT game_id, game_type, lifecycle, last_tick + INTERVAL 5 MINUTE, 'resolved', NULL FROM runs WHERE last_tick < {UNTIL}
+SELECT game_id, game_type, lifecycle, last_tick + INTERVAL 5 MINUTE, 'resolved', NULL
+FROM runs WHERE last_tick < {UNTIL}
 """
 
 SAME_HOUR_PROFILE = f"""{INPUTS},

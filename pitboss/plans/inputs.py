@@ -25,7 +25,9 @@ class Inputs(Dataset):
         """Every bet row outside test casinos."""
         return bets.traffic(self.feed(), self["casinos"])
 
-    def play(self, span: Span = ALL_TIME, created_at_is_fixed: bool = False, slot_ggr_dir: str | None = None) -> DataFrame:
+    def play(
+        self, span: Span = ALL_TIME, created_at_is_fixed: bool = False, slot_ggr_dir: str | None = None
+    ) -> DataFrame:
         """Real-money play. Slots come from the game servers' totals, or from a stored ``slot_ggr_rollup``."""
         slots = self.slot_ggr() if slot_ggr_dir is None else Table(self.spark, slot_ggr_dir).read()
         current = current_bets(self.feed("live"), span, created_at_is_fixed=created_at_is_fixed)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitboss.functions.clock import utc_day
 from pitboss.operators import quality, schedule
@@ -79,8 +78,7 @@ def missing_dimensions_alerting(
     """Replay the missing-field rules minute by minute, and store the alerts that fired and resolved."""
     data, rule = Inputs(spark, data_dir), settings.quality
     rates = quality.missing_by_window(data.records(), quality.built_in_checks(rule.checks, data), rule)
-    window_end = F.col("minute_start") + F.lit(rule.window)
-    ticks = schedule.at_ticks(rates.where("flagged > 0"), window_end, rule.window, rule.lag, rule.every)
+    ticks = quality.at_ticks(rates.where("flagged > 0"), rule)
     events = schedule.alert_history(ticks, ("feed_type", "field"), "null_pct", rule.every, rule.pending, until)
     return History(spark, out_dir or scratch_dir(spark, "missing_field_alerts")).overwrite(events.drop("active_since"))
 

@@ -24,7 +24,8 @@ RECONCILE_VOLUME_VARIANTS = f"""{INPUTS},
 per_game AS (
     SELECT feed AS game_type, game_id, 25 AS threshold,
            count(*) FILTER ({IS_CURRENT}) AS cur_rows, count(*) FILTER ({IS_BASELINE}) AS base_rows,
-           count(DISTINCT mongo_id) FILTER ({IS_CURRENT}) AS cur, count(DISTINCT mongo_id) FILTER ({IS_BASELINE}) AS base
+           count(DISTINCT mongo_id) FILTER ({IS_CURRENT}) AS cur,
+           count(DISTINCT mongo_id) FILTER ({IS_BASELINE}) AS base
     FROM traffic GROUP BY feed, game_id
 ),
 series AS (

@@ -95,7 +95,7 @@ def daily_rollup_refresh(
     """
     data = Inputs(spark, data_dir)
     daily = daily_totals(spark, daily_dir, settings.created_at_is_fixed)
-    before = daily.read() if daily.totals.table.current().version else None
+    before = daily.read() if daily.table.current().version else None
     arrived = data.feed().where(Span(arrived_from, arrived_before).contains("synced_at"))
     daily.apply(rollups.daily_entries(arrived, data["casinos"]))
     after = daily.read()

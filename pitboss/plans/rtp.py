@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitboss.functions.clock import DAY, floor_to, step_at
+from pitboss.functions.clock import DAY, floor_to
 from pitboss.operators import rtp, rtp_history, schedule
 from pitboss.operators.rtp_search import SearchSpace, search_settings
 from pitboss.operators.rtp_winners import explain_spikes
@@ -95,9 +94,7 @@ def rtp_spike_alerting(
 ) -> DataFrame:
     """Replay the RTP rule on its schedule, and store the alerts that fired and resolved."""
     rule = settings.rtp
-    totals = rtp_history.window_totals(Inputs(spark, data_dir).play(), rule.lengths, rule.bucket, step_at(until, rule.bucket))
-    breaches = rtp.score(totals, rule).where("breaching").select(*rtp.WINDOW_KEY, "window_end", rtp.actual_rtp())
-    ticks = schedule.at_ticks(breaches, F.col("window_end"), rule.bucket, timedelta(0), rule.every)
+    ticks = rtp_history.breaching_ticks(Inputs(spark, data_dir).play(), rule, until).select("*", rtp.actual_rtp())
     events = schedule.alert_history(ticks, rtp.WINDOW_KEY, "rtp_actual_pct", rule.every, rule.pending, until)
     return History(spark, out_dir or scratch_dir(spark, "rtp_alerts")).overwrite(events)
 

@@ -17,7 +17,7 @@ from pitboss.session import scratch_dir
 from pitboss.settings import Settings
 from pitboss.sources.dataset import Dataset
 from pitboss.sources.inbox import Inbox
-from pitboss.sources.schemas import FEED_TABLES
+from pitboss.sources.schemas import EVALUATION_LOG, FEED_TABLES
 from pitboss.streaming.alerts import AlertStatesJob, OutboxJob
 from pitboss.streaming.closing import MissingFieldsJob, VolumeDropJob
 from pitboss.streaming.job import StreamJob
@@ -26,7 +26,6 @@ from pitboss.streaming.tables import CurrentBetsJob, GameSilenceJob, MinuteRollu
 DELIVERIES = 3
 
 _BOTH_FEEDS = tuple(FEED_TABLES.values())
-_EVALUATION_LOG = ("rule_ticks", "rule_samples")
 
 
 def replay(
@@ -145,7 +144,7 @@ def alert_states_stream(
     """Carry each alert's pending and firing state along as evaluations arrive, and return where it ends."""
     data = Dataset(spark, data_dir)
     job = AlertStatesJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
-    replay(job, data, deliveries, _EVALUATION_LOG, "eval_ts")
+    replay(job, data, deliveries, EVALUATION_LOG, "eval_ts")
     return job.result()
 
 
@@ -155,5 +154,5 @@ def notification_outbox_stream(
     """Turn arriving evaluations into chat messages in an outbox, each written exactly once."""
     data = Dataset(spark, data_dir)
     job = OutboxJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
-    replay(job, data, deliveries, _EVALUATION_LOG, "eval_ts")
+    replay(job, data, deliveries, EVALUATION_LOG, "eval_ts")
     return job.result()

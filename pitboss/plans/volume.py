@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitboss.functions.clock import HOUR, floor_to
 from pitboss.operators import schedule, volume, volume_history
@@ -110,8 +109,7 @@ def volume_drop_alerting(
     """Replay the volume rule on its schedule, and store the alerts that fired and resolved."""
     rule = settings.volume
     scores = volume_history.backtest(Inputs(spark, data_dir).traffic(), until, rule)
-    breaches = scores.where(F.col("breaching") & ~volume.is_excluded(rule))
-    ticks = schedule.at_ticks(breaches, F.col("bucket_start") + F.lit(rule.bucket), rule.bucket, rule.lag, rule.every)
+    ticks = volume_history.breaching_ticks(scores, rule)
     events = schedule.alert_history(ticks, volume.SERIES_KEY, "pct_of_baseline", rule.every, rule.pending, until)
     return History(spark, out_dir or scratch_dir(spark, "volume_alerts")).overwrite(events)
 

@@ -79,7 +79,8 @@ SELECT *, game_id IN {STUDIOS} AS excluded FROM judged
 
 VOLUME_DROP_EPISODES = f"""{_JUDGED_QUARTERS},
 runs AS (
-    SELECT *, epoch(bucket_start) - 900 * row_number() OVER (PARTITION BY game_type, game_id ORDER BY bucket_start) AS run
+    SELECT *,
+           epoch(bucket_start) - 900 * row_number() OVER (PARTITION BY game_type, game_id ORDER BY bucket_start) AS run
     FROM judged WHERE breaching
 )
 SELECT game_type, game_id, min(bucket_start) AS started_at, max(bucket_start) + INTERVAL 15 MINUTE AS ended_at,

@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
     # Split the partition of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The monitor runs the same small plans every minute: keep their compiled code, and keep them parallel.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column costs more than a one-minute check takes to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -65,6 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for rows that are joined afterwards.
+
+    A checkpoint inherits the estimated size of its plan, which joins inflate without bound in a loop. A
+    table has its true size, so Spark can tell whether to broadcast it.
+    """
+    path = scratch_dir(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's short stages fill the other's gaps."""
     with ThreadPoolExecutor(len(actions)) as pool:

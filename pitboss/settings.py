@@ -212,7 +212,10 @@ def _parse(name: str, current: Any, value: Any) -> Any:
         if not isinstance(value, list):
             raise ValueError(f"{name} must be a list")
         return tuple(map(_rtp_window, value) if name == "windows" else value)
-    return value
+    kind = str if current is None else type(current)
+    if type(value) is not kind and (kind, type(value)) != (float, int):
+        raise ValueError(f"{name} must be a {kind.__name__}, not {value!r}")
+    return kind(value)
 
 
 def _rtp_window(entry: Mapping[str, Any]) -> RtpWindow:

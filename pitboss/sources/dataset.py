@@ -19,6 +19,10 @@ _NULL_MEANS = {
     **dict.fromkeys(("is_test", "is_promo"), "false"),
 }
 
+# A reference table of up to this many bytes is read by one task, which resolves its versions without a shuffle.
+_REFERENCE_TABLES = ("casinos", "currencies", "games", "game_modes")
+ONE_TASK_BYTES = 1 << 20
+
 # When each path had last changed at the time it passed the schema check.
 _checked: dict[str, int] = {}
 
@@ -57,7 +61,9 @@ class Dataset:
             check_columns(name, self.spark.read.parquet(path).schema, SCHEMAS[name])
             _checked[path] = modified
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return rows if rows.columns == SCHEMAS[name].names else rows.select(*SCHEMAS[name].names)
+        if rows.columns != SCHEMAS[name].names:
+            rows = rows.select(*SCHEMAS[name].names)
+        return rows.coalesce(1) if name in _REFERENCE_TABLES and self._folder.size(entry) <= ONE_TASK_BYTES else rows
 
     def raw_feed(self, *feeds: str) -> DataFrame:
         """Every row version of the named feeds (both by default), values untouched."""

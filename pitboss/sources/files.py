@@ -29,6 +29,10 @@ class Folder:
             raise FileNotFoundError(self.path(name))
         return self._fs.getFileStatus(target).getModificationTime()
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._at(pattern)) or ()]

@@ -13,6 +13,7 @@ LONG = T.LongType()
 DOUBLE = T.DoubleType()
 
 FEED_TABLES = {"slot": "slot_actions", "live": "live_bets"}
+EVALUATION_LOG = ("rule_ticks", "rule_samples")
 
 # The labels that tell the series of one alert rule apart.
 LABELS = (
@@ -109,6 +110,11 @@ SCHEMAS = {
 }
 
 
+def combined_schema(*tables: str) -> T.StructType:
+    """Every column that any of the tables has."""
+    return _schema(**{column.name: column.dataType for table in tables for column in SCHEMAS[table]})
+
+
 def check_columns(name: str, found: T.StructType, declared: T.StructType) -> None:
     """Raise ``SchemaError`` unless ``found`` has every declared column with its type.
 

@@ -23,6 +23,8 @@ from pitboss.functions.clock import HOUR
 from pitboss.sources.files import Folder
 from pitboss.sources.schemas import check_columns
 
+LOADS_PER_MERGE = 60
+
 
 class WriteConflict(RuntimeError):
     """Another writer replaced the same rows first. Nothing was changed, and the job can be rerun."""
@@ -30,7 +32,10 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table at one version, or some of its folders, each with the version that added it."""
+    """A table at one version, or a part of it.
+
+    ``folders`` gives the version that loaded each folder, or 0 for one that merged earlier loads.
+    """
 
     spark: SparkSession
     path: str
@@ -44,15 +49,19 @@ class Snapshot:
         """The partition value of each folder, as text. It repeats for every load that wrote to it."""
         return [_partition_value(folder) for folder in self.folders]
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch, or a later one, has been written."""
+        return batch_id <= self.notes.get("batch_id", -1)
+
     def only(self, partitions: Iterable[object]) -> Snapshot:
         """The part that lies in the given partitions."""
         wanted = set(map(str, partitions))
-        kept = {folder: added for folder, added in self.folders.items() if _partition_value(folder) in wanted}
+        kept = {folder: loaded for folder, loaded in self.folders.items() if _partition_value(folder) in wanted}
         return replace(self, folders=kept)
 
     def since(self, version: int) -> Snapshot:
-        """The part that was written after the given version."""
-        return replace(self, folders={folder: added for folder, added in self.folders.items() if added > version})
+        """The part that was loaded after the given version and has not been merged."""
+        return replace(self, folders={folder: loaded for folder, loaded in self.folders.items() if loaded > version})
 
     def last_load(self) -> Snapshot:
         """The part that the latest write added."""
@@ -73,11 +82,16 @@ def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _version_file(version: int) -> str:
+    return f"_versions/{version:012d}.json"
+
+
 class Table:
     """A table at ``path``, created by its first write.
 
     Files are split by the ``partition_by`` column and sorted by ``sort_by``. With ``rebalance``, Spark
-    first merges small partitions and splits large ones, so a busy day is written by many tasks.
+    first merges small partitions and splits large ones, so a busy day is written by many tasks. With
+    ``merge_loads``, the many small loads of a stream are rewritten into a larger one now and then.
     """
 
     def __init__(
@@ -88,6 +102,7 @@ class Table:
         sort_by: Sequence[str] = (),
         *,
         rebalance: bool = True,
+        merge_loads: bool = False,
         keep_replaced: timedelta = HOUR,
     ) -> None:
         self._spark = spark
@@ -95,8 +110,9 @@ class Table:
         self._partition_by = [partition_by] if partition_by else []
         self._sort_by = list(sort_by)
         self._rebalance = rebalance
+        self._merge_loads = merge_loads
         self._keep_replaced = keep_replaced
-        self._own_folders: set[str] = set()
+        self._made: set[str] = set()
         self._replaced_at: dict[str, float] = {}
 
     def current(self) -> Snapshot:
@@ -123,18 +139,21 @@ class Table:
         """Add ``rows`` and drop the folders of ``replacing``, in one step.
 
         Rows that another writer appends in the meantime stay. ``notes`` are recorded in the same step,
-        so that a job's progress cannot disagree with its output. A ``batch_id`` that is not above the
-        last one written marks a replay, which changes nothing.
+        so that a job's progress cannot disagree with its output. A ``batch_id`` that the table already
+        has marks a replay, which changes nothing.
         """
         before = self.current()
         notes = dict(notes or {})
         if batch_id is not None:
-            if batch_id <= before.notes.get("batch_id", -1):
+            if before.has_batch(batch_id):
                 return before
             notes["batch_id"] = batch_id
         dropped = set(replacing.folders) if replacing else set()
-        if before.folders.keys() - dropped:
+        staying = {folder: loaded for folder, loaded in before.folders.items() if folder not in dropped}
+        if staying:
             check_columns(self._folder.root, rows.schema, StructType.fromJson(before.schema))
+        if self._merge_loads:
+            self._merge(replace(before, folders=staying).since(0))
         return self._commit(rows.schema.jsonValue(), self._write_files(rows), dropped, notes)
 
     def drop(self, part: Snapshot) -> None:
@@ -147,13 +166,17 @@ class Table:
 
         They can be deleted while no job is using the table.
         """
-        listed = self.current().folders
         found = []
         for load in self._folder.names("data/load_id=*"):
             parts = self._folder.names(f"data/{load}/*=*")
             found += [f"data/{load}/{part}" for part in parts] or [f"data/{load}"]
+        listed = self.current().folders
         return [self._folder.path(folder) for folder in found if folder not in listed]
 
+    def _merge(self, recent: Snapshot) -> None:
+        if len(set(recent.folders.values())) >= LOADS_PER_MERGE:
+            self._commit(recent.schema, self._write_files(recent.rows()), set(recent.folders), {}, is_load=False)
+
     def _write_files(self, rows: DataFrame) -> list[str]:
         load = f"data/load_id=x{uuid.uuid4().hex}"
         if self._rebalance:
@@ -161,37 +184,38 @@ class Table:
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         rows.write.partitionBy(*self._partition_by).parquet(self._folder.path(load))
-        folders = [f"{load}/{part}" for part in self._folder.names(f"{load}/*=*")] if self._partition_by else [load]
-        self._own_folders.update(folders)
-        return folders
+        return [f"{load}/{part}" for part in self._folder.names(f"{load}/*=*")] if self._partition_by else [load]
 
-    def _commit(self, schema: Mapping[str, Any], added: list[str], dropped: set[str], notes: dict) -> Snapshot:
+    def _commit(
+        self, schema: Mapping[str, Any], added: list[str], dropped: set[str], notes: dict, is_load: bool = True
+    ) -> Snapshot:
+        """Record the change as the next version, on top of whatever other writers have recorded by then."""
         while True:
             base = self.current()
             if not dropped <= base.folders.keys():
                 raise WriteConflict(f"{self._folder.root} was rewritten by another job")
             version = base.version + 1
-            kept = {folder: since for folder, since in base.folders.items() if folder not in dropped}
+            kept = {folder: loaded for folder, loaded in base.folders.items() if folder not in dropped}
             record = {
                 "version": version,
                 "schema": schema,
-                "folders": kept | dict.fromkeys(added, version),
+                "folders": kept | dict.fromkeys(added, version if is_load else 0),
                 "notes": {**base.notes, **notes},
             }
-            draft, final = f"_versions/{uuid.uuid4().hex}.draft", f"_versions/{version:012d}.json"
+            draft, final = f"_versions/{uuid.uuid4().hex}.draft", _version_file(version)
             self._folder.write_text(draft, json.dumps(record))
             if self._folder.publish(draft, final):
-                self._reclaim(dropped)
+                self._reclaim(made={*added, final}, replaced={*dropped, _version_file(base.version)})
                 return Snapshot(self._spark, self._folder.root, **record)
             if not self._folder.exists(final):
                 raise OSError(f"could not write {self._folder.path(final)}")
 
-    def _reclaim(self, dropped: set[str]) -> None:
-        """Delete folders that this object itself wrote and replaced, once readers have had time to finish."""
+    def _reclaim(self, made: set[str], replaced: set[str]) -> None:
+        """Delete what this very object wrote and later replaced, once its readers have had time to finish."""
         now = time.monotonic()
-        self._replaced_at.update(dict.fromkeys(dropped & self._own_folders, now))
-        self._own_folders -= dropped
-        for folder, replaced_at in list(self._replaced_at.items()):
+        self._replaced_at.update(dict.fromkeys(replaced & self._made, now))
+        self._made = (self._made | made) - replaced
+        for name, replaced_at in list(self._replaced_at.items()):
             if now - replaced_at >= self._keep_replaced.total_seconds():
-                self._folder.remove(folder)
-                del self._replaced_at[folder]
+                self._folder.remove(name)
+                del self._replaced_at[name]

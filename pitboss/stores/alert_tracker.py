@@ -22,7 +22,7 @@ class AlertTracker:
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: DataFrame, *, notify: bool = True) -> None:
-        self.runs = Table(spark, f"{path}/runs", partition_by="phase")
+        self.runs = Table(spark, f"{path}/runs", partition_by="phase", merge_loads=True)
         self.last_ticks = Table(spark, f"{path}/last_ticks")
         self.events = History(spark, f"{path}/events")
         self.outbox = outbox_at(spark, f"{path}/outbox")
@@ -38,7 +38,7 @@ class AlertTracker:
         a stop at any point, the same call finishes what is missing and repeats nothing.
         """
         seen = self.last_ticks.current()
-        if batch_id <= seen.notes.get("batch_id", -1):
+        if seen.has_batch(batch_id):
             return
         ticks = _after_last_tick(ticks.select("rule_id", "eval_ts", "failed"), seen)
         runs = self._write_runs(ticks, samples, batch_id)
@@ -49,6 +49,10 @@ class AlertTracker:
         run_together(self._spark, *writes)
         self._write_last_ticks(ticks, seen, batch_id)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch has been taken in completely."""
+        return self.last_ticks.current().has_batch(batch_id)
+
     def states(self) -> DataFrame:
         """The present state of every series that has ever breached."""
         return alert_runs.latest_states(self.runs.read(), self.last_ticks.read())
@@ -62,7 +66,9 @@ class AlertTracker:
 
     def _write_last_ticks(self, ticks: DataFrame, seen: Snapshot, batch_id: int) -> None:
         known = ticks.unionByName(seen.rows()) if seen.folders else ticks
-        latest = known.groupBy("rule_id").agg(F.expr("max(eval_ts) AS eval_ts"), F.expr("max_by(failed, eval_ts) AS failed"))
+        latest = known.groupBy("rule_id").agg(
+            F.expr("max(eval_ts) AS eval_ts"), F.expr("max_by(failed, eval_ts) AS failed")
+        )
         self.last_ticks.write(latest, replacing=seen, batch_id=batch_id)
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitboss.functions.ratios import MONEY_TOTAL
 from pitboss.operators.rollups import DAILY_KEY, GGR_KEY
-from pitboss.operators.versions import BET_KEY, version_changes
+from pitboss.operators.versions import version_changes
 from pitboss.sources.table import Snapshot, Table
 
 
-def days_of(rows: DataFrame, day: str) -> list:
+def days_of(rows: DataFrame, day: str) -> list[date]:
     """The distinct values of a day column; the calendar bounds their number."""
     return [row[0] for row in rows.select(day).distinct().collect()]
 
@@ -25,8 +27,8 @@ class Totals:
 
     def __init__(self, spark: SparkSession, path: str, day: str, keys: Sequence[str], count: str) -> None:
         self.table = Table(spark, path, partition_by=day)
+        self.keys = list(dict.fromkeys((day, *keys)))
         self._day = day
-        self._keys = list(dict.fromkeys((day, *keys)))
         self._count = count
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
@@ -34,8 +36,8 @@ class Totals:
         stored = self.table.current()
         touched = stored.only(days_of(changes, self._day) if stored.folders else ())
         rows = changes.unionByName(touched.rows()) if touched.folders else changes
-        sums = (F.sum(name).cast(kind).alias(name) for name, kind in changes.dtypes if name not in self._keys)
-        totals = rows.groupBy(*self._keys).agg(*sums).where(F.col(self._count) != 0)
+        sums = (F.sum(name).cast(kind).alias(name) for name, kind in changes.dtypes if name not in self.keys)
+        totals = rows.groupBy(*self.keys).agg(*sums).where(F.col(self._count) != 0)
         self.table.write(totals, replacing=touched, batch_id=batch_id)
 
 
@@ -43,8 +45,8 @@ class BetTotals:
     """Totals in which each bet counts by its highest version, however late and in whatever order it comes.
 
     A journal records every entry that became current and, negated, every entry that stopped being so. The
-    totals then absorb the part of the journal they have not seen. A job that stops between those two
-    writes, or that applies the same rows again, ends with the same totals.
+    totals then absorb what the journal gained. A job that stops between those two writes, or that applies
+    the same rows again, ends with the same totals.
     """
 
     def __init__(
@@ -56,32 +58,37 @@ class BetTotals:
         count: str,
         created_at_is_fixed: bool = False,
     ) -> None:
-        self.journal = Table(spark, f"{path}/journal", partition_by="bet_day")
-        self.totals = Totals(spark, path, "bet_day", keys, count)
+        by_day = ["bet_day"] if created_at_is_fixed else []
+        self.journal = Table(spark, f"{path}/journal", sort_by=by_day, rebalance=False, merge_loads=True)
+        self._totals = Totals(spark, path, "bet_day", keys, count)
+        self.table = self._totals.table
         self._keys, self._amounts, self._count = list(keys), list(amounts), count
         self._created_at_is_fixed = created_at_is_fixed
 
     def apply(self, entries: DataFrame) -> None:
         """Take in row versions, as ``rollups.daily_entries`` or ``rollups.slot_ggr_entries`` gives them."""
-        journal = self.journal.current()
-        if not journal.version and self.totals.table.current().version:
-            raise ValueError(f"{self.totals.table.current().path} was built without a journal and cannot be updated")
-        journal = self.journal.write(version_changes(self._known(journal, entries), entries, BET_KEY))
-        unseen = journal.since(self.totals.table.current().notes.get("batch_id", 0))
-        changes = unseen.rows().where("counts").selectExpr(
-            *dict.fromkeys(("bet_day", *self._keys)),
-            *(f"CAST(weight * {amount} AS decimal(28,4)) AS {amount}" for amount in self._amounts),
-            f"bigint(weight) AS {self._count}",
-        )
-        self.totals.add(changes, batch_id=journal.version)
-
-    def _known(self, journal: Snapshot, entries: DataFrame) -> DataFrame:
-        if self._created_at_is_fixed and journal.folders:
-            journal = journal.only(days_of(entries, "bet_day"))
-        return journal.rows().where("weight > 0") if journal.folders else entries.limit(0)
+        journal, totals = self.journal.current(), self.table.current()
+        if totals.version and not journal.version:
+            raise ValueError(f"{totals.path} was built without a journal, so it cannot be updated")
+        if journal.version and not totals.has_batch(journal.version):
+            self._absorb(journal)
+        self._absorb(self.journal.write(version_changes(self._known(journal, entries), entries)))
 
     def read(self) -> DataFrame:
-        return self.totals.table.read().select(*self._keys, *self._amounts, self._count)
+        return self.table.read().select(*self._keys, *self._amounts, self._count)
+
+    def _known(self, journal: Snapshot, entries: DataFrame) -> DataFrame | None:
+        """The recorded entries that the new ones might supersede."""
+        if not journal.folders:
+            return None
+        known = journal.rows().where("weight > 0")
+        return known.where(F.col("bet_day").isin(days_of(entries, "bet_day"))) if self._created_at_is_fixed else known
+
+    def _absorb(self, journal: Snapshot) -> None:
+        amounts = (f"CAST(weight * {amount} AS {MONEY_TOTAL}) AS {amount}" for amount in self._amounts)
+        counted = journal.last_load().rows().where("counts")
+        changes = counted.selectExpr(*self._totals.keys, *amounts, f"bigint(weight) AS {self._count}")
+        self._totals.add(changes, batch_id=journal.version)
 
 
 def daily_totals(spark: SparkSession, path: str, created_at_is_fixed: bool = False) -> BetTotals:

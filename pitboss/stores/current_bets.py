@@ -27,7 +27,7 @@ class CurrentBets:
         if not stored.folders:
             self.table.write(latest_version(arrivals, BET_KEY))
             return
-        changes = materialize(version_changes(stored.rows(), arrivals, BET_KEY))
+        changes = materialize(version_changes(stored.rows(), arrivals))
         touched = stored.only(days_of(changes, "bet_day"))
         kept = touched.rows().join(changes.where("weight < 0"), list(BET_KEY), "left_anti")
         self.table.write(kept.unionByName(changes.where("weight > 0").drop("weight")), replacing=touched)

@@ -19,7 +19,7 @@ class History:
     """A table partitioned by the day of its ``time`` column."""
 
     def __init__(self, spark: SparkSession, path: str, time: str = "eval_ts", sort_by: Sequence[str] = ()) -> None:
-        self.table = Table(spark, path, partition_by=_DAY, sort_by=[*sort_by, time])
+        self.table = Table(spark, path, partition_by=_DAY, sort_by=[*sort_by, time], merge_loads=True)
         self._time = time
 
     def read(self, span: Span = ALL_TIME) -> DataFrame:

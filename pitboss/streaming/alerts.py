@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pitboss.sources.inbox import Inbox
+from pitboss.sources.schemas import EVALUATION_LOG
 from pitboss.stores.alert_tracker import AlertTracker
 from pitboss.streaming.job import StreamJob
 
@@ -24,7 +25,7 @@ class AlertStatesJob(StreamJob):
         self.tracker = AlertTracker(rules.sparkSession, path, rules, notify=self.notify)
 
     def source(self, inbox: Inbox) -> DataFrame:
-        return inbox.stream("rule_ticks", "rule_samples")
+        return inbox.stream(*EVALUATION_LOG)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.tracker.advance(*split_log(batch), batch_id)

@@ -2,72 +2,54 @@
 
 from __future__ import annotations
 
-import logging
 import threading
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
-from functools import partial, reduce
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitboss import rulebook
-from pitboss.functions.clock import (
-    DAY,
-    EPOCH,
-    MINUTE,
-    Span,
-    floor_to,
-    instant,
-    step_at,
-    step_of,
-    step_start,
-    utc_day,
-)
-from pitboss.operators import inactivity_history, quality, rtp, rtp_history, volume, volume_history
-from pitboss.operators.bets import real_money
-from pitboss.operators.dimensions import exclude_test_casinos, with_game_name
-from pitboss.operators.rollups import count_cells
-from pitboss.operators.schedule import at_ticks
-from pitboss.operators.versions import current_bets
-from pitboss.session import materialize, run_together
+from pitboss.functions.clock import DAY, MINUTE, floor_to, now, step_at, utc, utc_day
+from pitboss.operators import rtp
+from pitboss.session import run_together
 from pitboss.settings import Settings
 from pitboss.sources.dataset import Dataset
 from pitboss.sources.inbox import Inbox
-from pitboss.sources.schemas import LABELS, SCHEMAS
 from pitboss.sources.table import Table
 from pitboss.stores.alert_tracker import AlertTracker
 from pitboss.stores.history import History
 from pitboss.stores.minute_rollup import RETENTION, MinuteRollup
 from pitboss.streaming.alerts import split_log
 from pitboss.streaming.closing import MissingFieldsJob
+from pitboss.streaming.detectors import Detectors
 from pitboss.streaming.job import StreamJob
 
-_log = logging.getLogger(__name__)
-
-_COMPACT_AT_LOADS = 120
+_COMPACT_AT_LOADS = 240
 
 
 class MonitorService(StreamJob):
-    """Streams both feeds into its tables and runs the built-in rules at every tick after ``since``.
+    """Streams both feeds into its tables, and runs the built-in rules at every tick after ``since``.
 
     All ticks that have come due are evaluated together, as one job per detector, so catching up after a
     week costs about as many jobs as keeping up. Ticks that are caught up on see late rows that a punctual
     evaluation would have missed. The reference tables, ``slot_ggr`` and the ledger are read anew each time.
+    Ticks after ``until``, if that is given, are not evaluated.
     """
 
-    def __init__(self, data: Dataset, path: str, settings: Settings, since: datetime) -> None:
+    def __init__(
+        self, data: Dataset, path: str, settings: Settings, since: datetime, until: datetime | None = None
+    ) -> None:
         super().__init__(path)
-        spark = data.spark
-        self.rollup = MinuteRollup(spark, f"{path}/minute_rollup")
-        self.live_rows = Table(spark, f"{path}/live_rows", partition_by="arrival_day")
+        self._spark = data.spark
+        self.rollup = MinuteRollup(self._spark, f"{path}/minute_rollup")
+        self.live_rows = Table(self._spark, f"{path}/live_rows", "arrival_day", rebalance=False, merge_loads=True)
         self.missing_fields = MissingFieldsJob(data, f"{path}/missing_fields", settings.quality)
-        self.evaluations = History(spark, f"{path}/evaluations")
-        self.tracker = AlertTracker(spark, f"{path}/alerts", rulebook.rules_table(spark, settings))
-        self.until: datetime | None = None
-        self._data = data
+        self.evaluations = History(self._spark, f"{path}/evaluations")
+        self.tracker = AlertTracker(self._spark, f"{path}/alerts", rulebook.rules_table(self._spark, settings))
+        self._detectors = Detectors(data, settings, self.rollup, self.live_rows, self.missing_fields.verdicts)
         self._settings = settings
-        self._since = since
+        self._since, self._until = utc(since), until and utc(until)
         self._evaluating = threading.Lock()
 
     def source(self, inbox: Inbox) -> DataFrame:
@@ -75,8 +57,8 @@ class MonitorService(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         live = batch.where("feed = 'live'").withColumn("arrival_day", utc_day("synced_at"))
-        complete, _, _ = run_together(
-            self._data.spark,
+        complete, *_ = run_together(
+            self._spark,
             partial(self.missing_fields.absorb, batch, batch_id),
             partial(self.rollup.load, batch),
             partial(self.live_rows.write, live, batch_id=batch_id),
@@ -88,30 +70,34 @@ class MonitorService(StreamJob):
         """The outbox."""
         return self.tracker.outbox.read()
 
-    def serve(self, inbox: Inbox, stop: threading.Event, now: Callable[[], datetime] = partial(datetime.now, UTC)) -> None:
-        """Run until ``stop`` is set. The wall clock drives the rules, so they also run when nothing arrives."""
+    def serve(self, inbox: Inbox, stop: threading.Event, clock: Callable[[], datetime] = now) -> None:
+        """Run until ``stop`` is set. The clock drives the rules, so they also run when nothing arrives."""
         while not stop.is_set():
-            started = now()
+            started = clock()
             self.catch_up(inbox)
             self.evaluate_through(started)
-            stop.wait((floor_to(started, MINUTE) + MINUTE - now()).total_seconds())
+            stop.wait((floor_to(started, MINUTE) + MINUTE - clock()).total_seconds())
 
     def evaluate_through(self, moment: datetime) -> None:
         """Evaluate the ticks up to the moment that have not been evaluated, and act on the results."""
-        moment = floor_to(moment if self.until is None else min(moment, self.until), MINUTE)
+        moment = floor_to(min(utc(moment), self._until or utc(moment)), MINUTE)
         with self._evaluating:
             self._track_last_evaluations()
             noted = self.evaluations.table.current().notes.get("evaluated_through")
             done = datetime.fromisoformat(noted) if noted else self._since
-            if moment <= done or not self.missing_fields.counts.current().version:
+            if moment <= done or not self.rollup.table.current().version:
                 return
-            self.evaluations.append(self._evaluate(done, moment), notes={"evaluated_through": moment.isoformat()})
-            self._track_last_evaluations()
-            self._tidy(done, moment)
+            self.missing_fields.close_through(moment)
+            log = self._detectors.evaluate(done, moment)
+            if log is not None:
+                self.evaluations.append(log, notes={"evaluated_through": moment.isoformat()})
+                self._track_last_evaluations()
+                self._tidy(done, moment)
 
     def _track_last_evaluations(self) -> None:
+        """Advance the alerts by the last part of the log, unless that has been done."""
         log = self.evaluations.table.current()
-        if log.version:
+        if log.version and not self.tracker.has_batch(log.version):
             self.tracker.advance(*split_log(log.last_load().rows()), batch_id=log.version)
 
     def _tidy(self, done: datetime, moment: datetime) -> None:
@@ -122,104 +108,3 @@ class MonitorService(StreamJob):
             first_needed = str((rtp.extent_at(moment, self._settings.rtp).start - DAY).date())
             stored = self.live_rows.current()
             self.live_rows.drop(stored.only(day for day in stored.partitions if day < first_needed))
-
-    def _evaluate(self, done: datetime, moment: datetime) -> DataFrame:
-        """The evaluation log for the ticks after ``done`` through ``moment``."""
-        settings = self._settings
-        check_rules = [rulebook.MISSING_FIELD_RULES[check] for check in settings.quality.checks]
-        detectors = (
-            (self._volume_samples, [rulebook.VOLUME_DROP], settings.volume.every),
-            (self._rtp_samples, [rulebook.RTP_SPIKE], settings.rtp.every),
-            (self._inactivity_samples, [rulebook.INACTIVE_GAME], settings.inactivity.every),
-            (self._missing_field_samples, check_rules, settings.quality.every),
-        )
-        due = [
-            partial(self._logged, samples, rules, floor_to(done, every) + every, floor_to(moment, every), every)
-            for samples, rules, every in detectors
-        ]
-        return reduce(DataFrame.unionByName, run_together(self._data.spark, *due))
-
-    def _logged(
-        self,
-        samples: Callable[[datetime, datetime], DataFrame],
-        rules: Sequence[rulebook.AlertRule],
-        first: datetime,
-        last: datetime,
-        every: timedelta,
-    ) -> DataFrame:
-        """One detector's ticks and samples. If it fails, its ticks say so and the other detectors go on."""
-        found = None
-        try:
-            if first <= last:
-                found = materialize(_as_log_rows(samples(first, last).where(F.col("eval_ts").between(instant(first), instant(last)))))
-        except Exception:
-            _log.exception("%s failed for the ticks from %s through %s", rules[0].name, first, last)
-        ticks = self._data.spark.range(step_at(first, every), step_at(last, every) + 1).select(
-            F.explode(F.lit([rule.rule_id for rule in rules])).alias("rule_id"),
-            step_start(F.col("id"), every).alias("eval_ts"),
-            F.lit(found is None).alias("failed"),
-        )
-        return _as_log_rows(ticks) if found is None else _as_log_rows(ticks).unionByName(found)
-
-    def _played_cells(self, span: Span) -> DataFrame:
-        return exclude_test_casinos(self.rollup.cells(span), self._data["casinos"])
-
-    def _volume_samples(self, first: datetime, last: datetime) -> DataFrame:
-        rule = self._settings.volume
-        earliest, latest = volume.periods_at(first, rule), volume.periods_at(last, rule)
-        cells = self._played_cells(Span(earliest.baseline.start, latest.current.end))
-        counts = count_cells(cells, "feed", "game_id", step_of("minute_start", rule.bucket).alias("step"))
-        scores = volume_history.score_buckets(
-            counts, rule, last=step_at(latest.current.start, rule.bucket), first=step_at(earliest.current.start, rule.bucket)
-        )
-        breaches = volume.label_breaches(scores, self._data["game_names"], rule, "bucket_start")
-        ticks = at_ticks(breaches, F.col("bucket_start") + F.lit(rule.bucket), rule.bucket, rule.lag, rule.every)
-        return _as_samples(ticks, F.lit(rulebook.VOLUME_DROP.rule_id), "pct_of_baseline")
-
-    def _rtp_samples(self, first: datetime, last: datetime) -> DataFrame:
-        data, rule = self._data, self._settings.rtp
-        span = Span(rtp.extent_at(first, rule).start, rtp.extent_at(last, rule).end)
-        live = real_money(current_bets(self.live_rows.read(), span), data["casinos"], data["currencies"])
-        play = rtp.combined_play(data.slot_ggr(), live).where(span.contains("played_at"))
-        totals = rtp_history.window_totals(
-            play, rule.lengths, rule.bucket, last=step_at(last, rule.bucket), first=step_at(first, rule.bucket)
-        )
-        breaches = rtp.label_breaches(rtp.score(totals, rule), data["game_names"], rule, "window_end")
-        ticks = at_ticks(breaches, F.col("window_end"), rule.bucket, timedelta(0), rule.every)
-        return _as_samples(ticks, F.lit(rulebook.RTP_SPIKE.rule_id), "rtp_actual_pct")
-
-    def _inactivity_samples(self, first: datetime, last: datetime) -> DataFrame:
-        data, rule = self._data, self._settings.inactivity
-        cells = self._played_cells(Span(first - rule.lag - rule.window - rule.history_days * DAY, last - rule.lag))
-        silent = inactivity_history.silent_ticks(
-            inactivity_history.rollup_slice_counts(cells, rule),
-            self.rollup.cells().agg(F.min("minute_start")).scalar(),
-            data["games"],
-            data.ledger(),
-            rule,
-            last=step_at(last, rule.every),
-            first=step_at(first, rule.every),
-        )
-        return _as_samples(with_game_name(silent, data["game_names"]), F.lit(rulebook.INACTIVE_GAME.rule_id), "expected_bets")
-
-    def _missing_field_samples(self, first: datetime, last: datetime) -> DataFrame:
-        rule = self._settings.quality
-        self.missing_fields.close_through(last)
-        verdicts = self.missing_fields.verdicts.read(Span(floor_to(first - rule.lag, rule.window) - rule.window, last))
-        ticks = at_ticks(verdicts, F.col("minute_start") + F.lit(rule.window), rule.window, rule.lag, rule.every)
-        rule_ids = (
-            F.when(F.col("field") == check.field, rulebook.MISSING_FIELD_RULES[name].rule_id)
-            for name, check in zip(rule.checks, quality.built_in_checks(rule.checks, self._data), strict=True)
-        )
-        return _as_samples(ticks, F.coalesce(*rule_ids), "null_pct")
-
-
-def _as_samples(rows: DataFrame, rule_id, value: str) -> DataFrame:
-    """A detector returns each series once per tick, so all its samples have the same position."""
-    labels = [name for name in LABELS if name in rows.columns]
-    return rows.select(rule_id.alias("rule_id"), "eval_ts", F.lit(0).alias("sample_no"), *labels, F.col(value).alias("sample_value"))
-
-
-def _as_log_rows(rows: DataFrame) -> DataFrame:
-    columns = {column.name: column.dataType for table in ("rule_ticks", "rule_samples") for column in SCHEMAS[table]}
-    return rows.selectExpr(*(f"CAST({name if name in rows.columns else 'NULL'} AS {kind.simpleString()}) AS {name}" for name, kind in columns.items()))
