@@ -1,5 +1,3 @@
-import sys
-
 from pitboss.cli import main
 
-sys.exit(main())
+main()

@@ -103,7 +103,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., Any]) -
         parser.add_argument("--export", metavar="PATH", help="write all rows to this new folder as plain Parquet")
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, on the given session or on a new one."""
     arguments = vars(build_parser().parse_args(argv))
     command, master = arguments.pop("command"), arguments.pop("master")
@@ -116,4 +116,3 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = spark.read.parquet(export)
     if show:
         result.show(show, truncate=False)
-    return 0

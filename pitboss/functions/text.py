@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,13 +50,17 @@ def _exponent(scientific: Column) -> Column:
     return F.substring_index(scientific, "e", -1).cast("int")
 
 
-def fill_template(template: Column, values: Mapping[str, Column]) -> Column:
-    """Replace each ``{name}`` by its value, or by nothing if that is null. Other text stays as it is.
-
-    The template is turned into a positional format first and filled in one pass, so a value that
-    itself looks like a placeholder is left alone.
-    """
+def template_layout(template: Column, names: Sequence[str]) -> Column:
+    """A template with ``{name}`` placeholders as a format for ``fill_layout``. A null template is empty."""
     layout = F.replace(F.coalesce(template, F.lit("")), F.lit("%"), F.lit("%%"))
-    for position, name in enumerate(values, start=1):
+    for position, name in enumerate(names, start=1):
         layout = F.replace(layout, F.lit(f"{{{name}}}"), F.lit(f"%{position}$s"))
-    return F.printf(layout, *(F.coalesce(value, F.lit("")) for value in values.values()))
+    return layout
+
+
+def fill_layout(layout: Column, values: Sequence[Column]) -> Column:
+    """Put in the values, in the order of the layout's names. A null value leaves nothing.
+
+    All go in at once, so a value that itself looks like a placeholder is left alone.
+    """
+    return F.printf(layout, *(F.coalesce(value, F.lit("")) for value in values))

@@ -12,6 +12,7 @@ from pitboss.functions.clock import (
     HOUR,
     MICROSECOND,
     MINUTE,
+    SECOND,
     instant,
     minutes_between,
     seconds_between,
@@ -55,6 +56,16 @@ def rollup_lag_history(bets: DataFrame, every: timedelta, until: datetime) -> Da
     )
 
 
+def arrival_rates(feed: DataFrame, every: timedelta) -> DataFrame:
+    """Per feed and period of arrival: the rows that came, and the oldest and newest moment they describe."""
+    period = F.window("synced_at", f"{every // SECOND} seconds")
+    return (
+        feed.groupBy("feed", period)
+        .agg(F.count("*").alias("records"), F.min("created_at").alias("oldest"), F.max("created_at").alias("newest"))
+        .selectExpr("feed", "window.start AS arrived_from", "records", "oldest", "newest")
+    )
+
+
 def late_rows(feed: DataFrame, slacks: Sequence[int]) -> DataFrame:
     """Per feed, day and slack in minutes: the rows that came too late for their minute's check, and the
     ``missed_bets`` of which no row came in time."""

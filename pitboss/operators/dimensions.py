@@ -16,8 +16,9 @@ from pitboss.operators.versions import live_dimension
 
 
 def listed_keys(table: DataFrame, key: str, where: str = "true") -> DataFrame:
-    """The listed keys of a reference table that meet a condition, in the column ``listed_key``."""
-    return live_dimension(table, key).where(where).selectExpr(f"{key} AS listed_key")
+    """The listed keys of a reference table whose current row meets a condition, in the column ``listed_key``."""
+    qualifies = F.expr(f"max_by(is_deleted IS NOT TRUE AND {where}, row_version) AS qualifies")
+    return table.groupBy(F.expr(f"{key} AS listed_key")).agg(qualifies).where("qualifies").drop("qualifies")
 
 
 def _is_listed_key(column: str) -> Column:
@@ -27,7 +28,7 @@ def _is_listed_key(column: str) -> Column:
 def mark_listed(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the column holds one of ``listed_keys``."""
     joined = rows.join(keys, _is_listed_key(column), "left")
-    return joined.withColumn(flag, F.expr("listed_key IS NOT NULL")).drop("listed_key")
+    return joined.selectExpr("* EXCEPT (listed_key)", f"listed_key IS NOT NULL AS {flag}")
 
 
 def mark_test_casinos(rows: DataFrame, casinos: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ A *series* is one set of labels within a rule. It is what fires and resolves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import DAY, step_of
@@ -42,17 +42,22 @@ def with_next_tick(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _series() -> Column:
+    return label_string({name: F.col(name) for name in LABELS}).alias("series")
+
+
+def series_labels(samples: DataFrame) -> DataFrame:
+    """Each ``series`` with its ``labels`` as a struct.
+
+    Joining them in at the end keeps the labels out of the shuffles that every sample goes through.
+    """
+    return samples.select(*LABELS).distinct().groupBy(_series()).agg(F.max(F.struct(*LABELS)).alias("labels"))
+
+
 def last_values(samples: DataFrame) -> DataFrame:
-    """Per evaluation and series, the last sample that is a finite number: ``alert_value`` and ``labels``."""
-    series = label_string({name: F.col(name) for name in LABELS})
-    return (
-        samples.where(_HAS_NUMBER)
-        .groupBy(*TICK_KEY, series.alias("series"))
-        .agg(
-            F.expr("max_by(sample_value, sample_no) AS alert_value"),
-            F.expr(f"max_by(struct({', '.join(LABELS)}), sample_no) AS labels"),
-        )
-    )
+    """Per evaluation and series, the last sample that is a finite number, as ``alert_value``."""
+    last = F.expr("max_by(sample_value, sample_no) AS alert_value")
+    return samples.where(_HAS_NUMBER).groupBy(*TICK_KEY, _series()).agg(last)
 
 
 def _tested(rules: DataFrame, samples: DataFrame) -> DataFrame:
@@ -60,16 +65,16 @@ def _tested(rules: DataFrame, samples: DataFrame) -> DataFrame:
     return values.withColumn("breaching", F.expr("alert_value > threshold"))
 
 
-def conditions(rules: DataFrame, ticks: DataFrame, samples: DataFrame, *keep: str) -> DataFrame:
+def conditions(rules: DataFrame, ticks: DataFrame, samples: DataFrame) -> DataFrame:
     """Each series' value at each tick that did not fail, and whether it is above the rule's threshold."""
     valid = _tested(rules, samples).join(ticks.where("NOT failed").select(*TICK_KEY).distinct(), TICK_KEY)
-    return valid.select(*TICK_KEY, "series", "alert_value", "breaching", *keep)
+    return valid.select(*TICK_KEY, "series", "alert_value", "breaching")
 
 
 def breaches(rules: DataFrame, ticks: DataFrame, samples: DataFrame) -> DataFrame:
-    """The breaching ``conditions``, with their labels, their rule's ``pending_s`` and its next tick."""
+    """The breaching ``conditions``, with their rule's ``pending_s`` and its next tick."""
     found = _tested(rules, samples).where("breaching").join(with_next_tick(ticks).where("NOT failed"), TICK_KEY)
-    return found.select(*SERIES_KEY, "labels", "eval_ts", "alert_value", "pending_s", "next_ts", "next_failed")
+    return found.select(*SERIES_KEY, "eval_ts", "alert_value", "pending_s", "next_ts", "next_failed")
 
 
 def health(rules: DataFrame, ticks: DataFrame, samples: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ same answers on the raw and on the normalised feed. Any number of them run in on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -20,7 +20,7 @@ from pitboss.functions.ratios import rounded_ratio
 from pitboss.operators import schedule
 from pitboss.operators.dimensions import listed_keys, mark_listed
 from pitboss.operators.frames import worst_first
-from pitboss.operators.versions import latest_version
+from pitboss.operators.versions import BET_KEY, latest_version
 from pitboss.settings import QualityRule
 
 # The built-in checks, with the label that each gives its alerts.
@@ -118,16 +118,20 @@ def _flagged(records: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, di
     return records, flags
 
 
+def _by_field(flags: Mapping[str, Check], value: str) -> Column:
+    """A generator that turns the columns named in ``flags`` into rows of ``field`` and ``value``."""
+    entries = (entry for flag, check in flags.items() for entry in (F.lit(check.field), flag))
+    return F.explode(F.create_map(*entries)).alias("field", value)
+
+
 def count_flags(records: DataFrame, checks: Sequence[Check], *by: str) -> DataFrame:
     """``records`` and ``flagged`` per ``by``, feed and field. Only the counts are unpivoted, not the rows."""
     rows, flags = _flagged(records, checks)
     counts = rows.groupBy(*by, "feed").agg(
         F.expr("count(*) AS records"), *(F.expr(f"count_if({flag}) AS {flag}") for flag in flags)
     )
-    by_field = F.create_map(*(entry for flag, check in flags.items() for entry in (F.lit(check.field), flag)))
-    return counts.select(*by, "feed", "records", F.explode(by_field).alias("field", "flagged")).selectExpr(
-        *by, "feed AS feed_type", "field", "records", "flagged"
-    )
+    fields = counts.select(*by, "feed", "records", _by_field(flags, "flagged"))
+    return fields.selectExpr(*by, "feed AS feed_type", "field", "records", "flagged")
 
 
 def with_null_pct(counts: DataFrame) -> DataFrame:
@@ -167,6 +171,23 @@ def missing_by_day(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return with_null_pct(days)
 
 
+def repairs(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Per day, feed and field: the bets that had a flagged version, and those whose latest one is sound."""
+    rows, flags = _flagged(records, checks)
+    ever_flagged = (F.expr(f"bool_or({flag}) AS {flag}") for flag in flags)
+    still_flagged = (F.expr(f"max_by({flag}, row_version) AS still_{flag}") for flag in flags)
+    tallies = (F.expr(f"struct(count_if({flag}) AS ever, count_if(still_{flag}) AS still) AS {flag}") for flag in flags)
+    return (
+        rows.groupBy(*BET_KEY)
+        .agg(utc_day(F.min("created_at")).alias("event_day"), *ever_flagged, *still_flagged)
+        .groupBy("event_day", F.col("feed").alias("feed_type"))
+        .agg(*tallies)
+        .select("event_day", "feed_type", _by_field(flags, "bets"))
+        .where("bets.ever > 0")
+        .selectExpr("* EXCEPT (bets)", "bets.ever AS flagged_bets", "bets.ever - bets.still AS repaired_bets")
+    )
+
+
 def with_reasons(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add ``reasons``: the fields that fail, sorted and joined by ``;``. It is empty for a good record."""
     rows, flags = _flagged(records, sorted(checks, key=lambda check: check.field))

@@ -2,7 +2,7 @@
 
 Nobody has labelled history, so the search needs a yardstick that no candidate can influence. It is the
 *overpayment*: several clock hours in a row in each of which the house lost money even without the top
-winner. Those hours share no play, and luck rarely repeats across them.
+winner. Those hours share no play, so the game's other hours tell how likely such a streak is by luck.
 """
 
 from __future__ import annotations
@@ -27,12 +27,16 @@ _CANDIDATE_KEY = ["game_type", "window_label", "offset_shift_pp", "minimum_scale
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The candidates, relative to the current rule, and what counts as an overpayment."""
+    """The candidates, relative to the current rule, and what counts as an overpayment.
+
+    A streak counts only if luck would give the game at most ``lucky_streaks`` of its length in all history.
+    """
 
     offset_shifts_pp: tuple[float, ...] = (-9.0, -6.0, -3.0, 0.0, 3.0, 6.0, 10.0, 15.0, 25.0, 40.0)
     minimum_scales: tuple[float, ...] = (0.01, 0.02, 0.05, 0.1, 0.25, 0.5, 1.0, 2.0, 4.0)
     overpaid_above_pct: float = 100.0
     overpaid_hours: int = 3
+    lucky_streaks: float = 0.02
 
 
 def search_settings(play: DataFrame, until: datetime, rule: RtpRule, space: SearchSpace) -> DataFrame:
@@ -57,11 +61,15 @@ def search_settings(play: DataFrame, until: datetime, rule: RtpRule, space: Sear
 
 def _overpayments(hours: DataFrame, space: SearchSpace) -> DataFrame:
     """Each overpayment, by the steps at which its first and its last hour end."""
+    game = Window.partitionBy(*GAME_KEY)
+    is_overpaid = F.col("rtp_ex_top_pct") > space.overpaid_above_pct
+    tallied = hours.withColumns({"played": F.count("*").over(game), "overpaid": F.count_if(is_overpaid).over(game)})
+    expected_by_luck = F.expr("played * pow((overpaid - streak + 1) / (played - streak + 2), streak)")
     return (
-        with_run(hours.where(F.col("rtp_ex_top_pct") > space.overpaid_above_pct), GAME_KEY)
-        .groupBy(*GAME_KEY, "run")
-        .agg(F.min("step").alias("first_hour"), F.max("step").alias("last_hour"))
-        .where(F.expr("last_hour - first_hour + 1") >= space.overpaid_hours)
+        with_run(tallied.where(is_overpaid), GAME_KEY)
+        .groupBy(*GAME_KEY, "run", "played", "overpaid")
+        .agg(F.min("step").alias("first_hour"), F.max("step").alias("last_hour"), F.count("*").alias("streak"))
+        .where((F.col("streak") >= space.overpaid_hours) & (expected_by_luck <= space.lucky_streaks))
     )
 
 

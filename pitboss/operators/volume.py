@@ -139,20 +139,11 @@ def volume_drops(counts: DataFrame, game_names: DataFrame, rule: VolumeRule) ->
     return worst_first(frame, F.asc("pct_of_baseline"), ["game_id", "game_type"], rule.max_alerts)
 
 
-def casino_scores(cells: DataFrame, periods: Periods, rule: VolumeRule) -> DataFrame:
-    """The rule per casino, over all its games, from cells of the minute rollup."""
+def score_casinos(counts: DataFrame, rule: VolumeRule) -> DataFrame:
+    """``score`` for counts per casino, which have a threshold of their own."""
     pct = pct_of_baseline(rule)
-    return (
-        rollup_counts(cells, periods, ["wl_id"])
-        .where("base_bets > 0")
-        .select(
-            "wl_id",
-            F.col("cur_bets").cast("double"),
-            F.col("base_bets").cast("double"),
-            pct.alias("pct_of_baseline"),
-            (is_judged(rule) & (pct < rule.casino_threshold_pct)).alias("breaching"),
-        )
-    )
+    breaching = is_judged(rule) & (pct < rule.casino_threshold_pct)
+    return counts.where("base_bets > 0").withColumns({"pct_of_baseline": pct, "breaching": breaching})
 
 
 def shortfall_by_casino(traffic: DataFrame, periods: Periods, rule: VolumeRule) -> DataFrame:

@@ -17,10 +17,12 @@ from pitboss.operators.volume import SERIES_KEY
 from pitboss.settings import VolumeRule
 
 
-def bucket_counts(traffic: DataFrame, until: datetime, rule: VolumeRule) -> DataFrame:
-    """Exact distinct ``bets`` per feed, game and bucket (``step``), for buckets that end by ``until``."""
+def bucket_counts(
+    traffic: DataFrame, until: datetime, rule: VolumeRule, keys: Sequence[str] = ("feed", "game_id")
+) -> DataFrame:
+    """Exact distinct ``bets`` per key and bucket (``step``), for buckets that end by ``until``."""
     complete = traffic.where(Span(end=floor_to(until, rule.bucket)).contains("created_at"))
-    return count_bets(complete, "feed", "game_id", step_of("created_at", rule.bucket).alias("step"))
+    return count_bets(complete, *keys, step_of("created_at", rule.bucket).alias("step"))
 
 
 def rollup_bucket_counts(cells: DataFrame, rule: VolumeRule) -> DataFrame:
@@ -41,30 +43,30 @@ def baseline_reach(rule: VolumeRule) -> int:
     return (rule.gap + rule.baseline) // rule.bucket
 
 
-def score_buckets(counts: DataFrame, rule: VolumeRule, last: int, first: int | None = None) -> DataFrame:
-    """Score each series at every judged bucket (``step``) from ``first`` through ``last``, silent ones too.
+def _judged_buckets(
+    counts: DataFrame, keys: Sequence[str], rule: VolumeRule, last: int, first: int | None = None
+) -> DataFrame:
+    """``cur_bets`` and ``base_bets`` per key at every bucket whose baseline is large enough, silent ones too.
 
-    Counts with a ``known_from`` column take part only in the verdicts from that bucket on.
+    Counts with a ``known_from`` column take part only from that bucket on.
     """
-    if "known_from" not in counts.columns:
-        counts = counts.withColumn("known_from", F.col("step"))
-    first_baseline = f"greatest(step + {rule.gap // rule.bucket + 1}, known_from)"
+    known_from = "known_from" if "known_from" in counts.columns else "step"
+    first_baseline = f"greatest(step + {rule.gap // rule.bucket + 1}, {known_from})"
     stretches = sliding_totals(
-        volume.with_total_row(counts, by=["step", "known_from"]),
-        SERIES_KEY,
-        Share("known_from", "step", {"cur_bets": "bets"}),
+        counts,
+        keys,
+        Share(known_from, "step", {"cur_bets": "bets"}),
         Share(first_baseline, f"step + {baseline_reach(rule)}", {"base_bets": "bets"}),
     )
-    scored = volume.score(stretches.where(volume.is_judged(rule)), rule)
-    return each_step(scored, first, last).select(
-        *SERIES_KEY,
-        "step",
-        step_start(F.col("step"), rule.bucket).alias("bucket_start"),
-        "cur_bets",
-        "base_bets",
-        "pct_of_baseline",
-        "breaching",
-    )
+    bucket_start = step_start(F.col("step"), rule.bucket).alias("bucket_start")
+    judged = each_step(stretches.where(volume.is_judged(rule)), first, last)
+    return judged.select(*keys, "step", bucket_start, "cur_bets", "base_bets")
+
+
+def score_buckets(counts: DataFrame, rule: VolumeRule, last: int, first: int | None = None) -> DataFrame:
+    """Score each game and the platform at every judged bucket (``step``) from ``first`` through ``last``."""
+    series = volume.with_total_row(counts, by=[name for name in ("step", "known_from") if name in counts.columns])
+    return volume.score(_judged_buckets(series, SERIES_KEY, rule, last, first), rule)
 
 
 def backtest(traffic: DataFrame, until: datetime, rule: VolumeRule) -> DataFrame:
@@ -72,6 +74,12 @@ def backtest(traffic: DataFrame, until: datetime, rule: VolumeRule) -> DataFrame
     return score_buckets(bucket_counts(traffic, until, rule), rule, last=step_at(until, rule.bucket) - 1)
 
 
+def backtest_casinos(traffic: DataFrame, until: datetime, rule: VolumeRule) -> DataFrame:
+    """The same for each casino, over all its games."""
+    counts = bucket_counts(traffic, until, rule, ["wl_id"])
+    return volume.score_casinos(_judged_buckets(counts, ["wl_id"], rule, step_at(until, rule.bucket) - 1), rule)
+
+
 def breaching_ticks(scores: DataFrame, rule: VolumeRule) -> DataFrame:
     """The scores that raise an alert, repeated at each tick (``eval_ts``) that judges their bucket."""
     breaches = scores.where(F.col("breaching") & ~volume.is_excluded(rule))
@@ -82,11 +90,11 @@ def _is_sustained(buckets: Column, rule: VolumeRule) -> Column:
     return buckets >= rule.pending / rule.bucket
 
 
-def episodes(scores: DataFrame, rule: VolumeRule) -> DataFrame:
+def episodes(scores: DataFrame, rule: VolumeRule, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     """One row per run of adjacent breaching buckets; it is ``sustained`` if it spans the pending period."""
     return (
-        with_run(scores.where("breaching"), SERIES_KEY)
-        .groupBy(*SERIES_KEY, "run")
+        with_run(scores.where("breaching"), keys)
+        .groupBy(*keys, "run")
         .agg(
             F.min("bucket_start").alias("started_at"),
             step_start(F.max("step") + 1, rule.bucket).alias("ended_at"),

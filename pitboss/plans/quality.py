@@ -83,6 +83,12 @@ def missing_dimensions_alerting(
     return History(spark, out_dir or scratch_dir(spark, "missing_field_alerts")).overwrite(events.drop("active_since"))
 
 
+def missing_field_repairs(spark: SparkSession, data_dir: str, *, settings: Settings = SETTINGS) -> DataFrame:
+    """How many flagged bets a later version repaired: whether a fault heals by itself or needs a re-send."""
+    data = Inputs(spark, data_dir)
+    return quality.repairs(data.records(), quality.built_in_checks(settings.quality.checks, data))
+
+
 def bad_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The empty, malformed, deleted and unknown values behind the alerts, with where and when they appeared."""
     data = Inputs(spark, data_dir)

@@ -68,6 +68,16 @@ FROM (
 ) WHERE eval_ts <= {UNTIL}
 """
 
+MISSING_FIELD_REPAIRS = f"""{FINDINGS},
+per_bet AS (
+    SELECT feed_type, field, mongo_id, min(created_at)::DATE AS event_day,
+           max(row_version) > max(row_version) FILTER (bad) AS repaired
+    FROM findings GROUP BY ALL HAVING bool_or(bad)
+)
+SELECT event_day, feed_type, field, count(*) AS flagged_bets, count(*) FILTER (repaired) AS repaired_bets
+FROM per_bet GROUP BY ALL
+"""
+
 BAD_VALUE_REPORT = f"""{FINDINGS},
 deleted AS (
     SELECT 'casino (wlId)' AS field, wl_id AS seen, is_deleted FROM casinos_now

@@ -19,6 +19,7 @@ from pitboss.sources.dataset import Dataset
 from pitboss.sources.inbox import Inbox
 from pitboss.sources.schemas import EVALUATION_LOG, FEED_TABLES
 from pitboss.streaming.alerts import AlertStatesJob, OutboxJob
+from pitboss.streaming.arrivals import ArrivalRateJob
 from pitboss.streaming.closing import MissingFieldsJob, VolumeDropJob
 from pitboss.streaming.job import StreamJob
 from pitboss.streaming.tables import CurrentBetsJob, GameSilenceJob, MinuteRollupJob, SlotGgrJob, SlotRtpWindowsJob
@@ -46,6 +47,15 @@ def minute_rollup_stream(
     return job.result()
 
 
+def arrival_rate_stream(
+    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
+) -> DataFrame:
+    """Count the rows that each feed delivers every five minutes, which shows stalls and the bursts after them."""
+    job = ArrivalRateJob(spark, out_dir or scratch_dir(spark, "arrival_rates"))
+    replay(job, Dataset(spark, data_dir), deliveries)
+    return job.result()
+
+
 def current_bets_stream(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,12 @@ SLOT_GGR_STREAM = rollups_sql.SLOT_GGR_ROLLUP
 ALERT_STATES_STREAM = alerts_sql.LATEST_ALERT_STATES
 NOTIFICATION_OUTBOX_STREAM = alerts_sql.NOTIFICATION_DIGEST
 
+ARRIVAL_RATE_STREAM = f"""{INPUTS}
+SELECT feed, time_bucket(INTERVAL 5 MINUTE, synced_at) AS arrived_from, count(*) AS records,
+       min(created_at) AS oldest, max(created_at) AS newest
+FROM feed GROUP BY ALL
+"""
+
 CURRENT_BETS_STREAM = f"""{INPUTS}
 SELECT * EXCLUDE (feed) FROM current_rows WHERE feed = 'live'
 """

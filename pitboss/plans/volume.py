@@ -58,7 +58,16 @@ def casino_volume_drop(
     """Every casino against its own 24-hour average, to catch one integration going down."""
     periods = volume.periods_at(as_of, settings.volume)
     cells = Inputs(spark, data_dir).traffic_cells(rollup_dir, periods.extent)
-    return volume.casino_scores(cells, periods, settings.volume)
+    scores = volume.score_casinos(volume.rollup_counts(cells, periods, ["wl_id"]), settings.volume)
+    return scores.withColumns({estimate: scores[estimate].cast("double") for estimate in ("cur_bets", "base_bets")})
+
+
+def casino_volume_episodes(
+    spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
+) -> DataFrame:
+    """Every stretch of low volume at one casino in history: how noisy the per-casino alert would have been."""
+    scores = volume_history.backtest_casinos(Inputs(spark, data_dir).traffic(), until, settings.volume)
+    return volume_history.episodes(scores, settings.volume, ["wl_id"])
 
 
 def volume_drop_by_casino(

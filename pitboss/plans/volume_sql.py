@@ -41,6 +41,25 @@ SELECT wl_id, cur::DOUBLE AS cur_bets, base::DOUBLE AS base_bets, 9600 * cur / b
 FROM per_casino WHERE base > 0
 """
 
+CASINO_VOLUME_EPISODES = f"""{INPUTS},
+counts AS (
+    SELECT wl_id, time_bucket(INTERVAL 15 MINUTE, created_at) AS quarter, count(DISTINCT (feed, mongo_id)) AS bets
+    FROM traffic GROUP BY ALL
+),
+baselines AS (
+    SELECT wl_id, quarter + later * INTERVAL 15 MINUTE AS quarter, sum(bets) AS base
+    FROM (SELECT *, unnest(range(5, 101)) AS later FROM counts) GROUP BY ALL
+),
+runs AS (
+    SELECT wl_id, quarter, 9600 * coalesce(bets, 0) / base AS pct,
+           epoch(quarter) - 900 * row_number() OVER (PARTITION BY wl_id ORDER BY quarter) AS run
+    FROM baselines LEFT JOIN counts USING (wl_id, quarter) WHERE base >= 2400 AND pct < 25 AND quarter < {UNTIL}
+)
+SELECT wl_id, min(quarter) AS started_at, max(quarter) + INTERVAL 15 MINUTE AS ended_at, count(*)::INT AS quarters,
+       min(pct) AS lowest_pct, count(*) >= 4 AS sustained
+FROM runs GROUP BY wl_id, run
+"""
+
 VOLUME_DROP_BY_CASINO = f"""{INPUTS},
 counts AS (
     SELECT feed AS game_type, game_id, wl_id, count(DISTINCT mongo_id) FILTER ({IS_CURRENT}) AS cur_bets,

@@ -90,8 +90,8 @@ class Table:
     """A table at ``path``, created by its first write.
 
     Files are split by the ``partition_by`` column and sorted by ``sort_by``. With ``rebalance``, Spark
-    first merges small partitions and splits large ones, so a busy day is written by many tasks. With
-    ``merge_loads``, the many small loads of a stream are rewritten into a larger one now and then.
+    first gathers each partition's rows, but splits large ones so that a busy day is written by many tasks.
+    With ``merge_loads``, the many small loads of a stream are rewritten into a larger one now and then.
     """
 
     def __init__(
@@ -179,7 +179,7 @@ class Table:
 
     def _write_files(self, rows: DataFrame) -> list[str]:
         load = f"data/load_id=x{uuid.uuid4().hex}"
-        if self._rebalance:
+        if self._rebalance and self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboss.operators import alert_runs
-from pitboss.operators.evaluations import SERIES_KEY
+from pitboss.operators.evaluations import SERIES_KEY, series_labels
 from pitboss.operators.messages import digests
 from pitboss.session import run_together
+from pitboss.sources.schemas import LABELS
 from pitboss.sources.table import Snapshot, Table
 from pitboss.stores.history import History, outbox_at
 
@@ -61,7 +62,9 @@ class AlertTracker:
         still_open = self.runs.current().only(["open"])
         carried = still_open.rows() if still_open.folders else None
         runs = alert_runs.continued_runs(carried, self._rules, ticks, samples)
-        phased = runs.withColumn("phase", F.expr("if(ended_at IS NULL, 'open', 'ended')"))
+        labels = samples if carried is None else carried.select("labels.*").unionByName(samples.select(*LABELS))
+        phase = F.expr("if(ended_at IS NULL, 'open', 'ended')")
+        phased = runs.join(series_labels(labels), "series").withColumn("phase", phase)
         return self.runs.write(phased, replacing=still_open, batch_id=batch_id).last_load().rows()
 
     def _write_last_ticks(self, ticks: DataFrame, seen: Snapshot, batch_id: int) -> None:

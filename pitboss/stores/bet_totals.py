@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitboss.functions.ratios import MONEY_TOTAL
 from pitboss.operators.rollups import DAILY_KEY, GGR_KEY
 from pitboss.operators.versions import version_changes
+from pitboss.session import materialize
 from pitboss.sources.table import Snapshot, Table
 
 
@@ -32,13 +33,21 @@ class Totals:
         self._count = count
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the changes, once per ``batch_id``. Only the days that they touch are rewritten."""
+        """Add the changes, once per ``batch_id``. Only the days on which some sum moves are rewritten."""
         stored = self.table.current()
-        touched = stored.only(days_of(changes, self._day) if stored.folders else ())
-        rows = changes.unionByName(touched.rows()) if touched.folders else changes
-        sums = (F.sum(name).cast(kind).alias(name) for name, kind in changes.dtypes if name not in self.keys)
-        totals = rows.groupBy(*self.keys).agg(*sums).where(F.col(self._count) != 0)
-        self.table.write(totals, replacing=touched, batch_id=batch_id)
+        if stored.has_batch(batch_id):
+            return
+        totals = self._summed(changes)
+        if stored.folders:
+            moves = " OR ".join(f"{name} != 0" for name in changes.columns if name not in self.keys)
+            net = materialize(totals.where(moves))
+            stored = stored.only(days_of(net, self._day))
+            totals = self._summed(net.unionByName(stored.rows()))
+        self.table.write(totals.where(F.col(self._count) != 0), replacing=stored, batch_id=batch_id)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*sums)
 
 
 class BetTotals:
@@ -59,7 +68,7 @@ class BetTotals:
         created_at_is_fixed: bool = False,
     ) -> None:
         by_day = ["bet_day"] if created_at_is_fixed else []
-        self.journal = Table(spark, f"{path}/journal", sort_by=by_day, rebalance=False, merge_loads=True)
+        self.journal = Table(spark, f"{path}/journal", sort_by=by_day, merge_loads=True)
         self._totals = Totals(spark, path, "bet_day", keys, count)
         self.table = self._totals.table
         self._keys, self._amounts, self._count = list(keys), list(amounts), count

@@ -89,8 +89,9 @@ def test_fixed_decimals_round_the_shortest_form_away_from_zero(spark):
 
 
 def test_templates_are_filled_once_and_other_text_is_kept(spark):
-    values = {"a": F.lit("{b} $1 %d"), "b": F.lit("B"), "c": F.lit(None).cast("string")}
-    filled = spark.range(1).select(text.fill_template(F.lit("{a}|{b}{b}|{c}|{d}|{{b}}|100%s"), values))
+    layout = text.template_layout(F.lit("{a}|{b}{b}|{c}|{d}|{{b}}|100%s"), ["a", "b", "c"])
+    values = [F.lit("{b} $1 %d"), F.lit("B"), F.lit(None).cast("string")]
+    filled = spark.range(1).select(text.fill_layout(layout, values))
     assert rows_of(filled) == [("{b} $1 %d|BB||{d}|{B}|100%s",)]
 
 
