@@ -7,6 +7,7 @@ first hour of 1970. Sliding windows become integer arithmetic on steps.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -51,21 +52,21 @@ class Span:
 
     def contains(self, timestamp: str) -> Column:
         """A filter on a timestamp column, in a form that Parquet scans can use."""
-        inside = F.lit(True)
-        if self.start is not None:
-            inside &= F.col(timestamp) >= instant(self.start)
-        if self.end is not None:
-            inside &= F.col(timestamp) < instant(self.end)
-        return inside
+        bounds = ((">=", self.start), ("<", self.end))
+        return _all_of(f"{timestamp} {test} {_instant_sql(bound)}" for test, bound in bounds if bound)
 
     def touches_day(self, day: str) -> Column:
         """A filter on a date column, for pruning day partitions."""
-        inside = F.lit(True)
-        if self.start is not None:
-            inside &= F.col(day) >= utc(self.start).date()
-        if self.end is not None:
-            inside &= F.col(day) <= utc(self.end - MICROSECOND).date()
-        return inside
+        bounds = ((">=", self.start), ("<=", self.end and self.end - MICROSECOND))
+        return _all_of(f"{day} {test} DATE '{utc(bound).date()}'" for test, bound in bounds if bound)
+
+
+def _all_of(conditions: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(conditions) or "true")
+
+
+def _instant_sql(moment: datetime) -> str:
+    return f"timestamp_micros({step_at(moment, MICROSECOND)})"
 
 
 ALL_TIME = Span()
@@ -79,7 +80,7 @@ def complete_window(as_of: datetime, grain: timedelta, lag: timedelta, length: t
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.expr(f"timestamp_micros({step_at(moment, MICROSECOND)})")
+    return F.expr(_instant_sql(moment))
 
 
 def step_of(timestamp: Column | str, grain: timedelta) -> Column:

@@ -67,6 +67,10 @@ class Snapshot:
         """The part that the latest write added."""
         return self.since(self.version - 1)
 
+    def size(self) -> int:
+        """The bytes in its files."""
+        return sum(map(Folder(self.spark, self.path).size, self.folders))
+
     def rows(self) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")

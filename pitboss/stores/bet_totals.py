@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,43 +10,8 @@ from pyspark.sql import functions as F
 from pitboss.functions.ratios import MONEY_TOTAL
 from pitboss.operators.rollups import DAILY_KEY, GGR_KEY
 from pitboss.operators.versions import version_changes
-from pitboss.session import materialize
 from pitboss.sources.table import Snapshot, Table
-
-
-def days_of(rows: DataFrame, day: str) -> list[date]:
-    """The distinct values of a day column; the calendar bounds their number."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
-
-
-class Totals:
-    """A day-partitioned table of sums per key, to which changes are added.
-
-    ``count`` names the sum that tells how many rows a key stands for. A key whose count reaches 0 is removed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, day: str, keys: Sequence[str], count: str) -> None:
-        self.table = Table(spark, path, partition_by=day)
-        self.keys = list(dict.fromkeys((day, *keys)))
-        self._day = day
-        self._count = count
-
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the changes, once per ``batch_id``. Only the days on which some sum moves are rewritten."""
-        stored = self.table.current()
-        if stored.has_batch(batch_id):
-            return
-        totals = self._summed(changes)
-        if stored.folders:
-            moves = " OR ".join(f"{name} != 0" for name in changes.columns if name not in self.keys)
-            net = materialize(totals.where(moves))
-            stored = stored.only(days_of(net, self._day))
-            totals = self._summed(net.unionByName(stored.rows()))
-        self.table.write(totals.where(F.col(self._count) != 0), replacing=stored, batch_id=batch_id)
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*sums)
+from pitboss.stores.upserts import Totals, days_of
 
 
 class BetTotals:
@@ -84,7 +48,7 @@ class BetTotals:
         self._absorb(self.journal.write(version_changes(self._known(journal, entries), entries)))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*self._keys, *self._amounts, self._count)
+        return self._totals.read().select(*self._keys, *self._amounts, self._count)
 
     def _known(self, journal: Snapshot, entries: DataFrame) -> DataFrame | None:
         """The recorded entries that the new ones might supersede."""

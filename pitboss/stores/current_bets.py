@@ -5,32 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.functions.clock import utc_day
-from pitboss.operators.versions import BET_KEY, latest_version, version_changes
-from pitboss.session import materialize
-from pitboss.sources.table import Table
-from pitboss.stores.bet_totals import days_of
+from pitboss.operators.versions import BET_KEY, version_changes
+from pitboss.stores.upserts import UpsertTable, days_of
+
+_VERSION_KEY = [*BET_KEY, "row_version"]
 
 
 class CurrentBets:
     """A table with one row per bet, partitioned by the day on which it was placed."""
 
     def __init__(self, spark: SparkSession, path: str, created_at_is_fixed: bool = False) -> None:
-        self.table = Table(spark, path, partition_by="bet_day")
+        self._rows = UpsertTable(spark, path, "bet_day", combine=_without_superseded)
         self._created_at_is_fixed = created_at_is_fixed
 
     def upsert(self, feed: DataFrame) -> None:
-        """Store each bet's row unless a version at least as high is there. Unchanged days are not rewritten."""
+        """Store each bet's row, unless a version at least as high is there already."""
         arrivals = feed.withColumn("bet_day", utc_day("created_at"))
-        stored = self.table.current()
+        self._rows.upsert(version_changes(self._known_versions(arrivals), arrivals))
+
+    def read(self) -> DataFrame:
+        return self._rows.read().drop("bet_day", "weight")
+
+    def _known_versions(self, arrivals: DataFrame) -> DataFrame | None:
+        """The stored rows that arrivals might supersede. Only what locates them is read; the rest is null."""
+        stored = self._rows.table.current()
         if self._created_at_is_fixed:
             stored = stored.only(days_of(arrivals, "bet_day"))
         if not stored.folders:
-            self.table.write(latest_version(arrivals, BET_KEY))
-            return
-        changes = materialize(version_changes(stored.rows(), arrivals))
-        touched = stored.only(days_of(changes, "bet_day"))
-        kept = touched.rows().join(changes.where("weight < 0"), list(BET_KEY), "left_anti")
-        self.table.write(kept.unionByName(changes.where("weight > 0").drop("weight")), replacing=touched)
+            return None
+        return stored.rows().select(*_VERSION_KEY, "bet_day").to(arrivals.schema.toNullable())
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("bet_day")
+
+def _without_superseded(rows: DataFrame) -> DataFrame:
+    return rows.where("weight > 0").join(rows.where("weight < 0").select(*_VERSION_KEY), _VERSION_KEY, "left_anti")

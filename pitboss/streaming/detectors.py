@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboss import rulebook
-from pitboss.functions.clock import DAY, Span, floor_to, instant, step_at, step_start
+from pitboss.functions.clock import ALL_TIME, DAY, Span, floor_to, instant, step_at, step_start
 from pitboss.operators import inactivity, inactivity_history, quality, rtp, rtp_history, volume, volume_history
 from pitboss.operators.bets import real_money
 from pitboss.operators.dimensions import exclude_test_casinos, with_game_name
@@ -106,8 +106,9 @@ class Detectors:
 
     def _inactive_games(self, ticks: Ticks) -> DataFrame:
         data, rule = self.data, self.settings.inactivity
-        earliest, latest = inactivity.window_at(ticks.first, rule), inactivity.window_at(ticks.last, rule)
-        cells = self._traffic_cells(Span(earliest.start - rule.history_days * DAY, latest.end))
+        windows = Span(inactivity.window_at(ticks.first, rule).start, inactivity.window_at(ticks.last, rule).end)
+        recent = Span(windows.start - DAY, windows.end).contains("minute_start")
+        cells = self._traffic_cells(ALL_TIME).where(recent | inactivity.on_earlier_days(windows, rule))
         silent = inactivity_history.silent_ticks(
             inactivity_history.rollup_slice_counts(cells, rule),
             self.rollup.cells().agg(F.min("minute_start")).scalar(),
