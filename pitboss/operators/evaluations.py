@@ -80,20 +80,26 @@ def breaches(rules: DataFrame, ticks: DataFrame, samples: DataFrame) -> DataFram
 def health(rules: DataFrame, ticks: DataFrame, samples: DataFrame) -> DataFrame:
     """Per rule, how many of its evaluations failed, returned no number or were never tried."""
     answered = samples.where(_HAS_NUMBER).selectExpr(*TICK_KEY, "true AS has_data").distinct()
-    per_rule = (
+    by_gap = (
         with_next_tick(ticks)
         .join(answered, TICK_KEY, "left")
-        .join(rules.select("rule_id", "interval_s"), "rule_id")
-        .withColumn("gap_s", F.expr("(unix_micros(next_ts) - unix_micros(eval_ts)) div 1000000"))
-        .groupBy("rule_id")
+        .groupBy("rule_id", F.expr("(unix_micros(next_ts) - unix_micros(eval_ts)) div 1000000 AS gap_s"))
         .agg(
             F.expr("count(*) AS ticks"),
             F.expr("count_if(failed) AS failed_ticks"),
             F.expr("count_if(NOT failed AND has_data IS NULL) AS no_data_ticks"),
-            F.expr("sum(if(interval_s > 0, greatest(gap_s div interval_s - 1, 0), 0)) AS skipped_ticks"),
-            F.expr("max(gap_s) AS longest_gap_s"),
             F.expr("max(eval_ts) FILTER (WHERE NOT failed) AS last_ok_ts"),
         )
     )
-    counts = ["ticks", "failed_ticks", "no_data_ticks", "skipped_ticks"]
-    return rules.select("rule_id").join(per_rule, "rule_id", "left").fillna(0, counts)
+    skipped = F.expr("if(interval_s > 0, ticks * greatest(gap_s div interval_s - 1, 0), 0)")
+    counts = ("ticks", "failed_ticks", "no_data_ticks", "skipped_ticks")
+    return (
+        rules.join(by_gap, "rule_id", "left")
+        .withColumn("skipped_ticks", skipped)
+        .groupBy("rule_id")
+        .agg(
+            *(F.expr(f"nvl(sum({count}), 0) AS {count}") for count in counts),
+            F.expr("max(gap_s) AS longest_gap_s"),
+            F.expr("max(last_ok_ts) AS last_ok_ts"),
+        )
+    )
