@@ -21,6 +21,7 @@ from pitboss.plans.defaults import SETTINGS
 from pitboss.session import build_session
 from pitboss.settings import Settings, load_settings, parse_duration
 from pitboss.sources.dataset import Dataset
+from pitboss.sources.file_streams import FileStreams
 from pitboss.sources.inbox import Inbox
 from pitboss.sources.table import Table
 from pitboss.streaming.service import MonitorService
@@ -46,11 +47,17 @@ _OPTION_BY_TYPE: dict[Any, dict[str, Any]] = {
 }
 
 
-def serve(spark: SparkSession, data_dir: str, *, inbox_dir: str, out_dir: str, settings: Settings = SETTINGS) -> None:
-    """Run the monitor on a live inbox until it is told to terminate. It resumes from ``out_dir``."""
+def serve(
+    spark: SparkSession, data_dir: str, *, out_dir: str, inbox_dir: str | None = None, settings: Settings = SETTINGS
+) -> None:
+    """Run the monitor on the live feeds until it is told to terminate. It resumes from ``out_dir``.
+
+    It follows the files that are added to the feeds' tables, or else the deliveries to ``inbox_dir``.
+    """
     stop = threading.Event()
     signal.signal(signal.SIGTERM, lambda *_: stop.set())
-    MonitorService(Dataset(spark, data_dir), out_dir, settings, since=now()).serve(Inbox(spark, inbox_dir), stop)
+    files = FileStreams(spark, data_dir) if inbox_dir is None else Inbox(spark, inbox_dir)
+    MonitorService(Dataset(spark, data_dir), out_dir, settings, since=now()).serve(files, stop)
 
 
 def read_table(spark: SparkSession, *, table_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pitboss.operators.dimensions import (
     mark_fun_currencies,
     mark_test_casinos,
 )
-from pitboss.operators.versions import BET_KEY
+from pitboss.operators.versions import BET_KEY, count_versions
 
 # Slot actions without a stake are bonus steps and the like; every live row is a bet.
 IS_BET = "(feed = 'live' OR bet_size > 0)"
@@ -89,11 +89,8 @@ def bets_and_players(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def version_inflation(rows: DataFrame) -> DataFrame:
     """Per feed, game and day: rows, distinct versions and distinct bets, and how far rows exceed bets."""
     keys = ("feed", "game_id", "event_day")
-    per_bet = (
-        rows.withColumn("event_day", utc_day("created_at"))
-        .groupBy(*keys, "mongo_id")
-        .agg(F.count("*").alias("records"), F.count_distinct("row_version").alias("versions"))
-    )
+    dated = rows.withColumn("event_day", utc_day("created_at"))
+    per_bet = count_versions(dated, (*keys, "mongo_id"), F.count("*").alias("records"))
     return (
         per_bet.groupBy(*keys)
         .agg(

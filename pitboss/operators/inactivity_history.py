@@ -149,8 +149,9 @@ def merge_spells(spells: DataFrame, shortest_silence: timedelta) -> DataFrame:
 
 
 def silences(spells: DataFrame, until: datetime, shortest_silence: timedelta) -> DataFrame:
-    """The silence after each merged spell. One that still lasts is measured up to ``until``."""
-    minutes = minutes_between("silent_from", F.coalesce("resumed_at", instant(until)))
+    """The silence after each merged spell, as it stood at ``until``. One that still lasted is measured up to then."""
+    resumed_at = F.when(F.col("resumed_at") < instant(until), F.col("resumed_at"))
+    minutes = minutes_between("silent_from", F.coalesce(resumed_at, instant(until)))
     return spells.where(minutes >= shortest_silence // MINUTE).select(
-        "game_id", "silent_from", "resumed_at", minutes.alias("silent_minutes")
+        "game_id", "silent_from", resumed_at.alias("resumed_at"), minutes.alias("silent_minutes")
     )

@@ -33,6 +33,9 @@ FIELDS = {
     "eur_conversion": "EUR conversion",
 }
 
+# The feed columns that they look at.
+CHECKED_COLUMNS = ("wl_id", "country", "game_id", "currency", "wl_user_id", "bet_size", "converted_bet")
+
 # Only the shape of a country code is checked, not whether the country exists.
 COUNTRY_CODE = "[A-Z]{2}"
 

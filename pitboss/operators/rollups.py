@@ -43,6 +43,11 @@ def _as_cells(rows: DataFrame) -> DataFrame:
     return rows.select(*CELL_KEY, "bet_sketch", "merged_rows", utc_day("minute_start").alias("rollup_day"))
 
 
+def with_bet_count(cells: DataFrame) -> DataFrame:
+    """Add ``bets``: the distinct bets of each cell by itself."""
+    return cells.withColumn("bets", F.theta_sketch_estimate("bet_sketch"))
+
+
 def distinct_bets(where: Column | None = None) -> Column:
     """An aggregate over cells: their distinct bets, optionally of only those that meet a condition."""
     sketch = F.col("bet_sketch") if where is None else F.when(where, F.col("bet_sketch"))

@@ -34,7 +34,9 @@ def rolling_totals(
     ``steps_played`` counts the steps of the window that had any.
     """
     windows = ", ".join(f"'{label}', {length // grain}" for label, length in lengths.items())
-    steps = step_totals(play, keys, grain).selectExpr("*", f"stack({len(lengths)}, {windows}) AS (window_label, width)")
+    # Gathering a key's steps here shuffles each once, instead of once for every window that it enters and leaves.
+    gathered = step_totals(play, keys, grain).repartition(*keys)
+    steps = gathered.selectExpr("*", f"stack({len(lengths)}, {windows}) AS (window_label, width)")
     share = Share("step + 1", "step + width", {"steps_played": "1", **{name: name for name in MEASURES}})
     return (
         sliding_totals(steps, (*keys, "window_label"), share)

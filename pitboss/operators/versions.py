@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import ALL_TIME, Span
@@ -12,6 +13,9 @@ from pitboss.functions.clock import ALL_TIME, Span
 # The id comes first because Spark sorts fastest when the leading column already tells most rows apart.
 BET_KEY = ("mongo_id", "feed")
 
+# A scan tests every row against every range, so beyond this number neighbouring ranges are joined.
+MAX_ID_RANGES = 16
+
 
 def latest_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The row with the highest ``row_version`` for each key.
@@ -23,10 +27,22 @@ def latest_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1").drop("recency")
 
 
-def with_version_count(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """Add ``versions``: how many distinct versions each bet has in the feed."""
-    updated = feed.groupBy(*BET_KEY).agg(F.count_distinct("row_version").alias("versions")).where("versions > 1")
-    return current.join(updated, list(BET_KEY), "left").selectExpr(*current.columns, "nvl(versions, 1) AS versions")
+def count_versions(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per key, the given aggregates and the exact number of distinct ``versions``.
+
+    Versions 0 to 63 are ticked off in the bits of one integer, which is combined before the shuffle along
+    with the aggregates. Only rows with other version numbers go through the two shuffles of a distinct count.
+    """
+    fits_a_bit = "row_version BETWEEN 0 AND 63"
+    ticked_off = F.expr(f"bit_count(bit_or(if({fits_a_bit}, shiftleft(1L, int(row_version)), 0L)))")
+    others = rows.where(f"NOT ({fits_a_bit})").groupBy(*keys).agg(F.count_distinct("row_version").alias("others"))
+    return (
+        rows.groupBy(*keys)
+        .agg(*aggregates, ticked_off.alias("versions"))
+        .join(others, list(keys), "left")
+        .withColumn("versions", F.col("versions") + F.zeroifnull("others"))
+        .drop("others")
+    )
 
 
 def live_dimension(table: DataFrame, key: str) -> DataFrame:
@@ -34,22 +50,44 @@ def live_dimension(table: DataFrame, key: str) -> DataFrame:
     return latest_version(table, [key]).where("is_deleted IS NOT TRUE")
 
 
-def current_bets(feed: DataFrame, span: Span = ALL_TIME, *, created_at_is_fixed: bool = False) -> DataFrame:
+def current_bets(feed: DataFrame, span: Span = ALL_TIME) -> DataFrame:
     """The current row of every bet that, by that row, was placed in ``span``.
 
-    A version outside the span can supersede one inside, so the rest of history takes part, but with
-    only its ids and versions. With ``created_at_is_fixed`` that cannot happen and it is not read at all.
+    A version outside the span can supersede one inside, so the rest of the feed takes part, but with only
+    its ids and versions, and only from the lowest id in the span on. Where ids rise with time, the scan
+    skips older history by its statistics; where they do not, it reads more and the result is the same.
     """
     if span == ALL_TIME:
         return latest_version(feed, BET_KEY)
     inside = span.contains("created_at")
-    candidates = feed.where(inside)
-    if not created_at_is_fixed:
-        rivals = feed.where(~inside).select(*BET_KEY, "row_version")
-        candidates = candidates.unionByName(rivals, allowMissingColumns=True)
+    lowest_id = feed.where(inside).agg(F.min("mongo_id")).scalar()
+    rivals = feed.where(~inside & (F.col("mongo_id") >= lowest_id)).select(*BET_KEY, "row_version")
+    candidates = feed.where(inside).unionByName(rivals, allowMissingColumns=True)
     return latest_version(candidates, BET_KEY).where("created_at IS NOT NULL")
 
 
+def current_bets_with_versions(feed: DataFrame) -> DataFrame:
+    """The current row of every bet, with the number of distinct ``versions`` that it has had."""
+    newest = F.max_by(F.struct(*(name for name in feed.columns if name not in BET_KEY)), "row_version")
+    counted = count_versions(feed, BET_KEY, newest.alias("newest"))
+    return counted.select(*BET_KEY, "newest.*", "versions").select(*feed.columns, "versions")
+
+
+def within_id_ranges(bets: DataFrame, day: str) -> Column:
+    """A filter that every version of these bets passes, for looking them up in a large table.
+
+    It holds the lowest and highest id for each value of the ``day`` column, which a small job fetches. Where
+    ids rise with time, a scan skips the days that the bets do not touch; any other ids just skip less.
+    """
+    ranges = sorted(bets.groupBy(day).agg(F.min("mongo_id"), F.max("mongo_id")).drop(day).collect())
+    per_range = math.ceil(len(ranges) / MAX_ID_RANGES) or 1
+    within = F.lit(False)
+    for first in range(0, len(ranges), per_range):
+        lows, highs = zip(*ranges[first : first + per_range], strict=True)
+        within |= F.col("mongo_id").between(min(lows), max(highs))
+    return within
+
+
 def version_changes(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
     """What ``arrivals`` change about the current bets among the ``stored`` rows, which have the same columns.
 

@@ -27,8 +27,7 @@ def feed_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
 
 def current_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every bet, with the number of versions that it has had."""
-    feed = Inputs(spark, data_dir).feed()
-    return versions.with_version_count(versions.current_bets(feed), feed)
+    return versions.current_bets_with_versions(Inputs(spark, data_dir).feed())
 
 
 def current_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,10 @@ def inactivity_coverage(
 
     ``expected_bets`` is null for a game that is not watched.
     """
-    data = Inputs(spark, data_dir)
+    data, rule = Inputs(spark, data_dir), settings.inactivity
     catalog = classify_catalog(spark, data_dir, as_of=as_of, settings=settings, daily_dir=daily_dir)
-    cells = data.minute_rollup(rollup_dir).cells()
-    return inactivity.expectations(catalog, cells, data["casinos"], as_of, settings.inactivity).select(
+    cells = data.minute_rollup(rollup_dir, lambda feed: inactivity.is_history(feed, as_of, rule)).cells()
+    return inactivity.expectations(catalog, cells, data["casinos"], as_of, rule).select(
         "game_id", "game_name", "game_type", "lifecycle", "covered_days", "busy_days", "day_bets", "expected_bets"
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 
 from pitboss.functions.clock import ALL_TIME, Span
 from pitboss.operators import bets, rtp
@@ -13,6 +15,9 @@ from pitboss.sources.dataset import Dataset
 from pitboss.sources.table import Table
 from pitboss.stores.minute_rollup import MinuteRollup
 
+# Given the feed, a condition on its rows.
+RowFilter = Callable[[DataFrame], Column]
+
 
 class Inputs(Dataset):
     """A dataset, with the filters and rollups that the rules read it through."""
@@ -25,27 +30,29 @@ class Inputs(Dataset):
         """Every bet row outside test casinos."""
         return bets.traffic(self.feed(), self["casinos"])
 
-    def play(
-        self, span: Span = ALL_TIME, created_at_is_fixed: bool = False, slot_ggr_dir: str | None = None
-    ) -> DataFrame:
+    def play(self, span: Span = ALL_TIME, slot_ggr_dir: str | None = None) -> DataFrame:
         """Real-money play. Slots come from the game servers' totals, or from a stored ``slot_ggr_rollup``."""
         slots = self.slot_ggr() if slot_ggr_dir is None else Table(self.spark, slot_ggr_dir).read()
-        current = current_bets(self.feed("live"), span, created_at_is_fixed=created_at_is_fixed)
-        live = bets.real_money(current, self["casinos"], self["currencies"])
+        live = bets.real_money(current_bets(self.feed("live"), span), self["casinos"], self["currencies"])
         return rtp.combined_play(slots.where(span.contains("bucket_start")), live)
 
     def daily(self, daily_dir: str | None = None) -> DataFrame:
         """Bets per day and game, from the ledger or from a stored ``daily_rollup``."""
         return self.ledger() if daily_dir is None else Table(self.spark, daily_dir).read()
 
-    def minute_rollup(self, rollup_dir: str | None = None, span: Span = ALL_TIME) -> MinuteRollup:
-        """The rollup stored at ``rollup_dir``. Without one, a rollup of ``span`` is built and stored first."""
+    def minute_rollup(self, rollup_dir: str | None = None, needed: RowFilter | None = None) -> MinuteRollup:
+        """The rollup stored at ``rollup_dir``.
+
+        Without one, a rollup is built and stored first: of the whole feed, or of the rows that are ``needed``.
+        """
         if rollup_dir is not None:
             return MinuteRollup(self.spark, rollup_dir)
+        feed = self.feed()
         rollup = MinuteRollup(self.spark, scratch_dir(self.spark, "minute_rollup"))
-        rollup.load(self.feed().where(span.contains("created_at")))
+        rollup.load(feed if needed is None else feed.where(needed(feed)))
         return rollup
 
     def traffic_cells(self, rollup_dir: str | None = None, span: Span = ALL_TIME) -> DataFrame:
         """That rollup's cells in ``span``, outside test casinos."""
-        return exclude_test_casinos(self.minute_rollup(rollup_dir, span).cells(span), self["casinos"])
+        rollup = self.minute_rollup(rollup_dir, lambda _: span.contains("created_at"))
+        return exclude_test_casinos(rollup.cells(span), self["casinos"])

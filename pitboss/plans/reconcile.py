@@ -11,17 +11,13 @@ from pitboss.operators import arrivals, reconcile, volume
 from pitboss.operators.bets import bet_rows
 from pitboss.plans.defaults import AS_OF, SETTINGS
 from pitboss.plans.inputs import Inputs
-from pitboss.session import scratch_dir
 from pitboss.settings import Settings
 from pitboss.stores.minute_rollup import MinuteRollup
 
 
 def _rollup_at(data: Inputs, rollup_dir: str | None, as_of: datetime) -> MinuteRollup:
     """The rollup at ``rollup_dir``, or a new one of the rows that had arrived before ``as_of``."""
-    rollup = MinuteRollup(data.spark, rollup_dir or scratch_dir(data.spark, "minute_rollup"))
-    if rollup_dir is None:
-        rollup.load(data.feed().where(Span(end=as_of).contains("synced_at")))
-    return rollup
+    return data.minute_rollup(rollup_dir, lambda _: Span(end=as_of).contains("synced_at"))
 
 
 def reconcile_rollup(

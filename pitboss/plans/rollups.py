@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from pitboss.functions.clock import Span, utc_day
 from pitboss.operators import rollups
-from pitboss.plans.defaults import AS_OF, SETTINGS
+from pitboss.plans.defaults import AS_OF
 from pitboss.plans.inputs import Inputs
 from pitboss.session import scratch_dir
-from pitboss.settings import Settings
 from pitboss.sources.table import Table
 from pitboss.stores.bet_totals import daily_totals
 from pitboss.stores.minute_rollup import RETENTION, MinuteRollup
@@ -41,7 +40,7 @@ def minute_rollup_compact(spark: SparkSession, *, rollup_dir: str) -> DataFrame:
     """Rewrite a minute rollup with one row per key, and return each key's count and ``merged_rows``."""
     rollup = MinuteRollup(spark, rollup_dir)
     rollup.compact()
-    return rollup.cells().select(*rollups.CELL_KEY, "merged_rows", F.theta_sketch_estimate("bet_sketch").alias("bets"))
+    return rollups.with_bet_count(rollup.cells()).select(*rollups.CELL_KEY, "merged_rows", "bets")
 
 
 def minute_rollup_retention(
@@ -54,9 +53,9 @@ def minute_rollup_retention(
 ) -> DataFrame:
     """Expire the minute rollup's old cells, and report what each day and feed kept and lost."""
     rollup = Inputs(spark, data_dir).minute_rollup(rollup_dir)
-    before = rollup.cells()
+    before = rollup.merged_cells()
     rollup.expire(as_of, retention)
-    return rollups.retention_report(before, rollup.cells())
+    return rollups.retention_report(before, rollup.merged_cells())
 
 
 def rollup_distinct_bets(spark: SparkSession, data_dir: str, *, rollup_dir: str | None = None) -> DataFrame:
@@ -87,14 +86,13 @@ def daily_rollup_refresh(
     daily_dir: str,
     arrived_from: datetime | None = None,
     arrived_before: datetime | None = None,
-    settings: Settings = SETTINGS,
 ) -> DataFrame:
     """Apply the rows that arrived in a range to a daily rollup, and return its counts before and after.
 
     The first run creates the rollup. Ranges may overlap, as a row that was applied before changes nothing.
     """
     data = Inputs(spark, data_dir)
-    daily = daily_totals(spark, daily_dir, settings.created_at_is_fixed)
+    daily = daily_totals(spark, daily_dir)
     before = daily.read() if daily.table.current().version else None
     arrived = data.feed().where(Span(arrived_from, arrived_before).contains("synced_at"))
     daily.apply(rollups.daily_entries(arrived, data["casinos"]))

@@ -29,7 +29,7 @@ def rtp_spike(
 ) -> DataFrame:
     """Games whose RTP over the last 4, 12 or 24 hours is too high even without their biggest winner."""
     data, rule = Inputs(spark, data_dir), settings.rtp
-    play = data.play(rtp.extent_at(as_of, rule), settings.created_at_is_fixed, slot_ggr_dir)
+    play = data.play(rtp.extent_at(as_of, rule), slot_ggr_dir)
     return rtp.rtp_spikes(play, data["game_names"], as_of, rule)
 
 
@@ -43,7 +43,7 @@ def rtp_spike_game_targets(
 ) -> DataFrame:
     """The RTP alert with each game held to the target in its catalog entry."""
     data, rule = Inputs(spark, data_dir), settings.rtp
-    play = data.play(rtp.extent_at(as_of, rule), settings.created_at_is_fixed, slot_ggr_dir)
+    play = data.play(rtp.extent_at(as_of, rule), slot_ggr_dir)
     return rtp.spikes_over_game_targets(play, data["games"], data["game_names"], as_of, rule)
 
 

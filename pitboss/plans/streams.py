@@ -1,87 +1,66 @@
-"""The streaming jobs, run over stored history.
+"""The streaming jobs. Each takes in what its tables hold, in about ``batches`` micro-batches, and stops.
 
-History is handed to the job in order of arrival, in several ``deliveries``. The stream is stopped after each
-and resumed from its checkpoint for the next, as a scheduler would run it. To follow live data, start the
-same job classes from ``pitboss.streaming`` on an inbox that a producer fills.
+Tables that are folders may keep growing: run a job again with the same ``out_dir``, and it takes in only the
+new files. The exceptions are the jobs that need their input in order, which replay the tables as they are;
+for live data, ``serve`` their classes from ``pitboss.streaming`` on an inbox that a producer fills.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboss.plans.defaults import SETTINGS, UNTIL
+from pitboss.functions.clock import END_OF_TIME
+from pitboss.plans.defaults import BATCHES, SETTINGS, UNTIL
 from pitboss.session import scratch_dir
-from pitboss.settings import Settings
+from pitboss.settings import INGESTION_SLACK, Settings
 from pitboss.sources.dataset import Dataset
-from pitboss.sources.inbox import Inbox
-from pitboss.sources.schemas import EVALUATION_LOG, FEED_TABLES
+from pitboss.sources.schemas import FEED_TABLES
 from pitboss.streaming.alerts import AlertStatesJob, OutboxJob
 from pitboss.streaming.arrivals import ArrivalRateJob
 from pitboss.streaming.closing import MissingFieldsJob, VolumeDropJob
-from pitboss.streaming.job import StreamJob
+from pitboss.streaming.stored import run_on_tables
 from pitboss.streaming.tables import CurrentBetsJob, GameSilenceJob, MinuteRollupJob, SlotGgrJob, SlotRtpWindowsJob
 
-DELIVERIES = 3
-
-_BOTH_FEEDS = tuple(FEED_TABLES.values())
-
-
-def replay(
-    job: StreamJob, data: Dataset, deliveries: int, tables: Sequence[str] = _BOTH_FEEDS, order_by: str = "synced_at"
-) -> None:
-    """Run a job over stored tables. Called again on the same job folder, it goes on where it stopped."""
-    inbox = Inbox(data.spark, f"{job.path}/_inbox")
-    for _ in inbox.replay({table: data[table] for table in tables}, order_by, deliveries):
-        job.catch_up(inbox)
+# With so many batches, the feeds are streamed without a copy even if each is a single file.
+_ONE_PER_FEED = len(FEED_TABLES)
 
 
 def minute_rollup_stream(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the minute rollup current from both feeds, through updates, late rows and restarts."""
     job = MinuteRollupJob(spark, out_dir or scratch_dir(spark, "minute_rollup"))
-    replay(job, Dataset(spark, data_dir), deliveries)
+    run_on_tables(job, Dataset(spark, data_dir), batches)
     return job.result()
 
 
 def arrival_rate_stream(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Count the rows that each feed delivers every five minutes, which shows stalls and the bursts after them."""
     job = ArrivalRateJob(spark, out_dir or scratch_dir(spark, "arrival_rates"))
-    replay(job, Dataset(spark, data_dir), deliveries)
+    run_on_tables(job, Dataset(spark, data_dir), batches)
     return job.result()
 
 
 def current_bets_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    settings: Settings = SETTINGS,
-    deliveries: int = DELIVERIES,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the current state of each live bet by upserting its versions as they arrive."""
-    job = CurrentBetsJob(spark, out_dir or scratch_dir(spark, "current_bets"), "live", settings.created_at_is_fixed)
-    replay(job, Dataset(spark, data_dir), deliveries, ["live_bets"])
+    job = CurrentBetsJob(spark, out_dir or scratch_dir(spark, "current_bets"), "live")
+    run_on_tables(job, Dataset(spark, data_dir), batches)
     return job.result()
 
 
 def slot_ggr_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    settings: Settings = SETTINGS,
-    deliveries: int = DELIVERIES,
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the quarter-hour slot totals current, taking back bets that are later cancelled or corrected."""
     data = Dataset(spark, data_dir)
-    job = SlotGgrJob(data, out_dir or scratch_dir(spark, "slot_ggr"), settings.created_at_is_fixed)
-    replay(job, data, deliveries, ["slot_actions"])
+    job = SlotGgrJob(data, out_dir or scratch_dir(spark, "slot_ggr"))
+    run_on_tables(job, data, batches)
     return job.result()
 
 
@@ -90,12 +69,12 @@ def slot_rtp_windows_stream(
     data_dir: str,
     *,
     settings: Settings = SETTINGS,
-    deliveries: int = DELIVERIES,
+    batches: int = BATCHES,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Keep each slot game's rolling 4, 12 and 24-hour RTP current, advancing every quarter hour."""
     job = SlotRtpWindowsJob(spark, out_dir or scratch_dir(spark, "slot_rtp_windows"), settings.rtp)
-    replay(job, Dataset(spark, data_dir), deliveries, ["slot_ggr"], "bucket_start")
+    run_on_tables(job, Dataset(spark, data_dir), batches)
     return job.result()
 
 
@@ -105,13 +84,13 @@ def game_silence_stream(
     *,
     until: datetime = UNTIL,
     settings: Settings = SETTINGS,
-    deliveries: int = DELIVERIES,
+    batches: int = _ONE_PER_FEED,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Track every spell of an hour or more in which a catalog game had no bets."""
     data = Dataset(spark, data_dir)
     job = GameSilenceJob(data, out_dir or scratch_dir(spark, "silences"), settings.inactivity, until)
-    replay(job, data, deliveries)
+    run_on_tables(job, data, batches)
     return job.result()
 
 
@@ -119,15 +98,18 @@ def missing_dimensions_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    as_of: datetime = END_OF_TIME,
     settings: Settings = SETTINGS,
-    deliveries: int = DELIVERIES,
+    batches: int = _ONE_PER_FEED,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run the missing-field checks on the arriving feeds, closing each minute once after its slack."""
+    """Run the missing-field checks on the arriving feeds, closing each minute once after its slack.
+
+    The minutes whose slack is over at ``as_of`` are closed; later ones stay open for the next run.
+    """
     data = Dataset(spark, data_dir)
     job = MissingFieldsJob(data, out_dir or scratch_dir(spark, "missing_fields"), settings.quality)
-    replay(job, data, deliveries)
-    job.close_through(datetime.max.replace(tzinfo=UTC))
+    run_on_tables(job, data, batches, as_of)
     return job.result()
 
 
@@ -135,34 +117,36 @@ def volume_drop_stream(
     spark: SparkSession,
     data_dir: str,
     *,
-    until: datetime = UNTIL,
+    as_of: datetime = UNTIL + INGESTION_SLACK,
     settings: Settings = SETTINGS,
-    deliveries: int = DELIVERIES,
+    batches: int = _ONE_PER_FEED,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Judge bet volume as each quarter hour closes, on the rows that had arrived by then."""
+    """Judge bet volume as each quarter hour closes, on the rows that had arrived by then.
+
+    The quarters whose slack is over at ``as_of`` are judged; later ones stay open for the next run.
+    """
     data = Dataset(spark, data_dir)
-    job = VolumeDropJob(data, out_dir or scratch_dir(spark, "volume_verdicts"), settings.volume, until)
-    replay(job, data, deliveries)
-    job.close_through(until + settings.volume.lag)
+    job = VolumeDropJob(data, out_dir or scratch_dir(spark, "volume_verdicts"), settings.volume)
+    run_on_tables(job, data, batches, as_of)
     return job.result()
 
 
 def alert_states_stream(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Carry each alert's pending and firing state along as evaluations arrive, and return where it ends."""
     data = Dataset(spark, data_dir)
     job = AlertStatesJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
-    replay(job, data, deliveries, EVALUATION_LOG, "eval_ts")
+    run_on_tables(job, data, batches)
     return job.result()
 
 
 def notification_outbox_stream(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Turn arriving evaluations into chat messages in an outbox, each written exactly once."""
     data = Dataset(spark, data_dir)
     job = OutboxJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
-    replay(job, data, deliveries, EVALUATION_LOG, "eval_ts")
+    run_on_tables(job, data, batches)
     return job.result()

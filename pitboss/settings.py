@@ -168,18 +168,13 @@ class Routing:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a deployment tunes.
-
-    Set ``created_at_is_fixed`` only if no update ever changes when a bet was placed. Looking up the
-    current version of recent bets then reads only their own days instead of the ids of all history.
-    """
+    """Everything that a deployment tunes."""
 
     volume: VolumeRule = VolumeRule()
     rtp: RtpRule = RtpRule()
     inactivity: InactivityRule = InactivityRule()
     quality: QualityRule = QualityRule()
     routing: Routing = Routing()
-    created_at_is_fixed: bool = False
 
 
 def parse_duration(text: str) -> timedelta:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pitboss.sources.files import Folder
 from pitboss.sources.schemas import FEED_TABLES, SCHEMAS, check_columns
 
+# The name of a table's file or folder.
+TABLE_ENTRY = "{}.parquet"
+
 # What a null means in the feeds and their rollups, as SQL. ``status`` and ``free_spins`` keep theirs.
 _NULL_MEANS = {
     **dict.fromkeys(("game_id", "wl_id", "wl_user_id", "country", "currency"), "''"),
@@ -48,22 +51,35 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
+        self.path = str(path)
         self._folder = Folder(spark, path)
 
-    def __getitem__(self, name: str) -> DataFrame:
-        """The table as it is stored. Raises ``SchemaError`` if a column is missing or mistyped.
+    def check(self, name: str) -> None:
+        """Raise ``SchemaError`` if a column of the table is missing or mistyped.
 
         A declared schema alone would turn a missing column into nulls, and so into false alerts.
         """
-        entry = f"{name}.parquet"
+        entry = TABLE_ENTRY.format(name)
         path, modified = self._folder.path(entry), self._folder.modified(entry)
         if _checked.get(path) != modified:
             check_columns(name, self.spark.read.parquet(path).schema, SCHEMAS[name])
             _checked[path] = modified
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """The table as it is stored, once it has passed ``check``."""
+        self.check(name)
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._folder.path(TABLE_ENTRY.format(name)))
         if rows.columns != SCHEMAS[name].names:
             rows = rows.select(*SCHEMAS[name].names)
-        return rows.coalesce(1) if name in _REFERENCE_TABLES and self._folder.size(entry) <= ONE_TASK_BYTES else rows
+        return rows.coalesce(1) if name in _REFERENCE_TABLES and self.size(name) <= ONE_TASK_BYTES else rows
+
+    def size(self, name: str) -> int:
+        """The bytes in a table's files."""
+        return self._folder.size(TABLE_ENTRY.format(name))
+
+    def is_single_file(self, name: str) -> bool:
+        """Whether a table is a file, rather than a folder to which more files can be added."""
+        return self._folder.is_file(TABLE_ENTRY.format(name))
 
     def raw_feed(self, *feeds: str) -> DataFrame:
         """Every row version of the named feeds (both by default), values untouched."""

@@ -22,6 +22,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._at(name)).isFile()
+
     def modified(self, name: str) -> int:
         """When the entry last changed, in milliseconds since the epoch."""
         target = self._at(name)

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import Any
@@ -45,9 +46,9 @@ class Snapshot:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     @property
-    def partitions(self) -> list[str]:
-        """The partition value of each folder, as text. It repeats for every load that wrote to it."""
-        return [_partition_value(folder) for folder in self.folders]
+    def partitions(self) -> Counter[str]:
+        """Each partition value, as text, with the number of loads that have written to it."""
+        return Counter(map(_partition_value, self.folders))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch, or a later one, has been written."""
@@ -81,6 +82,12 @@ class Snapshot:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/{folder}" for folder in self.folders)).select(*schema.names)
 
+    def combined(self, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows, with ``combine`` applied to just those partitions that several loads have written to."""
+        settled = self.only(value for value, loads in self.partitions.items() if loads == 1)
+        unsettled = self.only(value for value, loads in self.partitions.items() if loads > 1)
+        return settled.rows().unionByName(combine(unsettled.rows())) if unsettled.folders else settled.rows()
+
 
 def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitboss.functions.ratios import MONEY_TOTAL
 from pitboss.operators.rollups import DAILY_KEY, GGR_KEY
-from pitboss.operators.versions import version_changes
+from pitboss.operators.versions import version_changes, within_id_ranges
 from pitboss.sources.table import Snapshot, Table
-from pitboss.stores.upserts import Totals, days_of
+from pitboss.stores.upserts import Totals
 
 
 class BetTotals:
@@ -22,21 +21,11 @@ class BetTotals:
     the same rows again, ends with the same totals.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        amounts: Sequence[str],
-        count: str,
-        created_at_is_fixed: bool = False,
-    ) -> None:
-        by_day = ["bet_day"] if created_at_is_fixed else []
-        self.journal = Table(spark, f"{path}/journal", sort_by=by_day, merge_loads=True)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], amounts: Sequence[str], count: str) -> None:
+        self.journal = Table(spark, f"{path}/journal", sort_by=["mongo_id"], merge_loads=True)
         self._totals = Totals(spark, path, "bet_day", keys, count)
         self.table = self._totals.table
         self._keys, self._amounts, self._count = list(keys), list(amounts), count
-        self._created_at_is_fixed = created_at_is_fixed
 
     def apply(self, entries: DataFrame) -> None:
         """Take in row versions, as ``rollups.daily_entries`` or ``rollups.slot_ggr_entries`` gives them."""
@@ -54,8 +43,7 @@ class BetTotals:
         """The recorded entries that the new ones might supersede."""
         if not journal.folders:
             return None
-        known = journal.rows().where("weight > 0")
-        return known.where(F.col("bet_day").isin(days_of(entries, "bet_day"))) if self._created_at_is_fixed else known
+        return journal.rows().where("weight > 0").where(within_id_ranges(entries, "bet_day"))
 
     def _absorb(self, journal: Snapshot) -> None:
         amounts = (f"CAST(weight * {amount} AS {MONEY_TOTAL}) AS {amount}" for amount in self._amounts)
@@ -64,11 +52,11 @@ class BetTotals:
         self._totals.add(changes, batch_id=journal.version)
 
 
-def daily_totals(spark: SparkSession, path: str, created_at_is_fixed: bool = False) -> BetTotals:
+def daily_totals(spark: SparkSession, path: str) -> BetTotals:
     """The daily rollup as a table that can be refreshed."""
-    return BetTotals(spark, path, DAILY_KEY, (), "bets", created_at_is_fixed)
+    return BetTotals(spark, path, DAILY_KEY, (), "bets")
 
 
-def slot_ggr_totals(spark: SparkSession, path: str, created_at_is_fixed: bool = False) -> BetTotals:
+def slot_ggr_totals(spark: SparkSession, path: str) -> BetTotals:
     """The quarter-hour slot totals as a table that can be refreshed."""
-    return BetTotals(spark, path, GGR_KEY, ("bet_eur", "win_eur"), "actions", created_at_is_fixed)
+    return BetTotals(spark, path, GGR_KEY, ("bet_eur", "win_eur"), "actions")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.functions.clock import utc_day
-from pitboss.operators.versions import BET_KEY, version_changes
-from pitboss.stores.upserts import UpsertTable, days_of
+from pitboss.operators.versions import BET_KEY, version_changes, within_id_ranges
+from pitboss.stores.upserts import UpsertTable
 
 _VERSION_KEY = [*BET_KEY, "row_version"]
 
@@ -14,9 +14,8 @@ _VERSION_KEY = [*BET_KEY, "row_version"]
 class CurrentBets:
     """A table with one row per bet, partitioned by the day on which it was placed."""
 
-    def __init__(self, spark: SparkSession, path: str, created_at_is_fixed: bool = False) -> None:
-        self._rows = UpsertTable(spark, path, "bet_day", combine=_without_superseded)
-        self._created_at_is_fixed = created_at_is_fixed
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._rows = UpsertTable(spark, path, "bet_day", combine=_without_superseded, sort_by=["mongo_id"])
 
     def upsert(self, feed: DataFrame) -> None:
         """Store each bet's row, unless a version at least as high is there already."""
@@ -29,12 +28,12 @@ class CurrentBets:
     def _known_versions(self, arrivals: DataFrame) -> DataFrame | None:
         """The stored rows that arrivals might supersede. Only what locates them is read; the rest is null."""
         stored = self._rows.table.current()
-        if self._created_at_is_fixed:
-            stored = stored.only(days_of(arrivals, "bet_day"))
         if not stored.folders:
             return None
-        return stored.rows().select(*_VERSION_KEY, "bet_day").to(arrivals.schema.toNullable())
+        nearby = stored.rows().where(within_id_ranges(arrivals, "bet_day"))
+        return nearby.select(*_VERSION_KEY, "bet_day").to(arrivals.schema.toNullable())
 
 
 def _without_superseded(rows: DataFrame) -> DataFrame:
-    return rows.where("weight > 0").join(rows.where("weight < 0").select(*_VERSION_KEY), _VERSION_KEY, "left_anti")
+    superseded = rows.where("weight < 0").select(*_VERSION_KEY)
+    return rows.where("weight > 0").join(superseded, _VERSION_KEY, "left_anti").select(*rows.columns)

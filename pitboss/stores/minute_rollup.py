@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
@@ -22,6 +21,7 @@ class MinuteRollup:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self.table = Table(spark, path, partition_by="rollup_day", sort_by=["minute_start"])
 
     def load(self, feed: DataFrame) -> None:
@@ -36,13 +36,17 @@ class MinuteRollup:
         """The stored cells of a span. A key has one for each load that touched it since compaction."""
         return self.table.read().where(span.touches_day("rollup_day") & span.contains("minute_start"))
 
+    def merged_cells(self) -> DataFrame:
+        """One cell per key. Days with a single load have that already, and are not shuffled."""
+        return self.table.current().combined(rollups.merge_cells)
+
     def counts(self) -> DataFrame:
         """The distinct ``bets`` of every key."""
-        return rollups.count_cells(self.cells(), *rollups.CELL_KEY)
+        return rollups.with_bet_count(self.merged_cells()).select(*rollups.CELL_KEY, "bets")
 
     def fragmented_days(self, loads: int) -> list[str]:
         """The days that at least so many loads have written to."""
-        return [day for day, count in Counter(self.table.current().partitions).items() if count >= loads]
+        return [day for day, count in self.table.current().partitions.items() if count >= loads]
 
     def compact(self, days: Iterable[date | str] | None = None) -> None:
         """Rewrite the given days, or all, with one cell per key."""
@@ -57,4 +61,5 @@ class MinuteRollup:
         stored = self.table.current()
         affected = stored.only(day for day in stored.partitions if day <= cut_day)
         if affected.folders:
-            self.table.write(rollups.unexpired(affected.only([cut_day]).rows(), as_of, retention), replacing=affected)
+            cells = affected.only([cut_day]).combined(rollups.merge_cells)
+            self.table.write(rollups.unexpired(cells, as_of, retention), replacing=affected)

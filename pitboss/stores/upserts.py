@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.session import materialize
 from pitboss.sources.table import Snapshot, Table
 
 SMALL_DAY_BYTES = 256 << 20
 LOADS_PER_REWRITE = 20
 
 
-def days_of(rows: DataFrame, day: str) -> list[date]:
-    """The distinct values of a day column; the calendar bounds their number."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
-
-
 class UpsertTable:
     """A table into which changes are merged. ``combine`` turns rows and their changes into current rows.
 
@@ -29,33 +21,35 @@ class UpsertTable:
     reading, until enough have gathered.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        self.table = Table(spark, path, partition_by=day)
-        self._day = day
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        day: str,
+        combine: Callable[[DataFrame], DataFrame],
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        self.table = Table(spark, path, partition_by=day, sort_by=sort_by)
         self._combine = combine
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Merge in the changes, in one step. For a key that the table lacks they must be its current row."""
-        stored = self.table.current()
-        if stored.folders:
-            changes = materialize(changes)
-            due = [day for day in days_of(changes, self._day) if _is_due(stored.only([day]))]
-            stored, is_due = stored.only(due), F.col(self._day).isin(due)
-            rewritten = self._combine(changes.where(is_due).unionByName(stored.rows()))
-            changes = changes.where(~is_due).unionByName(rewritten)
-        self.table.write(changes, replacing=stored, batch_id=batch_id)
+        """Merge in the changes. For a key that the table lacks they must be its current row.
+
+        All of them take effect with the first write; the rewrite after it alters no current row.
+        """
+        stored = self.table.write(changes, batch_id=batch_id)
+        due = stored.only(day for day in stored.partitions if _is_due(stored.only([day])))
+        if due.folders:
+            self.table.write(self._combine(due.rows()), replacing=due)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        stored = self.table.current()
-        loads = Counter(stored.partitions)
-        settled = stored.only(day for day in loads if loads[day] == 1)
-        unsettled = stored.only(day for day in loads if loads[day] > 1)
-        return settled.rows().unionByName(self._combine(unsettled.rows())) if unsettled.folders else settled.rows()
+        return self.table.current().combined(self._combine)
 
 
 def _is_due(day: Snapshot) -> bool:
-    return bool(day.folders) and (len(day.folders) >= LOADS_PER_REWRITE or day.size() <= SMALL_DAY_BYTES)
+    loads = len(day.folders)
+    return loads > LOADS_PER_REWRITE or (loads > 1 and day.size() <= SMALL_DAY_BYTES)
 
 
 class Totals(UpsertTable):

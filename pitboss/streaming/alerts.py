@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitboss.sources.inbox import Inbox
-from pitboss.sources.schemas import EVALUATION_LOG
+from pitboss.sources.file_streams import FileStreams
+from pitboss.sources.schemas import EVALUATION_LOG, combined_schema
 from pitboss.stores.alert_tracker import AlertTracker
 from pitboss.streaming.job import StreamJob
 
@@ -18,14 +18,18 @@ def split_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 class AlertStatesJob(StreamJob):
     """Carries each series' state from batch to batch, and records its events as they happen."""
 
+    tables = EVALUATION_LOG
+    columns = tuple(combined_schema(*EVALUATION_LOG).names)
+    arrival_time = "eval_ts"
+    needs_order = True
     notify = False
 
     def __init__(self, rules: DataFrame, path: str) -> None:
         super().__init__(path)
         self.tracker = AlertTracker(rules.sparkSession, path, rules, notify=self.notify)
 
-    def source(self, inbox: Inbox) -> DataFrame:
-        return inbox.stream(*EVALUATION_LOG)
+    def source(self, files: FileStreams) -> DataFrame:
+        return files.stream(*self.tables)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.tracker.advance(*split_log(batch), batch_id)

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from pitboss.functions.clock import DAY, MINUTE
 from pitboss.operators.arrivals import arrival_rates
 from pitboss.operators.versions import latest_version
-from pitboss.sources.inbox import Inbox
+from pitboss.sources.file_streams import FileStreams
 from pitboss.stores.history import History
-from pitboss.streaming.job import StreamJob
+from pitboss.streaming.job import FeedJob
 
 
-class ArrivalRateJob(StreamJob):
+class ArrivalRateJob(FeedJob):
     """Counts each feed's rows per period of arrival, in Spark's state store.
 
     Rows are hardly ever late by their own arrival time, so here a watermark can bound the state: only a
     delivery that is held back for longer than ``held_back`` is not counted.
     """
 
+    columns = ("created_at", "synced_at")
+    needs_order = True
     output_mode = "update"
 
     def __init__(
@@ -31,8 +33,8 @@ class ArrivalRateJob(StreamJob):
         self.rates = History(spark, path, time="arrived_from")
         self._every, self._held_back = every, held_back
 
-    def source(self, inbox: Inbox) -> DataFrame:
-        feed = inbox.feed().withWatermark("synced_at", f"{self._held_back.total_seconds()} seconds")
+    def source(self, files: FileStreams) -> DataFrame:
+        feed = super().source(files).withWatermark("synced_at", f"{self._held_back.total_seconds()} seconds")
         return arrival_rates(feed, self._every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,7 @@
 """Streams that judge each period once, on the rows that had arrived by its deadline.
 
-Time here is arrival time, ``synced_at``, and deliveries must come in that order. A period is closed when
-both feeds have delivered rows from after its deadline. A feed that has stopped delivers nothing, so whoever
-runs the job also calls ``close_through`` with the wall clock.
+Whether a row made its deadline is decided by its own ``synced_at``, so files may be taken in in any order and
+in any batches. A period is closed by the clock, since a feed that has stopped delivers nothing that could.
 """
 
 from __future__ import annotations
@@ -14,20 +13,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import EPOCH, MICROSECOND, step_at, step_of, step_start
+from pitboss.functions.clock import step_at, step_of, step_start
 from pitboss.operators import quality, volume, volume_history
 from pitboss.operators.bets import traffic
 from pitboss.operators.dimensions import exclude_test_casinos
 from pitboss.settings import QualityRule, VolumeRule
 from pitboss.sources.dataset import Dataset
-from pitboss.sources.inbox import Inbox
-from pitboss.sources.schemas import FEED_TABLES
 from pitboss.sources.table import Table
 from pitboss.stores.history import History
-from pitboss.streaming.job import StreamJob
+from pitboss.streaming.job import FeedJob
 
 
-class ClosingJob(StreamJob):
+class ClosingJob(FeedJob):
     """Keeps running ``counts`` of recent periods, and appends ``verdicts`` as deadlines pass.
 
     A period lasts ``grain`` and its deadline is ``lag`` after its end. Counts are dropped ``reach`` periods
@@ -52,16 +49,7 @@ class ClosingJob(StreamJob):
     def judge(self, counts: DataFrame, first: int | None, last: int) -> DataFrame:
         """The verdicts for the steps from ``first`` through ``last``."""
 
-    def source(self, inbox: Inbox) -> DataFrame:
-        return inbox.feed()
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        complete = self.absorb(batch, batch_id)
-        if complete is not None:
-            self.close_through(complete)
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> datetime | None:
-        """Add the batch to the counts. Returns the moment through which both feeds are now complete."""
         stored = self.counts.current()
         counts = self.count(batch)
         if stored.folders:
@@ -70,14 +58,9 @@ class ClosingJob(StreamJob):
             counts = counts.unionByName(stored.rows()).groupBy(*keys).agg(*sums)
         if (closed := self._last_closed()) is not None:
             counts = counts.where(F.col("step") > closed - self._reach)
-        arrived = dict(stored.notes.get("arrived", {}))
-        for feed, latest in batch.groupBy("feed").agg(F.unix_micros(F.max("synced_at"))).collect():
-            arrived[feed] = max(latest, arrived.get(feed, latest))
-        self.counts.write(counts, replacing=stored, batch_id=batch_id, notes={"arrived": arrived})
-        # More rows may still come with the latest arrival time itself.
-        return EPOCH + (min(arrived.values()) - 1) * MICROSECOND if arrived.keys() == FEED_TABLES.keys() else None
-
-    def close_through(self, moment: datetime) -> None:
+        self.counts.write(counts, replacing=stored, batch_id=batch_id)
+
+    def advance(self, moment: datetime) -> None:
         """Judge the periods whose deadline is at or before the moment and that have not been judged."""
         last = step_at(moment - self._lag, self._grain) - 1
         with self._closing:
@@ -96,6 +79,7 @@ class ClosingJob(StreamJob):
 class MissingFieldsJob(ClosingJob):
     """The missing-field checks for every window. Rows that miss their window's deadline never count."""
 
+    columns = ("created_at", "synced_at", *quality.CHECKED_COLUMNS)
     measures = ("records", "flagged")
 
     def __init__(self, data: Dataset, path: str, rule: QualityRule) -> None:
@@ -117,23 +101,18 @@ class MissingFieldsJob(ClosingJob):
 
 
 class VolumeDropJob(ClosingJob):
-    """The volume rule for every bucket, on row versions. A late row still enters later baselines.
-
-    Buckets that end after ``until``, if that is given, are not judged.
-    """
+    """The volume rule for every bucket, on row versions. A late row still enters later baselines."""
 
+    columns = ("created_at", "synced_at", "game_id", "wl_id", "bet_size")
     measures = ("bets",)
 
-    def __init__(self, data: Dataset, path: str, rule: VolumeRule, until: datetime | None = None) -> None:
+    def __init__(self, data: Dataset, path: str, rule: VolumeRule) -> None:
         super().__init__(data, path, "bucket_start", rule.bucket, rule.lag, volume_history.baseline_reach(rule))
         self._rule = rule
-        self._until = until
 
     def count(self, batch: DataFrame) -> DataFrame:
         return volume_history.arrival_counts(traffic(batch, self.data["casinos"]), self._rule)
 
     def judge(self, counts: DataFrame, first: int | None, last: int) -> DataFrame:
-        if self._until is not None:
-            last = min(last, step_at(self._until, self._rule.bucket) - 1)
         scores = volume_history.score_buckets(counts, self._rule, last, first)
         return scores.where(~volume.is_excluded(self._rule)).drop("step")

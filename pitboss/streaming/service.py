@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pitboss import rulebook
-from pitboss.functions.clock import DAY, MINUTE, floor_to, now, step_at, utc, utc_day
+from pitboss.functions.clock import DAY, MINUTE, floor_to, step_at, utc, utc_day
 from pitboss.operators import rtp
 from pitboss.session import run_together
 from pitboss.settings import Settings
 from pitboss.sources.dataset import Dataset
-from pitboss.sources.inbox import Inbox
 from pitboss.sources.table import Table
 from pitboss.stores.alert_tracker import AlertTracker
 from pitboss.stores.history import History
@@ -23,23 +21,20 @@ from pitboss.stores.minute_rollup import RETENTION, MinuteRollup
 from pitboss.streaming.alerts import split_log
 from pitboss.streaming.closing import MissingFieldsJob
 from pitboss.streaming.detectors import Detectors
-from pitboss.streaming.job import StreamJob
+from pitboss.streaming.job import FeedJob
 
 _COMPACT_AT_LOADS = 240
 
 
-class MonitorService(StreamJob):
+class MonitorService(FeedJob):
     """Streams both feeds into its tables, and runs the built-in rules at every tick after ``since``.
 
     All ticks that have come due are evaluated together, as one job per detector, so catching up after a
     week costs about as many jobs as keeping up. Ticks that are caught up on see late rows that a punctual
     evaluation would have missed. The reference tables, ``slot_ggr`` and the ledger are read anew each time.
-    Ticks after ``until``, if that is given, are not evaluated.
     """
 
-    def __init__(
-        self, data: Dataset, path: str, settings: Settings, since: datetime, until: datetime | None = None
-    ) -> None:
+    def __init__(self, data: Dataset, path: str, settings: Settings, since: datetime) -> None:
         super().__init__(path)
         self._spark = data.spark
         self.rollup = MinuteRollup(self._spark, f"{path}/minute_rollup")
@@ -49,45 +44,32 @@ class MonitorService(StreamJob):
         self.tracker = AlertTracker(self._spark, f"{path}/alerts", rulebook.rules_table(self._spark, settings))
         self._detectors = Detectors(data, settings, self.rollup, self.live_rows, self.missing_fields.verdicts)
         self._settings = settings
-        self._since, self._until = utc(since), until and utc(until)
+        self._since = utc(since)
         self._evaluating = threading.Lock()
 
-    def source(self, inbox: Inbox) -> DataFrame:
-        return inbox.feed()
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         live = batch.where("feed = 'live'").withColumn("arrival_day", utc_day("synced_at"))
-        complete, *_ = run_together(
+        run_together(
             self._spark,
-            partial(self.missing_fields.absorb, batch, batch_id),
+            partial(self.missing_fields.process, batch, batch_id),
             partial(self.rollup.load, batch),
             partial(self.live_rows.write, live, batch_id=batch_id),
         )
-        if complete is not None:
-            self.evaluate_through(complete)
 
     def result(self) -> DataFrame:
         """The outbox."""
         return self.tracker.outbox.read()
 
-    def serve(self, inbox: Inbox, stop: threading.Event, clock: Callable[[], datetime] = now) -> None:
-        """Run until ``stop`` is set. The clock drives the rules, so they also run when nothing arrives."""
-        while not stop.is_set():
-            started = clock()
-            self.catch_up(inbox)
-            self.evaluate_through(started)
-            stop.wait((floor_to(started, MINUTE) + MINUTE - clock()).total_seconds())
-
-    def evaluate_through(self, moment: datetime) -> None:
+    def advance(self, moment: datetime) -> None:
         """Evaluate the ticks up to the moment that have not been evaluated, and act on the results."""
-        moment = floor_to(min(utc(moment), self._until or utc(moment)), MINUTE)
+        moment = floor_to(moment, MINUTE)
         with self._evaluating:
             self._track_last_evaluations()
             noted = self.evaluations.table.current().notes.get("evaluated_through")
             done = datetime.fromisoformat(noted) if noted else self._since
             if moment <= done or not self.rollup.table.current().version:
                 return
-            self.missing_fields.close_through(moment)
+            self.missing_fields.advance(moment)
             log = self._detectors.evaluate(done, moment)
             if log is not None:
                 self.evaluations.append(log, notes={"evaluated_through": moment.isoformat()})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import shutil
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -10,12 +11,14 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from pitboss.functions.clock import END_OF_TIME, utc
 from pitboss.sources.dataset import normalize, unified_feed
-from pitboss.sources.schemas import SCHEMAS
+from pitboss.sources.schemas import FEED_TABLES, SCHEMAS
 
 Row = dict[str, Any]
 
@@ -117,3 +120,22 @@ def write_tables(folder: Path, **rows: Iterable[Row]) -> str:
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, rows.get(name, REFERENCE_ROWS.get(name, ()))), folder / f"{name}.parquet")
     return str(folder)
+
+
+class GrowingTables:
+    """A copy of some input tables in which the feeds are folders that fill up as time passes."""
+
+    def __init__(self, source: str, folder: Path) -> None:
+        self.path = str(folder)
+        self._waiting = {name: pq.read_table(f"{source}/{name}.parquet") for name in FEED_TABLES.values()}
+        self._file_numbers = itertools.count()
+        shutil.copytree(source, folder, ignore=shutil.ignore_patterns(*(f"{name}.*" for name in self._waiting)))
+
+    def add_arrivals(self, through: datetime = END_OF_TIME) -> None:
+        """Add a file to each feed with the rows that have arrived since the last call."""
+        has_arrived = pc.field("synced_at") <= utc(through)
+        for name, rows in self._waiting.items():
+            folder = Path(self.path, f"{name}.parquet")
+            folder.mkdir(exist_ok=True)
+            pq.write_table(rows.filter(has_arrived), folder / f"part-{next(self._file_numbers)}.parquet")
+            self._waiting[name] = rows.filter(~has_arrived)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.operators.versions import current_bets
-from pitboss.plans import alerts, feeds, games, quality, quality_sql, reconcile, rtp, volume
+from pitboss.plans import alerts, feeds, games, quality, quality_sql, reconcile, rollups, rtp, volume
 from pitboss.settings import Settings
 from pitboss.sources import dataset
 from pitboss.sources.dataset import Dataset
@@ -66,12 +66,22 @@ def test_versions_of_a_bet_are_cut_down_before_the_shuffle(spark, sample_dir, pl
     assert re.search(r"Exchange hashpartitioning\(mongo_id.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_the_rtp_rule_reads_older_live_bets_narrowly_or_not_at_all(spark, sample_dir, plan_of):
-    recent, older = scans_of(plan_of(rtp.rtp_spike(spark, sample_dir)), "live_bets")
-    assert "GreaterThanOrEqual(created_at" in recent
+def test_the_rtp_rule_reads_older_live_bets_narrowly_and_from_its_lowest_id_on(spark, sample_dir, plan_of):
+    scans = scans_of(plan_of(rtp.rtp_spike(spark, sample_dir)), "live_bets")
+    [older] = [scan for scan in scans if "Or(LessThan(created_at" in scan]
     assert older.endswith("struct<mongo_id:string,created_at:timestamp,row_version:bigint>")
-    trusting = rtp.rtp_spike(spark, sample_dir, settings=Settings(created_at_is_fixed=True))
-    assert len(scans_of(plan_of(trusting), "live_bets")) == 1
+    assert "GreaterThanOrEqual(mongo_id" in older
+    assert all("GreaterThanOrEqual(created_at" in scan for scan in scans)
+
+
+def test_a_players_steps_are_shuffled_before_they_are_repeated_for_each_window(spark, sample_dir, plan_of):
+    plan = plan_of(rtp.rtp_window_scores(spark, sample_dir))
+    by_player = [line for line in plan.splitlines() if "Exchange hashpartitioning(wl_user_id" in line]
+    assert by_player and not any("window_label" in line for line in by_player)
+
+
+def test_a_rollup_with_one_load_per_day_is_read_without_a_shuffle(spark, awkward_dir, plan_of):
+    assert "Exchange" not in plan_of(rollups.minute_rollup_build(spark, awkward_dir))
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,6 @@ from pitboss.functions.clock import instant
 from pitboss.operators import rollups
 from pitboss.plans import feeds
 from pitboss.plans import rollups as jobs
-from pitboss.settings import Settings
 from pitboss.sources.table import Table
 from pitboss.stores.minute_rollup import MinuteRollup
 from tests.support.compare import rows_of
@@ -47,6 +46,15 @@ def test_expiry_cuts_at_the_minute_and_rewrites_only_that_day(spark, tmp_path):
     assert rollup.table.current().only(["2024-02-20"]).folders == future
 
 
+def test_expiry_counts_a_key_once_however_many_loads_wrote_to_it(spark, tables, tmp_path):
+    rollup = MinuteRollup(spark, str(tmp_path))
+    for _ in range(2):
+        rollup.load(feed_of(spark, live=[bet(at("12:00", day=1)), bet(at("13:00", day=1))]))
+    report = jobs.minute_rollup_retention(spark, tables(), rollup_dir=rollup.path)
+    assert rows_of(report, "cells_dropped", "cells_kept") == [(1, 1)]
+    assert counts_of(rollup) == [(at("13:00", day=1), 2)]
+
+
 @pytest.mark.parametrize("maintain", [MinuteRollup.compact, lambda rollup: rollup.expire(at("12:07"))])
 def test_a_stop_during_maintenance_leaves_the_table_whole(spark, tmp_path, maintain):
     rollup = MinuteRollup(spark, str(tmp_path))
@@ -85,11 +93,8 @@ def repaired_history(tables) -> str:
     return tables(slot_actions=[repaired, repair, overtaken, early_update, bet(at("10:00", day=6))])
 
 
-@pytest.mark.parametrize("created_at_is_fixed", [False, True])
-def test_a_refresh_moves_repaired_bets_and_leaves_other_days_alone(
-    spark, repaired_history, tmp_path, created_at_is_fixed
-):
-    options = {"daily_dir": str(tmp_path), "settings": Settings(created_at_is_fixed=created_at_is_fixed)}
+def test_a_refresh_moves_repaired_bets_and_leaves_other_days_alone(spark, repaired_history, tmp_path):
+    options = {"daily_dir": str(tmp_path)}
     jobs.daily_rollup_refresh(spark, repaired_history, arrived_before=at("00:00"), **options)
     untouched = Table(spark, str(tmp_path)).current().only(["2024-02-06"]).folders
     report = jobs.daily_rollup_refresh(spark, repaired_history, arrived_from=at("00:00"), **options)

@@ -25,7 +25,6 @@ def settings_from(tmp_path, text: str) -> Settings:
 
 def test_a_file_overrides_only_what_it_names(tmp_path):
     text = """
-        created_at_is_fixed = true
         [volume]
         gap = "2h"
         excluded_games = ["night_show"]
@@ -38,7 +37,6 @@ def test_a_file_overrides_only_what_it_names(tmp_path):
     assert settings_from(tmp_path, text) == Settings(
         volume=VolumeRule(gap=2 * HOUR, excluded_games=("night_show",)),
         rtp=RtpRule(windows=(RtpWindow(6, 18.5, Minimums(1, 2, 3), Minimums(4, 5, 6)),)),
-        created_at_is_fixed=True,
     )
 
 
@@ -49,7 +47,7 @@ def test_a_file_overrides_only_what_it_names(tmp_path):
         ("[volume]\ngap = 60", "not a duration"),
         ("[volume]\nexcluded_games = 'studio'", "must be a list"),
         ("[volume]\ngame_threshold_pct = 'low'", "must be a float"),
-        ("created_at_is_fixed = 'no'", "must be a bool"),
+        ("[routing]\nrule_url = true", "must be a str"),
     ],
 )
 def test_mistakes_in_a_file_are_rejected(tmp_path, text, complaint):

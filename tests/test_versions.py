@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pitboss.functions.clock import Span
 from pitboss.operators import bets, dimensions, versions
 from tests.support.compare import rows_of
@@ -31,7 +33,24 @@ def test_a_version_outside_the_span_supersedes_one_inside(spark):
     rows = [leaving, updated(leaving, created_at=at("11:00")), entering, updated(entering, created_at=at("10:00"))]
     feed, span = feed_of(spark, live=rows), Span(at("10:00"), at("11:00"))
     assert rows_of(versions.current_bets(feed, span), "game_id") == [("entering",)]
-    assert versions.current_bets(feed, span, created_at_is_fixed=True).count() == 2
+    assert versions.current_bets(feed, Span(at("20:00"), at("21:00"))).count() == 0
+
+
+def test_versions_are_counted_whatever_their_numbers(spark):
+    numbers = {"low": [0, 1, 1, 63], "high": [-1, 64, 64, 128, 2**62], "mixed": [1, 65, 65, -63]}
+    rows = [bet(at("10:00"), mongo_id=name, row_version=number) for name in numbers for number in numbers[name]]
+    current = versions.current_bets_with_versions(feed_of(spark, live=rows))
+    expected = [(name, max(found), len(set(found))) for name, found in numbers.items()]
+    assert sorted(rows_of(current, "mongo_id", "row_version", "versions")) == sorted(expected)
+
+
+@pytest.mark.parametrize("days", [0, 2, 3 * versions.MAX_ID_RANGES])
+def test_id_ranges_hold_every_wanted_bet_and_leave_out_the_ids_between_days(spark, days):
+    stored = spark.range(6_000).selectExpr("format_string('%04d', id) AS mongo_id", "id div 100 AS day")
+    wanted = stored.where(f"day < {days} AND right(mongo_id, 2) IN ('10', '19')")
+    found = stored.where(versions.within_id_ranges(wanted, "day"))
+    assert wanted.exceptAll(found).isEmpty()
+    assert found.count() == (10 * days if days <= versions.MAX_ID_RANGES else 210 * versions.MAX_ID_RANGES)
 
 
 def test_changes_take_back_only_what_is_superseded(spark):
