@@ -42,6 +42,11 @@ def combined_play(slot_ggr: DataFrame, live_real_money: DataFrame) -> DataFrame:
     return slots.unionByName(live)
 
 
+def summed_measures() -> list[Column]:
+    """The aggregates that add up play."""
+    return [*(money_sum(name).alias(name) for name in ("bet_eur", "win_eur")), F.sum("actions").alias("actions")]
+
+
 def extent_at(as_of: datetime, rule: RtpRule) -> Span:
     """The longest window. All end with the last complete bucket; the rule allows for no ingestion lag."""
     return complete_window(as_of, rule.bucket, timedelta(0), max(rule.lengths.values()))
@@ -78,9 +83,7 @@ def player_totals(play: DataFrame, as_of: datetime, rule: RtpRule) -> DataFrame:
 def game_totals(players: DataFrame, *by: str) -> DataFrame:
     """Per game and window: the sums, the ``players`` with a stake, and the largest net win of any player."""
     return players.groupBy(*WINDOW_KEY, *by).agg(
-        money_sum("bet_eur").alias("bet_eur"),
-        money_sum("win_eur").alias("win_eur"),
-        F.sum("actions").alias("actions"),
+        *summed_measures(),
         F.expr("count_if(bet_eur > 0) AS players"),
         F.expr("CAST(greatest(max(win_eur - bet_eur), 0) AS decimal(28,4)) AS top_net_win_eur"),
     )

@@ -12,42 +12,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import HOUR, step_at, step_of, step_start
-from pitboss.functions.ratios import MONEY_TOTAL, money_sum, percent
+from pitboss.functions.ratios import MONEY_TOTAL, percent
 from pitboss.operators import rtp, schedule
 from pitboss.operators.rtp import GAME_KEY, MEASURES, PLAYER_KEY, WINDOW_KEY
 from pitboss.operators.sliding import Share, each_step, sliding_totals, with_run
 from pitboss.settings import RtpRule
 
+# The user id leads the key, which makes its sort cheap.
+PLAYER_IN_GAME = (*reversed(PLAYER_KEY), *GAME_KEY)
+
 
 def step_totals(play: DataFrame, keys: Sequence[str], grain: timedelta) -> DataFrame:
     """Play summed per key and ``step``."""
-    return play.groupBy(*keys, step_of("played_at", grain).alias("step")).agg(
-        money_sum("bet_eur").alias("bet_eur"), money_sum("win_eur").alias("win_eur"), F.sum("actions").alias("actions")
-    )
+    return play.groupBy(*keys, step_of("played_at", grain).alias("step")).agg(*rtp.summed_measures())
 
 
 def rolling_totals(
-    play: DataFrame, keys: Sequence[str], lengths: Mapping[str, timedelta], grain: timedelta
+    steps: DataFrame, keys: Sequence[str], lengths: Mapping[str, timedelta], grain: timedelta
 ) -> DataFrame:
-    """Play summed per key and window, one row per stretch of window ends that hold the same play.
+    """``step_totals`` summed per key and window, one row per stretch of window ends that hold the same play.
 
-    ``steps_played`` counts the steps of the window that had any.
+    ``steps_played`` counts the steps of the window that had any. Most visits are short, so most steps share
+    no window with another of their key. Those are stretches as they are; only the rest need running sums.
     """
-    windows = ", ".join(f"'{label}', {length // grain}" for label, length in lengths.items())
-    # Gathering a key's steps here shuffles each once, instead of once for every window that it enters and leaves.
-    gathered = step_totals(play, keys, grain).repartition(*keys)
-    steps = gathered.selectExpr("*", f"stack({len(lengths)}, {windows}) AS (window_label, width)")
-    share = Share("step + 1", "step + width", {"steps_played": "1", **{name: name for name in MEASURES}})
-    return (
-        sliding_totals(steps, (*keys, "window_label"), share)
+    step, in_order = F.col("step"), Window.partitionBy(*keys).orderBy("step")
+    nearest = F.least(step - F.lag(step).over(in_order), F.lead(step).over(in_order) - step)
+    widths = ", ".join(f"'{label}', {length // grain}" for label, length in lengths.items())
+    per_window = steps.withColumn("nearest", nearest).selectExpr(
+        "*", "1L AS steps_played", f"stack({len(lengths)}, {widths}) AS (window_label, width)"
+    )
+    window_key, totals = (*keys, "window_label"), ("steps_played", *MEASURES)
+    share = Share("step + 1", "step + width", {name: name for name in totals})
+    alone = per_window.where("nearest IS NULL OR nearest >= width").selectExpr(
+        *window_key, f"{share.first} AS first_step", f"{share.last} AS last_step", *totals
+    )
+    together = (
+        sliding_totals(per_window.where("nearest < width"), window_key, share)
         .where("steps_played > 0")
         .withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in ("bet_eur", "win_eur")})
     )
-
-
-def player_stretches(play: DataFrame, lengths: Mapping[str, timedelta], grain: timedelta) -> DataFrame:
-    """``rolling_totals`` per game and player. The user id leads the key, which makes its sort cheap."""
-    return rolling_totals(play, (*reversed(PLAYER_KEY), *GAME_KEY), lengths, grain)
+    return alone.unionByName(together)
 
 
 def window_totals(
@@ -58,17 +62,12 @@ def window_totals(
     Players are summed per stretch before stretches become windows, so the work on player rows is the
     same however long the windows are and however finely they slide.
     """
-    stretches = rtp.game_totals(player_stretches(play, lengths, grain), "first_step", "last_step")
+    players = rolling_totals(step_totals(play, PLAYER_IN_GAME, grain), PLAYER_IN_GAME, lengths, grain)
+    top_net_win = F.max("top_net_win_eur").alias("top_net_win_eur")
     return (
-        each_step(stretches, first, last)
+        each_step(rtp.game_totals(players, "first_step", "last_step"), first, last)
         .groupBy(*WINDOW_KEY, "step")
-        .agg(
-            money_sum("bet_eur").alias("bet_eur"),
-            money_sum("win_eur").alias("win_eur"),
-            F.sum("actions").alias("actions"),
-            F.sum("players").alias("players"),
-            F.max("top_net_win_eur").alias("top_net_win_eur"),
-        )
+        .agg(*rtp.summed_measures(), F.sum("players").alias("players"), top_net_win)
         .withColumn("window_end", step_start(F.col("step"), grain))
     )
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pitboss.functions.clock import HOUR, step_at, step_start
 from pitboss.functions.ratios import MONEY_TOTAL, money_sum
 from pitboss.functions.text import number_label
-from pitboss.operators.rtp import GAME_KEY, PLAYER_KEY, WINDOW_KEY, per_window
-from pitboss.operators.rtp_history import player_stretches, rolling_totals
+from pitboss.operators.rtp import GAME_KEY, PLAYER_KEY, WINDOW_KEY, per_window, summed_measures
+from pitboss.operators.rtp_history import PLAYER_IN_GAME, rolling_totals, step_totals
 from pitboss.operators.sliding import each_step
-from pitboss.session import stage
+from pitboss.session import run_together, stage
 from pitboss.settings import RtpRule
 
 _SPIKE_KEY = ["step", *WINDOW_KEY]
@@ -32,14 +32,15 @@ def explain_spikes(play: DataFrame, until: datetime, rule: RtpRule) -> DataFrame
     wins are summed by band, and only the band in which the running sum reaches the excess is put in
     order, with equal amounts counted together. The result is exact.
     """
-    net = F.expr("win_eur - bet_eur").cast(MONEY_TOTAL)
-    winners = stage(
-        player_stretches(play, rule.lengths, HOUR)
-        .where(net > 0)
-        .select(*WINDOW_KEY, *PLAYER_KEY, "first_step", "last_step", net.alias("net"), _band(net).alias("band"))
-    )
     last = step_at(until, HOUR)
-    spikes = _with_deciding_band(_spikes(play, last, rule), winners, last)
+    allowed_share = _allowed_share(rule)
+    player_hours = stage(step_totals(play, PLAYER_IN_GAME, HOUR))
+    winners, windows = run_together(
+        play.sparkSession,
+        lambda: stage(_winners(player_hours, rule)),
+        lambda: stage(_spikes(player_hours, allowed_share, last, rule)),
+    )
+    spikes = stage(_with_deciding_band(windows, winners, last))
     return _at_deciding_amount(spikes, winners).select(
         *GAME_KEY,
         step_start(F.col("step"), HOUR).alias("window_end"),
@@ -56,14 +57,29 @@ def _band(net: Column) -> Column:
     return F.floor(F.log2(net) * _BANDS_PER_DOUBLING)
 
 
-def _spikes(play: DataFrame, last: int, rule: RtpRule) -> DataFrame:
-    """The windows above their threshold, with the ``excess``: the win beyond what it allows."""
+def _allowed_share(rule: RtpRule) -> Column:
+    """Each window's threshold as an exact multiple of its stake."""
     thresholds = {window: Decimal(number_label(rule.target_pct + window.offset_pp)) for window in rule.windows}
     if min(thresholds.values()) < 100:
         raise ValueError("net wins can explain a spike only if its threshold is at least 100%")
-    allowed_share = per_window(rule, lambda window: thresholds[window] / 100)
+    return per_window(rule, lambda window: thresholds[window] / 100)
+
+
+def _winners(player_hours: DataFrame, rule: RtpRule) -> DataFrame:
+    """The stretches of windows in which a player is ahead, with their ``net`` win and its ``band``."""
+    net = F.expr("win_eur - bet_eur").cast(MONEY_TOTAL)
     return (
-        each_step(rolling_totals(play, GAME_KEY, rule.lengths, HOUR), last=last)
+        rolling_totals(player_hours, PLAYER_IN_GAME, rule.lengths, HOUR)
+        .where(net > 0)
+        .select(*WINDOW_KEY, *PLAYER_KEY, "first_step", "last_step", net.alias("net"), _band(net).alias("band"))
+    )
+
+
+def _spikes(player_hours: DataFrame, allowed_share: Column, last: int, rule: RtpRule) -> DataFrame:
+    """The windows above their threshold, with the ``excess``: the win beyond what it allows."""
+    game_hours = player_hours.groupBy(*GAME_KEY, "step").agg(*summed_measures())
+    return (
+        each_step(rolling_totals(game_hours, GAME_KEY, rule.lengths, HOUR), last=last)
         .withColumn("excess", F.col("win_eur") - F.col("bet_eur") * allowed_share)
         .where("bet_eur > 0 AND excess > 0")
         .select(*_SPIKE_KEY, "excess")
@@ -77,9 +93,9 @@ def _with_deciding_band(spikes: DataFrame, winners: DataFrame, last: int) -> Dat
     )
     bands = (
         each_step(alike, last=last)
-        .groupBy(*_SPIKE_KEY, "band")
-        .agg(F.sum("players").alias("players"), money_sum("won").alias("won"), F.max("net").alias("net"))
         .join(spikes, _SPIKE_KEY)
+        .groupBy(*spikes.columns, "band")
+        .agg(F.sum("players").alias("players"), money_sum("won").alias("won"), F.max("net").alias("net"))
     )
     spike = Window.partitionBy(*_SPIKE_KEY)
     described = bands.withColumns(

@@ -1,8 +1,19 @@
-"""The few file operations that DataFrames lack, on whatever file system Spark resolves a path to."""
+"""Writing Parquet, and the few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Feed rows compress so well that a row group of the default size holds millions. A row group is the least that
+# a task can read and that a filter can skip, so smaller ones keep reads parallel and selective.
+ROWS_PER_GROUP = 200_000
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows to a new folder; it is an error if that exists."""
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).partitionBy(*partition_by).parquet(path)
 
 
 class Folder:

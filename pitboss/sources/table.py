@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitboss.functions.clock import HOUR
-from pitboss.sources.files import Folder
+from pitboss.sources.files import Folder, write_parquet
 from pitboss.sources.schemas import check_columns
 
 LOADS_PER_MERGE = 60
@@ -194,7 +194,7 @@ class Table:
             rows = rows.hint("rebalance", *self._partition_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
-        rows.write.partitionBy(*self._partition_by).parquet(self._folder.path(load))
+        write_parquet(rows, self._folder.path(load), self._partition_by)
         return [f"{load}/{part}" for part in self._folder.names(f"{load}/*=*")] if self._partition_by else [load]
 
     def _commit(

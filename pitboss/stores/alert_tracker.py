@@ -23,7 +23,7 @@ class AlertTracker:
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: DataFrame, *, notify: bool = True) -> None:
-        self.runs = Table(spark, f"{path}/runs", partition_by="phase", merge_loads=True)
+        self.runs = Table(spark, f"{path}/runs", partition_by="phase", rebalance=False, merge_loads=True)
         self.last_ticks = Table(spark, f"{path}/last_ticks")
         self.events = History(spark, f"{path}/events")
         self.outbox = outbox_at(spark, f"{path}/outbox")
@@ -38,33 +38,39 @@ class AlertTracker:
         Every write happens once per ``batch_id``, and events are derived from the runs as written. So after
         a stop at any point, the same call finishes what is missing and repeats nothing.
         """
-        seen = self.last_ticks.current()
-        if seen.has_batch(batch_id):
+        if self.has_batch(batch_id):
             return
-        ticks = _after_last_tick(ticks.select("rule_id", "eval_ts", "failed"), seen)
-        runs = self._write_runs(ticks, samples, batch_id)
-        events = _after_last_tick(alert_runs.transitions(runs, (*SERIES_KEY, "labels")), seen)
-        writes = [partial(self.events.append, events.drop("labels"), batch_id=batch_id)]
+        seen = self.last_ticks.current()
+        tried = ticks.select("rule_id", "eval_ts", "failed")
+        runs = self._write_runs(tried, samples, seen, batch_id)
+        keep = [name for name in (*SERIES_KEY, "labels", "last_seen") if name in runs.columns]
+        events = _unseen(alert_runs.transitions(runs, keep))
+        writes = [
+            partial(self.events.append, events.drop("labels"), batch_id=batch_id),
+            partial(self._write_last_ticks, tried, seen, batch_id),
+        ]
         if self._notify:
-            writes.append(partial(self.outbox.append, digests(events, self._rules), batch_id=batch_id))
+            writes.append(lambda: self.outbox.append(digests(events, self._rules), batch_id=batch_id))
         run_together(self._spark, *writes)
-        self._write_last_ticks(ticks, seen, batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch has been taken in completely."""
-        return self.last_ticks.current().has_batch(batch_id)
+        written_last = [self.events.table, self.last_ticks, *([self.outbox.table] if self._notify else [])]
+        return all(table.current().has_batch(batch_id) for table in written_last)
 
     def states(self) -> DataFrame:
         """The present state of every series that has ever breached."""
         return alert_runs.latest_states(self.runs.read(), self.last_ticks.read())
 
-    def _write_runs(self, ticks: DataFrame, samples: DataFrame, batch_id: int) -> DataFrame:
+    def _write_runs(self, ticks: DataFrame, samples: DataFrame, seen: Snapshot, batch_id: int) -> DataFrame:
+        """Store the runs that the batch touches, each with the tick up to which its events were ``last_seen``."""
         still_open = self.runs.current().only(["open"])
         carried = still_open.rows() if still_open.folders else None
-        runs = alert_runs.continued_runs(carried, self._rules, ticks, samples)
-        labels = samples if carried is None else carried.select("labels.*").unionByName(samples.select(*LABELS))
-        phase = F.expr("if(ended_at IS NULL, 'open', 'ended')")
-        phased = runs.join(series_labels(labels), "series").withColumn("phase", phase)
+        runs = alert_runs.continued_runs(carried, self._rules, _unseen(_with_last_seen(ticks, seen)), samples)
+        if self._notify:
+            labels = samples if carried is None else carried.select("labels.*").unionByName(samples.select(*LABELS))
+            runs = runs.join(series_labels(labels), "series")
+        phased = _with_last_seen(runs, seen).withColumn("phase", F.expr("if(ended_at IS NULL, 'open', 'ended')"))
         return self.runs.write(phased, replacing=still_open, batch_id=batch_id).last_load().rows()
 
     def _write_last_ticks(self, ticks: DataFrame, seen: Snapshot, batch_id: int) -> None:
@@ -75,8 +81,11 @@ class AlertTracker:
         self.last_ticks.write(latest, replacing=seen, batch_id=batch_id)
 
 
-def _after_last_tick(rows: DataFrame, seen: Snapshot) -> DataFrame:
+def _with_last_seen(rows: DataFrame, seen: Snapshot) -> DataFrame:
     if not seen.folders:
-        return rows
-    last = seen.rows().selectExpr("rule_id", "eval_ts AS last_tick")
-    return rows.join(last, "rule_id", "left").where("last_tick IS NULL OR eval_ts > last_tick").drop("last_tick")
+        return rows.withColumn("last_seen", F.lit(None).cast("timestamp"))
+    return rows.join(seen.rows().selectExpr("rule_id", "eval_ts AS last_seen"), "rule_id", "left")
+
+
+def _unseen(rows: DataFrame) -> DataFrame:
+    return rows.where("last_seen IS NULL OR eval_ts > last_seen").drop("last_seen")
