@@ -11,12 +11,13 @@ one more piece when the next batch arrives.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import DAY, HOUR, add_seconds, step_of
-from pitboss.operators.evaluations import SERIES_KEY, breaches
+from pitboss.functions.clock import DAY, HOUR, add_seconds, seconds_between, step_of
+from pitboss.operators.evaluations import SERIES_KEY, as_join_side, breaches
 
 
 def run_pieces(found: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -120,6 +121,22 @@ def episodes(runs: DataFrame) -> DataFrame:
     )
 
 
+def flapping(runs: DataFrame, within: timedelta) -> DataFrame:
+    """The series that fired again at most ``within`` after an alert of theirs had ended, and how often."""
+    pause = seconds_between(F.lag("ended_at").over(Window.partitionBy(*SERIES_KEY).orderBy("started_at")), "fired_at")
+    return (
+        runs.where("fired_at IS NOT NULL")
+        .withColumn("pause_s", pause)
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.count("*").alias("times_fired"),
+            F.count_if(F.col("pause_s") <= within.total_seconds()).alias("times_refired"),
+            F.min("pause_s").alias("shortest_pause_s"),
+        )
+        .where("times_refired > 0")
+    )
+
+
 def states(runs: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each series' ``state`` at every tick of its rule, from its first breach on.
 
@@ -137,7 +154,7 @@ def states(runs: DataFrame, ticks: DataFrame) -> DataFrame:
                     ELSE 'Pending' END AS state"""
     return (
         covering.withColumn("hour", F.explode(hours))
-        .join(hourly_ticks, ["rule_id", "hour"])
+        .join(as_join_side(ticks, hourly_ticks), ["rule_id", "hour"])
         .where("eval_ts >= started_at AND (next_start IS NULL OR eval_ts < next_start)")
         .selectExpr(*SERIES_KEY, "eval_ts", state, "if(eval_ts <= last_breach_at, started_at, NULL) AS active_since")
     )

@@ -71,6 +71,37 @@ def outcome_funnel(current: DataFrame, casinos: DataFrame, currencies: DataFrame
     )
 
 
+def revisions(feed: DataFrame, casinos: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Per feed and day: the bets that some version settled in real money, and what later versions did to them."""
+    is_real = F.col("outcome") == REAL_MONEY
+    settled_version = F.when(is_real, F.col("row_version"))
+
+    def change(amount: str) -> Column:
+        return F.max_by(F.when(is_real, F.col(amount)).otherwise(0), "row_version") - F.min_by(amount, settled_version)
+
+    per_bet = (
+        with_outcome(feed, casinos, currencies)
+        .groupBy(*BET_KEY)
+        .agg(
+            utc_day(F.min_by("created_at", settled_version)).alias("bet_day"),
+            F.max_by(is_real, "row_version").alias("stands"),
+            change("converted_bet").alias("bet_change"),
+            change("converted_win").alias("win_change"),
+        )
+    )
+    return (
+        per_bet.where("bet_day IS NOT NULL")
+        .groupBy("feed", "bet_day")
+        .agg(
+            F.count("*").alias("settled_bets"),
+            F.expr("count_if(NOT stands) AS withdrawn_bets"),
+            F.expr("count_if(stands AND (bet_change != 0 OR win_change != 0)) AS corrected_bets"),
+            money_sum("bet_change").alias("bet_change_eur"),
+            money_sum("win_change").alias("win_change_eur"),
+        )
+    )
+
+
 def count_bets(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The exact number of distinct ``bets`` per key.
 

@@ -17,6 +17,17 @@ SERIES_KEY = ("rule_id", "series")
 
 _HAS_NUMBER = "abs(sample_value) < double('infinity')"
 
+MAX_BROADCAST_TICKS = 300_000
+
+
+def as_join_side(ticks: DataFrame, derived: DataFrame) -> DataFrame:
+    """Rows ``derived`` from the ticks, at most one from each, barred from a broadcast if the ticks are many.
+
+    Ticks compress a hundredfold, so the size of their files would pass Spark's own check long after their
+    rows have outgrown a broadcast. Counting them takes one small job.
+    """
+    return derived if ticks.count() <= MAX_BROADCAST_TICKS else derived.hint("merge")
+
 
 def with_next_tick(ticks: DataFrame) -> DataFrame:
     """The distinct ticks, each with the time and outcome of its rule's next: ``next_ts``, ``next_failed``.
@@ -67,13 +78,15 @@ def _tested(rules: DataFrame, samples: DataFrame) -> DataFrame:
 
 def conditions(rules: DataFrame, ticks: DataFrame, samples: DataFrame) -> DataFrame:
     """Each series' value at each tick that did not fail, and whether it is above the rule's threshold."""
-    valid = _tested(rules, samples).join(ticks.where("NOT failed").select(*TICK_KEY).distinct(), TICK_KEY)
+    succeeded = ticks.select(*TICK_KEY, "failed").distinct().where("NOT failed")
+    valid = _tested(rules, samples).join(as_join_side(ticks, succeeded), TICK_KEY)
     return valid.select(*TICK_KEY, "series", "alert_value", "breaching")
 
 
 def breaches(rules: DataFrame, ticks: DataFrame, samples: DataFrame) -> DataFrame:
     """The breaching ``conditions``, with their rule's ``pending_s`` and its next tick."""
-    found = _tested(rules, samples).where("breaching").join(with_next_tick(ticks).where("NOT failed"), TICK_KEY)
+    succeeded = with_next_tick(ticks).where("NOT failed")
+    found = _tested(rules, samples).where("breaching").join(as_join_side(ticks, succeeded), TICK_KEY)
     return found.select(*SERIES_KEY, "eval_ts", "alert_value", "pending_s", "next_ts", "next_failed")
 
 
@@ -82,7 +95,7 @@ def health(rules: DataFrame, ticks: DataFrame, samples: DataFrame) -> DataFrame:
     answered = samples.where(_HAS_NUMBER).selectExpr(*TICK_KEY, "true AS has_data").distinct()
     by_gap = (
         with_next_tick(ticks)
-        .join(answered, TICK_KEY, "left")
+        .join(answered.hint("merge"), TICK_KEY, "left")
         .groupBy("rule_id", F.expr("(unix_micros(next_ts) - unix_micros(eval_ts)) div 1000000 AS gap_s"))
         .agg(
             F.expr("count(*) AS ticks"),

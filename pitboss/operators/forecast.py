@@ -28,12 +28,16 @@ _LOOK_BACK_HOURS = (1, 2, 3, 6, 12, 24)
 class ForecastModel:
     """``level_bets`` are the candidates for how many bets the level should rest on.
 
-    A game's season starts from its feed's, which counts like ``prior_bets`` of the game's own.
+    A game's season starts from its feed's, which counts like ``prior_bets`` of the game's own. The model believes
+    an hour's count only up to ``burst_factor`` times the busiest hour of the day before, plus ``burst_bets``. So
+    a lone burst distorts neither season nor level, while a lasting rise is followed from its second hour.
     """
 
     training_days: int = 28
     level_bets: tuple[int, ...] = (10, 30, 100, 300, 1_000, 3_000)
     prior_bets: int = 2_400
+    burst_factor: int = 3
+    burst_bets: int = 30
 
 
 def forecast_hours(traffic: DataFrame, train_until: datetime, hours: int, model: ForecastModel) -> DataFrame:
@@ -45,7 +49,7 @@ def forecast_hours(traffic: DataFrame, train_until: datetime, hours: int, model:
     counted = traffic.where(Span(end=train_until + hours * HOUR).contains("created_at"))
     counts = count_bets(counted, F.col("feed").alias("game_type"), "game_id", step_of("created_at", HOUR).alias("step"))
     first = (cut // _HOURS_PER_DAY - model.training_days) * _HOURS_PER_DAY
-    series = materialize(_every_hour(counts, first - _HOURS_PER_DAY, cut, cut + hours))
+    series = materialize(_without_bursts(_every_hour(counts, first - _HOURS_PER_DAY, cut, cut + hours), model))
     whole_days = series.where(F.col("step").between(first, cut // _HOURS_PER_DAY * _HOURS_PER_DAY - 1))
     candidates = _candidates(series.join(_seasons(whole_days, model), [*SERIES_KEY, "hour_of_day"]), model)
     return (
@@ -54,7 +58,7 @@ def forecast_hours(traffic: DataFrame, train_until: datetime, hours: int, model:
         .select(
             *SERIES_KEY,
             step_start(F.col("step"), HOUR).alias("hour_start"),
-            F.col("bets").alias("actual_bets"),
+            "actual_bets",
             "baseline_bets",
             "forecast_bets",
         )
@@ -73,6 +77,13 @@ def _every_hour(counts: DataFrame, first: int, cut: int, end: int) -> DataFrame:
     )
 
 
+def _without_bursts(series: DataFrame, model: ForecastModel) -> DataFrame:
+    """Keep each count as ``actual_bets``, and cut ``bets`` down to what the model believes of it."""
+    day_before = Window.partitionBy(*SERIES_KEY).orderBy("step").rowsBetween(-_HOURS_PER_DAY, -1)
+    believable = model.burst_factor * F.max("bets").over(day_before) + model.burst_bets
+    return series.withColumns({"actual_bets": F.col("bets"), "bets": F.least("bets", believable)})
+
+
 def _seasons(whole_days: DataFrame, model: ForecastModel) -> DataFrame:
     """Each game's share of a day's bets at each hour, drawn towards its feed's where it has few bets."""
 
@@ -88,7 +99,7 @@ def _seasons(whole_days: DataFrame, model: ForecastModel) -> DataFrame:
 def _candidates(series: DataFrame, model: ForecastModel) -> DataFrame:
     """Add the flat baseline, and a forecast for each of ``level_bets``. All look only at earlier hours."""
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("step")
-    recent = {"baseline_bets": F.avg("bets").over(in_order.rowsBetween(-_HOURS_PER_DAY - 1, -2))}
+    recent = {"baseline_bets": F.avg("actual_bets").over(in_order.rowsBetween(-_HOURS_PER_DAY - 1, -2))}
     for hours in _LOOK_BACK_HOURS:
         recent[f"bets_{hours}h"] = F.sum("bets").over(in_order.rowsBetween(-hours, -1))
         recent[f"season_{hours}h"] = F.sum("season").over(in_order.rowsBetween(-hours, -1))

@@ -15,12 +15,14 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import MINUTE, complete_window, step_of, truncate, utc_day
+from pitboss.functions.clock import MINUTE, complete_window, step_of, step_start, truncate, utc_day
 from pitboss.functions.ratios import rounded_ratio
 from pitboss.operators import schedule
 from pitboss.operators.dimensions import listed_keys, mark_listed
 from pitboss.operators.frames import worst_first
+from pitboss.operators.sliding import with_run
 from pitboss.operators.versions import BET_KEY, latest_version
+from pitboss.session import stage
 from pitboss.settings import QualityRule
 
 # The built-in checks, with the label that each gives its alerts.
@@ -174,6 +176,38 @@ def missing_by_day(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return with_null_pct(days)
 
 
+def bursts(records: DataFrame, checks: Sequence[Check], rule: QualityRule) -> DataFrame:
+    """Per feed and field, each run of windows with flagged records, and the casino that sent most of them.
+
+    Takes the normalised feed.
+    """
+    series = ["feed_type", "field"]
+    rows, flags = _flagged(records, checks)
+    by_casino = stage(
+        rows.where(" OR ".join(flags))
+        .select("feed", "wl_id", step_of("created_at", rule.window).alias("step"), _by_field(flags, "fails"))
+        .where("fails")
+        .groupBy(F.col("feed").alias("feed_type"), "field", "step", "wl_id")
+        .agg(F.count("*").alias("flagged"))
+    )
+    runs = with_run(by_casino.select(*series, "step").distinct(), series)
+    return (
+        by_casino.join(runs, [*series, "step"])
+        .groupBy(*series, "run", "wl_id")
+        .agg(F.min("step").alias("first_step"), F.max("step").alias("last_step"), F.sum("flagged").alias("sent"))
+        .groupBy(*series, "run")
+        .agg(
+            step_start(F.min("first_step"), rule.window).alias("started_at"),
+            step_start(F.max("last_step") + 1, rule.window).alias("ended_at"),
+            F.sum("sent").alias("flagged"),
+            F.count("*").alias("casinos"),
+            F.min_by("wl_id", F.struct(-F.col("sent"), "wl_id")).alias("top_wl_id"),
+            F.max("sent").alias("top_flagged"),
+        )
+        .drop("run")
+    )
+
+
 def repairs(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Per day, feed and field: the bets that had a flagged version, and those whose latest one is sound."""
     rows, flags = _flagged(records, checks)

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import Span, complete_window, instant
-from pitboss.functions.ratios import money_sum, round_truncated, truncated_percent
+from pitboss.functions.ratios import MONEY_TOTAL, money_sum, percent, round_truncated, truncated_percent
 from pitboss.functions.text import number_label
 from pitboss.operators.dimensions import with_game_name
 from pitboss.operators.frames import worst_first
@@ -168,5 +169,30 @@ def spikes_over_game_targets(
     return _highest_first(frame, rule)
 
 
+def spikes_by_casino(play: DataFrame, as_of: datetime, rule: RtpRule) -> DataFrame:
+    """For each game and window that breaches, every casino's play and its part in the win beyond the target."""
+    game = Window.partitionBy(*WINDOW_KEY)
+    with_whole_game = game_totals(player_totals(play, as_of, rule), "wl_id").select(
+        *WINDOW_KEY,
+        F.struct("wl_id", "players", "bet_eur", "win_eur").alias("casino"),
+        *(F.sum(name).over(game).cast(MONEY_TOTAL).alias(name) for name in ("bet_eur", "win_eur")),
+        *(F.sum(name).over(game).alias(name) for name in ("actions", "players")),
+        F.max("top_net_win_eur").over(game).alias("top_net_win_eur"),
+    )
+    stake, win = F.col("casino.bet_eur"), F.col("casino.win_eur")
+    target = Decimal(number_label(rule.target_pct)) / 100
+    return (
+        score(with_whole_game, rule)
+        .where("breaching")
+        .select(
+            *WINDOW_KEY,
+            "casino.*",
+            F.when(stake > 0, percent(win, stake)).alias("rtp_pct"),
+            percent(stake, F.col("bet_eur")).alias("stake_share_pct"),
+            percent(win - stake * target, F.col("win_eur") - F.col("bet_eur") * target).alias("excess_share_pct"),
+        )
+    )
+
+
 def _highest_first(frame: DataFrame, rule: RtpRule) -> DataFrame:
     return worst_first(frame, F.desc("rtp_actual_pct"), ["game_id", "game_type", "window_label"], rule.max_alerts)

@@ -102,7 +102,7 @@ def version_changes(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
     previous = latest_version(stored.join(arrivals.select(*key).distinct(), key, "left_semi"), key)
     return (
         newest.select(*key, values.alias("new"))
-        .join(previous.select(*key, values.alias("old")), key, "left")
+        .join(previous.select(*key, values.alias("old")).hint("merge"), key, "left")
         .where("old IS NULL OR new.row_version > old.row_version")
         .selectExpr(*key, "inline(array(struct(1 AS weight, new AS row), struct(-1 AS weight, old AS row)))")
         .where("row IS NOT NULL")

@@ -43,6 +43,13 @@ def baseline_reach(rule: VolumeRule) -> int:
     return (rule.gap + rule.baseline) // rule.bucket
 
 
+def _shares(rule: VolumeRule, known_from: str, cur: str = "cur_bets", base: str = "base_bets") -> tuple[Share, Share]:
+    """How a bucket's ``bets`` enter its own count and later baselines, from the bucket ``known_from`` on."""
+    first_baseline = f"greatest(step + {rule.gap // rule.bucket + 1}, {known_from})"
+    last_baseline = f"step + {baseline_reach(rule)}"
+    return Share(known_from, "step", {cur: "bets"}), Share(first_baseline, last_baseline, {base: "bets"})
+
+
 def _judged_buckets(
     counts: DataFrame, keys: Sequence[str], rule: VolumeRule, last: int, first: int | None = None
 ) -> DataFrame:
@@ -51,13 +58,7 @@ def _judged_buckets(
     Counts with a ``known_from`` column take part only from that bucket on.
     """
     known_from = "known_from" if "known_from" in counts.columns else "step"
-    first_baseline = f"greatest(step + {rule.gap // rule.bucket + 1}, {known_from})"
-    stretches = sliding_totals(
-        counts,
-        keys,
-        Share(known_from, "step", {"cur_bets": "bets"}),
-        Share(first_baseline, f"step + {baseline_reach(rule)}", {"base_bets": "bets"}),
-    )
+    stretches = sliding_totals(counts, keys, *_shares(rule, known_from))
     bucket_start = step_start(F.col("step"), rule.bucket).alias("bucket_start")
     judged = each_step(stretches.where(volume.is_judged(rule)), first, last)
     return judged.select(*keys, "step", bucket_start, "cur_bets", "base_bets")
@@ -80,6 +81,23 @@ def backtest_casinos(traffic: DataFrame, until: datetime, rule: VolumeRule) -> D
     return volume.score_casinos(_judged_buckets(counts, ["wl_id"], rule, step_at(until, rule.bucket) - 1), rule)
 
 
+def in_hindsight(traffic: DataFrame, until: datetime, rule: VolumeRule) -> DataFrame:
+    """The buckets that breach on the rows that had arrived by their deadline, on all rows, or on both."""
+    seen = ("cur_seen", "base_seen")
+    counts = volume.with_total_row(arrival_counts(traffic, rule), by=["step", "known_from"])
+    stretches = sliding_totals(counts, SERIES_KEY, *_shares(rule, "known_from", *seen), *_shares(rule, "step"))
+    at_the_time, in_the_end = volume.is_breaching(rule, *seen), volume.is_breaching(rule)
+    outcome = F.when(at_the_time & in_the_end, "confirmed").when(at_the_time, "false alarm").otherwise("missed")
+    breaches = stretches.where((at_the_time | in_the_end) & ~volume.is_excluded(rule))
+    return each_step(breaches, last=step_at(until, rule.bucket) - 1).select(
+        *SERIES_KEY,
+        step_start(F.col("step"), rule.bucket).alias("bucket_start"),
+        volume.pct_of_baseline(rule, *seen).alias("seen_pct"),
+        volume.pct_of_baseline(rule).alias("final_pct"),
+        outcome.alias("outcome"),
+    )
+
+
 def breaching_ticks(scores: DataFrame, rule: VolumeRule) -> DataFrame:
     """The scores that raise an alert, repeated at each tick (``eval_ts``) that judges their bucket."""
     breaches = scores.where(F.col("breaching") & ~volume.is_excluded(rule))

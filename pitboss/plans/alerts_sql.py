@@ -176,3 +176,13 @@ SELECT rule_id, series, started_at, receiver,
        max(last_breach_at) OVER whole AS incident_end
 FROM nodes JOIN members USING (node) WINDOW whole AS (PARTITION BY incident)
 """
+
+ALERT_FLAPPING = f"""{_RUNS},
+pauses AS (
+    SELECT *, epoch(fired_at - lag(ended_at) OVER (PARTITION BY rule_id, series ORDER BY fired_at)) AS pause_s
+    FROM runs WHERE fired_at IS NOT NULL
+)
+SELECT rule_id, series, count(*) AS times_fired, count(*) FILTER (pause_s <= 1800) AS times_refired,
+       min(pause_s) AS shortest_pause_s
+FROM pauses GROUP BY ALL HAVING times_refired > 0
+"""

@@ -26,39 +26,72 @@ def feed_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
 
 
 def current_bets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of every bet, with the number of versions that it has had."""
+    """The current row of every bet, with the number of versions that it has had.
+
+    One row per feed and bet, from its highest version whenever that arrived. Nothing is filtered.
+    """
     return versions.current_bets_with_versions(Inputs(spark, data_dir).feed())
 
 
 def current_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The casinos, currencies and games that are listed now, and which of them reporting leaves out."""
+    """The casinos, currencies and games that are listed now, and which of them reporting leaves out.
+
+    One row per ``dimension`` and key whose highest version is not deleted.
+    """
     data = Inputs(spark, data_dir)
     return dimensions.listed_entries(data["casinos"], data["currencies"], data["games"])
 
 
 def real_money_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bets and euros each of the real-money filters removes per day."""
+    """How many bets and euros each of the real-money filters removes per day.
+
+    One row per feed, day and ``outcome``. Each bet counts once, under the first filter that removes its current
+    version: unsettled, test casino, fun currency or free spins. What is left is real money.
+    """
     data = Inputs(spark, data_dir)
     return bets.outcome_funnel(versions.current_bets(data.feed()), data["casinos"], data["currencies"])
 
 
+def settlement_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many settled real-money bets were later withdrawn or corrected, and by how many euros.
+
+    One row per feed and day, comparing each bet's first real-money version with its current one. The RTP alert
+    sees the former and its backtests the latter, so this is how far the two can differ.
+    """
+    data = Inputs(spark, data_dir)
+    return bets.revisions(data.feed(), data["casinos"], data["currencies"])
+
+
 def row_version_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much updates and copies inflate each game's raw row count over its number of bets."""
+    """How much updates and copies inflate each game's raw row count over its number of bets.
+
+    One row per feed, game and day of traffic. This is the error of ``volume_drop_raw``, which counts rows.
+    """
     return bets.version_inflation(Inputs(spark, data_dir).traffic())
 
 
 def ingestion_lag(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, every: timedelta = 5 * MINUTE
 ) -> DataFrame:
-    """How far each feed's newest minute trailed the clock through history, which shows replication stalls."""
+    """How far each feed's newest minute trailed the clock through history, which shows replication stalls.
+
+    One row per feed and tick. During a stall ``newest_minute`` stands still and ``lag_minutes`` climbs.
+    """
     return arrivals.rollup_lag_history(bets.bet_rows(Inputs(spark, data_dir).feed()), every, until)
 
 
 def late_row_report(spark: SparkSession, data_dir: str, *, slack_minutes: Sequence[int] = (1, 2, 5, 15)) -> DataFrame:
-    """How many rows and bets the per-minute checks would miss with each trial slack for ingestion lag."""
+    """How many rows and bets the per-minute checks would miss with each trial slack for ingestion lag.
+
+    One row per feed, day and slack. A row is late if it arrives more than the slack after its minute ends, and a
+    bet is missed if all its rows are.
+    """
     return arrivals.late_rows(Inputs(spark, data_dir).feed(), slack_minutes)
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of the ingestion delay per feed and hour."""
+    """The median and tail of the ingestion delay per feed and hour.
+
+    One row per feed and hour of arrival, in seconds. The quantiles are estimates, and the maximum is exact.
+    """
     return arrivals.lag_quantiles(Inputs(spark, data_dir).feed())

@@ -69,3 +69,22 @@ SELECT feed, date_trunc('hour', synced_at) AS hour_start,
        list_sort(list((epoch_us(synced_at) - epoch_us(created_at)) / 1e6)) AS lags
 FROM feed GROUP BY ALL
 """
+
+SETTLEMENT_REVISIONS = f"""{INPUTS},
+first_settled AS (
+    FROM checked_rows
+    WHERE status IN ('FINALIZED', 'COMPLETED') AND coalesce(free_spins, '') IN ('', '0')
+      AND currency NOT IN (FROM fun_currencies)
+    QUALIFY row_number() OVER (PARTITION BY feed, mongo_id ORDER BY row_version) = 1
+),
+compared AS (
+    SELECT feed, was.created_at::DATE AS bet_day, now.row_version IS NOT NULL AS stands,
+           coalesce(now.converted_bet, 0) - was.converted_bet AS bet_change,
+           coalesce(now.converted_win, 0) - was.converted_win AS win_change
+    FROM first_settled was LEFT JOIN real_money now USING (feed, mongo_id)
+)
+SELECT feed, bet_day, count(*) AS settled_bets, count(*) FILTER (NOT stands) AS withdrawn_bets,
+       count(*) FILTER (stands AND (bet_change <> 0 OR win_change <> 0)) AS corrected_bets,
+       sum(bet_change)::DECIMAL(28, 4) AS bet_change_eur, sum(win_change)::DECIMAL(28, 4) AS win_change_eur
+FROM compared GROUP BY ALL
+"""

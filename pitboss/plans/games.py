@@ -21,7 +21,11 @@ from pitboss.stores.history import History
 def game_life(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, daily_dir: str | None = None
 ) -> DataFrame:
-    """Each game's first and last day with bets, its bets yesterday, and how long it took to launch."""
+    """Each game's first and last day with bets, its bets yesterday, and how long it took to launch.
+
+    One row per game that was ever played outside test casinos, by the ledger or the rollup at ``daily_dir``.
+    ``launch_delay_days`` counts from its entry in the catalog, and is null if it has none.
+    """
     data = Inputs(spark, data_dir)
     return lifecycle.with_launch_delay(lifecycle.game_lives(data.daily(daily_dir), utc(as_of).date()), data["games"])
 
@@ -34,7 +38,11 @@ def classify_catalog(
     settings: Settings = SETTINGS,
     daily_dir: str | None = None,
 ) -> DataFrame:
-    """Every catalog game as excluded, pre-launch, new release, retired or established."""
+    """Every catalog game as excluded, pre-launch, new release, retired or established.
+
+    One row per listed game. The stage follows from its days with bets alone, and only new releases and
+    established games are watched by the inactivity rule.
+    """
     data, today = Inputs(spark, data_dir), utc(as_of).date()
     return lifecycle.classify(data["games"], data.daily(daily_dir), data["game_names"], today, settings.inactivity)
 
@@ -71,6 +79,7 @@ def inactive_games(
 ) -> DataFrame:
     """Established and new games that are normally played now but had no bets and no players for an hour.
 
+    The usual cause is a lobby that hides the game. One row per such game, by ``expected_bets``, highest first.
     History comes from the minute rollup, the last hour from the feeds, so a stalled rollup raises no alarm.
     """
     expected = inactivity_coverage(
@@ -88,7 +97,10 @@ def inactive_games_maintenance(
     rollup_dir: str | None = None,
     daily_dir: str | None = None,
 ) -> DataFrame:
-    """The inactive games, except those whose silence a maintenance period explains."""
+    """The inactive games, except those whose silence a maintenance period explains.
+
+    A game is skipped if a current period of ``game_modes`` puts it under maintenance at any moment of the hour.
+    """
     data, rule = Inputs(spark, data_dir), settings.inactivity
     expected = inactivity_coverage(
         spark, data_dir, as_of=as_of, settings=settings, rollup_dir=rollup_dir, daily_dir=daily_dir
@@ -105,7 +117,11 @@ def inactive_game_alerting(
     settings: Settings = SETTINGS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Replay the inactivity rule on its schedule, and store the alerts that fired and resolved."""
+    """Replay the inactivity rule on its schedule, and store the alerts that fired and resolved.
+
+    One row per event. Each tick knows only the ledger's days up to its own. A game whose feed or stage of life
+    changes during a silence resolves under the old labels and fires under the new.
+    """
     data, rule = Inputs(spark, data_dir), settings.inactivity
     slices = inactivity_history.exact_slice_counts(data.traffic(), rule)
     first_minute = bet_rows(data.feed()).agg(truncate(F.min("created_at"), MINUTE)).scalar()
@@ -120,12 +136,20 @@ def inactive_game_alerting(
 def same_hour_profile(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """How reliably busy each game is at each hour of the day, and so whether silence then would be noticed."""
+    """How reliably busy each game is at each hour of the day, and so whether silence then would be noticed.
+
+    24 rows per game that was played in the week before today. An hour is ``always_busy`` if it had enough bets on
+    every one of those days.
+    """
     return inactivity.hour_of_day_profile(Inputs(spark, data_dir).traffic(), as_of, settings.inactivity)
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bets and exact distinct players per game for every hour of history."""
+    """Bets and exact distinct players per game for every hour of history.
+
+    One row per hour and game with traffic. As in the inactivity rule, ``bets`` counts every row version, and a
+    player who uses both feeds counts in each.
+    """
     hour = truncate("created_at", HOUR).alias("hour_start")
     return bets_and_players(Inputs(spark, data_dir).traffic(), hour, "game_id")
 
@@ -133,5 +157,8 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_players_approx(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, hours: int = 24
 ) -> DataFrame:
-    """Estimated distinct players per game and for the platform over a rolling day, hourly through history."""
+    """Estimated distinct players per game and for the platform over a rolling day, hourly through history.
+
+    One row per series and window with traffic. The estimate has a standard error of 0.6%.
+    """
     return rolling_players(Inputs(spark, data_dir).traffic(), hours * HOUR, until)

@@ -5,22 +5,27 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitboss.functions.clock import utc_day
 from pitboss.operators import quality, schedule
 from pitboss.operators.dimensions import exclude_test_casinos
 from pitboss.plans.defaults import AS_OF, SETTINGS, UNTIL
 from pitboss.plans.inputs import Inputs
-from pitboss.session import run_together, scratch_dir
+from pitboss.session import scratch_dir
 from pitboss.settings import QualityRule, Settings
-from pitboss.sources.table import Table
+from pitboss.sources.table import overwrite_each
 from pitboss.stores.history import History
 
 
 def missing_dimensions_check(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """All missing-field checks on the last complete minute, in one scan, worst field first."""
+    """All missing-field checks on the last complete minute, in one scan, worst field first.
+
+    One row per feed that had records and per check, with the flagged share as ``null_pct``. Healthy fields show
+    0, and a single bad record never rounds down to it.
+    """
     data, rule = Inputs(spark, data_dir), settings.quality
     return quality.missing_now(data.records(), quality.built_in_checks(rule.checks, data), as_of, rule)
 
@@ -32,37 +37,58 @@ def _every_minute(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
 
 
 def missing_casino(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, the share of records whose casino is empty or unknown."""
+    """Minute by minute, the share of records whose casino is empty or unknown.
+
+    One row per minute and feed with records. A deleted casino is unknown, even if it was a test casino.
+    """
     return _every_minute(spark, data_dir, "casino")
 
 
 def missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, the share of records whose country is not two capital letters."""
+    """Minute by minute, the share of records whose country is not two capital letters.
+
+    One row per minute and feed with records. Only the shape is checked, not whether the country exists.
+    """
     return _every_minute(spark, data_dir, "country")
 
 
 def missing_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, the share of records whose game is empty or not in the catalog."""
+    """Minute by minute, the share of records whose game is empty or not in the catalog.
+
+    One row per minute and feed with records. A game whose entry was deleted is not in the catalog.
+    """
     return _every_minute(spark, data_dir, "game")
 
 
 def missing_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, the share of records whose currency is empty or unknown."""
+    """Minute by minute, the share of records whose currency is empty or unknown.
+
+    One row per minute and feed with records. Play money is a known currency like any other.
+    """
     return _every_minute(spark, data_dir, "currency")
 
 
 def missing_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, the share of records without a player id."""
+    """Minute by minute, the share of records without a player id.
+
+    One row per minute and feed with records. Only a null or empty id is missing; a blank one is not.
+    """
     return _every_minute(spark, data_dir, "player")
 
 
 def missing_eur_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute by minute, the share of records that have a stake but no amount in euros."""
+    """Minute by minute, the share of records that have a stake but no amount in euros.
+
+    One row per minute and feed with records. Those without a stake need no conversion and count as sound.
+    """
     return _every_minute(spark, data_dir, "eur_conversion")
 
 
 def missing_dimensions_history(spark: SparkSession, data_dir: str, *, settings: Settings = SETTINGS) -> DataFrame:
-    """Affected records and minutes per day for every check: what is normal, and when it was not."""
+    """Affected records and minutes per day for every check: what is normal, and when it was not.
+
+    One row per day, feed and check, healthy ones included.
+    """
     data = Inputs(spark, data_dir)
     return quality.missing_by_day(data.records(), quality.built_in_checks(settings.quality.checks, data))
 
@@ -75,7 +101,11 @@ def missing_dimensions_alerting(
     settings: Settings = SETTINGS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Replay the missing-field rules minute by minute, and store the alerts that fired and resolved."""
+    """Replay the missing-field rules minute by minute, and store the alerts that fired and resolved.
+
+    One row per event. A feed's field fires with its first bad minute, and resolves with the next minute that is
+    clean or has no records.
+    """
     data, rule = Inputs(spark, data_dir), settings.quality
     rates = quality.missing_by_window(data.records(), quality.built_in_checks(rule.checks, data), rule)
     ticks = quality.at_ticks(rates.where("flagged > 0"), rule)
@@ -83,14 +113,30 @@ def missing_dimensions_alerting(
     return History(spark, out_dir or scratch_dir(spark, "missing_field_alerts")).overwrite(events.drop("active_since"))
 
 
+def missing_field_bursts(spark: SparkSession, data_dir: str, *, settings: Settings = SETTINGS) -> DataFrame:
+    """Every unbroken run of minutes with a missing field, and the casino that sent most of its records.
+
+    One row per feed, field and run. If ``top_flagged`` is nearly all of ``flagged``, one casino's integration
+    is at fault; if many ``casinos`` share them, the platform is.
+    """
+    data, rule = Inputs(spark, data_dir), settings.quality
+    return quality.bursts(data.records(), quality.built_in_checks(rule.checks, data), rule)
+
+
 def missing_field_repairs(spark: SparkSession, data_dir: str, *, settings: Settings = SETTINGS) -> DataFrame:
-    """How many flagged bets a later version repaired: whether a fault heals by itself or needs a re-send."""
+    """How many flagged bets a later version repaired: whether a fault heals by itself or needs a re-send.
+
+    One row per day, feed and check that flagged any bet.
+    """
     data = Inputs(spark, data_dir)
     return quality.repairs(data.records(), quality.built_in_checks(settings.quality.checks, data))
 
 
 def bad_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The empty, malformed, deleted and unknown values behind the alerts, with where and when they appeared."""
+    """The empty, malformed, deleted and unknown values behind the alerts, with where and when they appeared.
+
+    One row per feed, field and value, kept exactly as it came so that it can be searched for upstream.
+    """
     data = Inputs(spark, data_dir)
     return quality.bad_values(data.records(), quality.built_in_checks(["casino", "game", "currency", "country"], data))
 
@@ -106,11 +152,6 @@ def feed_quarantine(
     out_dir = out_dir or scratch_dir(spark, "screened_feed")
     records = exclude_test_casinos(data.raw_feed(), data["casinos"]).withColumn("event_day", utc_day("created_at"))
     checked = quality.with_reasons(records, quality.built_in_checks(settings.quality.checks, data))
-    accepted = Table(spark, f"{out_dir}/accepted", "event_day", rebalance=False)
-    quarantined = Table(spark, f"{out_dir}/quarantined", "event_day")
-    run_together(
-        spark,
-        lambda: accepted.overwrite(checked.where("reasons = ''").drop("reasons")),
-        lambda: quarantined.overwrite(checked.where("reasons != ''")),
-    )
-    return quarantined.read().select("feed", "mongo_id", "row_version", "created_at", "reasons")
+    routed = checked.withColumn("table", F.expr("if(reasons = '', 'accepted', 'quarantined')"))
+    tables = overwrite_each(routed, out_dir, {"accepted": records.schema, "quarantined": checked.schema}, "event_day")
+    return tables["quarantined"].read().select("feed", "mongo_id", "row_version", "created_at", "reasons")

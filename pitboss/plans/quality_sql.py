@@ -97,3 +97,15 @@ SELECT feed, mongo_id, row_version, created_at,
        array_to_string(list_sort([c.field FOR c IN checks IF c.bad]), ';') AS reasons
 FROM examined WHERE reasons != ''
 """
+
+MISSING_FIELD_BURSTS = f"""{FINDINGS},
+in_runs AS (
+    SELECT *, epoch(minute_start) - 60 * dense_rank() OVER (PARTITION BY feed_type, field ORDER BY minute_start) AS run
+    FROM findings WHERE bad
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY feed_type, field, run, wl_id) AS sent FROM in_runs)
+SELECT feed_type, field, min(minute_start) AS started_at, max(minute_start) + INTERVAL 1 MINUTE AS ended_at,
+       count(*) AS flagged, count(DISTINCT wl_id) AS casinos, first(wl_id ORDER BY sent DESC, wl_id) AS top_wl_id,
+       max(sent) AS top_flagged
+FROM counted GROUP BY feed_type, field, run
+"""

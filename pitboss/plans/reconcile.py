@@ -23,7 +23,11 @@ def _rollup_at(data: Inputs, rollup_dir: str | None, as_of: datetime) -> MinuteR
 def reconcile_rollup(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, rollup_dir: str | None = None
 ) -> DataFrame:
-    """The minute rollup against exact distinct bets in the feeds, hour by hour."""
+    """The minute rollup against exact distinct bets in the feeds, hour by hour.
+
+    One row per feed and hour. A ``diff_pct`` below -1 means bets that the rollup has not been fed. Without
+    ``rollup_dir``, it is built from the rows that had arrived before ``as_of``.
+    """
     data = Inputs(spark, data_dir)
     return reconcile.rollup_against_feed(_rollup_at(data, rollup_dir, as_of).cells(), bet_rows(data.feed()))
 
@@ -38,12 +42,20 @@ def rollup_freshness(
 def reconcile_volume_variants(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """How far the volume rule on raw rows and on distinct bets disagree, per game."""
+    """How far the volume rule on raw rows and on distinct bets disagree, per game.
+
+    One row per series with a baseline: both percentages, their gap in points, and whether both forms of the rule
+    come to the same verdict.
+    """
     periods = volume.periods_at(as_of, settings.volume)
     return reconcile.volume_variants(Inputs(spark, data_dir).traffic(), periods, settings.volume)
 
 
 def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The RTP rule's inputs against the accounting ledger: stakes and RTP per feed and day."""
+    """The RTP rule's inputs against the accounting ledger: stakes and RTP per feed and day.
+
+    One row per feed and day that either side has. The ledger books by settlement day, so small differences are
+    normal; a large one means that the alert is judging other play than the business counts.
+    """
     data = Inputs(spark, data_dir)
     return reconcile.play_against_ledger(data.play(), data.ledger())

@@ -18,7 +18,11 @@ from pitboss.stores.minute_rollup import RETENTION, MinuteRollup
 
 
 def minute_rollup_build(spark: SparkSession, data_dir: str, *, rollup_dir: str | None = None) -> DataFrame:
-    """Load all of both feeds into the minute rollup, creating it if need be, and return its counts."""
+    """Load all of both feeds into the minute rollup, creating it if need be, and return its counts.
+
+    One row per minute, feed, game and casino with its distinct ``bets``. The table itself holds sketches, so
+    loading the same rows again changes no count.
+    """
     rollup = MinuteRollup(spark, rollup_dir or scratch_dir(spark, "minute_rollup"))
     rollup.load(Inputs(spark, data_dir).feed())
     return rollup.counts()
@@ -37,7 +41,11 @@ def minute_rollup_backfill(
 
 
 def minute_rollup_compact(spark: SparkSession, *, rollup_dir: str) -> DataFrame:
-    """Rewrite a minute rollup with one row per key, and return each key's count and ``merged_rows``."""
+    """Rewrite a minute rollup with one row per key, and return each key's count and ``merged_rows``.
+
+    Every load leaves a row for each key that it touches, so a table fed by a stream gets slower to read. The old
+    rows stay current until the new ones are complete.
+    """
     rollup = MinuteRollup(spark, rollup_dir)
     rollup.compact()
     return rollups.with_bet_count(rollup.cells()).select(*rollups.CELL_KEY, "merged_rows", "bets")
@@ -51,7 +59,11 @@ def minute_rollup_retention(
     retention: timedelta = RETENTION,
     rollup_dir: str | None = None,
 ) -> DataFrame:
-    """Expire the minute rollup's old cells, and report what each day and feed kept and lost."""
+    """Expire the minute rollup's old cells, and report what each day and feed kept and lost.
+
+    A cell expires once its minute is ``retention`` old. Whole days are dropped without being read, and only the
+    day of the cut is rewritten.
+    """
     rollup = Inputs(spark, data_dir).minute_rollup(rollup_dir)
     before = rollup.merged_cells()
     rollup.expire(as_of, retention)
@@ -59,13 +71,19 @@ def minute_rollup_retention(
 
 
 def rollup_distinct_bets(spark: SparkSession, data_dir: str, *, rollup_dir: str | None = None) -> DataFrame:
-    """Distinct bets per game, by day and over all history, answered from the minute rollup."""
+    """Distinct bets per game, by day and over all history, answered from the minute rollup.
+
+    One row per feed, game and ``period``, which is a date or ``all``. Test casinos are left out.
+    """
     counts = rollups.bets_by_day_and_overall(Inputs(spark, data_dir).traffic_cells(rollup_dir))
     return counts.withColumn("bets", F.col("bets").cast("double"))
 
 
 def slot_ggr_rollup(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Build the quarter-hour totals of real-money slot play. The RTP alert reads them as ``slot_ggr_dir``."""
+    """Build the quarter-hour totals of real-money slot play. The RTP alert reads them as ``slot_ggr_dir``.
+
+    One row per quarter hour, game and player. Only a bet's current version counts, so a cancelled bet is gone.
+    """
     data = Inputs(spark, data_dir)
     totals = rollups.slot_ggr(data.feed("slot"), data["casinos"], data["currencies"])
     table = Table(spark, out_dir or scratch_dir(spark, "slot_ggr"), "bet_day", ["bucket_start"])
@@ -73,7 +91,10 @@ def slot_ggr_rollup(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def daily_rollup(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Build the bets per day, game and test flag. The inactivity alert reads them as ``daily_dir``."""
+    """Build the bets per day, game and test flag. The inactivity alert reads them as ``daily_dir``.
+
+    Both feeds count together, and each bet counts once, where its current version puts it.
+    """
     data = Inputs(spark, data_dir)
     table = Table(spark, out_dir or scratch_dir(spark, "daily_rollup"), sort_by=["bet_day"])
     return table.overwrite(rollups.daily_bets(data.feed(), data["casinos"]))

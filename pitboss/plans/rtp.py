@@ -27,7 +27,11 @@ def rtp_spike(
     settings: Settings = SETTINGS,
     slot_ggr_dir: str | None = None,
 ) -> DataFrame:
-    """Games whose RTP over the last 4, 12 or 24 hours is too high even without their biggest winner."""
+    """Games whose RTP over the last 4, 12 or 24 hours is too high even without their biggest winner.
+
+    One row per game and window that has enough stake, players and actions and is above its threshold, highest
+    first. A single jackpot cannot raise the alert, but ``rtp_actual_pct`` shows the RTP with everyone in it.
+    """
     data, rule = Inputs(spark, data_dir), settings.rtp
     play = data.play(rtp.extent_at(as_of, rule), slot_ggr_dir)
     return rtp.rtp_spikes(play, data["game_names"], as_of, rule)
@@ -41,16 +45,40 @@ def rtp_spike_game_targets(
     settings: Settings = SETTINGS,
     slot_ggr_dir: str | None = None,
 ) -> DataFrame:
-    """The RTP alert with each game held to the target in its catalog entry."""
+    """The RTP alert with each game held to the target in its catalog entry.
+
+    A game without a usable target is held to the rule's. Each row shows the target and the threshold it gave.
+    """
     data, rule = Inputs(spark, data_dir), settings.rtp
     play = data.play(rtp.extent_at(as_of, rule), slot_ggr_dir)
     return rtp.spikes_over_game_targets(play, data["games"], data["game_names"], as_of, rule)
 
 
+def rtp_spike_by_casino(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    settings: Settings = SETTINGS,
+    slot_ggr_dir: str | None = None,
+) -> DataFrame:
+    """Where a game is overpaying: at one casino that has it set up wrongly, or at all of them alike.
+
+    One row per casino that played a game and window in ``rtp_spike``. A fault in the game itself gives each
+    casino about the same ``excess_share_pct``, its share of the win beyond the target, as ``stake_share_pct``.
+    """
+    play = Inputs(spark, data_dir).play(rtp.extent_at(as_of, settings.rtp), slot_ggr_dir)
+    return rtp.spikes_by_casino(play, as_of, settings.rtp)
+
+
 def rtp_window_scores(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Stake, win, players, top winner and RTP of every game and window, hourly through history."""
+    """Stake, win, players, top winner and RTP of every game and window, hourly through history.
+
+    One row per game, window length and full hour at which that window holds any stake, however little. RTP is
+    given with the top winner (``rtp_raw_pct``) and without (``rtp_ex_top_pct``).
+    """
     scores = rtp_history.hourly_scores(Inputs(spark, data_dir).play(), until, settings.rtp)
     return scores.select(*rtp.GAME_KEY, "window_end", "window_label", *_FIGURES)
 
@@ -58,21 +86,32 @@ def rtp_window_scores(
 def backtest_rtp_spike(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """How often each game's RTP was too high in history, before and after removing the top winner."""
+    """How often each game's RTP was too high in history, before and after removing the top winner.
+
+    One row per game and window length. The gap between ``raw_breaches`` and ``ex_top_breaches`` is the alerts
+    that single lucky players would have caused.
+    """
     return rtp_history.breach_counts(rtp_history.hourly_scores(Inputs(spark, data_dir).play(), until, settings.rtp))
 
 
 def rtp_spike_episodes(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Every stretch of history in which a game breached the RTP rule hour after hour."""
+    """Every stretch of history in which a game breached the RTP rule hour after hour.
+
+    One row per game, window length and run of breaching windows, with its first and last end and its peak.
+    """
     return rtp_history.episodes(rtp_history.hourly_scores(Inputs(spark, data_dir).play(), until, settings.rtp))
 
 
 def rtp_gate_coverage(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """How often the RTP rule judged each game, and which minimum stopped it when it did not."""
+    """How often the RTP rule judged each game, and which minimum stopped it when it did not.
+
+    One row per game and window length. ``judged_slot_minimums`` is how often it would have been judged under the
+    minimums for slots, which shows why live games need lower ones.
+    """
     scores = rtp_history.hourly_scores(Inputs(spark, data_dir).play(), until, settings.rtp)
     return rtp_history.gate_coverage(scores, settings.rtp)
 
@@ -80,7 +119,11 @@ def rtp_gate_coverage(
 def rtp_spike_winners(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """For every raw RTP spike in history, its biggest winner and how many winners it takes to explain it."""
+    """For every raw RTP spike in history, its biggest winner and how many winners it takes to explain it.
+
+    One row per hourly window whose RTP is above the threshold, with no minimums. ``winners_to_explain`` is 1 for
+    a jackpot, and large when the game pays everybody too much.
+    """
     return explain_spikes(Inputs(spark, data_dir).play(), until, settings.rtp)
 
 
@@ -92,7 +135,11 @@ def rtp_spike_alerting(
     settings: Settings = SETTINGS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Replay the RTP rule on its schedule, and store the alerts that fired and resolved."""
+    """Replay the RTP rule on its schedule, and store the alerts that fired and resolved.
+
+    One row per event. Each window of a game is a series of its own, which fires once it has breached for the
+    pending period and resolves at the first tick at which it no longer does.
+    """
     rule = settings.rtp
     ticks = rtp_history.breaching_ticks(Inputs(spark, data_dir).play(), rule, until).select("*", rtp.actual_rtp())
     events = schedule.alert_history(ticks, rtp.WINDOW_KEY, "rtp_actual_pct", rule.every, rule.pending, until)
@@ -102,7 +149,11 @@ def rtp_spike_alerting(
 def rtp_limits_fitted(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, scored_days: int = 2, sigmas: float = 3.0
 ) -> DataFrame:
-    """Each game's hourly RTP on the last ``scored_days``, today included, against limits learnt before them."""
+    """Each game's hourly RTP on the last ``scored_days``, today included, against limits learnt before them.
+
+    One row per game and hour of play. ``limit_pct`` lies ``sigmas`` standard deviations above the game's usual
+    RTP, and widens as the hour's actions get fewer. It is null for a game with too little history.
+    """
     fit_until = floor_to(as_of, DAY) - (scored_days - 1) * DAY
     return rtp_history.fitted_limits(Inputs(spark, data_dir).play(), fit_until, sigmas)
 

@@ -145,3 +145,16 @@ SELECT game_type, game_id, hour_start, rtp_pct, expected_rtp_pct, expected_rtp_p
        rtp_pct > limit_pct AS above_limit
 FROM hourly LEFT JOIN fits USING (game_type, game_id) WHERE hour_start >= TIMESTAMP '2024-02-08 00:00:00'
 """
+
+RTP_SPIKE_BY_CASINO = f"""{_NOW},
+per_casino AS (
+    SELECT game_type, game_id, hours, wl_id, count(*) FILTER (stake > 0) AS seats,
+           sum(stake)::DECIMAL(28, 4) AS staked, sum(win)::DECIMAL(28, 4) AS won
+    FROM per_player GROUP BY ALL
+)
+SELECT game_type, game_id, window_label, wl_id, seats AS players, staked AS bet_eur, won AS win_eur,
+       if(staked > 0, 100 * won::DOUBLE / staked::DOUBLE, NULL) AS rtp_pct,
+       100 * staked::DOUBLE / scores.bet_eur::DOUBLE AS stake_share_pct,
+       100 * (won - 0.94 * staked)::DOUBLE / (scores.win_eur - 0.94 * scores.bet_eur)::DOUBLE AS excess_share_pct
+FROM scores JOIN per_casino USING (game_type, game_id, hours) WHERE breaching
+"""

@@ -30,7 +30,10 @@ _ONE_PER_FEED = len(FEED_TABLES)
 def minute_rollup_stream(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the minute rollup current from both feeds, through updates, late rows and restarts."""
+    """Keep the minute rollup current from both feeds, through updates, late rows and restarts.
+
+    Returns the counts of ``minute_rollup_build``. There is no watermark, so no row is ever too late.
+    """
     job = MinuteRollupJob(spark, out_dir or scratch_dir(spark, "minute_rollup"))
     run_on_tables(job, Dataset(spark, data_dir), batches)
     return job.result()
@@ -48,7 +51,10 @@ def arrival_rate_stream(
 def current_bets_stream(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the current state of each live bet by upserting its versions as they arrive."""
+    """Keep the current state of each live bet by upserting its versions as they arrive.
+
+    Returns one row per bet. A copy or an older version that arrives late changes nothing.
+    """
     job = CurrentBetsJob(spark, out_dir or scratch_dir(spark, "current_bets"), "live")
     run_on_tables(job, Dataset(spark, data_dir), batches)
     return job.result()
@@ -57,7 +63,10 @@ def current_bets_stream(
 def slot_ggr_stream(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the quarter-hour slot totals current, taking back bets that are later cancelled or corrected."""
+    """Keep the quarter-hour slot totals current, taking back bets that are later cancelled or corrected.
+
+    Returns the totals of ``slot_ggr_rollup``. A key whose last bet is taken back disappears.
+    """
     data = Dataset(spark, data_dir)
     job = SlotGgrJob(data, out_dir or scratch_dir(spark, "slot_ggr"))
     run_on_tables(job, data, batches)
@@ -72,7 +81,11 @@ def slot_rtp_windows_stream(
     batches: int = BATCHES,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each slot game's rolling 4, 12 and 24-hour RTP current, advancing every quarter hour."""
+    """Keep each slot game's rolling 4, 12 and 24-hour RTP current, advancing every quarter hour.
+
+    Returns one row per game, window length and window end that holds any play. A late row updates all its
+    windows.
+    """
     job = SlotRtpWindowsJob(spark, out_dir or scratch_dir(spark, "slot_rtp_windows"), settings.rtp)
     run_on_tables(job, Dataset(spark, data_dir), batches)
     return job.result()
@@ -87,7 +100,11 @@ def game_silence_stream(
     batches: int = _ONE_PER_FEED,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Track every spell of an hour or more in which a catalog game had no bets."""
+    """Track every spell of an hour or more in which a catalog game had no bets.
+
+    Returns one row per silence; ``resumed_at`` is null if it still lasts at ``until``. A late row shortens or
+    splits a silence.
+    """
     data = Dataset(spark, data_dir)
     job = GameSilenceJob(data, out_dir or scratch_dir(spark, "silences"), settings.inactivity, until)
     run_on_tables(job, data, batches)
@@ -135,7 +152,10 @@ def volume_drop_stream(
 def alert_states_stream(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
-    """Carry each alert's pending and firing state along as evaluations arrive, and return where it ends."""
+    """Carry each alert's pending and firing state along as evaluations arrive, and return where it ends.
+
+    Returns one row per series that ever breached. Its events are stored as they happen, in ``events``.
+    """
     data = Dataset(spark, data_dir)
     job = AlertStatesJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
     run_on_tables(job, data, batches)
@@ -145,7 +165,11 @@ def alert_states_stream(
 def notification_outbox_stream(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn arriving evaluations into chat messages in an outbox, each written exactly once."""
+    """Turn arriving evaluations into chat messages in an outbox, each written exactly once.
+
+    Returns the messages of ``notification_digest``. A resolved alert is worded from its last breach, whichever
+    batch that came in.
+    """
     data = Dataset(spark, data_dir)
     job = OutboxJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
     run_on_tables(job, data, batches)

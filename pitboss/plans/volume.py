@@ -22,7 +22,9 @@ def volume_drop_raw(
 ) -> DataFrame:
     """Games, or the platform, far below their 24-hour average, counted straight from the feeds.
 
-    Needs no rollup, but reads a day of raw rows and counts every version of a bet.
+    Compares the last complete quarter hour with the average quarter of the day that ended an hour before it. One
+    row per series that breaches, worst first, so an empty result means that all is well. This form needs no
+    rollup, but reads a day of raw rows and counts every version of a bet.
     """
     data, rule = Inputs(spark, data_dir), settings.volume
     counts = volume.row_counts(data.traffic(), volume.periods_at(as_of, rule))
@@ -39,7 +41,8 @@ def volume_drop_rollup(
 ) -> DataFrame:
     """Games, or the platform, far below their 24-hour average, by distinct bets in the minute rollup.
 
-    The form to schedule: given ``rollup_dir``, it does not touch the feeds.
+    The same rule and columns as ``volume_drop_raw``, and the form to schedule: given ``rollup_dir``, it does not
+    touch the feeds. Without it, the hours that the rule looks at are rolled up and stored first.
     """
     data, rule = Inputs(spark, data_dir), settings.volume
     periods = volume.periods_at(as_of, rule)
@@ -55,7 +58,11 @@ def casino_volume_drop(
     settings: Settings = SETTINGS,
     rollup_dir: str | None = None,
 ) -> DataFrame:
-    """Every casino against its own 24-hour average, to catch one integration going down."""
+    """Every casino against its own 24-hour average, to catch one integration going down.
+
+    One row per casino that had bets in the baseline, over both feeds and all games, healthy ones included. Counts
+    come from the minute rollup; ``breaching`` is the verdict.
+    """
     periods = volume.periods_at(as_of, settings.volume)
     cells = Inputs(spark, data_dir).traffic_cells(rollup_dir, periods.extent)
     scores = volume.score_casinos(volume.rollup_counts(cells, periods, ["wl_id"]), settings.volume)
@@ -65,7 +72,10 @@ def casino_volume_drop(
 def casino_volume_episodes(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Every stretch of low volume at one casino in history: how noisy the per-casino alert would have been."""
+    """Every stretch of low volume at one casino in history: how noisy the per-casino alert would have been.
+
+    One row per casino and run of breaching quarter hours, with the columns of ``volume_drop_episodes``.
+    """
     scores = volume_history.backtest_casinos(Inputs(spark, data_dir).traffic(), until, settings.volume)
     return volume_history.episodes(scores, settings.volume, ["wl_id"])
 
@@ -73,7 +83,11 @@ def casino_volume_episodes(
 def volume_drop_by_casino(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Which casinos a game lost its bets at: one that switched it off, or all of them alike."""
+    """Which casinos a game lost its bets at: one that switched it off, or all of them alike.
+
+    One row per game and casino that is below its own baseline, with the ``lost_bets``, their share of all that
+    the game lost, and their rank. Counts are exact distinct bets.
+    """
     periods = volume.periods_at(as_of, settings.volume)
     return volume.shortfall_by_casino(Inputs(spark, data_dir).traffic(), periods, settings.volume)
 
@@ -81,7 +95,11 @@ def volume_drop_by_casino(
 def backtest_volume_drop(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """The volume rule's score for every game and the platform at every quarter hour of history."""
+    """The volume rule's score for every game and the platform at every quarter hour of history.
+
+    One row per series and quarter whose baseline is large enough to judge, silent quarters included. Counts are
+    exact distinct bets. Games that raise no alert are scored too, and marked as ``excluded``.
+    """
     scores = volume_history.backtest(Inputs(spark, data_dir).traffic(), until, settings.volume)
     return scores.withColumn("excluded", volume.is_excluded(settings.volume)).drop("step")
 
@@ -89,11 +107,27 @@ def backtest_volume_drop(
 def volume_drop_episodes(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Every stretch of low volume in history, and whether it lasted long enough to matter."""
+    """Every stretch of low volume in history, and whether it lasted long enough to matter.
+
+    One row per series and run of adjacent breaching quarter hours, with its lowest point. It is ``sustained`` if
+    it spans the rule's pending period.
+    """
     scores = volume_history.backtest(Inputs(spark, data_dir).traffic(), until, settings.volume)
     return volume_history.episodes(scores, settings.volume)
 
 
+def volume_drop_hindsight(
+    spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
+) -> DataFrame:
+    """Which volume drops were real, and which were only rows that arrived late.
+
+    Every quarter hour is judged twice on raw rows: on those that had arrived by its deadline (``seen_pct``) and
+    on all of them (``final_pct``). One row per series and quarter that breaches either way, as ``confirmed``,
+    ``false alarm`` or ``missed``. Many false alarms call for more slack or a healthier replication.
+    """
+    return volume_history.in_hindsight(Inputs(spark, data_dir).traffic(), until, settings.volume)
+
+
 def volume_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -102,7 +136,11 @@ def volume_threshold_sweep(
     settings: Settings = SETTINGS,
     trials: Sequence[int] = (10, 25, 50, 75),
 ) -> DataFrame:
-    """How often each series would have alerted under each trial threshold, and its lowest volume ever."""
+    """How often each series would have alerted under each trial threshold, and its lowest volume ever.
+
+    One row per series and trial percentage: the quarter hours ``judged``, the ``breaches`` among them, and the
+    ``alert_windows``, which are runs of breaches long enough to fire.
+    """
     scores = volume_history.backtest(Inputs(spark, data_dir).traffic(), until, settings.volume)
     return volume_history.threshold_sweep(scores, trials, settings.volume)
 
@@ -115,7 +153,11 @@ def volume_drop_alerting(
     settings: Settings = SETTINGS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Replay the volume rule on its schedule, and store the alerts that fired and resolved."""
+    """Replay the volume rule on its schedule, and store the alerts that fired and resolved.
+
+    One row per event. A series fires once it has breached at every tick for the pending period, and resolves at
+    the first tick at which it no longer does.
+    """
     rule = settings.volume
     scores = volume_history.backtest(Inputs(spark, data_dir).traffic(), until, rule)
     ticks = volume_history.breaching_ticks(scores, rule)
@@ -126,7 +168,11 @@ def volume_drop_alerting(
 def outage_free_baseline(
     spark: SparkSession, data_dir: str, *, until: datetime = UNTIL, settings: Settings = SETTINGS
 ) -> DataFrame:
-    """Each game's average quarter hour per day, with and without the quarter hours of its outages."""
+    """Each game's average quarter hour per day, with and without the quarter hours of its outages.
+
+    One row per feed, game and day. Leaving out the quarters that breach raises the average, which can expose more
+    of them, so that is repeated until none is left.
+    """
     return volume_history.outage_free_baseline(Inputs(spark, data_dir).traffic(), until, settings.volume)
 
 
@@ -138,5 +184,9 @@ def volume_forecast(
     hours: int = 24,
     model: ForecastModel = ForecastModel(),
 ) -> DataFrame:
-    """Each game's bets in the last ``hours``, forecast one hour ahead by a model trained on the time before."""
+    """Each game's bets in the last ``hours``, forecast one hour ahead by a model trained on the time before.
+
+    One row per feed, game and hour. The ``forecast_bets`` stand beside the ``actual_bets`` and the flat
+    ``baseline_bets`` that the volume rule uses, so that the two predictions can be compared.
+    """
     return forecast_hours(Inputs(spark, data_dir).traffic(), floor_to(until, HOUR) - hours * HOUR, hours, model)

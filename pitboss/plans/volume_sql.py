@@ -177,3 +177,33 @@ SELECT game_type, game_id, hour_start, sum(if(played = hour_start, bets, 0))::BI
        sum(if(date_diff('hour', played, hour_start) BETWEEN 2 AND 25, bets, 0)) / 24 AS baseline_bets
 FROM wanted JOIN hourly USING (game_type, game_id) GROUP BY ALL
 """
+
+VOLUME_DROP_HINDSIGHT = f"""{INPUTS},
+arrived AS (
+    SELECT feed, game_id, time_bucket(INTERVAL 15 MINUTE, created_at) AS quarter,
+           date_trunc('minute', synced_at - INTERVAL 1 MICROSECOND) + INTERVAL 1 MINUTE AS there_by, count(*) AS bets
+    FROM traffic GROUP BY ALL
+),
+used AS (
+    SELECT *, quarter + later * INTERVAL 15 MINUTE AS bucket_start,
+           there_by <= bucket_start + INTERVAL 17 MINUTE AS in_time
+    FROM (SELECT *, unnest([0] || range(5, 101)) AS later FROM arrived)
+    WHERE bucket_start < {UNTIL}
+),
+series AS (
+    SELECT coalesce(feed, 'all') AS game_type, coalesce(used.game_id, 'ALL_GAMES') AS game_id, bucket_start,
+           sum(if(later = 0 AND in_time, bets, 0)) AS cur_seen, sum(if(later > 0 AND in_time, bets, 0)) AS base_seen,
+           sum(if(later = 0, bets, 0)) AS cur, sum(if(later > 0, bets, 0)) AS base
+    FROM used GROUP BY GROUPING SETS ((feed, used.game_id, bucket_start), (bucket_start))
+),
+verdicts AS (
+    SELECT *, if(game_type = 'all', 50, 25) AS threshold,
+           base_seen >= 2400 AND 9600 * cur_seen < threshold * base_seen AS at_the_time,
+           base >= 2400 AND 9600 * cur < threshold * base AS in_the_end
+    FROM series WHERE game_id NOT IN {STUDIOS}
+)
+SELECT game_type, game_id, bucket_start, 9600 * cur_seen / nullif(base_seen, 0) AS seen_pct,
+       9600 * cur / base AS final_pct,
+       CASE WHEN NOT at_the_time THEN 'missed' WHEN in_the_end THEN 'confirmed' ELSE 'false alarm' END AS outcome
+FROM verdicts WHERE at_the_time OR in_the_end
+"""

@@ -77,5 +77,10 @@ class Folder:
         self._fs.mkdirs(target.getParent())
         return not self._fs.exists(target) and self._fs.rename(self._at(staged), target)
 
+    def rename(self, staged: str, name: str) -> None:
+        """Like ``publish``, for a name that nobody else can have taken."""
+        if not self.publish(staged, name):
+            raise OSError(f"could not rename {self.path(staged)} to {name}")
+
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)

@@ -93,6 +93,11 @@ def _partition_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _new_load() -> str:
+    # The letter keeps Spark from reading an id such as 12e34 as a number.
+    return f"data/load_id=x{uuid.uuid4().hex}"
+
+
 def _version_file(version: int) -> str:
     return f"_versions/{version:012d}.json"
 
@@ -167,6 +172,10 @@ class Table:
             self._merge(replace(before, folders=staying).since(0))
         return self._commit(rows.schema.jsonValue(), self._write_files(rows), dropped, notes)
 
+    def adopt(self, load: str, schema: StructType) -> None:
+        """Make a load whose files are in place already the whole table."""
+        self._commit(schema.jsonValue(), self._folders_of(load), set(self.current().folders), {})
+
     def drop(self, part: Snapshot) -> None:
         """Take some folders out of the table."""
         if part.folders:
@@ -189,12 +198,15 @@ class Table:
             self._commit(recent.schema, self._write_files(recent.rows()), set(recent.folders), {}, is_load=False)
 
     def _write_files(self, rows: DataFrame) -> list[str]:
-        load = f"data/load_id=x{uuid.uuid4().hex}"
+        load = _new_load()
         if self._rebalance and self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         write_parquet(rows, self._folder.path(load), self._partition_by)
+        return self._folders_of(load)
+
+    def _folders_of(self, load: str) -> list[str]:
         return [f"{load}/{part}" for part in self._folder.names(f"{load}/*=*")] if self._partition_by else [load]
 
     def _commit(
@@ -230,3 +242,19 @@ class Table:
             if now - replaced_at >= self._keep_replaced.total_seconds():
                 self._folder.remove(name)
                 del self._replaced_at[name]
+
+
+def overwrite_each(
+    rows: DataFrame, path: str, schemas: Mapping[str, StructType], partition_by: str
+) -> dict[str, Table]:
+    """Overwrite several tables below ``path`` in one pass over the rows, whose ``table`` column names their own."""
+    parent, staged = Folder(rows.sparkSession, path), f"_staging/{uuid.uuid4().hex}"
+    write_parquet(rows, parent.path(staged), ["table", partition_by])
+    tables = {name: Table(rows.sparkSession, parent.path(name), partition_by) for name in schemas}
+    for name, table in tables.items():
+        written, load = f"{staged}/table={name}", _new_load()
+        if parent.exists(written):
+            parent.rename(written, f"{name}/{load}")
+        table.adopt(load, schemas[name])
+    parent.remove(staged)
+    return tables

@@ -9,9 +9,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from pitboss.operators import evaluations
 from pitboss.operators.versions import current_bets
-from pitboss.plans import alerts, feeds, games, quality, quality_sql, reconcile, rollups, rtp, volume
-from pitboss.settings import Settings
+from pitboss.plans import alerts, alerts_sql, feeds, games, quality, quality_sql, reconcile, rollups, rtp, volume
 from pitboss.sources import dataset
 from pitboss.sources.dataset import Dataset
 from tests.support.compare import assert_matches_sql
@@ -112,3 +112,11 @@ def test_reference_tables_too_large_to_broadcast_give_the_same_result(spark, awk
     monkeypatch.setattr(dataset, "ONE_TASK_BYTES", 0)
     with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_matches_sql(quality.bad_value_report(spark, awkward_dir), awkward_dir, quality_sql.BAD_VALUE_REPORT)
+
+
+def test_many_ticks_are_not_broadcast_however_small_their_files(spark, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(evaluations, "MAX_BROADCAST_TICKS", 0)
+    states = alerts.alert_states(spark, awkward_dir)
+    joins = re.findall(r"(\w+Join) \[rule_id#\d+L, (?:eval_ts|hour)", plan_of(states))
+    assert joins == ["SortMergeJoin", "SortMergeJoin"]
+    assert_matches_sql(states, awkward_dir, alerts_sql.ALERT_STATES)
