@@ -105,9 +105,11 @@ def revisions(feed: DataFrame, casinos: DataFrame, currencies: DataFrame) -> Dat
 def count_bets(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The exact number of distinct ``bets`` per key.
 
-    Spark shuffles by key and bet before it counts, so a busy key is spread over all tasks.
+    Rows are shuffled by key and bet before they are counted, so a busy key is spread over all tasks.
     """
-    return rows.groupBy(*keys).agg(F.count_distinct(*BET_KEY).alias("bets"))
+    names = rows.select(*keys).columns
+    distinct = rows.select(*keys, *(name for name in BET_KEY if name not in names)).distinct()
+    return distinct.groupBy(*names).agg(F.count("*").alias("bets"))
 
 
 def bets_and_players(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -11,12 +11,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import DAY, MINUTE, instant, minutes_between, step_of, step_start, utc_day
+from pitboss.functions.clock import DAY, MINUTE, instant, minutes_between, step_of, step_start, truncate, utc_day
 from pitboss.operators.dimensions import exclude_games, in_catalog
 from pitboss.operators.inactivity import covered_days, expected_bets
 from pitboss.operators.lifecycle import active_days, lifecycle_stage
 from pitboss.operators.rollups import count_cells
-from pitboss.operators.sliding import Share, each_step, sliding_totals, with_chain_start
+from pitboss.operators.sliding import Share, each_step, sliding_totals
 from pitboss.operators.versions import BET_KEY
 from pitboss.settings import InactivityRule
 
@@ -123,33 +123,28 @@ def _with_lifecycle(ticks: DataFrame, days: DataFrame, rule: InactivityRule) ->
     )
 
 
-def busy_minutes(traffic: DataFrame) -> DataFrame:
-    """Each minute in which a game had traffic, as a spell from ``busy_from`` to ``silent_from``."""
-    minute = step_of("created_at", MINUTE)
-    return traffic.select(
-        "game_id", step_start(minute, MINUTE).alias("busy_from"), step_start(minute + 1, MINUTE).alias("silent_from")
-    ).distinct()
+def busy_spells(traffic: DataFrame, shortest_silence: timedelta) -> DataFrame:
+    """Each game's spells of play, from ``busy_from`` to ``silent_from``. Shorter pauses do not end a spell.
 
-
-def merge_spells(spells: DataFrame, shortest_silence: timedelta) -> DataFrame:
-    """Join each game's busy spells across short pauses, and add when play ``resumed_at`` after each.
-
-    More traffic can only close a pause, so the result can be merged again with spells that arrive later.
+    Works on a stream too. Times are cut to the minute first, so that each task passes on one row per game and
+    minute however busy the game is.
     """
-    bridging = F.max("silent_from") + F.lit(shortest_silence - MINUTE)
-    reaches = spells.groupBy("game_id", "busy_from").agg(
-        F.max("silent_from").alias("silent_from"), bridging.alias("bridges_to")
-    )
+    spell = F.session_window("minute", f"{shortest_silence // MINUTE} minutes")
     return (
-        with_chain_start(reaches, ["game_id"], "busy_from", "bridges_to")
-        .groupBy("game_id", F.col("chain_start").alias("busy_from"))
-        .agg(F.max("silent_from").alias("silent_from"))
-        .withColumn("resumed_at", F.lead("busy_from").over(Window.partitionBy("game_id").orderBy("busy_from")))
+        traffic.withColumn("minute", truncate("created_at", MINUTE))
+        .groupBy("game_id", spell)
+        .agg(F.min("minute").alias("busy_from"), (F.max("minute") + F.lit(MINUTE)).alias("silent_from"))
+        .drop("session_window")
     )
 
 
+def with_resumption(spells: DataFrame) -> DataFrame:
+    """Add when play ``resumed_at`` after each spell; null after a game's last."""
+    return spells.withColumn("resumed_at", F.lead("busy_from").over(Window.partitionBy("game_id").orderBy("busy_from")))
+
+
 def silences(spells: DataFrame, until: datetime, shortest_silence: timedelta) -> DataFrame:
-    """The silence after each merged spell, as it stood at ``until``. One that still lasted is measured up to then."""
+    """The silence after each spell, as it stood at ``until``. One that still lasted is measured up to then."""
     resumed_at = F.when(F.col("resumed_at") < instant(until), F.col("resumed_at"))
     minutes = minutes_between("silent_from", F.coalesce(resumed_at, instant(until)))
     return spells.where(minutes >= shortest_silence // MINUTE).select(

@@ -15,7 +15,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import MINUTE, complete_window, step_of, step_start, truncate, utc_day
+from pitboss.functions.clock import MINUTE, Span, complete_window, step_of, step_start, truncate, utc_day
 from pitboss.functions.ratios import rounded_ratio
 from pitboss.operators import schedule
 from pitboss.operators.dimensions import listed_keys, mark_listed
@@ -145,10 +145,14 @@ def with_null_pct(counts: DataFrame) -> DataFrame:
     return counts.withColumn("null_pct", F.when(F.expr("flagged = 0"), 0.0).otherwise(F.greatest(share, F.lit(0.0001))))
 
 
+def window_at(as_of: datetime, rule: QualityRule) -> Span:
+    """The window whose records are checked."""
+    return complete_window(as_of, MINUTE, rule.lag, rule.window)
+
+
 def missing_now(records: DataFrame, checks: Sequence[Check], as_of: datetime, rule: QualityRule) -> DataFrame:
     """The alert frame for the last complete window, worst field first. Healthy fields are in it, at 0."""
-    window = complete_window(as_of, MINUTE, rule.lag, rule.window)
-    rates = with_null_pct(count_flags(records.where(window.contains("created_at")), checks))
+    rates = with_null_pct(count_flags(records.where(window_at(as_of, rule).contains("created_at")), checks))
     # One row per feed and check is too little to sort in parallel.
     frame = rates.select("feed_type", "field", "null_pct").coalesce(1)
     return worst_first(frame, F.desc("null_pct"), ["feed_type", "field"])

@@ -12,6 +12,7 @@ from pitboss.operators import arrivals, bets, dimensions, versions
 from pitboss.plans.defaults import UNTIL
 from pitboss.plans.inputs import Inputs
 from pitboss.session import scratch_dir
+from pitboss.sources.dataset import EVENT_DAY
 from pitboss.sources.schemas import FEED
 from pitboss.sources.table import Table
 
@@ -19,10 +20,11 @@ from pitboss.sources.table import Table
 def feed_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Land both feeds as one normalised table, partitioned by event day. A rerun replaces it.
 
-    The feeds come roughly in order of time, so each task writes to few days and nothing is shuffled.
+    Every row stays, versions and copies too, and the rules on raw rows read the table as ``feed_dir``. The feeds
+    come roughly in order of time, so each task writes to few days and nothing is shuffled.
     """
-    rows = Inputs(spark, data_dir).feed().select("feed", utc_day("created_at").alias("event_day"), *FEED.names)
-    return Table(spark, out_dir or scratch_dir(spark, "feed"), "event_day", rebalance=False).overwrite(rows)
+    rows = Inputs(spark, data_dir).feed().select("feed", utc_day("created_at").alias(EVENT_DAY), *FEED.names)
+    return Table(spark, out_dir or scratch_dir(spark, "feed"), EVENT_DAY, rebalance=False).overwrite(rows)
 
 
 def current_bets(spark: SparkSession, data_dir: str) -> DataFrame:

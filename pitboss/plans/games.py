@@ -85,7 +85,8 @@ def inactive_games(
     expected = inactivity_coverage(
         spark, data_dir, as_of=as_of, settings=settings, rollup_dir=rollup_dir, daily_dir=daily_dir
     )
-    return inactivity.silent_games(expected, Inputs(spark, data_dir).traffic(), as_of, settings.inactivity)
+    traffic = Inputs(spark, data_dir).traffic(inactivity.window_at(as_of, settings.inactivity))
+    return inactivity.silent_games(expected, traffic, as_of, settings.inactivity)
 
 
 def inactive_games_maintenance(
@@ -105,8 +106,9 @@ def inactive_games_maintenance(
     expected = inactivity_coverage(
         spark, data_dir, as_of=as_of, settings=settings, rollup_dir=rollup_dir, daily_dir=daily_dir
     )
-    in_service = inactivity.exclude_maintenance(expected, data["game_modes"], inactivity.window_at(as_of, rule))
-    return inactivity.silent_games(in_service, data.traffic(), as_of, rule)
+    window = inactivity.window_at(as_of, rule)
+    in_service = inactivity.exclude_maintenance(expected, data["game_modes"], window)
+    return inactivity.silent_games(in_service, data.traffic(window), as_of, rule)
 
 
 def inactive_game_alerting(

@@ -11,7 +11,7 @@ from pitboss.operators import bets, rtp
 from pitboss.operators.dimensions import exclude_test_casinos
 from pitboss.operators.versions import current_bets
 from pitboss.session import scratch_dir
-from pitboss.sources.dataset import Dataset
+from pitboss.sources.dataset import EVENT_DAY, Dataset
 from pitboss.sources.table import Table
 from pitboss.stores.minute_rollup import MinuteRollup
 
@@ -22,13 +22,17 @@ RowFilter = Callable[[DataFrame], Column]
 class Inputs(Dataset):
     """A dataset, with the filters and rollups that the rules read it through."""
 
-    def records(self) -> DataFrame:
-        """Every feed row outside test casinos."""
-        return exclude_test_casinos(self.feed(), self["casinos"])
-
-    def traffic(self) -> DataFrame:
-        """Every bet row outside test casinos."""
-        return bets.traffic(self.feed(), self["casinos"])
+    def records(self, span: Span = ALL_TIME, feed_dir: str | None = None) -> DataFrame:
+        """The feed rows in ``span`` outside test casinos, from the raw feeds or from a stored ``feed_ingest``."""
+        if feed_dir is None:
+            rows = self.feed(span=span)
+        else:
+            rows = Table(self.spark, feed_dir).read().where(span.touches_day(EVENT_DAY) & span.contains("created_at"))
+        return exclude_test_casinos(rows, self["casinos"])
+
+    def traffic(self, span: Span = ALL_TIME, feed_dir: str | None = None) -> DataFrame:
+        """Those of the ``records`` that are bets."""
+        return bets.bet_rows(self.records(span, feed_dir))
 
     def play(self, span: Span = ALL_TIME, slot_ggr_dir: str | None = None) -> DataFrame:
         """Real-money play. Slots come from the game servers' totals, or from a stored ``slot_ggr_rollup``."""

@@ -14,12 +14,18 @@ from pitboss.plans.defaults import AS_OF, SETTINGS, UNTIL
 from pitboss.plans.inputs import Inputs
 from pitboss.session import scratch_dir
 from pitboss.settings import QualityRule, Settings
+from pitboss.sources.dataset import EVENT_DAY
 from pitboss.sources.table import overwrite_each
 from pitboss.stores.history import History
 
 
 def missing_dimensions_check(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, settings: Settings = SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    settings: Settings = SETTINGS,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """All missing-field checks on the last complete minute, in one scan, worst field first.
 
@@ -27,7 +33,8 @@ def missing_dimensions_check(
     0, and a single bad record never rounds down to it.
     """
     data, rule = Inputs(spark, data_dir), settings.quality
-    return quality.missing_now(data.records(), quality.built_in_checks(rule.checks, data), as_of, rule)
+    records = data.records(quality.window_at(as_of, rule), feed_dir)
+    return quality.missing_now(records, quality.built_in_checks(rule.checks, data), as_of, rule)
 
 
 def _every_minute(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
@@ -150,8 +157,8 @@ def feed_quarantine(
     """
     data = Inputs(spark, data_dir)
     out_dir = out_dir or scratch_dir(spark, "screened_feed")
-    records = exclude_test_casinos(data.raw_feed(), data["casinos"]).withColumn("event_day", utc_day("created_at"))
+    records = exclude_test_casinos(data.raw_feed(), data["casinos"]).withColumn(EVENT_DAY, utc_day("created_at"))
     checked = quality.with_reasons(records, quality.built_in_checks(settings.quality.checks, data))
     routed = checked.withColumn("table", F.expr("if(reasons = '', 'accepted', 'quarantined')"))
-    tables = overwrite_each(routed, out_dir, {"accepted": records.schema, "quarantined": checked.schema}, "event_day")
+    tables = overwrite_each(routed, out_dir, {"accepted": records.schema, "quarantined": checked.schema}, EVENT_DAY)
     return tables["quarantined"].read().select("feed", "mongo_id", "row_version", "created_at", "reasons")

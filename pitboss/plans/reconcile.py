@@ -48,7 +48,7 @@ def reconcile_volume_variants(
     come to the same verdict.
     """
     periods = volume.periods_at(as_of, settings.volume)
-    return reconcile.volume_variants(Inputs(spark, data_dir).traffic(), periods, settings.volume)
+    return reconcile.volume_variants(Inputs(spark, data_dir).traffic(periods.extent), periods, settings.volume)
 
 
 def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,12 @@ from pitboss.stores.history import History
 
 
 def volume_drop_raw(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, settings: Settings = SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    settings: Settings = SETTINGS,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Games, or the platform, far below their 24-hour average, counted straight from the feeds.
 
@@ -27,7 +32,8 @@ def volume_drop_raw(
     rollup, but reads a day of raw rows and counts every version of a bet.
     """
     data, rule = Inputs(spark, data_dir), settings.volume
-    counts = volume.row_counts(data.traffic(), volume.periods_at(as_of, rule))
+    periods = volume.periods_at(as_of, rule)
+    counts = volume.row_counts(data.traffic(periods.extent, feed_dir), periods)
     return volume.volume_drops(counts, data["game_names"], rule)
 
 
@@ -89,7 +95,7 @@ def volume_drop_by_casino(
     the game lost, and their rank. Counts are exact distinct bets.
     """
     periods = volume.periods_at(as_of, settings.volume)
-    return volume.shortfall_by_casino(Inputs(spark, data_dir).traffic(), periods, settings.volume)
+    return volume.shortfall_by_casino(Inputs(spark, data_dir).traffic(periods.extent), periods, settings.volume)
 
 
 def backtest_volume_drop(

@@ -15,6 +15,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitboss.sources.files import Folder, write_parquet
+
 Result = TypeVar("Result")
 
 # Results are the same on any session; these settings only make the jobs cheaper to run.
@@ -73,10 +75,11 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, for rows that are joined afterwards.
 
     A checkpoint inherits the estimated size of its plan, which joins inflate without bound in a loop. A
-    table has its true size, so Spark can tell whether to broadcast it.
+    table has its true size, so Spark can tell whether to broadcast it. It is removed when the session ends.
     """
     path = scratch_dir(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -24,6 +24,18 @@ def _require_multiples(unit: timedelta, **lengths: timedelta) -> None:
             raise ValueError(f"{name} must be a whole multiple of {unit}, not {length}")
 
 
+@dataclass(frozen=True)
+class Wording:
+    """What a site wants a rule's alerts to say. Whatever is left out keeps its built-in value.
+
+    ``summary`` and ``description`` may name labels in braces, and the value as ``{value_4f}`` or ``{value_si}``.
+    """
+
+    severity: str | None = None
+    summary: str | None = None
+    description: str | None = None
+
+
 @dataclass(frozen=True)
 class VolumeRule:
     """Bets in the last complete ``bucket`` against the average bucket of a ``baseline`` period.
@@ -44,6 +56,7 @@ class VolumeRule:
     max_alerts: int = 500
     every: timedelta = 5 * MINUTE
     pending: timedelta = HOUR
+    wording: Wording = Wording()
 
     def __post_init__(self) -> None:
         _require_multiples(MINUTE, every=self.every)
@@ -93,6 +106,7 @@ class RtpRule:
     max_alerts: int = 500
     every: timedelta = 5 * MINUTE
     pending: timedelta = QUARTER_HOUR
+    wording: Wording = Wording()
 
     def __post_init__(self) -> None:
         if not self.windows or len(self.lengths) < len(self.windows):
@@ -125,6 +139,7 @@ class InactivityRule:
     excluded_games: tuple[str, ...] = ()
     every: timedelta = 5 * MINUTE
     pending: timedelta = timedelta(0)
+    wording: Wording = Wording()
 
     def __post_init__(self) -> None:
         if min(self.history_days, self.min_history_days, self.busy_bets, self.new_release_bets) < 1:
@@ -143,6 +158,7 @@ class QualityRule:
     window: timedelta = MINUTE
     lag: timedelta = INGESTION_SLACK
     pending: timedelta = timedelta(0)
+    wording: Wording = Wording()
 
     def __post_init__(self) -> None:
         if not self.checks or not self.window:

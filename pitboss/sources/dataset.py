@@ -8,12 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitboss.functions.clock import ALL_TIME, Span
 from pitboss.sources.files import Folder
 from pitboss.sources.schemas import FEED_TABLES, SCHEMAS, check_columns
 
 # The name of a table's file or folder.
 TABLE_ENTRY = "{}.parquet"
 
+# A feed may be partitioned by this column, the UTC date of ``created_at``. Reading a span then skips other days.
+EVENT_DAY = "event_day"
+
 # What a null means in the feeds and their rollups, as SQL. ``status`` and ``free_spins`` keep theirs.
 _NULL_MEANS = {
     **dict.fromkeys(("game_id", "wl_id", "wl_user_id", "country", "currency"), "''"),
@@ -67,8 +71,13 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is stored, once it has passed ``check``."""
+        return self._read(name, ALL_TIME)
+
+    def _read(self, name: str, span: Span) -> DataFrame:
         self.check(name)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._folder.path(TABLE_ENTRY.format(name)))
+        if EVENT_DAY in rows.columns:
+            rows = rows.where(span.touches_day(EVENT_DAY))
         if rows.columns != SCHEMAS[name].names:
             rows = rows.select(*SCHEMAS[name].names)
         return rows.coalesce(1) if name in _REFERENCE_TABLES and self.size(name) <= ONE_TASK_BYTES else rows
@@ -81,13 +90,14 @@ class Dataset:
         """Whether a table is a file, rather than a folder to which more files can be added."""
         return self._folder.is_file(TABLE_ENTRY.format(name))
 
-    def raw_feed(self, *feeds: str) -> DataFrame:
-        """Every row version of the named feeds (both by default), values untouched."""
-        return unified_feed({feed: self[FEED_TABLES[feed]] for feed in feeds or FEED_TABLES})
+    def raw_feed(self, *feeds: str, span: Span = ALL_TIME) -> DataFrame:
+        """Every row version of the named feeds (both by default) that was created in ``span``, values untouched."""
+        rows = unified_feed({feed: self._read(FEED_TABLES[feed], span) for feed in feeds or FEED_TABLES})
+        return rows if span == ALL_TIME else rows.where(span.contains("created_at"))
 
-    def feed(self, *feeds: str) -> DataFrame:
-        """Every row version of the named feeds (both by default), normalised."""
-        return normalize(self.raw_feed(*feeds))
+    def feed(self, *feeds: str, span: Span = ALL_TIME) -> DataFrame:
+        """The same, normalised."""
+        return normalize(self.raw_feed(*feeds, span=span))
 
     def slot_ggr(self) -> DataFrame:
         """Real-money slot play per quarter hour, game and player, normalised."""

@@ -84,3 +84,7 @@ class Folder:
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the whole folder when the session's JVM ends."""
+        self._fs.deleteOnExit(self._hadoop_path(self.root))

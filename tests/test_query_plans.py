@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.operators import evaluations
 from pitboss.operators.versions import current_bets
-from pitboss.plans import alerts, alerts_sql, feeds, games, quality, quality_sql, reconcile, rollups, rtp, volume
+from pitboss.plans import (
+    alerts,
+    alerts_sql,
+    feeds,
+    games,
+    quality,
+    quality_sql,
+    reconcile,
+    rollups,
+    rtp,
+    volume,
+    volume_sql,
+)
 from pitboss.sources import dataset
 from pitboss.sources.dataset import Dataset
 from tests.support.compare import assert_matches_sql
@@ -55,6 +67,18 @@ def test_the_rollup_variant_prunes_days_and_does_not_read_the_feeds(spark, sampl
     assert not scans_of(plan, "slot_actions")
 
 
+def test_rules_on_raw_rows_prune_the_days_of_a_landed_feed(spark, awkward_dir, tmp_path, plan_of):
+    feeds.feed_ingest(spark, awkward_dir, out_dir=str(tmp_path / "landed"))
+    for job, sql in (
+        (volume.volume_drop_raw, volume_sql.VOLUME_DROP_RAW),
+        (quality.missing_dimensions_check, quality_sql.MISSING_DIMENSIONS_CHECK),
+    ):
+        result = job(spark, awkward_dir, feed_dir=str(tmp_path / "landed"))
+        [scan] = scans_of(plan_of(result), "landed")
+        assert re.search(r"PartitionFilters: \[[^]]*event_day#\d+ <= 2024-02-09", scan)
+        assert_matches_sql(result, awkward_dir, sql)
+
+
 def test_all_missing_field_checks_share_one_scan_and_one_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(quality.missing_dimensions_check(spark, sample_dir))
     assert len(scans_of(plan, "slot_actions")) == len(scans_of(plan, "live_bets")) == 1

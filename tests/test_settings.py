@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitboss.functions.clock import HOUR, MINUTE
+from pitboss.rulebook import RTP_SPIKE, VOLUME_DROP, rules_table
 from pitboss.settings import (
     InactivityRule,
     Minimums,
@@ -15,6 +16,7 @@ from pitboss.settings import (
     VolumeRule,
     load_settings,
 )
+from tests.support.compare import rows_of
 
 
 def settings_from(tmp_path, text: str) -> Settings:
@@ -71,3 +73,12 @@ def test_mistakes_in_a_file_are_rejected(tmp_path, text, complaint):
 def test_rules_that_cannot_be_evaluated_are_rejected(rule, values):
     with pytest.raises(ValueError):
         rule(**values)
+
+
+def test_a_site_can_reword_a_rule(spark, tmp_path):
+    settings = settings_from(tmp_path, "[rtp.wording]\nseverity = 'low'\nsummary = 'Check {game_id}'")
+    rules = rules_table(spark, settings).where("rule_id <= 2").orderBy("rule_id")
+    assert rows_of(rules, "severity", "summary_template", "description_template") == [
+        (VOLUME_DROP.severity, VOLUME_DROP.summary, VOLUME_DROP.description),
+        ("low", "Check {game_id}", RTP_SPIKE.description),
+    ]

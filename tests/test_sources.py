@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pitboss.functions.clock import Span
 from pitboss.session import scratch_dir, shared_dir
 from pitboss.sources import table as table_module
 from pitboss.sources.dataset import Dataset
@@ -42,6 +43,16 @@ def test_a_partitioned_input_has_only_its_declared_columns(spark, tmp_path):
     assert Dataset(spark, str(tmp_path))["live_bets"].columns == stored.column_names
 
 
+def test_a_span_of_a_feed_that_is_partitioned_by_day_opens_no_other_day(spark, tmp_path):
+    wanted, later = (tmp_path / "live_bets.parquet" / f"event_day=2024-02-{day}" for day in ("09", "10"))
+    for folder in (wanted, later):
+        folder.mkdir(parents=True)
+    pq.write_table(arrow_table("live_bets", [bet(at("09:59")), bet(at("23:59"))]), wanted / "part.parquet")
+    (later / "part.parquet").write_text("Made up for the test: opening this file would fail.")
+    feed = Dataset(spark, str(tmp_path)).feed("live", span=Span(at("10:00"), at("00:00", day=10)))
+    assert rows_of(feed, "created_at") == [(at("23:59"),)]
+
+
 def session_on(master: str, conf: dict[str, str]) -> SimpleNamespace:
     """A stand-in for a session, since a test cannot start one on a cluster."""
     folders = [None]
