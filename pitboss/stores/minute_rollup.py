@@ -13,6 +13,9 @@ from pitboss.sources.table import Table
 
 RETENTION = 8 * DAY
 
+# A stream that loads every minute compacts the running day every four hours.
+FRAGMENTED_AT_LOADS = 240
+
 
 class MinuteRollup:
     """A table of mergeable cells, partitioned by day.
@@ -44,7 +47,7 @@ class MinuteRollup:
         """The distinct ``bets`` of every key."""
         return rollups.with_bet_count(self.merged_cells()).select(*rollups.CELL_KEY, "bets")
 
-    def fragmented_days(self, loads: int) -> list[str]:
+    def fragmented_days(self, loads: int = FRAGMENTED_AT_LOADS) -> list[str]:
         """The days that at least so many loads have written to."""
         return [day for day, count in self.table.current().partitions.items() if count >= loads]
 

@@ -23,8 +23,6 @@ from pitboss.streaming.closing import MissingFieldsJob
 from pitboss.streaming.detectors import Detectors
 from pitboss.streaming.job import FeedJob
 
-_COMPACT_AT_LOADS = 240
-
 
 class MonitorService(FeedJob):
     """Streams both feeds into its tables, and runs the built-in rules at every tick after ``since``.
@@ -84,7 +82,7 @@ class MonitorService(FeedJob):
 
     def _tidy(self, done: datetime, moment: datetime) -> None:
         """Keep the stored tables bounded: compact the rollup as it fragments, and expire rows once a day."""
-        self.rollup.compact(self.rollup.fragmented_days(_COMPACT_AT_LOADS))
+        self.rollup.compact(self.rollup.fragmented_days())
         if step_at(done, DAY) < step_at(moment, DAY):
             self.rollup.expire(moment, max(RETENTION, (self._settings.inactivity.history_days + 1) * DAY))
             first_needed = str((rtp.extent_at(moment, self._settings.rtp).start - DAY).date())
