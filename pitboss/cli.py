@@ -21,7 +21,7 @@ from pitboss.plans.defaults import SETTINGS
 from pitboss.session import build_session
 from pitboss.settings import Settings, load_settings, parse_duration
 from pitboss.sources.dataset import Dataset
-from pitboss.sources.file_streams import FileStreams
+from pitboss.sources.file_streams import table_streams
 from pitboss.sources.inbox import Inbox
 from pitboss.sources.table import Table
 from pitboss.streaming.service import MonitorService
@@ -56,8 +56,9 @@ def serve(
     """
     stop = threading.Event()
     signal.signal(signal.SIGTERM, lambda *_: stop.set())
-    files = FileStreams(spark, data_dir) if inbox_dir is None else Inbox(spark, inbox_dir)
-    MonitorService(Dataset(spark, data_dir), out_dir, settings, since=now()).serve(files, stop)
+    data = Dataset(spark, data_dir)
+    service = MonitorService(data, out_dir, settings, since=now())
+    service.serve(table_streams(data, service.tables) if inbox_dir is None else Inbox(spark, inbox_dir), stop)
 
 
 def read_table(spark: SparkSession, *, table_dir: str) -> DataFrame:

@@ -58,13 +58,16 @@ class Dataset:
         self.path = str(path)
         self._folder = Folder(spark, path)
 
+    def path_of(self, name: str) -> str:
+        """The table's file or folder."""
+        return self._folder.path(TABLE_ENTRY.format(name))
+
     def check(self, name: str) -> None:
         """Raise ``SchemaError`` if a column of the table is missing or mistyped.
 
         A declared schema alone would turn a missing column into nulls, and so into false alerts.
         """
-        entry = TABLE_ENTRY.format(name)
-        path, modified = self._folder.path(entry), self._folder.modified(entry)
+        path, modified = self.path_of(name), self._folder.modified(TABLE_ENTRY.format(name))
         if _checked.get(path) != modified:
             check_columns(name, self.spark.read.parquet(path).schema, SCHEMAS[name])
             _checked[path] = modified
@@ -75,7 +78,7 @@ class Dataset:
 
     def _read(self, name: str, span: Span) -> DataFrame:
         self.check(name)
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._folder.path(TABLE_ENTRY.format(name)))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
         if EVENT_DAY in rows.columns:
             rows = rows.where(span.touches_day(EVENT_DAY))
         if rows.columns != SCHEMAS[name].names:

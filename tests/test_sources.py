@@ -15,6 +15,7 @@ from pitboss.functions.clock import Span
 from pitboss.session import scratch_dir, shared_dir
 from pitboss.sources import table as table_module
 from pitboss.sources.dataset import Dataset
+from pitboss.sources.file_streams import table_streams
 from pitboss.sources.schemas import SchemaError
 from pitboss.sources.table import Table, WriteConflict
 from tests.support.compare import rows_of
@@ -53,6 +54,14 @@ def test_a_span_of_a_feed_that_is_partitioned_by_day_opens_no_other_day(spark, t
     assert rows_of(feed, "created_at") == [(at("23:59"),)]
 
 
+def test_a_table_partitioned_by_a_declared_column_is_not_streamed_without_it(spark, tmp_path):
+    pq.write_to_dataset(arrow_table("live_bets", [bet(at("10:00"))]), tmp_path / "live_bets.parquet", ["game_id"])
+    data = Dataset(spark, str(tmp_path))
+    assert rows_of(data.feed("live"), "game_id") == [("reels",)]
+    with pytest.raises(SchemaError, match="the files of live_bets: game_id is missing"):
+        table_streams(data, ["live_bets"])
+
+
 def session_on(master: str, conf: dict[str, str]) -> SimpleNamespace:
     """A stand-in for a session, since a test cannot start one on a cluster."""
     folders = [None]
