@@ -10,7 +10,8 @@ than by its traffic.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -33,17 +34,21 @@ def sliding_totals(rows: DataFrame, keys: Sequence[str], *shares: Share) -> Data
     """
     totals = list(dict.fromkeys(name for share in shares for name in share.amounts))
 
-    def change(step: str, sign: str, amounts: Mapping[str, str]) -> str:
-        values = ", ".join(f"{sign}({amounts.get(name, 0)}) AS {name}" for name in totals)
-        return f"struct(bigint({step}) AS first_step, {values})"
+    def per_change(name: str, values: Iterable[tuple[str, str]]) -> str:
+        """SQL for a column, from its value on entering and on leaving for each share."""
+        branches = (f"WHEN {number} THEN {value}" for number, value in enumerate(chain.from_iterable(values)))
+        return f"CASE change {' '.join(branches)} END AS {name}"
 
-    changes = []
-    for first, last, amounts in shares:
-        changes += [change(first, "", amounts), change(f"greatest({first}, ({last}) + 1)", "-", amounts)]
+    steps = [(f"bigint({first})", f"greatest({first}, ({last}) + 1)") for first, last, _ in shares]
+    changes = [per_change("first_step", steps)]
+    for name in totals:
+        amounts = (share.amounts.get(name, "0") for share in shares)
+        changes.append(per_change(name, ((amount, f"-({amount})") for amount in amounts)))
     in_order = Window.partitionBy(*keys).orderBy("first_step")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        rows.selectExpr(*keys, f"inline(array({', '.join(changes)}))")
+        rows.withColumn("change", F.expr(f"explode(sequence(0, {2 * len(shares) - 1}))"))
+        .selectExpr(*keys, *changes)
         .select(
             *keys,
             "first_step",

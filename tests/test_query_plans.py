@@ -104,6 +104,13 @@ def test_a_players_steps_are_shuffled_before_they_are_repeated_for_each_window(s
     assert by_player and not any("window_label" in line for line in by_player)
 
 
+@pytest.mark.parametrize("job", [rtp.rtp_gate_coverage, rtp.backtest_rtp_spike], ids=lambda job: job.__name__)
+def test_history_reads_the_play_once_whichever_measures_a_job_needs(spark, awkward_dir, plan_of, job):
+    with configured(spark, "spark.sql.adaptive.enabled", "false"):
+        plan = plan_of(job(spark, awkward_dir))
+    assert len(scans_of(plan, "live_bets")) == len(scans_of(plan, "slot_ggr")) == 1
+
+
 def test_a_rollup_with_one_load_per_day_is_read_without_a_shuffle(spark, awkward_dir, plan_of):
     assert "Exchange" not in plan_of(rollups.minute_rollup_build(spark, awkward_dir))
 
