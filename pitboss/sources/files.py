@@ -27,6 +27,10 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """Like ``path``, but naming the file system even where that is the default one."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
 
@@ -64,10 +68,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file; it is an error if it exists."""
         stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
