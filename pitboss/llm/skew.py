@@ -1,0 +1,52 @@
+"""Joins and totals for keys of which one may hold a large share of all rows.
+
+The rows of a key are dealt to as many salts as there are shuffle partitions. Only one row per salt ever meets in
+one task. Keys must not be null, and the rows are read twice, so they should be stored or cheap to compute.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' columns has, in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, str]:
+    salts, salt = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), unused_name(rows, "salt")
+    return rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")), salt
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: tuple[Callable, Column | str]
+) -> DataFrame:
+    """Give every row totals of its group. Each is ``F.sum``, ``F.min`` or ``F.max``, and what to apply it to."""
+    salted, salt = _salted(rows, spread_by)
+    parts = salted.groupBy(*keys, salt).agg(*(combine(value).alias(name) for name, (combine, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    whole = parts.withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
+    return salted.join(whole, [*keys, salt]).drop(salt)
+
+
+def with_group_rank(rows: DataFrame, key: str, order_by: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0, in an order that depends only on the ``order_by`` columns."""
+    salted, salt = _salted(rows, order_by)
+    size = F.count("*")
+    starts = salted.groupBy(key, salt).agg((F.sum(size).over(Window.partitionBy(key).orderBy(salt)) - size).alias(name))
+    place = F.row_number().over(Window.partitionBy(key, salt).orderBy(*order_by)) - 1
+    return salted.join(starts, [key, salt]).withColumn(name, F.col(name) + place).drop(salt)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Left join the rows to a table that has at most one row per key."""
+    salted, salt = _salted(rows, spread_by)
+    wanted = salted.select(key, salt).distinct().join(table, key)
+    return salted.join(wanted, [key, salt], "left").drop(salt)
