@@ -122,8 +122,12 @@ def episodes(runs: DataFrame) -> DataFrame:
 
 
 def flapping(runs: DataFrame, within: timedelta) -> DataFrame:
-    """The series that fired again at most ``within`` after an alert of theirs had ended, and how often."""
-    pause = seconds_between(F.lag("ended_at").over(Window.partitionBy(*SERIES_KEY).orderBy("started_at")), "fired_at")
+    """The series that fired again at most ``within`` after an alert of theirs had resolved, and how often.
+
+    An alert that a failed evaluation cut short has not resolved.
+    """
+    resolved_at = F.expr("if(ended_by_error, NULL, ended_at)")
+    pause = seconds_between(F.lag(resolved_at).over(Window.partitionBy(*SERIES_KEY).orderBy("started_at")), "fired_at")
     return (
         runs.where("fired_at IS NOT NULL")
         .withColumn("pause_s", pause)

@@ -58,11 +58,17 @@ def _series() -> Column:
 
 
 def series_labels(samples: DataFrame) -> DataFrame:
-    """Each ``series`` with its ``labels`` as a struct.
+    """Each ``rule_id`` and ``series`` with its ``labels`` as a struct.
 
     Joining them in at the end keeps the labels out of the shuffles that every sample goes through.
     """
-    return samples.select(*LABELS).distinct().groupBy(_series()).agg(F.max(F.struct(*LABELS)).alias("labels"))
+    distinct = samples.select("rule_id", *LABELS).distinct()
+    return distinct.groupBy("rule_id", _series()).agg(F.max(F.struct(*LABELS)).alias("labels"))
+
+
+def with_labels(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """Add the ``labels`` of each row's series. Another rule's labels may spell the same text, so the rule counts too."""
+    return rows.join(series_labels(samples), list(SERIES_KEY))
 
 
 def last_values(samples: DataFrame) -> DataFrame:

@@ -179,8 +179,8 @@ FROM nodes JOIN members USING (node) WINDOW whole AS (PARTITION BY incident)
 
 ALERT_FLAPPING = f"""{_RUNS},
 pauses AS (
-    SELECT *, epoch(fired_at - lag(ended_at) OVER (PARTITION BY rule_id, series ORDER BY fired_at)) AS pause_s
-    FROM runs WHERE fired_at IS NOT NULL
+    SELECT *, if(lag(ended_by_error) OVER in_order, NULL, epoch(fired_at - lag(ended_at) OVER in_order)) AS pause_s
+    FROM runs WHERE fired_at IS NOT NULL WINDOW in_order AS (PARTITION BY rule_id, series ORDER BY fired_at)
 )
 SELECT rule_id, series, count(*) AS times_fired, count(*) FILTER (pause_s <= 1800) AS times_refired,
        min(pause_s) AS shortest_pause_s

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboss.operators import alert_runs
-from pitboss.operators.evaluations import SERIES_KEY, series_labels
+from pitboss.operators.evaluations import SERIES_KEY, with_labels
 from pitboss.operators.messages import digests
 from pitboss.session import run_together
 from pitboss.sources.schemas import LABELS
@@ -68,8 +68,8 @@ class AlertTracker:
         carried = still_open.rows() if still_open.folders else None
         runs = alert_runs.continued_runs(carried, self._rules, _unseen(_with_last_seen(ticks, seen)), samples)
         if self._notify:
-            labels = samples if carried is None else carried.select("labels.*").unionByName(samples.select(*LABELS))
-            runs = runs.join(series_labels(labels), "series")
+            labels = samples.select("rule_id", *LABELS)
+            runs = with_labels(runs, labels if carried is None else labels.union(carried.select("rule_id", "labels.*")))
         phased = _with_last_seen(runs, seen).withColumn("phase", F.expr("if(ended_at IS NULL, 'open', 'ended')"))
         return self.runs.write(phased, replacing=still_open, batch_id=batch_id).last_load().rows()
 
