@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitboss.functions.clock import MINUTE, Span, complete_window, step_of, step_start, truncate, utc_day
 from pitboss.functions.ratios import rounded_ratio
 from pitboss.operators import schedule
-from pitboss.operators.dimensions import listed_keys, mark_listed
+from pitboss.operators.dimensions import listed_keys, mark_listed, mark_test_casinos
 from pitboss.operators.frames import worst_first
 from pitboss.operators.sliding import with_run
 from pitboss.operators.versions import BET_KEY, latest_version
@@ -212,12 +212,18 @@ def bursts(records: DataFrame, checks: Sequence[Check], rule: QualityRule) -> Da
     )
 
 
-def repairs(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Per day, feed and field: the bets that had a flagged version, and those whose latest one is sound."""
-    rows, flags = _flagged(records, checks)
-    ever_flagged = (F.expr(f"bool_or({flag}) AS {flag}") for flag in flags)
+def repairs(feed: DataFrame, casinos: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Per day, feed and field: the bets that had a flagged version, and those whose current one is sound.
+
+    Versions at test casinos are not flagged, but one of them may well be the repair.
+    """
+    rows, flags = _flagged(mark_test_casinos(feed, casinos), checks)
+    ever_flagged = (F.expr(f"bool_or({flag} AND NOT is_test) AS {flag}") for flag in flags)
     still_flagged = (F.expr(f"max_by({flag}, row_version) AS still_{flag}") for flag in flags)
-    tallies = (F.expr(f"struct(count_if({flag}) AS ever, count_if(still_{flag}) AS still) AS {flag}") for flag in flags)
+    tallies = (
+        F.expr(f"struct(count_if({flag}) AS ever, count_if({flag} AND still_{flag}) AS still) AS {flag}")
+        for flag in flags
+    )
     return (
         rows.groupBy(*BET_KEY)
         .agg(utc_day(F.min("created_at")).alias("event_day"), *ever_flagged, *still_flagged)

@@ -136,7 +136,7 @@ def missing_field_repairs(spark: SparkSession, data_dir: str, *, settings: Setti
     One row per day, feed and check that flagged any bet.
     """
     data = Inputs(spark, data_dir)
-    return quality.repairs(data.records(), quality.built_in_checks(settings.quality.checks, data))
+    return quality.repairs(data.feed(), data["casinos"], quality.built_in_checks(settings.quality.checks, data))
 
 
 def bad_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ examined AS (
         {{'field': 'player (wlUserId)', 'seen': NULL, 'bad': wl_user_id = ''}},
         {{'field': 'EUR conversion', 'seen': NULL, 'bad': bet_size > 0 AND converted_bet = 0}}
     ] AS checks
-    FROM checked_rows
+    FROM feed
 ),
-findings AS (SELECT * EXCLUDE (checks), unnest(checks, recursive := true) FROM examined),
+all_findings AS (SELECT * EXCLUDE (checks), unnest(checks, recursive := true) FROM examined),
+findings AS (FROM all_findings WHERE wl_id NOT IN (FROM test_casinos)),
 per_minute AS (
     SELECT minute_start, feed_type, field, count(*) AS records, count(*) FILTER (bad) AS flagged
     FROM findings GROUP BY ALL
@@ -72,7 +73,7 @@ MISSING_FIELD_REPAIRS = f"""{FINDINGS},
 per_bet AS (
     SELECT feed_type, field, mongo_id, min(created_at)::DATE AS event_day,
            max(row_version) > max(row_version) FILTER (bad) AS repaired
-    FROM findings GROUP BY ALL HAVING bool_or(bad)
+    FROM all_findings GROUP BY ALL HAVING bool_or(bad AND wl_id NOT IN (FROM test_casinos))
 )
 SELECT event_day, feed_type, field, count(*) AS flagged_bets, count(*) FILTER (repaired) AS repaired_bets
 FROM per_bet GROUP BY ALL
