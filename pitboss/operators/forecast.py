@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitboss.functions.clock import HOUR, Span, step_at, step_of, step_start
 from pitboss.operators.bets import count_bets
+from pitboss.operators.sliding import each_step
 from pitboss.operators.volume import SERIES_KEY
 from pitboss.session import materialize
 
@@ -33,7 +34,6 @@ class ForecastModel:
     a lone burst distorts neither season nor level, while a lasting rise is followed from its second hour.
     """
 
-    training_days: int = 28
     level_bets: tuple[int, ...] = (10, 30, 100, 300, 1_000, 3_000)
     prior_bets: int = 2_400
     burst_factor: int = 3
@@ -41,16 +41,15 @@ class ForecastModel:
 
 
 def forecast_hours(traffic: DataFrame, train_until: datetime, hours: int, model: ForecastModel) -> DataFrame:
-    """Train on the hours before ``train_until`` and forecast each of the next ``hours`` one hour ahead.
+    """Train on all hours before ``train_until`` and forecast each of the next ``hours`` one hour ahead.
 
     Each forecast comes with the ``actual_bets`` and with the flat ``baseline_bets`` that it should beat.
     """
     cut = step_at(train_until, HOUR)
     counted = traffic.where(Span(end=train_until + hours * HOUR).contains("created_at"))
     counts = count_bets(counted, F.col("feed").alias("game_type"), "game_id", step_of("created_at", HOUR).alias("step"))
-    first = (cut // _HOURS_PER_DAY - model.training_days) * _HOURS_PER_DAY
-    series = materialize(_without_bursts(_every_hour(counts, first - _HOURS_PER_DAY, cut, cut + hours), model))
-    whole_days = series.where(F.col("step").between(first, cut // _HOURS_PER_DAY * _HOURS_PER_DAY - 1))
+    series = materialize(_without_bursts(_every_hour(counts, cut, cut + hours), model))
+    whole_days = series.where(F.col("step") < cut // _HOURS_PER_DAY * _HOURS_PER_DAY)
     candidates = _candidates(series.join(_seasons(whole_days, model), [*SERIES_KEY, "hour_of_day"]), model)
     return (
         _best_candidate(candidates, cut, model)
@@ -65,15 +64,19 @@ def forecast_hours(traffic: DataFrame, train_until: datetime, hours: int, model:
     )
 
 
-def _every_hour(counts: DataFrame, first: int, cut: int, end: int) -> DataFrame:
-    """The counts of the games played before the cut, with a row for every hour of the range."""
-    recent = f"collect_list(if(step >= {first}, struct(step, bets), NULL))"
+def _every_hour(counts: DataFrame, cut: int, end: int) -> DataFrame:
+    """The counts of the games played before the cut, with a row for every hour from two days before their first."""
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("step")
+    first = F.coalesce(F.lag("step").over(in_order) + 1, F.col("step") - 2 * _HOURS_PER_DAY)
+    last = F.when(F.lead("step").over(in_order).isNull(), end - 1).otherwise(F.col("step"))
     return (
-        counts.groupBy(*SERIES_KEY)
-        .agg(F.min("step").alias("first_played"), F.expr(f"map_from_entries({recent}) AS played"))
+        counts.withColumns({"first_played": F.min("step").over(in_order), "first_step": first, "last_step": last})
         .where(F.col("first_played") < cut)
-        .selectExpr(*SERIES_KEY, "played", f"explode(sequence({first}L, {end - 1}L)) AS step")
-        .selectExpr(*SERIES_KEY, "step", f"pmod(step, {_HOURS_PER_DAY}) AS hour_of_day", "nvl(played[step], 0) AS bets")
+        .withColumnRenamed("step", "played")
+        .transform(each_step)
+        .selectExpr(
+            *SERIES_KEY, "step", f"pmod(step, {_HOURS_PER_DAY}) AS hour_of_day", "if(step = played, bets, 0) AS bets"
+        )
     )
 
 
