@@ -29,6 +29,7 @@ class Wording:
     """What a site wants a rule's alerts to say. Whatever is left out keeps its built-in value.
 
     ``summary`` and ``description`` may name labels in braces, and the value as ``{value_4f}`` or ``{value_si}``.
+    ``{target_pct}`` is the planned return to player.
     """
 
     severity: str | None = None
@@ -175,7 +176,7 @@ class QualityRule:
 class Routing:
     """Whom the built-in rules notify, and the links in their messages."""
 
-    receiver: str = "bi-alerts"
+    receiver: str = "on-call"
     team: str = "bi"
     rule_url: str | None = None
     silence_url: str | None = None
