@@ -21,10 +21,9 @@ from pitboss.plans.defaults import SETTINGS
 from pitboss.session import build_session
 from pitboss.settings import Settings, load_settings, parse_duration
 from pitboss.sources.dataset import Dataset
-from pitboss.sources.file_streams import table_streams
-from pitboss.sources.inbox import Inbox
-from pitboss.sources.table import Table
+from pitboss.sources.outputs import Batches, Editions
 from pitboss.streaming.service import MonitorService
+from pitboss.streaming.stored import arriving_files
 
 _JOB_MODULES = (monitor, volume, rtp, games, quality, rollups, feeds, reconcile, alerts, streams)
 
@@ -40,7 +39,9 @@ _OPTION_BY_TYPE: dict[Any, dict[str, Any]] = {
     int: {"type": int, "metavar": "N"},
     float: {"type": float, "metavar": "X"},
     Sequence[int]: {"type": int, "nargs": "+", "metavar": "N"},
+    bool: {"action": argparse.BooleanOptionalAction},
     datetime: _INSTANT,
+    Sequence[datetime]: {**_INSTANT, "nargs": "+"},
     datetime | None: _INSTANT,
     timedelta: {"type": parse_duration, "metavar": "DURATION"},
     Settings: {"type": partial(load_settings, base=SETTINGS), "metavar": "TOML_FILE"},
@@ -58,17 +59,23 @@ def serve(
     signal.signal(signal.SIGTERM, lambda *_: stop.set())
     data = Dataset(spark, data_dir)
     service = MonitorService(data, out_dir, settings, since=now())
-    service.serve(table_streams(data, service.tables) if inbox_dir is None else Inbox(spark, inbox_dir), stop)
+    service.serve(arriving_files(service, data, inbox_dir), stop)
 
 
 def read_table(spark: SparkSession, *, table_dir: str) -> DataFrame:
     """The current rows of a table that a job has stored."""
-    return Table(spark, table_dir).read()
+    batches = Batches(spark, table_dir)
+    return (batches if batches.has() else Editions.found_at(spark, table_dir)).read()
+
+
+def current_folders(spark: SparkSession, *, table_dir: str) -> None:
+    """List the Parquet folders that hold exactly the current rows of a stored table, for any reader to open."""
+    print(*Editions.found_at(spark, table_dir).paths() or [table_dir], sep="\n")
 
 
 def unused_folders(spark: SparkSession, *, table_dir: str) -> None:
     """List the folders of a stored table that hold no current rows and can be deleted while it is idle."""
-    for folder in Table(spark, table_dir).unused_folders():
+    for folder in Editions.found_at(spark, table_dir).superseded():
         print(folder)
 
 
@@ -87,7 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitboss", description="Monitoring of betting feeds on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
     subcommands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for command in (*jobs(), serve, read_table, unused_folders):
+    for command in (*jobs(), serve, read_table, current_folders, unused_folders):
         description = inspect.getdoc(command).replace("``", "")
         options = subcommands.add_parser(command.__name__, help=description.splitlines()[0], description=description)
         options.set_defaults(command=command)
@@ -103,6 +110,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., Any]) -
         option = dict(_OPTION_BY_TYPE[types[name]])
         if types[name] is datetime:
             option.update(default=now(), help="in UTC unless it names a zone; by default the current time")
+        elif types[name] is bool:
+            option.update(default=True, help="on by default")
         else:
             option.update(default=argparse.SUPPRESS, required=parameter.default is parameter.empty)
         parser.add_argument(f"--{name.replace('_', '-')}", **option)

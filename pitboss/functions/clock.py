@@ -21,7 +21,6 @@ QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 
 
 def now() -> datetime:
@@ -89,6 +88,11 @@ def step_of(timestamp: Column | str, grain: timedelta) -> Column:
     return F.floor(F.unix_seconds(timestamp) / (grain // SECOND))
 
 
+def step_from(timestamp: str, grain: timedelta) -> Column:
+    """The first step that begins at or after each timestamp."""
+    return step_of(F.col(timestamp) - F.lit(MICROSECOND), grain) + 1
+
+
 def step_start(step: Column, grain: timedelta) -> Column:
     """The instant at which each step begins."""
     return F.timestamp_seconds(step * (grain // SECOND))

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from pitboss.functions.clock import (
     HOUR,
-    MICROSECOND,
     MINUTE,
     SECOND,
     instant,
     minutes_between,
     seconds_between,
     step_at,
-    step_of,
+    step_from,
     step_start,
     truncate,
     utc_day,
@@ -37,7 +36,7 @@ def rollup_lag(cells: DataFrame, as_of: datetime) -> DataFrame:
 
 def rollup_lag_history(bets: DataFrame, every: timedelta, until: datetime) -> DataFrame:
     """What ``rollup_lag`` showed at each tick through ``until``, also at those when nothing new had come."""
-    first_tick = step_of(F.col("synced_at") - F.lit(MICROSECOND), every) + 1
+    first_tick = step_from("synced_at", every)
     in_order = Window.partitionBy("feed").orderBy("first_step")
     stretches = (
         bets.groupBy("feed", first_tick.alias("first_step"))

@@ -11,12 +11,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import DAY, MINUTE, instant, minutes_between, step_of, step_start, truncate, utc_day
+from pitboss.functions.clock import (
+    DAY,
+    MINUTE,
+    SECOND,
+    add_seconds,
+    instant,
+    minutes_between,
+    step_of,
+    step_start,
+    truncate,
+    utc_day,
+)
 from pitboss.operators.dimensions import exclude_games, in_catalog
-from pitboss.operators.inactivity import covered_days, expected_bets
+from pitboss.operators.inactivity import expected_bets
 from pitboss.operators.lifecycle import active_days, lifecycle_stage
-from pitboss.operators.rollups import count_cells
-from pitboss.operators.sliding import Share, each_step, sliding_totals
+from pitboss.operators.rollups import count_as_known
+from pitboss.operators.sliding import Share, each_step, sliding_totals, with_chain_start
 from pitboss.operators.versions import BET_KEY
 from pitboss.settings import InactivityRule
 
@@ -37,19 +48,30 @@ def exact_slice_counts(traffic: DataFrame, rule: InactivityRule) -> DataFrame:
         .distinct()
         .withColumn("next_slice", F.lead("slice").over(bet))
         .groupBy("game_id", "feed", "slice", "next_slice")
-        .agg(F.count("*").alias("bets"))
+        .agg(F.count("*").alias("bets"), F.col("slice").alias("known_from"))
     )
 
 
 def rollup_slice_counts(cells: DataFrame, rule: InactivityRule) -> DataFrame:
-    """The same from the minute rollup, where a bet counts in every slice that has a version of it."""
-    counts = count_cells(cells, "game_id", "feed", _slice_of("minute_start", rule))
+    """The same from cells with a ``known_from`` tick. A bet counts in every slice that has a version of it."""
+    counts = count_as_known(cells, "game_id", "feed", _slice_of("minute_start", rule))
     return counts.withColumn("next_slice", F.lit(None).cast("long"))
 
 
+def coverage(bets: DataFrame, rule: InactivityRule) -> DataFrame:
+    """One row with the moments from which the rule has 1, 2 and more whole days of history.
+
+    Takes bets with their ``minute_start``. If they have an ``arrived_by``, none is history before that.
+    """
+    arrival = "arrived_by" if "arrived_by" in bets.columns else "minute_start"
+    ages = {f"days_{days}": days * DAY + rule.window + rule.lag for days in range(1, rule.history_days + 1)}
+    moments = {name: F.greatest(add_seconds("minute_start", F.lit(age // SECOND)), arrival) for name, age in ages.items()}
+    return bets.agg(*(F.min(moment).alias(name) for name, moment in moments.items()))
+
+
 def silent_ticks(
     slices: DataFrame,
-    first_minute: Column,
+    covered_from: DataFrame,
     games: DataFrame,
     daily: DataFrame,
     rule: InactivityRule,
@@ -58,20 +80,23 @@ def silent_ticks(
 ) -> DataFrame:
     """What the rule returns at each tick (``eval_ts``) from step ``first`` through ``last``.
 
-    ``first_minute`` is when history begins. A game's active days after a tick's date are not yet known.
+    ``covered_from`` is the row of ``coverage``. A game's active days after a tick's date are not yet known.
     """
-    ticks = each_step(_activity(exclude_games(slices, rule.excluded_games), rule), last=last)
     tick_time = step_start(F.col("step"), rule.every)
-    ticks = ticks.withColumns(
-        {
-            "eval_ts": tick_time,
-            "today": utc_day(tick_time),
-            "covered_days": covered_days(first_minute, tick_time - F.lit(rule.lag + rule.window), rule),
-        }
+    silent = (
+        each_step(_silences(exclude_games(slices, rule.excluded_games), rule), first, last)
+        .withColumns(
+            {"eval_ts": tick_time, "today": utc_day(tick_time), "moments": covered_from.select(F.array("*")).scalar()}
+        )
+        .withColumn("covered_days", sum(F.expr(f"int(moments[{day}] <= eval_ts)") for day in range(rule.history_days)))
+        .withColumn("earlier", F.expr("slice(earlier, 1, covered_days)"))
+        .withColumns(
+            {
+                "busy_days": F.expr(f"size(filter(earlier, bets -> bets >= {rule.busy_bets}))"),
+                "history_bets": F.expr("aggregate(earlier, 0L, (total, bets) -> total + bets)"),
+            }
+        )
     )
-    silent = _with_window_profile(ticks, rule).where("window_bets = 0")
-    if first is not None:
-        silent = silent.where(F.col("step") >= first)
     return (
         _with_lifecycle(silent, in_catalog(active_days(daily), games), rule)
         .select("game_id", "game_type", "lifecycle", "eval_ts", expected_bets(rule).alias("expected_bets"))
@@ -79,35 +104,24 @@ def silent_ticks(
     )
 
 
-def _activity(slices: DataFrame, rule: InactivityRule) -> DataFrame:
-    """Stretches of ticks with a game's bets in the window and in the day before it, if there are any."""
+def _silences(slices: DataFrame, rule: InactivityRule) -> DataFrame:
+    """Stretches of ticks at which a game has no bets in the window but had ``day_bets`` in the day before.
+
+    ``earlier`` holds its bets in the same window on each day of history.
+    """
     window, day = rule.window // rule.every, DAY // rule.every
-    in_window = Share("slice + 1", f"least(slice + {window}, next_slice)", {"window_bets": "bets"})
-    in_day_before = Share(
-        f"slice + {window + 1}",
-        f"least(slice + {day}, next_slice) + {window}",
-        {"day_bets": "bets", "live_bets": "if(feed = 'live', bets, 0)"},
-    )
-    return (
-        sliding_totals(slices, ["game_id"], in_window, in_day_before)
-        .where("window_bets > 0 OR day_bets > 0")
-        .withColumn("game_type", F.expr("if(live_bets > 0, 'live', 'slot')"))
-    )
 
+    def share(length: int, delay: int, **amounts: str) -> Share:
+        last = f"least(slice + {length}, next_slice) + {delay}"
+        return Share(f"greatest(slice + {delay + 1}, known_from)", last, amounts)
 
-def _with_window_profile(ticks: DataFrame, rule: InactivityRule) -> DataFrame:
-    """Add ``busy_days`` and ``history_bets`` from the same tick on each covered day before."""
-    game = Window.partitionBy("game_id").orderBy("step")
-    earlier = []
-    for days_ago in range(1, rule.history_days + 1):
-        back = -days_ago * (DAY // rule.every)
-        bets = F.coalesce(F.max("window_bets").over(game.rangeBetween(back, back)), F.lit(0))
-        earlier.append(F.when(F.col("covered_days") >= days_ago, bets).otherwise(0))
-    return ticks.withColumn("earlier", F.array(*earlier)).withColumns(
-        {
-            "busy_days": F.expr(f"size(filter(earlier, bets -> bets >= {rule.busy_bets}))"),
-            "history_bets": F.expr("aggregate(earlier, 0L, (total, bets) -> total + bets)"),
-        }
+    windows = [f"bets_{days_ago}" for days_ago in range(rule.history_days + 1)]
+    shares = (share(window, days_ago * day, **{total: "bets"}) for days_ago, total in enumerate(windows))
+    day_before = share(day, window, day_bets="bets", live_bets="if(feed = 'live', bets, 0)")
+    return (
+        sliding_totals(slices, ["game_id"], day_before, *shares)
+        .where(f"{windows[0]} = 0 AND day_bets > 0")
+        .withColumns({"game_type": F.expr("if(live_bets > 0, 'live', 'slot')"), "earlier": F.array(*windows[1:])})
     )
 
 
@@ -126,8 +140,7 @@ def _with_lifecycle(ticks: DataFrame, days: DataFrame, rule: InactivityRule) ->
 def busy_spells(traffic: DataFrame, shortest_silence: timedelta) -> DataFrame:
     """Each game's spells of play, from ``busy_from`` to ``silent_from``. Shorter pauses do not end a spell.
 
-    Works on a stream too. Times are cut to the minute first, so that each task passes on one row per game and
-    minute however busy the game is.
+    Times are cut to the minute first, so that each task passes on one row per game and minute however busy it is.
     """
     spell = F.session_window("minute", f"{shortest_silence // MINUTE} minutes")
     return (
@@ -138,6 +151,15 @@ def busy_spells(traffic: DataFrame, shortest_silence: timedelta) -> DataFrame:
     )
 
 
+def merge_spells(spells: DataFrame, shortest_silence: timedelta) -> DataFrame:
+    """Join those of a game's spells that overlap or have a shorter pause between them."""
+    reach = F.col("silent_from") + F.lit(shortest_silence - MINUTE)
+    longest = spells.groupBy("game_id", "busy_from").agg(F.max("silent_from").alias("silent_from"))
+    chained = with_chain_start(longest.withColumn("reach", reach), ["game_id"], "busy_from", "reach")
+    merged = chained.groupBy("game_id", F.col("chain_start").alias("busy_from"))
+    return merged.agg(F.max("silent_from").alias("silent_from"))
+
+
 def with_resumption(spells: DataFrame) -> DataFrame:
     """Add when play ``resumed_at`` after each spell; null after a game's last."""
     return spells.withColumn("resumed_at", F.lead("busy_from").over(Window.partitionBy("game_id").orderBy("busy_from")))

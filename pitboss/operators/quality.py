@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import MINUTE, Span, complete_window, step_of, step_start, truncate, utc_day
-from pitboss.functions.ratios import rounded_ratio
+from pitboss.functions.ratios import MONEY_TOTAL, money_sum, rounded_ratio
 from pitboss.operators import schedule
 from pitboss.operators.dimensions import listed_keys, mark_listed, mark_test_casinos
 from pitboss.operators.frames import worst_first
@@ -130,10 +130,14 @@ def _by_field(flags: Mapping[str, Check], value: str) -> Column:
 
 
 def count_flags(records: DataFrame, checks: Sequence[Check], *by: str) -> DataFrame:
-    """``records`` and ``flagged`` per ``by``, feed and field. Only the counts are unpivoted, not the rows."""
+    """``records`` and ``flagged`` per ``by``, feed and field. Only the counts are unpivoted, not the rows.
+
+    A row with a ``records`` column stands for that many.
+    """
     rows, flags = _flagged(records, checks)
+    weight = "records" if "records" in records.columns else "1L"
     counts = rows.groupBy(*by, "feed").agg(
-        F.expr("count(*) AS records"), *(F.expr(f"count_if({flag}) AS {flag}") for flag in flags)
+        F.expr(f"sum({weight}) AS records"), *(F.expr(f"sum(if({flag}, {weight}, 0)) AS {flag}") for flag in flags)
     )
     fields = counts.select(*by, "feed", "records", _by_field(flags, "flagged"))
     return fields.selectExpr(*by, "feed AS feed_type", "field", "records", "flagged")
@@ -164,6 +168,23 @@ def missing_by_window(records: DataFrame, checks: Sequence[Check], rule: Quality
     return with_null_pct(count_flags(windowed, checks, "minute_start"))
 
 
+def in_time(feed: DataFrame, rule: QualityRule) -> DataFrame:
+    """The rows that arrived by the deadline of their window."""
+    return feed.where(F.col("synced_at") <= truncate("created_at", rule.window) + F.lit(rule.window + rule.lag))
+
+
+def values_in_time(feed: DataFrame, rule: QualityRule) -> DataFrame:
+    """Those rows cut down to what the built-in checks can tell apart, each with its number of ``records``."""
+    coarse = {
+        "created_at": truncate("created_at", rule.window),
+        "wl_user_id": F.when(~is_empty("wl_user_id"), "some"),
+        "bet_size": F.signum("bet_size"),
+        "converted_bet": F.signum("converted_bet"),
+    }
+    rows = in_time(feed, rule).withColumns(coarse)
+    return rows.groupBy("feed", "created_at", *CHECKED_COLUMNS).agg(F.count("*").alias("records"))
+
+
 def at_ticks(windows: DataFrame, rule: QualityRule) -> DataFrame:
     """Add the tick (``eval_ts``) at which each of those windows is checked."""
     return schedule.at_ticks(windows, step_of("minute_start", rule.window) + 1, rule.window, rule.lag, rule.every)
@@ -235,6 +256,36 @@ def repairs(feed: DataFrame, casinos: DataFrame, checks: Sequence[Check]) -> Dat
     )
 
 
+def attributed_revenue(bets: DataFrame, dimensions: Mapping[str, Check]) -> DataFrame:
+    """Per day and feed, the bets' sums in total and by each ``dimension``, whose check says what is attributable.
+
+    Bets are summed per player first, so that players are counted exactly and a large member is spread over all tasks.
+    """
+    rows, flags = _flagged(bets, list(dimensions.values()))
+    members = (f"'{name}', if({flag}, '', {flags[flag].column})" for name, flag in zip(dimensions, flags, strict=True))
+    stacked = F.expr(f"stack({len(flags) + 1}, 'total', 'all', {', '.join(members)}) AS (dimension, member)")
+    keys = ("bet_day", "feed", "dimension", "member")
+    return (
+        rows.select("*", utc_day("created_at").alias("bet_day"), stacked)
+        .groupBy(*keys, "wl_id", "wl_user_id")
+        .agg(
+            F.count("*").alias("actions"),
+            money_sum("converted_bet").alias("bet_eur"),
+            money_sum("converted_win").alias("win_eur"),
+            F.count_if(is_unconverted("bet_size", "converted_bet")).alias("unconverted"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.sum("actions").alias("actions"),
+            F.count("*").alias("players"),
+            money_sum("bet_eur").alias("bet_eur"),
+            money_sum("win_eur").alias("win_eur"),
+            (money_sum("bet_eur") - money_sum("win_eur")).cast(MONEY_TOTAL).alias("ggr_eur"),
+            F.sum("unconverted").alias("unconverted"),
+        )
+    )
+
+
 def with_reasons(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add ``reasons``: the fields that fail, sorted and joined by ``;``. It is empty for a good record."""
     rows, flags = _flagged(records, sorted(checks, key=lambda check: check.field))

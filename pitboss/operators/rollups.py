@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import MINUTE, QUARTER_HOUR, instant, truncate, utc_day
+from pitboss.functions.clock import MINUTE, QUARTER_HOUR, instant, step_from, step_of, step_start, truncate, utc_day
 from pitboss.functions.ratios import money_sum
 from pitboss.operators.bets import IS_BET, REAL_MONEY, bet_rows, real_money, with_outcome
 from pitboss.operators.dimensions import mark_test_casinos
@@ -22,55 +23,96 @@ DAILY_KEY = ("bet_day", "game_id", "is_test")
 SKETCH_LG_SIZE = 18
 
 
-def minute_cells(feed: DataFrame, *split_by: Column) -> DataFrame:
-    """A sketch of the distinct bets per minute, feed, game and casino.
+def minute_and_arrival() -> dict[str, Column]:
+    """A feed row's ``minute_start``, and ``arrived_by``: the first full minute at which it was there."""
+    arrived_by = step_start(step_from("synced_at", MINUTE), MINUTE)
+    return {"minute_start": truncate("created_at", MINUTE), "arrived_by": arrived_by}
+
+
+def minute_cells(feed: DataFrame, arrived_by: Column | None = None) -> DataFrame:
+    """The distinct ``bets`` per minute, feed, game and casino, and their sketch; optionally apart by arrival.
 
     Sketches merge without counting a bet twice, so updates, replays and overlapping loads are harmless.
     Test casinos stay in: which casinos are test casinos may change after the cell is written.
     """
-    keys = (truncate("created_at", MINUTE).alias("minute_start"), *CELL_KEY[1:], *split_by)
-    sketch = F.theta_sketch_agg(F.xxhash64(*BET_KEY), SKETCH_LG_SIZE)
-    return _as_cells(bet_rows(feed).groupBy(*keys).agg(sketch.alias("bet_sketch"), F.expr("1L AS merged_rows")))
+    keys = (truncate("created_at", MINUTE).alias("minute_start"), *CELL_KEY[1:])
+    return _cells(bet_rows(feed), keys, arrived_by, F.theta_sketch_agg(F.xxhash64(*BET_KEY), SKETCH_LG_SIZE), "1L")
+
+
+def merge_cells(cells: DataFrame, known_at: datetime | None = None) -> DataFrame:
+    """One cell per key, with the number of rows that went into it. Cells that arrived after ``known_at`` stay apart."""
+    later = known_at and F.when(F.col("arrived_by") > instant(known_at), F.col("arrived_by"))
+    return _cells(cells, CELL_KEY, later, _union("bet_sketch"), "count(*)")
 
 
-def merge_cells(cells: DataFrame) -> DataFrame:
-    """One cell per key, with the number of stored rows that went into it."""
-    merged = F.theta_union_agg("bet_sketch", SKETCH_LG_SIZE)
-    return _as_cells(cells.groupBy(*CELL_KEY).agg(merged.alias("bet_sketch"), F.count("*").alias("merged_rows")))
+def _cells(rows: DataFrame, keys: Sequence, arrived_by: Column | None, sketch: Column, merged_rows: str) -> DataFrame:
+    cells = rows.groupBy(*keys, F.lit(arrived_by).cast("timestamp").alias("arrived_by")).agg(
+        sketch.alias("bet_sketch"), F.expr(merged_rows).alias("merged_rows")
+    )
+    return cells.withColumns({"bets": F.theta_sketch_estimate("bet_sketch"), "rollup_day": utc_day("minute_start")})
+
 
+def _union(sketches: Column | str) -> Column:
+    return F.theta_union_agg(sketches, SKETCH_LG_SIZE)
 
-def _as_cells(rows: DataFrame) -> DataFrame:
-    return rows.select(*CELL_KEY, "bet_sketch", "merged_rows", utc_day("minute_start").alias("rollup_day"))
 
+def by_quarter_hour(cells: DataFrame, *keys: Column | str) -> DataFrame:
+    """One sketch per key and quarter hour, as a first level of merging.
 
-def with_bet_count(cells: DataFrame) -> DataFrame:
-    """Add ``bets``: the distinct bets of each cell by itself."""
-    return cells.withColumn("bets", F.theta_sketch_estimate("bet_sketch"))
+    Otherwise one task would get a busy key's sketch from every task that read any of its cells.
+    """
+    quarter = step_of("minute_start", QUARTER_HOUR).alias("quarter")
+    return cells.groupBy(*keys, quarter).agg(_union("bet_sketch").alias("bet_sketch")).drop("quarter")
 
 
 def distinct_bets(where: Column | None = None) -> Column:
-    """An aggregate over cells: their distinct bets, optionally of only those that meet a condition."""
-    sketch = F.col("bet_sketch") if where is None else F.when(where, F.col("bet_sketch"))
-    return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_LG_SIZE))
+    """An aggregate over sketches: their distinct bets, optionally of only those that meet a condition."""
+    return F.theta_sketch_estimate(_union("bet_sketch" if where is None else F.when(where, F.col("bet_sketch"))))
 
 
 def count_cells(cells: DataFrame, *keys: Column | str) -> DataFrame:
     """The distinct ``bets`` per key, from cells."""
-    return cells.groupBy(*keys).agg(distinct_bets().alias("bets"))
+    quarters = by_quarter_hour(cells, *keys)
+    return quarters.groupBy(*quarters.columns[:-1]).agg(distinct_bets().alias("bets"))
+
+
+def count_as_known(cells: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key and ``known_from``, the distinct ``bets`` that no cell known earlier holds. Keys should span minutes."""
+    arrivals = cells.groupBy(*keys, "known_from").agg(_union("bet_sketch").alias("bet_sketch"))
+    in_order = Window.partitionBy(*arrivals.columns[:-2]).orderBy("known_from")
+    so_far = arrivals.withColumn("bets", F.theta_sketch_estimate(_union("bet_sketch").over(in_order)))
+    return so_far.drop("bet_sketch").withColumn("bets", F.col("bets") - F.lag("bets", default=0).over(in_order))
 
 
 def bets_by_day_and_overall(cells: DataFrame) -> DataFrame:
     """Distinct bets per feed, game and ``period``, which is a day or ``'all'``."""
-    days = cells.groupBy("feed", "game_id", "rollup_day").agg(
-        F.theta_union_agg("bet_sketch", SKETCH_LG_SIZE).alias("bet_sketch")
-    )
+    keys = ("feed", "game_id", "rollup_day")
+    days = by_quarter_hour(cells, *keys).groupBy(*keys).agg(_union("bet_sketch").alias("bet_sketch"))
     periods = days.withColumn("period", F.expr("explode(array(string(rollup_day), 'all'))"))
-    return count_cells(periods, "feed", "game_id", "period")
+    return periods.groupBy("feed", "game_id", "period").agg(distinct_bets().alias("bets"))
+
+
+def unexpired(rows: DataFrame, time: str, as_of: datetime, retention: timedelta) -> DataFrame:
+    """The rows whose ``time`` is younger than ``retention``."""
+    return rows.where(F.col(time) > instant(as_of - retention))
 
 
-def unexpired(cells: DataFrame, as_of: datetime, retention: timedelta) -> DataFrame:
-    """The cells that are younger than ``retention``."""
-    return cells.where(F.col("minute_start") > instant(as_of - retention))
+def ggr_retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day, the stored slot totals that an expiry dropped and kept."""
+
+    def kept(amount: str) -> Column:
+        return money_sum(F.expr(f"if(kept, {amount}, 0)")).alias(f"{amount}_kept")
+
+    both = before.withColumn("kept", F.lit(False)).unionByName(after.withColumn("kept", F.lit(True)))
+    return both.groupBy(utc_day("bucket_start").alias("bucket_day")).agg(
+        F.expr("count_if(NOT kept) - count_if(kept) AS rows_dropped"),
+        money_sum(F.expr("if(kept, -bet_eur, bet_eur)")).alias("bet_eur_dropped"),
+        F.expr("count_if(kept) AS rows_kept"),
+        kept("bet_eur"),
+        kept("win_eur"),
+        F.expr("sum(if(kept, actions, 0)) AS actions_kept"),
+        F.expr("min(bucket_start) FILTER (WHERE kept) AS oldest_kept"),
+    )
 
 
 def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:

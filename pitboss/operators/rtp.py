@@ -28,8 +28,8 @@ MEASURES = ("bet_eur", "win_eur", "actions")
 GATES = ("bet_eur", "players", "actions")
 
 
-def combined_play(slot_ggr: DataFrame, live_real_money: DataFrame) -> DataFrame:
-    """Play from the quarter-hour slot totals and from the real-money live bets, one action each."""
+def combined_play(slot_ggr: DataFrame, live_real_money: DataFrame, *keep: str) -> DataFrame:
+    """Play from the quarter-hour slot totals and from the real-money live bets, which may ``keep`` more columns."""
     keys = ("game_id", *PLAYER_KEY)
     slots = slot_ggr.selectExpr("'slot' AS game_type", *keys, "bucket_start AS played_at", *MEASURES)
     live = live_real_money.selectExpr(
@@ -39,8 +39,9 @@ def combined_play(slot_ggr: DataFrame, live_real_money: DataFrame) -> DataFrame:
         "converted_bet AS bet_eur",
         "converted_win AS win_eur",
         "1L AS actions",
+        *keep,
     )
-    return slots.unionByName(live)
+    return slots.unionByName(live, allowMissingColumns=True)
 
 
 def summed_measures() -> list[Column]:

@@ -21,6 +21,8 @@ from pitboss.settings import RtpRule
 # The user id leads the key, which makes its sort cheap.
 PLAYER_IN_GAME = (*reversed(PLAYER_KEY), *GAME_KEY)
 
+_TOTALS = ("steps_played", *MEASURES)
+
 
 def step_totals(play: DataFrame, keys: Sequence[str], grain: timedelta) -> DataFrame:
     """Play summed per key and ``step``."""
@@ -37,21 +39,25 @@ def rolling_totals(
     """
     step, in_order = F.col("step"), Window.partitionBy(*keys).orderBy("step")
     nearest = F.least(step - F.lag(step).over(in_order), F.lead(step).over(in_order) - step)
-    widths = ", ".join(f"'{label}', {length // grain}" for label, length in lengths.items())
-    per_window = steps.withColumn("nearest", nearest).selectExpr(
-        "*", "1L AS steps_played", f"stack({len(lengths)}, {widths}) AS (window_label, width)"
-    )
-    window_key, totals = (*keys, "window_label"), ("steps_played", *MEASURES)
-    share = Share("step + 1", "step + width", {name: name for name in totals})
+    per_window = _per_window(steps.withColumn("nearest", nearest), lengths, grain)
+    first, last = "step + 1", "step + width"
     alone = per_window.where("nearest IS NULL OR nearest >= width").selectExpr(
-        *window_key, f"{share.first} AS first_step", f"{share.last} AS last_step", *totals
+        *keys, "window_label", f"{first} AS first_step", f"{last} AS last_step", *_TOTALS
     )
-    together = (
-        sliding_totals(per_window.where("nearest < width"), window_key, share)
+    return alone.unionByName(_stretches(per_window.where("nearest < width"), keys, first, last))
+
+
+def _per_window(steps: DataFrame, lengths: Mapping[str, timedelta], grain: timedelta) -> DataFrame:
+    widths = ", ".join(f"'{label}', {length // grain}" for label, length in lengths.items())
+    return steps.selectExpr("*", "1L AS steps_played", f"stack({len(lengths)}, {widths}) AS (window_label, width)")
+
+
+def _stretches(per_window: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
+    return (
+        sliding_totals(per_window, (*keys, "window_label"), Share(first, last, {name: name for name in _TOTALS}))
         .where("steps_played > 0")
         .withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in ("bet_eur", "win_eur")})
     )
-    return alone.unionByName(together)
 
 
 def window_totals(
@@ -63,6 +69,24 @@ def window_totals(
     same however long the windows are and however finely they slide.
     """
     players = rolling_totals(step_totals(play, PLAYER_IN_GAME, grain), PLAYER_IN_GAME, lengths, grain)
+    return _game_totals(players, grain, first, last)
+
+
+def scores_at_ticks(play: DataFrame, rule: RtpRule, first: int, last: int) -> DataFrame:
+    """``rtp.score`` at the ticks (``eval_ts``) from step ``first`` through ``last``.
+
+    Each row of play counts only at the ticks from ``known_from`` through ``known_to``; null leaves that side open.
+    """
+    ticks = rule.bucket // rule.every
+    start = f"greatest((step + 1) * {ticks}, known_from, {first})"
+    end = f"least((step + width + 1) * {ticks} - 1, known_to, {last})"
+    steps = step_totals(play, (*PLAYER_IN_GAME, "known_from", "known_to"), rule.bucket)
+    counted = _per_window(steps, rule.lengths, rule.bucket).where(f"{start} <= {end}")
+    totals = _game_totals(_stretches(counted, PLAYER_IN_GAME, start, end), rule.every, first, last)
+    return rtp.score(totals, rule).withColumnRenamed("window_end", "eval_ts")
+
+
+def _game_totals(players: DataFrame, grain: timedelta, first: int | None, last: int) -> DataFrame:
     top_net_win = F.max("top_net_win_eur").alias("top_net_win_eur")
     return (
         each_step(rtp.game_totals(players, "first_step", "last_step"), first, last)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import ALL_TIME, Span
+from pitboss.functions.clock import ALL_TIME, Span, step_from
 
 # The id comes first because Spark sorts fastest when the leading column already tells most rows apart.
 BET_KEY = ("mongo_id", "feed")
@@ -50,20 +51,37 @@ def live_dimension(table: DataFrame, key: str) -> DataFrame:
     return latest_version(table, [key]).where("is_deleted IS NOT TRUE")
 
 
-def current_bets(feed: DataFrame, span: Span = ALL_TIME) -> DataFrame:
+def current_bets(feed: DataFrame, span: Span = ALL_TIME, nearby: DataFrame | None = None) -> DataFrame:
     """The current row of every bet that, by that row, was placed in ``span``.
 
-    A version outside the span can supersede one inside, so the rest of the feed takes part, but with only
-    its ids and versions, and only from the lowest id in the span on. Where ids rise with time, the scan
-    skips older history by its statistics; where they do not, it reads more and the result is the same.
+    ``nearby`` may be a cheaper view of the feed that still holds all rows of the span, such as just its days.
     """
     if span == ALL_TIME:
         return latest_version(feed, BET_KEY)
-    inside = span.contains("created_at")
-    lowest_id = feed.where(inside).agg(F.min("mongo_id")).scalar()
-    rivals = feed.where(~inside & (F.col("mongo_id") >= lowest_id)).select(*BET_KEY, "row_version")
-    candidates = feed.where(inside).unionByName(rivals, allowMissingColumns=True)
-    return latest_version(candidates, BET_KEY).where("created_at IS NOT NULL")
+    return latest_version(_with_rivals(feed, span, nearby), BET_KEY).where("created_at IS NOT NULL")
+
+
+def tenures(feed: DataFrame, span: Span, every: timedelta, nearby: DataFrame | None = None) -> DataFrame:
+    """The versions placed in ``span``, each with the ticks at which it was the highest to have arrived.
+
+    Those are the steps of ``every`` from ``known_from`` through ``known_to``, which is null while it still is.
+    """
+    versions = _with_rivals(feed, span, nearby, "synced_at").withColumn("known_from", step_from("synced_at", every))
+    higher = Window.partitionBy(*BET_KEY).orderBy(F.desc("row_version"), "known_from")
+    overtaken = F.min("known_from").over(higher.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        latest_version(versions, (*BET_KEY, "known_from"))
+        .withColumn("known_to", overtaken - 1)
+        .where("created_at IS NOT NULL AND (known_to IS NULL OR known_to >= known_from)")
+    )
+
+
+def _with_rivals(feed: DataFrame, span: Span, nearby: DataFrame | None, *keep: str) -> DataFrame:
+    """The rows in the span, and the ids and versions of those outside it that might supersede one of them."""
+    is_inside = span.contains("created_at")
+    inside = (feed if nearby is None else nearby).where(is_inside)
+    others = feed.where(~is_inside).select(*BET_KEY, "row_version", *keep)
+    return inside.unionByName(others.join(inside.select("mongo_id"), "mongo_id", "left_semi"), allowMissingColumns=True)
 
 
 def current_bets_with_versions(feed: DataFrame) -> DataFrame:
@@ -88,23 +106,15 @@ def within_id_ranges(bets: DataFrame, day: str) -> Column:
     return within
 
 
-def version_changes(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
-    """What ``arrivals`` change about the current bets among the ``stored`` rows, which have the same columns.
+def newer_versions(stored: DataFrame, arrivals: DataFrame, place: str) -> DataFrame:
+    """The arrivals that are new or of a higher version than is ``stored``. Both have one row per bet.
 
-    Each new current row comes with ``weight`` 1 and the row it supersedes with ``weight`` -1. Copies and
-    outdated versions change nothing, so applying the same arrivals twice is harmless.
+    ``previous`` is the ``place`` column of the row that each supersedes, or null.
     """
     key = list(BET_KEY)
-    newest = latest_version(arrivals, key)
-    if stored is None:
-        return newest.withColumn("weight", F.lit(1))
-    values = F.struct(*(name for name in arrivals.columns if name not in key))
-    previous = latest_version(stored.join(arrivals.select(*key).distinct(), key, "left_semi"), key)
+    known = stored.selectExpr(*key, "row_version AS known_version", f"{place} AS previous")
     return (
-        newest.select(*key, values.alias("new"))
-        .join(previous.select(*key, values.alias("old")).hint("merge"), key, "left")
-        .where("old IS NULL OR new.row_version > old.row_version")
-        .selectExpr(*key, "inline(array(struct(1 AS weight, new AS row), struct(-1 AS weight, old AS row)))")
-        .where("row IS NOT NULL")
-        .select(*key, "row.*", "weight")
+        arrivals.join(known.join(arrivals.select(*key), key, "left_semi"), key, "left")
+        .where("known_version IS NULL OR row_version > known_version")
+        .drop("known_version")
     )

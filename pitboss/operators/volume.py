@@ -14,7 +14,7 @@ from pitboss.functions.ratios import percent, rounded_ratio
 from pitboss.functions.text import number_label
 from pitboss.operators.dimensions import is_one_of, with_game_name
 from pitboss.operators.frames import worst_first
-from pitboss.operators.rollups import distinct_bets
+from pitboss.operators.rollups import by_quarter_hour, distinct_bets
 from pitboss.operators.versions import BET_KEY
 from pitboss.settings import VolumeRule
 
@@ -68,12 +68,13 @@ def exact_counts(traffic: DataFrame, periods: Periods, keys: Sequence[str] = ("f
 
 def rollup_counts(cells: DataFrame, periods: Periods, keys: Sequence[str] = ("feed", "game_id")) -> DataFrame:
     """``cur_bets`` and ``base_bets`` per key as distinct bets, from cells of the minute rollup."""
+    is_current, is_baseline = (period.contains("minute_start") for period in periods)
+    needed = cells.where(periods.extent.contains("minute_start") & (is_current | is_baseline))
     return (
-        cells.where(periods.extent.contains("minute_start"))
+        by_quarter_hour(needed, *keys, is_current.alias("is_current"))
         .groupBy(*keys)
         .agg(
-            distinct_bets(periods.current.contains("minute_start")).alias("cur_bets"),
-            distinct_bets(periods.baseline.contains("minute_start")).alias("base_bets"),
+            distinct_bets(F.col("is_current")).alias("cur_bets"), distinct_bets(~F.col("is_current")).alias("base_bets")
         )
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pitboss.functions.clock import DAY, MICROSECOND, Span, floor_to, step_at, step_of, step_start
 from pitboss.operators import schedule, volume
 from pitboss.operators.bets import count_bets
-from pitboss.operators.rollups import count_cells
+from pitboss.operators.rollups import count_as_known
 from pitboss.operators.sliding import Share, each_step, sliding_totals, with_run
 from pitboss.operators.volume import SERIES_KEY
 from pitboss.settings import VolumeRule
@@ -25,9 +26,28 @@ def bucket_counts(
     return count_bets(complete, *keys, step_of("created_at", rule.bucket).alias("step"))
 
 
-def rollup_bucket_counts(cells: DataFrame, rule: VolumeRule) -> DataFrame:
-    """The same from cells of the minute rollup."""
-    return count_cells(cells, "feed", "game_id", step_of("minute_start", rule.bucket).alias("step"))
+def counts_at_ticks(cells: DataFrame, rule: VolumeRule, first: int, last: int) -> DataFrame:
+    """``cur_bets`` and ``base_bets`` of each judged series at the ticks (``eval_ts``) from step ``first`` to ``last``.
+
+    Each cell of the minute rollup counts from the tick ``known_from`` on.
+    """
+
+    def while_judging(nearest: int, farthest: int, total: str) -> Share:
+        start, end = (
+            f"(step + {later + 1}) * {rule.bucket // rule.every} + {math.ceil(rule.lag / rule.every)}"
+            for later in (nearest, farthest + 1)
+        )
+        return Share(f"greatest({start}, known_from)", f"{end} - 1", {total: "bets"})
+
+    counts = count_as_known(cells, "feed", "game_id", step_of("minute_start", rule.bucket).alias("step"))
+    stretches = sliding_totals(
+        volume.with_total_row(counts, by=["step", "known_from"]),
+        SERIES_KEY,
+        while_judging(0, 0, "cur_bets"),
+        while_judging(rule.gap // rule.bucket + 1, baseline_reach(rule), "base_bets"),
+    )
+    ticks = each_step(stretches.where(volume.is_judged(rule)), first, last)
+    return ticks.withColumn("eval_ts", step_start(F.col("step"), rule.every))
 
 
 def arrival_counts(traffic: DataFrame, rule: VolumeRule) -> DataFrame:

@@ -11,7 +11,7 @@ from pitboss.settings import InactivityRule, Settings, VolumeRule
 AS_OF = datetime(2024, 2, 9, 12, 7, tzinfo=UTC)
 UNTIL = datetime(2024, 2, 9, 16, 0, tzinfo=UTC)
 
-# In how many micro-batches a stream takes in stored history.
+# In about how many micro-batches a stream takes in a backlog of files. No result depends on it.
 BATCHES = 3
 
 # Presenter studios take scheduled breaks, so their silence is no news.

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pitboss.functions.clock import MINUTE, utc_day
 from pitboss.operators import arrivals, bets, dimensions, versions
 from pitboss.plans.defaults import UNTIL
-from pitboss.plans.inputs import Inputs
+from pitboss.plans.inputs import Inputs, landed_feed
 from pitboss.session import scratch_dir
 from pitboss.sources.dataset import EVENT_DAY
 from pitboss.sources.schemas import FEED
-from pitboss.sources.table import Table
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -24,7 +23,7 @@ def feed_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     come roughly in order of time, so each task writes to few days and nothing is shuffled.
     """
     rows = Inputs(spark, data_dir).feed().select("feed", utc_day("created_at").alias(EVENT_DAY), *FEED.names)
-    return Table(spark, out_dir or scratch_dir(spark, "feed"), EVENT_DAY, rebalance=False).overwrite(rows)
+    return landed_feed(spark, out_dir or scratch_dir(spark, "feed")).overwrite(rows)
 
 
 def current_bets(spark: SparkSession, data_dir: str) -> DataFrame:

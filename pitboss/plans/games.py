@@ -11,11 +11,12 @@ from pitboss.functions.clock import HOUR, MINUTE, step_at, truncate, utc
 from pitboss.operators import inactivity, inactivity_history, lifecycle, schedule
 from pitboss.operators.bets import bet_rows, bets_and_players
 from pitboss.operators.players import rolling_players
+from pitboss.plans import rules
 from pitboss.plans.defaults import AS_OF, SETTINGS, UNTIL
 from pitboss.plans.inputs import Inputs
 from pitboss.session import scratch_dir
 from pitboss.settings import Settings
-from pitboss.stores.history import History
+from pitboss.stores.history import store_history
 
 
 def game_life(
@@ -26,8 +27,8 @@ def game_life(
     One row per game that was ever played outside test casinos, by the ledger or the rollup at ``daily_dir``.
     ``launch_delay_days`` counts from its entry in the catalog, and is null if it has none.
     """
-    data = Inputs(spark, data_dir)
-    return lifecycle.with_launch_delay(lifecycle.game_lives(data.daily(daily_dir), utc(as_of).date()), data["games"])
+    data = Inputs(spark, data_dir, daily_dir=daily_dir)
+    return lifecycle.with_launch_delay(lifecycle.game_lives(data.daily(), utc(as_of).date()), data["games"])
 
 
 def classify_catalog(
@@ -43,8 +44,7 @@ def classify_catalog(
     One row per listed game. The stage follows from its days with bets alone, and only new releases and
     established games are watched by the inactivity rule.
     """
-    data, today = Inputs(spark, data_dir), utc(as_of).date()
-    return lifecycle.classify(data["games"], data.daily(daily_dir), data["game_names"], today, settings.inactivity)
+    return rules.catalog(Inputs(spark, data_dir, daily_dir=daily_dir), as_of, settings.inactivity)
 
 
 def inactivity_coverage(
@@ -60,10 +60,8 @@ def inactivity_coverage(
 
     ``expected_bets`` is null for a game that is not watched.
     """
-    data, rule = Inputs(spark, data_dir), settings.inactivity
-    catalog = classify_catalog(spark, data_dir, as_of=as_of, settings=settings, daily_dir=daily_dir)
-    cells = data.minute_rollup(rollup_dir, lambda feed: inactivity.is_history(feed, as_of, rule)).cells()
-    return inactivity.expectations(catalog, cells, data["casinos"], as_of, rule).select(
+    data = Inputs(spark, data_dir, rollup_dir=rollup_dir, daily_dir=daily_dir)
+    return rules.expectations(data, as_of, settings.inactivity).select(
         "game_id", "game_name", "game_type", "lifecycle", "covered_days", "busy_days", "day_bets", "expected_bets"
     )
 
@@ -74,6 +72,7 @@ def inactive_games(
     *,
     as_of: datetime = AS_OF,
     settings: Settings = SETTINGS,
+    feed_dir: str | None = None,
     rollup_dir: str | None = None,
     daily_dir: str | None = None,
 ) -> DataFrame:
@@ -82,11 +81,8 @@ def inactive_games(
     The usual cause is a lobby that hides the game. One row per such game, by ``expected_bets``, highest first.
     History comes from the minute rollup, the last hour from the feeds, so a stalled rollup raises no alarm.
     """
-    expected = inactivity_coverage(
-        spark, data_dir, as_of=as_of, settings=settings, rollup_dir=rollup_dir, daily_dir=daily_dir
-    )
-    traffic = Inputs(spark, data_dir).traffic(inactivity.window_at(as_of, settings.inactivity))
-    return inactivity.silent_games(expected, traffic, as_of, settings.inactivity)
+    data = Inputs(spark, data_dir, feed_dir=feed_dir, rollup_dir=rollup_dir, daily_dir=daily_dir)
+    return rules.silent_games(data, as_of, settings.inactivity)
 
 
 def inactive_games_maintenance(
@@ -95,6 +91,7 @@ def inactive_games_maintenance(
     *,
     as_of: datetime = AS_OF,
     settings: Settings = SETTINGS,
+    feed_dir: str | None = None,
     rollup_dir: str | None = None,
     daily_dir: str | None = None,
 ) -> DataFrame:
@@ -102,12 +99,10 @@ def inactive_games_maintenance(
 
     A game is skipped if a current period of ``game_modes`` puts it under maintenance at any moment of the hour.
     """
-    data, rule = Inputs(spark, data_dir), settings.inactivity
-    expected = inactivity_coverage(
-        spark, data_dir, as_of=as_of, settings=settings, rollup_dir=rollup_dir, daily_dir=daily_dir
-    )
+    data = Inputs(spark, data_dir, feed_dir=feed_dir, rollup_dir=rollup_dir, daily_dir=daily_dir)
+    rule = settings.inactivity
     window = inactivity.window_at(as_of, rule)
-    in_service = inactivity.exclude_maintenance(expected, data["game_modes"], window)
+    in_service = inactivity.exclude_maintenance(rules.expectations(data, as_of, rule), data["game_modes"], window)
     return inactivity.silent_games(in_service, data.traffic(window), as_of, rule)
 
 
@@ -126,13 +121,14 @@ def inactive_game_alerting(
     """
     data, rule = Inputs(spark, data_dir), settings.inactivity
     slices = inactivity_history.exact_slice_counts(data.traffic(), rule)
-    first_minute = bet_rows(data.feed()).agg(truncate(F.min("created_at"), MINUTE)).scalar()
+    first_bet = bet_rows(data.feed()).agg(truncate(F.min("created_at"), MINUTE).alias("minute_start"))
+    covered_from = inactivity_history.coverage(first_bet, rule)
     silent = inactivity_history.silent_ticks(
-        slices, first_minute, data["games"], data.ledger(), rule, last=step_at(until, rule.every)
+        slices, covered_from, data["games"], data.ledger(), rule, last=step_at(until, rule.every)
     )
     labels = ("game_id", "game_type", "lifecycle")
     events = schedule.alert_history(silent, labels, "expected_bets", rule.every, rule.pending, until)
-    return History(spark, out_dir or scratch_dir(spark, "inactivity_alerts")).overwrite(events.drop("active_since"))
+    return store_history(events.drop("active_since"), out_dir or scratch_dir(spark, "inactivity_alerts"))
 
 
 def same_hour_profile(
@@ -143,7 +139,8 @@ def same_hour_profile(
     24 rows per game that was played in the week before today. An hour is ``always_busy`` if it had enough bets on
     every one of those days.
     """
-    return inactivity.hour_of_day_profile(Inputs(spark, data_dir).traffic(), as_of, settings.inactivity)
+    traffic = Inputs(spark, data_dir).traffic(inactivity.days_before(as_of, settings.inactivity))
+    return inactivity.hour_of_day_profile(traffic, as_of, settings.inactivity)
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

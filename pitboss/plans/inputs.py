@@ -2,61 +2,91 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitboss.functions.clock import ALL_TIME, Span
 from pitboss.operators import bets, rtp
 from pitboss.operators.dimensions import exclude_test_casinos
 from pitboss.operators.versions import current_bets
-from pitboss.session import scratch_dir
+from pitboss.session import once, scratch_dir
 from pitboss.sources.dataset import EVENT_DAY, Dataset
-from pitboss.sources.table import Table
+from pitboss.sources.outputs import Editions
+from pitboss.sources.schemas import LANDED_FEED
+from pitboss.stores.bet_totals import daily_totals, slot_ggr_totals
 from pitboss.stores.minute_rollup import MinuteRollup
 
-# Given the feed, a condition on its rows.
-RowFilter = Callable[[DataFrame], Column]
+
+def landed_feed(spark: SparkSession, path: str) -> Editions:
+    """The table of ``feed_ingest``."""
+    return Editions(spark, path, EVENT_DAY, rebalance=False, schema=LANDED_FEED)
 
 
 class Inputs(Dataset):
-    """A dataset, with the filters and rollups that the rules read it through."""
+    """A dataset, with the filters and rollups that the rules read it through.
 
-    def records(self, span: Span = ALL_TIME, feed_dir: str | None = None) -> DataFrame:
-        """The feed rows in ``span`` outside test casinos, from the raw feeds or from a stored ``feed_ingest``."""
-        if feed_dir is None:
-            rows = self.feed(span=span)
-        else:
-            rows = Table(self.spark, feed_dir).read().where(span.touches_day(EVENT_DAY) & span.contains("created_at"))
-        return exclude_test_casinos(rows, self["casinos"])
+    Each folder that is given holds a stored table to read instead: ``feed_ingest`` for the feeds, the minute rollup,
+    ``slot_ggr_rollup`` for the game servers' totals, and ``daily_rollup`` for the ledger.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        elsewhere: Mapping[str, str] | None = None,
+        feed_dir: str | None = None,
+        rollup_dir: str | None = None,
+        slot_ggr_dir: str | None = None,
+        daily_dir: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, elsewhere)
+        self._feed_dir, self._slot_ggr_dir, self._daily_dir = feed_dir, slot_ggr_dir, daily_dir
+        self._rollup = once(lambda: MinuteRollup(spark, rollup_dir) if rollup_dir else self.rolled_up(self.feed()))
 
-    def traffic(self, span: Span = ALL_TIME, feed_dir: str | None = None) -> DataFrame:
+    def feed(self, *feeds: str, span: Span = ALL_TIME) -> DataFrame:
+        if self._feed_dir is None:
+            return super().feed(*feeds, span=span)
+        rows = landed_feed(self.spark, self._feed_dir).read()
+        rows = rows.where(span.touches_day(EVENT_DAY) & span.contains("created_at")).drop(EVENT_DAY)
+        return rows.where(F.col("feed").isin(*feeds)) if feeds else rows
+
+    def records(self, span: Span = ALL_TIME) -> DataFrame:
+        """The feed rows in ``span`` outside test casinos."""
+        return exclude_test_casinos(self.feed(span=span), self["casinos"])
+
+    def traffic(self, span: Span = ALL_TIME) -> DataFrame:
         """Those of the ``records`` that are bets."""
-        return bets.bet_rows(self.records(span, feed_dir))
+        return bets.bet_rows(self.records(span))
 
-    def play(self, span: Span = ALL_TIME, slot_ggr_dir: str | None = None) -> DataFrame:
-        """Real-money play. Slots come from the game servers' totals, or from a stored ``slot_ggr_rollup``."""
-        slots = self.slot_ggr() if slot_ggr_dir is None else Table(self.spark, slot_ggr_dir).read()
-        live = bets.real_money(current_bets(self.feed("live"), span), self["casinos"], self["currencies"])
+    def play(self, span: Span = ALL_TIME) -> DataFrame:
+        """Real-money play: the slot totals, and the current versions of live bets."""
+        if self._slot_ggr_dir is None:
+            slots = self.slot_ggr()
+        else:
+            slots = slot_ggr_totals(self.spark, self._slot_ggr_dir).table.read().where(span.touches_day("bet_day"))
+        current = current_bets(self.feed("live"), span, self.feed("live", span=span))
+        live = bets.real_money(current, self["casinos"], self["currencies"])
         return rtp.combined_play(slots.where(span.contains("bucket_start")), live)
 
-    def daily(self, daily_dir: str | None = None) -> DataFrame:
-        """Bets per day and game, from the ledger or from a stored ``daily_rollup``."""
-        return self.ledger() if daily_dir is None else Table(self.spark, daily_dir).read()
+    def daily(self, span: Span = ALL_TIME) -> DataFrame:
+        """Bets per day and game: the whole ledger, or the days of a stored rollup that touch ``span``."""
+        if self._daily_dir is None:
+            return self.ledger()
+        return daily_totals(self.spark, self._daily_dir).read().where(span.touches_day("bet_day"))
 
-    def minute_rollup(self, rollup_dir: str | None = None, needed: RowFilter | None = None) -> MinuteRollup:
-        """The rollup stored at ``rollup_dir``.
+    def minute_rollup(self) -> MinuteRollup:
+        """The stored minute rollup. If none was given, the whole of both feeds is rolled up and stored first."""
+        return self._rollup()
 
-        Without one, a rollup is built and stored first: of the whole feed, or of the rows that are ``needed``.
-        """
-        if rollup_dir is not None:
-            return MinuteRollup(self.spark, rollup_dir)
-        feed = self.feed()
+    def rolled_up(self, feed: DataFrame) -> MinuteRollup:
+        """A new stored rollup of the given rows."""
         rollup = MinuteRollup(self.spark, scratch_dir(self.spark, "minute_rollup"))
-        rollup.load(feed if needed is None else feed.where(needed(feed)))
+        rollup.load(feed)
         return rollup
 
-    def traffic_cells(self, rollup_dir: str | None = None, span: Span = ALL_TIME) -> DataFrame:
-        """That rollup's cells in ``span``, outside test casinos."""
-        rollup = self.minute_rollup(rollup_dir, lambda _: span.contains("created_at"))
-        return exclude_test_casinos(rollup.cells(span), self["casinos"])
+    def traffic_cells(self, span: Span = ALL_TIME) -> DataFrame:
+        """The minute rollup's cells in ``span``, outside test casinos."""
+        return exclude_test_casinos(self.minute_rollup().cells(span), self["casinos"])

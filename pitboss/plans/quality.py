@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from pitboss.functions.clock import utc_day
 from pitboss.operators import quality, schedule
+from pitboss.operators.bets import real_money
 from pitboss.operators.dimensions import exclude_test_casinos
+from pitboss.operators.versions import current_bets
+from pitboss.plans import rules
 from pitboss.plans.defaults import AS_OF, SETTINGS, UNTIL
 from pitboss.plans.inputs import Inputs
-from pitboss.session import scratch_dir
+from pitboss.session import run_together, scratch_dir
 from pitboss.settings import QualityRule, Settings
 from pitboss.sources.dataset import EVENT_DAY
-from pitboss.sources.table import overwrite_each
-from pitboss.stores.history import History
+from pitboss.sources.outputs import Editions
+from pitboss.stores.history import store_history
 
 
 def missing_dimensions_check(
@@ -32,9 +35,7 @@ def missing_dimensions_check(
     One row per feed that had records and per check, with the flagged share as ``null_pct``. Healthy fields show
     0, and a single bad record never rounds down to it.
     """
-    data, rule = Inputs(spark, data_dir), settings.quality
-    records = data.records(quality.window_at(as_of, rule), feed_dir)
-    return quality.missing_now(records, quality.built_in_checks(rule.checks, data), as_of, rule)
+    return rules.missing_fields(Inputs(spark, data_dir, feed_dir=feed_dir), as_of, settings.quality)
 
 
 def _every_minute(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
@@ -117,7 +118,7 @@ def missing_dimensions_alerting(
     rates = quality.missing_by_window(data.records(), quality.built_in_checks(rule.checks, data), rule)
     ticks = quality.at_ticks(rates.where("flagged > 0"), rule)
     events = schedule.alert_history(ticks, ("feed_type", "field"), "null_pct", rule.every, rule.pending, until)
-    return History(spark, out_dir or scratch_dir(spark, "missing_field_alerts")).overwrite(events.drop("active_since"))
+    return store_history(events.drop("active_since"), out_dir or scratch_dir(spark, "missing_field_alerts"))
 
 
 def missing_field_bursts(spark: SparkSession, data_dir: str, *, settings: Settings = SETTINGS) -> DataFrame:
@@ -159,6 +160,26 @@ def feed_quarantine(
     out_dir = out_dir or scratch_dir(spark, "screened_feed")
     records = exclude_test_casinos(data.raw_feed(), data["casinos"]).withColumn(EVENT_DAY, utc_day("created_at"))
     checked = quality.with_reasons(records, quality.built_in_checks(settings.quality.checks, data))
-    routed = checked.withColumn("table", F.expr("if(reasons = '', 'accepted', 'quarantined')"))
-    tables = overwrite_each(routed, out_dir, {"accepted": records.schema, "quarantined": checked.schema}, EVENT_DAY)
-    return tables["quarantined"].read().select("feed", "mongo_id", "row_version", "created_at", "reasons")
+    accepted = Editions(spark, f"{out_dir}/accepted", EVENT_DAY, rebalance=False)
+    quarantined = Editions(spark, f"{out_dir}/quarantined", EVENT_DAY)
+    run_together(
+        spark,
+        lambda: accepted.replace(checked.where("reasons = ''").drop("reasons")),
+        lambda: quarantined.replace(checked.where("reasons != ''")),
+    )
+    return quarantined.read().select("feed", "mongo_id", "row_version", "created_at", "reasons")
+
+
+def ggr_report(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
+    """Publish the daily revenue table that the checks protect: real-money play by casino, game, country and currency.
+
+    One row per day, feed, ``dimension`` and ``member``, and a ``total``. Whatever a check would flag is gathered under
+    the member ``''``, so every dimension adds up to the total, except for its exact distinct ``players``.
+    """
+    data = Inputs(spark, data_dir, feed_dir=feed_dir)
+    settled = real_money(current_bets(data.feed()), data["casinos"], data["currencies"])
+    names = ("casino", "game", "country", "currency")
+    report = quality.attributed_revenue(settled, dict(zip(names, quality.built_in_checks(names, data))))
+    return Editions(spark, out_dir or scratch_dir(spark, "ggr_report"), "bet_day").overwrite(report)

@@ -110,3 +110,22 @@ SELECT feed_type, field, min(minute_start) AS started_at, max(minute_start) + IN
        max(sent) AS top_flagged
 FROM counted GROUP BY feed_type, field, run
 """
+
+GGR_REPORT = f"""{INPUTS},
+attributed AS (
+    SELECT *, unnest(['total', 'casino', 'game', 'country', 'currency']) AS dimension, unnest([
+        'all',
+        if(wl_id IN (SELECT wl_id FROM casinos_now WHERE NOT is_deleted), wl_id, ''),
+        if(game_id IN (SELECT game_id FROM listed_games), game_id, ''),
+        if(regexp_full_match(country, '[A-Z][A-Z]'), country, ''),
+        if(currency IN (SELECT symbol FROM currencies_now WHERE NOT is_deleted), currency, '')
+    ]) AS member
+    FROM real_money
+)
+SELECT created_at::DATE AS bet_day, feed, dimension, member, count(*) AS actions,
+       count(DISTINCT (wl_id, wl_user_id)) AS players, sum(converted_bet)::DECIMAL(28, 4) AS bet_eur,
+       sum(converted_win)::DECIMAL(28, 4) AS win_eur,
+       (sum(converted_bet) - sum(converted_win))::DECIMAL(28, 4) AS ggr_eur,
+       count(*) FILTER (bet_size > 0 AND converted_bet = 0) AS unconverted
+FROM attributed GROUP BY ALL
+"""

@@ -17,7 +17,9 @@ from pitboss.stores.minute_rollup import MinuteRollup
 
 def _rollup_at(data: Inputs, rollup_dir: str | None, as_of: datetime) -> MinuteRollup:
     """The rollup at ``rollup_dir``, or a new one of the rows that had arrived before ``as_of``."""
-    return data.minute_rollup(rollup_dir, lambda _: Span(end=as_of).contains("synced_at"))
+    if rollup_dir is not None:
+        return MinuteRollup(data.spark, rollup_dir)
+    return data.rolled_up(data.feed().where(Span(end=as_of).contains("synced_at")))
 
 
 def reconcile_rollup(

@@ -12,19 +12,20 @@ from pitboss.operators import rollups
 from pitboss.plans.defaults import AS_OF
 from pitboss.plans.inputs import Inputs
 from pitboss.session import scratch_dir
-from pitboss.sources.table import Table
-from pitboss.stores.bet_totals import daily_totals
-from pitboss.stores.minute_rollup import RETENTION, MinuteRollup
+from pitboss.stores.bet_totals import daily_totals, slot_ggr_totals
+from pitboss.stores.minute_rollup import RETENTION, MinuteRollup, backfill_span, days_to_expire
 
 
-def minute_rollup_build(spark: SparkSession, data_dir: str, *, rollup_dir: str | None = None) -> DataFrame:
+def minute_rollup_build(
+    spark: SparkSession, data_dir: str, *, rollup_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Load all of both feeds into the minute rollup, creating it if need be, and return its counts.
 
     One row per minute, feed, game and casino with its distinct ``bets``. The table itself holds sketches, so
     loading the same rows again changes no count.
     """
     rollup = MinuteRollup(spark, rollup_dir or scratch_dir(spark, "minute_rollup"))
-    rollup.load(Inputs(spark, data_dir).feed())
+    rollup.load(Inputs(spark, data_dir, feed_dir=feed_dir).feed())
     return rollup.counts()
 
 
@@ -36,7 +37,7 @@ def minute_rollup_backfill(
     Bets that the rollup has already caught are not counted again, so this is also safe to rerun.
     """
     rollup = MinuteRollup(spark, rollup_dir)
-    rollup.backfill(Inputs(spark, data_dir).feed(), as_of, days)
+    rollup.load(Inputs(spark, data_dir).feed(span=backfill_span(as_of, days)))
     return rollup.counts()
 
 
@@ -48,7 +49,7 @@ def minute_rollup_compact(spark: SparkSession, *, rollup_dir: str) -> DataFrame:
     """
     rollup = MinuteRollup(spark, rollup_dir)
     rollup.compact()
-    return rollups.with_bet_count(rollup.cells()).select(*rollups.CELL_KEY, "merged_rows", "bets")
+    return rollup.cells().select(*rollups.CELL_KEY, "merged_rows", "bets")
 
 
 def minute_rollup_retention(
@@ -64,7 +65,7 @@ def minute_rollup_retention(
     A cell expires once its minute is ``retention`` old. Whole days are dropped without being read, and only the
     day of the cut is rewritten.
     """
-    rollup = Inputs(spark, data_dir).minute_rollup(rollup_dir)
+    rollup = Inputs(spark, data_dir, rollup_dir=rollup_dir).minute_rollup()
     before = rollup.merged_cells()
     rollup.expire(as_of, retention)
     return rollups.retention_report(before, rollup.merged_cells())
@@ -75,28 +76,56 @@ def rollup_distinct_bets(spark: SparkSession, data_dir: str, *, rollup_dir: str
 
     One row per feed, game and ``period``, which is a date or ``all``. Test casinos are left out.
     """
-    counts = rollups.bets_by_day_and_overall(Inputs(spark, data_dir).traffic_cells(rollup_dir))
+    counts = rollups.bets_by_day_and_overall(Inputs(spark, data_dir, rollup_dir=rollup_dir).traffic_cells())
     return counts.withColumn("bets", F.col("bets").cast("double"))
 
 
-def slot_ggr_rollup(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def slot_ggr_rollup(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Build the quarter-hour totals of real-money slot play. The RTP alert reads them as ``slot_ggr_dir``.
 
     One row per quarter hour, game and player. Only a bet's current version counts, so a cancelled bet is gone.
     """
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, feed_dir=feed_dir)
     totals = rollups.slot_ggr(data.feed("slot"), data["casinos"], data["currencies"])
-    table = Table(spark, out_dir or scratch_dir(spark, "slot_ggr"), "bet_day", ["bucket_start"])
+    table = slot_ggr_totals(spark, out_dir or scratch_dir(spark, "slot_ggr")).table
     return table.overwrite(totals.withColumn("bet_day", utc_day("bucket_start"))).drop("bet_day")
 
 
-def daily_rollup(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def slot_ggr_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    retention: timedelta = RETENTION,
+    slot_ggr_dir: str | None = None,
+) -> DataFrame:
+    """Expire the stored quarter-hour slot totals, and report what each day kept and lost.
+
+    A row expires once its quarter hour is ``retention`` old; the feed is not touched. Without ``slot_ggr_dir``, the
+    totals are built first. A stream brings a day back if one of its bets is corrected, until this runs again.
+    """
+    if slot_ggr_dir is None:
+        slot_ggr_dir = scratch_dir(spark, "slot_ggr")
+        slot_ggr_rollup(spark, data_dir, out_dir=slot_ggr_dir)
+    totals = slot_ggr_totals(spark, slot_ggr_dir)
+    before = totals.read()
+    days, cut_day = days_to_expire(totals.table, as_of, retention)
+    if days:
+        totals.drop(days, keeping=rollups.unexpired(totals.table.read([cut_day]), "bucket_start", as_of, retention))
+    return rollups.ggr_retention_report(before, totals.read())
+
+
+def daily_rollup(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
     """Build the bets per day, game and test flag. The inactivity alert reads them as ``daily_dir``.
 
     Both feeds count together, and each bet counts once, where its current version puts it.
     """
-    data = Inputs(spark, data_dir)
-    table = Table(spark, out_dir or scratch_dir(spark, "daily_rollup"), sort_by=["bet_day"])
+    data = Inputs(spark, data_dir, feed_dir=feed_dir)
+    table = daily_totals(spark, out_dir or scratch_dir(spark, "daily_rollup")).table
     return table.overwrite(rollups.daily_bets(data.feed(), data["casinos"]))
 
 
@@ -114,7 +143,7 @@ def daily_rollup_refresh(
     """
     data = Inputs(spark, data_dir)
     daily = daily_totals(spark, daily_dir)
-    before = daily.read() if daily.table.current().version else None
+    before = daily.read() if daily.table.has() else None
     arrived = data.feed().where(Span(arrived_from, arrived_before).contains("synced_at"))
     daily.apply(rollups.daily_entries(arrived, data["casinos"]))
     after = daily.read()

@@ -33,3 +33,13 @@ DAILY_ROLLUP = f"""{INPUTS}
 SELECT created_at::DATE AS bet_day, game_id, wl_id IN (FROM test_casinos) AS is_test, count(*) AS bets
 FROM current_rows WHERE feed = 'live' OR bet_size > 0 GROUP BY ALL
 """
+
+SLOT_GGR_RETENTION = f"""
+SELECT bucket_start::DATE AS bucket_day, count(*) FILTER (NOT kept) AS rows_dropped,
+       sum(if(kept, 0, bet_eur))::DECIMAL(28, 4) AS bet_eur_dropped, count(*) FILTER (kept) AS rows_kept,
+       sum(if(kept, bet_eur, 0))::DECIMAL(28, 4) AS bet_eur_kept,
+       sum(if(kept, win_eur, 0))::DECIMAL(28, 4) AS win_eur_kept,
+       sum(if(kept, actions, 0))::BIGINT AS actions_kept, min(bucket_start) FILTER (kept) AS oldest_kept
+FROM (SELECT *, bucket_start + INTERVAL 8 DAY > TIMESTAMP '2024-02-09 12:07:00' AS kept FROM ({SLOT_GGR_ROLLUP}))
+GROUP BY ALL
+"""

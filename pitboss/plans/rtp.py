@@ -10,11 +10,12 @@ from pitboss.functions.clock import DAY, floor_to
 from pitboss.operators import rtp, rtp_history, schedule
 from pitboss.operators.rtp_search import SearchSpace, search_settings
 from pitboss.operators.rtp_winners import explain_spikes
+from pitboss.plans import rules
 from pitboss.plans.defaults import AS_OF, SETTINGS, UNTIL
 from pitboss.plans.inputs import Inputs
 from pitboss.session import scratch_dir
 from pitboss.settings import Settings
-from pitboss.stores.history import History
+from pitboss.stores.history import store_history
 
 _FIGURES = (*rtp.MEASURES, "players", "top_net_win_eur", "rtp_raw_pct", "rtp_ex_top_pct")
 
@@ -25,6 +26,7 @@ def rtp_spike(
     *,
     as_of: datetime = AS_OF,
     settings: Settings = SETTINGS,
+    feed_dir: str | None = None,
     slot_ggr_dir: str | None = None,
 ) -> DataFrame:
     """Games whose RTP over the last 4, 12 or 24 hours is too high even without their biggest winner.
@@ -32,9 +34,7 @@ def rtp_spike(
     One row per game and window that has enough stake, players and actions and is above its threshold, highest
     first. A single jackpot cannot raise the alert, but ``rtp_actual_pct`` shows the RTP with everyone in it.
     """
-    data, rule = Inputs(spark, data_dir), settings.rtp
-    play = data.play(rtp.extent_at(as_of, rule), slot_ggr_dir)
-    return rtp.rtp_spikes(play, data["game_names"], as_of, rule)
+    return rules.rtp_spikes(Inputs(spark, data_dir, feed_dir=feed_dir, slot_ggr_dir=slot_ggr_dir), as_of, settings.rtp)
 
 
 def rtp_spike_game_targets(
@@ -43,14 +43,15 @@ def rtp_spike_game_targets(
     *,
     as_of: datetime = AS_OF,
     settings: Settings = SETTINGS,
+    feed_dir: str | None = None,
     slot_ggr_dir: str | None = None,
 ) -> DataFrame:
     """The RTP alert with each game held to the target in its catalog entry.
 
     A game without a usable target is held to the rule's. Each row shows the target and the threshold it gave.
     """
-    data, rule = Inputs(spark, data_dir), settings.rtp
-    play = data.play(rtp.extent_at(as_of, rule), slot_ggr_dir)
+    data, rule = Inputs(spark, data_dir, feed_dir=feed_dir, slot_ggr_dir=slot_ggr_dir), settings.rtp
+    play = data.play(rtp.extent_at(as_of, rule))
     return rtp.spikes_over_game_targets(play, data["games"], data["game_names"], as_of, rule)
 
 
@@ -60,6 +61,7 @@ def rtp_spike_by_casino(
     *,
     as_of: datetime = AS_OF,
     settings: Settings = SETTINGS,
+    feed_dir: str | None = None,
     slot_ggr_dir: str | None = None,
 ) -> DataFrame:
     """Where a game is overpaying: at one casino that has it set up wrongly, or at all of them alike.
@@ -67,8 +69,8 @@ def rtp_spike_by_casino(
     One row per casino that played a game and window in ``rtp_spike``. A fault in the game itself gives each
     casino about the same ``excess_share_pct``, its share of the win beyond the target, as ``stake_share_pct``.
     """
-    play = Inputs(spark, data_dir).play(rtp.extent_at(as_of, settings.rtp), slot_ggr_dir)
-    return rtp.spikes_by_casino(play, as_of, settings.rtp)
+    data = Inputs(spark, data_dir, feed_dir=feed_dir, slot_ggr_dir=slot_ggr_dir)
+    return rtp.spikes_by_casino(data.play(rtp.extent_at(as_of, settings.rtp)), as_of, settings.rtp)
 
 
 def rtp_window_scores(
@@ -143,7 +145,7 @@ def rtp_spike_alerting(
     rule = settings.rtp
     ticks = rtp_history.breaching_ticks(Inputs(spark, data_dir).play(), rule, until).select("*", rtp.actual_rtp())
     events = schedule.alert_history(ticks, rtp.WINDOW_KEY, "rtp_actual_pct", rule.every, rule.pending, until)
-    return History(spark, out_dir or scratch_dir(spark, "rtp_alerts")).overwrite(events)
+    return store_history(events, out_dir or scratch_dir(spark, "rtp_alerts"))
 
 
 def rtp_limits_fitted(

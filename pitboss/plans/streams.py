@@ -1,8 +1,7 @@
-"""The streaming jobs. Each takes in what its tables hold, in about ``batches`` micro-batches, and stops.
+"""The streaming jobs. Each takes in what has arrived, in about ``batches`` micro-batches of whole files, and stops.
 
-Tables that are folders may keep growing: run a job again with the same ``out_dir``, and it takes in only the
-new files. The exceptions are the jobs that need their input in order, which replay the tables as they are;
-for live data, ``serve`` their classes from ``pitboss.streaming`` on an inbox that a producer fills.
+Run a job again with the same ``out_dir``, and it takes in just the files that were added to its tables since. With
+``inbox_dir`` it follows the deliveries to an inbox instead. Nothing is copied, and no row is ever too late.
 """
 
 from __future__ import annotations
@@ -11,57 +10,80 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboss.functions.clock import END_OF_TIME
 from pitboss.plans.defaults import BATCHES, SETTINGS, UNTIL
 from pitboss.session import scratch_dir
 from pitboss.settings import INGESTION_SLACK, Settings
 from pitboss.sources.dataset import Dataset
-from pitboss.sources.schemas import FEED_TABLES
 from pitboss.streaming.alerts import AlertStatesJob, OutboxJob
 from pitboss.streaming.arrivals import ArrivalRateJob
 from pitboss.streaming.closing import MissingFieldsJob, VolumeDropJob
-from pitboss.streaming.stored import run_on_tables
+from pitboss.streaming.job import StreamJob
+from pitboss.streaming.stored import arriving_files
 from pitboss.streaming.tables import CurrentBetsJob, GameSilenceJob, MinuteRollupJob, SlotGgrJob, SlotRtpWindowsJob
 
-# With so many batches, the feeds are streamed without a copy even if each is a single file.
-_ONE_PER_FEED = len(FEED_TABLES)
+
+def _run(job: StreamJob, data: Dataset, inbox_dir: str | None, batches: int, as_of: datetime | None = None) -> DataFrame:
+    job.catch_up(arriving_files(job, data, inbox_dir, batches))
+    if as_of is not None:
+        job.advance(as_of)
+    return job.result()
 
 
 def minute_rollup_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = BATCHES,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Keep the minute rollup current from both feeds, through updates, late rows and restarts.
 
-    Returns the counts of ``minute_rollup_build``. There is no watermark, so no row is ever too late.
+    Returns the counts of ``minute_rollup_build``. A row lands in its own minute however late it comes.
     """
+    data = Dataset(spark, data_dir)
     job = MinuteRollupJob(spark, out_dir or scratch_dir(spark, "minute_rollup"))
-    run_on_tables(job, Dataset(spark, data_dir), batches)
-    return job.result()
+    return _run(job, data, inbox_dir, batches)
 
 
 def arrival_rate_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = BATCHES,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Count the rows that each feed delivers every five minutes, which shows stalls and the bursts after them."""
+    data = Dataset(spark, data_dir)
     job = ArrivalRateJob(spark, out_dir or scratch_dir(spark, "arrival_rates"))
-    run_on_tables(job, Dataset(spark, data_dir), batches)
-    return job.result()
+    return _run(job, data, inbox_dir, batches)
 
 
 def current_bets_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = BATCHES,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Keep the current state of each live bet by upserting its versions as they arrive.
 
     Returns one row per bet. A copy or an older version that arrives late changes nothing.
     """
+    data = Dataset(spark, data_dir)
     job = CurrentBetsJob(spark, out_dir or scratch_dir(spark, "current_bets"), "live")
-    run_on_tables(job, Dataset(spark, data_dir), batches)
-    return job.result()
+    return _run(job, data, inbox_dir, batches)
 
 
 def slot_ggr_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = BATCHES,
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Keep the quarter-hour slot totals current, taking back bets that are later cancelled or corrected.
 
@@ -69,8 +91,7 @@ def slot_ggr_stream(
     """
     data = Dataset(spark, data_dir)
     job = SlotGgrJob(data, out_dir or scratch_dir(spark, "slot_ggr"))
-    run_on_tables(job, data, batches)
-    return job.result()
+    return _run(job, data, inbox_dir, batches)
 
 
 def slot_rtp_windows_stream(
@@ -80,15 +101,16 @@ def slot_rtp_windows_stream(
     settings: Settings = SETTINGS,
     batches: int = BATCHES,
     out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Keep each slot game's rolling 4, 12 and 24-hour RTP current, advancing every quarter hour.
 
     Returns one row per game, window length and window end that holds any play. A late row updates all its
     windows.
     """
+    data = Dataset(spark, data_dir)
     job = SlotRtpWindowsJob(spark, out_dir or scratch_dir(spark, "slot_rtp_windows"), settings.rtp)
-    run_on_tables(job, Dataset(spark, data_dir), batches)
-    return job.result()
+    return _run(job, data, inbox_dir, batches)
 
 
 def game_silence_stream(
@@ -97,8 +119,9 @@ def game_silence_stream(
     *,
     until: datetime = UNTIL,
     settings: Settings = SETTINGS,
-    batches: int = _ONE_PER_FEED,
+    batches: int = BATCHES,
     out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Track every spell of an hour or more in which a catalog game had no bets.
 
@@ -107,27 +130,30 @@ def game_silence_stream(
     """
     data = Dataset(spark, data_dir)
     job = GameSilenceJob(data, out_dir or scratch_dir(spark, "silences"), settings.inactivity, until)
-    run_on_tables(job, data, batches)
-    return job.result()
+    return _run(job, data, inbox_dir, batches)
 
 
 def missing_dimensions_stream(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = END_OF_TIME,
+    as_of: datetime | None = None,
     settings: Settings = SETTINGS,
-    batches: int = _ONE_PER_FEED,
+    batches: int = BATCHES,
     out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Run the missing-field checks on the arriving feeds, closing each minute once after its slack.
 
-    The minutes whose slack is over at ``as_of`` are closed; later ones stay open for the next run.
+    The minutes whose slack is over at ``as_of`` are closed and returned; later ones stay open for the next run.
+    Only a clock can close a minute. Without one, the open minutes are stored and returned too, as they stand.
     """
     data = Dataset(spark, data_dir)
     job = MissingFieldsJob(data, out_dir or scratch_dir(spark, "missing_fields"), settings.quality)
-    run_on_tables(job, data, batches, as_of)
-    return job.result()
+    if as_of is not None:
+        return _run(job, data, inbox_dir, batches, as_of)
+    job.catch_up(arriving_files(job, data, inbox_dir, batches))
+    return job.result_so_far()
 
 
 def volume_drop_stream(
@@ -136,8 +162,9 @@ def volume_drop_stream(
     *,
     as_of: datetime = UNTIL + INGESTION_SLACK,
     settings: Settings = SETTINGS,
-    batches: int = _ONE_PER_FEED,
+    batches: int = BATCHES,
     out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Judge bet volume as each quarter hour closes, on the rows that had arrived by then.
 
@@ -145,25 +172,24 @@ def volume_drop_stream(
     """
     data = Dataset(spark, data_dir)
     job = VolumeDropJob(data, out_dir or scratch_dir(spark, "volume_verdicts"), settings.volume)
-    run_on_tables(job, data, batches, as_of)
-    return job.result()
+    return _run(job, data, inbox_dir, batches, as_of)
 
 
 def alert_states_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Carry each alert's pending and firing state along as evaluations arrive, and return where it ends.
 
-    Returns one row per series that ever breached. Its events are stored as they happen, in ``events``.
+    Returns one row per series that ever breached. Its events are stored as they happen, in ``events``. A run takes
+    all new files as one batch, so that each tick comes with its samples.
     """
     data = Dataset(spark, data_dir)
     job = AlertStatesJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
-    run_on_tables(job, data, batches)
-    return job.result()
+    return _run(job, data, inbox_dir, batches=1)
 
 
 def notification_outbox_stream(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Turn arriving evaluations into chat messages in an outbox, each written exactly once.
 
@@ -172,5 +198,4 @@ def notification_outbox_stream(
     """
     data = Dataset(spark, data_dir)
     job = OutboxJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
-    run_on_tables(job, data, batches)
-    return job.result()
+    return _run(job, data, inbox_dir, batches=1)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pitboss.functions.clock import HOUR, floor_to
 from pitboss.operators import schedule, volume, volume_history
 from pitboss.operators.forecast import ForecastModel, forecast_hours
+from pitboss.plans import rules
 from pitboss.plans.defaults import AS_OF, SETTINGS, UNTIL
 from pitboss.plans.inputs import Inputs
 from pitboss.session import scratch_dir
 from pitboss.settings import Settings
-from pitboss.stores.history import History
+from pitboss.stores.history import store_history
 
 
 def volume_drop_raw(
@@ -31,9 +32,9 @@ def volume_drop_raw(
     row per series that breaches, worst first, so an empty result means that all is well. This form needs no
     rollup, but reads a day of raw rows and counts every version of a bet.
     """
-    data, rule = Inputs(spark, data_dir), settings.volume
+    data, rule = Inputs(spark, data_dir, feed_dir=feed_dir), settings.volume
     periods = volume.periods_at(as_of, rule)
-    counts = volume.row_counts(data.traffic(periods.extent, feed_dir), periods)
+    counts = volume.row_counts(data.traffic(periods.extent), periods)
     return volume.volume_drops(counts, data["game_names"], rule)
 
 
@@ -48,12 +49,9 @@ def volume_drop_rollup(
     """Games, or the platform, far below their 24-hour average, by distinct bets in the minute rollup.
 
     The same rule and columns as ``volume_drop_raw``, and the form to schedule: given ``rollup_dir``, it does not
-    touch the feeds. Without it, the hours that the rule looks at are rolled up and stored first.
+    touch the feeds. Without it, the whole rollup is built and stored first.
     """
-    data, rule = Inputs(spark, data_dir), settings.volume
-    periods = volume.periods_at(as_of, rule)
-    counts = volume.rollup_counts(data.traffic_cells(rollup_dir, periods.extent), periods)
-    return volume.volume_drops(counts, data["game_names"], rule)
+    return rules.volume_drops(Inputs(spark, data_dir, rollup_dir=rollup_dir), as_of, settings.volume)
 
 
 def casino_volume_drop(
@@ -70,7 +68,7 @@ def casino_volume_drop(
     come from the minute rollup; ``breaching`` is the verdict.
     """
     periods = volume.periods_at(as_of, settings.volume)
-    cells = Inputs(spark, data_dir).traffic_cells(rollup_dir, periods.extent)
+    cells = Inputs(spark, data_dir, rollup_dir=rollup_dir).traffic_cells(periods.extent)
     scores = volume.score_casinos(volume.rollup_counts(cells, periods, ["wl_id"]), settings.volume)
     return scores.withColumns({estimate: scores[estimate].cast("double") for estimate in ("cur_bets", "base_bets")})
 
@@ -168,7 +166,7 @@ def volume_drop_alerting(
     scores = volume_history.backtest(Inputs(spark, data_dir).traffic(), until, rule)
     ticks = volume_history.breaching_ticks(scores, rule)
     events = schedule.alert_history(ticks, volume.SERIES_KEY, "pct_of_baseline", rule.every, rule.pending, until)
-    return History(spark, out_dir or scratch_dir(spark, "volume_alerts")).overwrite(events)
+    return store_history(events, out_dir or scratch_dir(spark, "volume_alerts"))
 
 
 def outage_free_baseline(

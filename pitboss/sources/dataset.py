@@ -51,23 +51,27 @@ def unified_feed(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 class Dataset:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``elsewhere`` names other such folders for single tables.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, elsewhere: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.path = str(path)
-        self._folder = Folder(spark, path)
+        moved = {name: Folder(spark, folder) for name, folder in (elsewhere or {}).items()}
+        self._folders = dict.fromkeys(SCHEMAS, Folder(spark, path)) | moved
 
     def path_of(self, name: str) -> str:
         """The table's file or folder."""
-        return self._folder.path(TABLE_ENTRY.format(name))
+        return self._folders[name].path(TABLE_ENTRY.format(name))
 
     def check(self, name: str) -> None:
         """Raise ``SchemaError`` if a column of the table is missing or mistyped.
 
         A declared schema alone would turn a missing column into nulls, and so into false alerts.
         """
-        path, modified = self.path_of(name), self._folder.modified(TABLE_ENTRY.format(name))
+        path, modified = self.path_of(name), self._folders[name].modified(TABLE_ENTRY.format(name))
         if _checked.get(path) != modified:
             check_columns(name, self.spark.read.parquet(path).schema, SCHEMAS[name])
             _checked[path] = modified
@@ -87,11 +91,11 @@ class Dataset:
 
     def size(self, name: str) -> int:
         """The bytes in a table's files."""
-        return self._folder.size(TABLE_ENTRY.format(name))
+        return self._folders[name].size(TABLE_ENTRY.format(name))
 
     def is_single_file(self, name: str) -> bool:
         """Whether a table is a file, rather than a folder to which more files can be added."""
-        return self._folder.is_file(TABLE_ENTRY.format(name))
+        return self._folders[name].is_file(TABLE_ENTRY.format(name))
 
     def raw_feed(self, *feeds: str, span: Span = ALL_TIME) -> DataFrame:
         """Every row version of the named feeds (both by default) that was created in ``span``, values untouched."""

@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 # a task can read and that a filter can skip, so smaller ones keep reads parallel and selective.
 ROWS_PER_GROUP = 200_000
 
+_WRITE_ID_CHARS = 36
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows to a new folder; it is an error if that exists."""
-    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).partitionBy(*partition_by).parquet(path)
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+    """Write the rows to a new folder, or with the mode ``append`` to one that may exist."""
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).partitionBy(*partition_by).parquet(path, mode)
+
+
+def count_writes(spark: SparkSession, path: str) -> int:
+    """How many writes have left files in a folder. Spark names a file by its task and then by its write."""
+    return len({name.split("-", 2)[-1][:_WRITE_ID_CHARS] for name in Folder(spark, path).matches("*.parquet")})
 
 
 class Folder:
@@ -34,9 +41,6 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
 
-    def exists(self, name: str) -> bool:
-        return self._fs.exists(self._at(name))
-
     def is_file(self, name: str) -> bool:
         return self._fs.getFileStatus(self._at(name)).isFile()
 
@@ -51,24 +55,19 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, in order."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus(self._at(pattern)) or ()]
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, in order."""
+        found = (entry.getPath().toString() for entry in self._fs.globStatus(self._at(pattern)) or ())
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
+        """The last part of the last path that matches, without fetching the others."""
         entries = self._fs.globStatus(self._at(pattern))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, name: str, text: str) -> None:
-        self.write_bytes(name, text.encode())
+    def make(self, name: str) -> None:
+        """Create a folder unless it exists."""
+        self._fs.mkdirs(self._at(name))
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file; it is an error if it exists."""
@@ -78,20 +77,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, staged: str, name: str) -> bool:
-        """Give a finished file or folder its final name. False if that name is taken."""
+    def rename(self, staged: str, name: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
         target = self._at(name)
         self._fs.mkdirs(target.getParent())
-        return not self._fs.exists(target) and self._fs.rename(self._at(staged), target)
-
-    def rename(self, staged: str, name: str) -> None:
-        """Like ``publish``, for a name that nobody else can have taken."""
-        if not self.publish(staged, name):
+        if self._fs.exists(target) or not self._fs.rename(self._at(staged), target):
             raise OSError(f"could not rename {self.path(staged)} to {name}")
 
-    def remove(self, name: str) -> None:
-        self._fs.delete(self._at(name), True)
-
     def remove_at_exit(self) -> None:
         """Remove the whole folder when the session's JVM ends."""
         self._fs.deleteOnExit(self._hadoop_path(self.root))

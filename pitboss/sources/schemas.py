@@ -1,4 +1,4 @@
-"""The declared schemas of the input tables."""
+"""The declared schemas of the tables."""
 
 from __future__ import annotations
 
@@ -53,6 +53,20 @@ FEED = _schema(
     synced_at=INSTANT,
 )
 
+# The stored tables that the rules read.
+LANDED_FEED = _schema(feed=TEXT, event_day=T.DateType(), **{column.name: column.dataType for column in FEED})
+ROLLUP_CELLS = _schema(
+    minute_start=INSTANT,
+    feed=TEXT,
+    game_id=TEXT,
+    wl_id=TEXT,
+    arrived_by=INSTANT,
+    bet_sketch=T.BinaryType(),
+    bets=LONG,
+    merged_rows=LONG,
+    rollup_day=T.DateType(),
+)
+
 SCHEMAS = {
     "slot_actions": FEED,
     "live_bets": FEED,

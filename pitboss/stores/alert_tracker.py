@@ -11,80 +11,83 @@ from pitboss.operators import alert_runs
 from pitboss.operators.evaluations import SERIES_KEY, with_labels
 from pitboss.operators.messages import digests
 from pitboss.session import run_together
+from pitboss.sources.outputs import Editions
 from pitboss.sources.schemas import LABELS
-from pitboss.sources.table import Snapshot, Table
-from pitboss.stores.history import History, outbox_at
+from pitboss.stores.history import OUTBOX_ORDER, History
 
 
 class AlertTracker:
-    """Keeps ``runs``, appends ``events`` as they happen and, with ``notify``, messages to the ``outbox``.
+    """Keeps the runs of breaches, appends ``events`` as they happen and, with ``notify``, messages to the ``outbox``.
 
     Only the runs that are still open are read and rewritten; those that have ended are just appended.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: DataFrame, *, notify: bool = True) -> None:
-        self.runs = Table(spark, f"{path}/runs", partition_by="phase", rebalance=False, merge_loads=True)
-        self.last_ticks = Table(spark, f"{path}/last_ticks")
+        self.recent_runs = Editions(spark, f"{path}/recent_runs")
+        self.ended_runs = History(spark, f"{path}/ended_runs", "ended_at")
+        self.last_ticks = Editions(spark, f"{path}/last_ticks")
         self.events = History(spark, f"{path}/events")
-        self.outbox = outbox_at(spark, f"{path}/outbox")
+        self.outbox = History(spark, f"{path}/outbox", sort_by=OUTBOX_ORDER)
         self._spark = spark
         self._rules = rules
         self._notify = notify
 
     def advance(self, ticks: DataFrame, samples: DataFrame, batch_id: int) -> None:
-        """Take in the next ticks, each with its samples. Ticks that are not newer than their rule's last
-        are ignored.
+        """Take in the next ticks in any order, each with its samples. A rule's state never goes back in time, so
+        ticks that are not newer than its last are ignored.
 
         Every write happens once per ``batch_id``, and events are derived from the runs as written. So after
         a stop at any point, the same call finishes what is missing and repeats nothing.
         """
         if self.has_batch(batch_id):
             return
-        seen = self.last_ticks.current()
+        seen = self.last_ticks.read() if self.last_ticks.has() else None
         tried = ticks.select("rule_id", "eval_ts", "failed")
-        runs = self._write_runs(tried, samples, seen, batch_id)
+        if not self.recent_runs.has(batch_id):
+            self.recent_runs.replace(self._touched_runs(tried, samples, seen), number=batch_id)
+        runs = self.recent_runs.read()
         keep = [name for name in (*SERIES_KEY, "labels", "last_seen") if name in runs.columns]
         events = _unseen(alert_runs.transitions(runs, keep))
         writes = [
-            partial(self.events.append, events.drop("labels"), batch_id=batch_id),
-            partial(self._write_last_ticks, tried, seen, batch_id),
+            partial(self.ended_runs.append, runs.where("ended_at IS NOT NULL"), batch_id),
+            partial(self.events.append, events.drop("labels"), batch_id),
+            partial(self.last_ticks.replace, _last_ticks(tried, seen), number=batch_id),
         ]
         if self._notify:
-            writes.append(lambda: self.outbox.append(digests(events, self._rules), batch_id=batch_id))
+            writes.append(lambda: self.outbox.append(digests(events, self._rules), batch_id))
         run_together(self._spark, *writes)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch has been taken in completely."""
-        written_last = [self.events.table, self.last_ticks, *([self.outbox.table] if self._notify else [])]
-        return all(table.current().has_batch(batch_id) for table in written_last)
+        written_last = [self.ended_runs, self.events, self.last_ticks, *([self.outbox] if self._notify else [])]
+        return all(table.has(batch_id) for table in written_last)
 
     def states(self) -> DataFrame:
         """The present state of every series that has ever breached."""
-        return alert_runs.latest_states(self.runs.read(), self.last_ticks.read())
+        return alert_runs.latest_states(self._open_runs().unionByName(self.ended_runs.read()), self.last_ticks.read())
 
-    def _write_runs(self, ticks: DataFrame, samples: DataFrame, seen: Snapshot, batch_id: int) -> DataFrame:
-        """Store the runs that the batch touches, each with the tick up to which its events were ``last_seen``."""
-        still_open = self.runs.current().only(["open"])
-        carried = still_open.rows() if still_open.folders else None
+    def _open_runs(self) -> DataFrame:
+        return self.recent_runs.read().where("ended_at IS NULL")
+
+    def _touched_runs(self, ticks: DataFrame, samples: DataFrame, seen: DataFrame | None) -> DataFrame:
+        """The runs that were open or begin now, each with the tick up to which its events were ``last_seen``."""
+        carried = self._open_runs() if self.recent_runs.has() else None
         runs = alert_runs.continued_runs(carried, self._rules, _unseen(_with_last_seen(ticks, seen)), samples)
         if self._notify:
             labels = samples.select("rule_id", *LABELS)
             runs = with_labels(runs, labels if carried is None else labels.union(carried.select("rule_id", "labels.*")))
-        phased = _with_last_seen(runs, seen).withColumn("phase", F.expr("if(ended_at IS NULL, 'open', 'ended')"))
-        return self.runs.write(phased, replacing=still_open, batch_id=batch_id).last_load().rows()
+        return _with_last_seen(runs, seen)
+
 
-    def _write_last_ticks(self, ticks: DataFrame, seen: Snapshot, batch_id: int) -> None:
-        known = ticks.unionByName(seen.rows()) if seen.folders else ticks
-        latest = known.groupBy("rule_id").agg(
-            F.expr("max(eval_ts) AS eval_ts"), F.expr("max_by(failed, eval_ts) AS failed")
-        )
-        self.last_ticks.write(latest, replacing=seen, batch_id=batch_id)
+def _last_ticks(ticks: DataFrame, seen: DataFrame | None) -> DataFrame:
+    known = ticks if seen is None else ticks.unionByName(seen)
+    return known.groupBy("rule_id").agg(F.expr("max(eval_ts) AS eval_ts"), F.expr("max_by(failed, eval_ts) AS failed"))
 
 
-def _with_last_seen(rows: DataFrame, seen: Snapshot) -> DataFrame:
-    if not seen.folders:
+def _with_last_seen(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+    if seen is None:
         return rows.withColumn("last_seen", F.lit(None).cast("timestamp"))
-    return rows.join(seen.rows().selectExpr("rule_id", "eval_ts AS last_seen"), "rule_id", "left")
+    return rows.join(seen.selectExpr("rule_id", "eval_ts AS last_seen"), "rule_id", "left")
 
 
 def _unseen(rows: DataFrame) -> DataFrame:

@@ -5,58 +5,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitboss.functions.ratios import MONEY_TOTAL
+from pitboss.functions.ratios import money_sum
 from pitboss.operators.rollups import DAILY_KEY, GGR_KEY
-from pitboss.operators.versions import version_changes, within_id_ranges
-from pitboss.sources.table import Snapshot, Table
-from pitboss.stores.upserts import Totals
+from pitboss.sources.outputs import Editions
+from pitboss.stores.current_bets import CurrentBets
 
 
 class BetTotals:
-    """Totals in which each bet counts by its highest version, however late and in whatever order it comes.
+    """Totals by day in which each bet counts by its highest version, however late and in whatever order it comes.
 
-    A journal records every entry that became current and, negated, every entry that stopped being so. The
-    totals then absorb what the journal gained. A job that stops between those two writes, or that applies
-    the same rows again, ends with the same totals.
+    Beside them lies the current entry of every bet. A day is summed anew whenever its entries are of a later
+    edition than its totals, so a job that stops in between, or applies the same rows again, ends with the same totals.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], amounts: Sequence[str], count: str) -> None:
-        self.journal = Table(spark, f"{path}/journal", sort_by=["mongo_id"], merge_loads=True)
-        self._totals = Totals(spark, path, "bet_day", keys, count)
-        self.table = self._totals.table
-        self._keys, self._amounts, self._count = list(keys), list(amounts), count
+        self.table = Editions(spark, path, "bet_day", sort_by=keys[:1])
+        self.entries = CurrentBets(spark, f"{path}/entries")
+        self._keys, self._amounts, self._count = keys, amounts, count
 
     def apply(self, entries: DataFrame) -> None:
         """Take in row versions, as ``rollups.daily_entries`` or ``rollups.slot_ggr_entries`` gives them."""
-        journal, totals = self.journal.current(), self.table.current()
-        if totals.version and not journal.version:
-            raise ValueError(f"{totals.path} was built without a journal, so it cannot be updated")
-        if journal.version and not totals.has_batch(journal.version):
-            self._absorb(journal)
-        self._absorb(self.journal.write(version_changes(self._known(journal, entries), entries)))
+        stored = self.entries.table
+        if self.table.has() and not stored.has():
+            raise ValueError("these totals were built without the entries of their bets, so they cannot be updated")
+        self.entries.upsert(entries)
+        summed = self.table.newest()
+        stale = [day for day, edition in stored.newest().items() if edition > summed.get(day, -1)]
+        sums = (money_sum(amount).alias(amount) for amount in self._amounts)
+        counted = stored.read(stale).where("counts").groupBy(*dict.fromkeys((*self._keys, "bet_day")))
+        self.table.replace(counted.agg(*sums, F.count("*").alias(self._count)), stale, stored.last())
+
+    def drop(self, days: Sequence[str], keeping: DataFrame) -> None:
+        """Put ``keeping`` in the place of the totals of some days. The entries get an empty edition, to keep in step."""
+        stored = self.entries.table
+        if stored.has():
+            if not self.table.has(stored.last()):
+                raise ValueError("an update of these totals was stopped midway; finish it first")
+            stored.replace(stored.read(()), ())
+        self.table.replace(keeping, days)
 
     def read(self) -> DataFrame:
-        return self._totals.read().select(*self._keys, *self._amounts, self._count)
-
-    def _known(self, journal: Snapshot, entries: DataFrame) -> DataFrame | None:
-        """The recorded entries that the new ones might supersede."""
-        if not journal.folders:
-            return None
-        return journal.rows().where("weight > 0").where(within_id_ranges(entries, "bet_day"))
-
-    def _absorb(self, journal: Snapshot) -> None:
-        amounts = (f"CAST(weight * {amount} AS {MONEY_TOTAL}) AS {amount}" for amount in self._amounts)
-        counted = journal.last_load().rows().where("counts")
-        changes = counted.selectExpr(*self._totals.keys, *amounts, f"bigint(weight) AS {self._count}")
-        self._totals.add(changes, batch_id=journal.version)
+        return self.table.read().select(*self._keys, *self._amounts, self._count)
 
 
 def daily_totals(spark: SparkSession, path: str) -> BetTotals:
-    """The daily rollup as a table that can be refreshed."""
+    """The stored daily rollup."""
     return BetTotals(spark, path, DAILY_KEY, (), "bets")
 
 
 def slot_ggr_totals(spark: SparkSession, path: str) -> BetTotals:
-    """The quarter-hour slot totals as a table that can be refreshed."""
+    """The stored quarter-hour slot totals."""
     return BetTotals(spark, path, GGR_KEY, ("bet_eur", "win_eur"), "actions")

@@ -3,37 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitboss.functions.clock import utc_day
-from pitboss.operators.versions import BET_KEY, version_changes, within_id_ranges
-from pitboss.stores.upserts import UpsertTable
-
-_VERSION_KEY = [*BET_KEY, "row_version"]
+from pitboss.operators.versions import BET_KEY, latest_version, newer_versions, within_id_ranges
+from pitboss.session import materialize
+from pitboss.sources.outputs import Editions
 
 
 class CurrentBets:
-    """A table with one row per bet, partitioned by the day on which it was placed."""
+    """A table with exactly one row per bet, partitioned by ``bet_day`` and sorted by id."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._rows = UpsertTable(spark, path, "bet_day", combine=_without_superseded, sort_by=["mongo_id"])
-
-    def upsert(self, feed: DataFrame) -> None:
-        """Store each bet's row, unless a version at least as high is there already."""
-        arrivals = feed.withColumn("bet_day", utc_day("created_at"))
-        self._rows.upsert(version_changes(self._known_versions(arrivals), arrivals))
-
-    def read(self) -> DataFrame:
-        return self._rows.read().drop("bet_day", "weight")
-
-    def _known_versions(self, arrivals: DataFrame) -> DataFrame | None:
-        """The stored rows that arrivals might supersede. Only what locates them is read; the rest is null."""
-        stored = self._rows.table.current()
-        if not stored.folders:
-            return None
-        nearby = stored.rows().where(within_id_ranges(arrivals, "bet_day"))
-        return nearby.select(*_VERSION_KEY, "bet_day").to(arrivals.schema.toNullable())
-
-
-def _without_superseded(rows: DataFrame) -> DataFrame:
-    superseded = rows.where("weight < 0").select(*_VERSION_KEY)
-    return rows.where("weight > 0").join(superseded, _VERSION_KEY, "left_anti").select(*rows.columns)
+        self.table = Editions(spark, path, "bet_day", sort_by=["mongo_id"])
+
+    def upsert(self, versions: DataFrame) -> None:
+        """Store each bet's row, unless a version at least as high is there already.
+
+        The versions are read once. Only days that gain or lose a row are rewritten, and all of them in one step.
+        """
+        arrivals = latest_version(versions, BET_KEY)
+        if not self.table.has():
+            self.table.replace(arrivals)
+            return
+        arrivals = materialize(arrivals)
+        nearby = self.table.read().where(within_id_ranges(arrivals, "bet_day"))
+        winners = materialize(newer_versions(nearby, arrivals, "bet_day"))
+        changed = winners.select(F.explode(F.array("bet_day", "previous"))).dropna().distinct()
+        if days := [day for day, in changed.collect()]:
+            staying = self.table.read(days).join(winners.select(*BET_KEY), list(BET_KEY), "left_anti")
+            self.table.replace(winners.select(*versions.columns).unionByName(staying), days)

@@ -2,48 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import ALL_TIME, Span, instant, utc, utc_day
-from pitboss.sources.table import Snapshot, Table
+from pitboss.functions.clock import MICROSECOND, step_at, utc_day
+from pitboss.sources.outputs import Batches, Editions
 
 _DAY = "history_day"
 
+# Messages are stored in this order, so that each receiver finds its own quickly.
+OUTBOX_ORDER = ("receiver",)
 
-class History:
-    """A table partitioned by the day of its ``time`` column."""
+
+def store_history(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Make the rows the whole table at ``path``, partitioned by the day of ``eval_ts``, and read them back."""
+    table = Editions(rows.sparkSession, path, _DAY, [*sort_by, "eval_ts"])
+    return table.overwrite(rows.withColumn(_DAY, utc_day("eval_ts"))).drop(_DAY)
+
+
+class History(Batches):
+    """A table that a stream appends to, partitioned by the day of its ``time`` column."""
 
     def __init__(self, spark: SparkSession, path: str, time: str = "eval_ts", sort_by: Sequence[str] = ()) -> None:
-        self.table = Table(spark, path, partition_by=_DAY, sort_by=[*sort_by, time], merge_loads=True)
+        super().__init__(spark, path, _DAY, [*sort_by, time])
         self._time = time
 
-    def read(self, span: Span = ALL_TIME) -> DataFrame:
-        return self.table.read().where(span.touches_day(_DAY) & span.contains(self._time)).drop(_DAY)
+    def append(self, rows: DataFrame, number: int) -> None:
+        super().append(rows.withColumn(_DAY, utc_day(self._time)), number)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, notes: Mapping[str, Any] | None = None) -> Snapshot:
-        return self.table.write(self._dated(rows), batch_id=batch_id, notes=notes)
+    def read(self, number: int | None = None) -> DataFrame:
+        return super().read(number).drop(_DAY)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole history, and return them as read back from it."""
-        return self.table.overwrite(self._dated(rows)).drop(_DAY)
 
-    def replace_instant(self, moment: datetime, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in the place of those recorded for the moment, and return them as read back."""
-        at_moment = F.col(self._time) == instant(moment)
-        day = self.table.current().only([utc(moment).date()])
-        dated = self._dated(rows)
-        whole_day = dated.unionByName(day.rows().where(~at_moment)) if day.folders else dated
-        return self.table.write(whole_day, replacing=day).last_load().rows().where(at_moment).drop(_DAY)
+class Instants:
+    """A table with a partition for each instant at which something was evaluated."""
+
+    _INSTANT = "eval_micros"
 
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_DAY, utc_day(self._time))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = Editions(spark, path, self._INSTANT, rebalance=False)
 
+    def record(self, moment: datetime, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of those recorded for the moment, and return them as read back."""
+        micros = step_at(moment, MICROSECOND)
+        self._table.replace(rows.withColumn(self._INSTANT, F.lit(micros).cast("long")), [micros])
+        return self._table.read([micros]).drop(self._INSTANT)
 
-def outbox_at(spark: SparkSession, path: str) -> History:
-    """The messages waiting to be sent, stored in order of receiver so that each finds its own quickly."""
-    return History(spark, path, sort_by=["receiver"])
+    def read(self) -> DataFrame:
+        return self._table.read().drop(self._INSTANT)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.functions.clock import ALL_TIME, DAY, MINUTE, Span, floor_to, utc
 from pitboss.operators import rollups
-from pitboss.sources.table import Table
+from pitboss.sources.files import count_writes
+from pitboss.sources.outputs import Editions
+from pitboss.sources.schemas import ROLLUP_CELLS
 
 RETENTION = 8 * DAY
 
@@ -17,52 +19,54 @@ RETENTION = 8 * DAY
 FRAGMENTED_AT_LOADS = 240
 
 
-class MinuteRollup:
-    """A table of mergeable cells, partitioned by day.
+def backfill_span(as_of: datetime, days: int) -> Span:
+    """The last ``days`` up to the minute that is still running at ``as_of``."""
+    return Span(as_of - days * DAY, floor_to(as_of, MINUTE))
+
+
+def days_to_expire(table: Editions, as_of: datetime, retention: timedelta) -> tuple[list[str], str]:
+    """The days of a table that may hold expired rows, and the only one of them that may also hold others."""
+    cut_day = str(utc(as_of - retention).date())
+    return [day for day in table.newest() if day <= cut_day], cut_day
 
-    Loading only appends, so a stream, a backfill and a compaction can all run at the same time.
-    """
+
+class MinuteRollup:
+    """A table of mergeable cells, partitioned by day. Loading appends; compaction and expiry rewrite whole days."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.table = Table(spark, path, partition_by="rollup_day", sort_by=["minute_start"])
+        self.table = Editions(spark, path, "rollup_day", sort_by=["minute_start"], schema=ROLLUP_CELLS)
+        self._spark = spark
 
     def load(self, feed: DataFrame) -> None:
         """Add the feed's bets. Those that are in the table already change no count."""
-        self.table.write(rollups.minute_cells(feed))
-
-    def backfill(self, feed: DataFrame, as_of: datetime, days: int) -> None:
-        """Load the last ``days`` up to the minute that is still running at ``as_of``."""
-        self.load(feed.where(Span(as_of - days * DAY, floor_to(as_of, MINUTE)).contains("created_at")))
+        self.table.append(rollups.minute_cells(feed))
 
     def cells(self, span: Span = ALL_TIME) -> DataFrame:
         """The stored cells of a span. A key has one for each load that touched it since compaction."""
         return self.table.read().where(span.touches_day("rollup_day") & span.contains("minute_start"))
 
     def merged_cells(self) -> DataFrame:
-        """One cell per key. Days with a single load have that already, and are not shuffled."""
-        return self.table.current().combined(rollups.merge_cells)
+        """One cell per key. A table with a single load per day has that already, and is not shuffled."""
+        return rollups.merge_cells(self.cells()) if self.fragmented_days(2) else self.cells()
 
     def counts(self) -> DataFrame:
         """The distinct ``bets`` of every key."""
-        return rollups.with_bet_count(self.merged_cells()).select(*rollups.CELL_KEY, "bets")
+        return self.merged_cells().select(*rollups.CELL_KEY, "bets")
 
     def fragmented_days(self, loads: int = FRAGMENTED_AT_LOADS) -> list[str]:
         """The days that at least so many loads have written to."""
-        return [day for day, count in self.table.current().partitions.items() if count >= loads]
+        days = list(self.table.newest())
+        return [day for day, path in zip(days, self.table.paths(days)) if count_writes(self._spark, path) >= loads]
 
-    def compact(self, days: Iterable[date | str] | None = None) -> None:
-        """Rewrite the given days, or all, with one cell per key."""
-        stored = self.table.current()
-        chosen = stored if days is None else stored.only(days)
-        if chosen.folders:
-            self.table.write(rollups.merge_cells(chosen.rows()), replacing=chosen)
+    def compact(self, days: Sequence[str] | None = None, known_at: datetime | None = None) -> None:
+        """Rewrite the given days, or all, with one cell per key. Cells that arrived after ``known_at`` stay apart."""
+        if days is None or days:
+            self.table.replace(rollups.merge_cells(self.table.read(days), known_at), days)
 
     def expire(self, as_of: datetime, retention: timedelta = RETENTION) -> None:
-        """Drop the cells that have reached the ``retention``. Only the day of the cut is rewritten."""
-        cut_day = str(utc(as_of - retention).date())
-        stored = self.table.current()
-        affected = stored.only(day for day in stored.partitions if day <= cut_day)
-        if affected.folders:
-            cells = affected.only([cut_day]).combined(rollups.merge_cells)
-            self.table.write(rollups.unexpired(cells, as_of, retention), replacing=affected)
+        """Drop the cells that have reached the ``retention``. Only the day of the cut is read."""
+        days, cut_day = days_to_expire(self.table, as_of, retention)
+        if days:
+            kept = rollups.unexpired(self.table.read([cut_day]), "minute_start", as_of, retention)
+            self.table.replace(rollups.merge_cells(kept, as_of), days)

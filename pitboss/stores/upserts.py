@@ -1,72 +1,22 @@
-"""Day-partitioned tables whose rows change."""
+"""Merging changes into a partitioned table by rewriting the partitions that they touch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pitboss.sources.table import Snapshot, Table
+from pitboss.session import materialize
+from pitboss.sources.outputs import Editions
 
-SMALL_DAY_BYTES = 256 << 20
-LOADS_PER_REWRITE = 20
 
-
-class UpsertTable:
-    """A table into which changes are merged. ``combine`` turns rows and their changes into current rows.
-
-    Days without changes are never touched, and a small day is rewritten at once. Doing that to a large day
-    would make every batch cost as much as the day, so its changes are kept beside it, and combined on
-    reading, until enough have gathered.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        day: str,
-        combine: Callable[[DataFrame], DataFrame],
-        sort_by: Sequence[str] = (),
-    ) -> None:
-        self.table = Table(spark, path, partition_by=day, sort_by=sort_by)
-        self._combine = combine
-
-    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Merge in the changes. For a key that the table lacks they must be its current row.
-
-        All of them take effect with the first write; the rewrite after it alters no current row.
-        """
-        stored = self.table.write(changes, batch_id=batch_id)
-        due = stored.only(day for day in stored.partitions if _is_due(stored.only([day])))
-        if due.folders:
-            self.table.write(self._combine(due.rows()), replacing=due)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.table.current().combined(self._combine)
-
-
-def _is_due(day: Snapshot) -> bool:
-    loads = len(day.folders)
-    return loads > LOADS_PER_REWRITE or (loads > 1 and day.size() <= SMALL_DAY_BYTES)
-
-
-class Totals(UpsertTable):
-    """Sums per key, to which changes are added.
-
-    ``count`` names the sum that tells how many rows a key stands for. A key whose count reaches 0 is removed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, day: str, keys: Sequence[str], count: str) -> None:
-        super().__init__(spark, path, day, combine=lambda rows: self._summed(rows).where(f"{count} != 0"))
-        self.keys = list(dict.fromkeys((day, *keys)))
-
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the changes, once per ``batch_id``. Those that cancel out leave their day untouched."""
-        moves = " OR ".join(f"{name} != 0" for name in changes.columns if name not in self.keys)
-        self.upsert(self._summed(changes).where(moves), batch_id)
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*sums)
+def upsert(table: Editions, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Replace the touched partitions by what ``combine`` makes of their rows and the changes, once per batch."""
+    if table.has(batch_id):
+        return
+    touched = None
+    if table.has():
+        changes = materialize(changes)
+        touched = [value for value, in changes.select(table.partition_by).distinct().collect()]
+        changes = changes.unionByName(table.read(touched).select(*changes.columns))
+    table.replace(combine(changes), touched, batch_id)

@@ -20,8 +20,7 @@ class AlertStatesJob(StreamJob):
 
     tables = EVALUATION_LOG
     columns = tuple(combined_schema(*EVALUATION_LOG).names)
-    arrival_time = "eval_ts"
-    needs_order = True
+    tables_belong_together = True
     notify = False
 
     def __init__(self, rules: DataFrame, path: str) -> None:

@@ -7,38 +7,32 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import DAY, MINUTE
+from pitboss.functions.clock import MINUTE, utc_day
 from pitboss.operators.arrivals import arrival_rates
-from pitboss.operators.versions import latest_version
-from pitboss.sources.file_streams import FileStreams
-from pitboss.stores.history import History
+from pitboss.sources.outputs import Editions
+from pitboss.stores.upserts import upsert
 from pitboss.streaming.job import FeedJob
 
 
 class ArrivalRateJob(FeedJob):
-    """Counts each feed's rows per period of arrival, in Spark's state store.
-
-    Rows are hardly ever late by their own arrival time, so here a watermark can bound the state: only a
-    delivery that is held back for longer than ``held_back`` is not counted.
-    """
+    """Counts each feed's rows per period of arrival. The counts add up, so no delivery is ever too late."""
 
     columns = ("created_at", "synced_at")
-    needs_order = True
-    output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, path: str, every: timedelta = 5 * MINUTE, held_back: timedelta = DAY
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, every: timedelta = 5 * MINUTE) -> None:
         super().__init__(path)
-        self.rates = History(spark, path, time="arrived_from")
-        self._every, self._held_back = every, held_back
-
-    def source(self, files: FileStreams) -> DataFrame:
-        feed = super().source(files).withWatermark("synced_at", f"{self._held_back.total_seconds()} seconds")
-        return arrival_rates(feed, self._every)
+        self.rates = Editions(spark, path, "arrival_day")
+        self._every = every
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.rates.append(batch.withColumn("row_version", F.lit(batch_id).cast("long")))
+        rates = arrival_rates(batch, self._every).withColumn("arrival_day", utc_day("arrived_from"))
+        upsert(self.rates, rates, _added_up, batch_id)
 
     def result(self) -> DataFrame:
-        return latest_version(self.rates.read(), ["arrived_from", "feed"]).drop("row_version")
+        return self.rates.read().drop("arrival_day")
+
+
+def _added_up(rates: DataFrame) -> DataFrame:
+    return rates.groupBy("feed", "arrived_from", "arrival_day").agg(
+        F.sum("records").alias("records"), F.min("oldest").alias("oldest"), F.max("newest").alias("newest")
+    )

@@ -6,7 +6,6 @@ in any batches. A period is closed by the clock, since a feed that has stopped d
 
 from __future__ import annotations
 
-import threading
 from abc import abstractmethod
 from datetime import datetime, timedelta
 
@@ -19,7 +18,7 @@ from pitboss.operators.bets import traffic
 from pitboss.operators.dimensions import exclude_test_casinos
 from pitboss.settings import QualityRule, VolumeRule
 from pitboss.sources.dataset import Dataset
-from pitboss.sources.table import Table
+from pitboss.sources.outputs import Editions
 from pitboss.stores.history import History
 from pitboss.streaming.job import FeedJob
 
@@ -36,44 +35,46 @@ class ClosingJob(FeedJob):
     def __init__(self, data: Dataset, path: str, time: str, grain: timedelta, lag: timedelta, reach: int = 0) -> None:
         super().__init__(path)
         self.data = data
-        self.counts = Table(data.spark, f"{path}/counts")
-        self.verdicts = History(data.spark, path, time)
+        self.counts = Editions(data.spark, f"{path}/counts")
+        self.verdicts = History(data.spark, f"{path}/verdicts", time)
         self._grain, self._lag, self._reach = grain, lag, reach
-        self._closing = threading.Lock()
 
     @abstractmethod
     def count(self, batch: DataFrame) -> DataFrame:
         """The batch as ``measures`` that add up, per ``step`` and any other keys."""
 
     @abstractmethod
-    def judge(self, counts: DataFrame, first: int | None, last: int) -> DataFrame:
+    def judge(self, counts: DataFrame, first: int | None, last: int | None) -> DataFrame:
         """The verdicts for the steps from ``first`` through ``last``."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.counts.current()
         counts = self.count(batch)
-        if stored.folders:
+        if self.counts.has():
             keys = [name for name in counts.columns if name not in self.measures]
             sums = [F.sum(name).alias(name) for name in self.measures]
-            counts = counts.unionByName(stored.rows()).groupBy(*keys).agg(*sums)
-        if (closed := self._last_closed()) is not None:
+            counts = counts.unionByName(self.counts.read()).groupBy(*keys).agg(*sums)
+        if (closed := self.verdicts.last()) is not None:
             counts = counts.where(F.col("step") > closed - self._reach)
-        self.counts.write(counts, replacing=stored, batch_id=batch_id)
+        self.counts.replace(counts, number=batch_id)
 
     def advance(self, moment: datetime) -> None:
         """Judge the periods whose deadline is at or before the moment and that have not been judged."""
         last = step_at(moment - self._lag, self._grain) - 1
-        with self._closing:
-            closed, counts = self._last_closed(), self.counts.current()
-            if counts.version and (closed is None or closed < last):
-                verdicts = self.judge(counts.rows(), None if closed is None else closed + 1, last)
-                self.verdicts.append(verdicts, notes={"last_closed": last})
+        if self.counts.has():
+            self.verdicts.append(self._judge_open(last), last)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
-    def _last_closed(self) -> int | None:
-        return self.verdicts.table.current().notes.get("last_closed")
+    def result_so_far(self) -> DataFrame:
+        """Store how the periods that are still ``open`` stand now, and return that along with the verdicts."""
+        provisional = Editions(self.data.spark, f"{self.path}/open").overwrite(self._judge_open(None))
+        return provisional.unionByName(self.result()) if self.verdicts.has() else provisional
+
+    def _judge_open(self, last: int | None) -> DataFrame:
+        """Each batch of verdicts is numbered by the last step that it closed."""
+        closed = self.verdicts.last()
+        return self.judge(self.counts.read(), None if closed is None else closed + 1, last)
 
 
 class MissingFieldsJob(ClosingJob):
@@ -88,14 +89,13 @@ class MissingFieldsJob(ClosingJob):
 
     def count(self, batch: DataFrame) -> DataFrame:
         rule = self._rule
-        deadline = step_start(F.col("step") + 1, rule.window) + F.lit(rule.lag)
-        in_time = batch.withColumn("step", step_of("created_at", rule.window)).where(F.col("synced_at") <= deadline)
+        in_time = quality.in_time(batch, rule).withColumn("step", step_of("created_at", rule.window))
         records = exclude_test_casinos(in_time, self.data["casinos"])
         return quality.count_flags(records, quality.built_in_checks(rule.checks, self.data), "step")
 
-    def judge(self, counts: DataFrame, first: int | None, last: int) -> DataFrame:
+    def judge(self, counts: DataFrame, first: int | None, last: int | None) -> DataFrame:
         step = F.col("step")
-        due = counts.where(step <= last if first is None else step.between(first, last))
+        due = counts.where(step.between(step if first is None else first, step if last is None else last))
         minute_start = step_start(step, self._rule.window).alias("minute_start")
         return quality.with_null_pct(due.select(minute_start, "feed_type", "field", *self.measures))
 
@@ -113,6 +113,6 @@ class VolumeDropJob(ClosingJob):
     def count(self, batch: DataFrame) -> DataFrame:
         return volume_history.arrival_counts(traffic(batch, self.data["casinos"]), self._rule)
 
-    def judge(self, counts: DataFrame, first: int | None, last: int) -> DataFrame:
+    def judge(self, counts: DataFrame, first: int | None, last: int | None) -> DataFrame:
         scores = volume_history.score_buckets(counts, self._rule, last, first)
         return scores.where(~volume.is_excluded(self._rule)).drop("step")

@@ -1,32 +1,33 @@
-"""The built-in rules evaluated for a whole range of ticks, in the form of an evaluation log."""
+"""The built-in rules evaluated for a whole range of ticks, in the form of an evaluation log.
+
+A tick sees exactly the feed rows whose ``synced_at`` is at or before it. So its result is the same whether it is
+evaluated on time or caught up on later, and however the rows were cut into batches.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitboss import rulebook
-from pitboss.functions.clock import ALL_TIME, DAY, Span, floor_to, instant, step_at, step_start
-from pitboss.operators import inactivity, inactivity_history, quality, rtp, rtp_history, volume, volume_history
-from pitboss.operators.bets import real_money
+from pitboss.functions.clock import DAY, Span, floor_to, instant, step_at, step_from, step_start, utc_day
+from pitboss.isolation import attempt
+from pitboss.operators import inactivity, inactivity_history, quality, rollups, rtp, rtp_history, volume, volume_history
+from pitboss.operators.bets import bet_rows, real_money
 from pitboss.operators.dimensions import exclude_test_casinos, with_game_name
-from pitboss.operators.versions import current_bets
-from pitboss.session import materialize, run_together
+from pitboss.operators.versions import tenures
+from pitboss.rulebook import AlertRule
+from pitboss.session import run_together
 from pitboss.settings import Settings
-from pitboss.sources.dataset import Dataset
+from pitboss.sources.dataset import EVENT_DAY, Dataset
+from pitboss.sources.outputs import Editions
 from pitboss.sources.schemas import EVALUATION_LOG, combined_schema
-from pitboss.sources.table import Table
-from pitboss.stores.history import History
-from pitboss.stores.minute_rollup import MinuteRollup
-
-_log = logging.getLogger(__name__)
+from pitboss.stores.minute_rollup import RETENTION, MinuteRollup, days_to_expire
 
 
 class Ticks(NamedTuple):
@@ -36,104 +37,127 @@ class Ticks(NamedTuple):
     last: datetime
     every: timedelta
 
+    @property
+    def steps(self) -> dict[str, int]:
+        return {"first": step_at(self.first, self.every), "last": step_at(self.last, self.every)}
+
 
-@dataclass(frozen=True)
 class Detectors:
-    """The four detectors, over the tables that the service keeps and the reference data."""
+    """The four detectors, and the tables under ``path`` in which they keep what they need of the feeds.
+
+    Taking in rows needs no reference table, so a broken one only fails the rules that read it, and only meanwhile.
+    """
+
+    def __init__(self, data: Dataset, path: str, settings: Settings) -> None:
+        self.rollup = MinuteRollup(data.spark, f"{path}/minute_rollup")
+        self._live_rows = Editions(data.spark, f"{path}/live_rows", EVENT_DAY)
+        self._checked_values = Editions(data.spark, f"{path}/checked_values")
+        self._coverage = Editions(data.spark, f"{path}/coverage")
+        self._data, self._settings = data, settings
+
+    def has_input(self) -> bool:
+        """Whether any batch has been taken in."""
+        return all(table.has() for table in (self.rollup.table, self._live_rows, self._checked_values, self._coverage))
+
+    def take_in(self, feed: DataFrame, batch_id: int, evaluated_through: datetime) -> None:
+        """Store a batch of both feeds. Repeating it changes no result."""
+        settings = self._settings
+        bets = bet_rows(feed).withColumns(rollups.minute_and_arrival())
+        values = quality.values_in_time(feed, settings.quality)
+        coverage = inactivity_history.coverage(bets, settings.inactivity)
+        if self._checked_values.has():
+            values = values.unionByName(self._checked_values.read())
+        if self._coverage.has():
+            coverage = coverage.unionByName(self._coverage.read()).agg(*(F.min(c).alias(c) for c in coverage.columns))
+        unchecked = Span(quality.window_at(evaluated_through, settings.quality).start).contains("created_at")
+        live = feed.where("feed = 'live'").withColumn(EVENT_DAY, utc_day("created_at"))
+        run_together(
+            self._data.spark,
+            partial(self.rollup.table.append, rollups.minute_cells(bets, F.col("arrived_by"))),
+            partial(self._live_rows.append, live),
+            partial(self._checked_values.replace, values.where(unchecked), number=batch_id),
+            partial(self._coverage.replace, coverage, number=batch_id),
+        )
 
-    data: Dataset
-    settings: Settings
-    rollup: MinuteRollup
-    live_rows: Table
-    missing_fields: History
+    def tidy(self, evaluated_through: datetime, *, expire: bool) -> None:
+        """Compact the rollup where it has fragmented, and with ``expire`` drop what no later tick can need."""
+        self.rollup.compact(self.rollup.fragmented_days(), evaluated_through)
+        if expire:
+            settings = self._settings
+            reaches = (volume.periods_at(evaluated_through, settings.volume).extent, rtp.extent_at(evaluated_through, settings.rtp))
+            needed = (evaluated_through - reach.start for reach in reaches)
+            retention = max(RETENTION, max(settings.inactivity.history_days * DAY, *needed) + DAY)
+            self.rollup.expire(evaluated_through, retention)
+            days, _ = days_to_expire(self._live_rows, evaluated_through, retention + DAY)
+            self._live_rows.replace(self._live_rows.read(()), days)
 
     def evaluate(self, after: datetime, through: datetime) -> DataFrame | None:
         """The ticks in that range and their samples, or nothing if no rule is due."""
-        settings = self.settings
-        check_rules = [rulebook.MISSING_FIELD_RULES[check] for check in settings.quality.checks]
+        detectors = (self._volume_drops, self._rtp_spikes, self._inactive_games, self._missing_fields)
         due = []
-        for detect, rules, every in (
-            (self._volume_drops, [rulebook.VOLUME_DROP], settings.volume.every),
-            (self._rtp_spikes, [rulebook.RTP_SPIKE], settings.rtp.every),
-            (self._inactive_games, [rulebook.INACTIVE_GAME], settings.inactivity.every),
-            (self._missing_fields, check_rules, settings.quality.every),
-        ):
+        for detect, (rules, schedule) in zip(detectors, rulebook.by_detector(self._settings), strict=True):
+            every = schedule.every
             ticks = Ticks(floor_to(after, every) + every, floor_to(through, every), every)
             if ticks.first <= ticks.last:
-                due.append(partial(self._logged, detect, rules, ticks))
-        return reduce(DataFrame.unionByName, run_together(self.data.spark, *due)) if due else None
-
-    def _logged(
-        self, detect: Callable[[Ticks], DataFrame], rules: Sequence[rulebook.AlertRule], ticks: Ticks
-    ) -> DataFrame:
-        """One detector's part of the log. If it fails, its ticks say so and the other detectors go on."""
-        tried = self.data.spark.range(step_at(ticks.first, ticks.every), step_at(ticks.last, ticks.every) + 1).select(
+                due.append(partial(self._logged, partial(detect, ticks), rules, ticks))
+        return reduce(DataFrame.unionByName, run_together(self._data.spark, *due)) if due else None
+
+    def _logged(self, detect, rules: Sequence[AlertRule], ticks: Ticks) -> DataFrame:
+        """One detector's part of the log. The ticks of a rule that fails say so."""
+
+        def samples(some: Sequence[AlertRule]) -> DataFrame:
+            frame = detect(some).where(F.col("eval_ts").between(instant(ticks.first), instant(ticks.last)))
+            # A detector returns each series once per tick, so all its samples can have the same position.
+            return _as_log(frame.withColumns({"rule_id": rulebook.rule_id_of(some), "sample_no": F.lit(0)}))
+
+        outcomes = attempt(rules, samples)
+        failed = [rule.rule_id for outcome in outcomes if outcome.error for rule in outcome.rules]
+        tried = self._data.spark.range(ticks.steps["first"], ticks.steps["last"] + 1).select(
             F.explode(F.lit([rule.rule_id for rule in rules])).alias("rule_id"),
             step_start(F.col("id"), ticks.every).alias("eval_ts"),
         )
-        try:
-            samples = detect(ticks).where(F.col("eval_ts").between(instant(ticks.first), instant(ticks.last)))
-            return materialize(_as_log(samples)).unionByName(_as_log(tried.withColumn("failed", F.lit(False))))
-        except Exception:
-            _log.exception("%s failed for the ticks from %s through %s", rules[0].name, ticks.first, ticks.last)
-            return _as_log(tried.withColumn("failed", F.lit(True)))
-
-    def _traffic_cells(self, span: Span) -> DataFrame:
-        return exclude_test_casinos(self.rollup.cells(span), self.data["casinos"])
-
-    def _volume_drops(self, ticks: Ticks) -> DataFrame:
-        rule = self.settings.volume
-        earliest, latest = volume.periods_at(ticks.first, rule), volume.periods_at(ticks.last, rule)
-        cells = self._traffic_cells(Span(earliest.baseline.start, latest.current.end))
-        scores = volume_history.score_buckets(
-            volume_history.rollup_bucket_counts(cells, rule),
-            rule,
-            first=step_at(earliest.current.start, rule.bucket),
-            last=step_at(latest.current.start, rule.bucket),
-        )
-        breaches = volume_history.breaching_ticks(scores, rule)
-        frame = volume.label_breaches(breaches, self.data["game_names"], rule, "eval_ts")
-        return _as_samples(frame, F.lit(rulebook.VOLUME_DROP.rule_id), "pct_of_baseline")
-
-    def _rtp_spikes(self, ticks: Ticks) -> DataFrame:
-        data, rule = self.data, self.settings.rtp
+        found = (outcome.rows for outcome in outcomes if not outcome.error)
+        return reduce(DataFrame.unionByName, found, _as_log(tried.withColumn("failed", F.col("rule_id").isin(failed))))
+
+    def _traffic_cells(self, span: Span, ticks: Ticks) -> DataFrame:
+        cells = exclude_test_casinos(self.rollup.cells(span), self._data["casinos"])
+        return cells.withColumn("known_from", F.greatest(step_from("arrived_by", ticks.every), F.lit(ticks.steps["first"])))
+
+    def _volume_drops(self, ticks: Ticks, _: Sequence[AlertRule]) -> DataFrame:
+        rule = self._settings.volume
+        span = Span(volume.periods_at(ticks.first, rule).extent.start, volume.periods_at(ticks.last, rule).extent.end)
+        counts = volume_history.counts_at_ticks(self._traffic_cells(span, ticks), rule, **ticks.steps)
+        frame = volume.label_breaches(counts, self._data["game_names"], rule, "eval_ts")
+        return frame.withColumnRenamed("pct_of_baseline", "sample_value")
+
+    def _rtp_spikes(self, ticks: Ticks, _: Sequence[AlertRule]) -> DataFrame:
+        data, rule = self._data, self._settings.rtp
         span = Span(rtp.extent_at(ticks.first, rule).start, rtp.extent_at(ticks.last, rule).end)
-        live = real_money(current_bets(self.live_rows.read()), data["casinos"], data["currencies"])
-        play = rtp.combined_play(data.slot_ggr(), live).where(span.contains("played_at"))
-        breaches = rtp_history.breaching_ticks(play, rule, ticks.last, ticks.first)
-        frame = rtp.label_breaches(breaches, data["game_names"], rule, "eval_ts")
-        return _as_samples(frame, F.lit(rulebook.RTP_SPIKE.rule_id), "rtp_actual_pct")
-
-    def _inactive_games(self, ticks: Ticks) -> DataFrame:
-        data, rule = self.data, self.settings.inactivity
+        stored = self._live_rows.read()
+        versions = tenures(stored, span, rule.every, stored.where(span.touches_day(EVENT_DAY)))
+        live = real_money(versions, data["casinos"], data["currencies"])
+        play = rtp.combined_play(data.slot_ggr().where(span.contains("bucket_start")), live, "known_from", "known_to")
+        scores = rtp_history.scores_at_ticks(play, rule, **ticks.steps)
+        frame = rtp.label_breaches(scores, data["game_names"], rule, "eval_ts")
+        return frame.withColumnRenamed("rtp_actual_pct", "sample_value")
+
+    def _inactive_games(self, ticks: Ticks, _: Sequence[AlertRule]) -> DataFrame:
+        data, rule = self._data, self._settings.inactivity
         windows = Span(inactivity.window_at(ticks.first, rule).start, inactivity.window_at(ticks.last, rule).end)
-        recent = Span(windows.start - DAY, windows.end).contains("minute_start")
-        cells = self._traffic_cells(ALL_TIME).where(recent | inactivity.on_earlier_days(windows, rule))
+        cells = self._traffic_cells(Span(windows.start - rule.history_days * DAY, windows.end), ticks)
+        needed = Span(windows.start - DAY).contains("minute_start") | inactivity.on_earlier_days(windows, rule)
+        slices = inactivity_history.rollup_slice_counts(cells.where(needed), rule)
         silent = inactivity_history.silent_ticks(
-            inactivity_history.rollup_slice_counts(cells, rule),
-            self.rollup.cells().agg(F.min("minute_start")).scalar(),
-            data["games"],
-            data.ledger(),
-            rule,
-            first=step_at(ticks.first, rule.every),
-            last=step_at(ticks.last, rule.every),
+            slices, self._coverage.read(), data["games"], data.ledger(), rule, **ticks.steps
         )
-        frame = with_game_name(silent, data["game_names"])
-        return _as_samples(frame, F.lit(rulebook.INACTIVE_GAME.rule_id), "expected_bets")
-
-    def _missing_fields(self, ticks: Ticks) -> DataFrame:
-        rule = self.settings.quality
-        windows = self.missing_fields.read(Span(floor_to(ticks.first - rule.lag, rule.window) - rule.window))
-        rule_ids = (
-            F.when(F.col("field") == quality.FIELDS[check], rulebook.MISSING_FIELD_RULES[check].rule_id)
-            for check in rule.checks
-        )
-        return _as_samples(quality.at_ticks(windows, rule), F.coalesce(*rule_ids), "null_pct")
-
-
-def _as_samples(frame: DataFrame, rule_id: Column, value: str) -> DataFrame:
-    """A detector returns each series once per tick, so all its samples can have the same position."""
-    return frame.withColumns({"rule_id": rule_id, "sample_no": F.lit(0), "sample_value": F.col(value)})
+        return with_game_name(silent, data["game_names"]).withColumnRenamed("expected_bets", "sample_value")
+
+    def _missing_fields(self, _: Ticks, rules: Sequence[AlertRule]) -> DataFrame:
+        rule = self._settings.quality
+        records = exclude_test_casinos(self._checked_values.read(), self._data["casinos"])
+        checks = quality.built_in_checks([each.check for each in rules], self._data)
+        rates = quality.missing_by_window(records, checks, rule)
+        return quality.at_ticks(rates, rule).withColumnRenamed("null_pct", "sample_value")
 
 
 def _as_log(rows: DataFrame) -> DataFrame:

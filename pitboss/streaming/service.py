@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import threading
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pitboss import rulebook
-from pitboss.functions.clock import DAY, MINUTE, floor_to, step_at, utc, utc_day
-from pitboss.operators import rtp
-from pitboss.session import run_together
+from pitboss.functions.clock import DAY, EPOCH, MINUTE, floor_to, step_at, utc
 from pitboss.settings import Settings
 from pitboss.sources.dataset import Dataset
-from pitboss.sources.table import Table
 from pitboss.stores.alert_tracker import AlertTracker
 from pitboss.stores.history import History
-from pitboss.stores.minute_rollup import RETENTION, MinuteRollup
 from pitboss.streaming.alerts import split_log
-from pitboss.streaming.closing import MissingFieldsJob
 from pitboss.streaming.detectors import Detectors
 from pitboss.streaming.job import FeedJob
 
@@ -27,32 +20,20 @@ from pitboss.streaming.job import FeedJob
 class MonitorService(FeedJob):
     """Streams both feeds into its tables, and runs the built-in rules at every tick after ``since``.
 
-    All ticks that have come due are evaluated together, as one job per detector, so catching up after a
-    week costs about as many jobs as keeping up. Ticks that are caught up on see late rows that a punctual
-    evaluation would have missed. The reference tables, ``slot_ggr`` and the ledger are read anew each time.
+    All ticks that have come due are evaluated together, as one job per detector, so catching up after a week costs
+    about as many jobs as keeping up, and gives the same alerts. The reference tables, ``slot_ggr`` and the ledger
+    have no arrival times, and are read as they are each time.
     """
 
     def __init__(self, data: Dataset, path: str, settings: Settings, since: datetime) -> None:
         super().__init__(path)
-        self._spark = data.spark
-        self.rollup = MinuteRollup(self._spark, f"{path}/minute_rollup")
-        self.live_rows = Table(self._spark, f"{path}/live_rows", "arrival_day", rebalance=False, merge_loads=True)
-        self.missing_fields = MissingFieldsJob(data, f"{path}/missing_fields", settings.quality)
-        self.evaluations = History(self._spark, f"{path}/evaluations")
-        self.tracker = AlertTracker(self._spark, f"{path}/alerts", rulebook.rules_table(self._spark, settings))
-        self._detectors = Detectors(data, settings, self.rollup, self.live_rows, self.missing_fields.verdicts)
-        self._settings = settings
+        self.detectors = Detectors(data, path, settings)
+        self.evaluations = History(data.spark, f"{path}/evaluations")
+        self.tracker = AlertTracker(data.spark, f"{path}/alerts", rulebook.rules_table(data.spark, settings))
         self._since = utc(since)
-        self._evaluating = threading.Lock()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        live = batch.where("feed = 'live'").withColumn("arrival_day", utc_day("synced_at"))
-        run_together(
-            self._spark,
-            partial(self.missing_fields.process, batch, batch_id),
-            partial(self.rollup.load, batch),
-            partial(self.live_rows.write, live, batch_id=batch_id),
-        )
+        self.detectors.take_in(batch, batch_id, self._evaluated_through())
 
     def result(self) -> DataFrame:
         """The outbox."""
@@ -60,31 +41,20 @@ class MonitorService(FeedJob):
 
     def advance(self, moment: datetime) -> None:
         """Evaluate the ticks up to the moment that have not been evaluated, and act on the results."""
-        moment = floor_to(moment, MINUTE)
-        with self._evaluating:
+        moment, done = floor_to(moment, MINUTE), self._evaluated_through()
+        self._track_last_evaluations()
+        if self.detectors.has_input() and (log := self.detectors.evaluate(done, moment)) is not None:
+            self.evaluations.append(log, step_at(moment, MINUTE))
             self._track_last_evaluations()
-            noted = self.evaluations.table.current().notes.get("evaluated_through")
-            done = datetime.fromisoformat(noted) if noted else self._since
-            if moment <= done or not self.rollup.table.current().version:
-                return
-            self.missing_fields.advance(moment)
-            log = self._detectors.evaluate(done, moment)
-            if log is not None:
-                self.evaluations.append(log, notes={"evaluated_through": moment.isoformat()})
-                self._track_last_evaluations()
-                self._tidy(done, moment)
+            self.detectors.tidy(moment, expire=step_at(done, DAY) < step_at(moment, DAY))
+
+    def _evaluated_through(self) -> datetime:
+        """Each part of the log is numbered by the minute that it reaches."""
+        minute = self.evaluations.last()
+        return self._since if minute is None else EPOCH + minute * MINUTE
 
     def _track_last_evaluations(self) -> None:
         """Advance the alerts by the last part of the log, unless that has been done."""
-        log = self.evaluations.table.current()
-        if log.version and not self.tracker.has_batch(log.version):
-            self.tracker.advance(*split_log(log.last_load().rows()), batch_id=log.version)
-
-    def _tidy(self, done: datetime, moment: datetime) -> None:
-        """Keep the stored tables bounded: compact the rollup as it fragments, and expire rows once a day."""
-        self.rollup.compact(self.rollup.fragmented_days())
-        if step_at(done, DAY) < step_at(moment, DAY):
-            self.rollup.expire(moment, max(RETENTION, (self._settings.inactivity.history_days + 1) * DAY))
-            first_needed = str((rtp.extent_at(moment, self._settings.rtp).start - DAY).date())
-            stored = self.live_rows.current()
-            self.live_rows.drop(stored.only(day for day in stored.partitions if day < first_needed))
+        last = self.evaluations.last()
+        if last is not None and not self.tracker.has_batch(last):
+            self.tracker.advance(*split_log(self.evaluations.read(last)), batch_id=last)

@@ -23,14 +23,14 @@ class Stopped(Exception):
 @contextmanager
 def _stopping_when(should_stop: Callable[[str], bool]) -> Iterator[None]:
     """Ask ``should_stop``, with the table's path, before each write to a table takes effect."""
-    publish = Folder.publish
+    rename = Folder.rename
 
-    def publish_or_stop(folder: Folder, staged: str, name: str) -> bool:
-        if name.startswith("_versions/") and should_stop(folder.root):
+    def rename_or_stop(folder: Folder, staged: str, name: str) -> None:
+        if name.startswith(("edition=", "batch=")) and should_stop(folder.root):
             raise Stopped(folder.root)
-        return publish(folder, staged, name)
+        rename(folder, staged, name)
 
-    with mock.patch.object(Folder, "publish", publish_or_stop):
+    with mock.patch.object(Folder, "rename", rename_or_stop):
         yield
 
 

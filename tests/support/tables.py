@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import shutil
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -16,12 +17,19 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pitboss.functions.clock import END_OF_TIME, utc
+from pitboss.functions.clock import utc
+from pitboss.settings import Minimums, RtpRule, RtpWindow, Settings, VolumeRule
 from pitboss.sources.dataset import normalize, unified_feed
 from pitboss.sources.schemas import FEED_TABLES, SCHEMAS
 
 Row = dict[str, Any]
 
+# Lets a handful of rows raise an alert, and has only the four-hour window.
+LOW_MINIMUMS = Settings(
+    volume=VolumeRule(min_baseline_bets=1),
+    rtp=RtpRule(windows=(RtpWindow(4, 21.0, slot=Minimums(1, 1, 1), live=Minimums(1, 1, 1)),)),
+)
+
 _bet_numbers = itertools.count()
 
 
@@ -68,6 +76,12 @@ def listed(**values: Any) -> Row:
     return {"is_deleted": False, "row_version": 1, **values}
 
 
+def slot_play(user: str, bet_eur: float, win_eur: float | None, **values: Any) -> Row:
+    """One player's slot totals in the quarter hour from 10:00."""
+    seat = {"game_id": "reels", "wl_id": "casino", "wl_user_id": user}
+    return {"bucket_start": at("10:00"), **seat, "bet_eur": bet_eur, "win_eur": win_eur, "actions": 1, **values}
+
+
 def ledger_row(game_id: str, day: date, bet_count: int = 100, **values: Any) -> Row:
     return {"settle_day": day, "game_id": game_id, "feed": "slot", "bet_count": bet_count, **values}
 
@@ -122,6 +136,17 @@ def write_tables(folder: Path, **rows: Iterable[Row]) -> str:
     return str(folder)
 
 
+def add_files(folder: Path, **rows: Iterable[Row]) -> str:
+    """Add a file to each of the named tables, all of which are folders. The first call also creates the others."""
+    for name in SCHEMAS:
+        table = folder / f"{name}.parquet"
+        if name in rows or not table.exists():
+            table.mkdir(parents=True, exist_ok=True)
+            content = arrow_table(name, rows.get(name, REFERENCE_ROWS.get(name, ())))
+            pq.write_table(content, table / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
 class GrowingTables:
     """A copy of some input tables in which the feeds are folders that fill up as time passes."""
 
@@ -131,7 +156,7 @@ class GrowingTables:
         self._file_numbers = itertools.count()
         shutil.copytree(source, folder, ignore=shutil.ignore_patterns(*(f"{name}.*" for name in self._waiting)))
 
-    def add_arrivals(self, through: datetime = END_OF_TIME) -> None:
+    def add_arrivals(self, through: datetime = datetime.max) -> None:
         """Add a file to each feed with the rows that have arrived since the last call."""
         has_arrived = pc.field("synced_at") <= utc(through)
         for name, rows in self._waiting.items():

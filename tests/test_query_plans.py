@@ -20,12 +20,15 @@ from pitboss.plans import (
     quality_sql,
     reconcile,
     rollups,
+    rollups_sql,
     rtp,
+    rtp_sql,
     volume,
     volume_sql,
 )
 from pitboss.sources import dataset
 from pitboss.sources.dataset import Dataset
+from pitboss.stores.minute_rollup import MinuteRollup
 from tests.support.compare import assert_matches_sql
 
 
@@ -90,12 +93,21 @@ def test_versions_of_a_bet_are_cut_down_before_the_shuffle(spark, sample_dir, pl
     assert re.search(r"Exchange hashpartitioning\(mongo_id.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_the_rtp_rule_reads_older_live_bets_narrowly_and_from_its_lowest_id_on(spark, sample_dir, plan_of):
-    scans = scans_of(plan_of(rtp.rtp_spike(spark, sample_dir)), "live_bets")
-    [older] = [scan for scan in scans if "Or(LessThan(created_at" in scan]
-    assert older.endswith("struct<mongo_id:string,created_at:timestamp,row_version:bigint>")
-    assert "GreaterThanOrEqual(mongo_id" in older
-    assert all("GreaterThanOrEqual(created_at" in scan for scan in scans)
+def test_the_rtp_rule_prunes_its_days_and_reads_only_keys_and_versions_of_the_rest(spark, awkward_dir, tmp_path, plan_of):
+    feeds.feed_ingest(spark, awkward_dir, out_dir=str(tmp_path / "landed"))
+    spikes = rtp.rtp_spike(spark, awkward_dir, feed_dir=str(tmp_path / "landed"))
+    plan = plan_of(spikes)
+    scans = scans_of(plan, "landed")
+    [other_days] = [scan for scan in scans if not re.search(r"PartitionFilters: \[[^]]*>= 2024-02-08", scan)]
+    assert other_days.endswith("struct<feed:string,mongo_id:string,created_at:timestamp,row_version:bigint>")
+    assert re.search(r"Join \[mongo_id#\d+\], \[mongo_id#\d+\], LeftSemi", plan)
+    assert_matches_sql(spikes, awkward_dir, rtp_sql.RTP_SPIKE)
+
+
+@pytest.mark.parametrize("job", [volume.volume_drop_rollup, games.inactive_games], ids=lambda job: job.__name__)
+def test_a_rule_without_a_stored_rollup_builds_the_whole_of_one(spark, awkward_dir, job):
+    [path] = {name.partition("/edition=")[0] for name in job(spark, awkward_dir).inputFiles() if "minute_rollup" in name}
+    assert_matches_sql(MinuteRollup(spark, path).counts(), awkward_dir, rollups_sql.MINUTE_ROLLUP_BUILD)
 
 
 def test_a_players_steps_are_shuffled_before_they_are_repeated_for_each_window(spark, sample_dir, plan_of):

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from pitboss.functions.clock import instant
 from pitboss.operators import rollups
-from pitboss.plans import feeds
+from pitboss.plans import feeds, streams
 from pitboss.plans import rollups as jobs
-from pitboss.sources.table import Table
-from pitboss.stores.minute_rollup import MinuteRollup
+from pitboss.sources.outputs import Editions
+from pitboss.stores.minute_rollup import MinuteRollup, backfill_span
 from tests.support.compare import rows_of
 from tests.support.stops import Stopped, stopping_before_commit
-from tests.support.tables import at, bet, bets, feed_of, updated
+from tests.support.tables import add_files, at, bet, bets, feed_of, on, updated
 
 
 def counts_of(rollup: MinuteRollup) -> list[tuple]:
@@ -26,7 +26,7 @@ def test_replays_backfills_and_compaction_change_no_count(spark, tmp_path):
     rollup = MinuteRollup(spark, str(tmp_path))
     rollup.load(feed_of(spark, slot=caught))
     rollup.load(feed_of(spark, slot=[caught[0], updated(caught[1])]))
-    rollup.backfill(feed_of(spark, slot=caught + history), at("12:07:30"), days=2)
+    rollup.load(feed_of(spark, slot=caught + history).where(backfill_span(at("12:07:30"), 2).contains("created_at")))
     expected = [(at("12:07", day=7), 1), (at("12:06"), 4)]
     assert counts_of(rollup) == expected
     assert rollup.fragmented_days(loads=2) == ["2024-02-09"]
@@ -39,11 +39,12 @@ def test_expiry_cuts_at_the_minute_and_rewrites_only_that_day(spark, tmp_path):
     minutes = [at("23:00", day=0), at("12:07", day=1), at("12:08", day=1), at("12:00", day=20)]
     rollup = MinuteRollup(spark, str(tmp_path))
     rollup.load(feed_of(spark, live=[bet(minute) for minute in minutes]))
-    future = rollup.table.current().only(["2024-02-20"]).folders
+    future = rollup.table.paths(["2024-02-20"])
     for _ in range(2):
         rollup.expire(at("12:07"))
         assert counts_of(rollup) == [(minute, 1) for minute in minutes[2:]]
-    assert rollup.table.current().only(["2024-02-20"]).folders == future
+    assert rollup.table.paths(["2024-02-20"]) == future
+    assert spark.read.parquet(*rollup.table.paths()).count() == 2
 
 
 def test_expiry_counts_a_key_once_however_many_loads_wrote_to_it(spark, tables, tmp_path):
@@ -96,11 +97,11 @@ def repaired_history(tables) -> str:
 def test_a_refresh_moves_repaired_bets_and_leaves_other_days_alone(spark, repaired_history, tmp_path):
     options = {"daily_dir": str(tmp_path)}
     jobs.daily_rollup_refresh(spark, repaired_history, arrived_before=at("00:00"), **options)
-    untouched = Table(spark, str(tmp_path)).current().only(["2024-02-06"]).folders
+    untouched = Editions.found_at(spark, str(tmp_path)).paths(["2024-02-06"])
     report = jobs.daily_rollup_refresh(spark, repaired_history, arrived_from=at("00:00"), **options)
     changes = rows_of(report.where("bet_day = '2024-02-07'"), "game_id", "bets_before", "bets_after")
     assert sorted(changes) == [("", 1, 0), ("reels", 0, 1), ("wheel", 1, 1)]
-    assert Table(spark, str(tmp_path)).current().only(["2024-02-06"]).folders == untouched
+    assert Editions.found_at(spark, str(tmp_path)).paths(["2024-02-06"]) == untouched
 
 
 def test_a_refresh_that_stopped_between_its_writes_can_be_rerun(spark, repaired_history, tmp_path):
@@ -109,16 +110,31 @@ def test_a_refresh_that_stopped_between_its_writes_can_be_rerun(spark, repaired_
         jobs.daily_rollup_refresh(spark, repaired_history, daily_dir=str(tmp_path))
     jobs.daily_rollup_refresh(spark, repaired_history, daily_dir=str(tmp_path))
     rebuilt = jobs.daily_rollup(spark, repaired_history)
-    assert sorted(rows_of(Table(spark, str(tmp_path)).read())) == sorted(rows_of(rebuilt))
+    assert sorted(rows_of(Editions.found_at(spark, str(tmp_path)).read(), *rebuilt.columns)) == sorted(rows_of(rebuilt))
 
 
-def test_a_rollup_without_a_journal_is_not_refreshed(spark, repaired_history, tmp_path):
+def test_a_rollup_without_its_entries_is_not_refreshed(spark, repaired_history, tmp_path):
     jobs.daily_rollup(spark, repaired_history, out_dir=str(tmp_path))
-    with pytest.raises(ValueError, match="without a journal"):
+    with pytest.raises(ValueError, match="without the entries"):
         jobs.daily_rollup_refresh(spark, repaired_history, daily_dir=str(tmp_path))
 
 
 def test_landing_the_feeds_again_adds_no_rows(spark, repaired_history, tmp_path):
     for _ in range(2):
         assert feeds.feed_ingest(spark, repaired_history, out_dir=str(tmp_path)).count() == 5
-    assert sorted(Table(spark, str(tmp_path)).current().partitions) == ["2024-02-06", "2024-02-07"]
+    landed = Editions.found_at(spark, str(tmp_path))
+    assert sorted(landed.newest()) == ["2024-02-06", "2024-02-07"]
+    assert spark.read.parquet(*landed.paths()).count() == 5
+
+
+def test_slot_totals_expire_at_their_quarter_and_their_stream_carries_on(spark, tmp_path):
+    old = [bet(at("10:00", day=0)), bet(at("12:14", day=1), converted_bet=3), bet(at("12:15", day=1), converted_win=4)]
+    folder, totals = add_files(tmp_path / "tables", slot_actions=old), str(tmp_path / "totals")
+    streams.slot_ggr_stream(spark, folder, out_dir=totals)
+    kept = (1, 10, 4, 1, at("12:15", day=1))
+    for expected in ([(on(0), 1, 10, 0, 0, 0, 0, None), (on(1), 1, 3, *kept)], [(on(1), 0, 0, *kept)]):
+        report = jobs.slot_ggr_retention(spark, folder, as_of=at("12:00"), slot_ggr_dir=totals)
+        assert sorted(rows_of(report)) == expected
+    add_files(tmp_path / "tables", slot_actions=[bet(at("11:00"))])
+    resumed = streams.slot_ggr_stream(spark, folder, out_dir=totals)
+    assert sorted(rows_of(resumed, "bucket_start")) == [(at("12:15", day=1),), (at("11:00"),)]

@@ -1,23 +1,22 @@
-"""Reading inputs, and writing tables that survive stops and concurrent writers."""
+"""Reading inputs, and writing tables that survive stops."""
 
 from __future__ import annotations
 
-from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import Span
 from pitboss.session import scratch_dir, shared_dir
-from pitboss.sources import table as table_module
 from pitboss.sources.dataset import Dataset
 from pitboss.sources.file_streams import table_streams
+from pitboss.sources.outputs import Batches, Editions
 from pitboss.sources.schemas import SchemaError
-from pitboss.sources.table import Table, WriteConflict
 from tests.support.compare import rows_of
 from tests.support.tables import arrow_table, at, bet
 
@@ -86,73 +85,48 @@ def numbers(spark):
     return lambda start, end: spark.range(start, end).withColumn("part", F.col("id") % 2)
 
 
-def ids(table: Table) -> list[int]:
-    return sorted(row[0] for row in rows_of(table.read(), "id"))
+def ids(rows: DataFrame) -> list[int]:
+    return sorted(row[0] for row in rows_of(rows, "id"))
 
 
-def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
+@pytest.mark.parametrize("kind", [Batches, Editions])
+def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path, kind):
     with pytest.raises(FileNotFoundError):
-        Table(spark, str(tmp_path)).read()
+        kind(spark, str(tmp_path)).read()
 
 
-def test_an_empty_table_keeps_its_columns(spark, tmp_path, numbers):
-    stored = Table(spark, str(tmp_path), "part").overwrite(numbers(0, 0))
+def test_an_emptied_table_keeps_its_columns(spark, tmp_path, numbers):
+    table = Editions(spark, str(tmp_path), "part")
+    table.replace(numbers(0, 4))
+    stored = table.overwrite(numbers(0, 0))
     assert (stored.dtypes, stored.count()) == (numbers(0, 0).dtypes, 0)
+    assert Editions.found_at(spark, str(tmp_path)).read().columns == ["id", "part"]
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path, numbers):
-    table = Table(spark, str(tmp_path), "part", rebalance=False)
-    table.write(numbers(0, 3))
+    table = Editions(spark, str(tmp_path), "part", rebalance=False)
+    table.replace(numbers(0, 3))
     with pytest.raises(Exception, match="executor lost"):
         table.overwrite(numbers(10, 30).where("assert_true(id < 29, 'executor lost') IS NULL"))
-    assert ids(table) == [0, 1, 2]
+    assert ids(table.read()) == [0, 1, 2]
 
 
-def test_replacing_a_partition_keeps_what_was_appended_meanwhile(spark, tmp_path, numbers):
-    table = Table(spark, str(tmp_path), "part")
-    odd = table.write(numbers(0, 4)).only([1])
-    Table(spark, str(tmp_path), "part").write(numbers(4, 6))
-    table.write(numbers(11, 12), replacing=odd)
-    assert ids(table) == [0, 2, 4, 5, 11]
-    assert table.unused_folders() == [f"{tmp_path}/{folder}" for folder in odd.folders]
-
-
-def test_two_writers_cannot_replace_the_same_rows(spark, tmp_path, numbers):
-    table = Table(spark, str(tmp_path))
-    first = table.write(numbers(0, 2))
-    table.write(numbers(2, 4), replacing=first)
-    with pytest.raises(WriteConflict):
-        table.write(numbers(4, 6), replacing=first)
-    assert ids(table) == [2, 3]
+def test_the_reported_folders_hold_exactly_the_current_rows_and_none_is_deleted(spark, tmp_path, numbers):
+    table = Editions(spark, str(tmp_path), "part")
+    table.append(numbers(0, 4))
+    odd = table.paths([1])
+    table.replace(numbers(11, 12), [1])
+    table.append(numbers(4, 6))
+    assert ids(spark.read.parquet(*table.paths())) == ids(table.read()) == [0, 2, 4, 5, 11]
+    assert table.superseded() == odd and ids(spark.read.parquet(*odd)) == [1, 3]
+    table.replace(numbers(0, 0), [0])
+    assert ids(spark.read.parquet(*table.paths())) == [5, 11]
 
 
 def test_a_replayed_batch_is_not_written_again(spark, tmp_path, numbers):
-    table = Table(spark, str(tmp_path))
-    for batch_id in (0, 1, 1):
-        table.write(numbers(batch_id, batch_id + 1), batch_id=batch_id)
-    assert ids(table) == [0, 1]
-
-
-def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path, numbers):
-    table = Table(spark, str(tmp_path))
-    table.write(numbers(0, 1))
-    with pytest.raises(SchemaError):
-        table.write(numbers(1, 2).drop("part"))
-
-
-def test_small_loads_are_merged_without_becoming_the_last_load(spark, tmp_path, numbers, monkeypatch):
-    monkeypatch.setattr(table_module, "LOADS_PER_MERGE", 3)
-    table = Table(spark, str(tmp_path), merge_loads=True)
-    for number in range(4):
-        written = table.write(numbers(number, number + 1))
-    assert (ids(table), len(written.folders)) == ([0, 1, 2, 3], 2)
-    assert rows_of(written.last_load().rows(), "id") == [(3,)]
-
-
-def test_a_writer_deletes_only_what_it_wrote_itself(spark, tmp_path, numbers):
-    inherited = Table(spark, str(tmp_path)).write(numbers(0, 1))
-    table = Table(spark, str(tmp_path), keep_replaced=timedelta(0))
-    table.overwrite(numbers(1, 2))
-    table.overwrite(numbers(2, 3))
-    assert ids(table) == [2]
-    assert table.unused_folders() == [f"{tmp_path}/{folder}" for folder in inherited.folders]
+    growing, changing = Batches(spark, f"{tmp_path}/growing"), Editions(spark, f"{tmp_path}/changing")
+    for first, batch_id in enumerate((0, 1, 1)):
+        growing.append(numbers(first, first + 1), batch_id)
+        changing.replace(numbers(first, first + 1), number=batch_id)
+    assert ids(spark.read.parquet(f"{tmp_path}/growing")) == ids(growing.read()) == [0, 1]
+    assert ids(changing.read()) == ids(growing.read(1)) == [1]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
-from pitboss.functions.clock import Span
+from pitboss.functions.clock import MINUTE, Span, step_at
 from pitboss.operators import bets, dimensions, versions
 from tests.support.compare import rows_of
 from tests.support.tables import at, bet, feed_of, frame, listed, updated
@@ -53,12 +55,31 @@ def test_id_ranges_hold_every_wanted_bet_and_leave_out_the_ids_between_days(spar
     assert found.count() == (10 * days if days <= versions.MAX_ID_RANGES else 210 * versions.MAX_ID_RANGES)
 
 
-def test_changes_take_back_only_what_is_superseded(spark):
+def test_only_new_bets_and_higher_versions_are_newer(spark):
     replaced, copied, ahead, new = (bet(at("10:00"), game_id=name) for name in ("replaced", "copied", "ahead", "new"))
     stored = feed_of(spark, live=[replaced, copied, updated(ahead)])
-    arrivals = feed_of(spark, live=[updated(replaced), updated(updated(replaced)), copied, ahead, new, new])
-    changes = rows_of(versions.version_changes(stored, arrivals), "game_id", "row_version", "weight")
-    assert sorted(changes) == [("new", 1, 1), ("replaced", 1, -1), ("replaced", 3, 1)]
+    arrivals = feed_of(spark, live=[updated(updated(replaced), game_id="moved"), copied, ahead, new])
+    newer = rows_of(versions.newer_versions(stored, arrivals, "game_id"), "game_id", "row_version", "previous")
+    assert sorted(newer) == [("moved", 3, "replaced"), ("new", 1, None)]
+
+
+def test_a_version_is_current_from_its_arrival_until_a_higher_one_arrives(spark):
+    first = bet(at("10:00"), synced_at=at("10:05"))
+    rows = [first, {**first, "synced_at": at("10:06")}, updated(first, synced_at=at("10:30"))]
+    rows += [{**first, "row_version": 3, "synced_at": at("10:15:01")}]
+    rows += [{**first, "row_version": 4, "created_at": at("09:00"), "synced_at": at("10:45")}]
+    found = versions.tenures(feed_of(spark, live=rows), Span(at("10:00"), at("11:00")), 5 * MINUTE)
+    ticks = [step_at(at(clock), 5 * MINUTE) for clock in ("10:05", "10:15", "10:20", "10:40")]
+    assert sorted(rows_of(found, "row_version", "known_from", "known_to")) == [(1, *ticks[:2]), (3, *ticks[2:])]
+
+
+def test_a_span_is_resolved_like_the_whole_feed_when_ids_are_random(spark):
+    random, span = Random(3), Span(at("10:00"), at("11:00"))
+    ids = [f"{random.getrandbits(96):024x}" for _ in range(200)]
+    rows = [bet(at("09:00") + random.randrange(180) * MINUTE, mongo_id=id, row_version=n) for id in ids for n in (1, 2)]
+    expected = [(row["mongo_id"], 2) for row in rows[1::2] if span.start <= row["created_at"] < span.end]
+    current = versions.current_bets(feed_of(spark, live=rows), span)
+    assert sorted(rows_of(current, "mongo_id", "row_version")) == sorted(expected)
 
 
 def test_only_slot_rows_need_a_stake_to_be_bets(spark):
