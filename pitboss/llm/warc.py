@@ -92,7 +92,7 @@ def write_archives(
     writer = rows.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 0)
     writer.text(path, compression="none", lineSep=_ROW_END.decode())
     folder = Folder(pages.sparkSession, path)
-    for name in folder.names("part-*.txt"):
+    for name in folder.matches("part-*.txt"):
         folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
