@@ -67,7 +67,7 @@ def series_labels(samples: DataFrame) -> DataFrame:
 
 
 def with_labels(rows: DataFrame, samples: DataFrame) -> DataFrame:
-    """Add the ``labels`` of each row's series. Another rule's labels may spell the same text, so the rule counts too."""
+    """Add the ``labels`` of each row's series. The rule matters, as another's labels may spell the same text."""
     return rows.join(series_labels(samples), list(SERIES_KEY))
 
 

@@ -65,8 +65,8 @@ def coverage(bets: DataFrame, rule: InactivityRule) -> DataFrame:
     """
     arrival = "arrived_by" if "arrived_by" in bets.columns else "minute_start"
     ages = {f"days_{days}": days * DAY + rule.window + rule.lag for days in range(1, rule.history_days + 1)}
-    moments = {name: F.greatest(add_seconds("minute_start", F.lit(age // SECOND)), arrival) for name, age in ages.items()}
-    return bets.agg(*(F.min(moment).alias(name) for name, moment in moments.items()))
+    moments = {name: add_seconds("minute_start", F.lit(age // SECOND)) for name, age in ages.items()}
+    return bets.agg(*(F.min(F.greatest(moment, arrival)).alias(name) for name, moment in moments.items()))
 
 
 def silent_ticks(

@@ -22,7 +22,9 @@ from pitboss.streaming.stored import arriving_files
 from pitboss.streaming.tables import CurrentBetsJob, GameSilenceJob, MinuteRollupJob, SlotGgrJob, SlotRtpWindowsJob
 
 
-def _run(job: StreamJob, data: Dataset, inbox_dir: str | None, batches: int, as_of: datetime | None = None) -> DataFrame:
+def _run(
+    job: StreamJob, data: Dataset, inbox_dir: str | None, batches: int, as_of: datetime | None = None
+) -> DataFrame:
     job.catch_up(arriving_files(job, data, inbox_dir, batches))
     if as_of is not None:
         job.advance(as_of)

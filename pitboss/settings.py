@@ -172,6 +172,9 @@ class QualityRule:
         return self.window
 
 
+RuleSettings = VolumeRule | RtpRule | InactivityRule | QualityRule
+
+
 @dataclass(frozen=True)
 class Routing:
     """Whom the built-in rules notify, and the links in their messages."""

@@ -38,7 +38,7 @@ class BetTotals:
         self.table.replace(counted.agg(*sums, F.count("*").alias(self._count)), stale, stored.last())
 
     def drop(self, days: Sequence[str], keeping: DataFrame) -> None:
-        """Put ``keeping`` in the place of the totals of some days. The entries get an empty edition, to keep in step."""
+        """Replace the totals of some days by ``keeping``. The entries get an empty edition, to stay in step."""
         stored = self.entries.table
         if stored.has():
             if not self.table.has(stored.last()):

@@ -6,7 +6,7 @@ evaluated on time or caught up on later, and however the rows were cut into batc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
 from typing import NamedTuple
@@ -84,9 +84,12 @@ class Detectors:
         self.rollup.compact(self.rollup.fragmented_days(), evaluated_through)
         if expire:
             settings = self._settings
-            reaches = (volume.periods_at(evaluated_through, settings.volume).extent, rtp.extent_at(evaluated_through, settings.rtp))
-            needed = (evaluated_through - reach.start for reach in reaches)
-            retention = max(RETENTION, max(settings.inactivity.history_days * DAY, *needed) + DAY)
+            reach = max(
+                settings.volume.gap + settings.volume.baseline,
+                settings.inactivity.history_days * DAY,
+                *settings.rtp.lengths.values(),
+            )
+            retention = max(RETENTION, reach + DAY)
             self.rollup.expire(evaluated_through, retention)
             days, _ = days_to_expire(self._live_rows, evaluated_through, retention + DAY)
             self._live_rows.replace(self._live_rows.read(()), days)
@@ -102,7 +105,7 @@ class Detectors:
                 due.append(partial(self._logged, partial(detect, ticks), rules, ticks))
         return reduce(DataFrame.unionByName, run_together(self._data.spark, *due)) if due else None
 
-    def _logged(self, detect, rules: Sequence[AlertRule], ticks: Ticks) -> DataFrame:
+    def _logged(self, detect: Callable[..., DataFrame], rules: Sequence[AlertRule], ticks: Ticks) -> DataFrame:
         """One detector's part of the log. The ticks of a rule that fails say so."""
 
         def samples(some: Sequence[AlertRule]) -> DataFrame:
@@ -121,7 +124,8 @@ class Detectors:
 
     def _traffic_cells(self, span: Span, ticks: Ticks) -> DataFrame:
         cells = exclude_test_casinos(self.rollup.cells(span), self._data["casinos"])
-        return cells.withColumn("known_from", F.greatest(step_from("arrived_by", ticks.every), F.lit(ticks.steps["first"])))
+        known_from = F.greatest(step_from("arrived_by", ticks.every), F.lit(ticks.steps["first"]))
+        return cells.withColumn("known_from", known_from)
 
     def _volume_drops(self, ticks: Ticks, _: Sequence[AlertRule]) -> DataFrame:
         rule = self._settings.volume

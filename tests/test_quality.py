@@ -68,6 +68,8 @@ def test_quarantine_splits_the_feed_and_keeps_rows_unchanged(spark, tables, tmp_
     folder = tables(slot_actions=[good, bad, bad, bet(at("10:00"), wl_id="sandbox", country=None)])
     for _ in range(2):
         jobs.feed_quarantine(spark, folder, out_dir=str(tmp_path))
-    accepted, quarantined = (Editions.found_at(spark, f"{tmp_path}/{name}").read() for name in ("accepted", "quarantined"))
+    accepted, quarantined = (
+        Editions.found_at(spark, f"{tmp_path}/{name}").read() for name in ("accepted", "quarantined")
+    )
     assert rows_of(accepted, "mongo_id", "converted_win") == [(good["mongo_id"], None)]
     assert rows_of(quarantined, "mongo_id", "country", "reasons") == [(bad["mongo_id"], None, "country")] * 2

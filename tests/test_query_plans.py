@@ -93,7 +93,7 @@ def test_versions_of_a_bet_are_cut_down_before_the_shuffle(spark, sample_dir, pl
     assert re.search(r"Exchange hashpartitioning\(mongo_id.*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_the_rtp_rule_prunes_its_days_and_reads_only_keys_and_versions_of_the_rest(spark, awkward_dir, tmp_path, plan_of):
+def test_the_rtp_rule_prunes_its_days_and_reads_the_rest_narrowly(spark, awkward_dir, tmp_path, plan_of):
     feeds.feed_ingest(spark, awkward_dir, out_dir=str(tmp_path / "landed"))
     spikes = rtp.rtp_spike(spark, awkward_dir, feed_dir=str(tmp_path / "landed"))
     plan = plan_of(spikes)
@@ -106,7 +106,8 @@ def test_the_rtp_rule_prunes_its_days_and_reads_only_keys_and_versions_of_the_re
 
 @pytest.mark.parametrize("job", [volume.volume_drop_rollup, games.inactive_games], ids=lambda job: job.__name__)
 def test_a_rule_without_a_stored_rollup_builds_the_whole_of_one(spark, awkward_dir, job):
-    [path] = {name.partition("/edition=")[0] for name in job(spark, awkward_dir).inputFiles() if "minute_rollup" in name}
+    files = job(spark, awkward_dir).inputFiles()
+    [path] = {name.partition("/edition=")[0] for name in files if "minute_rollup" in name}
     assert_matches_sql(MinuteRollup(spark, path).counts(), awkward_dir, rollups_sql.MINUTE_ROLLUP_BUILD)
 
 

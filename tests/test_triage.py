@@ -47,7 +47,8 @@ def test_only_an_alert_that_resolved_can_flap(spark, tables):
 def test_a_missing_casino_that_turns_out_to_be_a_test_casino_is_repaired(spark, tables):
     repaired, broken = bet(at("10:00"), wl_id=""), bet(at("10:00"), wl_id=None)
     rows = [repaired, updated(repaired, wl_id="sandbox"), broken, broken, bet(at("10:00"), wl_id="sandbox", country="")]
-    assert rows_of(quality.missing_field_repairs(spark, tables(live_bets=rows))) == [(on(9), "live", "casino (wlId)", 2, 1)]
+    repairs = quality.missing_field_repairs(spark, tables(live_bets=rows))
+    assert rows_of(repairs) == [(on(9), "live", "casino (wlId)", 2, 1)]
 
 
 def test_a_clean_minute_ends_a_burst_and_a_tie_goes_to_the_first_casino(spark, tables):

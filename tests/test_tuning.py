@@ -31,7 +31,8 @@ def test_a_spike_fires_after_its_pending_period_and_resolves_when_it_leaves_the_
 
 
 def test_a_limit_lies_three_deviations_above_the_fitted_hours(spark, tables):
-    hours = [(at("22:00", 7), 90, 100), (at("23:45", 7), 110, 100), (at("00:00", 8), 130, 200), (at("01:00", 8), 116, 800)]
+    hours = [(at("22:00", 7), 90, 100), (at("23:45", 7), 110, 100)]
+    hours += [(at("00:00", 8), 130, 200), (at("01:00", 8), 116, 800)]
     play = [slot_play("a", 100, win, bucket_start=hour, actions=actions) for hour, win, actions in hours]
     limits = rtp.rtp_limits_fitted(spark, tables(slot_ggr=[*play, slot_play("a", 1, 9, game_id="wheel")]))
     assert sorted(rows_of(limits, "hour_start", "expected_rtp_pct", "limit_pct", "above_limit")) == [
@@ -71,7 +72,8 @@ def test_updates_can_hide_a_drop_from_the_raw_volume_rule(spark, tables):
 
 def test_daily_totals_leave_out_promotions_and_keep_one_sided_days(spark, tables):
     ledger = [ledger_row("reels", on(9), feed="live", bet_eur=4, win_eur=1)] * 2
-    ledger += [ledger_row("reels", on(9), feed="live", bet_eur=99, is_promo=True), ledger_row("reels", on(8), bet_eur=7)]
+    ledger += [ledger_row("reels", on(9), feed="live", bet_eur=99, is_promo=True)]
+    ledger += [ledger_row("reels", on(8), bet_eur=7)]
     folder = tables(live_bets=[bet(at("10:00"), converted_win=5)] * 2, daily_bets=ledger)
     assert sorted(rows_of(reconcile.reconcile_daily_totals(spark, folder))) == [
         ("live", on(9), 10, 8, 2, 50, 25, 25),
