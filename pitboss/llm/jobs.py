@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Iterable
 from itertools import groupby
 from operator import itemgetter
 
@@ -137,18 +138,22 @@ def archived_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def chat_digests(turns: DataFrame, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """Format the conversations and read them back: per ``conv_id``, sizes and digests of its turns and its loss text."""
+    """Format the conversations and read them back: per ``conv_id``, sizes and digests of its turns and loss text."""
     def digested(batches):
         return in_columns(_chat_digest(*parts) for parts in groupby(as_rows(batches), itemgetter("conv_id")))
 
     template = ChatTemplate(ByteTokenizer.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)))
     parts = read_conversations(format_conversations(turns, template), template)
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_batches(in_order, digested, schema)
+    return map_batches(
+        in_order,
+        digested,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    )
 
 
-def _chat_digest(conv_id: int | None, parts) -> dict:
+def _chat_digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    """A digest cannot be split, but it takes a conversation of any size one part at a time."""
     turns, loss = hashlib.sha256(), hashlib.sha256()
     sizes = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for part in parts:

@@ -194,7 +194,7 @@ def _each_of(count: str) -> Column:
 
 
 def _compare(tiles: DataFrame, keys: list[str], bodies: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """Compare each tile's visitors with all its nodes. Every connected node ``a`` gets one edge, to the hub if it can."""
+    """Compare a tile's visitors with its nodes. A connected node ``a`` gets one edge, if possible to the hub."""
     def link(tile: pa.Table) -> pa.Table:
         hub = tile["hub"][0].as_py()
         tile = tile.take(np.lexsort([tile["node"].to_numpy(), tile["node"].to_numpy() != hub]))

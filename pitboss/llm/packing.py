@@ -94,7 +94,7 @@ def _slots_by_length(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
+    """Per ``sequence_id``, its packed ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces in it."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(in_order).select(
         "sequence_id",

@@ -6,6 +6,7 @@ goes through a hidden layer to the chunk's log-odds. Their mean over all chunks
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +29,7 @@ HIDDEN_UNITS = 32
 # Fills up a text that is shorter than a chunk. UTF-8 never uses this byte.
 _PADDING = 0xFF
 # The responses of this many chunks fit into a core's cache.
-_CHUNKS_AT_ONCE = 16
+_CHUNKS_AT_ONCE = 48
 _TEXTS_PER_CLASS_AND_STEP = 8
 _LEARNING_RATE = 0.01
 
@@ -97,7 +98,7 @@ class ByteConvNet:
             "output_bias": by_chunk.sum(keepdims=True),
         }
 
-    def _convolve(self, chunks: np.ndarray):
+    def _convolve(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """Every filter's response by start, chunk and filter, a few chunks at a time."""
         starts = CHUNK_BYTES - FILTER_BYTES + 1
         for first in range(0, len(chunks), _CHUNKS_AT_ONCE):

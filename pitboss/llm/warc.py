@@ -27,6 +27,8 @@ from pitboss.sources.files import Folder
 _ROW_END = b"\0"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
+_ABOUT_THE_WRITER = b"software: pitboss\r\nformat: WARC File Format 1.1\r\n"
+
 _RECORDS = (
     "record_id string, record_type string, page_id long, url string, date string, "
     "payload_digest string, refers_to_record string, payload_bytes long"
@@ -82,12 +84,13 @@ def write_archives(
         return row_of("revisit", row["serial"], fields, http)
 
     def one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        name, about = f"file {TaskContext.get().partitionId()}", b"software: pitboss\r\nformat: WARC File Format 1.1\r\n"
-        yield {"value": [row_of("warcinfo", name, {"Content-Type": "application/warc-fields"}, about)]}
+        name = f"file {TaskContext.get().partitionId()}"
+        yield {"value": [row_of("warcinfo", name, {"Content-Type": "application/warc-fields"}, _ABOUT_THE_WRITER)]}
         yield from ({"value": some} for some in filled(map(capture, as_rows(batches)), len, MEGABYTE))
 
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload")
-    captures = pages.select(F.col(id_col).cast("long").alias("page_id"), F.make_valid_utf8(url_col).alias("url"), payload)
+    url = F.make_valid_utf8(url_col).alias("url")
+    captures = pages.select(F.col(id_col).cast("long").alias("page_id"), url, payload)
     rows = map_batches(_deduplicate(captures, min_revisit_bytes), one_file, "value binary")
     writer = rows.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 0)
     writer.text(path, compression="none", lineSep=_ROW_END.decode())
@@ -144,7 +147,8 @@ def _row(fields: dict[str, str], block: bytes) -> dict:
         return row | {"payload_digest": digest, "payload_bytes": None, "payload": None}
     is_http = fields.get("content-type", "").startswith("application/http")
     payload = block.partition(warc_format.BLANK_LINE)[2] if is_http else block
-    return row | {"payload_digest": warc_format.payload_digest(payload), "payload_bytes": len(payload), "payload": payload}
+    digest = warc_format.payload_digest(payload)
+    return row | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload}
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

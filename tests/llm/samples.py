@@ -36,8 +36,8 @@ ODD_TEXTS = [
     "x",
     " Leading,  double and trailing   spaces \n \n",
     "It's they'll I'M we've 'quoted' 12345 3.14 ½ a_b",
-    "Café ΟΔΟΣ İstanbul straße ﬁn ́mark no break  em  space\x85 next\x1c \x1funit",
-    "日本語のテキスト。 한국어 🙂🙂 👩‍👩‍👧 \x00nul ﻿ \U000e0001",
+    "Cafe\u0301 ΟΔΟΣ İstanbul straße ﬁn \u0301mark no\u00a0break\u00a0 em\u2003 space\x85 next\x1c \x1funit",
+    "日本語のテキスト。 한국어 🙂🙂 👩\u200d👩\u200d👧 \x00nul \ufeff \U000e0001",
     "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|> <|endoftext </w> word</w>",
     "a" * 5001 + " " + "ab" * 2000 + " " + "!" * 3000,
     prose(random.Random(0), 3_000),

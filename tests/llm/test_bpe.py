@@ -23,7 +23,7 @@ from tests.llm.samples import bag, documents
 
 SYMBOLS = {"a": 0, "b": 1}
 VOCABULARIES = [jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER]
-TEXTS = st.lists(st.text() | st.text("aAs'é1! \n ́", max_size=30), min_size=1, max_size=5)
+TEXTS = st.lists(st.text() | st.text("aAs'é1!., \n\u00a0\u0301", max_size=30), min_size=1, max_size=5)
 
 
 @cache

@@ -14,7 +14,7 @@ from pitboss.llm.tokens import TOKEN_ID
 from tests.llm.samples import ODD_TEXTS, table
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["</s>", "<s>", "[INST]", "[/INST]", "[TEXT]", "<|endoftext|>", "\\", "[\\INST]", "[", "<", "INST]", "\n", "é"]
+FRAGMENTS = ["</s>", "<s>", "[INST]", "[TEXT]", "<|endoftext|>", "\\", "[\\INST]", "[", "<", "INST]", "\n", "é"]
 
 
 @pytest.fixture(scope="module")

@@ -28,7 +28,7 @@ def cosine(first: list[float], second: list[float]) -> float:
 def brute_force(vectors: dict[int, list[float]], every: int, k: int) -> set[tuple[int, int, int]]:
     nearest = set()
     for query in (vec_id for vec_id in vectors if vec_id % every == 0):
-        others = sorted((-cosine(vectors[query], vector), vec_id) for vec_id, vector in vectors.items() if vec_id != query)
+        others = sorted((-cosine(vectors[query], vectors[vec_id]), vec_id) for vec_id in vectors.keys() - {query})
         nearest |= {(query, rank, vec_id) for rank, (_, vec_id) in enumerate(others[:k], 1)}
     return nearest
 
@@ -87,4 +87,5 @@ def test_the_sample_embeddings_are_searched_with_exact_scores_and_high_recall(sp
     found = jobs.nearest_embeddings(spark, sample_dir).collect()
     truth = {(query, vec_id) for query, _, vec_id in brute_force(vectors, 50, 5)}
     assert len(found) == len(truth) and sum((row.query_id, row.vec_id) in truth for row in found) >= 0.9 * len(truth)
-    assert all(row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-14) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(cosine(vectors[row.query_id], vectors[row.vec_id]), abs=1e-14)

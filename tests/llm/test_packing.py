@@ -84,7 +84,7 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, tokenizer, library
 
 
 def test_other_columns_of_the_pieces_pass_through(spark):
-    pieces = spark.range(6).selectExpr("id AS rank", "5L AS length", "'x' AS slots", "map(1, 2) AS salt", "-1 AS offset")
+    pieces = spark.range(6).selectExpr("id rank", "5L length", "'x' slots", "map(1, 2) salt", "1 offset")
     packed = pack_pieces(pieces, 10).collect()
     assert len(checked_sequences(packed, 10)) == 3
     assert sorted((row.rank, row.slots, row.salt) for row in packed) == [(rank, "x", {1: 2}) for rank in range(6)]

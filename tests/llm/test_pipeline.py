@@ -33,7 +33,8 @@ def test_each_stage_removes_what_it_should_and_keeps_the_rest(spark, sample_dir)
 
 def test_odd_rows_without_any_labels_pass_through_all_stages(spark, odd_documents, odd_rows, tmp_path):
     odd_documents.write.parquet(str(tmp_path / "documents.parquet"))
-    table(spark, [(None, None, None)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = table(spark, [(None, None, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     *_, distinct, packed = stage_results(spark, str(tmp_path))
     assert bag(distinct, "doc_id", "text") == {row: 1 for row in odd_rows if row[1]}
     assert bag(packed.where("piece = 0"), "doc_id") == bag(distinct, "doc_id")

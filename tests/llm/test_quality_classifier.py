@@ -103,5 +103,6 @@ def test_the_sample_is_bounded_and_leaves_out_unusable_labels(spark):
     texts = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "e"), (6, "f"), (7, "g")])
     labels = [(1, 0), (1, 0), (2, 0), (2, 1), (3, None), (4, 0), (None, 0), (6, 1), (7, 1)]
     labels = table(spark, labels, "doc_id long, quality int")
-    assert bag(labelled_sample(texts, labels, "quality", 9, "doc_id", "text")) == {("a", 0): 1, ("f", 1): 1, ("g", 1): 1}
+    sample = labelled_sample(texts, labels, "quality", 9, "doc_id", "text")
+    assert bag(sample) == {("a", 0): 1, ("f", 1): 1, ("g", 1): 1}
     assert labelled_sample(texts, labels, "quality", 1, "doc_id", "text").where("label = 1").count() == 1

@@ -23,14 +23,17 @@ def weight(text: str) -> float:
 
 @pytest.mark.parametrize(
     "disguised",
-    ["IDIOT!!", "1d10t", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id​i­ot", "i̶d̶iot", "!d!ot", "«idiot»"],
+    [
+        "IDIOT!!", "1d10t", "іdіоt", "ΙDΙΟΤ", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭",
+        "id\u200bi\u00adot", "i\u0336d\u0336iot", "!d!ot", "«idiot»",
+    ],
 )
 def test_disguises_fold_to_the_plain_word(disguised):
     assert fold(disguised) == "idiot"
 
 
 def test_folding_keeps_accents_and_treats_trailing_signs_as_punctuation():
-    assert fold("Très  BIEN,\ncafé trash$$$ tr@$h") == "très bien café trash trash"
+    assert fold("Très  BIEN,\ncafe\u0301 trash$$$ tr@$h") == "très bien café trash trash"
 
 
 @pytest.mark.parametrize(
@@ -93,7 +96,8 @@ def test_held_out_documents_are_classified_correctly(spark, sample_dir):
 
 def test_odd_rows_all_get_a_score(spark, odd_rows):
     rows = documents(spark, [*odd_rows, (99, "idiot"), (99, "idiot")])
-    assert bag(score_toxicity(rows, LEXICON).where("score > 0"), "doc_id", "predicted", "label") == {(99, 1, "extra"): 2}
+    flagged = score_toxicity(rows, LEXICON).where("score > 0")
+    assert bag(flagged, "doc_id", "predicted", "label") == {(99, 1, "extra"): 2}
     kept = drop_toxic(rows, LEXICON)
     assert kept.schema == rows.schema
     assert [(row.doc_id, row.text) for row in kept.collect()] == odd_rows

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import zlib
 from collections import Counter
@@ -98,7 +97,7 @@ def test_revisits_of_other_writers_are_resolved_by_digest_or_left_open(spark, tm
 # Deliberately damaged records.
 @pytest.mark.parametrize(
     "archive",
-    [b"<html>\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort", b"WARC/1.1\r\nContent-Length: 1\r\n\r\ntoo long"],
+    [b"<html>\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\ncut", b"WARC/1.1\r\nContent-Length: 1\r\n\r\ntoo long"],
 )
 def test_damage_is_reported(archive):
     with pytest.raises(WarcError):
