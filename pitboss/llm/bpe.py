@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitboss.llm.batches import MEGABYTE, bounded_slices, map_batches, map_slices, text_or_empty
 from pitboss.llm.bpe_automaton import Merge, TokenAutomaton
-from pitboss.llm.tokens import ENCODING_BYTES, encode_by_runs, parsed_tokenizer, read_definition, unpack_ids
+from pitboss.llm.tokens import ENCODING_BYTES, RunMemo, pack_ids, parsed_tokenizer, read_definition, unpack_ids
 
 # Byte-level symbols lie below this code point. Adding it to one marks the end of a word.
 _WORD_END = 0x200
@@ -53,7 +53,7 @@ class BpeCodec:
         self.automaton = TokenAutomaton(symbols, merges)
 
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        self._splitter = json.dumps(definition | no_model)
+        self._splitter, self._memo = json.dumps(definition | no_model), RunMemo()
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -69,21 +69,22 @@ class BpeCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
+        return self._memo.encode(texts, self._encode_runs)
+
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
         library = parsed_tokenizer(self._splitter)
         normalize = library.normalizer.normalize_str if library.normalizer else str
         split = library.pre_tokenizer.pre_tokenize_str
-
-        def encode_run(run: str) -> list[int]:
-            ids = []
+        ids, offsets = [], [0]
+        for run in runs.to_pylist():
             for part in self._added_pattern.split(run):
                 if part in self._added:
                     ids.append(self._added[part])
                 else:
                     for word, _ in split(normalize(part)):
                         ids += self.automaton.encode(self._with_end(word))
-            return ids
-
-        return encode_by_runs(texts, lambda runs: map(encode_run, runs))
+            offsets.append(len(ids))
+        return pack_ids(np.array(ids), np.array(offsets))
 
     def decode(self, packed: pa.Array) -> list[str]:
         """The labels of each row's arcs as text. Ids outside the vocabulary are skipped."""

@@ -7,17 +7,18 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+import string
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pitboss.llm.batches import MEGABYTE
+from pitboss.llm.batches import MEGABYTE, bounded_slices
 from pitboss.llm.ragged import binary_array, flat_bytes, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
@@ -25,7 +26,12 @@ TOKEN_ID = np.dtype("<u4")
 # How much text to encode at once. The more there is, the more often its words repeat.
 ENCODING_BYTES = 12 * MEGABYTE
 
-_RUNS_AT_ONCE = 4096
+_MEMO_BYTES = 48 * MEGABYTE
+_RUNS_PER_STRING = 128
+
+_IS_LETTER, _IS_BREAK, _IS_PUNCTUATION = (
+    np.isin(np.arange(256), list(characters.encode())) for characters in (string.ascii_letters, " \n", '!"#$%&)*,.:;?')
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,60 +63,84 @@ def read_definition(path: str) -> dict:
     """A tokenizer's JSON definition, without truncation, padding or the special tokens of its post-processor."""
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
     for token in definition["added_tokens"]:
-        if " " in token["content"] or any(token[option] for option in ("lstrip", "rstrip", "single_word")):
-            raise ValueError(f"the added token {token['content']!r} depends on the spaces around it")
+        spans_runs = _run_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
+        if spans_runs or any(token[option] for option in ("lstrip", "rstrip", "single_word")):
+            raise ValueError(f"the added token {token['content']!r} spans words or depends on what surrounds it")
     return definition | {"truncation": None, "padding": None, "post_processor": None}
 
 
-def encode_by_runs(texts: pa.Array, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> pa.Array:
-    """The packed ids of each text, asking ``encode`` just once for each different run.
+def _run_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 bytes, whether no token can reach across it.
 
-    Texts are cut into runs where a space follows a visible character. No token reaches across such a place.
+    That is so where a space or a line break follows a visible character, and where punctuation follows a letter.
     """
-    data, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, before_last = data[spaces - 1], data[spaces - 2]
-    follows_visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = is_cut[spaces[follows_visible]] = True
-    cuts = np.flatnonzero(is_cut)
-    runs = binary_array(data, cuts).dictionary_encode()
-    distinct = runs.dictionary.cast(pa.large_string())
-    encoded = [pa.array([], pa.large_binary())]
-    for first in range(0, len(distinct), _RUNS_AT_ONCE):
-        lists = list(encode(distinct[first : first + _RUNS_AT_ONCE].to_pylist()))
-        encoded.append(pack_ids(np.fromiter(chain.from_iterable(lists), TOKEN_ID), offsets_of(list(map(len, lists)))))
-    ids, run_offsets = flat_bytes(pa.concat_arrays(encoded).take(runs.indices))
-    return binary_array(ids, run_offsets[np.searchsorted(cuts, offsets)])
-
-
-@dataclass(frozen=True)
+    places = np.flatnonzero(data[1:] < ord("@")) + 1
+    following, last, before_last = data[places], data[places - 1], data[np.maximum(places - 2, 0)]
+    is_visible = ((last > 0x20) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    ends = np.zeros(len(data) + 1, bool)
+    ends[places] = (is_visible & _IS_BREAK[following]) | (_IS_LETTER[last] & _IS_PUNCTUATION[following])
+    return ends
+
+
+class RunMemo:
+    """Cuts texts into runs of about a word, and remembers the ids of recent ones so that few need encoding."""
+
+    def __init__(self) -> None:
+        self._runs = self._ids = pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array, encode_runs: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of each text. ``encode_runs`` gives those of the runs that are new."""
+        if self._runs.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._runs = self._ids = pa.array([], pa.large_binary())
+        data, offsets = flat_bytes(texts)
+        is_cut = _run_ends(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        runs = binary_array(data, cuts).dictionary_encode()
+        places = pc.index_in(runs.dictionary, self._runs).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._runs) + np.arange(len(new))
+        unknown = runs.dictionary.take(new)
+        encoded = (encode_runs(unknown[part].cast(pa.large_string())) for part in bounded_slices(unknown, MEGABYTE))
+        self._runs, self._ids = pa.concat_arrays([self._runs, unknown]), pa.concat_arrays([self._ids, *encoded])
+        ids, run_offsets = flat_bytes(self._ids.take(places).take(runs.indices))
+        return binary_array(ids, run_offsets[np.searchsorted(cuts, offsets)])
+
+
 class ByteTokenizer:
-    """A lossless byte-level tokenizer, in a form that is cheap to send to executors."""
+    """A lossless byte-level tokenizer. Raises ``ValueError`` for one that alters the text or does not split it."""
 
-    definition: str
-    size: int
-    special_strings: tuple[str, ...]
+    def __init__(self, definition: dict) -> None:
+        splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+        wanted = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        has_affixes = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+        if definition["normalizer"] or has_affixes or any(splitter.get(key) != value for key, value in wanted.items()):
+            raise ValueError("this is not a plain byte-level tokenizer")
+        lengths = {token: len(label) for label, token in model["vocab"].items()}
+        lengths |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+        self.size = max(lengths) + 1
+        self.special_strings = tuple(token["content"] for token in definition["added_tokens"])
+        self._token_bytes = np.array([lengths.get(token, 0) for token in range(self.size)])
+        self._definition, self._memo = json.dumps(definition), RunMemo()
 
     @classmethod
     def from_file(cls, path: str) -> ByteTokenizer:
-        """Raises ``ValueError`` for a tokenizer that alters the text or does not split it at spaces."""
-        definition = read_definition(path)
-        splitter = definition["pre_tokenizer"] or {}
-        wanted = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        if definition["normalizer"] or any(splitter.get(option) != value for option, value in wanted.items()):
-            raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        added = definition["added_tokens"]
-        size = 1 + max(chain(definition["model"]["vocab"].values(), (token["id"] for token in added)))
-        return cls(json.dumps(definition), size, tuple(token["content"] for token in added))
+        return cls(read_definition(path))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. No special token is added, but one that the text spells out is recognised."""
-        library = parsed_tokenizer(self.definition)
-        return encode_by_runs(
-            texts, lambda runs: (encoding.ids for encoding in library.encode_batch_fast(runs, add_special_tokens=False))
-        )
+        return self._memo.encode(texts, self._encode_runs)
+
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        """Runs go to the library strung together where no token can join them, and are told apart by their bytes."""
+        data, offsets = flat_bytes(runs)
+        is_apart = ~_run_ends(data)[offsets]
+        is_apart[::_RUNS_PER_STRING] = True
+        strings = binary_array(data, offsets[is_apart]).cast(pa.large_string()).to_pylist()
+        encodings = parsed_tokenizer(self._definition).encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
+        return pack_ids(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded as these ids."""
-        return parsed_tokenizer(self.definition).decode(ids.tolist(), skip_special_tokens=False)
+        return parsed_tokenizer(self._definition).decode(ids.tolist(), skip_special_tokens=False)
