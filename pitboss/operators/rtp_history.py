@@ -60,16 +60,14 @@ def _stretches(per_window: DataFrame, keys: Sequence[str], first: str, last: str
     )
 
 
-def window_totals(
-    play: DataFrame, lengths: Mapping[str, timedelta], grain: timedelta, last: int, first: int | None = None
-) -> DataFrame:
-    """``rtp.game_totals`` at every window end from step ``first`` through ``last``.
+def window_totals(play: DataFrame, lengths: Mapping[str, timedelta], grain: timedelta, last: int) -> DataFrame:
+    """``rtp.game_totals`` at every window end through step ``last``.
 
     Players are summed per stretch before stretches become windows, so the work on player rows is the
     same however long the windows are and however finely they slide.
     """
     players = rolling_totals(step_totals(play, PLAYER_IN_GAME, grain), PLAYER_IN_GAME, lengths, grain)
-    return _game_totals(players, grain, first, last)
+    return _game_totals(players, grain, None, last)
 
 
 def scores_at_ticks(play: DataFrame, rule: RtpRule, first: int, last: int) -> DataFrame:
@@ -101,10 +99,9 @@ def hourly_scores(play: DataFrame, until: datetime, rule: RtpRule) -> DataFrame:
     return rtp.score(window_totals(play, rule.lengths, HOUR, last=step_at(until, HOUR)), rule)
 
 
-def breaching_ticks(play: DataFrame, rule: RtpRule, last: datetime, first: datetime | None = None) -> DataFrame:
-    """The scores that raise an alert, at each tick (``eval_ts``) of the buckets from ``first`` through ``last``."""
-    first_step = None if first is None else step_at(first, rule.bucket)
-    totals = window_totals(play, rule.lengths, rule.bucket, step_at(last, rule.bucket), first_step)
+def breaching_ticks(play: DataFrame, rule: RtpRule, last: datetime) -> DataFrame:
+    """The scores that raise an alert, at each tick (``eval_ts``) of the buckets through ``last``."""
+    totals = window_totals(play, rule.lengths, rule.bucket, step_at(last, rule.bucket))
     breaches = rtp.score(totals, rule).where("breaching")
     return schedule.at_ticks(breaches, F.col("step"), rule.bucket, timedelta(0), rule.every)
 

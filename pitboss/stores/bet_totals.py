@@ -28,7 +28,7 @@ class BetTotals:
     def apply(self, entries: DataFrame) -> None:
         """Take in row versions, as ``rollups.daily_entries`` or ``rollups.slot_ggr_entries`` gives them."""
         stored = self.entries.table
-        if self.table.has() and not stored.has():
+        if self.table.has() and not stored.has(self.table.last()):
             raise ValueError("these totals were built without the entries of their bets, so they cannot be updated")
         self.entries.upsert(entries)
         summed = self.table.newest()
