@@ -120,6 +120,7 @@ def encode_documents(
 
 def decode_documents(encoded: DataFrame, codec: BpeCodec, *, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """``doc_id`` and ``decoded`` text for every row of packed ids. Null ids decode to the empty text."""
+
     def decoded(codec: BpeCodec, rows: pa.RecordBatch) -> dict:
         return {"doc_id": rows["doc_id"], "decoded": codec.decode(rows["ids"])}
 

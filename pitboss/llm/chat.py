@@ -164,6 +164,7 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFram
     Beside the row's keys there are its ``turns`` (``role`` and ``text``), the ``loss_text`` under its mask, both
     unescaped, and ``formatted_chars``, the length of all that the ids spell.
     """
+
     def read(template: ChatTemplate, rows: pa.RecordBatch) -> dict:
         ids, offsets = unpack_ids(rows["ids"])
         masks = (np.frombuffer(mask, bool) for mask in rows["loss_mask"].to_pylist())

@@ -139,6 +139,7 @@ def archived_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 def chat_digests(turns: DataFrame, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Format the conversations and read them back: per ``conv_id``, sizes and digests of its turns and loss text."""
+
     def digested(batches):
         return in_columns(_chat_digest(*parts) for parts in groupby(as_rows(batches), itemgetter("conv_id")))
 

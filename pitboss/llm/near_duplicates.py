@@ -3,11 +3,13 @@
 1. Equal texts become one node, so that copies cost nothing further.
 2. Nodes that agree on a band share a bucket. Each bucket joins the group of its best-connected node, the hub.
 3. A group is cut into blocks of bounded size. Each block is compared with the hub, and then within itself.
-4. Strays, the nodes that are still not connected to their hub, are compared with every block of their group.
+4. Loners, which have too many shingles of their own to resemble anything, are set aside. Other nodes that are
+   still not connected to their hub, the strays, are compared with every block of their group.
 5. The classes are the connected components of the confirmed links.
 
-Two nodes of a group are left uncompared only if both are connected to its hub already. So no bucket is capped and
-no link is lost, yet a million near copies of one page take a million comparisons, spread over many tasks.
+Two nodes of a group are left uncompared only if they cannot be similar or are connected already. So no bucket is
+capped and no link is lost, yet the work on a million near copies of one page, or on a million different pages with
+one template, grows only with their number and is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from pitboss.session import stage
 _SIGNING_BYTES = MEGABYTE // 8
 # A text loads its block like at least this many shingles, which bounds the number of texts in one.
 _LEAST_LOAD = 100
+# Sums of weights depend a little on their order, which must not decide a pair right at the threshold.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -170,14 +174,52 @@ def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: NearDup
     tiles = residents.select("hub", "block", "node").unionByName(hubs.withColumn("node", F.col("hub")))
     within = stage(_compare(tiles.withColumn("is_visitor", F.lit(True)), ["hub", "block"], bodies, rule))
 
-    connected = within.where(F.col("b") == F.col("hub")).select("hub", F.col("a").alias("node"))
     separated = residents.where(F.col("blocks") > 1)
+    if separated.isEmpty():
+        return within
+    connected = within.where(F.col("b") == F.col("hub")).select("hub", F.col("a").alias("node"))
+    return within.unionByName(_links_across_blocks(separated, connected, bodies, rule))
+
+
+def _links_across_blocks(
+    separated: DataFrame, connected: DataFrame, bodies: DataFrame, rule: NearDuplicateRule
+) -> DataFrame:
+    """The edges of the strays among ``separated``, the members of the groups that take several blocks."""
+    loners = _loners(bodies.join(separated.select("node"), "node", "left_semi"), rule)
+    separated = stage(separated.join(loners, "node", "left_anti"))
     strays = stage(_dealt(separated.join(connected, ["hub", "node"], "left_anti"), "party", "parties", rule))
     visitors = strays.withColumn("block", _each_of("blocks")).withColumn("is_visitor", F.lit(True))
     hosts = look_up(separated, strays.select("hub", "parties").distinct(), "hub", ["node"])
     hosts = hosts.withColumn("party", _each_of("parties")).withColumn("is_visitor", F.lit(False))
     tiles = visitors.unionByName(hosts).select("hub", "block", "party", "node", "is_visitor")
-    return within.unionByName(_compare(tiles, ["hub", "block", "party"], bodies, rule))
+    return _compare(tiles, ["hub", "block", "party"], bodies, rule)
+
+
+def _loners(bodies: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """The nodes that fall short of the threshold even against all shingles of all the others together."""
+
+    def shares(rule: NearDuplicateRule, rows: pa.RecordBatch) -> dict:
+        sets = shingle_sets(rows["text"].to_pylist(), rule.shingle_words)
+        shingles, first, holders = np.unique(sets.elements, return_index=True, return_counts=True)
+        owners = sets.owners[first]
+        return {
+            "shingle": shingles.view(np.int64),
+            "holders": holders,
+            "node": rows["node"].take(owners),
+            "of_size": 1 / np.bincount(sets.owners)[owners],
+            "of_mass": sets.weights[first] / np.bincount(sets.owners, sets.weights)[owners],
+        }
+
+    return (
+        map_slices(bodies, rule, shares, "shingle long, holders long, node long, of_size double, of_mass double")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), *(F.max(name).alias(name) for name in ("node", "of_size", "of_mass")))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.least(F.sum("of_size"), F.sum("of_mass")).alias("own_share"))
+        .where(1 - F.col("own_share") < rule.threshold - _ROUNDING)
+        .select("node")
+    )
 
 
 def _dealt(members: DataFrame, part: str, parts: str, rule: NearDuplicateRule) -> DataFrame:
@@ -195,6 +237,7 @@ def _each_of(count: str) -> Column:
 
 def _compare(tiles: DataFrame, keys: list[str], bodies: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Compare a tile's visitors with its nodes. A connected node ``a`` gets one edge, if possible to the hub."""
+
     def link(tile: pa.Table) -> pa.Table:
         hub = tile["hub"][0].as_py()
         tile = tile.take(np.lexsort([tile["node"].to_numpy(), tile["node"].to_numpy() != hub]))
@@ -216,8 +259,7 @@ def _connect(sets: WeightedSets, is_visitor: np.ndarray, first_is_hub: bool, thr
     def overlap(entries: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.bincount(owners[entries], minlength=sets.count), np.bincount(owners[entries], amounts, sets.count)
 
-    # Sums of weights depend a little on their order, which must not decide a pair right at the threshold.
-    threshold -= 1e-9
+    threshold -= _ROUNDING
     is_shared = holders[shingles] > 1
     shared_size, shared_mass = overlap(is_shared, weights[is_shared])
     can_link = (shared_size >= threshold * sizes) | (shared_mass >= threshold * masses)

@@ -132,6 +132,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _route(vectors: DataFrame, router: PartitionRouter, probes: int) -> DataFrame:
     """Each row once for every ``partition`` among its ``probes`` most probable."""
+
     def routed(batches):
         for batch in batches:
             best = router.rank_partitions(_unit(_matrix(batch["vector"], len(router.hidden))))[:, :probes]

@@ -34,6 +34,7 @@ def cut_into_pieces(
     A null or empty text is one piece that holds just ``end_id``. Every input row is cut by itself, also with a
     repeated or null id. Other columns are ignored.
     """
+
     def cut(tokenizer: ByteTokenizer, rows: pa.RecordBatch) -> dict:
         ids, offsets = unpack_ids(tokenizer.encode(rows["text"]))
         full_pieces, remainders = np.divmod(np.diff(offsets), capacity)

@@ -94,6 +94,7 @@ def apply_quality_rules(
 
 def failed_rule(line: Column, rules: QualityRules) -> Column:
     """``navigation``, ``boilerplate`` or ``punctuation``, whichever the line fails first; null if none or blank."""
+
     def verdict(length: Column) -> Column:
         def is_short_with(phrases: tuple[str, ...]) -> Column:
             if not phrases:
@@ -151,6 +152,7 @@ def _surplus(items: Column) -> Column:
 
 def _repeated_words(words: Column, width: int) -> Column:
     """The number of words inside windows that occur twice or more. Sorting puts equal windows side by side."""
+
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))

@@ -141,6 +141,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     Counting settings instead of occurrences keeps copies, boilerplate and repeated lines from passing as evidence.
     ``first_text`` and ``last_text`` differ if several texts hold the word.
     """
+
     def with_setting(word, place):
         neighbours = (F.get("words", place + step) for step in (-1, 1))
         return F.struct(word.alias("term"), F.hash(*neighbours).alias("setting"))

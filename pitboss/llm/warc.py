@@ -121,6 +121,7 @@ def read_archives(spark: SparkSession, path: str, *, with_payloads: bool = True)
     ``refers_to_record``, ``payload_bytes`` and, if asked for, ``payload``. A response's digest is computed from what
     was read. A revisit has no payload. A damaged archive raises an error; no archives give no rows.
     """
+
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         pieces = (piece.as_py() + warc_format.BLANK_LINE for batch in batches for piece in batch["value"])
         parsed = warc_format.parse_records(pieces)

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pitboss.llm import jobs
+from pitboss.llm import jobs, near_duplicates
 from pitboss.llm.dart_minhash import WeightedSets, shingle_sets, signatures
 from pitboss.llm.near_duplicates import NearDuplicateRule, drop_near_duplicates, near_duplicate_classes
 from tests.llm.samples import bag, documents, prose, words
@@ -86,6 +86,21 @@ def test_crowded_buckets_chains_and_shared_passages_are_classed_as_by_all_pairs(
     assert bag(found) == memberships(rows)
 
 
+def test_different_pages_with_one_template_are_not_compared_across_blocks(spark, monkeypatch):
+    rng, compare, tile_rows = random.Random(2), near_duplicates._compare, []
+    template = words(rng, 100)
+    rows = [(number, " ".join([*template, *(f"{number}-{word}" for word in range(30))])) for number in range(300)]
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    found = near_duplicate_classes(documents(spark, rows), NearDuplicateRule(block_shingles=2_000))
+    assert bag(found, "class_size") == {(1,): 300}
+    assert tile_rows[0] >= 300 and tile_rows[1] == 0
+
+
 @pytest.fixture(scope="module")
 def odd_copies(odd_rows) -> list[tuple]:
     """Adds a copy in other case, a long text with another second half, and pairs at and just below the threshold."""
