@@ -6,7 +6,7 @@ NULL_PCT = f"if(flagged = 0, 0, greatest({half_even('100 * flagged', 'records',
 
 # Opens a query with ``findings``: one row for each record and check.
 FINDINGS = f"""{INPUTS},
-examined AS (
+all_examined AS (
     SELECT *, date_trunc('minute', created_at) AS minute_start, feed AS feed_type, [
         {{'field': 'casino (wlId)', 'seen': wl_id,
           'bad': wl_id = '' OR wl_id NOT IN (SELECT wl_id FROM casinos_now WHERE NOT is_deleted)}},
@@ -20,7 +20,8 @@ examined AS (
     ] AS checks
     FROM feed
 ),
-all_findings AS (SELECT * EXCLUDE (checks), unnest(checks, recursive := true) FROM examined),
+examined AS (FROM all_examined WHERE wl_id NOT IN (FROM test_casinos)),
+all_findings AS (SELECT * EXCLUDE (checks), unnest(checks, recursive := true) FROM all_examined),
 findings AS (FROM all_findings WHERE wl_id NOT IN (FROM test_casinos)),
 per_minute AS (
     SELECT minute_start, feed_type, field, count(*) AS records, count(*) FILTER (bad) AS flagged
