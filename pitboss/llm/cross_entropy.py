@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.llm.batches import map_slices, text_or_empty
+from pitboss.llm.batches import MEGABYTE, bounded_slices, map_slices, text_or_empty
 from pitboss.llm.ragged import offsets_of
 from pitboss.llm.tokens import ENCODING_BYTES, ByteTokenizer, unpack_ids
 from pitboss.session import stage
@@ -35,7 +35,7 @@ def cross_entropy_difference(
     tokenizer: ByteTokenizer,
     *,
     order: int = 2,
-    block_bytes: int = ENCODING_BYTES,
+    block_bytes: int = 12 * MEGABYTE,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -71,7 +71,8 @@ def cross_entropy_difference(
 
 def _encode(tokenizer: ByteTokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, each followed by the boundary symbol, and how many each has."""
-    ids, offsets = unpack_ids(tokenizer.encode(texts))
+    encoded = [tokenizer.encode(texts[part]) for part in bounded_slices(texts, ENCODING_BYTES)]
+    ids, offsets = unpack_ids(pa.concat_arrays(encoded))
     return np.insert(ids.astype(np.min_scalar_type(tokenizer.size)), offsets[1:], tokenizer.size), np.diff(offsets) + 1
 
 

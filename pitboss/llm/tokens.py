@@ -23,10 +23,10 @@ from pitboss.llm.ragged import binary_array, flat_bytes, offsets_of
 
 TOKEN_ID = np.dtype("<u4")
 
-# How much text to encode at once. The more there is, the more often its words repeat.
-ENCODING_BYTES = 12 * MEGABYTE
+# How much text to encode at once, which takes about ten times as much memory.
+ENCODING_BYTES = 4 * MEGABYTE
 
-_MEMO_BYTES = 48 * MEGABYTE
+_MEMO_BYTES = 32 * MEGABYTE
 _RUNS_PER_STRING = 128
 
 _IS_LETTER, _IS_BREAK, _IS_PUNCTUATION = (
