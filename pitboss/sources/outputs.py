@@ -117,8 +117,9 @@ class Editions(_NumberedFolders):
 
     def paths(self, values: Iterable[object] | None = None) -> list[str]:
         """The folders that hold exactly the current rows, or those of some partitions."""
-        names = self._names()
-        current = {_value(name): name for name in (names if self._partitions else names[-1:])}
+        if not self._partitions:
+            return self._last_path()
+        current = {_value(name): name for name in self._names()}
         wanted = current if values is None else map(str, values)
         return [self._folder.path(current[value]) for value in wanted if value in current]
 
@@ -134,6 +135,10 @@ class Editions(_NumberedFolders):
         paths = self.paths(values)
         return self._read(paths) if paths else self.read().limit(0)
 
+    def read_last(self) -> DataFrame:
+        """The rows of the last edition alone."""
+        return self._read(self._last_path())
+
     def replace(self, rows: DataFrame, values: Iterable[object] | None = None, number: int | None = None) -> None:
         """Put the rows in the place of the whole table, or of some partitions.
 
@@ -149,7 +154,7 @@ class Editions(_NumberedFolders):
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""
         self.replace(rows)
-        return self.read()
+        return self.read_last()
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the partitions' current folders. After a stop, some rows may be added twice."""
@@ -164,6 +169,10 @@ class Editions(_NumberedFolders):
         ordered = placed.hint("rebalance", self.partition_by).sortWithinPartitions(*layout, *self._sort_by)
         write_parquet(ordered, self._folder.root, layout, mode="append")
 
+    def _last_path(self) -> list[str]:
+        last = self.last()
+        return [] if last is None else [self._folder.path(self._name(last))]
+
     def _names(self) -> list[str]:
         return self._folder.matches("/".join(f"{column}=*" for column in (self.label, *self._partitions)))
 

@@ -49,7 +49,7 @@ class Instants:
         """Put ``rows`` in the place of those recorded for the moment, and return them as read back."""
         micros = step_at(moment, MICROSECOND)
         self._table.replace(rows.withColumn(self._INSTANT, F.lit(micros).cast("long")), [micros])
-        return self._table.read([micros]).drop(self._INSTANT)
+        return self._table.read_last().drop(self._INSTANT)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(self._INSTANT)

@@ -80,5 +80,5 @@ def test_a_site_can_reword_a_rule(spark, tmp_path):
     rules = rules_table(spark, settings).where("rule_id <= 2").orderBy("rule_id")
     assert rows_of(rules, "severity", "summary_template", "description_template") == [
         (VOLUME_DROP.severity, VOLUME_DROP.summary, VOLUME_DROP.description),
-        ("low", "Check {game_id}", RTP_SPIKE.description),
+        ("low", "Check {game_id}", RTP_SPIKE.description.replace("{target_pct}", "94")),
     ]
