@@ -108,7 +108,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., Any]) -
         if types[name] not in _OPTION_BY_TYPE:
             continue
         option = dict(_OPTION_BY_TYPE[types[name]])
-        if types[name] is datetime:
+        if name in ("as_of", "until"):
             option.update(default=now(), help="in UTC unless it names a zone; by default the current time")
         elif types[name] is bool:
             option.update(default=True, help="on by default")

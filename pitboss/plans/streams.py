@@ -12,22 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.plans.defaults import BATCHES, SETTINGS, UNTIL
 from pitboss.session import scratch_dir
-from pitboss.settings import INGESTION_SLACK, Settings
+from pitboss.settings import Settings
 from pitboss.sources.dataset import Dataset
 from pitboss.streaming.alerts import AlertStatesJob, OutboxJob
 from pitboss.streaming.arrivals import ArrivalRateJob
-from pitboss.streaming.closing import MissingFieldsJob, VolumeDropJob
+from pitboss.streaming.closing import ClosingJob, MissingFieldsJob, VolumeDropJob
 from pitboss.streaming.job import StreamJob
 from pitboss.streaming.stored import arriving_files
 from pitboss.streaming.tables import CurrentBetsJob, GameSilenceJob, MinuteRollupJob, SlotGgrJob, SlotRtpWindowsJob
 
 
-def _run(
-    job: StreamJob, data: Dataset, inbox_dir: str | None, batches: int, as_of: datetime | None = None
-) -> DataFrame:
+def _run(job: StreamJob, data: Dataset, inbox_dir: str | None, batches: int) -> DataFrame:
     job.catch_up(arriving_files(job, data, inbox_dir, batches))
-    if as_of is not None:
-        job.advance(as_of)
+    return job.result()
+
+
+def _verdicts(job: ClosingJob, as_of: datetime | None, until: datetime | None = None) -> DataFrame:
+    if as_of is None:
+        return job.result_so_far(until)
+    job.advance(as_of)
     return job.result()
 
 
@@ -152,17 +155,16 @@ def missing_dimensions_stream(
     """
     data = Dataset(spark, data_dir)
     job = MissingFieldsJob(data, out_dir or scratch_dir(spark, "missing_fields"), settings.quality)
-    if as_of is not None:
-        return _run(job, data, inbox_dir, batches, as_of)
     job.catch_up(arriving_files(job, data, inbox_dir, batches))
-    return job.result_so_far()
+    return _verdicts(job, as_of)
 
 
 def volume_drop_stream(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = UNTIL + INGESTION_SLACK,
+    as_of: datetime | None = None,
+    until: datetime = UNTIL,
     settings: Settings = SETTINGS,
     batches: int = BATCHES,
     out_dir: str | None = None,
@@ -170,11 +172,13 @@ def volume_drop_stream(
 ) -> DataFrame:
     """Judge bet volume as each quarter hour closes, on the rows that had arrived by then.
 
-    The quarters whose slack is over at ``as_of`` are judged; later ones stay open for the next run.
+    The quarters whose slack is over at ``as_of`` are judged for good; later ones stay open for the next run.
+    Without that clock, the open quarters that end by ``until`` are stored and returned too, as they stand.
     """
     data = Dataset(spark, data_dir)
     job = VolumeDropJob(data, out_dir or scratch_dir(spark, "volume_verdicts"), settings.volume)
-    return _run(job, data, inbox_dir, batches, as_of)
+    job.catch_up(arriving_files(job, data, inbox_dir, batches))
+    return _verdicts(job, as_of, until)
 
 
 def alert_states_stream(

@@ -66,9 +66,10 @@ class ClosingJob(FeedJob):
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
-    def result_so_far(self) -> DataFrame:
-        """Store how the periods that are still ``open`` stand now, and return that along with the verdicts."""
-        provisional = Editions(self.data.spark, f"{self.path}/open").overwrite(self._judge_open(None))
+    def result_so_far(self, until: datetime | None = None) -> DataFrame:
+        """Store how the ``open`` periods that end by ``until`` stand now, and return that along with the verdicts."""
+        last = until and step_at(until, self._grain) - 1
+        provisional = Editions(self.data.spark, f"{self.path}/open").overwrite(self._judge_open(last))
         return provisional.unionByName(self.result()) if self.verdicts.has() else provisional
 
     def _judge_open(self, last: int | None) -> DataFrame:
