@@ -31,10 +31,20 @@ MEGABYTE = 1 << 20
 _ROW_BYTES = 256
 _ROWS_AT_ONCE = 128
 
+# Spark's default allows 64 MB of texts per batch, of which every task holds several copies outside the heap.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * MEGABYTE
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library to the session's Python workers, and keep their batches small unless it has its own limit."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(_BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable by the session's Python workers, whether or not it is installed there."""
     package = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _shipped_to or not package.is_dir():
@@ -100,7 +110,7 @@ def map_batches(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name, as anything that Arrow can convert."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +144,7 @@ def text_function(
     spark: SparkSession, convert: Callable[[pa.Array], object], return_type: str
 ) -> Callable[[Column], Column]:
     """A column function that gives ``convert`` about a megabyte of texts at a time, for one value each."""
-    ship_library(spark)
+    prepare_workers(spark)
     value_type = arrow_schema(f"value {return_type}").types[0]
 
     @F.arrow_udf(return_type)

@@ -35,7 +35,7 @@ def cross_entropy_difference(
     tokenizer: ByteTokenizer,
     *,
     order: int = 2,
-    block_bytes: int = 12 * MEGABYTE,
+    block_bytes: int = 8 * MEGABYTE,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
