@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pitboss.llm.batches import MEGABYTE, bounded_slices, map_batches, map_slices, text_or_empty
 from pitboss.llm.bpe_automaton import Merge, TokenAutomaton
@@ -26,6 +27,17 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(others)}
 
 
+def _splits_runs_independently(library: Tokenizer) -> bool:
+    """Whether a trial text has the same words as its runs, which a prefix space or stripping would spoil."""
+
+    def words(text: str) -> list[str]:
+        normalized = library.normalizer.normalize_str(text) if library.normalizer else text
+        return [word for word, _ in library.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    runs = ["It's", " one", ".", "\nTwo", "  three", ",four"]
+    return words("".join(runs)) == [word for run in runs for word in words(run)]
+
+
 class BpeCodec:
     """The byte-level BPE tokenizer in a JSON file of the ``tokenizers`` library, which only splits words for it.
 
@@ -41,6 +53,7 @@ class BpeCodec:
             model["type"] != "BPE"
             or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
             or decoder not in (None, "ByteLevel")
+            or not definition["pre_tokenizer"]
             or not all(symbol in vocabulary and symbol + suffix in vocabulary for symbol in alphabet)
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -54,6 +67,8 @@ class BpeCodec:
 
         no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._splitter, self._memo = json.dumps(definition | no_model), RunMemo()
+        if not _splits_runs_independently(parsed_tokenizer(self._splitter)):
+            raise ValueError(f"how {path} splits a word depends on the text around it")
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import random
 from collections import Counter
 from functools import cache, reduce
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from pitboss.llm import jobs
 from pitboss.llm.bpe import BpeCodec, decode_documents, encode_documents
 from pitboss.llm.bpe_automaton import Merge, TokenAutomaton
-from pitboss.llm.tokens import TOKEN_ID, tokenizer_file
+from pitboss.llm.tokens import TOKEN_ID, ByteTokenizer, read_definition, tokenizer_file
 from tests.llm.samples import bag, documents
 
 SYMBOLS = {"a": 0, "b": 1}
@@ -96,6 +97,15 @@ def test_odd_rows_are_encoded_and_decoded_as_the_library_does(name, odd_document
     assert bag(decoded) == Counter((row[0], row[-1]) for row in expected)
 
 
+@pytest.mark.parametrize("load", [BpeCodec, ByteTokenizer.from_file])
+def test_a_tokenizer_that_adds_a_prefix_space_is_refused(tmp_path, load):
+    definition = read_definition(tokenizer_file(jobs.BYTE_TOKENIZER))
+    definition["pre_tokenizer"]["add_prefix_space"] = True
+    (tmp_path / "prefixed.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError):
+        load(str(tmp_path / "prefixed.json"))
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     codec, library = codec_and_library(jobs.WORD_TOKENIZER)
     ids = [320, 4_000_000, 321]

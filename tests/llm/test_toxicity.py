@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import pyarrow as pa
@@ -86,8 +87,8 @@ def test_words_and_stems_are_learnt_but_not_the_wording_of_a_much_copied_text(sp
     assert (lexicon.score(pa.array(unseen)) >= 0.3).tolist() == [True, True, False, False]
 
 
-def test_held_out_documents_are_classified_correctly(spark, sample_dir):
-    larger_dir = sample_dir.removesuffix("sf0.01") + "sf0.1"
+def test_held_out_documents_are_classified_correctly(spark):
+    larger_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = jobs.toxicity_scores(spark, larger_dir).where("held_out")
     seen = bag(scored.join(jobs.read_table(spark, larger_dir, "labels"), "doc_id"), "toxic", "predicted")
     assert seen[1, 1] >= 0.9 * (seen[1, 1] + seen[1, 0]) > 0
