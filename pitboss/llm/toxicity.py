@@ -123,7 +123,7 @@ def fit_lexicon(
     spark = documents.sparkSession
     folded = text_function(spark, lambda texts: [fold(text) for text in texts.to_pylist()], "string")
     sample = labelled_sample(documents, labels, label_col, rows_per_class, id_col, text_col)
-    sample = stage(sample.repartition("text").select("label", folded("text").alias("text")))
+    sample = stage(sample.distinct().select("label", folded("text").alias("text")))
     words = stage(_word_counts(sample))
     totals = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     if not (totals.toxic and totals.clean):
