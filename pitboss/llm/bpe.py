@@ -14,19 +14,20 @@ from tokenizers import Tokenizer
 
 from pitboss.llm.batches import MEGABYTE, bounded_slices, map_batches, map_slices, text_or_empty
 from pitboss.llm.bpe_automaton import Merge, TokenAutomaton
-from pitboss.llm.tokens import ENCODING_BYTES, RunMemo, pack_ids, parsed_tokenizer, read_definition, unpack_ids
+from pitboss.llm.tokens import (
+    ENCODING_BYTES,
+    RunMemo,
+    byte_alphabet,
+    pack_ids,
+    parsed_tokenizer,
+    read_definition,
+    unpack_ids,
+)
 
 # Byte-level symbols lie below this code point. Adding it to one marks the end of a word.
 _WORD_END = 0x200
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The byte that each symbol stands for: visible Latin-1 for itself, and the others in order from U+0100."""
-    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
-    others = sorted(set(range(0x100)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(others)}
-
-
 def _splits_runs_independently(library: Tokenizer) -> bool:
     """Whether a trial text has the same words as its runs, which a prefix space or stripping would spoil."""
 
@@ -46,7 +47,7 @@ class BpeCodec:
 
     def __init__(self, path: str) -> None:
         definition = read_definition(path)
-        model, alphabet = definition["model"], _byte_alphabet()
+        model, alphabet = definition["model"], byte_alphabet()
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         decoder = (definition["decoder"] or {}).get("type")
         if (

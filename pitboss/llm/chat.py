@@ -17,11 +17,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.llm.batches import MEGABYTE, as_rows, filled, map_batches, map_slices, text_or_empty
-from pitboss.llm.ragged import offsets_of
+from pitboss.llm.ragged import flat_bytes, offsets_of
 from pitboss.llm.tokens import ByteTokenizer, pack_ids, unpack_ids
 
 _ESCAPE = "\\"
@@ -32,6 +32,10 @@ _LAST_SECTION = 2**63 - 1
 # The markers that open and close a turn of each role.
 _ROLE_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
 
+# The columns that say which piece of which conversation a row holds.
+_PLACE = ("conv_id", "section", "part", "is_whole")
+_PLACE_SCHEMA = "conv_id long, section long, part long, is_whole boolean"
+
 Turn = tuple[str, str]
 
 
@@ -89,44 +93,58 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, *, turns_per_section: int = 4096, max_part_chars: int = MEGABYTE
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, with one shuffle.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. The texts are shuffled once.
 
     A result row has ``conv_id``, ``section``, ``part``, ``n_turns``, the ``formatted`` text, its packed ``ids``, and
     ``loss_mask`` with a byte of 0 or 1 per id. A conversation is usually one row. So that none can overwhelm a task,
     each range of ``turns_per_section`` turn numbers is a section of its own, and a section goes on in a new part,
-    after a whole turn, once it exceeds ``max_part_chars``. Nothing is left out.
+    after a whole turn, once it exceeds ``max_part_chars``. Nothing is left out, and ``is_whole`` tells whether a row
+    is the only one of its conversation.
 
     A null text or role is empty. Turns go by number with nulls last, then by role and text; repeated rows are
     repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     shared = turns.sparkSession.sparkContext.broadcast(template)
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[Turn]]]:
-        for key, section in groupby(as_rows(batches), itemgetter("conv_id", "section")):
-            for number, part in enumerate(filled(map(itemgetter("role", "text"), section), _size, max_part_chars)):
-                yield (*key, number), part
-
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for some in filled(parts(batches), lambda keyed: sum(map(_size, keyed[1])), _CHARS_AT_ONCE):
-            keys, conversations = zip(*some)
-            yield dict(zip(("conv_id", "section", "part"), zip(*keys))) | _assemble(shared.value, conversations)
-
+        parts = _parts(as_rows(batches), max_part_chars)
+        for some in filled(parts, lambda placed: sum(map(_size, placed[1])), _CHARS_AT_ONCE):
+            places, conversations = zip(*some)
+            yield dict(zip(_PLACE, zip(*places))) | _assemble(shared.value, conversations)
+
+    turns = turns.select(
+        F.col("conv_id").cast("long"),
+        F.expr(f"coalesce(CAST(turn AS long) div {turns_per_section}, {_LAST_SECTION})").alias("section"),
+        text_or_empty("role").alias("role"),
+        text_or_empty("text").alias("text"),
+        "turn",
+    )
+    # Each section of a split conversation is led by a notice, which saves joining the texts to anything.
+    notices = (
+        turns.select("conv_id", "section")
+        .distinct()
+        .withColumn("is_split", F.count("*").over(Window.partitionBy("conv_id")) > 1)
+        .where("is_split")
+    )
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            F.expr(f"coalesce(CAST(turn AS long) div {turns_per_section}, {_LAST_SECTION})").alias("section"),
-            text_or_empty("role").alias("role"),
-            text_or_empty("text").alias("text"),
-            "turn",
-        )
+        turns.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "section", F.desc("is_split"), F.asc_nulls_last("turn"), "role", "text")
         .drop("turn")
     )
-    schema = "conv_id long, section long, part long, n_turns long, formatted string, ids binary, loss_mask binary"
+    schema = f"{_PLACE_SCHEMA}, n_turns long, formatted string, ids binary, loss_mask binary"
     return map_batches(ordered, formatted, schema)
 
 
+def _parts(rows: Iterable[dict], max_chars: int) -> Iterator[tuple[tuple, list[Turn]]]:
+    """The place and the turns of each part, from rows in order."""
+    for key, section in groupby(rows, itemgetter("conv_id", "section")):
+        first = next(section)
+        turns = map(itemgetter("role", "text"), section if first["is_split"] else chain([first], section))
+        for number, (part, following) in enumerate(pairwise(chain(filled(turns, _size, max_chars), [None]))):
+            yield (*key, number, not (first["is_split"] or number or following)), part
+
+
 def _size(turn: Turn) -> int:
     return sum(map(len, turn))
 
@@ -164,31 +182,35 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFram
     Beside the row's keys there are its ``turns`` (``role`` and ``text``), the ``loss_text`` under its mask, both
     unescaped, and ``formatted_chars``, the length of all that the ids spell.
     """
+    schema = f"{_PLACE_SCHEMA}, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long"
+    return map_slices(formatted.select(*_PLACE, "ids", "loss_mask"), template, _read, schema, sized_by="ids")
 
-    def read(template: ChatTemplate, rows: pa.RecordBatch) -> dict:
-        ids, offsets = unpack_ids(rows["ids"])
-        masks = (np.frombuffer(mask, bool) for mask in rows["loss_mask"].to_pylist())
-        parsed = (_parse(template, ids[start:stop], mask) for (start, stop), mask in zip(pairwise(offsets), masks))
-        return {key: rows[key] for key in keys} | dict(zip(("turns", "loss_text", "formatted_chars"), zip(*parsed)))
 
-    keys = ("conv_id", "section", "part")
-    schema = (
-        "conv_id long, section long, part long, turns array<struct<role: string, text: string>>, "
-        "loss_text string, formatted_chars long"
-    )
-    return map_slices(formatted.select(*keys, "ids", "loss_mask"), template, read, schema, sized_by="ids")
+def _read(template: ChatTemplate, rows: pa.RecordBatch) -> dict:
+    ids, offsets = unpack_ids(rows["ids"])
+
+    def spelt(chosen: np.ndarray, bounds: np.ndarray) -> list[str]:
+        return template.tokenizer.decode(pack_ids(ids[chosen], offsets_of(chosen)[bounds]))
+
+    is_text, is_trained = ids < template.tokenizer.size, flat_bytes(rows["loss_mask"])[0] > 0
+    marker_of = {token: marker for marker, token in template.reserved_ids.items()}
+    places = np.flatnonzero(~is_text)
+    segments = list(zip((marker_of[token] for token in ids[places].tolist()), spelt(is_text, np.r_[places, len(ids)])))
+    by_row = [segments[start:stop] for start, stop in pairwise(np.searchsorted(places, offsets))]
+    return {name: rows[name] for name in _PLACE} | {
+        "turns": [_turns(template, own) for own in by_row],
+        "loss_text": list(map(template.unescape, spelt(is_text & is_trained, offsets))),
+        "formatted_chars": [sum(map(_size, own)) for own in by_row],
+    }
 
 
-def _parse(template: ChatTemplate, ids: np.ndarray, mask: np.ndarray) -> tuple[list[Turn], str, int]:
-    markers = {token: marker for marker, token in template.reserved_ids.items()}
+def _turns(template: ChatTemplate, segments: Iterable[tuple[str, str]]) -> list[Turn]:
+    """The turns that markers, each with the escaped text after it, stand for."""
     role_opened_by = {opening: role for role, (opening, _) in template.roles.items()}
-    is_text = ids < template.tokenizer.size
-    turns, chars = [], 0
-    for start, stop in pairwise([*np.flatnonzero(~is_text), len(ids)]):
-        marker, escaped = markers[ids[start]], template.tokenizer.decode(ids[start + 1 : stop])
-        chars += len(marker) + len(escaped)
+    turns = []
+    for marker, escaped in segments:
         if marker == template.other_role[0]:
             role_opened_by[template.other_role[1]] = template.unescape(escaped)
         elif marker in role_opened_by:
             turns.append((role_opened_by[marker], template.unescape(escaped)))
-    return turns, template.unescape(template.tokenizer.decode(ids[mask & is_text])), chars
+    return turns

@@ -140,13 +140,24 @@ def archived_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def chat_digests(turns: DataFrame, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """Format the conversations and read them back: per ``conv_id``, sizes and digests of its turns and loss text."""
+    """Format the conversations and read them back: per ``conv_id``, sizes and digests of its turns and loss text.
+
+    A conversation of one row is digested where it was formatted. Only the texts of split ones are brought together.
+    """
 
     def digested(batches):
         return in_columns(_chat_digest(*parts) for parts in groupby(as_rows(batches), itemgetter("conv_id")))
 
     template = ChatTemplate(ByteTokenizer.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)))
-    parts = read_conversations(format_conversations(turns, template), template)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    texts, is_whole = {"turns": F.array_join(lines, ""), "loss": F.col("loss_text")}, F.col("is_whole")
+    parts = read_conversations(format_conversations(turns, template), template).select(
+        "conv_id", "section", "part", "is_whole", "formatted_chars",
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        *(F.when(is_whole, F.sha2(text, 256)).alias(f"{name}_sha256") for name, text in texts.items()),
+        *(F.when(~is_whole, text).alias(f"{name}_text") for name, text in texts.items()),
+    )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
     return map_batches(
         in_order,
@@ -160,9 +171,9 @@ def _chat_digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     sizes = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
     for part in parts:
-        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+        if part["is_whole"]:
+            return {name: part[name] for name in ("conv_id", "turns_sha256", "loss_sha256", *sizes)}
+        turns.update(part["turns_text"].encode())
         loss.update(part["loss_text"].encode())
-        sizes["n_turns"] += len(part["turns"])
-        sizes["loss_chars"] += len(part["loss_text"])
-        sizes["formatted_chars"] += part["formatted_chars"]
+        sizes = {name: total + part[name] for name, total in sizes.items()}
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **sizes}

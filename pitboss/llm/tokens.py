@@ -52,6 +52,13 @@ def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each symbol stands for: visible Latin-1 for itself, and the others in order from U+0100."""
+    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+    others = sorted(set(range(0x100)) - set(visible))
+    return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def parsed_tokenizer(definition: str) -> Tokenizer:
     """The library's object for a JSON definition. It keeps to one thread, as a Spark task should."""
@@ -116,11 +123,15 @@ class ByteTokenizer:
         has_affixes = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
         if definition["normalizer"] or has_affixes or any(splitter.get(key) != value for key, value in wanted.items()):
             raise ValueError("this is not a plain byte-level tokenizer")
-        lengths = {token: len(label) for label, token in model["vocab"].items()}
-        lengths |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
-        self.size = max(lengths) + 1
+        alphabet = byte_alphabet()
+        added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        labels = added | {
+            token: bytes(map(alphabet.get, label)) for label, token in model["vocab"].items() if token not in added
+        }
+        self.size = max(labels) + 1
         self.special_strings = tuple(token["content"] for token in definition["added_tokens"])
-        self._token_bytes = np.array([lengths.get(token, 0) for token in range(self.size)])
+        self._labels = pa.array([labels.get(token, b"") for token in range(self.size)], pa.large_binary())
+        self._token_bytes = pc.binary_length(self._labels).to_numpy()
         self._definition, self._memo = json.dumps(definition), RunMemo()
 
     @classmethod
@@ -141,6 +152,8 @@ class ByteTokenizer:
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
         return pack_ids(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that was encoded as these ids."""
-        return parsed_tokenizer(self._definition).decode(ids.tolist(), skip_special_tokens=False)
+    def decode(self, packed: pa.Array) -> list[str]:
+        """The text that each row of packed ids spells, with U+FFFD for bytes that are not UTF-8."""
+        ids, offsets = unpack_ids(packed)
+        data, token_offsets = flat_bytes(self._labels.take(ids))
+        return [text.decode(errors="replace") for text in binary_array(data, token_offsets[offsets]).to_pylist()]

@@ -10,8 +10,8 @@ import pytest
 
 from pitboss.llm import jobs
 from pitboss.llm.chat import ChatTemplate, format_conversations, read_conversations
-from pitboss.llm.tokens import TOKEN_ID
-from tests.llm.samples import ODD_TEXTS, table
+from pitboss.llm.tokens import TOKEN_ID, pack_ids
+from tests.llm.samples import ODD_TEXTS, bag, table
 
 TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["</s>", "<s>", "[INST]", "[TEXT]", "<|endoftext|>", "\\", "[\\INST]", "[", "<", "INST]", "\n", "é"]
@@ -82,5 +82,25 @@ def test_a_huge_conversation_is_split_between_turns_and_loses_nothing(spark, tem
     assert [turn.text for part in parts for turn in part.turns] == [turn[3] for turn in turns]
 
 
+def test_only_a_conversation_of_one_row_is_whole(spark, template):
+    numbers = {1: (0, 1), 2: (0, 10), 3: (20, 21), 4: range(10), 5: (None,), 6: (0, 1, 2, 3), None: (0, None)}
+    turns = [(conv_id, turn, "user", "x" * 2000) for conv_id, own in numbers.items() for turn in own]
+    formatted = format_conversations(table(spark, turns, TURNS), template, turns_per_section=10, max_part_chars=8000)
+    whole, split = ((1, True), (3, True), (5, True), (6, True)), {(2, False): 2, (4, False): 3, (None, False): 2}
+    assert bag(formatted, "conv_id", "is_whole") == dict.fromkeys(whole, 1) | split
+
+
+def test_any_ids_decode_as_they_do_in_the_library(tokenizer, library_tokenizer):
+    ids = np.append(np.random.default_rng(0).permutation(tokenizer.size), [127, 127, 102]).astype(TOKEN_ID)
+    offsets = np.array([0, *range(0, len(ids), 7), len(ids)])
+    rows = [row.tolist() for row in np.split(ids, offsets[1:-1])]
+    assert tokenizer.decode(pack_ids(ids, offsets)) == library_tokenizer.decode_batch(rows, skip_special_tokens=False)
+
+
+def test_a_conversation_without_any_text_has_the_digest_of_nothing(spark):
+    (row,) = jobs.chat_digests(table(spark, [(1, 0, "user", None)], TURNS)).collect()
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (1, 0, hashlib.sha256().hexdigest())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert jobs.chat_digests(table(spark, [], TURNS)).collect() == []
