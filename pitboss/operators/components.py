@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitboss.operators.skew import look_up
 from pitboss.session import stage
 
 
@@ -17,16 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass each node merges into the first of its neighbours and itself. What comes first alternates
     between the nodes' own order, which folds a star around an early node at once, and a freshly hashed
     order, which shrinks any graph by a constant share. So even long chains take logarithmically many passes.
+    Lookups are salted, so one node may have most of the edges and one component most of the nodes.
     """
     merges: list[DataFrame] = []
     remaining = stage(_simple(edges))
     while not remaining.isEmpty():
         leaders = stage(_leaders(remaining, seed=len(merges)))
-        remaining = stage(_simple(_follow(_follow(remaining, "a", leaders), "b", leaders)))
+        remaining = stage(_simple(_contracted(remaining, leaders)))
         merges.append(leaders)
     components = merges.pop() if merges else _leaders(remaining, seed=0)
     for leaders in reversed(merges):
-        components = _follow(leaders, "leader", components)
+        components = _follow(leaders, components)
     return components.withColumnRenamed("leader", "component")
 
 
@@ -40,7 +42,14 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(F.expr(f"min_by(candidate, {rank}) AS leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    moves = leaders.selectExpr(f"node AS {column}", "leader AS moved")
-    return rows.join(moves, column, "left").withColumn(column, F.coalesce("moved", column)).drop("moved")
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges with both ends replaced by their leaders."""
+    ends = edges.selectExpr("struct(a, b) AS edge", "explode(array(a, b)) AS node")
+    moved = look_up(ends, leaders, "node", ["edge"])
+    return moved.groupBy("edge").agg(F.min("leader").alias("a"), F.max("leader").alias("b"))
+
+
+def _follow(leaders: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace each leader by the one that it merged into in a ``later`` pass, if it did."""
+    moves = later.selectExpr("node AS leader", "leader AS moved")
+    return look_up(leaders, moves, "leader", ["node"]).selectExpr("node", "coalesce(moved, leader) AS leader")
