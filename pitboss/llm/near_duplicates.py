@@ -24,8 +24,8 @@ from pyspark.sql.types import AtomicType
 
 from pitboss.llm.batches import MEGABYTE, map_slices, text_or_empty
 from pitboss.llm.dart_minhash import WeightedSets, band_keys, shingle_sets
-from pitboss.llm.skew import look_up, unused_name, with_group_totals
 from pitboss.operators.components import connected_components
+from pitboss.operators.skew import look_up, unused_name, with_group_totals
 from pitboss.session import stage
 
 # Darts are thrown for this much text at a time, which keeps their arrays in the processor's cache.
@@ -171,8 +171,9 @@ def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: NearDup
 
     residents = stage(_dealt(members, "block", "blocks", rule))
     hubs = residents.select("hub", "blocks").distinct().select("hub", _each_of("blocks").alias("block"))
-    tiles = residents.select("hub", "block", "node").unionByName(hubs.withColumn("node", F.col("hub")))
-    within = stage(_compare(tiles.withColumn("is_visitor", F.lit(True)), ["hub", "block"], bodies, rule))
+    hubs = look_up(hubs.withColumn("node", F.col("hub")), bodies, "node", ["block"])
+    tiles = residents.select("hub", "block", "node").join(bodies, "node").unionByName(hubs)
+    within = stage(_compare(tiles.withColumn("is_visitor", F.lit(True)), ["hub", "block"], rule))
 
     separated = residents.where(F.col("blocks") > 1)
     if separated.isEmpty():
@@ -192,7 +193,7 @@ def _links_across_blocks(
     hosts = look_up(separated, strays.select("hub", "parties").distinct(), "hub", ["node"])
     hosts = hosts.withColumn("party", _each_of("parties")).withColumn("is_visitor", F.lit(False))
     tiles = visitors.unionByName(hosts).select("hub", "block", "party", "node", "is_visitor")
-    return _compare(tiles, ["hub", "block", "party"], bodies, rule)
+    return _compare(tiles.join(bodies, "node"), ["hub", "block", "party"], rule)
 
 
 def _loners(bodies: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -235,7 +236,7 @@ def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _compare(tiles: DataFrame, keys: list[str], bodies: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+def _compare(tiles: DataFrame, keys: list[str], rule: NearDuplicateRule) -> DataFrame:
     """Compare a tile's visitors with its nodes. A connected node ``a`` gets one edge, if possible to the hub."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -247,7 +248,7 @@ def _compare(tiles: DataFrame, keys: list[str], bodies: DataFrame, rule: NearDup
         moved = roots != nodes
         return pa.table({"hub": np.full(moved.sum(), hub), "a": nodes[moved], "b": roots[moved]})
 
-    return tiles.join(bodies, "node").groupBy(*keys).applyInArrow(link, "hub long, a long, b long")
+    return tiles.groupBy(*keys).applyInArrow(link, "hub long, a long, b long")
 
 
 def _connect(sets: WeightedSets, is_visitor: np.ndarray, first_is_hub: bool, threshold: float) -> np.ndarray:

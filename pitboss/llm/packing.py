@@ -14,8 +14,8 @@ from pyspark.sql.types import AtomicType
 from pitboss.llm.batches import map_slices, text_or_empty
 from pitboss.llm.packing_plan import Pattern, plan_sequences
 from pitboss.llm.ragged import expand, offsets_of
-from pitboss.llm.skew import unused_name, with_group_rank
 from pitboss.llm.tokens import ENCODING_BYTES, ByteTokenizer, pack_ids, unpack_ids
+from pitboss.operators.skew import unused_name, with_group_rank
 from pitboss.session import stage
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitboss.llm import warc_format
 from pitboss.llm.batches import MEGABYTE, as_rows, filled, in_columns, map_batches
-from pitboss.llm.skew import look_up, with_group_totals
+from pitboss.operators.skew import look_up, with_group_totals
 from pitboss.session import stage
 from pitboss.sources.files import Folder
 
