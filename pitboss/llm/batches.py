@@ -60,6 +60,11 @@ def _ship_library(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would hold on to Arrow's freed buffers while the JVM works alone."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_or_empty(column: str) -> Column:
     """The column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -116,6 +121,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in convert(batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -152,5 +158,6 @@ def text_function(
         for texts in batches:
             for part in bounded_slices(texts, MEGABYTE):
                 yield pa.array(convert(texts[part]), value_type)
+        _release_memory()
 
     return converted

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from pitboss.llm.batches import map_slices, text_or_empty
+from pitboss.llm.batches import arrow_schema, map_slices, text_or_empty
 from pitboss.llm.packing_plan import Pattern, plan_sequences
 from pitboss.llm.ragged import expand, offsets_of
 from pitboss.llm.tokens import ENCODING_BYTES, ByteTokenizer, pack_ids, unpack_ids
@@ -91,7 +91,9 @@ def _slots_by_length(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
             offset += per_sequence * length
         first_sequence += sequences
     run = "struct<first_rank: long, first_sequence: long, per_sequence: long, offset: long>"
-    return spark.createDataFrame(list(runs.items()), f"length long, slots array<{run}>")
+    layout = arrow_schema(f"length long, slots array<{run}>")
+    # From a list, Spark would start a second pool of Python workers on every executor.
+    return spark.createDataFrame(pa.table([list(runs), list(runs.values())], schema=layout))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
