@@ -154,7 +154,9 @@ class GrowingTables:
         self.path = str(folder)
         self._waiting = {name: pq.read_table(f"{source}/{name}.parquet") for name in FEED_TABLES.values()}
         self._file_numbers = itertools.count()
-        shutil.copytree(source, folder, ignore=shutil.ignore_patterns(*(f"{name}.*" for name in self._waiting)))
+        folder.mkdir(parents=True)
+        for name in SCHEMAS.keys() - self._waiting.keys():
+            shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
 
     def add_arrivals(self, through: datetime = datetime.max) -> None:
         """Add a file to each feed with the rows that have arrived since the last call."""
