@@ -1,7 +1,7 @@
 """The operators applied to a folder of corpus tables, with the settings that we run them with.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding),
-``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text), each stored as ``<name>.parquet``.
+The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding,
+label), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``.
 Jobs whose real output is bulky return digests of it, which is enough to compare two runs.
 """
 
@@ -20,11 +20,14 @@ from pitboss.llm.batches import as_rows, in_columns, map_batches
 from pitboss.llm.bpe import BpeCodec, encode_documents
 from pitboss.llm.chat import ChatTemplate, format_conversations, read_conversations
 from pitboss.llm.cross_entropy import cross_entropy_difference
+from pitboss.llm.hard_negatives import mine_hard_negatives
 from pitboss.llm.near_duplicates import near_duplicate_classes
 from pitboss.llm.neighbours import PartitionIndex, usable_vectors
 from pitboss.llm.packing import cut_into_pieces, pack_pieces
+from pitboss.llm.prefix_trie import NODE_COLUMNS, PrefixTrie
 from pitboss.llm.quality_classifier import ByteConvNet, fit_quality_classifier, score_quality
 from pitboss.llm.quality_rules import apply_quality_rules
+from pitboss.llm.sharding import shard_layout
 from pitboss.llm.tokens import ByteTokenizer, tokenizer_file
 from pitboss.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from pitboss.llm.warc import read_archives, resolve_revisits, write_archives
@@ -36,6 +39,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+ANCHOR_EVERY = 100
+SHARDS = 24
 
 # For each label, the number of folds and the one that is never learnt from.
 HELD_OUT_FOLDS = {"quality": (5, 0), "toxic": (4, 2)}
@@ -131,6 +136,44 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(queries, NEIGHBOURS, probes)
 
 
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives of every hundredth embedding."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot, with equal texts kept together.
+
+    The ``law`` of these shards is that their bytes are near equal. One more shard would change the whole layout, so
+    no document has a ``grown_shard``.
+    """
+    return shard_layout(read_table(spark, data_dir, "documents"), shards=SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def trie_digests(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes, each with ``ends_sha256``: the digest of the ids that end there, ascending and joined by commas.
+
+    A digest cannot be split, but it takes a long list one row of ``ends`` at a time.
+    """
+
+    def digested(batches):
+        return in_columns(_list_digest(*parts) for parts in groupby(as_rows(batches), itemgetter("node")))
+
+    lists = trie.ends.repartition("node").sortWithinPartitions("node", F.col("conv_ids")[0])
+    lists = lists.select("node", F.array_join(F.col("conv_ids").cast("array<string>"), ",").alias("ids"))
+    nodes = trie.nodes.join(map_batches(lists, digested, "node binary, digest binary"), "node", "left")
+    return nodes.selectExpr(*NODE_COLUMNS, "coalesce(lower(hex(digest)), sha2('', 256)) AS ends_sha256")
+
+
+def _list_digest(node: bytes, parts: Iterable[dict]) -> dict:
+    digest = hashlib.sha256()
+    for place, part in enumerate(parts):
+        digest.update(f"{',' if place else ''}{part['ids']}".encode())
+    return {"node": node, "digest": digest.digest()}
+
+
 def archived_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write all pages to deduplicated web archives, and report what those hold for each page when read back."""
     out_dir = out_dir or scratch_dir(spark, "archives")
