@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from collections.abc import Iterator
 
 # Cyrillic and Greek letters, and a few Latin variants, by the plain Latin letter that they look like.
 HOMOGLYPHS = {
@@ -13,19 +14,45 @@ HOMOGLYPHS = {
     "t": "ТΤтτ", "u": "υ", "v": "νѵ", "w": "Ԝԝω", "x": "ХхΧχ", "y": "УуΥγ", "z": "Ζ",
 }
 
-# Digits that stand in for letters, and signs that do so before a letter.
+# Digits and signs that stand in for letters.
 DIGIT_LETTERS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g"}
 SIGN_LETTERS = {"!": "i", "$": "s", "@": "a"}
 
 _LATIN_FOR = {lookalike: letter for letter, lookalikes in HOMOGLYPHS.items() for lookalike in lookalikes}
 _UNUSUAL = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
-_SIGN = f"[{re.escape(''.join(SIGN_LETTERS))}]"
-_SIGN_BEFORE_LETTER = re.compile(rf"{_SIGN}(?={_SIGN}?[^\W_])")
-_ASCII_SEPARATORS = "".join(chr(code) for code in range(128) if chr(code) not in string.ascii_letters + string.digits)
-_ASCII_FOLDS = bytes.maketrans(
-    ("".join(DIGIT_LETTERS) + _ASCII_SEPARATORS).encode(),
-    ("".join(DIGIT_LETTERS.values()) + " " * len(_ASCII_SEPARATORS)).encode(),
-)
+_SIGNS = "".join(SIGN_LETTERS)
+_STAND_INS = re.compile(f"[0-9{_SIGNS}]+")
+_DIGIT_FOLDS = str.maketrans(DIGIT_LETTERS)
+_SEPARATORS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters + string.digits)
+_TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+
+
+def fold(text: str) -> str:
+    """The words of a text in plain lower case, joined by single spaces, with every stand-in read as its letter.
+
+    Invisible characters and stray combining marks go. Accented letters stay, since they tell words apart, and so do
+    numbers that touch no letter.
+    """
+    return next(readings(text))
+
+
+def readings(text: str) -> Iterator[str]:
+    """``fold``, and then the other ways to read the text, if it has any.
+
+    Each kind of sign may also be punctuation between two words, and a capital may look like another letter than
+    its lower case does.
+    """
+    if _UNUSUAL.search(text):
+        text = unicodedata.normalize("NFKC", text)
+        spellings = dict.fromkeys([_UNUSUAL.sub(_plain, text.lower()), _UNUSUAL.sub(_plain, text).lower()])
+    else:
+        spellings = [text.lower()]
+    for spelling in spellings:
+        variants = [_STAND_INS.sub(_inside_a_word, spelling)]
+        for sign in filter(variants[0].__contains__, _SIGNS):
+            variants = [variant.replace(sign, SIGN_LETTERS[sign]) for variant in variants] + variants
+        for variant in variants:
+            yield b" ".join(variant.encode().translate(_TO_SPACES).split()).decode()
 
 
 def _plain(match: re.Match) -> str:
@@ -36,13 +63,11 @@ def _plain(match: re.Match) -> str:
     return _LATIN_FOR.get(character, character) if category[0] in "LMN" else " "
 
 
-def fold(text: str) -> str:
-    """The words of a text in plain lower case, joined by single spaces.
-
-    Invisible characters and stray combining marks go. Accented letters stay, since they tell words apart.
-    """
-    if _UNUSUAL.search(text):
-        text = _UNUSUAL.sub(_plain, unicodedata.normalize("NFKC", text))
-    if any(sign in text for sign in SIGN_LETTERS):
-        text = _SIGN_BEFORE_LETTER.sub(lambda match: SIGN_LETTERS[match[0]], text)
-    return b" ".join(text.lower().encode().translate(_ASCII_FOLDS).split()).decode()
+def _inside_a_word(run: re.Match) -> str:
+    """A run of digits and signs, with its digits as letters if it touches one. Signs stay only where they may be."""
+    before, after = run.string[run.start() - 1 : run.start()], run.string[run.end() : run.end() + 1]
+    if after.isalpha():
+        return run[0].translate(_DIGIT_FOLDS)
+    if before.isalpha():
+        return run[0].rstrip(_SIGNS).translate(_DIGIT_FOLDS)
+    return " ".join(re.findall("[0-9]+", run[0]))

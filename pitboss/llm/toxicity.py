@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitboss.llm.batches import text_function, text_or_empty
-from pitboss.llm.folding import fold
+from pitboss.llm.folding import fold, readings
 from pitboss.llm.learning import labelled_sample, with_verdict
 from pitboss.session import stage
 
@@ -59,28 +59,36 @@ class Lexicon:
         for entry, weight in [*self.terms.items(), *((phrase, 0.0) for phrase in self.exceptions)]:
             if folded := _matched_form(fold(entry)):
                 pattern = f" {folded}" if entry.endswith("*") else f" {folded} "
-                automaton.add_word(pattern, (len(pattern), weight))
+                automaton.add_word(pattern, (pattern, weight))
         automaton.make_automaton()
         return automaton
 
-    def density(self, folded: str) -> float:
-        """The weight of a folded text's matches, over the square root of its length in words.
+    def density(self, text: str) -> float:
+        """The weight of a text's matches, over the square root of its length in words.
 
-        A match that lies inside a longer one, such as an exception phrase, adds nothing. The root keeps chance
-        matches in a long text from adding up, without letting its length hide one toxic passage.
+        A term counts as often as in the reading of the text that has it most. The root keeps chance matches in a long
+        text from adding up, without letting its length hide one toxic passage.
         """
         if not len(self._automaton):
             return 0.0
+        found, lengths = Counter(), []
+        for folded in readings(text):
+            found |= self._matches(folded)
+            lengths.append(folded.count(" ") + 1)
+        return sum(weight * times for (_, weight), times in found.items()) / math.sqrt(lengths[0] + _PRIOR_WORDS)
+
+    def _matches(self, folded: str) -> Counter[tuple[str, float]]:
+        """How often each pattern, with its weight, occurs outside any longer one such as an exception phrase."""
         matches = self._automaton.iter(f" {_matched_form(folded)} ")
-        total, covered_to = 0.0, -1
-        for end, (_, weight) in sorted(matches, key=lambda match: (match[0] - match[1][0], -match[0])):
+        found, covered_to = Counter(), -1
+        for end, entry in sorted(matches, key=lambda match: (match[0] - len(match[1][0]), -match[0])):
             if end > covered_to:
-                total, covered_to = total + weight, end
-        return total / math.sqrt(folded.count(" ") + 1 + _PRIOR_WORDS)
+                found[entry], covered_to = found[entry] + 1, end
+        return found
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Each text's density on a scale from 0 to 1."""
-        odds = (np.array([self.density(fold(text)) for text in texts.to_pylist()]) / self.midpoint) ** 4
+        odds = (np.array([self.density(text) for text in texts.to_pylist()]) / self.midpoint) ** 4
         return odds / (1 + odds)
 
 
@@ -90,7 +98,7 @@ def score_toxicity(
     """Add ``score`` (0 to 1, higher is more toxic) and ``predicted`` (1 from ``threshold`` on), without a shuffle.
 
     Whole texts are searched, however long. A text without a match scores 0, as do null and empty ones. Repeated
-    rows stay and get equal scores. Columns of the two names are replaced; all others pass through.
+    rows stay and get equal scores, and no rows give none. Columns of the two names are replaced; others pass through.
     """
     score = text_function(documents.sparkSession, lexicon.score, "double")
     return with_verdict(documents, score(text_or_empty(text_col)), threshold)
@@ -113,23 +121,22 @@ def fit_lexicon(
     text_col: str = "text",
     exceptions: Sequence[str] = HARMLESS_PHRASES,
     rows_per_class: int = 8_000,
-    max_terms: int = 50_000,
 ) -> Lexicon:
     """Learn the words and stems that mark toxic text from at most ``rows_per_class`` documents of each class.
 
     A term's weight is the logarithm of how much more frequent it is there. The texts stay on the executors; only
-    the ``max_terms`` best candidates are collected. Without both classes the lexicon is empty and flags nothing.
+    the sample's terms that could be convincing are collected. Without both classes the lexicon flags nothing.
     """
     spark = documents.sparkSession
     folded = text_function(spark, lambda texts: [fold(text) for text in texts.to_pylist()], "string")
     sample = labelled_sample(documents, labels, label_col, rows_per_class, id_col, text_col)
-    sample = stage(sample.distinct().select("label", folded("text").alias("text")))
+    sample = stage(sample.distinct().withColumn("folded", folded("text")))
     words = stage(_word_counts(sample))
     totals = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
     if not (totals.toxic and totals.clean):
         return Lexicon({}, exceptions)
     usual_odds = totals.toxic / totals.clean
-    lexicon = Lexicon(_weigh(_candidates(words, usual_odds, max_terms), usual_odds), exceptions)
+    lexicon = Lexicon(_weigh(_candidates(words, usual_odds), usual_odds), exceptions)
     density = text_function(spark, lambda texts: [lexicon.density(text) for text in texts.to_pylist()], "double")
     seen = sample.select("label", density("text").alias("density")).toArrow()
     return replace(lexicon, midpoint=_best_cut(seen["density"].to_numpy(), seen["label"].to_numpy()))
@@ -146,7 +153,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
         neighbours = (F.get("words", place + step) for step in (-1, 1))
         return F.struct(word.alias("term"), F.hash(*neighbours).alias("setting"))
 
-    texts = sample.select("label", F.hash("text").alias("text"), F.split("text", " ").alias("words"))
+    texts = sample.select("label", F.hash("folded").alias("text"), F.split("folded", " ").alias("words"))
     return (
         texts.select("label", "text", F.inline_outer(F.transform("words", with_setting)))
         .groupBy("term", "label", "setting")
@@ -161,8 +168,12 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(words: DataFrame, usual_odds: float, max_terms: int) -> list[Row]:
-    """The words and stems that several texts share and that lean far towards the toxic ones."""
+def _candidates(words: DataFrame, usual_odds: float) -> list[Row]:
+    """The words and stems that several texts share and that lean far towards the toxic ones.
+
+    One that would lack the evidence even without any clean setting cannot become a term, and is not collected.
+    """
+    most_evidence = F.col("toxic") * _evidence(1, 0, usual_odds * _MIN_RATE_RATIO)
     stems = (
         F.when(F.length("term") >= length, F.concat(F.substring("term", 1, length), F.lit("*")))
         for length in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
@@ -177,8 +188,7 @@ def _candidates(words: DataFrame, usual_odds: float, max_terms: int) -> list[Row
             (F.min("first_text") != F.max("last_text")).alias("is_shared"),
         )
         .where(F.col("is_shared") & (F.col("toxic") > F.col("clean") * usual_odds * _MIN_RATE_RATIO))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(max_terms)
+        .where(most_evidence >= _MIN_EVIDENCE)
         .collect()
     )
 
@@ -186,7 +196,7 @@ def _candidates(words: DataFrame, usual_odds: float, max_terms: int) -> list[Row
 def _weigh(candidates: list[Row], usual_odds: float) -> dict[str, float]:
     """Weights for the convincing candidates. A stem is judged on what longer terms have left unexplained."""
     terms, explained_toxic, explained_clean = {}, Counter(), Counter()
-    for row in sorted(candidates, key=lambda row: (row.term.endswith("*"), -len(row.term))):
+    for row in sorted(candidates, key=lambda row: (row.term.endswith("*"), -len(row.term), row.term)):
         toxic, clean = row.toxic - explained_toxic[row.term], row.clean - explained_clean[row.term]
         if _evidence(toxic, clean, usual_odds * _MIN_RATE_RATIO) >= _MIN_EVIDENCE:
             terms[row.term] = math.log((toxic / usual_odds + 1) / (clean + 1))

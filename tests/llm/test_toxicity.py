@@ -5,21 +5,23 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 import pytest
 
 from pitboss.llm import jobs
-from pitboss.llm.folding import fold
+from pitboss.llm.folding import fold, readings
 from pitboss.llm.toxicity import Lexicon, drop_toxic, fit_lexicon, score_toxicity
 from tests.llm.samples import bag, documents, prose, table, words
 
 LEXICON = Lexicon({"idiot": 4.0, "loser": 3.0, "trash": 2.0, "stupid*": 1.0, "stupid cow": 5.0}, ("trash can",))
 
 
-def weight(text: str) -> float:
-    folded = fold(text)
-    return round(LEXICON.density(folded) * math.sqrt(len(folded.split(" ")) + 50), 6)
+def weight(text: str, lexicon: Lexicon = LEXICON) -> float:
+    return round(lexicon.density(text) * math.sqrt(len(fold(text).split(" ")) + 50), 6)
 
 
 @pytest.mark.parametrize(
@@ -48,12 +50,43 @@ def test_folding_keeps_accents_and_treats_trailing_signs_as_punctuation():
         ("the trash can is full", 0),
         ("the trash can, you trash", 2),
         ("trash candy", 2),
+        ("you trash!loser!idiot!go away", 9),
+        ("you @trash @loser @idiot go away", 9),
+        ("tr@sh!idiot", 6),
     ],
 )
 def test_words_stems_phrases_and_exceptions(text, expected):
     assert weight(text) == expected
 
 
+def test_case_folds_alike_in_any_script_and_capitals_keep_their_own_looks():
+    lexicon = Lexicon({"придурок": 1.0, "hun": 2.0})
+    assert [weight(text, lexicon) for text in ("Придурок", "ПРИДУРОК", "ΗUΝ", "hυη")] == [1, 1, 2, 2]
+
+
+def test_numbers_that_touch_no_letter_are_no_words():
+    lexicon = Lexicon({"ass": 1.0})
+    assert [weight(text, lexicon) for text in ("room 455", "455", "only $455!", "4$$", "a55", "4ss")] == [0] * 4 + [1] * 2
+
+
+def test_the_sample_corpus_scores_as_by_looking_up_every_word(spark, sample_dir):
+    learnt = jobs.toxicity_model(spark, sample_dir)
+    terms = {term.replace("l", "i"): weight for term, weight in learnt.terms.items()}
+
+    def entry(word: str) -> str | None:
+        return next(filter(terms.get, [word, *(f"{word[:end]}*" for end in range(len(word), 0, -1))]), None)
+
+    def score(text: str) -> float:
+        found = reduce(or_, (Counter(map(entry, reading.replace("l", "i").split())) for reading in readings(text)))
+        total = sum(terms.get(term, 0) * times for term, times in found.items())
+        odds = (total / math.sqrt(len(fold(text).split(" ")) + 50) / learnt.midpoint) ** 4
+        return odds / (1 + odds)
+
+    scored = score_toxicity(jobs.read_table(spark, sample_dir, "documents"), learnt).collect()
+    assert [row.score for row in scored] == pytest.approx([score(row.text) for row in scored])
+    assert any(row.predicted for row in scored)
+
+
 def test_the_automaton_agrees_with_a_word_by_word_search():
     rng = random.Random(0)
     for _ in range(300):
