@@ -1,10 +1,12 @@
 """Classes of near-duplicate documents, found by banding DartMinHash signatures and confirmed on the texts.
 
 1. Equal texts become one node, so that copies cost nothing further.
-2. Nodes that agree on a band share a bucket. Each bucket joins the group of its best-connected node, the hub.
+2. Nodes that agree on a band, of their weighted or their plain signatures, share a bucket. Each bucket joins the group
+   of its best-connected node, the hub.
 3. A group is cut into blocks of bounded size. Each block is compared with the hub, and then within itself.
-4. Loners, which have too many shingles of their own to resemble anything, are set aside. Other nodes that are
-   still not connected to their hub, the strays, are compared with every block of their group.
+4. Nodes of different blocks can only be similar if they share one of their *leading* shingles, those that the hub
+   lacks coming first. These buckets make smaller groups, which are compared in the same way. Nodes that are
+   still not connected to their hub, the strays, are then compared with every block of their group.
 5. The classes are the connected components of the confirmed links.
 
 Two nodes of a group are left uncompared only if they cannot be similar or are connected already. So no bucket is
@@ -14,7 +16,9 @@ one template, grows only with their number and is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from pitboss.llm.batches import MEGABYTE, map_slices, text_or_empty
+from pitboss.llm.batches import MEGABYTE, arrow_schema, map_slices, text_or_empty
 from pitboss.llm.dart_minhash import WeightedSets, band_keys, shingle_sets
 from pitboss.operators.components import connected_components
 from pitboss.operators.skew import look_up, unused_name, with_group_totals
@@ -41,7 +45,7 @@ class NearDuplicateRule:
     """Texts are linked if the weighted or the plain Jaccard similarity of their shingles reaches ``threshold``.
 
     A pair is sure to be compared if it agrees on ``min_shared_bands`` of the bands. With the defaults, a pair with
-    a weighted similarity of 0.8 fails to once in 60,000 times, and one of 0.85 once in 30 million.
+    either similarity at 0.8 fails to once in 60,000 times, and one of 0.85 once in 30 million.
     ``block_shingles`` only sizes the tasks and does not change the result.
     """
 
@@ -109,7 +113,7 @@ def _classify(documents: DataFrame, rule: NearDuplicateRule, id_col: str, text_c
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = connected_components(_links(_groups(nodes, rule), nodes, texts, rule))
+    components = connected_components(_links(_groups(_shared_bands(nodes, rule), nodes), nodes, texts, rule))
     placed = stage(
         nodes.join(components, "node", "left").select(
             "digest", "doc_id", "rows", F.coalesce("component", "node").alias("component")
@@ -125,27 +129,38 @@ def _classify(documents: DataFrame, rule: NearDuplicateRule, id_col: str, text_c
 def _sign(texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     def sign(rule: NearDuplicateRule, rows: pa.RecordBatch) -> dict:
         sets = shingle_sets(rows["text"].to_pylist(), rule.shingle_words)
-        keys = band_keys(sets, rule.bands, rule.band_size)
         return {
             "doc_id": rows["doc_id"],
             "digest": rows["digest"],
             "load": np.maximum(np.bincount(sets.owners), _LEAST_LOAD),
-            "buckets": pa.FixedSizeListArray.from_arrays(keys.ravel(), rule.bands),
+            "buckets": _buckets(sets, rule),
         }
 
     schema = "doc_id long, digest binary, load long, buckets array<long>"
     return map_slices(texts, rule, sign, schema, max_bytes=_SIGNING_BYTES)
 
 
-def _groups(nodes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """The ``hub``, ``node`` and ``load`` of each member of a group, other than the hub itself.
+def _buckets(sets: WeightedSets, rule: NearDuplicateRule) -> list[np.ndarray]:
+    """Each set's bands under its own weights and under weights of 1, which are the same unless a shingle repeats."""
+    buckets = list(band_keys(sets, rule.bands, rule.band_size))
+    repetitive = np.unique(sets.owners[sets.weights > 1])
+    entries = np.isin(sets.owners, repetitive)
+    owners = np.searchsorted(repetitive, sets.owners[entries])
+    plain = WeightedSets(len(repetitive), owners, sets.elements[entries], np.ones(len(owners)))
+    for owner, keys in zip(repetitive, band_keys(plain, rule.bands, rule.band_size)):
+        buckets[owner] = np.union1d(buckets[owner], keys)
+    return buckets
+
+
+def _shared_bands(nodes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that it shares, with the number of ``neighbours`` that it has in all of them.
 
     Two nodes that share n buckets share one that is not among the n - 1 most crowded of either. So each node can
     leave those without losing a candidate, which empties the buckets that only stand for some boilerplate.
     """
     buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
     own = Window.partitionBy("node")
-    staying = stage(
+    return stage(
         with_group_totals(buckets, ["bucket"], ["node"], size=(F.sum, F.lit(1)))
         .where(F.col("size") > 1)
         .withColumn("crowding", F.row_number().over(own.orderBy(F.desc("size"), "bucket")))
@@ -153,8 +168,12 @@ def _groups(nodes: DataFrame, rule: NearDuplicateRule) -> DataFrame:
         .where(F.col("crowding") >= rule.min_shared_bands)
         .select("bucket", "node", "neighbours")
     )
+
+
+def _groups(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``hub``, ``node`` and ``load`` of each member of a group, other than the hub itself."""
     return stage(
-        with_group_totals(staying, ["bucket"], ["node"], best=(F.max, F.struct("neighbours", "node")))
+        with_group_totals(buckets, ["bucket"], ["node"], best=(F.max, F.struct("neighbours", "node")))
         .select(F.col("best.node").alias("hub"), "node")
         .where(F.col("hub") != F.col("node"))
         .distinct()
@@ -169,60 +188,48 @@ def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: NearDup
     bodies = texts.select("text", F.struct("doc_id", "digest").alias("first_row")).join(wanted, "first_row")
     bodies = stage(bodies.dropDuplicates(["first_row"]).select("node", "text"))
 
+    compared = [_within_blocks(members, bodies, rule)]
+    undecided = _undecided(compared[-1])
+    if not undecided.isEmpty():
+        compared.append(_within_blocks(_groups(undecided, nodes), bodies, rule))
+        undecided = _undecided(compared[-1])
+    if not undecided.isEmpty():
+        members = undecided.select("hub", "node", "root").distinct().join(nodes.select("node", "load"), "node")
+        compared.append(_across_blocks(stage(members), bodies, rule))
+    return reduce(DataFrame.union, (found.selectExpr("node AS a", "root AS b") for found in compared))
+
+
+def _within_blocks(members: DataFrame, bodies: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Compare the members of each group with its hub, and with those of their own block."""
     residents = stage(_dealt(members, "block", "blocks", rule))
-    hubs = residents.select("hub", "blocks").distinct().select("hub", _each_of("blocks").alias("block"))
+    hubs = residents.select("hub", "blocks").distinct().withColumn("block", _each_of("blocks"))
     hubs = look_up(hubs.withColumn("node", F.col("hub")), bodies, "node", ["block"])
-    tiles = residents.select("hub", "block", "node").join(bodies, "node").unionByName(hubs)
-    within = stage(_compare(tiles.withColumn("is_visitor", F.lit(True)), ["hub", "block"], rule))
+    tiles = residents.drop("load").join(bodies, "node").unionByName(hubs)
+    return stage(_compare(tiles.withColumn("is_visitor", F.lit(True)), ["hub", "block"], rule))
 
-    separated = residents.where(F.col("blocks") > 1)
-    if separated.isEmpty():
-        return within
-    connected = within.where(F.col("b") == F.col("hub")).select("hub", F.col("a").alias("node"))
-    return within.unionByName(_links_across_blocks(separated, connected, bodies, rule))
 
+def _undecided(compared: DataFrame) -> DataFrame:
+    """The buckets of leading shingles whose nodes are not all connected yet, in the form of ``_shared_bands``."""
+    buckets = compared.select("hub", "node", "root", F.explode("leading").alias("bucket"))
+    totals = {"size": (F.sum, F.lit(1)), "one_root": (F.min, "root"), "other_root": (F.max, "root")}
+    return stage(
+        with_group_totals(buckets, ["bucket"], ["node"], **totals)
+        .where(F.col("one_root") != F.col("other_root"))
+        .select("hub", "node", "root", "bucket", F.sum("size").over(Window.partitionBy("node")).alias("neighbours"))
+    )
 
-def _links_across_blocks(
-    separated: DataFrame, connected: DataFrame, bodies: DataFrame, rule: NearDuplicateRule
-) -> DataFrame:
-    """The edges of the strays among ``separated``, the members of the groups that take several blocks."""
-    loners = _loners(bodies.join(separated.select("node"), "node", "left_semi"), rule)
-    separated = stage(separated.join(loners, "node", "left_anti"))
-    strays = stage(_dealt(separated.join(connected, ["hub", "node"], "left_anti"), "party", "parties", rule))
+
+def _across_blocks(members: DataFrame, bodies: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Compare the strays among some members of each group with all of those members."""
+    hosts = stage(_dealt(members, "block", "blocks", rule))
+    strays = stage(_dealt(hosts.where(F.col("root") != F.col("hub")), "party", "parties", rule))
     visitors = strays.withColumn("block", _each_of("blocks")).withColumn("is_visitor", F.lit(True))
-    hosts = look_up(separated, strays.select("hub", "parties").distinct(), "hub", ["node"])
+    hosts = look_up(hosts, strays.select("hub", "parties").distinct(), "hub", ["node"])
     hosts = hosts.withColumn("party", _each_of("parties")).withColumn("is_visitor", F.lit(False))
     tiles = visitors.unionByName(hosts).select("hub", "block", "party", "node", "is_visitor")
     return _compare(tiles.join(bodies, "node"), ["hub", "block", "party"], rule)
 
 
-def _loners(bodies: DataFrame, rule: NearDuplicateRule) -> DataFrame:
-    """The nodes that fall short of the threshold even against all shingles of all the others together."""
-
-    def shares(rule: NearDuplicateRule, rows: pa.RecordBatch) -> dict:
-        sets = shingle_sets(rows["text"].to_pylist(), rule.shingle_words)
-        shingles, first, holders = np.unique(sets.elements, return_index=True, return_counts=True)
-        owners = sets.owners[first]
-        return {
-            "shingle": shingles.view(np.int64),
-            "holders": holders,
-            "node": rows["node"].take(owners),
-            "of_size": 1 / np.bincount(sets.owners)[owners],
-            "of_mass": sets.weights[first] / np.bincount(sets.owners, sets.weights)[owners],
-        }
-
-    return (
-        map_slices(bodies, rule, shares, "shingle long, holders long, node long, of_size double, of_mass double")
-        .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), *(F.max(name).alias(name) for name in ("node", "of_size", "of_mass")))
-        .where(F.col("holders") == 1)
-        .groupBy("node")
-        .agg(F.least(F.sum("of_size"), F.sum("of_mass")).alias("own_share"))
-        .where(1 - F.col("own_share") < rule.threshold - _ROUNDING)
-        .select("node")
-    )
-
-
 def _dealt(members: DataFrame, part: str, parts: str, rule: NearDuplicateRule) -> DataFrame:
     """Deal each group's members to as many ``parts`` as their load needs, and give each the number of its ``part``."""
     return (
@@ -237,7 +244,10 @@ def _each_of(count: str) -> Column:
 
 
 def _compare(tiles: DataFrame, keys: list[str], rule: NearDuplicateRule) -> DataFrame:
-    """Compare a tile's visitors with its nodes. A connected node ``a`` gets one edge, if possible to the hub."""
+    """Compare a tile's visitors with its nodes. Each ``node`` gets a ``root`` that it is connected with.
+
+    That is the hub if possible. Where the tile holds the hub and its group has more blocks, ``leading`` is filled in.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
         hub = tile["hub"][0].as_py()
@@ -245,10 +255,27 @@ def _compare(tiles: DataFrame, keys: list[str], rule: NearDuplicateRule) -> Data
         nodes = tile["node"].to_numpy()
         sets = shingle_sets(tile["text"].to_pylist(), rule.shingle_words)
         roots = nodes[_connect(sets, tile["is_visitor"].to_numpy(), nodes[0] == hub, rule.threshold)]
-        moved = roots != nodes
-        return pa.table({"hub": np.full(moved.sum(), hub), "a": nodes[moved], "b": roots[moved]})
+        is_part = nodes[0] == hub and tile["blocks"][0].as_py() > 1
+        leading = [keys ^ hub for keys in _leading(sets, rule.threshold)] if is_part else [None] * len(nodes)
+        found = pa.table([np.full(len(nodes), hub), nodes, roots, leading], schema=layout)
+        return found.filter((nodes != hub) & (is_part | (roots != nodes)))
+
+    schema = "hub long, node long, root long, leading array<long>"
+    layout = arrow_schema(schema)
+    return tiles.groupBy(*keys).applyInArrow(link, schema)
 
-    return tiles.groupBy(*keys).applyInArrow(link, "hub long, a long, b long")
+
+def _leading(sets: WeightedSets, threshold: float) -> Iterator[np.ndarray]:
+    """For each set, the elements that can be its first in common with a similar one (Chaudhuri and others, 2006).
+
+    Elements of the first set, the hub, come last in the order, and all count as the one element 0.
+    """
+    is_hubs = np.isin(sets.elements, sets.elements[sets.owners == 0])
+    backwards = np.lexsort((~sets.elements, ~is_hubs, sets.owners))
+    for own in np.split(backwards, np.cumsum(np.bincount(sets.owners))[:-1]):
+        rest = np.maximum(np.arange(1, len(own) + 1) / len(own), np.cumsum(sets.weights[own]) / sets.weights[own].sum())
+        leading = own[rest >= threshold - 2 * _ROUNDING]
+        yield np.unique(np.where(is_hubs[leading], 0, sets.elements[leading])).view(np.int64)
 
 
 def _connect(sets: WeightedSets, is_visitor: np.ndarray, first_is_hub: bool, threshold: float) -> np.ndarray:

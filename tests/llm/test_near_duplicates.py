@@ -86,19 +86,45 @@ def test_crowded_buckets_chains_and_shared_passages_are_classed_as_by_all_pairs(
     assert bag(found) == memberships(rows)
 
 
-def test_different_pages_with_one_template_are_not_compared_across_blocks(spark, monkeypatch):
-    rng, compare, tile_rows = random.Random(2), near_duplicates._compare, []
-    template = words(rng, 100)
-    rows = [(number, " ".join([*template, *(f"{number}-{word}" for word in range(30))])) for number in range(300)]
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many texts each round of comparisons has shuffled."""
+    compare, counts = near_duplicates._compare, []
 
     def counting(tiles, *arguments):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return compare(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return counts
+
+
+def templated_pages(count: int) -> list[str]:
+    template = words(random.Random(2), 100)
+    return [" ".join([*template, *(f"{number}-{word}" for word in range(30))]) for number in range(count)]
+
+
+def test_different_pages_with_one_template_are_not_compared_across_blocks(spark, tile_rows):
+    rows = enumerate(templated_pages(300))
     found = near_duplicate_classes(documents(spark, rows), NearDuplicateRule(block_shingles=2_000))
     assert bag(found, "class_size") == {(1,): 300}
-    assert tile_rows[0] >= 300 and tile_rows[1] == 0
+    assert tile_rows[0] >= 300 and sum(tile_rows[1:]) == 0
+
+
+def test_near_copies_of_templated_pages_meet_only_each_other_across_blocks(spark, tile_rows):
+    rows = enumerate(page + ending for page in templated_pages(400) for ending in ("", " again"))
+    found = near_duplicate_classes(documents(spark, rows), NearDuplicateRule(block_shingles=2_000))
+    assert bag(found) == {(doc_id, doc_id - doc_id % 2, 2): 1 for doc_id in range(800)}
+    assert sum(tile_rows[1:]) <= 800
+
+
+def test_a_text_is_linked_with_repetitions_of_itself_by_the_plain_similarity(spark):
+    rng = random.Random(3)
+    originals = [words(rng, 200) for _ in range(90)]
+    repeated = [[text * 2, text + text[-150:] * 3, text * 3][number % 3] for number, text in enumerate(originals)]
+    rows = list(enumerate(map(" ".join, originals + repeated)))
+    found = bag(near_duplicate_classes(documents(spark, rows)))
+    assert found == memberships(rows) and {size for _, _, size in found} == {2}
 
 
 @pytest.fixture(scope="module")
