@@ -31,7 +31,7 @@ from pitboss.llm.sharding import shard_layout
 from pitboss.llm.tokens import ByteTokenizer, tokenizer_file
 from pitboss.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from pitboss.llm.warc import read_archives, resolve_revisits, write_archives
-from pitboss.session import scratch_dir
+from pitboss.session import scratch_dir, stage
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -106,11 +106,19 @@ def target_likeness(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     return cross_entropy_difference(documents, target, tokenizer)
 
 
-def packing_layout(documents: DataFrame, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes in the training sequences, with a checksum of its ids."""
+def packing_layout(documents: DataFrame, *, tokenizer_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Where each piece of the documents goes in the training sequences, with a checksum of its ids.
+
+    With ``out_dir``, the sequences themselves are written to that new Parquet folder.
+    """
     tokenizer = ByteTokenizer.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     pieces = cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if out_dir is None:
+        return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    packed = stage(pack_pieces(pieces, SEQUENCE_TOKENS))
+    assemble_sequences(packed).write.parquet(out_dir)
+    return packed.drop("ids")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
@@ -132,7 +140,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     index = PartitionIndex.build(vectors)
     queries = vectors.where(F.col("id") % QUERY_EVERY == 0)
     probes, recall = index.tune(queries, NEIGHBOURS)
-    log.info("searching %d of %d partitions, for a measured recall of %.3f", probes, index.router.partitions, recall)
+    log.info("searching %d partitions, for a measured recall of %.3f", probes, recall)
     return index.search(queries, NEIGHBOURS, probes)
 
 

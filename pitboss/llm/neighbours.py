@@ -2,27 +2,32 @@
 
 Every vector is stored in the partition that a classifier finds most probable. A query goes to its several most
 probable partitions, whose vectors are ranked exactly. Both sides are cut into blocks, so a crowded partition or a
-large set of queries only makes more tasks.
+large set of queries only makes more tasks. A cosine needs two vectors of one length, so each length is indexed apart.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.llm.batches import arrow_schema, map_batches
+from pitboss.llm.batches import map_batches
 from pitboss.llm.partition_router import PartitionRouter
+from pitboss.llm.ragged import offsets_of
+from pitboss.llm.tiles import BLOCK_COMPONENTS, as_matrix, search_in_tiles
 from pitboss.session import stage
 
 _SAMPLE_ROWS_PER_PARTITION = 32
 _QUERIES_AT_ONCE = 128
+_ROUTED_AT_ONCE = 2048
 # More than a matrix product and a plain sum of the same terms can differ by.
 _ROUNDING = 1e-9
 _PAIRS = "query_id long, vec_id long, score double"
@@ -52,74 +57,78 @@ def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """All ``rows`` with their ``partition``, the router that put them there, and the size of each partition."""
+    """All ``rows`` with their ``length`` and ``partition``, and per length its router and its partitions' sizes.
+
+    A length that is too rare to learn a router from has the single partition 0.
+    """
 
     rows: DataFrame
-    router: PartitionRouter
-    sizes: tuple[int, ...]
+    routers: Mapping[int, PartitionRouter]
+    sizes: Mapping[int, np.ndarray]
 
     @classmethod
-    def build(cls, vectors: DataFrame, *, partitions: int = 64, sample_rows: int = 8192) -> PartitionIndex:
-        """Index every vector that has the most common length. The router is fitted on ``sample_rows`` of them.
+    def build(cls, vectors: DataFrame, *, min_sample: int = 8192, max_sample: int = 65_536) -> PartitionIndex:
+        """Index every vector. n vectors of one length get the square root of n partitions, down to a power of two.
 
-        The number of partitions is rounded down to a power of two, and lowered if the sample is too small for it.
+        The routers are fitted on one sample of 32 rows per partition, within the two bounds. Where that is too
+        few for a length, it gets fewer partitions.
         """
         vectors = stage(vectors)
-        dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-        vectors = vectors.where(F.size("vector") == dimensions)
-        sample = np.unique(_unit(_matrix(_some(vectors, sample_rows)["vector"], dimensions)), axis=0)
-        supported = max(1, min(partitions, len(sample) // _SAMPLE_ROWS_PER_PARTITION))
-        router = PartitionRouter.fit(sample, 1 << (supported.bit_length() - 1))
-        rows = stage(_route(vectors, router, 1))
-        sizes = dict(rows.groupBy("partition").count().collect())
-        return cls(rows, router, tuple(sizes.get(partition, 0) for partition in range(router.partitions)))
-
-    @property
-    def dimensions(self) -> int:
-        return len(self.router.hidden)
+        total = vectors.count()
+        drawn = _some(vectors, min(max(_SAMPLE_ROWS_PER_PARTITION * math.isqrt(total), min_sample), max_sample))
+        routers = {}
+        for length, some in _by_length(drawn).items():
+            sample = np.unique(_unit(as_matrix(some["vector"])), axis=0)
+            wanted = min(math.isqrt(total * len(some) // len(drawn)), len(sample) // _SAMPLE_ROWS_PER_PARTITION)
+            if wanted > 1:
+                routers[length] = PartitionRouter.fit(sample, 1 << (wanted.bit_length() - 1))
+        sizes = {length: np.zeros(router.partitions, np.int64) for length, router in routers.items()}
+        rows = stage(_route(vectors, routers, sizes, probes=1, least_rows=0))
+        routed = rows.where(F.col("length").isin(list(routers)))
+        for length, partition, size in routed.groupBy("length", "partition").count().collect():
+            sizes[length][partition] = size
+        return cls(rows, routers, sizes)
 
     def tune(self, queries: DataFrame, k: int, *, min_recall: float = 0.95, sample_queries: int = 500) -> Tuning:
         """The fewest probes that find ``min_recall`` of the true neighbours, among all rows, of some of the queries."""
-        asked, dimensions = _some(queries.where(F.size("vector") == self.dimensions), sample_queries), self.dimensions
+        asked = _by_length(_some(queries.where(F.size("vector").isin(list(self.routers))), sample_queries))
         shared = queries.sparkSession.sparkContext.broadcast(asked)
 
         def brute_force(batches):
-            return (_nearest(shared.value, pa.Table.from_batches([batch]), k, dimensions) for batch in batches)
+            for batch in batches:
+                for length, rows in _by_length(pa.Table.from_batches([batch])).items():
+                    if length in shared.value:
+                        yield _nearest(shared.value[length], rows, k)
 
         truth = _ranked(map_batches(self.rows.select("id", "vector"), brute_force, _PAIRS), k)
         truth = self.rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).select("query_id", "partition")
-        turns = self.router.rank_partitions(_unit(_matrix(asked["vector"], dimensions))).argsort(axis=1) + 1
-        turns_of = dict(zip(asked["id"].to_pylist(), turns))
+        turns_of = {}
+        for length, some in asked.items():
+            ranking = self.routers[length].rank_partitions(_unit(as_matrix(some["vector"])))
+            turns_of.update(zip(some["id"].to_pylist(), ranking.argsort(axis=1) + 1))
         needed = np.sort([turns_of[query_id][partition] for query_id, partition in truth.collect()] or [1])
         probes = int(needed[max(math.ceil(min_recall * len(needed)) - 1, 0)])
         return Tuning(probes, float(np.mean(needed <= probes)))
 
-    def search(self, queries: DataFrame, k: int, probes: int, *, block_rows: int = 16_384) -> DataFrame:
-        """Each query's ``k`` nearest rows in its ``probes`` likeliest partitions, other than the row with its own id.
+    def search(self, queries: DataFrame, k: int, probes: int, *, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
+        """Each query's ``k`` nearest rows of its own length, other than the row with its own id.
 
-        The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine in double
-        precision. Ties go to the smaller id. Queries of another length than the index find nothing.
+        A query visits its ``probes`` likeliest partitions, and further ones until they hold ``k`` candidates or there
+        are no more. The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine in
+        double precision. Ties go to the smaller id. Without queries or rows the result is empty.
         """
-        queries, dimensions = stage(queries.where(F.size("vector") == self.dimensions)), self.dimensions
-        row_blocks = F.lit([max(1, -(-size // block_rows)) for size in self.sizes])[F.col("partition")]
-        query_blocks = F.lit(max(1, -(-queries.count() // block_rows)))
-        stored = _in_tiles(self.rows, own=("row_block", row_blocks), each=("query_block", query_blocks))
-        routed = _route(queries, self.router, probes)
-        asking = _in_tiles(routed, own=("query_block", query_blocks), each=("row_block", row_blocks))
-        tile, layout = ("partition", "row_block", "query_block"), arrow_schema(_PAIRS)
-
-        def rerank(queries: pa.Table, rows: pa.Table) -> pa.Table:
-            return pa.table(_nearest(queries, rows, k, dimensions), layout)
-
-        return _ranked(asking.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(rerank, _PAIRS), k)
+        routed = stage(_route(queries, self.routers, self.sizes, probes, least_rows=k + 1))
+        rerank = partial(_nearest, k=k)
+        return _ranked(search_in_tiles(routed, self.rows, ["length", "partition"], rerank, _PAIRS, block_components), k)
 
 
 def _some(vectors: DataFrame, count: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("id"), "id").limit(count).toArrow()
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors), np.float64).reshape(-1, dimensions)
+def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
+    lengths = pc.list_value_length(rows["vector"])
+    return {length: rows.filter(pc.equal(lengths, length)) for length in pc.unique(lengths).to_pylist()}
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -130,37 +139,46 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / _lengths(vectors)[:, None]
 
 
-def _route(vectors: DataFrame, router: PartitionRouter, probes: int) -> DataFrame:
-    """Each row once for every ``partition`` among its ``probes`` most probable."""
+def _route(
+    vectors: DataFrame,
+    routers: Mapping[int, PartitionRouter],
+    sizes: Mapping[int, np.ndarray],
+    probes: int,
+    least_rows: int,
+) -> DataFrame:
+    """Each row with its ``length``, once per likeliest ``partition``: ``probes``, or enough to hold ``least_rows``."""
+    shared = vectors.sparkSession.sparkContext.broadcast((routers, sizes))
+
+    def visited(length: int, rows: pa.Table) -> pa.Array | list:
+        routers, sizes = shared.value
+        if length not in routers:
+            return [[0]] * len(rows)
+        ranking = routers[length].rank_partitions(_unit(as_matrix(rows["vector"]))).astype(np.int32)
+        held = sizes[length][ranking]
+        wanted = (np.arange(ranking.shape[1]) < probes) | (held.cumsum(axis=1) - held < least_rows)
+        return pa.ListArray.from_arrays(offsets_of(wanted.sum(axis=1)).astype(np.int32), ranking[wanted])
 
     def routed(batches):
         for batch in batches:
-            best = router.rank_partitions(_unit(_matrix(batch["vector"], len(router.hidden))))[:, :probes]
-            partitions = pa.FixedSizeListArray.from_arrays(best.ravel().astype(np.int32), best.shape[1])
-            yield {"id": batch["id"], "vector": batch["vector"], "partition": partitions}
+            for first in range(0, batch.num_rows, _ROUTED_AT_ONCE):
+                for length, rows in _by_length(pa.Table.from_batches([batch.slice(first, _ROUTED_AT_ONCE)])).items():
+                    ids, vectors = (rows[name].combine_chunks() for name in ("id", "vector"))
+                    yield {"id": ids, "vector": vectors, "partition": visited(length, rows)}
 
     schema = f"id long, vector {vectors.schema['vector'].dataType.simpleString()}, partition array<int>"
-    return map_batches(vectors, routed, schema).withColumn("partition", F.explode("partition"))
-
-
-def _in_tiles(rows: DataFrame, own: tuple[str, Column], each: tuple[str, Column]) -> DataFrame:
-    """Put every row in one block of its ``own`` side, and repeat it for ``each`` block of the other."""
-    (own_name, own_blocks), (other_name, other_blocks) = own, each
-    placed = rows.withColumn(own_name, F.pmod(F.hash("id"), own_blocks))
-    return placed.withColumn(other_name, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+    placed = map_batches(vectors.select("id", "vector"), routed, schema)
+    return placed.select("id", "vector", F.size("vector").alias("length"), F.explode("partition").alias("partition"))
 
 
-def _nearest(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) -> dict[str, list]:
+def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> dict[str, list]:
     """Each query's ``k`` nearest rows.
 
     A matrix product draws up the shortlist. Its rounding depends on where a row lies, so the final scores come from
     plain sums, which are equal for equal vectors.
     """
     found = {"query_id": [], "vec_id": [], "score": []}
-    if not rows.num_rows:
-        return found
     query_ids, ids = queries["id"].to_pylist(), rows["id"].to_numpy()
-    asked, stored = _matrix(queries["vector"], dimensions), _matrix(rows["vector"], dimensions)
+    asked, stored = as_matrix(queries["vector"]), as_matrix(rows["vector"])
     asked_lengths, stored_lengths = _lengths(asked), _lengths(stored)
     directions, enough = (stored / stored_lengths[:, None]).T, min(k + 1, len(ids))
     for first in range(0, len(asked), _QUERIES_AT_ONCE):

@@ -18,7 +18,7 @@ HIDDEN_UNITS = 128
 _ROWS_AT_ONCE = 256
 _SMOOTHING_STEPS = 40
 _REFINING_STEPS = 30
-_TRAINING_STEPS = 600
+_LEAST_STEPS, _EPOCHS = 600, 20
 _LEARNING_RATE = 0.01
 
 
@@ -46,8 +46,9 @@ class PartitionRouter:
             neighbours = neighbour_graph(sample)
             parts = balanced_partition(sample, neighbours, partitions, rng)
             nearby = np.column_stack([parts, parts[neighbours]])
-            optimiser = Adam(vars(router), _LEARNING_RATE, _TRAINING_STEPS)
-            for rows in rng.integers(len(sample), size=(_TRAINING_STEPS, _ROWS_AT_ONCE)):
+            steps = max(_LEAST_STEPS, _EPOCHS * len(sample) // _ROWS_AT_ONCE)
+            optimiser = Adam(vars(router), _LEARNING_RATE, steps)
+            for rows in rng.integers(len(sample), size=(steps, _ROWS_AT_ONCE)):
                 optimiser.step(router._gradients(sample[rows], nearby[rows]))
         return router
 

@@ -1,4 +1,7 @@
-"""The steps from raw documents to training sequences. Each takes the documents that the one before it kept."""
+"""The steps from raw documents to training sequences. Each takes the documents that the one before it kept.
+
+All read whole texts of any length, and give no rows for no rows. The filters keep every column, whatever its name.
+"""
 
 from __future__ import annotations
 
@@ -11,20 +14,35 @@ from pitboss.llm.toxicity import drop_toxic
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. It learns from the labelled corpus in ``data_dir``."""
+    """The documents that the quality classifier accepts. It learns from the labelled corpus in ``data_dir``.
+
+    Null and empty texts go, a score at the threshold stays, and repeated rows share their verdict. Ids play no part.
+    Without labels of both classes, every other document stays.
+    """
     return drop_low_quality(docs, jobs.quality_model(spark, data_dir))
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that are not toxic, by a lexicon learnt from the labelled corpus in ``data_dir``."""
+    """The documents that are not toxic, by a lexicon learnt from the labelled corpus in ``data_dir``.
+
+    Null and empty texts stay, a score at the threshold goes, and repeated rows share their verdict. Ids play no part.
+    Without labels of both classes, every document stays.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, data_dir))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near duplicates."""
+    """One document of each class of near duplicates: that with the smallest id, null ids coming last.
+
+    Null and blank texts form one class, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of each piece of the documents in the training sequences."""
-    return jobs.packing_layout(docs)
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """The place of each piece of the documents in the training sequences, which are written to ``out_dir`` if given.
+
+    A null or empty text is one piece with just the end token. Every row is packed, also with a repeated or null id,
+    and pieces of equal length take their places in an order fixed by their values.
+    """
+    return jobs.packing_layout(docs, out_dir=out_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitboss.llm import jobs
@@ -28,7 +29,8 @@ def cosine(first: list[float], second: list[float]) -> float:
 def brute_force(vectors: dict[int, list[float]], every: int, k: int) -> set[tuple[int, int, int]]:
     nearest = set()
     for query in (vec_id for vec_id in vectors if vec_id % every == 0):
-        others = sorted((-cosine(vectors[query], vectors[vec_id]), vec_id) for vec_id in vectors.keys() - {query})
+        alike = (vec_id for vec_id in vectors.keys() - {query} if len(vectors[vec_id]) == len(vectors[query]))
+        others = sorted((-cosine(vectors[query], vectors[vec_id]), vec_id) for vec_id in alike)
         nearest |= {(query, rank, vec_id) for rank, (_, vec_id) in enumerate(others[:k], 1)}
     return nearest
 
@@ -43,16 +45,16 @@ def test_the_graph_is_cut_into_equal_parts_with_few_edges_between_them():
 
 @pytest.fixture(scope="module")
 def crowded(spark) -> tuple[dict, PartitionIndex]:
-    """Clustered vectors of several lengths, a third of which are one and the same."""
+    """Clustered vectors of several magnitudes, a third of which are one and the same."""
     rows = clustered(1200)
     vectors = {number: (rows[number] * (1 + number % 7) if number % 3 else rows[0]).tolist() for number in range(1200)}
-    return vectors, PartitionIndex.build(usable_vectors(table(spark, vectors.items(), VECTORS)), sample_rows=900)
+    return vectors, PartitionIndex.build(usable_vectors(table(spark, vectors.items(), VECTORS)), max_sample=900)
 
 
 def test_probing_every_partition_in_small_blocks_equals_brute_force_including_ties(crowded):
     vectors, index = crowded
-    assert sum(index.sizes) == len(vectors) and index.router.partitions == 16
-    found = index.search(index.rows.where("id % 10 = 0"), 5, probes=16, block_rows=100).collect()
+    assert sum(index.sizes[12]) == len(vectors) and index.routers[12].partitions == 16
+    found = index.search(index.rows.where("id % 10 = 0"), 5, probes=16, block_components=2000).collect()
     assert {row[:3] for row in found} == brute_force(vectors, 10, 5)
 
 
@@ -65,9 +67,42 @@ def test_a_few_probes_reach_the_recall_that_tuning_reports(crowded):
     assert probes <= 3 and len(found & truth) / len(truth) == pytest.approx(recall) and recall >= 0.95
 
 
+def test_a_query_visits_further_partitions_until_it_has_enough_candidates(crowded):
+    _, index = crowded
+    found = index.search(index.rows.where("id % 100 = 0"), 300, probes=1).groupBy("query_id").count()
+    assert sorted(found.collect()) == [(query_id, 300) for query_id in range(0, 1200, 100)]
+
+
+def test_every_length_is_indexed_and_searched_by_itself(spark):
+    rng = np.random.default_rng(0)
+    lengths = [*[8] * 600, *[16] * 400, 3, 3, 3]
+    vectors = {number: rng.normal(size=length).tolist() for number, length in enumerate(lengths)}
+    index = PartitionIndex.build(usable_vectors(table(spark, vectors.items(), VECTORS)))
+    queries = index.rows.where("id % 50 = 0")
+    found = {(row.query_id, row.vec_id) for row in index.search(queries, 5, index.tune(queries, 5).probes).collect()}
+    truth = {(query, vec_id) for query, _, vec_id in brute_force(vectors, 50, 5)}
+    assert len(found) == len(truth) == 20 * 5 + 2 and len(found & truth) >= 0.95 * len(truth)
+
+
+def test_ten_times_the_clustered_rows_need_a_smaller_share_of_them_for_queries_that_tuning_never_saw(spark):
+    rng, shares = np.random.default_rng(0), []
+    centres = rng.normal(size=(200, 16))
+    for count in (3_000, 30_000):
+        vectors = centres[rng.integers(200, size=count)] + rng.normal(0, 0.4, (count, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        index = PartitionIndex.build(spark.createDataFrame(pa.table({"id": range(count), "vector": list(vectors)})))
+        probes = index.tune(index.rows.where("id >= 200"), 5).probes
+        found = {(row.query_id, row.vec_id) for row in index.search(index.rows.where("id < 200"), 5, probes).collect()}
+        nearest = np.argsort(-vectors[:200] @ vectors.T, axis=1)[:, 1:6]
+        assert len(found & {(query, vec_id) for query in range(200) for vec_id in nearest[query]}) >= 900
+        visited = index.routers[16].rank_partitions(vectors[:200])[:, :probes]
+        shares.append(index.sizes[16][visited].sum(axis=1).mean() / count)
+    assert shares[1] < 0.5 * shares[0]
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [-3.0, 4.0])]
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     vectors = usable_vectors(table(spark, [*usable, *enumerate(unusable, 3), (None, [1.0, 0.0])], VECTORS))
     index = PartitionIndex.build(vectors)
     found = index.search(vectors, 5, index.tune(vectors, 5).probes).collect()
