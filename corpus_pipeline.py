@@ -16,9 +16,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next."""
+def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next.
+
+    Returns the place of every piece; with ``out_dir``, the sequences of token ids are written there too. Null and
+    empty texts go at the first stage, repeated rows at the third, and an empty table gives no rows.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *filters, (_, pack) = STAGES
+    for _, keep in filters:
+        docs = stage(keep(spark, docs, sf_dir))
+    return stage(pack(spark, docs, sf_dir, out_dir=out_dir))
