@@ -118,6 +118,7 @@ def encode_documents(
 
     ``and_decode`` adds ``decoded`` in the same pass, to show what the tokenizer makes of a text. A null text is an
     empty one and has no ids. There is one row per input row, also for repeated or null ids; other columns are ignored.
+    No rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(codec)
 

@@ -102,7 +102,7 @@ def format_conversations(
     is the only one of its conversation.
 
     A null text or role is empty. Turns go by number with nulls last, then by role and text; repeated rows are
-    repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and no rows give none.
     """
     shared = turns.sparkSession.sparkContext.broadcast(template)
 

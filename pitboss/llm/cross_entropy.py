@@ -44,6 +44,7 @@ def cross_entropy_difference(
     Losses are in bits per token, and a lower score is closer to the target. The end of a text is a token too, so
     null and empty texts have one token and a finite score. All of both corpora is counted, repeated rows each time.
     An empty target gives every token the same probability. Null ids are kept, and other columns are ignored.
+    No documents give no rows.
     """
     symbols = tokenizer.size + 1
     if order < 1 or symbols**order >= 2**63:

@@ -160,6 +160,7 @@ def score_quality(
 
     Every byte of a text counts, however long it is. Null and empty texts score 0. Each row is judged alone, so
     repeated rows stay and get equal scores. Columns of the two names are replaced; all others pass through.
+    No rows give no rows.
     """
     score = text_function(documents.sparkSession, network.score, "double")
     return with_verdict(documents, score(text_or_empty(text_col)), threshold)

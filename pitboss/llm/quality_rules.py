@@ -66,7 +66,7 @@ def apply_quality_rules(
     - ``clean_text``: the other lines. ``kept``: the document passed the base rules and lost little enough.
 
     A null text is an empty one, which measures 0 and is not kept. Texts are read whole, and repeated rows stay.
-    Columns of these names are replaced; all others pass through.
+    Columns of these names are replaced; all others pass through. No rows give no rows.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     base, lines = unused_name(documents, "base"), unused_name(documents, "lines")

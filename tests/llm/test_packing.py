@@ -52,6 +52,24 @@ def test_a_piece_without_a_complement_goes_where_it_fits_best():
     assert sorted(plan_sequences({70: 1, 60: 1, 25: 1}, 100)) == [Pattern((60,), 1), Pattern((70, 25), 1)]
 
 
+def fewest_sequences(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    """By trying every sequence for every piece."""
+    if not lengths:
+        return len(loads)
+    piece, *rest = lengths
+    choices = {tuple(sorted((*loads[:place], load + piece, *loads[place + 1 :]))) for place, load in enumerate((*loads, 0))}
+    return min(fewest_sequences(rest, capacity, choice) for choice in choices if choice[-1] <= capacity)
+
+
+def test_small_plans_nearly_always_reach_the_optimum_and_never_miss_it_by_two():
+    rng, extra = random.Random(0), Counter()
+    for _ in range(200):
+        lengths = [rng.randint(3, 22) for _ in range(8)]
+        planned = sum(pattern.sequences for pattern in plan_sequences(Counter(lengths), 30))
+        extra[planned - fewest_sequences(lengths, 30)] += 1
+    assert set(extra) <= {0, 1} and extra[0] >= 190
+
+
 def test_any_histogram_is_placed_whole_and_leaves_at_most_one_sequence_half_empty():
     rng = random.Random(0)
     for _ in range(500):

@@ -13,6 +13,7 @@ from pitboss.llm import jobs
 from pitboss.llm.learning import labelled_sample
 from pitboss.llm.quality_classifier import (
     CHUNK_BYTES,
+    CHUNK_STRIDE,
     FILTER_BYTES,
     ByteConvNet,
     cover_with_chunks,
@@ -36,6 +37,23 @@ def network(spark) -> ByteConvNet:
     return fit_quality_classifier(documents(spark, texts), labels, steps=100)
 
 
+def test_scores_equal_a_forward_pass_one_window_at_a_time(network):
+    def log_odds(chunk: bytes) -> float:
+        windows = (chunk[start : start + FILTER_BYTES] for start in range(CHUNK_BYTES - FILTER_BYTES + 1))
+        responses = [sum(network.filters[place, byte] for place, byte in enumerate(window)) for window in windows]
+        units = (np.max(responses, axis=0) + network.filter_bias) @ network.hidden + network.hidden_bias
+        return np.maximum(units, 0) @ network.output + network.output_bias[0]
+
+    def probability(text: str) -> float:
+        data = text.encode().ljust(CHUNK_BYTES, b"\xff")
+        starts = [*range(0, len(data) - CHUNK_BYTES, CHUNK_STRIDE), len(data) - CHUNK_BYTES]
+        return 1 / (1 + np.exp(-np.mean([log_odds(data[start : start + CHUNK_BYTES]) for start in starts])))
+
+    rng = random.Random(2)
+    texts = ["x", "é" * 70, *(f"{prose(rng, size)} {junk(rng, 6 - size)}" for size in range(7))]
+    assert network.score(pa.array(texts)) == pytest.approx(list(map(probability, texts)), abs=1e-4)
+
+
 @pytest.mark.parametrize("length", [0, 1, CHUNK_BYTES - 1, CHUNK_BYTES, CHUNK_BYTES + 1, 240, 241, 1000])
 def test_every_window_of_a_text_lies_whole_in_one_of_its_chunks(length):
     text = bytes(random.Random(length).choices(range(32, 127), k=length))
