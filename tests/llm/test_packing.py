@@ -57,7 +57,8 @@ def fewest_sequences(lengths: list[int], capacity: int, loads: tuple[int, ...] =
     if not lengths:
         return len(loads)
     piece, *rest = lengths
-    choices = {tuple(sorted((*loads[:place], load + piece, *loads[place + 1 :]))) for place, load in enumerate((*loads, 0))}
+    grown = ((*loads[:place], load + piece, *loads[place + 1 :]) for place, load in enumerate((*loads, 0)))
+    choices = {tuple(sorted(choice)) for choice in grown}
     return min(fewest_sequences(rest, capacity, choice) for choice in choices if choice[-1] <= capacity)
 
 

@@ -12,7 +12,7 @@ from pitboss.llm.batches import MEGABYTE
 from pitboss.llm.jobs import read_table
 from pitboss.llm.tokens import TOKEN_ID
 from pitboss.session import stage
-from tests.llm.samples import bag, prose, table
+from tests.llm.samples import bag, documents, prose, table
 
 
 def stage_results(spark, data_dir: str) -> list[DataFrame]:
@@ -48,9 +48,8 @@ def test_odd_rows_without_any_labels_pass_through_all_stages(spark, odd_document
 def test_a_text_larger_than_a_batch_is_written_to_the_sequences_whole(spark, library_tokenizer, tmp_path):
     text = prose(random.Random(0), 3_000) * 45
     assert len(text.encode()) > 7 * MEGABYTE
-    for name in ("documents", "labels"):
-        rows = [(1, text if name == "documents" else "", None, None)]
-        table(spark, rows, "doc_id long, text string, quality int, toxic int").write.parquet(f"{tmp_path}/{name}.parquet")
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     layout = corpus_pipeline.run(spark, str(tmp_path), out_dir=f"{tmp_path}/sequences")
     pieces = layout.join(spark.read.parquet(f"{tmp_path}/sequences"), "sequence_id").orderBy("piece").collect()
     ids = np.concatenate([np.frombuffer(row.ids, TOKEN_ID)[row.offset :][: row.length] for row in pieces])

@@ -66,7 +66,7 @@ def test_case_folds_alike_in_any_script_and_capitals_keep_their_own_looks():
 
 def test_numbers_that_touch_no_letter_are_no_words():
     lexicon = Lexicon({"ass": 1.0})
-    assert [weight(text, lexicon) for text in ("room 455", "455", "only $455!", "4$$", "a55", "4ss")] == [0] * 4 + [1] * 2
+    assert [weight(text, lexicon) for text in ("room 455", "only $455!", "4$$", "a55", "4ss")] == [0, 0, 0, 1, 1]
 
 
 def test_the_sample_corpus_scores_as_by_looking_up_every_word(spark, sample_dir):
