@@ -22,6 +22,7 @@ from pitboss.session import build_session
 from pitboss.settings import Settings, load_settings, parse_duration
 from pitboss.sources.dataset import Dataset
 from pitboss.sources.outputs import Batches, Editions
+from pitboss.stores.landed_feed import LandedFeed
 from pitboss.streaming.service import MonitorService
 from pitboss.streaming.stored import arriving_files
 
@@ -64,8 +65,8 @@ def serve(
 
 def read_table(spark: SparkSession, *, table_dir: str) -> DataFrame:
     """The current rows of a table that a job has stored."""
-    batches = Batches(spark, table_dir)
-    return (batches if batches.has() else Editions.found_at(spark, table_dir)).read()
+    growing = (table for table in (Batches(spark, table_dir), LandedFeed(spark, table_dir).table) if table.has())
+    return (next(growing, None) or Editions.found_at(spark, table_dir)).read()
 
 
 def current_folders(spark: SparkSession, *, table_dir: str) -> None:
@@ -110,6 +111,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., Any]) -
         option = dict(_OPTION_BY_TYPE[types[name]])
         if name in ("as_of", "until"):
             option.update(default=now(), help="in UTC unless it names a zone; by default the current time")
+        elif name == "publish_as":
+            option.update(metavar="NAME")
         elif types[name] is bool:
             option.update(default=True, help="on by default")
         else:

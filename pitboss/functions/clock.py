@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +43,11 @@ def floor_to(moment: datetime, grain: timedelta) -> datetime:
     return EPOCH + step_at(moment, grain) * grain
 
 
+def hour_at(moment: datetime) -> int:
+    """The UTC hour that holds the moment, as a number such as 2024020912."""
+    return int(f"{utc(moment):%Y%m%d%H}")
+
+
 @dataclass(frozen=True)
 class Span:
     """A time range that includes its start but not its end. ``None`` leaves that side open."""
@@ -57,8 +62,17 @@ class Span:
 
     def touches_day(self, day: str) -> Column:
         """A filter on a date column, for pruning day partitions."""
-        bounds = ((">=", self.start), ("<=", self.end and self.end - MICROSECOND))
-        return _all_of(f"{day} {test} DATE '{utc(bound).date()}'" for test, bound in bounds if bound)
+        return _all_of(f"{day} {test} DATE '{bound}'" for test, bound in zip((">=", "<="), self.days) if bound)
+
+    @property
+    def days(self) -> tuple[date | None, date | None]:
+        """The first and the last UTC date that the span touches."""
+        return self.start and utc(self.start).date(), self.end and utc(self.end - MICROSECOND).date()
+
+    @property
+    def hours(self) -> tuple[int | None, int | None]:
+        """The first and the last hour that it touches, as ``hour_at`` writes them."""
+        return self.start and hour_at(self.start), self.end and hour_at(self.end - MICROSECOND)
 
 
 def _all_of(conditions: Iterable[str]) -> Column:
@@ -108,6 +122,13 @@ def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(step_of(timestamp, DAY).cast("int"))
 
 
+def utc_hour(timestamp: Column | str) -> Column:
+    """The UTC hour of each timestamp, as ``hour_at`` writes it."""
+    day = utc_day(timestamp)
+    digits = (F.year(day).cast("long") * 100 + F.month(day)) * 100 + F.day(day)
+    return digits * 100 + F.pmod(step_of(timestamp, HOUR), F.lit(24))
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed seconds, with their fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000

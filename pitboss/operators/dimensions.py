@@ -1,18 +1,30 @@
-"""Joins against the reference tables of casinos, currencies and games.
+"""Lookups in the reference tables of casinos, currencies and games.
 
-None of them forces a broadcast. Spark broadcasts a side only after checking its size against
+The few keys of a snapshot are fetched once and then tested in place, until their table changes. Anything else is a
+join, and none forces a broadcast. Spark broadcasts a side only after checking its size against
 ``spark.sql.autoBroadcastJoinThreshold``; beyond that it shuffles, and splits the partitions of hot keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import lru_cache, reduce
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitboss.operators.versions import live_dimension
+from pitboss.sources.snapshots import is_snapshot
+
+# Beyond this many keys, a list in the plan costs more than a join.
+MAX_KEYS_IN_PLACE = 2_000
+
+
+class Tables(Protocol):
+    """Reference tables by name, such as a ``Dataset`` or a dictionary."""
+
+    def __getitem__(self, name: str) -> DataFrame: ...
 
 
 def listed_keys(table: DataFrame, key: str, where: str = "true") -> DataFrame:
@@ -21,39 +33,73 @@ def listed_keys(table: DataFrame, key: str, where: str = "true") -> DataFrame:
     return table.groupBy(F.expr(f"{key} AS listed_key")).agg(qualifies).where("qualifies").drop("qualifies")
 
 
-def _is_listed_key(column: str) -> Column:
-    return F.expr(f"coalesce(`{column}`, '') = listed_key")
+class Lookup(NamedTuple):
+    """Asks whether a row's ``column`` holds one of the ``listed_keys`` of a table."""
+
+    column: str
+    table: DataFrame
+    key: str
+    where: str = "true"
+
+    def in_place(self) -> Column | None:
+        """The question as an expression, if it needs no join."""
+        return _among_fetched_keys(self) if is_snapshot(self.table) else None
 
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Add the answer as the boolean ``flag``."""
+        if (test := self.in_place()) is not None:
+            return rows.withColumn(flag, test)
+        return self._join(rows, "left").selectExpr("* EXCEPT (listed_key)", f"listed_key IS NOT NULL AS {flag}")
 
-def mark_listed(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether the column holds one of ``listed_keys``."""
-    joined = rows.join(keys, _is_listed_key(column), "left")
-    return joined.selectExpr("* EXCEPT (listed_key)", f"listed_key IS NOT NULL AS {flag}")
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows for which the answer is yes."""
+        return self._join(rows, "left_semi") if (test := self.in_place()) is None else rows.where(test)
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The other rows."""
+        return self._join(rows, "left_anti") if (test := self.in_place()) is None else rows.where(~test)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = listed_keys(self.table, self.key, self.where)
+        return rows.join(keys, F.expr(f"coalesce(`{self.column}`, '') = listed_key"), how)
+
+
+@lru_cache(maxsize=128)
+def _among_fetched_keys(lookup: Lookup) -> Column | None:
+    fetched = listed_keys(lookup.table, lookup.key, lookup.where).dropna().limit(MAX_KEYS_IN_PLACE + 1).collect()
+    if len(fetched) > MAX_KEYS_IN_PLACE:
+        return None
+    return F.expr(f"coalesce(`{lookup.column}`, '')").isin(sorted(key for key, in fetched))
 
 
 def mark_test_casinos(rows: DataFrame, casinos: DataFrame) -> DataFrame:
     """Add ``is_test``. Unknown and deleted casinos are not test casinos."""
-    return mark_listed(rows, "wl_id", listed_keys(casinos, "wl_id", "is_test"), "is_test")
+    return Lookup("wl_id", casinos, "wl_id", "is_test").mark(rows, "is_test")
 
 
 def mark_fun_currencies(rows: DataFrame, currencies: DataFrame) -> DataFrame:
     """Add ``is_fun``. Unknown and deleted currencies are not play money."""
-    return mark_listed(rows, "currency", listed_keys(currencies, "symbol", "is_fun"), "is_fun")
+    return Lookup("currency", currencies, "symbol", "is_fun").mark(rows, "is_fun")
 
 
 def exclude_test_casinos(rows: DataFrame, casinos: DataFrame) -> DataFrame:
     """Drop the rows of test casinos. Those of unknown and deleted casinos stay."""
-    return rows.join(listed_keys(casinos, "wl_id", "is_test"), _is_listed_key("wl_id"), "left_anti")
+    return Lookup("wl_id", casinos, "wl_id", "is_test").drop(rows)
 
 
 def exclude_fun_currencies(rows: DataFrame, currencies: DataFrame) -> DataFrame:
     """Drop the rows in play money."""
-    return rows.join(listed_keys(currencies, "symbol", "is_fun"), _is_listed_key("currency"), "left_anti")
+    return Lookup("currency", currencies, "symbol", "is_fun").drop(rows)
 
 
 def in_catalog(rows: DataFrame, games: DataFrame) -> DataFrame:
     """Keep the rows of listed games."""
-    return rows.join(listed_keys(games, "game_id"), _is_listed_key("game_id"), "left_semi")
+    return Lookup("game_id", games, "game_id").keep(rows)
+
+
+def fingerprint_of_test_casinos(casinos: DataFrame) -> Column:
+    """A number that stands for the set of test casinos."""
+    return listed_keys(casinos, "wl_id", "is_test").agg(F.expr("nvl(bit_xor(xxhash64(listed_key)), 0)")).scalar()
 
 
 def is_one_of(game_ids: Sequence[str]) -> Column:

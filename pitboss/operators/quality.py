@@ -9,8 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
-from typing import Protocol
+from functools import cache, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pitboss.functions.clock import MINUTE, Span, complete_window, step_of, step_start, truncate, utc_day
 from pitboss.functions.ratios import MONEY_TOTAL, money_sum, rounded_ratio
 from pitboss.operators import schedule
-from pitboss.operators.dimensions import listed_keys, mark_listed, mark_test_casinos
+from pitboss.operators.dimensions import Lookup, Tables, mark_test_casinos
 from pitboss.operators.frames import worst_first
 from pitboss.operators.sliding import with_run
 from pitboss.operators.versions import BET_KEY, latest_version
@@ -53,8 +52,9 @@ class RowCheck:
     fails: Column
     column: str | None = None
 
-    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
-        return rows.withColumn(flag, self.fails)
+    def test(self, rows: DataFrame, flag: str) -> tuple[DataFrame, Column]:
+        """The rows with whatever the check needs joined in as ``flag``, and the expression for failing it."""
+        return rows, self.fails
 
 
 @dataclass(frozen=True)
@@ -66,20 +66,15 @@ class KeyCheck:
     table: DataFrame
     key: str
 
-    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
-        known = listed_keys(self.table, self.key, f"{self.key} != ''")
-        return mark_listed(rows, self.column, known, flag).withColumn(flag, F.expr(f"NOT {flag}"))
+    def test(self, rows: DataFrame, flag: str) -> tuple[DataFrame, Column]:
+        known = Lookup(self.column, self.table, self.key, f"{self.key} != ''")
+        is_known = known.in_place()
+        return (known.mark(rows, flag), ~F.col(flag)) if is_known is None else (rows, ~is_known)
 
 
 Check = RowCheck | KeyCheck
 
 
-class Tables(Protocol):
-    """Reference tables by name, such as a ``Dataset`` or a dictionary."""
-
-    def __getitem__(self, name: str) -> DataFrame: ...
-
-
 def is_empty(column: str) -> Column:
     return F.expr(f"coalesce(`{column}`, '') = ''")
 
@@ -118,14 +113,20 @@ def _built_in_check(name: str, tables: Tables) -> Check:
 def _flagged(records: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, dict[str, Check]]:
     """The records with one boolean column per check, and the checks by the names of those columns."""
     flags = {f"flag_{position}": check for position, check in enumerate(checks)}
+    failures = {}
     for flag, check in flags.items():
-        records = check.mark(records, flag)
-    return records, flags
+        records, failures[flag] = check.test(records, flag)
+    return records.withColumns(failures), flags
 
 
 def _by_field(flags: Mapping[str, Check], value: str) -> Column:
     """A generator that turns the columns named in ``flags`` into rows of ``field`` and ``value``."""
-    entries = (entry for flag, check in flags.items() for entry in (F.lit(check.field), flag))
+    return _unpivoted(tuple((check.field, flag) for flag, check in flags.items()), value)
+
+
+@lru_cache
+def _unpivoted(fields: tuple[tuple[str, str], ...], value: str) -> Column:
+    entries = (entry for field, flag in fields for entry in (F.lit(field), flag))
     return F.explode(F.create_map(*entries)).alias("field", value)
 
 
@@ -136,17 +137,22 @@ def count_flags(records: DataFrame, checks: Sequence[Check], *by: str) -> DataFr
     """
     rows, flags = _flagged(records, checks)
     weight = "records" if "records" in records.columns else "1L"
-    counts = rows.groupBy(*by, "feed").agg(
+    counts = rows.groupBy(*by, F.expr("feed AS feed_type")).agg(
         F.expr(f"sum({weight}) AS records"), *(F.expr(f"sum(if({flag}, {weight}, 0)) AS {flag}") for flag in flags)
     )
-    fields = counts.select(*by, "feed", "records", _by_field(flags, "flagged"))
-    return fields.selectExpr(*by, "feed AS feed_type", "field", "records", "flagged")
+    fields = counts.select(*by, "feed_type", "records", _by_field(flags, "flagged"))
+    return fields.selectExpr(*by, "feed_type", "field", "records", "flagged")
 
 
 def with_null_pct(counts: DataFrame) -> DataFrame:
     """Add ``null_pct``, to four decimals. One bad record always shows, however many good ones there are."""
+    return counts.select("*", _null_pct())
+
+
+@cache
+def _null_pct() -> Column:
     share = rounded_ratio(F.expr("100 * flagged"), F.col("records"), 4)
-    return counts.withColumn("null_pct", F.when(F.expr("flagged = 0"), 0.0).otherwise(F.greatest(share, F.lit(0.0001))))
+    return F.when(F.expr("flagged = 0"), 0.0).otherwise(F.greatest(share, F.lit(0.0001))).alias("null_pct")
 
 
 def window_at(as_of: datetime, rule: QualityRule) -> Span:
@@ -156,9 +162,9 @@ def window_at(as_of: datetime, rule: QualityRule) -> Span:
 
 def missing_now(records: DataFrame, checks: Sequence[Check], as_of: datetime, rule: QualityRule) -> DataFrame:
     """The alert frame for the last complete window, worst field first. Healthy fields are in it, at 0."""
-    rates = with_null_pct(count_flags(records.where(window_at(as_of, rule).contains("created_at")), checks))
+    counts = count_flags(records.where(window_at(as_of, rule).contains("created_at")), checks)
     # One row per feed and check is too little to sort in parallel.
-    frame = rates.select("feed_type", "field", "null_pct").coalesce(1)
+    frame = counts.select("feed_type", "field", _null_pct()).coalesce(1)
     return worst_first(frame, F.desc("null_pct"), ["feed_type", "field"])
 
 

@@ -1,22 +1,19 @@
-"""The minute, quarter-hour and daily rollups that let the rules read far less than the feeds."""
+"""The minute rollup, which lets the rules count distinct bets without the feeds, and the expiry of rollups."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import MINUTE, QUARTER_HOUR, instant, step_from, step_of, step_start, truncate, utc_day
 from pitboss.functions.ratios import money_sum
-from pitboss.operators.bets import IS_BET, REAL_MONEY, bet_rows, real_money, with_outcome
-from pitboss.operators.dimensions import mark_test_casinos
-from pitboss.operators.versions import BET_KEY, current_bets
+from pitboss.operators.bets import bet_rows
+from pitboss.operators.versions import BET_KEY
 
 CELL_KEY = ("minute_start", "feed", "game_id", "wl_id")
-GGR_KEY = ("bucket_start", "game_id", "wl_id", "wl_user_id")
-DAILY_KEY = ("bet_day", "game_id", "is_test")
 
 # A theta sketch of 2**18 entries is exact up to that many bets and never stores more than 2 MB. Beyond
 # it the standard error is 0.2%, so a count is as good as never 1% off.
@@ -36,23 +33,26 @@ def minute_cells(feed: DataFrame, arrived_by: Column | None = None) -> DataFrame
     Test casinos stay in: which casinos are test casinos may change after the cell is written.
     """
     keys = (truncate("created_at", MINUTE).alias("minute_start"), *CELL_KEY[1:])
-    return _cells(bet_rows(feed), keys, arrived_by, F.theta_sketch_agg(F.xxhash64(*BET_KEY), SKETCH_LG_SIZE), "1L")
+    sketch = F.theta_sketch_agg(F.xxhash64(*BET_KEY), SKETCH_LG_SIZE)
+    return _cells(bet_rows(feed), keys, arrived_by, sketch, "1L AS merged_rows")
 
 
 def merge_cells(cells: DataFrame, known_at: datetime | None = None) -> DataFrame:
     """One cell per key, with the number of rows that went into it. Cells that arrived after ``known_at`` stay apart."""
     later = known_at and F.when(F.col("arrived_by") > instant(known_at), F.col("arrived_by"))
-    return _cells(cells, CELL_KEY, later, _union("bet_sketch"), "count(*)")
+    merged = ("count(*) AS merged_rows", "max(generation) AS generation")
+    return _cells(cells, CELL_KEY, later, merged_sketch("bet_sketch"), *merged)
 
 
-def _cells(rows: DataFrame, keys: Sequence, arrived_by: Column | None, sketch: Column, merged_rows: str) -> DataFrame:
+def _cells(rows: DataFrame, keys: Sequence, arrived_by: Column | None, sketch: Column, *others: str) -> DataFrame:
     cells = rows.groupBy(*keys, F.lit(arrived_by).cast("timestamp").alias("arrived_by")).agg(
-        sketch.alias("bet_sketch"), F.expr(merged_rows).alias("merged_rows")
+        sketch.alias("bet_sketch"), *map(F.expr, others)
     )
     return cells.withColumns({"bets": F.theta_sketch_estimate("bet_sketch"), "rollup_day": utc_day("minute_start")})
 
 
-def _union(sketches: Column | str) -> Column:
+def merged_sketch(sketches: Column | str) -> Column:
+    """An aggregate over sketches: the sketch of all their bets."""
     return F.theta_union_agg(sketches, SKETCH_LG_SIZE)
 
 
@@ -62,12 +62,13 @@ def by_quarter_hour(cells: DataFrame, *keys: Column | str) -> DataFrame:
     Otherwise one task would get a busy key's sketch from every task that read any of its cells.
     """
     quarter = step_of("minute_start", QUARTER_HOUR).alias("quarter")
-    return cells.groupBy(*keys, quarter).agg(_union("bet_sketch").alias("bet_sketch")).drop("quarter")
+    return cells.groupBy(*keys, quarter).agg(merged_sketch("bet_sketch").alias("bet_sketch")).drop("quarter")
 
 
 def distinct_bets(where: Column | None = None) -> Column:
     """An aggregate over sketches: their distinct bets, optionally of only those that meet a condition."""
-    return F.theta_sketch_estimate(_union("bet_sketch" if where is None else F.when(where, F.col("bet_sketch"))))
+    sketches = "bet_sketch" if where is None else F.when(where, F.col("bet_sketch"))
+    return F.theta_sketch_estimate(merged_sketch(sketches))
 
 
 def count_cells(cells: DataFrame, *keys: Column | str) -> DataFrame:
@@ -78,25 +79,20 @@ def count_cells(cells: DataFrame, *keys: Column | str) -> DataFrame:
 
 def count_as_known(cells: DataFrame, *keys: Column | str) -> DataFrame:
     """Per key and ``known_from``, the distinct ``bets`` that no cell known earlier holds. Keys should span minutes."""
-    arrivals = cells.groupBy(*keys, "known_from").agg(_union("bet_sketch").alias("bet_sketch"))
+    arrivals = cells.groupBy(*keys, "known_from").agg(merged_sketch("bet_sketch").alias("bet_sketch"))
     in_order = Window.partitionBy(*arrivals.columns[:-2]).orderBy("known_from")
-    so_far = arrivals.withColumn("bets", F.theta_sketch_estimate(_union("bet_sketch").over(in_order)))
+    so_far = arrivals.withColumn("bets", F.theta_sketch_estimate(merged_sketch("bet_sketch").over(in_order)))
     return so_far.drop("bet_sketch").withColumn("bets", F.col("bets") - F.lag("bets", default=0).over(in_order))
 
 
 def bets_by_day_and_overall(cells: DataFrame) -> DataFrame:
     """Distinct bets per feed, game and ``period``, which is a day or ``'all'``."""
     keys = ("feed", "game_id", "rollup_day")
-    days = by_quarter_hour(cells, *keys).groupBy(*keys).agg(_union("bet_sketch").alias("bet_sketch"))
+    days = by_quarter_hour(cells, *keys).groupBy(*keys).agg(merged_sketch("bet_sketch").alias("bet_sketch"))
     periods = days.withColumn("period", F.expr("explode(array(string(rollup_day), 'all'))"))
     return periods.groupBy("feed", "game_id", "period").agg(distinct_bets().alias("bets"))
 
 
-def unexpired(rows: DataFrame, time: str, as_of: datetime, retention: timedelta) -> DataFrame:
-    """The rows whose ``time`` is younger than ``retention``."""
-    return rows.where(F.col(time) > instant(as_of - retention))
-
-
 def ggr_retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per day, the stored slot totals that an expiry dropped and kept."""
 
@@ -123,43 +119,3 @@ def retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
         F.expr("count_if(kept) AS cells_kept"),
         F.expr("min(minute_start) FILTER (WHERE kept) AS oldest_kept"),
     )
-
-
-def slot_ggr(slots: DataFrame, casinos: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Real-money stakes, wins and actions per quarter hour, game and player."""
-    return (
-        real_money(current_bets(slots), casinos, currencies)
-        .groupBy(truncate("created_at", QUARTER_HOUR).alias("bucket_start"), *GGR_KEY[1:])
-        .agg(
-            money_sum("converted_bet").alias("bet_eur"),
-            money_sum("converted_win").alias("win_eur"),
-            F.count("*").alias("actions"),
-        )
-    )
-
-
-def slot_ggr_entries(slots: DataFrame, casinos: DataFrame, currencies: DataFrame) -> DataFrame:
-    """What each row version would add to ``slot_ggr`` while it is current, if it ``counts`` at all."""
-    return with_outcome(slots, casinos, currencies).select(
-        *BET_KEY,
-        "row_version",
-        utc_day("created_at").alias("bet_day"),
-        truncate("created_at", QUARTER_HOUR).alias("bucket_start"),
-        *GGR_KEY[1:],
-        F.col("converted_bet").alias("bet_eur"),
-        F.col("converted_win").alias("win_eur"),
-        (F.col("outcome") == REAL_MONEY).alias("counts"),
-    )
-
-
-def daily_bets(feed: DataFrame, casinos: DataFrame) -> DataFrame:
-    """Bets per day, game and test flag. Each bet counts once, where its current row puts it."""
-    bets = mark_test_casinos(bet_rows(current_bets(feed)), casinos)
-    return bets.groupBy(utc_day("created_at").alias("bet_day"), *DAILY_KEY[1:]).agg(F.count("*").alias("bets"))
-
-
-def daily_entries(feed: DataFrame, casinos: DataFrame) -> DataFrame:
-    """Where each row version would count in ``daily_bets`` while it is current, if it ``counts`` at all."""
-    return mark_test_casinos(feed, casinos).select(
-        *BET_KEY, "row_version", utc_day("created_at").alias("bet_day"), *DAILY_KEY[1:], F.expr(f"{IS_BET} AS counts")
-    )

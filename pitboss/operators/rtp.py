@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,13 +111,16 @@ def with_rtp(totals: DataFrame) -> DataFrame:
 
     That player's stake stays in the divisor: they are treated as having broken even.
     """
+    return totals.where("bet_eur > 0").withColumns(_returns())
+
+
+@cache
+def _returns() -> dict[str, Column]:
     stake = F.col("bet_eur")
-    return totals.where(stake > 0).withColumns(
-        {
-            "rtp_raw_pct": truncated_percent(F.col("win_eur"), stake),
-            "rtp_ex_top_pct": truncated_percent(F.expr("win_eur - top_net_win_eur"), stake),
-        }
-    )
+    return {
+        "rtp_raw_pct": truncated_percent(F.col("win_eur"), stake),
+        "rtp_ex_top_pct": truncated_percent(F.expr("win_eur - top_net_win_eur"), stake),
+    }
 
 
 def with_game_targets(totals: DataFrame, games: DataFrame, rule: RtpRule) -> DataFrame:
@@ -131,15 +135,21 @@ def score(totals: DataFrame, rule: RtpRule) -> DataFrame:
 
     The threshold starts from the rows' ``target_rtp_pct`` if they have one, else from the rule's target.
     """
-    target = F.col("target_rtp_pct") if "target_rtp_pct" in totals.columns else F.lit(float(rule.target_pct))
-    threshold = target + per_window(rule, lambda window: window.offset_pp)
     return (
         with_rtp(totals)
-        .withColumns({"threshold_pct": threshold, "judged": reaches_minimums(rule)})
+        .withColumns(_limits(rule, "target_rtp_pct" in totals.columns))
         .withColumn("breaching", F.expr("judged AND rtp_ex_top_pct > threshold_pct"))
     )
 
 
+@lru_cache
+def _limits(rule: RtpRule, own_targets: bool) -> dict[str, Column]:
+    target = F.col("target_rtp_pct") if own_targets else F.lit(float(rule.target_pct))
+    threshold = target + per_window(rule, lambda window: window.offset_pp)
+    return {"threshold_pct": threshold, "judged": reaches_minimums(rule)}
+
+
+@cache
 def actual_rtp() -> Column:
     """The value that an alert shows: the RTP with every winner in it, to two decimals."""
     return round_truncated(F.col("rtp_raw_pct"), 2).alias("rtp_actual_pct")

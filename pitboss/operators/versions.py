@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ BET_KEY = ("mongo_id", "feed")
 # A scan tests every row against every range, so beyond this number neighbouring ranges are joined.
 MAX_ID_RANGES = 16
 
+IdRange = tuple[str, str]
+
 
 def latest_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The row with the highest ``row_version`` for each key.
@@ -58,7 +63,10 @@ def current_bets(feed: DataFrame, span: Span = ALL_TIME, nearby: DataFrame | Non
     """
     if span == ALL_TIME:
         return latest_version(feed, BET_KEY)
-    return latest_version(_with_rivals(feed, span, nearby), BET_KEY).where("created_at IS NOT NULL")
+    inside, rivals = _with_rivals(feed, span, nearby)
+    rivals = rivals.selectExpr("mongo_id AS rival_id", "feed AS rival_feed", "row_version AS rival_version")
+    is_superseded = F.expr("mongo_id = rival_id AND feed = rival_feed AND row_version < rival_version")
+    return latest_version(inside, BET_KEY).join(rivals, is_superseded, "left_anti")
 
 
 def tenures(feed: DataFrame, span: Span, every: timedelta, nearby: DataFrame | None = None) -> DataFrame:
@@ -66,7 +74,8 @@ def tenures(feed: DataFrame, span: Span, every: timedelta, nearby: DataFrame | N
 
     Those are the steps of ``every`` from ``known_from`` through ``known_to``, which is null while it still is.
     """
-    versions = _with_rivals(feed, span, nearby, "synced_at").withColumn("known_from", step_from("synced_at", every))
+    versions = DataFrame.unionByName(*_with_rivals(feed, span, nearby, "synced_at"), allowMissingColumns=True)
+    versions = versions.withColumn("known_from", step_from("synced_at", every))
     higher = Window.partitionBy(*BET_KEY).orderBy(F.desc("row_version"), "known_from")
     overtaken = F.min("known_from").over(higher.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -76,12 +85,19 @@ def tenures(feed: DataFrame, span: Span, every: timedelta, nearby: DataFrame | N
     )
 
 
-def _with_rivals(feed: DataFrame, span: Span, nearby: DataFrame | None, *keep: str) -> DataFrame:
-    """The rows in the span, and the ids and versions of those outside it that might supersede one of them."""
+def _with_rivals(feed: DataFrame, span: Span, nearby: DataFrame | None, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """The rows in the span, and the ids and versions of those outside it that might supersede one of them.
+
+    The span's lowest and highest id reach the scan of the others as a runtime filter. Where ids rise with time, that
+    skips the rest of history by its Parquet statistics; any other ids just skip less.
+    """
     is_inside = span.contains("created_at")
     inside = (feed if nearby is None else nearby).where(is_inside)
-    others = feed.where(~is_inside).select(*BET_KEY, "row_version", *keep)
-    return inside.unionByName(others.join(inside.select("mongo_id"), "mongo_id", "left_semi"), allowMissingColumns=True)
+    ids = inside.select("mongo_id")
+    # Spark would merge a minimum and a maximum into one subquery, whose result it cannot hand to a scan.
+    lowest, highest = (ids.orderBy(order("mongo_id")).limit(1).scalar() for order in (F.asc, F.desc))
+    others = feed.where(~is_inside & F.col("mongo_id").between(lowest, highest))
+    return inside, others.select(*BET_KEY, "row_version", *keep).join(ids, "mongo_id", "left_semi")
 
 
 def current_bets_with_versions(feed: DataFrame) -> DataFrame:
@@ -91,30 +107,34 @@ def current_bets_with_versions(feed: DataFrame) -> DataFrame:
     return counted.select(*BET_KEY, "newest.*", "versions").select(*feed.columns, "versions")
 
 
-def within_id_ranges(bets: DataFrame, day: str) -> Column:
-    """A filter that every version of these bets passes, for looking them up in a large table.
+def id_ranges(bets: DataFrame, *periods: Column | str) -> list[IdRange]:
+    """A few ranges that hold the ids of all these bets, for looking them up in a large table.
 
-    It holds the lowest and highest id for each value of the ``day`` column, which a small job fetches. Where
-    ids rise with time, a scan skips the days that the bets do not touch; any other ids just skip less.
+    A small job fetches the lowest and highest id of each period. Where ids rise with time, the ranges leave out the
+    periods that the bets do not touch; any other ids just leave out less.
     """
-    ranges = sorted(bets.groupBy(day).agg(F.min("mongo_id"), F.max("mongo_id")).drop(day).collect())
-    per_range = math.ceil(len(ranges) / MAX_ID_RANGES) or 1
-    within = F.lit(False)
-    for first in range(0, len(ranges), per_range):
-        lows, highs = zip(*ranges[first : first + per_range], strict=True)
-        within |= F.col("mongo_id").between(min(lows), max(highs))
-    return within
+    found = sorted(row[-2:] for row in bets.groupBy(*periods).agg(F.min("mongo_id"), F.max("mongo_id")).collect())
+    joined = batched(found, math.ceil(len(found) / MAX_ID_RANGES) or 1)
+    return [(neighbours[0][0], max(highest for _, highest in neighbours)) for neighbours in joined]
+
+
+def meets_any(ranges: Sequence[IdRange], lowest: str = "mongo_id", highest: str = "mongo_id") -> Column:
+    """A filter, which a Parquet scan can use, for the rows whose id or range of ids meets one of the ranges."""
+    return reduce(or_, ((F.col(highest) >= low) & (F.col(lowest) <= high) for low, high in ranges), F.lit(False))
 
 
-def newer_versions(stored: DataFrame, arrivals: DataFrame, place: str) -> DataFrame:
-    """The arrivals that are new or of a higher version than is ``stored``. Both have one row per bet.
+def signed_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What the arrivals change in the ``stored`` rows. Both have one row per bet.
 
-    ``previous`` is the ``place`` column of the row that each supersedes, or null.
+    An arrival that is new or of a higher version comes with the ``sign`` 1, and the row that it supersedes with -1.
     """
-    key = list(BET_KEY)
-    known = stored.selectExpr(*key, "row_version AS known_version", f"{place} AS previous")
+    key, whole = list(BET_KEY), F.struct(*arrivals.columns)
+    known = stored.join(arrivals.select(*key), key, "left_semi").select(*key, whole.alias("known"))
     return (
-        arrivals.join(known.join(arrivals.select(*key), key, "left_semi"), key, "left")
-        .where("known_version IS NULL OR row_version > known_version")
-        .drop("known_version")
+        arrivals.select(*key, whole.alias("arrival"))
+        .join(known, key, "left")
+        .where("known IS NULL OR arrival.row_version > known.row_version")
+        .selectExpr("stack(2, arrival, 1, known, -1) AS (changed, sign)")
+        .where("changed IS NOT NULL")
+        .select("changed.*", "sign")
     )

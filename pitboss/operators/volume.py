@@ -14,7 +14,7 @@ from pitboss.functions.ratios import percent, rounded_ratio
 from pitboss.functions.text import number_label
 from pitboss.operators.dimensions import is_one_of, with_game_name
 from pitboss.operators.frames import worst_first
-from pitboss.operators.rollups import by_quarter_hour, distinct_bets
+from pitboss.operators.rollups import by_quarter_hour, count_cells, distinct_bets
 from pitboss.operators.versions import BET_KEY
 from pitboss.settings import VolumeRule
 
@@ -79,6 +79,12 @@ def rollup_counts(cells: DataFrame, periods: Periods, keys: Sequence[str] = ("fe
     )
 
 
+def with_baseline(current_cells: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The same per feed and game, from the cells of the current bucket and the baseline's ready ``bets``."""
+    current = count_cells(current_cells, "feed", "game_id").withColumnRenamed("bets", "cur_bets")
+    return current.join(baseline.withColumnRenamed("bets", "base_bets"), ["feed", "game_id"], "full").fillna(0)
+
+
 def with_total_row(counts: DataFrame, by: Sequence[str] = (), merge: str = "sum") -> DataFrame:
     """Turn rows per feed, game and ``by`` into series, and add the series of the whole platform.
 

@@ -7,23 +7,27 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboss.functions.clock import MINUTE, utc_day
+from pitboss.functions.clock import MINUTE
 from pitboss.operators import arrivals, bets, dimensions, versions
 from pitboss.plans.defaults import UNTIL
-from pitboss.plans.inputs import Inputs, landed_feed
+from pitboss.plans.inputs import Inputs
 from pitboss.session import scratch_dir
-from pitboss.sources.dataset import EVENT_DAY
-from pitboss.sources.schemas import FEED
+from pitboss.streaming.stored import arriving_files
+from pitboss.streaming.tables import LandingJob
 
 
-def feed_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Land both feeds as one normalised table, partitioned by event day. A rerun replaces it.
+def feed_ingest(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
+    """Land both feeds as one normalised table, partitioned by event day. A rerun adds just the feeds' new files.
 
     Every row stays, versions and copies too, and the rules on raw rows read the table as ``feed_dir``. The feeds
-    come roughly in order of time, so each task writes to few days and nothing is shuffled.
+    come roughly in order of time, so each task writes to few days and nothing is shuffled. With ``inbox_dir``, the
+    deliveries to an inbox are landed instead.
     """
-    rows = Inputs(spark, data_dir).feed().select("feed", utc_day("created_at").alias(EVENT_DAY), *FEED.names)
-    return landed_feed(spark, out_dir or scratch_dir(spark, "feed")).overwrite(rows)
+    job = LandingJob(spark, out_dir or scratch_dir(spark, "feed"))
+    job.catch_up(arriving_files(job, Inputs(spark, data_dir), inbox_dir))
+    return job.result()
 
 
 def current_bets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,18 +12,12 @@ from pitboss.operators import bets, rtp
 from pitboss.operators.dimensions import exclude_test_casinos
 from pitboss.operators.versions import current_bets
 from pitboss.session import once, scratch_dir
-from pitboss.sources.dataset import EVENT_DAY, Dataset
-from pitboss.sources.outputs import Editions
-from pitboss.sources.schemas import LANDED_FEED
-from pitboss.stores.bet_totals import daily_totals, slot_ggr_totals
+from pitboss.sources.dataset import Dataset
+from pitboss.stores.bet_totals import StoredDailyCounts, StoredSlotTotals
+from pitboss.stores.landed_feed import LandedFeed
 from pitboss.stores.minute_rollup import MinuteRollup
 
 
-def landed_feed(spark: SparkSession, path: str) -> Editions:
-    """The table of ``feed_ingest``."""
-    return Editions(spark, path, EVENT_DAY, rebalance=False, schema=LANDED_FEED)
-
-
 class Inputs(Dataset):
     """A dataset, with the filters and rollups that the rules read it through.
 
@@ -43,14 +37,14 @@ class Inputs(Dataset):
         daily_dir: str | None = None,
     ) -> None:
         super().__init__(spark, path, elsewhere)
-        self._feed_dir, self._slot_ggr_dir, self._daily_dir = feed_dir, slot_ggr_dir, daily_dir
+        self._landed = feed_dir and LandedFeed(spark, feed_dir)
+        self._slot_ggr_dir, self._daily_dir = slot_ggr_dir, daily_dir
         self._rollup = once(lambda: MinuteRollup(spark, rollup_dir) if rollup_dir else self.rolled_up(self.feed()))
 
     def feed(self, *feeds: str, span: Span = ALL_TIME) -> DataFrame:
-        if self._feed_dir is None:
+        if not self._landed:
             return super().feed(*feeds, span=span)
-        rows = landed_feed(self.spark, self._feed_dir).read()
-        rows = rows.where(span.touches_day(EVENT_DAY) & span.contains("created_at")).drop(EVENT_DAY)
+        rows = self._landed.read(span)
         return rows.where(F.col("feed").isin(*feeds)) if feeds else rows
 
     def records(self, span: Span = ALL_TIME) -> DataFrame:
@@ -66,16 +60,17 @@ class Inputs(Dataset):
         if self._slot_ggr_dir is None:
             slots = self.slot_ggr()
         else:
-            slots = slot_ggr_totals(self.spark, self._slot_ggr_dir).table.read().where(span.touches_day("bet_day"))
-        current = current_bets(self.feed("live"), span, self.feed("live", span=span))
-        live = bets.real_money(current, self["casinos"], self["currencies"])
+            slots = StoredSlotTotals(self.spark, self._slot_ggr_dir).read(span)
+        nearby = self.feed("live", span=span)
+        versions = self._landed.around(nearby).where("feed = 'live'") if self._landed else self.feed("live")
+        live = bets.real_money(current_bets(versions, span, nearby), self["casinos"], self["currencies"])
         return rtp.combined_play(slots.where(span.contains("bucket_start")), live)
 
     def daily(self, span: Span = ALL_TIME) -> DataFrame:
         """Bets per day and game: the whole ledger, or the days of a stored rollup that touch ``span``."""
         if self._daily_dir is None:
             return self.ledger()
-        return daily_totals(self.spark, self._daily_dir).read().where(span.touches_day("bet_day"))
+        return StoredDailyCounts(self.spark, self._daily_dir).read(span)
 
     def minute_rollup(self) -> MinuteRollup:
         """The stored minute rollup. If none was given, the whole of both feeds is rolled up and stored first."""

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import Span, utc_day
-from pitboss.operators import rollups
+from pitboss.functions.clock import QUARTER_HOUR, Span, step_start
+from pitboss.operators import rollups, totals
 from pitboss.plans.defaults import AS_OF
 from pitboss.plans.inputs import Inputs
-from pitboss.session import scratch_dir
-from pitboss.stores.bet_totals import daily_totals, slot_ggr_totals
-from pitboss.stores.minute_rollup import RETENTION, MinuteRollup, backfill_span, days_to_expire
+from pitboss.session import run_together, scratch_dir
+from pitboss.stores.bet_totals import StoredDailyCounts, StoredSlotTotals
+from pitboss.stores.minute_rollup import MinuteRollup, backfill_span
+from pitboss.stores.retention import RETENTION
 
 
 def minute_rollup_build(
@@ -59,18 +61,36 @@ def minute_rollup_retention(
     as_of: datetime = AS_OF,
     retention: timedelta = RETENTION,
     rollup_dir: str | None = None,
+    publish_as: str | None = None,
 ) -> DataFrame:
     """Expire the minute rollup's old cells, and report what each day and feed kept and lost.
 
     A cell expires once its minute is ``retention`` old. Whole days are dropped without being read, and only the
-    day of the cut is rewritten.
+    day of the cut is rewritten. ``publish_as`` names a view of the kept counts, which all jobs then keep current.
     """
     rollup = Inputs(spark, data_dir, rollup_dir=rollup_dir).minute_rollup()
     before = rollup.merged_cells()
     rollup.expire(as_of, retention)
+    if publish_as:
+        rollup.view.publish(publish_as)
     return rollups.retention_report(before, rollup.merged_cells())
 
 
+def minute_rollup_summarise(
+    spark: SparkSession, data_dir: str, *, since: datetime | None = None, rollup_dir: str | None = None
+) -> DataFrame:
+    """Store the minute rollup's coarse tier for the days from ``since`` on, and return its hours.
+
+    One row per hour, feed and game with its distinct traffic ``bets``. The tier's size does not grow with the traffic,
+    and the volume rule then takes its baseline from it. Later loads stay visible to the rule without a rerun.
+    """
+    data, span = Inputs(spark, data_dir, rollup_dir=rollup_dir), Span(since)
+    rollup = data.minute_rollup()
+    rollup.summarise(data["casinos"], span)
+    hour_start = step_start(F.col("first_quarter"), QUARTER_HOUR).alias("hour_start")
+    return rollup.summaries.read_between(*span.days).where("quarters > 1").select(hour_start, "feed", "game_id", "bets")
+
+
 def rollup_distinct_bets(spark: SparkSession, data_dir: str, *, rollup_dir: str | None = None) -> DataFrame:
     """Distinct bets per game, by day and over all history, answered from the minute rollup.
 
@@ -86,11 +106,12 @@ def slot_ggr_rollup(
     """Build the quarter-hour totals of real-money slot play. The RTP alert reads them as ``slot_ggr_dir``.
 
     One row per quarter hour, game and player. Only a bet's current version counts, so a cancelled bet is gone.
+    ``slot_ggr_stream`` can carry the table on.
     """
     data = Inputs(spark, data_dir, feed_dir=feed_dir)
-    totals = rollups.slot_ggr(data.feed("slot"), data["casinos"], data["currencies"])
-    table = slot_ggr_totals(spark, out_dir or scratch_dir(spark, "slot_ggr")).table
-    return table.overwrite(totals.withColumn("bet_day", utc_day("bucket_start"))).drop("bet_day")
+    stored = StoredSlotTotals(spark, out_dir or scratch_dir(spark, "slot_ggr"))
+    stored.build(data.feed("slot"), data)
+    return stored.read()
 
 
 def slot_ggr_retention(
@@ -100,21 +121,23 @@ def slot_ggr_retention(
     as_of: datetime = AS_OF,
     retention: timedelta = RETENTION,
     slot_ggr_dir: str | None = None,
+    publish_as: str | None = None,
 ) -> DataFrame:
     """Expire the stored quarter-hour slot totals, and report what each day kept and lost.
 
-    A row expires once its quarter hour is ``retention`` old; the feed is not touched. Without ``slot_ggr_dir``, the
-    totals are built first. A stream brings a day back if one of its bets is corrected, until this runs again.
+    A row expires once its quarter hour is ``retention`` old, and no later correction brings it back. The feed is not
+    touched. Without ``slot_ggr_dir``, the totals are built first. ``publish_as`` names a view of the kept rows, which
+    all jobs then keep current.
     """
     if slot_ggr_dir is None:
         slot_ggr_dir = scratch_dir(spark, "slot_ggr")
         slot_ggr_rollup(spark, data_dir, out_dir=slot_ggr_dir)
-    totals = slot_ggr_totals(spark, slot_ggr_dir)
-    before = totals.read()
-    days, cut_day = days_to_expire(totals.table, as_of, retention)
-    if days:
-        totals.drop(days, keeping=rollups.unexpired(totals.table.read([cut_day]), "bucket_start", as_of, retention))
-    return rollups.ggr_retention_report(before, totals.read())
+    stored = StoredSlotTotals(spark, slot_ggr_dir)
+    before = stored.read()
+    stored.expire(as_of, retention)
+    if publish_as:
+        stored.view.publish(publish_as)
+    return rollups.ggr_retention_report(before, stored.read())
 
 
 def daily_rollup(
@@ -123,10 +146,12 @@ def daily_rollup(
     """Build the bets per day, game and test flag. The inactivity alert reads them as ``daily_dir``.
 
     Both feeds count together, and each bet counts once, where its current version puts it.
+    ``daily_rollup_refresh`` can carry the table on.
     """
     data = Inputs(spark, data_dir, feed_dir=feed_dir)
-    table = daily_totals(spark, out_dir or scratch_dir(spark, "daily_rollup")).table
-    return table.overwrite(rollups.daily_bets(data.feed(), data["casinos"]))
+    stored = StoredDailyCounts(spark, out_dir or scratch_dir(spark, "daily_rollup"))
+    stored.build(data.feed(), data)
+    return stored.read()
 
 
 def daily_rollup_refresh(
@@ -139,16 +164,27 @@ def daily_rollup_refresh(
 ) -> DataFrame:
     """Apply the rows that arrived in a range to a daily rollup, and return its counts before and after.
 
-    The first run creates the rollup. Ranges may overlap, as a row that was applied before changes nothing.
+    A bet that changes is subtracted where it was and added where it is now; no day is counted anew. Without a rollup,
+    the first run creates it. Ranges may overlap, as a row that was applied before changes nothing.
     """
-    data = Inputs(spark, data_dir)
-    daily = daily_totals(spark, daily_dir)
+    data, daily = Inputs(spark, data_dir), StoredDailyCounts(spark, daily_dir)
     before = daily.read() if daily.table.has() else None
-    arrived = data.feed().where(Span(arrived_from, arrived_before).contains("synced_at"))
-    daily.apply(rollups.daily_entries(arrived, data["casinos"]))
+    daily.apply(data.feed().where(Span(arrived_from, arrived_before).contains("synced_at")), data)
     after = daily.read()
     before = after.limit(0) if before is None else before
     both = before.withColumnRenamed("bets", "bets_before").join(
-        after.withColumnRenamed("bets", "bets_after"), list(rollups.DAILY_KEY), "full"
+        after.withColumnRenamed("bets", "bets_after"), list(totals.DailyCounts.key), "full"
     )
     return both.fillna(0)
+
+
+def rollup_restatement(spark: SparkSession, data_dir: str, *, slot_ggr_dir: str, daily_dir: str) -> DataFrame:
+    """Correct the stored slot totals and daily counts for casinos and currencies that have been reclassified.
+
+    One row per day and game, with its euros, bets and test bets before and after. Play that was left out comes back,
+    and keys that lose all theirs go. Only the hours and days with such play are rewritten, and no feed is read.
+    """
+    data, stores = Inputs(spark, data_dir), (StoredSlotTotals(spark, slot_ggr_dir), StoredDailyCounts(spark, daily_dir))
+    before = totals.play_by_day(*(store.read() for store in stores))
+    run_together(spark, *(partial(store.restate, data) for store in stores))
+    return totals.restatement_report(before, totals.play_by_day(*(store.read() for store in stores)))

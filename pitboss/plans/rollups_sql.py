@@ -18,6 +18,11 @@ SELECT minute_start::DATE AS rollup_day, feed, count(*) FILTER (expired) AS cell
 FROM (SELECT *, minute_start + INTERVAL 8 DAY <= TIMESTAMP '2024-02-09 12:07:00' AS expired FROM cells) GROUP BY ALL
 """
 
+MINUTE_ROLLUP_SUMMARISE = f"""{INPUTS}
+SELECT date_trunc('hour', created_at) AS hour_start, feed, game_id, count(DISTINCT mongo_id) AS bets
+FROM traffic GROUP BY ALL
+"""
+
 ROLLUP_DISTINCT_BETS = f"""{INPUTS}
 SELECT feed, game_id, period, count(DISTINCT mongo_id)::DOUBLE AS bets
 FROM (SELECT *, unnest([strftime(created_at, '%Y-%m-%d'), 'all']) AS period FROM traffic) GROUP BY ALL

@@ -6,7 +6,7 @@ Run a job again with the same ``out_dir``, and it takes in just the files that w
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -182,26 +182,36 @@ def volume_drop_stream(
 
 
 def alert_states_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    slack: timedelta = timedelta(0),
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Carry each alert's pending and firing state along as evaluations arrive, and return where it ends.
 
-    Returns one row per series that ever breached. Its events are stored as they happen, in ``events``. A run takes
-    all new files as one batch, so that each tick comes with its samples.
+    Returns one row per series that ever breached. Its events are stored as they happen, in ``events``. Samples that
+    come before their tick wait for it. If they can also come after it, ticks wait until the log is ``slack`` further.
     """
     data = Dataset(spark, data_dir)
-    job = AlertStatesJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
+    job = AlertStatesJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"), slack)
     return _run(job, data, inbox_dir, batches=1)
 
 
 def notification_outbox_stream(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    slack: timedelta = timedelta(0),
+    out_dir: str | None = None,
+    inbox_dir: str | None = None,
 ) -> DataFrame:
     """Turn arriving evaluations into chat messages in an outbox, each written exactly once.
 
     Returns the messages of ``notification_digest``. A resolved alert is worded from its last breach, whichever
-    batch that came in.
+    batch that came in. Ticks and samples wait for each other as in ``alert_states_stream``.
     """
     data = Dataset(spark, data_dir)
-    job = OutboxJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"))
+    job = OutboxJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"), slack)
     return _run(job, data, inbox_dir, batches=1)

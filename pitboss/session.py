@@ -32,6 +32,8 @@ RECOMMENDED_CONF = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Tables partitioned by hour have many small folders, too small for a listing task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every column costs more than a one-minute check takes to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitboss.functions.clock import ALL_TIME, Span
 from pitboss.sources.files import Folder
 from pitboss.sources.schemas import FEED_TABLES, SCHEMAS, check_columns
+from pitboss.sources.snapshots import snapshot
 
 # The name of a table's file or folder.
 TABLE_ENTRY = "{}.parquet"
@@ -26,8 +27,8 @@ _NULL_MEANS = {
     **dict.fromkeys(("is_test", "is_promo"), "false"),
 }
 
-# A reference table of up to this many bytes is read by one task, which resolves its versions without a shuffle.
-_REFERENCE_TABLES = ("casinos", "currencies", "games", "game_modes")
+# A reference table of up to this many bytes is read as a snapshot.
+_REFERENCE_TABLES = ("casinos", "currencies", "games", "game_modes", "game_names")
 ONE_TASK_BYTES = 1 << 20
 
 # When each path had last changed at the time it passed the schema check.
@@ -82,12 +83,12 @@ class Dataset:
 
     def _read(self, name: str, span: Span) -> DataFrame:
         self.check(name)
+        if name in _REFERENCE_TABLES and self.size(name) <= ONE_TASK_BYTES:
+            return snapshot(self.spark, name, self.path_of(name), self._folders[name].stamp(TABLE_ENTRY.format(name)))
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
         if EVENT_DAY in rows.columns:
             rows = rows.where(span.touches_day(EVENT_DAY))
-        if rows.columns != SCHEMAS[name].names:
-            rows = rows.select(*SCHEMAS[name].names)
-        return rows.coalesce(1) if name in _REFERENCE_TABLES and self.size(name) <= ONE_TASK_BYTES else rows
+        return rows if rows.columns == SCHEMAS[name].names else rows.select(*SCHEMAS[name].names)
 
     def size(self, name: str) -> int:
         """The bytes in a table's files."""

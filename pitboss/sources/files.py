@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Feed rows compress so well that a row group of the default size holds millions. A row group is the least that
@@ -13,9 +15,11 @@ ROWS_PER_GROUP = 200_000
 _WRITE_ID_CHARS = 36
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error", group_rows: int = ROWS_PER_GROUP
+) -> None:
     """Write the rows to a new folder, or with the mode ``append`` to one that may exist."""
-    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).partitionBy(*partition_by).parquet(path, mode)
+    rows.write.option("parquet.block.row.count.limit", group_rows).partitionBy(*partition_by).parquet(path, mode)
 
 
 def count_writes(spark: SparkSession, path: str) -> int:
@@ -23,12 +27,28 @@ def count_writes(spark: SparkSession, path: str) -> int:
     return len({name.split("-", 2)[-1][:_WRITE_ID_CHARS] for name in Folder(spark, path).matches("*.parquet")})
 
 
+@cache
+def _java(name: str, member: str | None = None):
+    found = getattr(SparkContext._jvm, name)
+    return getattr(found, member) if member else found
+
+
+def _paths_of(entries) -> list[str]:
+    """The paths in a Java array of file statuses. They are joined there, as every call into the JVM takes its time."""
+    if not (count := 0 if entries is None else len(entries)):
+        return []
+    paths = SparkContext._gateway.new_array(_java("java.lang.Object"), count)
+    found = _java("org.apache.hadoop.fs.FileUtil", "stat2Paths")(entries)
+    _java("java.lang.System", "arraycopy")(found, 0, paths, 0, count)
+    return _java("org.apache.commons.lang3.StringUtils", "join")(paths, "\0").split("\0")
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = _java("org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
@@ -41,6 +61,9 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
+
     def is_file(self, name: str) -> bool:
         return self._fs.getFileStatus(self._at(name)).isFile()
 
@@ -55,9 +78,17 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
+    def stamp(self, name: str) -> tuple[str, ...]:
+        """A value that changes when a file is added, removed or rewritten. It is meant for few files."""
+        files, found = self._fs.listStatus(self._at(name)), []
+        for entry in files:
+            own = f"{entry.getPath().getName()} {entry.getLen()} {entry.getModificationTime()}"
+            found += [own] if entry.isFile() else [own, *self.stamp(f"{name}/{entry.getPath().getName()}")]
+        return tuple(sorted(found))
+
     def matches(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in order."""
-        found = (entry.getPath().toString() for entry in self._fs.globStatus(self._at(pattern)) or ())
+        found = _paths_of(self._fs.globStatus(self._at(pattern)))
         return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
 
     def last_name(self, pattern: str) -> str | None:
@@ -87,3 +118,23 @@ class Folder:
     def remove_at_exit(self) -> None:
         """Remove the whole folder when the session's JVM ends."""
         self._fs.deleteOnExit(self._hadoop_path(self.root))
+
+
+class Mark:
+    """One small value that a table remembers, kept as the name of an empty folder so that it changes in one step."""
+
+    def __init__(self, spark: SparkSession, table_path: str, name: str) -> None:
+        self._folder = Folder(spark, f"{table_path}/_{name}")
+
+    def text(self) -> str | None:
+        return self._folder.last_name("*")
+
+    def number(self) -> int | None:
+        text = self.text()
+        return text and int(text)
+
+    def set(self, value: int | str) -> None:
+        if (old := self.text()) is None:
+            self._folder.make(str(value))
+        elif old != str(value):
+            self._folder.rename(old, str(value))

@@ -8,16 +8,17 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitboss.sources.files import Folder, write_parquet
+from pitboss.sources.files import ROWS_PER_GROUP, Folder, Mark, write_parquet
 
 # Spark's name for the partition of nulls. A write without rows leaves a file there, which preserves the columns.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_UNFINISHED = "_unfinished-"
 
 
 class _NumberedFolders:
@@ -38,18 +39,24 @@ class _NumberedFolders:
         *,
         rebalance: bool = True,
         schema: StructType | None = None,
+        group_rows: int = ROWS_PER_GROUP,
     ) -> None:
-        self.partition_by = partition_by
-        self._spark = spark
         self._folder = Folder(spark, path)
+        self.path, self.partition_by = self._folder.root, partition_by
+        self._spark, self._group_rows = spark, group_rows
         self._partitions = [partition_by] if partition_by else []
-        self._sort_by, self._rebalance, self._schema = sort_by, rebalance, schema
+        self._sort_by, self._rebalance, self.schema = sort_by, rebalance, schema
 
     def last(self) -> int | None:
         """The highest number so far."""
         name = self._folder.last_name(f"{self.label}=*")
         return name and int(_value(name))
 
+    def following(self) -> int:
+        """The lowest number that is still to come."""
+        last = self.last()
+        return 0 if last is None else last + 1
+
     def has(self, number: int = 0) -> bool:
         """Whether this number, or a later one, has been written. By default, whether anything has."""
         last = self.last()
@@ -63,26 +70,41 @@ class _NumberedFolders:
             rows = rows.hint("rebalance", *self._partitions)
         return rows.sortWithinPartitions(*self._partitions, *self._sort_by) if self._sort_by else rows
 
-    def _write(self, rows: DataFrame, number: int, even_if_empty: Iterable[object] = ()) -> None:
-        hidden = f"_unfinished-{uuid.uuid4().hex}"
-        write_parquet(self._arranged(rows), self._folder.path(hidden), self._partitions)
+    def _write_hidden(self, rows: DataFrame) -> str:
+        hidden = f"{_UNFINISHED}{uuid.uuid4().hex}"
+        write_parquet(self._arranged(rows), self._folder.path(hidden), self._partitions, group_rows=self._group_rows)
         if self._partitions and not self._folder.matches(f"{hidden}/*=*"):
             columns_only = rows.drop(self.partition_by).limit(0)
             write_parquet(columns_only, self._folder.path(f"{hidden}/{self.partition_by}={_NO_VALUE}"))
-        for value in even_if_empty:
-            self._folder.make(f"{hidden}/{self.partition_by}={value}")
+        return hidden
+
+    def _write(self, rows: DataFrame, number: int, even_if_empty: Iterable[object] = ()) -> None:
+        hidden = self._write_hidden(rows)
+        wanted = {f"{hidden}/{self.partition_by}={value}" for value in even_if_empty}
+        for name in wanted and wanted.difference(self._folder.matches(f"{hidden}/*=*")):
+            self._folder.make(name)
         self._folder.rename(hidden, self._name(number))
-        self._schema = rows.schema
+        self.schema = self.schema or rows.schema
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             raise FileNotFoundError(f"there is no table at {self._folder.root}")
         reader = self._spark.read.option("basePath", self._folder.root)
-        if self._schema is None:
+        if self.schema is None:
             rows = reader.parquet(*paths).drop(self.label)
             untyped = (name for name, kind in rows.dtypes if kind == "void")
             return rows.withColumns({name: F.col(name).cast("string") for name in untyped})
-        return reader.schema(self._schema).parquet(*paths).select(*self._schema.names)
+        return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
+
+    def _read_between(self, paths: Sequence[str], first: object | None, last: object | None) -> DataFrame:
+        rows = self._read([path for path in paths if _is_between(_value(path), first, last)] or paths)
+        value = F.col(self.partition_by)
+        rows = rows if first is None else rows.where(value >= first)
+        return rows if last is None else rows.where(value <= last)
+
+    def superseded(self) -> list[str]:
+        """The folders that hold no current rows. They can be deleted while nothing reads or writes the table."""
+        return [self._folder.path(name) for name in self._folder.matches(f"{_UNFINISHED}*")]
 
 
 class Batches(_NumberedFolders):
@@ -100,6 +122,43 @@ class Batches(_NumberedFolders):
         return self._read([self._folder.path(name)] if self.has() else [])
 
 
+class Loads(_NumberedFolders):
+    """A table that only grows and is read by partition, so each partition holds its own ``batch`` folders.
+
+    A batch appears one partition at a time. Repeating it after a stop adds the same rows to just the other ones.
+    """
+
+    label = "batch"
+
+    def last(self) -> int | None:
+        return self._complete().number()
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        if self.has(number):
+            return
+        hidden = self._write_hidden(rows)
+        for written in self._folder.matches(f"{hidden}/*=*"):
+            name = f"{written.removeprefix(f'{hidden}/')}/{self._name(number)}"
+            if not self._folder.exists(name):
+                self._folder.rename(written, name)
+        self._complete().set(number)
+        Folder(self._spark, self._folder.path(hidden)).remove_at_exit()
+
+    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or those of some batches."""
+        if numbers is None:
+            return self.read_between(None, None)
+        return self._read([self._folder.path(f"{self.partition_by}=*/{self._name(number)}") for number in numbers])
+
+    def read_between(self, first: object | None, last: object | None) -> DataFrame:
+        """The partitions from ``first`` through ``last``. The files of others are not even listed."""
+        partitions = self._folder.matches(f"{self.partition_by}=*")
+        return self._read_between([self._folder.path(name) for name in partitions], first, last)
+
+    def _complete(self) -> Mark:
+        return Mark(self._spark, self.path, "complete")
+
+
 class Editions(_NumberedFolders):
     """A table whose rows change. A new edition holds the whole of each partition that it changes."""
 
@@ -119,21 +178,42 @@ class Editions(_NumberedFolders):
         """The folders that hold exactly the current rows, or those of some partitions."""
         if not self._partitions:
             return self._last_path()
-        current = {_value(name): name for name in self._names()}
+        current = self._current()
         wanted = current if values is None else map(str, values)
         return [self._folder.path(current[value]) for value in wanted if value in current]
 
     def superseded(self) -> list[str]:
-        """The other folders. They can be deleted once no reader is using them."""
-        return sorted(set(map(self._folder.path, self._names())) - set(self.paths()))
+        """The folders that hold no current rows. They can be deleted, in any order, while nothing uses the table.
+
+        The empty folder of a dropped partition is listed once the older ones are gone, and an edition's after that.
+        """
+        names, editions = self._names(), self._folder.matches(f"{self.label}=*")
+        if self._partitions:
+            current = set(self._current().values())
+            older = {_value(name) for name in names if name not in current}
+            needed = {name for name in current if _value(name) in older or self._has_files(name)}
+            unused = (set(names) - needed) | set(editions[:-1]).difference(name.partition("/")[0] for name in names)
+        else:
+            unused = editions[:-1]
+        return sorted(map(self._folder.path, unused)) + super().superseded()
+
+    def filled(self, first: object | None = None, last: object | None = None) -> Iterator[str]:
+        """The partition values in a range that have rows, as text and in order."""
+        current = self._current()
+        wanted = (value for value in current if value != _NO_VALUE and _is_between(value, first, last))
+        return (value for value in sorted(wanted, key=_in_order) if self._has_files(current[value]))
 
     def read(self, values: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
         if values is None:
             return self._read(self.paths())
-        self._schema = self._schema or self.read().schema
+        self.schema = self.schema or self.read().schema
         paths = self.paths(values)
-        return self._read(paths) if paths else self.read().limit(0)
+        return self._read(paths) if paths else self.read_last().limit(0)
+
+    def read_between(self, first: object | None, last: object | None) -> DataFrame:
+        """The current rows of the partitions from ``first`` through ``last``. The files of others are not listed."""
+        return self._read_between(self.paths(), first, last)
 
     def read_last(self) -> DataFrame:
         """The rows of the last edition alone."""
@@ -144,8 +224,7 @@ class Editions(_NumberedFolders):
 
         A stream passes its batch's ``number``, so that repeating the batch changes nothing.
         """
-        last = self.last()
-        following = 0 if last is None else last + 1
+        following = self.following()
         if values is None:
             values = self.newest() if self._partitions else ()
         if number is None or number >= following:
@@ -173,9 +252,25 @@ class Editions(_NumberedFolders):
         last = self.last()
         return [] if last is None else [self._folder.path(self._name(last))]
 
+    def _current(self) -> dict[str, str]:
+        return {_value(name): name for name in self._names()}
+
+    def _has_files(self, name: str) -> bool:
+        return self._folder.last_name(f"{name}/*.parquet") is not None
+
     def _names(self) -> list[str]:
         return self._folder.matches("/".join(f"{column}=*" for column in (self.label, *self._partitions)))
 
 
 def _value(name: str) -> str:
     return name.rpartition("=")[2]
+
+
+def _in_order(value: object) -> tuple[int, str]:
+    """Orders dates, and numbers that are not negative, by their text."""
+    return len(str(value)), str(value)
+
+
+def _is_between(value: str, first: object | None, last: object | None) -> bool:
+    bounds = [_in_order(each) for each in (first, value, last) if each is not None]
+    return bounds == sorted(bounds)

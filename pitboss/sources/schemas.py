@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 TEXT = T.StringType()
 INSTANT = T.TimestampType()
 AMOUNT = T.DecimalType(18, 4)
+TOTAL = T.DecimalType(28, 4)
 FLAG = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
@@ -64,8 +65,30 @@ ROLLUP_CELLS = _schema(
     bet_sketch=T.BinaryType(),
     bets=LONG,
     merged_rows=LONG,
+    generation=LONG,
     rollup_day=T.DateType(),
 )
+ROLLUP_SUMMARIES = _schema(
+    quarters=INT,
+    first_quarter=LONG,
+    feed=TEXT,
+    game_id=TEXT,
+    bets=LONG,
+    bet_sketch=T.BinaryType(),
+    left_out=LONG,
+    rollup_day=T.DateType(),
+)
+SLOT_TOTALS = _schema(
+    bucket_start=INSTANT,
+    game_id=TEXT,
+    wl_id=TEXT,
+    wl_user_id=TEXT,
+    bet_eur=TOTAL,
+    win_eur=TOTAL,
+    actions=LONG,
+    bet_hour=LONG,
+)
+DAILY_COUNTS = _schema(bet_day=T.DateType(), game_id=TEXT, is_test=FLAG, bets=LONG)
 
 SCHEMAS = {
     "slot_actions": FEED,
@@ -121,6 +144,16 @@ SCHEMAS = {
     "rule_samples": _schema(
         rule_id=LONG, eval_ts=INSTANT, sample_no=INT, **dict.fromkeys(LABELS, TEXT), sample_value=DOUBLE
     ),
+    "known_incidents": _schema(
+        incident_id=LONG,
+        kind=TEXT,
+        game_id=TEXT,
+        wl_id=TEXT,
+        started_at=INSTANT,
+        finished_at=INSTANT,
+        is_deleted=FLAG,
+        row_version=LONG,
+    ),
 }
 
 

@@ -62,6 +62,10 @@ class AlertTracker:
         written_last = [self.ended_runs, self.events, self.last_ticks, *([self.outbox] if self._notify else [])]
         return all(table.has(batch_id) for table in written_last)
 
+    def still_to_come(self, log: DataFrame) -> DataFrame:
+        """The ticks and samples that are newer than the last tick which their rule has had."""
+        return _unseen(_with_last_seen(log, self.last_ticks.read()))
+
     def states(self) -> DataFrame:
         """The present state of every series that has ever breached."""
         return alert_runs.latest_states(self._open_runs().unionByName(self.ended_runs.read()), self.last_ticks.read())

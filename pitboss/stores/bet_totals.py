@@ -1,60 +1,129 @@
-"""Stored totals over the current versions of bets, kept right while those versions change."""
+"""Stored totals over the current versions of bets, kept right while versions arrive and classes change."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.functions.ratios import money_sum
-from pitboss.operators.rollups import DAILY_KEY, GGR_KEY
+from pitboss.functions.clock import ALL_TIME, Span, hour_at
+from pitboss.operators.dimensions import Tables
+from pitboss.operators.totals import DailyCounts, SlotTotals, Totals
+from pitboss.session import run_together, stage
+from pitboss.sources.catalog import View
 from pitboss.sources.outputs import Editions
-from pitboss.stores.current_bets import CurrentBets
+from pitboss.stores.current_bets import BET_HOUR, CurrentBets
+from pitboss.stores.retention import RETENTION, Horizon
+from pitboss.stores.upserts import touched_partitions
 
 
 class BetTotals:
-    """Totals by day in which each bet counts by its highest version, however late and in whatever order it comes.
+    """Totals, and beside them the current entry of every bet and the classes that they were summed under.
 
-    Beside them lies the current entry of every bet. A day is summed anew whenever its entries are of a later
-    edition than its totals, so a job that stops in between, or applies the same rows again, ends with the same totals.
+    Every step has a number, and first stores its cause under it: all entries, signed changes, or other classes. The
+    totals then follow under the same number. So after a stop at any point, the next call sees what is missing and
+    does just that, and repeating a step that is complete finds nothing to change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], amounts: Sequence[str], count: str) -> None:
-        self.table = Editions(spark, path, "bet_day", sort_by=keys[:1])
+    def __init__(self, spark: SparkSession, path: str, totals: Totals) -> None:
+        self.table = Editions(spark, path, totals.partition, sort_by=totals.key[:1], schema=totals.schema)
         self.entries = CurrentBets(spark, f"{path}/entries")
-        self._keys, self._amounts, self._count = keys, amounts, count
-
-    def apply(self, entries: DataFrame) -> None:
-        """Take in row versions, as ``rollups.daily_entries`` or ``rollups.slot_ggr_entries`` gives them."""
-        stored = self.entries.table
-        if self.table.has() and not stored.has(self.table.last()):
-            raise ValueError("these totals were built without the entries of their bets, so they cannot be updated")
-        self.entries.upsert(entries)
-        summed = self.table.newest()
-        stale = [day for day, edition in stored.newest().items() if edition > summed.get(day, -1)]
-        sums = (money_sum(amount).alias(amount) for amount in self._amounts)
-        counted = stored.read(stale).where("counts").groupBy(*dict.fromkeys((*self._keys, "bet_day")))
-        self.table.replace(counted.agg(*sums, F.count("*").alias(self._count)), stale, stored.last())
-
-    def drop(self, days: Sequence[str], keeping: DataFrame) -> None:
-        """Replace the totals of some days by ``keeping``. The entries get an empty edition, to stay in step."""
-        stored = self.entries.table
-        if stored.has():
-            if not self.table.has(stored.last()):
-                raise ValueError("an update of these totals was stopped midway; finish it first")
-            stored.replace(stored.read(()), ())
-        self.table.replace(keeping, days)
-
-    def read(self) -> DataFrame:
-        return self.table.read().select(*self._keys, *self._amounts, self._count)
-
-
-def daily_totals(spark: SparkSession, path: str) -> BetTotals:
-    """The stored daily rollup."""
-    return BetTotals(spark, path, DAILY_KEY, (), "bets")
-
-
-def slot_ggr_totals(spark: SparkSession, path: str) -> BetTotals:
-    """The stored quarter-hour slot totals."""
-    return BetTotals(spark, path, GGR_KEY, ("bet_eur", "win_eur"), "actions")
+        self.changes = Editions(spark, f"{path}/changes")
+        self.classes = Editions(spark, f"{path}/classes")
+        self.view = View(spark, self.table)
+        self._horizon = Horizon(spark, path, totals.key[0])
+        self._spark, self._totals = spark, totals
+
+    def build(self, feed: DataFrame, tables: Tables) -> None:
+        """Replace whatever is stored by the totals of the feed."""
+        self._finish()
+        number = max(self.table.following(), self.classes.following())
+        self.classes.replace(self._classified(tables), number=number)
+        self.entries.build(self._totals.entries(feed), number)
+        self._finish()
+
+    def apply(self, feed: DataFrame, tables: Tables) -> None:
+        """Take in row versions in any order. A higher one takes back what its bet added; others change nothing.
+
+        The totals are restated first if the reference ``tables`` have reclassified anything.
+        """
+        if not self.entries.table.has():
+            self.build(feed, tables)
+            return
+        self.restate(tables)
+        self.changes.replace(self.entries.changes(self._totals.entries(feed)), number=self.table.following())
+        self._finish()
+
+    def restate(self, tables: Tables) -> None:
+        """Move the play of casinos and currencies whose class has changed. The feeds are not needed for that."""
+        self._finish()
+        classes = self._classified(tables)
+        if not classes.where("was != now").isEmpty():
+            self.classes.replace(classes, number=self.table.following())
+            self._finish()
+
+    def read(self, span: Span = ALL_TIME) -> DataFrame:
+        """The totals in the partitions that a span touches."""
+        totals = self._totals
+        rows = self.table.read_between(*(span.hours if totals.partition == BET_HOUR else span.days))
+        return rows.select(*totals.key, *totals.amounts, totals.count)
+
+    def superseded(self) -> list[str]:
+        """The folders that no longer hold current rows."""
+        tables = (self.table, self.entries, self.changes, self.classes)
+        return [folder for table in tables for folder in table.superseded()]
+
+    def _classified(self, tables: Tables) -> DataFrame:
+        return self._totals.classified(tables, self.classes.read() if self.classes.has() else None)
+
+    def _finish(self) -> None:
+        """Complete the last step whose cause has been stored."""
+        totals, entries = self._totals, self.entries.table
+        if not entries.has():
+            return
+        number = max(cause.following() for cause in (self.changes, entries, self.classes)) - 1
+        if self.changes.has(number):
+            if not (entries.has(number) and self.table.has(number)):
+                changes = self.changes.read()
+                moving = partial(self._move, totals.movements(changes, self.classes.read()), number)
+                run_together(self._spark, moving, partial(self.entries.apply, changes, number))
+        elif not self.table.has(number):
+            if entries.has(number):
+                whole = totals.movements(entries.read_last().withColumn("sign", F.lit(1)), self.classes.read())
+                self.table.replace(self._horizon.unexpired(whole), number=number)
+            else:
+                self._move(totals.restatement(entries.read(), self.classes.read()), number)
+        self.view.update()
+
+    def _move(self, movements: DataFrame, number: int) -> None:
+        """Add movements to the totals. Only the partitions in which something moves are read and rewritten."""
+        movements = stage(self._horizon.unexpired(movements))
+        touched = touched_partitions(self.table, movements)
+        self.table.replace(self._totals.moved(self.table.read(touched), movements), touched, number)
+
+
+class StoredDailyCounts(BetTotals):
+    """The daily rollup. It is small, and is kept for all of history."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, DailyCounts())
+
+
+class StoredSlotTotals(BetTotals):
+    """The quarter-hour slot totals."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, SlotTotals())
+
+    def expire(self, as_of: datetime, retention: timedelta = RETENTION) -> None:
+        """Drop, for good, the totals that have reached the ``retention``. Only the hour of the cut is read.
+
+        The entries stay, or an old version that comes very late could pass for a new bet.
+        """
+        self._finish()
+        cut_hour = hour_at(self._horizon.advance(as_of, retention))
+        if hours := list(self.table.filled(last=cut_hour)):
+            self.table.replace(self._horizon.unexpired(self.table.read([cut_hour])), hours)
+            self.view.update()

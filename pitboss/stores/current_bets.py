@@ -2,33 +2,64 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitboss.operators.versions import BET_KEY, latest_version, newer_versions, within_id_ranges
-from pitboss.session import materialize
+from pitboss.functions.clock import utc_hour
+from pitboss.operators.versions import BET_KEY, id_ranges, latest_version, meets_any, signed_changes
+from pitboss.session import run_together, stage
 from pitboss.sources.outputs import Editions
+from pitboss.stores.id_ranges import IdRanges
+from pitboss.stores.upserts import touched_partitions
+
+BET_HOUR = "bet_hour"
 
 
 class CurrentBets:
-    """A table with exactly one row per bet, partitioned by ``bet_day`` and sorted by id."""
+    """A table with exactly one row per bet, partitioned by the hour of ``created_at`` and sorted by id."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Editions(spark, path, "bet_day", sort_by=["mongo_id"])
+        self.table = Editions(spark, path, BET_HOUR, sort_by=["mongo_id"])
+        self._ids = IdRanges(spark, path, BET_HOUR)
+
+    def build(self, versions: DataFrame, number: int | None = None) -> None:
+        """Make the highest version of each bet the whole table."""
+        self.table.replace(_highest(versions), number=number)
 
     def upsert(self, versions: DataFrame) -> None:
-        """Store each bet's row, unless a version at least as high is there already.
-
-        The versions are read once. Only days that gain or lose a row are rewritten, and all of them in one step.
-        """
-        arrivals = latest_version(versions, BET_KEY)
-        if not self.table.has():
-            self.table.replace(arrivals)
-            return
-        arrivals = materialize(arrivals)
-        nearby = self.table.read().where(within_id_ranges(arrivals, "bet_day"))
-        winners = materialize(newer_versions(nearby, arrivals, "bet_day"))
-        changed = winners.select(F.explode(F.array("bet_day", "previous"))).dropna().distinct()
-        if days := [day for day, in changed.collect()]:
-            staying = self.table.read(days).join(winners.select(*BET_KEY), list(BET_KEY), "left_anti")
-            self.table.replace(winners.select(*versions.columns).unionByName(staying), days)
+        """Store each bet's row, unless a version at least as high is there already."""
+        if self.table.has():
+            self.apply(stage(self.changes(versions)))
+        else:
+            self.build(versions)
+
+    def changes(self, versions: DataFrame) -> DataFrame:
+        """The ``signed_changes`` that the versions would make. Only hours with ids like theirs are opened."""
+        arrivals = _highest(versions)
+        self.table.schema = arrivals.schema
+        arrivals, _ = run_together(versions.sparkSession, partial(stage, arrivals), self._cover_ids)
+        wanted = id_ranges(arrivals, BET_HOUR, "feed")
+        return signed_changes(self.table.read(self._ids.partitions(wanted)).where(meets_any(wanted)), arrivals)
+
+    def apply(self, changes: DataFrame, number: int | None = None) -> None:
+        """Make stored ``changes``. Only hours that gain or lose a row are rewritten, and all of them in one step."""
+        hours = touched_partitions(self.table, changes)
+        arriving, leaving = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
+        self.table.schema = arriving.schema
+        staying = self.table.read(hours).join(leaving.select(*BET_KEY), list(BET_KEY), "left_anti")
+        self.table.replace(arriving.unionByName(staying), hours, number)
+
+    def superseded(self) -> list[str]:
+        """The folders that no longer hold current rows."""
+        return self.table.superseded() + self._ids.table.superseded()
+
+    def _cover_ids(self) -> None:
+        first = self._ids.table.following()
+        if self.table.has(first):
+            rewritten = (hour for hour, edition in self.table.newest().items() if edition >= first)
+            self._ids.widen(self.table.read(rewritten), self.table.last())
+
+
+def _highest(versions: DataFrame) -> DataFrame:
+    return latest_version(versions, BET_KEY).withColumn(BET_HOUR, utc_hour("created_at"))

@@ -3,52 +3,84 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitboss.functions.clock import ALL_TIME, DAY, MINUTE, Span, floor_to, utc
-from pitboss.operators import rollups
+from pitboss.functions.clock import ALL_TIME, DAY, MINUTE, Span, floor_to
+from pitboss.operators import rollups, summaries
+from pitboss.operators.dimensions import exclude_test_casinos, fingerprint_of_test_casinos
+from pitboss.session import materialize
+from pitboss.sources.catalog import View
 from pitboss.sources.files import count_writes
 from pitboss.sources.outputs import Editions
-from pitboss.sources.schemas import ROLLUP_CELLS
-
-RETENTION = 8 * DAY
+from pitboss.sources.schemas import ROLLUP_CELLS, ROLLUP_SUMMARIES
+from pitboss.stores.retention import RETENTION, Horizon
 
 # A stream that loads every minute compacts the running day every four hours.
 FRAGMENTED_AT_LOADS = 240
 
+# Summaries are large rows, and a reader wants few of a day's.
+_SUMMARIES_PER_GROUP = 32
+
+_COUNTS = f"""SELECT {", ".join(rollups.CELL_KEY)}, rollup_day,
+    theta_sketch_estimate(theta_union_agg(bet_sketch, {rollups.SKETCH_LG_SIZE})) AS bets FROM {{rows}} GROUP BY ALL"""
+
 
 def backfill_span(as_of: datetime, days: int) -> Span:
     """The last ``days`` up to the minute that is still running at ``as_of``."""
     return Span(as_of - days * DAY, floor_to(as_of, MINUTE))
 
 
-def days_to_expire(table: Editions, as_of: datetime, retention: timedelta) -> tuple[list[str], str]:
-    """The days of a table that may hold expired rows, and the only one of them that may also hold others."""
-    cut_day = str(utc(as_of - retention).date())
-    return [day for day in table.newest() if day <= cut_day], cut_day
-
-
 class MinuteRollup:
-    """A table of mergeable cells, partitioned by day. Loading appends; compaction and expiry rewrite whole days."""
+    """A table of mergeable cells, partitioned by day. Loading appends; compaction and expiry rewrite whole days.
+
+    Some days may also have ``summaries``. A cell's ``generation`` is the first edition of those that can hold it, so
+    readers add what was loaded since, and summaries are never out of date.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self.table = Editions(spark, path, "rollup_day", sort_by=["minute_start"], schema=ROLLUP_CELLS)
+        self.summaries = Editions(
+            spark,
+            f"{path}/summaries",
+            "rollup_day",
+            sort_by=["quarters", "first_quarter"],
+            schema=ROLLUP_SUMMARIES,
+            group_rows=_SUMMARIES_PER_GROUP,
+        )
+        self.view = View(spark, self.table, _COUNTS)
+        self._horizon = Horizon(spark, path, "minute_start")
         self._spark = spark
 
     def load(self, feed: DataFrame) -> None:
         """Add the feed's bets. Those that are in the table already change no count."""
-        self.table.append(rollups.minute_cells(feed))
+        self.add(rollups.minute_cells(feed))
+
+    def add(self, cells: DataFrame) -> None:
+        """Add cells, unless their minute has expired."""
+        generation = F.lit(self.summaries.following()).cast("long")
+        self.table.append(self._horizon.unexpired(cells).withColumn("generation", generation))
+        self.view.update()
 
     def cells(self, span: Span = ALL_TIME) -> DataFrame:
         """The stored cells of a span. A key has one for each load that touched it since compaction."""
-        return self.table.read().where(span.touches_day("rollup_day") & span.contains("minute_start"))
+        return self.table.read_between(*span.days).where(span.contains("minute_start"))
+
+    def earliest_cells(self) -> DataFrame:
+        """The cells of the first day that has any, which is found from the names of the folders."""
+        day = next(map(date.fromisoformat, self.table.filled()), None)
+        return self.table.read_between(day, day) if day else self.table.read(())
 
     def merged_cells(self) -> DataFrame:
-        """One cell per key. A table with a single load per day has that already, and is not shuffled."""
-        return rollups.merge_cells(self.cells()) if self.fragmented_days(2) else self.cells()
+        """One cell per key. Days with a single load have that already, and are not shuffled."""
+        fragmented = self.fragmented_days(2)
+        if not fragmented:
+            return self.cells()
+        merged = rollups.merge_cells(self.table.read(fragmented))
+        return self.table.read(self.table.newest().keys() - fragmented).unionByName(merged)
 
     def counts(self) -> DataFrame:
         """The distinct ``bets`` of every key."""
@@ -63,10 +95,45 @@ class MinuteRollup:
         """Rewrite the given days, or all, with one cell per key. Cells that arrived after ``known_at`` stay apart."""
         if days is None or days:
             self.table.replace(rollups.merge_cells(self.table.read(days), known_at), days)
+            self.view.update()
 
     def expire(self, as_of: datetime, retention: timedelta = RETENTION) -> None:
-        """Drop the cells that have reached the ``retention``. Only the day of the cut is read."""
-        days, cut_day = days_to_expire(self.table, as_of, retention)
-        if days:
-            kept = rollups.unexpired(self.table.read([cut_day]), "minute_start", as_of, retention)
+        """Drop, for good, the cells that have reached the ``retention``. Only the day of the cut is read."""
+        cut_day = self._horizon.advance(as_of, retention).date()
+        if days := list(self.summaries.filled(last=cut_day)):
+            self.summaries.replace(self.summaries.read(()), days)
+        if days := list(self.table.filled(last=cut_day)):
+            kept = self._horizon.unexpired(self.table.read([cut_day]))
             self.table.replace(rollups.merge_cells(kept, as_of), days)
+            self.view.update()
+
+    def superseded(self) -> list[str]:
+        """The folders that no longer hold current rows."""
+        return self.table.superseded() + self.summaries.superseded()
+
+    def summarise(self, casinos: DataFrame, span: Span = ALL_TIME, number: int | None = None) -> None:
+        """Summarise the traffic of the days that a span touches; with a ``number``, only once under it."""
+        if number is None or not self.summaries.has(number):
+            days = list(self.table.filled(*span.days))
+            summed = summaries.summarise(exclude_test_casinos(self.table.read(days), casinos))
+            self.summaries.replace(summed.withColumn("left_out", fingerprint_of_test_casinos(casinos)), days, number)
+
+    def summarised_bets(self, span: Span, casinos: DataFrame) -> DataFrame | None:
+        """A span's distinct traffic ``bets`` per feed and game, from summaries and the cells that those lack.
+
+        Gives nothing, so that the caller counts cells, unless that is as good as sure to be within the tolerance: if
+        there are no summaries, if they left out other test casinos, or if many bets lie in several of them.
+        """
+        days = list(self.summaries.filled(*span.days))
+        if not days or not summaries.can_cover(span):
+            return None
+        editions = self.summaries.newest()
+        lacking = " AND ".join(f"(rollup_day != DATE '{day}' OR generation > {editions[day]})" for day in days)
+        later = self.table.read(days).where(f"generation > {min(map(editions.get, days))} AND {lacking}")
+        cells = later.unionByName(self.table.read(set(self.table.filled(*span.days)).difference(days)))
+        traffic = exclude_test_casinos(cells.where(span.contains("minute_start")), casinos)
+        parts = self.summaries.read_between(*span.days).where(summaries.covering(span))
+        if not parts.where(F.col("left_out") != fingerprint_of_test_casinos(casinos)).isEmpty():
+            return None
+        counts = materialize(summaries.count_parts(parts, traffic))
+        return counts.drop("is_sure") if counts.where("NOT is_sure").isEmpty() else None

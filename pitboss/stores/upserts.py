@@ -10,6 +10,11 @@ from pitboss.session import materialize
 from pitboss.sources.outputs import Editions
 
 
+def touched_partitions(table: Editions, changes: DataFrame) -> list:
+    """The values of the table's partition column among some changes."""
+    return [value for value, in changes.select(table.partition_by).distinct().collect()]
+
+
 def upsert(table: Editions, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
     """Replace the touched partitions by what ``combine`` makes of their rows and the changes, once per batch."""
     if table.has(batch_id):
@@ -17,6 +22,6 @@ def upsert(table: Editions, changes: DataFrame, combine: Callable[[DataFrame], D
     touched = None
     if table.has():
         changes = materialize(changes)
-        touched = [value for value, in changes.select(table.partition_by).distinct().collect()]
+        touched = touched_partitions(table, changes)
         changes = changes.unionByName(table.read(touched).select(*changes.columns))
     table.replace(combine(changes), touched, batch_id)

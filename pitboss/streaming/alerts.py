@@ -1,37 +1,39 @@
-"""Streams over the evaluation log. It must arrive in order of time, each tick with its samples."""
+"""Streams over the evaluation log. A rule's ticks must arrive in order of time; their samples need not."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from pitboss.sources.file_streams import FileStreams
 from pitboss.sources.schemas import EVALUATION_LOG, combined_schema
 from pitboss.stores.alert_tracker import AlertTracker
+from pitboss.stores.waiting_room import WaitingRoom
 from pitboss.streaming.job import StreamJob
 
 
-def split_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ticks and the samples among rows that have the columns of both."""
-    return log.where("failed IS NOT NULL"), log.where("sample_no IS NOT NULL")
-
-
 class AlertStatesJob(StreamJob):
-    """Carries each series' state from batch to batch, and records its events as they happen."""
+    """Carries each series' state from batch to batch, and records its events as they happen.
+
+    Samples may come any time before their tick, and as long after it as the ``slack`` of the ``WaitingRoom`` allows.
+    """
 
     tables = EVALUATION_LOG
     columns = tuple(combined_schema(*EVALUATION_LOG).names)
     tables_belong_together = True
     notify = False
 
-    def __init__(self, rules: DataFrame, path: str) -> None:
+    def __init__(self, rules: DataFrame, path: str, slack: timedelta = timedelta(0)) -> None:
         super().__init__(path)
         self.tracker = AlertTracker(rules.sparkSession, path, rules, notify=self.notify)
+        self.waiting_room = WaitingRoom(rules.sparkSession, f"{path}/waiting", self.tracker, slack)
 
     def source(self, files: FileStreams) -> DataFrame:
         return files.stream(*self.tables)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.tracker.advance(*split_log(batch), batch_id)
+        self.waiting_room.admit(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.tracker.states()

@@ -27,7 +27,8 @@ from pitboss.settings import Settings
 from pitboss.sources.dataset import EVENT_DAY, Dataset
 from pitboss.sources.outputs import Editions
 from pitboss.sources.schemas import EVALUATION_LOG, combined_schema
-from pitboss.stores.minute_rollup import RETENTION, MinuteRollup, days_to_expire
+from pitboss.stores.minute_rollup import MinuteRollup
+from pitboss.stores.retention import RETENTION
 
 
 class Ticks(NamedTuple):
@@ -73,7 +74,7 @@ class Detectors:
         live = feed.where("feed = 'live'").withColumn(EVENT_DAY, utc_day("created_at"))
         run_together(
             self._data.spark,
-            partial(self.rollup.table.append, rollups.minute_cells(bets, F.col("arrived_by"))),
+            partial(self.rollup.add, rollups.minute_cells(bets, F.col("arrived_by"))),
             partial(self._live_rows.append, live),
             partial(self._checked_values.replace, values.where(unchecked), number=batch_id),
             partial(self._coverage.replace, coverage, number=batch_id),
@@ -91,7 +92,7 @@ class Detectors:
             )
             retention = max(RETENTION, reach + DAY)
             self.rollup.expire(evaluated_through, retention)
-            days, _ = days_to_expire(self._live_rows, evaluated_through, retention + DAY)
+            days = list(self._live_rows.filled(*Span(end=evaluated_through - retention - DAY).days))
             self._live_rows.replace(self._live_rows.read(()), days)
 
     def evaluate(self, after: datetime, through: datetime) -> DataFrame | None:

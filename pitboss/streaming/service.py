@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from pitboss import rulebook
 from pitboss.functions.clock import DAY, EPOCH, MINUTE, floor_to, step_at, utc
+from pitboss.operators.evaluations import split_log
 from pitboss.settings import Settings
 from pitboss.sources.dataset import Dataset
 from pitboss.stores.alert_tracker import AlertTracker
 from pitboss.stores.history import History
-from pitboss.streaming.alerts import split_log
 from pitboss.streaming.detectors import Detectors
 from pitboss.streaming.job import FeedJob
 

@@ -15,11 +15,12 @@ from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in an unusual time zone, so that any dependence on it shows."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
     }

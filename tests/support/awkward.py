@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
-from tests.support.tables import Row, at, bet, ledger_row, listed, on, rule, sample, tick, updated, write_tables
+from tests.support.tables import Row, at, bet, ledger_row, listed, on, rule, sample, tick, ticket, updated, write_tables
 
 START, END = at("00:00", day=0), at("17:00")
 
@@ -61,6 +61,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         daily_bets=_ledger(random),
         **_reference_tables(),
         **_evaluation_log(random),
+        known_incidents=_tickets(random),
     )
 
 
@@ -176,6 +177,18 @@ def _reference_tables() -> dict[str, list[Row]]:
     }
 
 
+def _tickets(random: Random) -> list[Row]:
+    rows = [ticket(0, datetime(1999, 1, 1), None, game_id="reels"), ticket(1, datetime(2999, 1, 1), None)]
+    for incident_id in range(2, 120):
+        started = _moment(random, at("00:00", day=8), END)
+        finished = random.choice([None, *(started + timedelta(minutes=length) for length in (-5, 0, 1, 90, 900))])
+        kind = random.choice(["OUTAGE", "OUTAGE", "OVERPAYMENT", "BAD_DATA", "outage", None])
+        first = ticket(incident_id, started, finished, kind=kind, game_id=random.choice([None, "", "reels", "wheel"]))
+        later = random.choice([{"is_deleted": True}, {"finished_at": None}, {"started_at": START}])
+        rows += [first, *random.choices([first, updated(first, **later)], k=random.choice([0, 0, 2]))]
+    return rows
+
+
 def _evaluation_log(random: Random) -> dict[str, list[Row]]:
     templates = [None, "", "{game_name} is at {value_si}%", "100% {value_4f} {unknown} {{field}}\n%s {game_id", "$1 \\"]
     values = [0.0, 0.00005, 0.8, 1.0005, 12.5, 999.96, 12345.6, 2.5e9, -0.5, -1234.5, None, math.nan, math.inf]

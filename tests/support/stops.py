@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from unittest import mock
@@ -26,7 +27,7 @@ def _stopping_when(should_stop: Callable[[str], bool]) -> Iterator[None]:
     rename = Folder.rename
 
     def rename_or_stop(folder: Folder, staged: str, name: str) -> None:
-        if name.startswith(("edition=", "batch=")) and should_stop(folder.root):
+        if name.rpartition("/")[2].startswith(("edition=", "batch=")) and should_stop(folder.root):
             raise Stopped(folder.root)
         rename(folder, staged, name)
 
@@ -40,24 +41,26 @@ def stopping_before_commit(number: int) -> AbstractContextManager:
     return _stopping_when(lambda _: next(commits) >= number)
 
 
+def stopping_once_per_table() -> AbstractContextManager:
+    """Let the first write to each table fail, and all later ones take effect."""
+    attempts = defaultdict(itertools.count)
+    return _stopping_when(lambda table: next(attempts[table]) == 0)
+
+
 def catch_up_with_stops(make_job: Callable[[], StreamJob], inbox: Inbox) -> StreamJob:
     """Catch up, but stop once before each table's write and once before the checkpoint's, each time going on
     with a new job."""
-    stopped_at: set[str] = set()
-
-    def is_first_time(place: str) -> bool:
-        is_new = place not in stopped_at
-        stopped_at.add(place)
-        return is_new
+    processed = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
         make_job().process(batch, batch_id)
-        if is_first_time("checkpoint"):
+        processed.append(batch_id)
+        if len(processed) == 1:
             raise Stopped("checkpoint")
 
     job = make_job()
-    with _stopping_when(is_first_time), mock.patch.object(job, "process", process):
-        while "checkpoint" not in stopped_at:
+    with stopping_once_per_table(), mock.patch.object(job, "process", process):
+        while not processed:
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 job.catch_up(inbox)
         job.catch_up(inbox)

@@ -86,6 +86,11 @@ def ledger_row(game_id: str, day: date, bet_count: int = 100, **values: Any) ->
     return {"settle_day": day, "game_id": game_id, "feed": "slot", "bet_count": bet_count, **values}
 
 
+def ticket(incident_id: int, started_at: datetime, finished_at: datetime | None, **values: Any) -> Row:
+    """An outage of the whole platform, as the support desk first recorded it."""
+    return listed(incident_id=incident_id, kind="OUTAGE", started_at=started_at, finished_at=finished_at) | values
+
+
 def rule(rule_id: int = 1, **values: Any) -> Row:
     defaults = {"title": "Rule", "interval_s": 300, "pending_s": 0, "threshold": 0.0, "receiver": "desk"}
     return {"rule_id": rule_id, **defaults, "silence_url": "https://alerts.example/mute", **values}

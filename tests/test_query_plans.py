@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from pitboss.functions.clock import DAY
 from pitboss.operators import evaluations
 from pitboss.operators.versions import current_bets
 from pitboss.plans import (
@@ -16,6 +18,7 @@ from pitboss.plans import (
     alerts_sql,
     feeds,
     games,
+    monitor,
     quality,
     quality_sql,
     reconcile,
@@ -23,12 +26,17 @@ from pitboss.plans import (
     rollups_sql,
     rtp,
     rtp_sql,
+    rules,
     volume,
     volume_sql,
 )
+from pitboss.plans.defaults import AS_OF, SETTINGS
+from pitboss.plans.inputs import Inputs
+from pitboss.settings import InactivityRule
 from pitboss.sources import dataset
 from pitboss.sources.dataset import Dataset
 from pitboss.stores.minute_rollup import MinuteRollup
+from pitboss.stores.site import Site
 from tests.support.compare import assert_matches_sql
 
 
@@ -104,6 +112,30 @@ def test_the_rtp_rule_prunes_its_days_and_reads_the_rest_narrowly(spark, awkward
     assert_matches_sql(spikes, awkward_dir, rtp_sql.RTP_SPIKE)
 
 
+def test_every_rule_of_a_bootstrapped_monitor_opens_only_the_days_that_it_needs(spark, sample_dir, tmp_path, plan_of):
+    monitor.monitor_bootstrap(spark, sample_dir, moments=[AS_OF], out_dir=str(tmp_path))
+    site, as_of = Site(spark, str(tmp_path)), AS_OF - 2 * DAY
+    data = Inputs(spark, sample_dir, **site.folders)
+
+    def opened(frame: DataFrame) -> dict[str, set[str]]:
+        scans = scans_of(plan_of(frame), str(tmp_path))
+        assert scans and not any("PartitionFilters: []" in scan for scan in scans)
+        found = defaultdict(set)
+        for column, value in re.findall(r"(event_day|rollup_day|bet_hour)=([\d-]+)", " ".join(frame.inputFiles())):
+            found[column].add(value.replace("-", "")[4:8])
+        return found
+
+    both_days = {"0206", "0207"}
+    assert opened(rules.missing_fields(data, as_of, SETTINGS.quality)) == {"event_day": {"0207"}}
+    assert opened(rules.volume_drops(data, as_of, SETTINGS.volume)) == {"rollup_day": both_days}
+    assert opened(rules.silent_games(data, as_of, InactivityRule(history_days=2))) == {
+        "event_day": {"0207"},
+        "rollup_day": {"0205", "0206", "0207"},
+    }
+    assert len(opened(site.rollup.earliest_cells())["rollup_day"]) == 1
+    assert opened(rules.rtp_spikes(data, as_of, SETTINGS.rtp)) == dict.fromkeys(("event_day", "bet_hour"), both_days)
+
+
 @pytest.mark.parametrize("job", [volume.volume_drop_rollup, games.inactive_games], ids=lambda job: job.__name__)
 def test_a_rule_without_a_stored_rollup_builds_the_whole_of_one(spark, awkward_dir, job):
     files = job(spark, awkward_dir).inputFiles()

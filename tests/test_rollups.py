@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import instant
@@ -113,18 +114,24 @@ def test_a_refresh_that_stopped_between_its_writes_can_be_rerun(spark, repaired_
     assert sorted(rows_of(Editions.found_at(spark, str(tmp_path)).read(), *rebuilt.columns)) == sorted(rows_of(rebuilt))
 
 
-def test_a_rollup_without_its_entries_is_not_refreshed(spark, repaired_history, tmp_path):
-    jobs.daily_rollup(spark, repaired_history, out_dir=str(tmp_path))
-    with pytest.raises(ValueError, match="without the entries"):
-        jobs.daily_rollup_refresh(spark, repaired_history, daily_dir=str(tmp_path))
+def test_the_tables_of_the_batch_builds_are_carried_on_by_the_refresh_and_the_stream(spark, tmp_path):
+    placed, daily, totals = bet(at("10:00")), str(tmp_path / "daily"), str(tmp_path / "totals")
+    folder = add_files(tmp_path / "tables", slot_actions=[placed, bet(at("10:00"))])
+    jobs.daily_rollup(spark, folder, out_dir=daily)
+    jobs.slot_ggr_rollup(spark, folder, out_dir=totals)
+    add_files(tmp_path / "tables", slot_actions=[updated(placed, game_id="wheel", synced_at=at("11:00"))])
+    report = jobs.daily_rollup_refresh(spark, folder, daily_dir=daily, arrived_from=at("11:00"))
+    assert sorted(rows_of(report, "game_id", "bets_before", "bets_after")) == [("reels", 2, 1), ("wheel", 0, 1)]
+    carried_on = streams.slot_ggr_stream(spark, folder, out_dir=totals)
+    assert sorted(rows_of(carried_on, "game_id", "bet_eur", "actions")) == [("reels", 10, 1), ("wheel", 10, 1)]
 
 
-def test_landing_the_feeds_again_adds_no_rows(spark, repaired_history, tmp_path):
+def test_landing_the_feeds_again_after_a_stop_or_a_success_adds_no_rows(spark, repaired_history, tmp_path):
+    with stopping_before_commit(2), pytest.raises(StreamingQueryException, match="Stopped"):
+        feeds.feed_ingest(spark, repaired_history, out_dir=str(tmp_path))
     for _ in range(2):
         assert feeds.feed_ingest(spark, repaired_history, out_dir=str(tmp_path)).count() == 5
-    landed = Editions.found_at(spark, str(tmp_path))
-    assert sorted(landed.newest()) == ["2024-02-06", "2024-02-07"]
-    assert spark.read.parquet(*landed.paths()).count() == 5
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path)).groupBy("event_day").count())) == [(on(6), 1), (on(7), 4)]
 
 
 def test_slot_totals_expire_at_their_quarter_and_their_stream_carries_on(spark, tmp_path):

@@ -50,17 +50,17 @@ def test_versions_are_counted_whatever_their_numbers(spark):
 def test_id_ranges_hold_every_wanted_bet_and_leave_out_the_ids_between_days(spark, days):
     stored = spark.range(6_000).selectExpr("format_string('%04d', id) AS mongo_id", "id div 100 AS day")
     wanted = stored.where(f"day < {days} AND right(mongo_id, 2) IN ('10', '19')")
-    found = stored.where(versions.within_id_ranges(wanted, "day"))
+    found = stored.where(versions.meets_any(versions.id_ranges(wanted, "day")))
     assert wanted.exceptAll(found).isEmpty()
     assert found.count() == (10 * days if days <= versions.MAX_ID_RANGES else 210 * versions.MAX_ID_RANGES)
 
 
-def test_only_new_bets_and_higher_versions_are_newer(spark):
+def test_only_new_bets_and_higher_versions_change_anything(spark):
     replaced, copied, ahead, new = (bet(at("10:00"), game_id=name) for name in ("replaced", "copied", "ahead", "new"))
     stored = feed_of(spark, live=[replaced, copied, updated(ahead)])
     arrivals = feed_of(spark, live=[updated(updated(replaced), game_id="moved"), copied, ahead, new])
-    newer = rows_of(versions.newer_versions(stored, arrivals, "game_id"), "game_id", "row_version", "previous")
-    assert sorted(newer) == [("moved", 3, "replaced"), ("new", 1, None)]
+    changes = rows_of(versions.signed_changes(stored, arrivals), "game_id", "row_version", "sign")
+    assert sorted(changes) == [("moved", 3, 1), ("new", 1, 1), ("replaced", 1, -1)]
 
 
 def test_a_version_is_current_from_its_arrival_until_a_higher_one_arrives(spark):
