@@ -75,15 +75,18 @@ class KeyCheck:
 Check = RowCheck | KeyCheck
 
 
+@lru_cache
 def is_empty(column: str) -> Column:
     return F.expr(f"coalesce(`{column}`, '') = ''")
 
 
+@lru_cache
 def is_not_like(column: str, pattern: str) -> Column:
     """Whether the whole text fails to match. Unlike ``$``, the anchors reject a trailing newline."""
     return ~F.expr(f"coalesce(`{column}`, '')").rlike(rf"\A(?:{pattern})\z")
 
 
+@lru_cache
 def is_unconverted(amount: str, converted: str) -> Column:
     return F.expr(f"coalesce(`{amount}`, 0) > 0 AND coalesce(`{converted}`, 0) = 0")
 
@@ -121,12 +124,7 @@ def _flagged(records: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, di
 
 def _by_field(flags: Mapping[str, Check], value: str) -> Column:
     """A generator that turns the columns named in ``flags`` into rows of ``field`` and ``value``."""
-    return _unpivoted(tuple((check.field, flag) for flag, check in flags.items()), value)
-
-
-@lru_cache
-def _unpivoted(fields: tuple[tuple[str, str], ...], value: str) -> Column:
-    entries = (entry for field, flag in fields for entry in (F.lit(field), flag))
+    entries = (entry for flag, check in flags.items() for entry in (F.lit(check.field), flag))
     return F.explode(F.create_map(*entries)).alias("field", value)
 
 
@@ -140,8 +138,16 @@ def count_flags(records: DataFrame, checks: Sequence[Check], *by: str) -> DataFr
     counts = rows.groupBy(*by, F.expr("feed AS feed_type")).agg(
         F.expr(f"sum({weight}) AS records"), *(F.expr(f"sum(if({flag}, {weight}, 0)) AS {flag}") for flag in flags)
     )
-    fields = counts.select(*by, "feed_type", "records", _by_field(flags, "flagged"))
-    return fields.selectExpr(*by, "feed_type", "field", "records", "flagged")
+    return counts.select(*by, "feed_type", _counts_by_field(tuple(check.field for check in checks), tuple(flags)))
+
+
+@lru_cache
+def _counts_by_field(fields: tuple[str, ...], flags: tuple[str, ...]) -> Column:
+    rows = (
+        F.struct(F.lit(field).alias("field"), "records", F.col(flag).alias("flagged"))
+        for field, flag in zip(fields, flags, strict=True)
+    )
+    return F.inline(F.array(*rows))
 
 
 def with_null_pct(counts: DataFrame) -> DataFrame:

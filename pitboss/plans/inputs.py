@@ -62,7 +62,7 @@ class Inputs(Dataset):
         else:
             slots = StoredSlotTotals(self.spark, self._slot_ggr_dir).read(span)
         nearby = self.feed("live", span=span)
-        versions = self._landed.around(nearby).where("feed = 'live'") if self._landed else self.feed("live")
+        versions = self._landed.around(nearby).where("feed = 'live'") if self._landed else self.raw_feed("live")
         live = bets.real_money(current_bets(versions, span, nearby), self["casinos"], self["currencies"])
         return rtp.combined_play(slots.where(span.contains("bucket_start")), live)
 

@@ -82,9 +82,9 @@ class Dataset:
         return self._read(name, ALL_TIME)
 
     def _read(self, name: str, span: Span) -> DataFrame:
-        self.check(name)
         if name in _REFERENCE_TABLES and self.size(name) <= ONE_TASK_BYTES:
             return snapshot(self.spark, name, self.path_of(name), self._folders[name].stamp(TABLE_ENTRY.format(name)))
+        self.check(name)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
         if EVENT_DAY in rows.columns:
             rows = rows.where(span.touches_day(EVENT_DAY))

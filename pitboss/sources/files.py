@@ -61,6 +61,12 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
 
+    def _existing(self, name: str):
+        target = self._at(name)
+        if not self._fs.exists(target):
+            raise FileNotFoundError(self.path(name))
+        return target
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -69,21 +75,19 @@ class Folder:
 
     def modified(self, name: str) -> int:
         """When the entry last changed, in milliseconds since the epoch."""
-        target = self._at(name)
-        if not self._fs.exists(target):
-            raise FileNotFoundError(self.path(name))
-        return self._fs.getFileStatus(target).getModificationTime()
+        return self._fs.getFileStatus(self._existing(name)).getModificationTime()
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
+        return self._fs.getContentSummary(self._existing(name)).getLength()
 
-    def stamp(self, name: str) -> tuple[str, ...]:
+    def stamp(self, name: str) -> tuple:
         """A value that changes when a file is added, removed or rewritten. It is meant for few files."""
-        files, found = self._fs.listStatus(self._at(name)), []
-        for entry in files:
-            own = f"{entry.getPath().getName()} {entry.getLen()} {entry.getModificationTime()}"
-            found += [own] if entry.isFile() else [own, *self.stamp(f"{name}/{entry.getPath().getName()}")]
+        found = []
+        for entry in self._fs.listStatus(self._at(name)):
+            own = entry.getPath().getName()
+            state = (entry.getLen(), entry.getModificationTime()) if entry.isFile() else self.stamp(f"{name}/{own}")
+            found.append((own, state))
         return tuple(sorted(found))
 
     def matches(self, pattern: str) -> list[str]:

@@ -80,9 +80,9 @@ class _NumberedFolders:
 
     def _write(self, rows: DataFrame, number: int, even_if_empty: Iterable[object] = ()) -> None:
         hidden = self._write_hidden(rows)
-        wanted = {f"{hidden}/{self.partition_by}={value}" for value in even_if_empty}
-        for name in wanted and wanted.difference(self._folder.matches(f"{hidden}/*=*")):
-            self._folder.make(name)
+        if wanted := {f"{hidden}/{self.partition_by}={value}" for value in even_if_empty}:
+            for name in wanted.difference(self._folder.matches(f"{hidden}/*=*")):
+                self._folder.make(name)
         self._folder.rename(hidden, self._name(number))
         self.schema = self.schema or rows.schema
 
@@ -246,7 +246,7 @@ class Editions(_NumberedFolders):
         placed = rows.withColumn(self.label, F.format_string("%010d", F.coalesce(*editions, F.lit(last))))
         layout = [self.label, self.partition_by]
         ordered = placed.hint("rebalance", self.partition_by).sortWithinPartitions(*layout, *self._sort_by)
-        write_parquet(ordered, self._folder.root, layout, mode="append")
+        write_parquet(ordered, self._folder.root, layout, mode="append", group_rows=self._group_rows)
 
     def _last_path(self) -> list[str]:
         last = self.last()

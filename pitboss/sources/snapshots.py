@@ -11,14 +11,18 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboss.sources.schemas import SCHEMAS
+from pitboss.sources.schemas import SCHEMAS, check_columns
 
 _snapshots: WeakSet[DataFrame] = WeakSet()
 
 
 @lru_cache(maxsize=64)
 def snapshot(spark: SparkSession, name: str, path: str, stamp: tuple) -> DataFrame:
-    """The named input table while its files have this ``Folder.stamp``. One task reads it, so it needs no shuffle."""
+    """The named input table while its files have this ``Folder.stamp``. One task reads it, so it needs no shuffle.
+
+    Raises ``SchemaError`` if a column is missing or mistyped.
+    """
+    check_columns(name, spark.read.parquet(path).schema, SCHEMAS[name])
     rows = spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].names).coalesce(1)
     _snapshots.add(rows)
     return rows

@@ -21,8 +21,8 @@ from pitboss.stores.retention import RETENTION, Horizon
 # A stream that loads every minute compacts the running day every four hours.
 FRAGMENTED_AT_LOADS = 240
 
-# Summaries are large rows, and a reader wants few of a day's.
-_SUMMARIES_PER_GROUP = 32
+# Sketches make large rows, and a rule wants few of a day's. So their row groups, which a filter can skip, are short.
+_CELLS_PER_GROUP, _SUMMARIES_PER_GROUP = 5_000, 32
 
 _COUNTS = f"""SELECT {", ".join(rollups.CELL_KEY)}, rollup_day,
     theta_sketch_estimate(theta_union_agg(bet_sketch, {rollups.SKETCH_LG_SIZE})) AS bets FROM {{rows}} GROUP BY ALL"""
@@ -42,7 +42,9 @@ class MinuteRollup:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.table = Editions(spark, path, "rollup_day", sort_by=["minute_start"], schema=ROLLUP_CELLS)
+        self.table = Editions(
+            spark, path, "rollup_day", sort_by=["minute_start"], schema=ROLLUP_CELLS, group_rows=_CELLS_PER_GROUP
+        )
         self.summaries = Editions(
             spark,
             f"{path}/summaries",

@@ -6,9 +6,9 @@ import itertools
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 from unittest import mock
 
-import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,8 @@ from pitboss.sources.files import Folder
 from pitboss.sources.inbox import Inbox
 from pitboss.streaming.job import StreamJob
 
+Result = TypeVar("Result")
+
 
 class Stopped(Exception):
     """Stands in for the death of the process."""
@@ -41,10 +43,18 @@ def stopping_before_commit(number: int) -> AbstractContextManager:
     return _stopping_when(lambda _: next(commits) >= number)
 
 
-def stopping_once_per_table() -> AbstractContextManager:
-    """Let the first write to each table fail, and all later ones take effect."""
+def repeated_through_stops(action: Callable[[], Result]) -> Result:
+    """Let the first write to each table fail, and repeat the action until it gets through. It must be stopped."""
     attempts = defaultdict(itertools.count)
-    return _stopping_when(lambda table: next(attempts[table]) == 0)
+    with _stopping_when(lambda table: next(attempts[table]) == 0):
+        for stops in itertools.count():
+            try:
+                result = action()
+            except (Stopped, StreamingQueryException) as failure:
+                assert isinstance(failure, Stopped) or "Stopped" in str(failure)
+            else:
+                assert stops > 0
+                return result
 
 
 def catch_up_with_stops(make_job: Callable[[], StreamJob], inbox: Inbox) -> StreamJob:
@@ -59,9 +69,7 @@ def catch_up_with_stops(make_job: Callable[[], StreamJob], inbox: Inbox) -> Stre
             raise Stopped("checkpoint")
 
     job = make_job()
-    with stopping_once_per_table(), mock.patch.object(job, "process", process):
-        while not processed:
-            with pytest.raises(StreamingQueryException, match="Stopped"):
-                job.catch_up(inbox)
-        job.catch_up(inbox)
+    with mock.patch.object(job, "process", process):
+        repeated_through_stops(lambda: job.catch_up(inbox))
+    assert len(processed) > 1
     return job
