@@ -59,7 +59,8 @@ def live_dimension(table: DataFrame, key: str) -> DataFrame:
 def current_bets(feed: DataFrame, span: Span = ALL_TIME, nearby: DataFrame | None = None) -> DataFrame:
     """The current row of every bet that, by that row, was placed in ``span``.
 
-    ``nearby`` may be a cheaper view of the feed that still holds all rows of the span, such as just its days.
+    ``nearby`` may be a cheaper view of the feed that still holds all rows of the span, such as just its days. Of
+    the feed itself, only ids, versions and times are then read.
     """
     if span == ALL_TIME:
         return latest_version(feed, BET_KEY)

@@ -61,11 +61,16 @@ class Inputs(Dataset):
             slots = self.slot_ggr()
         else:
             slots = StoredSlotTotals(self.spark, self._slot_ggr_dir).read(span)
-        nearby = self.feed("live", span=span)
-        versions = self._landed.around(nearby).where("feed = 'live'") if self._landed else self.raw_feed("live")
-        live = bets.real_money(current_bets(versions, span, nearby), self["casinos"], self["currencies"])
+        live = bets.real_money(self._current_live_bets(span), self["casinos"], self["currencies"])
         return rtp.combined_play(slots.where(span.contains("bucket_start")), live)
 
+    def _current_live_bets(self, span: Span) -> DataFrame:
+        inside = self.feed("live", span=span)
+        if span == ALL_TIME:
+            return current_bets(inside)
+        others = self._landed.around(inside).where("feed = 'live'") if self._landed else self.raw_feed("live")
+        return current_bets(others, span, inside)
+
     def daily(self, span: Span = ALL_TIME) -> DataFrame:
         """Bets per day and game: the whole ledger, or the days of a stored rollup that touch ``span``."""
         if self._daily_dir is None:
