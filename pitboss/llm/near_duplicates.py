@@ -38,6 +38,8 @@ _SIGNING_BYTES = MEGABYTE // 8
 _LEAST_LOAD = 100
 # Sums of weights depend a little on their order, which must not decide a pair right at the threshold.
 _ROUNDING = 1e-9
+# The filter of wanted ids lets one other id in sixteen pass, and more once it has reached 2**20 words of 64 bits.
+_IDS_PER_WORD, _MAX_FILTER_WORDS = 4, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -184,8 +186,9 @@ def _groups(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
 def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Edges ``a``-``b`` that connect all similar nodes of each group."""
     involved = members.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
-    wanted = nodes.join(involved, "node").select("node", F.struct("doc_id", "digest").alias("first_row"))
-    bodies = texts.select("text", F.struct("doc_id", "digest").alias("first_row")).join(wanted, "first_row")
+    wanted = stage(nodes.join(involved, "node").select("node", F.struct("doc_id", "digest").alias("first_row")))
+    likely = _sifted(texts, wanted.select("first_row.doc_id"))
+    bodies = likely.select("text", F.struct("doc_id", "digest").alias("first_row")).join(wanted, "first_row")
     bodies = stage(bodies.dropDuplicates(["first_row"]).select("node", "text"))
 
     compared = [_within_blocks(members, bodies, rule)]
@@ -199,6 +202,14 @@ def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: NearDup
     return reduce(DataFrame.union, (found.selectExpr("node AS a", "root AS b") for found in compared))
 
 
+def _sifted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts with a wanted ``doc_id`` and some others, by a Bloom filter of bounded size and without a shuffle."""
+    words = min(wanted.count() // _IDS_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word, bit = F.expr(f"pmod(xxhash64(doc_id), {words}) AS word"), F.expr("shiftleft(1L, hash(doc_id))")
+    bits = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return texts.select("*", word).join(F.broadcast(bits), "word").where(bit.bitwiseAND(F.col("bits")) != 0)
+
+
 def _within_blocks(members: DataFrame, bodies: DataFrame, rule: NearDuplicateRule) -> DataFrame:
     """Compare the members of each group with its hub, and with those of their own block."""
     residents = stage(_dealt(members, "block", "blocks", rule))
