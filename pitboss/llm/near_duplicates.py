@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from pitboss.llm.batches import MEGABYTE, arrow_schema, map_slices, text_or_empty
+from pitboss.llm.batches import MEGABYTE, arrow_schema, filled, map_batches, map_slices, text_or_empty
 from pitboss.llm.dart_minhash import WeightedSets, band_keys, shingle_sets
 from pitboss.operators.components import connected_components
 from pitboss.operators.skew import look_up, unused_name, with_group_totals
@@ -40,6 +40,7 @@ _LEAST_LOAD = 100
 _ROUNDING = 1e-9
 # The filter of wanted ids lets one other id in sixteen pass, and more once it has reached 2**20 words of 64 bits.
 _IDS_PER_WORD, _MAX_FILTER_WORDS = 4, 1 << 20
+_LINKS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,8 @@ def _classify(documents: DataFrame, rule: NearDuplicateRule, id_col: str, text_c
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = connected_components(_links(_groups(_shared_bands(nodes, rule), nodes), nodes, texts, rule))
+    links = stage(_links(_groups(_shared_bands(nodes, rule), nodes), nodes, texts, rule))
+    components = connected_components(_as_stars(links))
     placed = stage(
         nodes.join(components, "node", "left").select(
             "digest", "doc_id", "rows", F.coalesce("component", "node").alias("component")
@@ -202,6 +204,23 @@ def _links(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: NearDup
     return reduce(DataFrame.union, (found.selectExpr("node AS a", "root AS b") for found in compared))
 
 
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Links with the same components, in which each bounded part's chains have become stars. That saves passes."""
+
+    def stars(batches):
+        for some in filled(batches, len, _LINKS_AT_ONCE):
+            nodes, ends = np.unique(np.concatenate(pa.Table.from_batches(some).columns), return_inverse=True)
+            roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            yield {"a": nodes, "b": nodes[roots]}
+
+    return map_batches(links.coalesce(links.count() // _LINKS_AT_ONCE + 1), stars, "a long, b long")
+
+
 def _sifted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts with a wanted ``doc_id`` and some others, by a Bloom filter of bounded size and without a shuffle."""
     words = min(wanted.count() // _IDS_PER_WORD + 1, _MAX_FILTER_WORDS)
