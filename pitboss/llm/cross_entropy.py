@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitboss.llm.batches import MEGABYTE, bounded_slices, map_slices, text_or_empty
+from pitboss.llm.batches import MEGABYTE, as_rows, bounded_slices, map_batches, map_slices, text_or_empty
 from pitboss.llm.ragged import offsets_of
 from pitboss.llm.tokens import ENCODING_BYTES, ByteTokenizer, unpack_ids
 from pitboss.session import stage
@@ -41,6 +41,7 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and their difference, ``score``.
 
+    ``target`` is another corpus, or if it has no text column, the ids of those documents that make up the target.
     Losses are in bits per token, and a lower score is closer to the target. The end of a text is a token too, so
     null and empty texts have one token and a finite score. All of both corpora is counted, repeated rows each time.
     An empty target gives every token the same probability. Null ids are kept, and other columns are ignored.
@@ -54,14 +55,20 @@ def cross_entropy_difference(
     layout = f"doc_ids array<long>, lengths array<long>, tokens binary, {_COUNTS}"
     blocks = map_slices(rows, tokenizer, partial(_block, order=order), layout, max_bytes=block_bytes)
     blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    counted = map_slices(target.select(text), tokenizer, partial(_count, order=order), _COUNTS, max_bytes=block_bytes)
+    if text_col in target.columns:
+        count = partial(_count, order=order)
+        counted = map_slices(target.select(text), tokenizer, count, _COUNTS, max_bytes=block_bytes)
+    else:
+        counted = _count_chosen(blocks, target.select(F.col(id_col).cast("long").alias("doc_id")), order, symbols)
 
     losses = _losses(stage(_corpus_counts(counted, blocks)), order, symbols)
     fetched = blocks.select(F.col("block").alias("for_block"), F.explode("grams").alias("gram")).join(losses, "gram")
+    tasks = max(blocks.count(), 1)
     return (
         blocks.drop("grams", "counts")
+        .repartition(tasks, "block")
         .groupBy("block")
-        .cogroup(fetched.groupBy("for_block"))
+        .cogroup(fetched.repartition(tasks, "for_block").groupBy("for_block"))
         .applyInArrow(
             lambda block, losses: _score(block, losses, order, symbols),
             "doc_id long, n_tokens long, target_loss double, background_loss double",
@@ -114,6 +121,24 @@ def _block(tokenizer: ByteTokenizer, rows: pa.RecordBatch, order: int) -> dict:
     }
 
 
+def _count_chosen(blocks: DataFrame, ids: DataFrame, order: int, symbols: int) -> DataFrame:
+    """Per block, the counts of the documents with these ids, from its tokens. Only ids are joined to find them."""
+
+    def counted(batches):
+        for block in as_rows(batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+            is_chosen = np.isin(np.arange(len(block["lengths"])), block["places"])
+            tokens = _tokens(block["tokens"], symbols)[np.repeat(is_chosen, block["lengths"])]
+            yield _gram_counts(tokens, order, symbols)
+
+    members = blocks.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).join(ids, "doc_id", "left_semi")
+    chosen = stage(members.groupBy("block").agg(F.collect_list("place").alias("places")))
+    return map_batches(blocks.select("block", "lengths", "tokens").join(chosen, "block"), counted, _COUNTS)
+
+
+def _tokens(packed: bytes, symbols: int) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.min_scalar_type(symbols - 1))
+
+
 def _corpus_counts(target: DataFrame, background: DataFrame) -> DataFrame:
     """How often each ``gram`` occurs in the ``target`` and in the ``background`` corpus."""
     target, background = (blocks.select(F.inline(F.arrays_zip("grams", "counts"))) for blocks in (target, background))
@@ -152,7 +177,7 @@ def _probabilities(counts: DataFrame, order: int, symbols: int) -> DataFrame:
 
 def _score(block: pa.Table, losses: pa.Table, order: int, symbols: int) -> pa.Table:
     lengths = block["lengths"][0].values.to_numpy()
-    tokens = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), np.min_scalar_type(symbols - 1))
+    tokens = _tokens(block["tokens"][0].as_py(), symbols)
     found = pc.index_in(_grams(tokens, order, symbols), losses["gram"]).to_numpy()
     starts = offsets_of(lengths)[:-1]
     means = {

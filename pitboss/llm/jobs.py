@@ -101,9 +101,7 @@ def target_likeness(spark: SparkSession, data_dir: str, *, tokenizer_dir: str |
     documents = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out("quality"))
     tokenizer = ByteTokenizer.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    # The labels grow with the corpus, so they are joined the same way at every size and never broadcast.
-    target = documents.join(good.hint("merge"), "doc_id", "left_semi")
-    return cross_entropy_difference(documents, target, tokenizer)
+    return cross_entropy_difference(documents, good.select("doc_id"), tokenizer)
 
 
 def packing_layout(documents: DataFrame, *, tokenizer_dir: str | None = None, out_dir: str | None = None) -> DataFrame:

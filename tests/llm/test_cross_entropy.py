@@ -13,7 +13,7 @@ import pytest
 
 from pitboss.llm import jobs
 from pitboss.llm.cross_entropy import cross_entropy_difference
-from tests.llm.samples import documents, prose
+from tests.llm.samples import bag, documents, prose, table
 
 BOUNDARY = -1
 
@@ -54,6 +54,15 @@ def test_losses_of_odd_rows_match_plain_python(
     np.testing.assert_allclose(sorted(scored.fillna(0).collect()), sorted(expected), atol=1e-5)
 
 
+def test_a_target_given_by_ids_equals_one_given_by_their_texts(spark, tokenizer, odd_documents):
+    ids = table(spark, [(0,), (5,), (5,), (10,), (999,), (None,)], "doc_id long")
+    by_ids, by_texts = (
+        bag(cross_entropy_difference(odd_documents, target, tokenizer, block_bytes=2_000))
+        for target in (ids, odd_documents.where("doc_id IN (0, 5, 10)"))
+    )
+    assert by_ids == by_texts
+
+
 def test_an_empty_target_is_uniform_and_an_empty_corpus_gives_no_rows(spark, tokenizer):
     nothing, one = documents(spark, []), documents(spark, [(1, "some text")])
     loss = cross_entropy_difference(one, nothing, tokenizer).first().target_loss
