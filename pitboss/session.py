@@ -7,8 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -79,10 +80,25 @@ def stage(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimated size of its plan, which joins inflate without bound in a loop. A
     table has its true size, so Spark can tell whether to broadcast it. It is removed when the session ends.
     """
+    table, folder = _written(rows)
+    folder.remove_at_exit()
+    return table
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, but removed at the end of the block, so that a stream does not pile up tables."""
+    table, folder = _written(rows)
+    try:
+        yield table
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame) -> tuple[DataFrame, Folder]:
     path = scratch_dir(rows.sparkSession, "stage")
     write_parquet(rows, path)
-    Folder(rows.sparkSession, path).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), Folder(rows.sparkSession, path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -119,8 +119,12 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._at(staged), target):
             raise OSError(f"could not rename {self.path(staged)} to {name}")
 
+    def remove(self) -> None:
+        """Remove the whole folder, which the caller must have made itself."""
+        self._fs.delete(self._hadoop_path(self.root), True)
+
     def remove_at_exit(self) -> None:
-        """Remove the whole folder when the session's JVM ends."""
+        """Do the same when the session's JVM ends."""
         self._fs.deleteOnExit(self._hadoop_path(self.root))
 
 

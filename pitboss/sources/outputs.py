@@ -142,7 +142,7 @@ class Loads(_NumberedFolders):
             if not self._folder.exists(name):
                 self._folder.rename(written, name)
         self._complete().set(number)
-        Folder(self._spark, self._folder.path(hidden)).remove_at_exit()
+        Folder(self._spark, self._folder.path(hidden)).remove()
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some batches."""

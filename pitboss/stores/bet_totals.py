@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitboss.functions.clock import ALL_TIME, Span, hour_at
 from pitboss.operators.dimensions import Tables
 from pitboss.operators.totals import DailyCounts, SlotTotals, Totals
-from pitboss.session import run_together, stage
+from pitboss.session import run_together, staged
 from pitboss.sources.catalog import View
 from pitboss.sources.outputs import Editions
 from pitboss.stores.current_bets import BET_HOUR, CurrentBets
@@ -53,7 +53,8 @@ class BetTotals:
             self.build(feed, tables)
             return
         self.restate(tables)
-        self.changes.replace(self.entries.changes(self._totals.entries(feed)), number=self.table.following())
+        with self.entries.changes(self._totals.entries(feed)) as changes:
+            self.changes.replace(changes, number=self.table.following())
         self._finish()
 
     def restate(self, tables: Tables) -> None:
@@ -99,9 +100,9 @@ class BetTotals:
 
     def _move(self, movements: DataFrame, number: int) -> None:
         """Add movements to the totals. Only the partitions in which something moves are read and rewritten."""
-        movements = stage(self._horizon.unexpired(movements))
-        touched = touched_partitions(self.table, movements)
-        self.table.replace(self._totals.moved(self.table.read(touched), movements), touched, number)
+        with staged(self._horizon.unexpired(movements)) as kept:
+            touched = touched_partitions(self.table, kept)
+            self.table.replace(self._totals.moved(self.table.read(touched), kept), touched, number)
 
 
 class StoredDailyCounts(BetTotals):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.functions.clock import utc_hour
 from pitboss.operators.versions import BET_KEY, id_ranges, latest_version, meets_any, signed_changes
-from pitboss.session import run_together, stage
+from pitboss.session import staged
 from pitboss.sources.outputs import Editions
 from pitboss.stores.id_ranges import IdRanges
 from pitboss.stores.upserts import touched_partitions
@@ -29,18 +30,20 @@ class CurrentBets:
 
     def upsert(self, versions: DataFrame) -> None:
         """Store each bet's row, unless a version at least as high is there already."""
-        if self.table.has():
-            self.apply(stage(self.changes(versions)))
-        else:
+        if not self.table.has():
             self.build(versions)
+            return
+        with self.changes(versions) as found, staged(found) as changes:
+            self.apply(changes)
 
-    def changes(self, versions: DataFrame) -> DataFrame:
+    @contextmanager
+    def changes(self, versions: DataFrame) -> Iterator[DataFrame]:
         """The ``signed_changes`` that the versions would make. Only hours with ids like theirs are opened."""
-        arrivals = _highest(versions)
-        self.table.schema = arrivals.schema
-        arrivals, _ = run_together(versions.sparkSession, partial(stage, arrivals), self._cover_ids)
-        wanted = id_ranges(arrivals, BET_HOUR, "feed")
-        return signed_changes(self.table.read(self._ids.partitions(wanted)).where(meets_any(wanted)), arrivals)
+        with staged(_highest(versions)) as arrivals:
+            self.table.schema = arrivals.schema
+            self._cover_ids()
+            wanted = id_ranges(arrivals, BET_HOUR, "feed")
+            yield signed_changes(self.table.read(self._ids.partitions(wanted)).where(meets_any(wanted)), arrivals)
 
     def apply(self, changes: DataFrame, number: int | None = None) -> None:
         """Make stored ``changes``. Only hours that gain or lose a row are rewritten, and all of them in one step."""

@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import ALL_TIME, DAY, MINUTE, Span, floor_to
+from pitboss.functions.clock import ALL_TIME, DAY, MINUTE, Span, floor_to, instant, utc
 from pitboss.operators import rollups, summaries
 from pitboss.operators.dimensions import exclude_test_casinos, fingerprint_of_test_casinos
 from pitboss.session import materialize
@@ -71,10 +71,17 @@ class MinuteRollup:
         """The stored cells of a span. A key has one for each load that touched it since compaction."""
         return self.table.read_between(*span.days).where(span.contains("minute_start"))
 
-    def earliest_cells(self) -> DataFrame:
-        """The cells of the first day that has any, which is found from the names of the folders."""
+    def first_minute(self, since: datetime) -> Column:
+        """The first minute that has a cell, or ``since`` if that is later; null without any cell.
+
+        The names of the folders tell the first day, and that alone is read if it does not settle the matter.
+        """
         day = next(map(date.fromisoformat, self.table.filled()), None)
-        return self.table.read_between(day, day) if day else self.table.read(())
+        if day is None:
+            return F.lit(None).cast("timestamp")
+        if day < utc(since).date():
+            return instant(since)
+        return self.table.read_between(day, day).agg(F.greatest(F.min("minute_start"), instant(since))).scalar()
 
     def merged_cells(self) -> DataFrame:
         """One cell per key. Days with a single load have that already, and are not shuffled."""

@@ -132,7 +132,8 @@ def test_every_rule_of_a_bootstrapped_monitor_opens_only_the_days_that_it_needs(
         "event_day": {"0207"},
         "rollup_day": {"0205", "0206", "0207"},
     }
-    assert len(opened(site.rollup.earliest_cells())["rollup_day"]) == 1
+    long_history = plan_of(rules.silent_games(data, as_of, InactivityRule(history_days=60)))
+    assert re.search(r"PartitionFilters: \[[^]]*>= ([\d-]+)\), \(rollup_day#\d+ <= \1\)", long_history)
     assert opened(rules.rtp_spikes(data, as_of, SETTINGS.rtp)) == dict.fromkeys(("event_day", "bet_hour"), both_days)
 
 

@@ -6,7 +6,9 @@ import pytest
 
 from pitboss.functions.clock import DAY, HOUR
 from pitboss.plans import rollups, rollups_sql
+from pitboss.session import shared_dir
 from pitboss.sources.dataset import Dataset
+from pitboss.sources.files import Folder
 from pitboss.stores.bet_totals import BetTotals, StoredDailyCounts, StoredSlotTotals
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.stops import Stopped, stopping_before_commit
@@ -46,6 +48,13 @@ def test_an_arriving_bet_rewrites_only_its_hour_and_a_moved_one_only_two(spark,
     assert written(FIRST, LAST, HISTORY[7]) == {}
 
 
+def test_an_update_leaves_no_intermediate_table_behind(spark, reference, slots):
+    shared = Folder(spark, shared_dir(spark))
+    before = shared.matches("stage-*")
+    slots.apply(feed_of(spark, slot=[updated(FIRST, status="CANCELLED")]), reference)
+    assert shared.matches("stage-*") == before
+
+
 def test_an_update_opens_no_hour_whose_ids_lie_elsewhere(spark, tmp_path, reference, slots):
     slots.apply(feed_of(spark, slot=[bet(at("05:00"))]), reference)
     for file in tmp_path.glob("**/bet_hour=202402090[01]/*.parquet"):
