@@ -107,11 +107,12 @@ def test_nothing_that_comes_late_revives_an_expired_quarter_hour(spark, referenc
 
 
 def test_a_stopped_update_is_finished_by_the_next_one_whatever_that_brings(spark, reference, slots):
-    for stop in (2, 3):
+    """The first two writes are the ranges of ids and the changes; the entries and the totals follow."""
+    for stop in (3, 4):
         with stopping_before_commit(stop), pytest.raises(Stopped):
             slots.apply(feed_of(spark, slot=[updated(HISTORY[stop], converted_win=stop)]), reference)
         slots.apply(feed_of(spark, slot=[bet(at("09:00"), converted_win=100), HISTORY[stop]]), reference)
-    assert rows_of(slots.read().groupBy().sum("win_eur", "actions")) == [(205, 32)]
+    assert rows_of(slots.read().groupBy().sum("win_eur", "actions")) == [(207, 32)]
     assert slots.entries.table.read().count() == 32
 
 
