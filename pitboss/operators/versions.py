@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
-from itertools import batched
+from itertools import batched, starmap
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -109,19 +109,19 @@ def current_bets_with_versions(feed: DataFrame) -> DataFrame:
 
 
 def id_ranges(bets: DataFrame, *periods: Column | str) -> list[IdRange]:
-    """A few ranges that hold the ids of all these bets, for looking them up in a large table.
+    """Ranges, in order, that hold the ids of all these bets, for looking them up in a large table.
 
     A small job fetches the lowest and highest id of each period. Where ids rise with time, the ranges leave out the
     periods that the bets do not touch; any other ids just leave out less.
     """
-    found = sorted(row[-2:] for row in bets.groupBy(*periods).agg(F.min("mongo_id"), F.max("mongo_id")).collect())
-    joined = batched(found, math.ceil(len(found) / MAX_ID_RANGES) or 1)
-    return [(neighbours[0][0], max(highest for _, highest in neighbours)) for neighbours in joined]
+    return sorted(row[-2:] for row in bets.groupBy(*periods).agg(F.min("mongo_id"), F.max("mongo_id")).collect())
 
 
-def meets_any(ranges: Sequence[IdRange], lowest: str = "mongo_id", highest: str = "mongo_id") -> Column:
-    """A filter, which a Parquet scan can use, for the rows whose id or range of ids meets one of the ranges."""
-    return reduce(or_, ((F.col(highest) >= low) & (F.col(lowest) <= high) for low, high in ranges), F.lit(False))
+def may_lie_in(ranges: Sequence[IdRange]) -> Column:
+    """A filter, which a Parquet scan can use, that keeps at least the rows whose id is in one of the ``id_ranges``."""
+    joined = batched(ranges, math.ceil(len(ranges) / MAX_ID_RANGES) or 1)
+    bounds = ((neighbours[0][0], max(highest for _, highest in neighbours)) for neighbours in joined)
+    return reduce(or_, starmap(F.col("mongo_id").between, bounds), F.lit(False))
 
 
 def signed_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

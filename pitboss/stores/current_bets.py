@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitboss.functions.clock import utc_hour
-from pitboss.operators.versions import BET_KEY, id_ranges, latest_version, meets_any, signed_changes
-from pitboss.session import staged
+from pitboss.operators.versions import BET_KEY, id_ranges, latest_version, may_lie_in, signed_changes
+from pitboss.session import run_together, staged
 from pitboss.sources.outputs import Editions
 from pitboss.stores.id_ranges import IdRanges
 from pitboss.stores.upserts import touched_partitions
@@ -23,6 +24,7 @@ class CurrentBets:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Editions(spark, path, BET_HOUR, sort_by=["mongo_id"])
         self._ids = IdRanges(spark, path, BET_HOUR)
+        self._spark = spark
 
     def build(self, versions: DataFrame, number: int | None = None) -> None:
         """Make the highest version of each bet the whole table."""
@@ -39,11 +41,12 @@ class CurrentBets:
     @contextmanager
     def changes(self, versions: DataFrame) -> Iterator[DataFrame]:
         """The ``signed_changes`` that the versions would make. Only hours with ids like theirs are opened."""
-        with staged(_highest(versions)) as arrivals:
-            self.table.schema = arrivals.schema
-            self._cover_ids()
+        highest = _highest(versions)
+        self.table.schema = highest.schema
+        with ExitStack() as tables:
+            arrivals, _ = run_together(self._spark, partial(tables.enter_context, staged(highest)), self._cover_ids)
             wanted = id_ranges(arrivals, BET_HOUR, "feed")
-            yield signed_changes(self.table.read(self._ids.partitions(wanted)).where(meets_any(wanted)), arrivals)
+            yield signed_changes(self.table.read(self._ids.partitions(wanted)).where(may_lie_in(wanted)), arrivals)
 
     def apply(self, changes: DataFrame, number: int | None = None) -> None:
         """Make stored ``changes``. Only hours that gain or lose a row are rewritten, and all of them in one step."""

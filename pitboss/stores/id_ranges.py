@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.operators.versions import IdRange, meets_any
+from pitboss.operators.versions import IdRange
 from pitboss.sources.outputs import Editions
 
 
@@ -32,6 +33,8 @@ class IdRanges:
         self.table.replace(widest.coalesce(1), number=number)
 
     def partitions(self, wanted: Sequence[IdRange]) -> list:
-        """The partitions whose ids reach into any of the wanted ranges."""
-        found = self.table.read().where(meets_any(wanted, "lowest", "highest")).select(self._keys[0])
+        """The partitions whose ids reach into any of the wanted ranges, and none that merely lie between two."""
+        ranges = F.from_json(F.lit(json.dumps(wanted)), "array<array<string>>")
+        meets_one = F.exists(ranges, lambda ends: (F.col("highest") >= ends[0]) & (F.col("lowest") <= ends[1]))
+        found = self.table.read().where(meets_one).select(self._keys[0])
         return sorted({value for value, in found.collect()})

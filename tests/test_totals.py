@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitboss.functions.clock import DAY, HOUR
+from pitboss.operators.versions import MAX_ID_RANGES
 from pitboss.plans import rollups, rollups_sql
 from pitboss.session import shared_dir
 from pitboss.sources.dataset import Dataset
@@ -63,6 +64,18 @@ def test_an_update_opens_no_hour_whose_ids_lie_elsewhere(spark, tmp_path, refere
     assert rows_of(slots.table.read([2024020821, 2024020902]).groupBy().sum("win_eur", "actions")) == [(4, 10)]
 
 
+def test_late_versions_in_many_hours_open_none_of_the_hours_between_them(spark, tmp_path, reference):
+    history = [bet(at("00:20", day=1) + hour * HOUR) for hour in range(2 * MAX_ID_RANGES + 4)]
+    totals = StoredSlotTotals(spark, str(tmp_path))
+    totals.build(feed_of(spark, slot=history), reference)
+    totals.apply(feed_of(spark, slot=history[:1]), reference)
+    for file in tmp_path.glob("entries/*/bet_hour=*[13579]/*.parquet"):
+        file.write_text("Made up for the test: opening this file would fail.")
+    late = [updated(row, converted_win=1) for row in history[::2]]
+    totals.apply(feed_of(spark, slot=late), reference)
+    assert rows_of(totals.read().groupBy().sum("win_eur", "actions")) == [(len(late), len(history))]
+
+
 def test_daily_counts_move_by_the_changes_and_do_not_count_the_day_anew(spark, tmp_path, reference):
     daily = StoredDailyCounts(spark, str(tmp_path))
     daily.build(feed_of(spark, live=HISTORY), reference)

@@ -50,7 +50,7 @@ def test_versions_are_counted_whatever_their_numbers(spark):
 def test_id_ranges_hold_every_wanted_bet_and_leave_out_the_ids_between_days(spark, days):
     stored = spark.range(6_000).selectExpr("format_string('%04d', id) AS mongo_id", "id div 100 AS day")
     wanted = stored.where(f"day < {days} AND right(mongo_id, 2) IN ('10', '19')")
-    found = stored.where(versions.meets_any(versions.id_ranges(wanted, "day")))
+    found = stored.where(versions.may_lie_in(versions.id_ranges(wanted, "day")))
     assert wanted.exceptAll(found).isEmpty()
     assert found.count() == (10 * days if days <= versions.MAX_ID_RANGES else 210 * versions.MAX_ID_RANGES)
 
