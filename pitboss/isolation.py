@@ -1,9 +1,10 @@
-"""Evaluating rules so that each fails by itself."""
+"""Containing failures: each rule fails by itself, and upkeep that can wait stops none of them."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,3 +32,12 @@ def attempt(rules: Sequence[AlertRule], evaluate: Callable[[Sequence[AlertRule]]
             return [outcome for rule in rules for outcome in attempt([rule], evaluate)]
         _log.exception("%s failed", rules[0].log_name)
         return [Outcome(rules, None, f"{type(failure).__name__}: {failure}")]
+
+
+@contextmanager
+def postponable(work: str) -> Iterator[None]:
+    """Log a failure of the block and go on. It is for work that every later run tries again."""
+    try:
+        yield
+    except Exception:
+        _log.exception("%s failed and is left to the next run", work)

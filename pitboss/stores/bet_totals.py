@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import ALL_TIME, Span, hour_at
+from pitboss.isolation import postponable
 from pitboss.operators.dimensions import Tables
 from pitboss.operators.totals import DailyCounts, SlotTotals, Totals
 from pitboss.session import run_together, staged
@@ -44,24 +46,31 @@ class BetTotals:
         self.entries.build(self._totals.entries(feed), number)
         self._finish()
 
-    def apply(self, feed: DataFrame, tables: Tables) -> None:
+    def apply(self, feed: DataFrame, tables: Tables, *, lenient: bool = False) -> None:
         """Take in row versions in any order. A higher one takes back what its bet added; others change nothing.
 
-        The totals are restated first if the reference ``tables`` have reclassified anything.
+        The totals are restated first if the reference ``tables`` have reclassified anything; see ``restate``.
         """
         if not self.entries.table.has():
             self.build(feed, tables)
             return
-        self.restate(tables)
+        self.restate(tables, lenient=lenient)
         with self.entries.changes(self._totals.entries(feed)) as changes:
             self.changes.replace(changes, number=self.table.following())
         self._finish()
 
-    def restate(self, tables: Tables) -> None:
-        """Move the play of casinos and currencies whose class has changed. The feeds are not needed for that."""
+    def restate(self, tables: Tables, *, lenient: bool = False) -> None:
+        """Move the play of casinos and currencies whose class has changed. The feeds are not needed for that.
+
+        If ``lenient``, the stored classes stay in force while the tables cannot be read. The first call after their
+        repair then moves whatever was counted under a class that had changed meanwhile.
+        """
         self._finish()
-        classes = self._classified(tables)
-        if not classes.where("was != now").isEmpty():
+        has_changed = False
+        with postponable(f"reading the classes of {self.table.path}") if lenient else nullcontext():
+            classes = self._classified(tables)
+            has_changed = not classes.where("was != now").isEmpty()
+        if has_changed:
             self.classes.replace(classes, number=self.table.following())
             self._finish()
 
