@@ -17,12 +17,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.llm.batches import MEGABYTE, as_rows, filled, map_batches, map_slices, text_or_empty
+from pitboss.llm.ordering import numbered_in_order
 from pitboss.llm.ragged import flat_bytes, offsets_of
 from pitboss.llm.tokens import ByteTokenizer, pack_ids, unpack_ids
+from pitboss.session import stage
 
 _ESCAPE = "\\"
 _CHARS_AT_ONCE = 4 * MEGABYTE
@@ -36,6 +38,9 @@ _ROLE_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "
 _PLACE = ("conv_id", "section", "part", "is_whole")
 _PLACE_SCHEMA = "conv_id long, section long, part long, is_whole boolean"
 
+# The columns that tell which turns are formatted together.
+_LOT = ("conv_id", "section", "lot")
+
 Turn = tuple[str, str]
 
 
@@ -93,13 +98,14 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, *, turns_per_section: int = 4096, max_part_chars: int = MEGABYTE
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. The texts are shuffled once.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. The texts are usually shuffled once.
 
     A result row has ``conv_id``, ``section``, ``part``, ``n_turns``, the ``formatted`` text, its packed ``ids``, and
     ``loss_mask`` with a byte of 0 or 1 per id. A conversation is usually one row. So that none can overwhelm a task,
     each range of ``turns_per_section`` turn numbers is a section of its own, and a section goes on in a new part,
-    after a whole turn, once it exceeds ``max_part_chars``. Nothing is left out, and ``is_whole`` tells whether a row
-    is the only one of its conversation.
+    after a whole turn, once it exceeds ``max_part_chars``. Where null or repeated numbers put more turns than that into
+    a section, each such lot begins a part too, in a task of its own. Parts ascend, but may skip numbers. Nothing is
+    left out, and ``is_whole`` tells whether a row is the only one of its conversation.
 
     A null text or role is empty. Turns go by number with nulls last, then by role and text; repeated rows are
     repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and no rows give none.
@@ -119,30 +125,53 @@ def format_conversations(
         text_or_empty("text").alias("text"),
         "turn",
     )
-    # Each section of a split conversation is led by a notice, which saves joining the texts to anything.
-    notices = (
-        turns.select("conv_id", "section")
-        .distinct()
-        .withColumn("is_split", F.count("*").over(Window.partitionBy("conv_id")) > 1)
-        .where("is_split")
+    split = stage(
+        turns.groupBy("conv_id", "section")
+        .agg(F.count("*").alias("n_turns"))
+        .withColumn("sections", F.count("*").over(Window.partitionBy("conv_id")))
+        .where(f"sections > 1 OR n_turns > {turns_per_section}")
     )
+    # Each lot of a split conversation is led by a notice, which saves joining the texts to anything.
+    lots = f"explode(sequence(0, n_turns - 1, {turns_per_section})) AS lot"
+    notices = split.selectExpr("conv_id", "section", lots, "true AS is_split")
     ordered = (
-        turns.unionByName(notices, allowMissingColumns=True)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.desc("is_split"), F.asc_nulls_last("turn"), "role", "text")
+        _in_lots(turns, split.where(F.col("n_turns") > turns_per_section), turns_per_section)
+        .unionByName(notices, allowMissingColumns=True)
+        .repartition(*_LOT)
+        .sortWithinPartitions(*_LOT, F.desc("is_split"), *_turn_order())
         .drop("turn")
     )
     schema = f"{_PLACE_SCHEMA}, n_turns long, formatted string, ids binary, loss_mask binary"
     return map_batches(ordered, formatted, schema)
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _in_lots(turns: DataFrame, crowded: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``lot``: how many of its section's turns come before the at most ``size`` that go with it.
+
+    Only ``crowded`` sections, which null or repeated numbers have filled beyond that size, are sorted to find out.
+    """
+    in_first_lot = turns.withColumn("lot", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return in_first_lot
+    place = F.struct("conv_id", "section").alias("place")
+    places = stage(crowded.select(place))
+    packed = turns.select("*", place).join(places, "place", "left_semi")
+    numbered = numbered_in_order(packed, "place", _turn_order(), turns.columns, "number")
+    others = in_first_lot.select("*", place).join(places, "place", "left_anti").drop("place")
+    return others.unionByName(numbered.selectExpr(*turns.columns, f"(number - 1) div {size} * {size} AS lot"))
+
+
 def _parts(rows: Iterable[dict], max_chars: int) -> Iterator[tuple[tuple, list[Turn]]]:
-    """The place and the turns of each part, from rows in order."""
-    for key, section in groupby(rows, itemgetter("conv_id", "section")):
-        first = next(section)
-        turns = map(itemgetter("role", "text"), section if first["is_split"] else chain([first], section))
+    """The place and the turns of each part, from rows in order. No lot has more parts than turns, so parts ascend."""
+    for (*key, lot), own in groupby(rows, itemgetter(*_LOT)):
+        first = next(own)
+        turns = map(itemgetter("role", "text"), own if first["is_split"] else chain([first], own))
         for number, (part, following) in enumerate(pairwise(chain(filled(turns, _size, max_chars), [None]))):
-            yield (*key, number, not (first["is_split"] or number or following)), part
+            yield (*key, lot + number, not (first["is_split"] or number or following)), part
 
 
 def _size(turn: Turn) -> int:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitboss.llm.batches import map_batches, text_or_empty
 from pitboss.llm.double_array import DoubleArrayTrie
+from pitboss.llm.ordering import numbered_in_order
 from pitboss.llm.ragged import binary_array, expand, offsets_of
 from pitboss.session import stage
 
@@ -58,30 +59,13 @@ def fingerprint_turns(turns: DataFrame) -> DataFrame:
     )
     tied = stage(rows.groupBy("place").count().where(F.col("count") > 1))
     content = F.concat_ws(":", F.length("role"), "role", "text")
-    marks = stage(
-        rows.join(tied, "place", "left").select(
-            "place",
-            F.when(F.col("count").isNotNull(), F.struct("role", "text")).alias("tie"),
-            F.monotonically_increasing_id().alias("copy"),
-            F.substring(F.unhex(F.sha2(content, 256)), 1, _KEY_BYTES).alias("digest"),
-            F.length("text").alias("tokens"),
-        )
+    marks = rows.join(tied, "place", "left").select(
+        "place.*",
+        F.when(F.col("count").isNotNull(), F.struct("role", "text")).alias("tie"),
+        F.substring(F.unhex(F.sha2(content, 256)), 1, _KEY_BYTES).alias("digest"),
+        F.length("text").alias("tokens"),
     )
-    return _with_depth(marks, "place", "tie", "copy")
-
-
-def _with_depth(marks: DataFrame, *order: str) -> DataFrame:
-    """Number each conversation's turns. Range partitions spread a long one over as many tasks as it needs."""
-    in_order = stage(
-        marks.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("place.conv_id", "digest", "tokens")
-        .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
-    turns_so_far = F.sum(F.count("*")).over(Window.partitionBy("conv_id").orderBy("part"))
-    shifts = in_order.groupBy("conv_id", "part").agg((turns_so_far - F.max("serial")).alias("shift"))
-    placed = in_order.join(shifts, ["conv_id", "part"])
-    return placed.selectExpr("conv_id", "serial + shift AS depth", "digest", "tokens")
+    return numbered_in_order(marks, "conv_id", ["turn", "tie"], ["digest", "tokens"], "depth")
 
 
 def prefix_trie(

@@ -82,6 +82,19 @@ def test_a_huge_conversation_is_split_between_turns_and_loses_nothing(spark, tem
     assert [turn.text for part in parts for turn in part.turns] == [turn[3] for turn in turns]
 
 
+@pytest.mark.parametrize(("conv_id", "number"), [(1, None), (1, 7), (None, None)])
+def test_turns_with_null_or_equal_numbers_are_spread_over_tasks_and_stay_in_order(spark, template, conv_id, number):
+    crowd = [(conv_id, number, "assistant", f"reply {min(place, 250):03d}") for place in range(401)]
+    turns = [*crowd, *((2, place, "user", "fills just one lot") for place in range(20))]
+    shuffled = table(spark, random.Random(2).sample(turns, len(turns)), TURNS)
+    formatted = format_conversations(shuffled, template, turns_per_section=20)
+    parts = read_conversations(formatted, template).orderBy("section", "part").collect()
+    own = [part for part in parts if part.conv_id == conv_id]
+    assert [(part.part, len(part.turns)) for part in own] == [*((lot, 20) for lot in range(0, 400, 20)), (400, 1)]
+    assert [turn.text for part in own for turn in part.turns] == [turn[3] for turn in crowd]
+    assert [part.conv_id for part in parts if part.is_whole] == [2]
+
+
 def test_only_a_conversation_of_one_row_is_whole(spark, template):
     numbers = {1: (0, 1), 2: (0, 10), 3: (20, 21), 4: range(10), 5: (None,), 6: (0, 1, 2, 3), None: (0, None)}
     turns = [(conv_id, turn, "user", "x" * 2000) for conv_id, own in numbers.items() for turn in own]
