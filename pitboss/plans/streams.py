@@ -193,6 +193,7 @@ def alert_states_stream(
 
     Returns one row per series that ever breached. Its events are stored as they happen, in ``events``. Samples that
     come before their tick wait for it. If they can also come after it, ticks wait until the log is ``slack`` further.
+    Rows that come later still change no alert. They are kept in ``too_late``, with their rule's ``last_seen`` tick.
     """
     data = Dataset(spark, data_dir)
     job = AlertStatesJob(data["alert_rules"], out_dir or scratch_dir(spark, "alerts"), slack)

@@ -66,6 +66,11 @@ class AlertTracker:
         """The ticks and samples that are newer than the last tick which their rule has had."""
         return _unseen(_with_last_seen(log, self.last_ticks.read()))
 
+    def already_past(self, log: DataFrame) -> DataFrame:
+        """The other ticks and samples, each with the time of that tick as ``last_seen``."""
+        seen = self.last_ticks.read() if self.last_ticks.has() else None
+        return _with_last_seen(log, seen).where("eval_ts <= last_seen").select(*log.columns, "last_seen")
+
     def states(self) -> DataFrame:
         """The present state of every series that has ever breached."""
         return alert_runs.latest_states(self._open_runs().unionByName(self.ended_runs.read()), self.last_ticks.read())

@@ -1,4 +1,4 @@
-"""The rows of an evaluation log that have arrived before their turn."""
+"""The rows of an evaluation log that have arrived before their turn, or after it."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitboss.operators.evaluations import split_log
-from pitboss.sources.outputs import Editions
+from pitboss.sources.outputs import Batches, Editions
 from pitboss.stores.alert_tracker import AlertTracker
 
 
@@ -16,17 +16,23 @@ class WaitingRoom:
     """Stands between a log whose ticks and samples arrive apart and a tracker, which needs them together.
 
     A sample waits until its rule has had a tick at that time or later. A tick cannot tell whether samples are still to
-    come, so it waits until the log holds one, of any rule, that is newer by the ``slack``.
+    come, so it waits until the log holds one, of any rule, that is newer by the ``slack``. What arrives after its rule
+    has moved past it changes no alert, and is set aside in ``too_late``.
     """
 
     def __init__(self, spark: SparkSession, path: str, tracker: AlertTracker, slack: timedelta) -> None:
-        self.waiting = Editions(spark, path)
+        self.waiting = Editions(spark, f"{path}/waiting")
+        self.too_late = Batches(spark, f"{path}/too_late")
         self._tracker, self._slack = tracker, slack
 
     def admit(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Advance the tracker by all that is due, and only then store the rest, so that a stop loses neither."""
+        """Advance the tracker by all that is due, and only then store the rest, so that a stop loses neither.
+
+        Late rows are stored first: once the tracker has advanced, the batch's own ticks would look late too.
+        """
         if self.waiting.has(batch_id):
             return
+        self.too_late.append(self._tracker.already_past(arrivals), batch_id)
         log = arrivals.unionByName(self.waiting.read()) if self.waiting.has() else arrivals
         ticks, samples = split_log(log)
         if self._slack:

@@ -27,7 +27,7 @@ class AlertStatesJob(StreamJob):
     def __init__(self, rules: DataFrame, path: str, slack: timedelta = timedelta(0)) -> None:
         super().__init__(path)
         self.tracker = AlertTracker(rules.sparkSession, path, rules, notify=self.notify)
-        self.waiting_room = WaitingRoom(rules.sparkSession, f"{path}/waiting", self.tracker, slack)
+        self.waiting_room = WaitingRoom(rules.sparkSession, path, self.tracker, slack)
 
     def source(self, files: FileStreams) -> DataFrame:
         return files.stream(*self.tables)
