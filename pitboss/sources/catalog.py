@@ -55,7 +55,8 @@ class View:
         )
         rows = f"(SELECT {', '.join(table.schema.names)} FROM {folders} WHERE {is_current or 'false'})"
         self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._query.format(rows=rows)}")
-        if deleted := known.difference(Folder(self._spark, table.path).matches(f"{table.label}=*/*=*")):
+        editions = set(Folder(self._spark, table.path).matches(f"{table.label}=*"))
+        if deleted := {folder for folder in known if folder.partition("/")[0] not in editions}:
             self._spark.sql(f"ALTER TABLE {folders} DROP IF EXISTS {', '.join(_partitions(deleted))}")
         self._spark.catalog.refreshTable(folders)
 

@@ -8,13 +8,14 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitboss.sources.files import ROWS_PER_GROUP, Folder, Mark, write_parquet
+from pitboss.sources.listing import EDITION, Choice, listing_of, numbered, value_of
 
 # Spark's name for the partition of nulls. A write without rows leaves a file there, which preserves the columns.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -50,7 +51,7 @@ class _NumberedFolders:
     def last(self) -> int | None:
         """The highest number so far."""
         name = self._folder.last_name(f"{self.label}=*")
-        return name and int(_value(name))
+        return name and int(value_of(name))
 
     def following(self) -> int:
         """The lowest number that is still to come."""
@@ -63,7 +64,7 @@ class _NumberedFolders:
         return last is not None and last >= number
 
     def _name(self, number: int) -> str:
-        return f"{self.label}={number:010d}"
+        return numbered(self.label, number)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self._rebalance and self._partitions:
@@ -97,7 +98,7 @@ class _NumberedFolders:
         return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def _read_between(self, paths: Sequence[str], first: object | None, last: object | None) -> DataFrame:
-        rows = self._read([path for path in paths if _is_between(_value(path), first, last)] or paths)
+        rows = self._read([path for path in paths if _is_between(value_of(path), first, last)] or paths)
         value = F.col(self.partition_by)
         rows = rows if first is None else rows.where(value >= first)
         return rows if last is None else rows.where(value <= last)
@@ -162,7 +163,7 @@ class Loads(_NumberedFolders):
 class Editions(_NumberedFolders):
     """A table whose rows change. A new edition holds the whole of each partition that it changes."""
 
-    label = "edition"
+    label = EDITION
 
     @classmethod
     def found_at(cls, spark: SparkSession, path: str) -> Editions:
@@ -170,17 +171,17 @@ class Editions(_NumberedFolders):
         partition = Folder(spark, path).last_name(f"{cls.label}=*/*=*")
         return cls(spark, path, partition and partition.partition("=")[0])
 
-    def newest(self) -> dict[str, int]:
-        """For each partition value, as text, the last edition that holds it."""
-        return {_value(name): int(_value(name.partition("/")[0])) for name in self._names() if _NO_VALUE not in name}
+    def newest(self, since: int = 0) -> dict[str, int]:
+        """For each partition value, as text, the last edition that holds it, unless that is older than ``since``."""
+        return self._newest(lambda value, edition: value != _NO_VALUE and edition >= since)
 
     def paths(self, values: Iterable[object] | None = None) -> list[str]:
         """The folders that hold exactly the current rows, or those of some partitions."""
         if not self._partitions:
             return self._last_path()
-        current = self._current()
-        wanted = current if values is None else map(str, values)
-        return [self._folder.path(current[value]) for value in wanted if value in current]
+        wanted = None if values is None else dict.fromkeys(map(str, values))
+        current = self._current(lambda value: wanted is None or value in wanted)
+        return [self._folder.path(current[value]) for value in wanted or current if value in current]
 
     def superseded(self) -> list[str]:
         """The folders that hold no current rows. They can be deleted, in any order, while nothing uses the table.
@@ -189,9 +190,9 @@ class Editions(_NumberedFolders):
         """
         names, editions = self._names(), self._folder.matches(f"{self.label}=*")
         if self._partitions:
-            current = set(self._current().values())
-            older = {_value(name) for name in names if name not in current}
-            needed = {name for name in current if _value(name) in older or self._has_files(name)}
+            current = set({value_of(name): name for name in names}.values())
+            older = {value_of(name) for name in names if name not in current}
+            needed = {name for name in current if value_of(name) in older or self._has_files(name)}
             unused = (set(names) - needed) | set(editions[:-1]).difference(name.partition("/")[0] for name in names)
         else:
             unused = editions[:-1]
@@ -199,9 +200,8 @@ class Editions(_NumberedFolders):
 
     def filled(self, first: object | None = None, last: object | None = None) -> Iterator[str]:
         """The partition values in a range that have rows, as text and in order."""
-        current = self._current()
-        wanted = (value for value in current if value != _NO_VALUE and _is_between(value, first, last))
-        return (value for value in sorted(wanted, key=_in_order) if self._has_files(current[value]))
+        current = self._current(lambda value: value != _NO_VALUE and _is_between(value, first, last))
+        return (value for value in sorted(current, key=_in_order) if self._has_files(current[value]))
 
     def read(self, values: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
@@ -213,7 +213,8 @@ class Editions(_NumberedFolders):
 
     def read_between(self, first: object | None, last: object | None) -> DataFrame:
         """The current rows of the partitions from ``first`` through ``last``. The files of others are not listed."""
-        return self._read_between(self.paths(), first, last)
+        names = self._current(lambda value: _is_between(value, first, last)).values()
+        return self._read_between([self._folder.path(name) for name in names] or self.paths(), first, last)
 
     def read_last(self) -> DataFrame:
         """The rows of the last edition alone."""
@@ -252,8 +253,12 @@ class Editions(_NumberedFolders):
         last = self.last()
         return [] if last is None else [self._folder.path(self._name(last))]
 
-    def _current(self) -> dict[str, str]:
-        return {_value(name): name for name in self._names()}
+    def _newest(self, is_wanted: Choice) -> dict[str, int]:
+        return listing_of(self.path, self.partition_by).newest(self._folder, is_wanted)
+
+    def _current(self, is_wanted: Callable[[str], bool]) -> dict[str, str]:
+        newest = self._newest(lambda value, _: is_wanted(value))
+        return {value: f"{self._name(edition)}/{self.partition_by}={value}" for value, edition in newest.items()}
 
     def _has_files(self, name: str) -> bool:
         return self._folder.last_name(f"{name}/*.parquet") is not None
@@ -262,10 +267,6 @@ class Editions(_NumberedFolders):
         return self._folder.matches("/".join(f"{column}=*" for column in (self.label, *self._partitions)))
 
 
-def _value(name: str) -> str:
-    return name.rpartition("=")[2]
-
-
 def _in_order(value: object) -> tuple[int, str]:
     """Orders dates, and numbers that are not negative, by their text."""
     return len(str(value)), str(value)

@@ -63,8 +63,7 @@ class CurrentBets:
     def _cover_ids(self) -> None:
         first = self._ids.table.following()
         if self.table.has(first):
-            rewritten = (hour for hour, edition in self.table.newest().items() if edition >= first)
-            self._ids.widen(self.table.read(rewritten), self.table.last())
+            self._ids.widen(self.table.read(self.table.newest(since=first)), self.table.last())
 
 
 def _highest(versions: DataFrame) -> DataFrame:
