@@ -7,13 +7,14 @@ currency play money. Those *classes* are a table of their own, so a reclassifica
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitboss.functions.clock import QUARTER_HOUR, truncate, utc_day
+from pitboss.functions.clock import QUARTER_HOUR, Span, truncate, utc_day
 from pitboss.functions.ratios import MONEY_TOTAL, money_sum
 from pitboss.operators.bets import IS_BET, IS_PAID_FOR, IS_SETTLED
 from pitboss.operators.dimensions import Tables, listed_keys
@@ -126,6 +127,16 @@ class DailyCounts(Totals):
         return entries.withColumn("bet_day", utc_day("created_at"))
 
 
+def stripped(entries: DataFrame, before: datetime) -> DataFrame:
+    """The entries, those of bets placed ``before`` an instant cut down to their id, version and time.
+
+    Such an entry names no player and counts for nothing, but still keeps its bet's older versions from counting.
+    """
+    is_whole = Span(before).contains("created_at")
+    details = {name: F.when(is_whole, F.col(name)) for name in entries.columns if name not in _VERSION}
+    return entries.withColumns(details | {"counts": is_whole & F.col("counts")})
+
+
 def play_by_day(slot_totals: DataFrame, daily_counts: DataFrame) -> DataFrame:
     """Both totals as rows of ``bet_day``, ``game_id``, ``bet_eur``, ``win_eur``, ``bets`` and ``test_bets``."""
     slots = slot_totals.select(utc_day("bucket_start").alias("bet_day"), "game_id", "bet_eur", "win_eur")

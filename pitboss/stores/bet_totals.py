@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitboss.functions.clock import ALL_TIME, Span, hour_at
+from pitboss.functions.clock import ALL_TIME, HOUR, Span, floor_to, hour_at
 from pitboss.isolation import postponable
 from pitboss.operators.dimensions import Tables
-from pitboss.operators.totals import DailyCounts, SlotTotals, Totals
+from pitboss.operators.totals import DailyCounts, SlotTotals, Totals, stripped
 from pitboss.session import run_together, staged
 from pitboss.sources.catalog import View
+from pitboss.sources.files import Mark
 from pitboss.sources.outputs import Editions
 from pitboss.stores.current_bets import BET_HOUR, CurrentBets
 from pitboss.stores.retention import RETENTION, Horizon
@@ -43,7 +44,7 @@ class BetTotals:
         self._finish()
         number = max(self.table.following(), self.classes.following())
         self.classes.replace(self._classified(tables), number=number)
-        self.entries.build(self._totals.entries(feed), number)
+        self.entries.build(self._stripped(self._totals.entries(feed)), number)
         self._finish()
 
     def apply(self, feed: DataFrame, tables: Tables, *, lenient: bool = False) -> None:
@@ -55,7 +56,7 @@ class BetTotals:
             self.build(feed, tables)
             return
         self.restate(tables, lenient=lenient)
-        with self.entries.changes(self._totals.entries(feed)) as changes:
+        with self.entries.changes(self._stripped(self._totals.entries(feed))) as changes:
             self.changes.replace(changes, number=self.table.following())
         self._finish()
 
@@ -88,6 +89,11 @@ class BetTotals:
     def _classified(self, tables: Tables) -> DataFrame:
         return self._totals.classified(tables, self.classes.read() if self.classes.has() else None)
 
+    def _stripped(self, entries: DataFrame) -> DataFrame:
+        """The entries without the details of bets whose whole hour has expired."""
+        since = self._horizon.kept().start
+        return entries if since is None else stripped(entries, floor_to(since, HOUR))
+
     def _finish(self) -> None:
         """Complete the last step whose cause has been stored."""
         totals, entries = self._totals, self.entries.table
@@ -104,7 +110,8 @@ class BetTotals:
                 whole = totals.movements(entries.read_last().withColumn("sign", F.lit(1)), self.classes.read())
                 self.table.replace(self._horizon.unexpired(whole), number=number)
             else:
-                self._move(totals.restatement(entries.read(), self.classes.read()), number)
+                unexpired = entries.read_between(*self._horizon.kept().hours)
+                self._move(totals.restatement(unexpired, self.classes.read()), number)
         self.view.update()
 
     def _move(self, movements: DataFrame, number: int) -> None:
@@ -126,14 +133,23 @@ class StoredSlotTotals(BetTotals):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, SlotTotals())
+        self._whole_since = Mark(spark, path, "whole_entries_since")
 
     def expire(self, as_of: datetime, retention: timedelta = RETENTION) -> None:
-        """Drop, for good, the totals that have reached the ``retention``. Only the hour of the cut is read.
+        """Drop, for good, the totals that have reached the ``retention``. Of them, only the hour of the cut is read.
 
-        The entries stay, or an old version that comes very late could pass for a new bet.
+        The entries of earlier hours lose their players, keys and amounts, each hour once. Their ids and versions stay,
+        or an old version that comes very late could pass for a new bet.
         """
         self._finish()
-        cut_hour = hour_at(self._horizon.advance(as_of, retention))
-        if hours := list(self.table.filled(last=cut_hour)):
+        cut = self._horizon.advance(as_of, retention)
+        cut_hour = hour_at(cut)
+        hours = list(self.table.filled(last=cut_hour))
+        still_whole = list(self.entries.table.filled(self._whole_since.number(), hour_at(cut - HOUR)))
+        if hours or still_whole:
             self.table.replace(self._horizon.unexpired(self.table.read([cut_hour])), hours)
             self.view.update()
+        if still_whole:
+            # Entries under a number that the totals lack would be taken for an unfinished build.
+            self.entries.rewrite(still_whole, self._stripped, self.table.last())
+        self._whole_since.set(cut_hour)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 
@@ -56,6 +56,11 @@ class CurrentBets:
         staying = self.table.read(hours).join(leaving.select(*BET_KEY), list(BET_KEY), "left_anti")
         self.table.replace(arriving.unionByName(staying), hours, number)
 
+    def rewrite(self, hours: Sequence[str], change: Callable[[DataFrame], DataFrame], number: int) -> None:
+        """Put the rows of a run of stored hours through a ``change`` that keeps their ids, versions and times."""
+        rows = change(self.table.read_between(int(hours[0]), int(hours[-1])).drop(BET_HOUR))
+        self.table.replace(rows.withColumn(BET_HOUR, utc_hour("created_at")), hours, number)
+
     def superseded(self) -> list[str]:
         """The folders that no longer hold current rows."""
         return self.table.superseded() + self._ids.table.superseded()

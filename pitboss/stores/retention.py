@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitboss.functions.clock import DAY, EPOCH, MICROSECOND, Span, step_at
+from pitboss.functions.clock import ALL_TIME, DAY, EPOCH, MICROSECOND, Span, step_at
 from pitboss.sources.files import Mark
 
 RETENTION = 8 * DAY
@@ -25,7 +25,12 @@ class Horizon:
         self._mark.set(cut)
         return EPOCH + cut * MICROSECOND
 
+    def kept(self) -> Span:
+        """The time after the horizon."""
+        cut = self._mark.number()
+        return ALL_TIME if cut is None else Span(EPOCH + (cut + 1) * MICROSECOND)
+
     def unexpired(self, rows: DataFrame) -> DataFrame:
         """The rows whose time is after the horizon."""
-        cut = self._mark.number()
-        return rows if cut is None else rows.where(Span(EPOCH + (cut + 1) * MICROSECOND).contains(self._time))
+        kept = self.kept()
+        return rows if kept == ALL_TIME else rows.where(kept.contains(self._time))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitboss.functions.clock import DAY, HOUR
 from pitboss.operators.versions import MAX_ID_RANGES
@@ -119,6 +120,54 @@ def test_nothing_that_comes_late_revives_an_expired_quarter_hour(spark, referenc
     ]
 
 
+def whole_entries(totals: StoredSlotTotals) -> dict[int, tuple[int, int]]:
+    """For each hour, how many entries still hold anything but id, version and time, and how many there are."""
+    details = "counts OR coalesce(game_id, wl_id, wl_user_id, currency, string(bet_eur), string(win_eur)) IS NOT NULL"
+    hours = totals.entries.table.read().groupBy("bet_hour").agg(F.count_if(F.expr(details)), F.count("*"))
+    return {hour: (whole, rows) for hour, whole, rows in hours.collect()}
+
+
+def test_expiry_strips_the_entries_of_each_hour_once_and_late_ones_as_they_come(spark, tmp_path, reference, slots):
+    def entries_written(as_of) -> dict:
+        written = rows_written(tmp_path, lambda: StoredSlotTotals(spark, str(tmp_path)).expire(as_of, retention=DAY))
+        return {place: rows for place, rows in written.items() if place.startswith("entries")}
+
+    assert entries_written(at("22:10")) == {"entries/bet_hour=2024020821": 5}
+    assert entries_written(at("22:59")) == {}
+    assert entries_written(at("23:00")) == {"entries/bet_hour=2024020822": 5}
+    slots.apply(feed_of(spark, slot=[bet(at("21:40", day=8)), updated(HISTORY[5], converted_win=1)]), reference)
+    kept = dict.fromkeys((2024020823, 2024020900, 2024020901, 2024020902), (5, 5))
+    assert whole_entries(slots) == {2024020821: (0, 6), 2024020822: (0, 5), **kept}
+
+
+def test_a_stripped_entry_bars_older_versions_and_gives_way_to_newer_ones(spark, tmp_path, reference):
+    misdated, totals = bet(at("01:00"), wl_user_id="misdated"), StoredSlotTotals(spark, str(tmp_path))
+    totals.build(feed_of(spark, slot=[FIRST, updated(misdated, created_at=FIRST["created_at"])]), reference)
+    totals.expire(at("23:00"), retention=DAY)
+    totals.apply(feed_of(spark, slot=[misdated, updated(FIRST, created_at=at("02:00"))]), reference)
+    assert rows_of(totals.read(), "bucket_start", "wl_user_id", "bet_eur", "actions") == [(at("02:00"), "a", 10, 1)]
+
+
+def test_an_expiry_that_stops_before_the_entries_is_finished_by_the_next(spark, reference, slots):
+    with stopping_before_commit(2), pytest.raises(Stopped):
+        slots.expire(at("22:30"), retention=DAY)
+    slots.apply(feed_of(spark, slot=[updated(LAST, converted_win=3)]), reference)
+    slots.expire(at("22:30"), retention=DAY)
+    slots.restate(reference)
+    assert whole_entries(slots)[2024020821] == (0, 5)
+    assert rows_of(slots.read().groupBy().sum("win_eur", "actions")) == [(3, 20)]
+
+
+def test_a_restatement_opens_no_entry_of_an_expired_hour(spark, tmp_path, reference, slots):
+    slots.apply(feed_of(spark, slot=[bet(at("23:50", day=8), currency="GEM")]), reference)
+    slots.expire(at("23:30"), retention=DAY)
+    for file in tmp_path.glob("entries/*/bet_hour=202402082[12]/*.parquet"):
+        file.write_text("Made up for the test: opening this file would fail.")
+    reclassified = reference | {"currencies": frame(spark, "currencies", [listed(symbol="GEM", is_fun=True)])}
+    StoredSlotTotals(spark, str(tmp_path)).restate(reclassified)
+    assert rows_of(slots.read().agg(F.min("bucket_start"), F.sum("actions"))) == [(at("00:15"), 15)]
+
+
 def test_a_stopped_update_is_finished_by_the_next_one_whatever_that_brings(spark, reference, slots):
     """The first two writes are the ranges of ids and the changes; the entries and the totals follow."""
     for stop in (3, 4):
