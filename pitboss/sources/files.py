@@ -90,9 +90,10 @@ class Folder:
             found.append((own, state))
         return tuple(sorted(found))
 
-    def matches(self, pattern: str) -> list[str]:
-        """The relative paths that match a glob pattern, in order."""
-        found = _paths_of(self._fs.globStatus(self._at(pattern)))
+    def matches(self, pattern: str, *others: str) -> list[str]:
+        """The relative paths that match a glob pattern, or one of some others of the same depth, in order."""
+        any_of = f"{{{','.join((pattern, *others))}}}" if others else pattern
+        found = _paths_of(self._fs.globStatus(self._at(any_of)))
         return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
 
     def last_name(self, pattern: str) -> str | None:

@@ -55,8 +55,8 @@ class Listing:
         return seen.newest | {value: max(edition, seen.newest.get(value, 0)) for value, edition in found.items()}
 
     def _listed(self, folder: Folder, editions: Collection[int] | None = None) -> dict[str, int]:
-        chosen = f"{EDITION}=*" if editions is None else ",".join(numbered(EDITION, each) for each in sorted(editions))
-        names = folder.matches(f"{{{chosen}}}/{self._partition_by}=*")
+        chosen = [f"{EDITION}=*"] if editions is None else [numbered(EDITION, edition) for edition in editions]
+        names = folder.matches(*(f"{edition}/{self._partition_by}=*" for edition in chosen))
         return {value_of(name): int(value_of(name.partition("/")[0])) for name in names}
 
 

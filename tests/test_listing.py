@@ -42,8 +42,8 @@ def editions_opened(action: Callable[[], object]) -> list[int]:
     """The editions whose content the action lists."""
     matches, names = Folder.matches, []
 
-    def recorded(folder: Folder, pattern: str) -> list[str]:
-        found = matches(folder, pattern)
+    def recorded(folder: Folder, *patterns: str) -> list[str]:
+        found = matches(folder, *patterns)
         names.extend(found)
         return found
 
