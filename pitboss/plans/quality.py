@@ -10,6 +10,7 @@ from pitboss.functions.clock import utc_day
 from pitboss.operators import quality, schedule
 from pitboss.operators.bets import real_money
 from pitboss.operators.dimensions import exclude_test_casinos
+from pitboss.operators.locality import in_id_ranges
 from pitboss.operators.versions import current_bets
 from pitboss.plans import rules
 from pitboss.plans.defaults import AS_OF, SETTINGS, UNTIL
@@ -178,7 +179,7 @@ def ggr_report(
     the member ``''``, so every dimension adds up to the total, except for its exact distinct ``players``.
     """
     data = Inputs(spark, data_dir, feed_dir=feed_dir)
-    settled = real_money(current_bets(data.feed()), data["casinos"], data["currencies"])
+    settled = real_money(current_bets(in_id_ranges(data.feed())), data["casinos"], data["currencies"])
     names = ("casino", "game", "country", "currency")
     report = quality.attributed_revenue(settled, dict(zip(names, quality.built_in_checks(names, data))))
     return Editions(spark, out_dir or scratch_dir(spark, "ggr_report"), "bet_day").overwrite(report)
