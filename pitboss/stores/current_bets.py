@@ -53,7 +53,8 @@ class CurrentBets:
             arrivals, _ = run_together(self._spark, partial(tables.enter_context, staged(highest)), self._cover_ids)
             wanted = id_ranges(arrivals, BET_HOUR, "feed")
             hours = self.table.read(self._ids.partitions(wanted))
-            yield signed_changes(hours.where(may_lie_in(wanted)), arrivals)
+            compared = self._bulk_changes if is_bulky(hours.unionByName(arrivals)) else signed_changes
+            yield compared(hours.where(may_lie_in(wanted)), arrivals)
 
     def apply(self, changes: DataFrame, number: int | None = None) -> None:
         """Make stored ``changes``. Only hours that gain or lose a row are rewritten, and all of them in one step."""
@@ -78,6 +79,13 @@ class CurrentBets:
         """The folders that no longer hold current rows."""
         return self.table.superseded() + self._ids.table.superseded()
 
+    def _bulk_changes(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+        """The ``signed_changes``, for which only the rows that may have a counterpart are shuffled."""
+        is_new = F.col("mongo_id").isNotNull() & (F.col("mongo_id") > self._ids.highest())
+        late = arrivals.where(~is_new)
+        rivals, _ = sifted(stored, late)
+        return _gathered(signed_changes(rivals, late)).unionByName(arrivals.where(is_new).withColumn("sign", F.lit(1)))
+
     def _cover_ids(self) -> None:
         first = self._ids.table.following()
         if self.table.has(first):

@@ -32,6 +32,10 @@ class IdRanges:
         widest = ranges.groupBy(*self._keys).agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
         self.table.replace(widest.coalesce(1), number=number)
 
+    def highest(self) -> str:
+        """An id that none in the table exceeds."""
+        return self.table.read().agg(F.max("highest")).first()[0] or ""
+
     def partitions(self, wanted: Sequence[IdRange]) -> list:
         """The partitions whose ids reach into any of the wanted ranges, and none that merely lie between two."""
         ranges = F.from_json(F.lit(json.dumps(wanted)), "array<array<string>>")
