@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitboss.functions.clock import ALL_TIME, Span, step_from
+from pitboss.operators.locality import in_id_ranges
 
 # The id comes first because Spark sorts fastest when the leading column already tells most rows apart.
 BET_KEY = ("mongo_id", "feed")
@@ -102,7 +103,15 @@ def _with_rivals(feed: DataFrame, span: Span, nearby: DataFrame | None, *keep: s
 
 
 def current_bets_with_versions(feed: DataFrame) -> DataFrame:
-    """The current row of every bet, with the number of distinct ``versions`` that it has had."""
+    """The current row of every bet, with the number of distinct ``versions`` that it has had.
+
+    A feed that can be dealt ``in_id_ranges`` needs one sort after that. Any other is combined before its shuffle.
+    """
+    if (ranged := in_id_ranges(feed)) is not feed:
+        oldest_first = Window.partitionBy(*BET_KEY).orderBy("row_version")
+        ranks = {"versions": F.dense_rank().over(oldest_first), "has_next": F.lead(F.lit(True)).over(oldest_first)}
+        newest = ranged.withColumns(ranks).where("has_next IS NULL")
+        return newest.select(*feed.columns, F.col("versions").cast("long"))
     newest = F.max_by(F.struct(*(name for name in feed.columns if name not in BET_KEY)), "row_version")
     counted = count_versions(feed, BET_KEY, newest.alias("newest"))
     return counted.select(*BET_KEY, "newest.*", "versions").select(*feed.columns, "versions")
