@@ -73,7 +73,7 @@ class CurrentBets:
         """Put the rows of a run of stored hours through a ``change`` that keeps their ids, versions and times."""
         stored = self.table.read_between(int(hours[0]), int(hours[-1]))
         rows = change(stored.drop(BET_HOUR)).withColumn(BET_HOUR, utc_hour("created_at"))
-        self.table.replace(_gathered(rows), hours, number)
+        self.table.replace(rows if is_bulky(stored) else _gathered(rows), hours, number)
 
     def superseded(self) -> list[str]:
         """The folders that no longer hold current rows."""
