@@ -17,6 +17,7 @@ from pitboss.operators.dimensions import (
     mark_fun_currencies,
     mark_test_casinos,
 )
+from pitboss.operators.locality import in_id_ranges
 from pitboss.operators.versions import BET_KEY, count_versions
 
 # Slot actions without a stake are bonus steps and the like; every live row is a bet.
@@ -80,7 +81,7 @@ def revisions(feed: DataFrame, casinos: DataFrame, currencies: DataFrame) -> Dat
         return F.max_by(F.when(is_real, F.col(amount)).otherwise(0), "row_version") - F.min_by(amount, settled_version)
 
     per_bet = (
-        with_outcome(feed, casinos, currencies)
+        in_id_ranges(with_outcome(feed, casinos, currencies))
         .groupBy(*BET_KEY)
         .agg(
             utc_day(F.min_by("created_at", settled_version)).alias("bet_day"),
