@@ -22,6 +22,7 @@ from pitboss.functions.clock import (
     utc_day,
 )
 from pitboss.functions.ratios import percent
+from pitboss.operators.locality import in_id_ranges
 from pitboss.operators.sliding import each_step
 
 # Quantile summaries of this accuracy are off by at most one row in 2,000.
@@ -70,7 +71,8 @@ def late_rows(feed: DataFrame, slacks: Sequence[int]) -> DataFrame:
     ``missed_bets`` of which no row came in time."""
     delay = seconds_between(truncate("created_at", MINUTE), "synced_at") - 60
     per_bet = (
-        feed.withColumn("delay_s", delay)
+        in_id_ranges(feed)
+        .withColumn("delay_s", delay)
         .groupBy("feed", utc_day("created_at").alias("event_day"), "mongo_id")
         .agg(F.count("*").alias("records"), *(F.expr(f"count_if(delay_s > {60 * n}) AS late_{n}") for n in slacks))
     )
