@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from itertools import batched
 from operator import itemgetter
 
@@ -60,19 +61,23 @@ def in_id_ranges(feed: DataFrame, *, if_rising: bool = False) -> DataFrame:
     return feed.repartitionByRange(tasks, "mongo_id")
 
 
-def is_bulky(stored: DataFrame) -> bool:
-    """Whether stored rows are more than one task's share, and lie in files that need no merging."""
+def is_bulky(stored: DataFrame, partitions: int = 0) -> bool:
+    """Whether stored rows are more than one task's share, and lie in files that need no merging.
+
+    Each of so many ``partitions`` needs a file however few rows it has.
+    """
     count = stored.count()
-    return count > ROWS_PER_TASK and count >= MIN_ROWS_PER_FILE * len(stored.inputFiles())
+    return count > ROWS_PER_TASK and count >= MIN_ROWS_PER_FILE * (len(stored.inputFiles()) - partitions)
 
 
-def sifted(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have the id of a ``wanted`` row, and those that surely do not. Neither part is shuffled.
+def sifted(rows: DataFrame, wanted: DataFrame, key: Sequence[str] = ("mongo_id",)) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have the ``key`` of a ``wanted`` row, and those that surely do not. Neither part is shuffled.
 
-    What is broadcast is a Bloom filter of bounded size. The more ids it holds, the more rows the first part gets.
+    What is broadcast is a Bloom filter of bounded size. The more keys it holds, the more rows the first part gets.
     """
-    word = F.expr(f"pmod(xxhash64(mongo_id), {_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(mongo_id), {at}) & 63))" for at in (40, 48, 56)))
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 48, 56)))
     words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     tested = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
     may_be_wanted = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)

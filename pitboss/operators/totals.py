@@ -101,10 +101,10 @@ class SlotTotals(Totals):
     partition = "bet_hour"
     schema = schemas.SLOT_TOTALS
 
-    def entries(self, feed: DataFrame) -> DataFrame:
+    def entries(self, feed: DataFrame, *keep: str) -> DataFrame:
         amounts = ("converted_bet AS bet_eur", "converted_win AS win_eur")
         counts = f"({IS_SETTLED} AND {IS_PAID_FOR}) IS TRUE AS counts"
-        return feed.where("feed = 'slot'").selectExpr(*_VERSION, *self.key[1:], "currency", *amounts, counts)
+        return feed.where("feed = 'slot'").selectExpr(*_VERSION, *self.key[1:], "currency", *amounts, counts, *keep)
 
     def keyed(self, entries: DataFrame) -> DataFrame:
         real_money = entries.where("NOT is_test AND NOT is_fun")

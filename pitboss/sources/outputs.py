@@ -220,16 +220,19 @@ class Editions(_NumberedFolders):
         """The rows of the last edition alone."""
         return self._read(self._last_path())
 
-    def replace(self, rows: DataFrame, values: Iterable[object] | None = None, number: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, values: Iterable[object] | None = None, number: int | None = None, *, gather: bool = True
+    ) -> None:
         """Put the rows in the place of the whole table, or of some partitions.
 
-        A stream passes its batch's ``number``, so that repeating the batch changes nothing.
+        A stream passes its batch's ``number``, so that repeating the batch changes nothing. For ``gather``, see
+        ``append``.
         """
         following = self.following()
         if values is None:
             values = self.newest() if self._partitions else ()
         if number is None or number >= following:
-            self._write(rows, number or following, values)
+            self._write(rows, number or following, values, gather)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back from it."""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from pitboss.functions.clock import ALL_TIME, HOUR, Span, floor_to, hour_at
 from pitboss.isolation import postponable
+from pitboss.operators.bets import IS_BET
 from pitboss.operators.dimensions import Tables
+from pitboss.operators.locality import is_bulky, sifted
 from pitboss.operators.totals import DailyCounts, SlotTotals, Totals, stripped
 from pitboss.session import run_together, staged
 from pitboss.sources.catalog import View
@@ -41,10 +43,7 @@ class BetTotals:
 
     def build(self, feed: DataFrame, tables: Tables) -> None:
         """Replace whatever is stored by the totals of the feed."""
-        self._finish()
-        number = max(self.table.following(), self.classes.following())
-        self.classes.replace(self._classified(tables), number=number)
-        self.entries.build(self._stripped(self._totals.entries(feed)), number)
+        self._begin_build(self._totals.entries(feed), tables)
         self._finish()
 
     def apply(self, feed: DataFrame, tables: Tables, *, lenient: bool = False) -> None:
@@ -86,6 +85,13 @@ class BetTotals:
         tables = (self.table, self.entries, self.changes, self.classes)
         return [folder for table in tables for folder in table.superseded()]
 
+    def _begin_build(self, versions: DataFrame, tables: Tables, resolved: DataFrame | None = None) -> None:
+        """Store the classes and the entries of a build."""
+        self._finish()
+        number = max(self.table.following(), self.classes.following())
+        self.classes.replace(self._classified(tables), number=number)
+        self.entries.build(self._stripped(versions), number, resolved)
+
     def _classified(self, tables: Tables) -> DataFrame:
         return self._totals.classified(tables, self.classes.read() if self.classes.has() else None)
 
@@ -115,10 +121,20 @@ class BetTotals:
         self.view.update()
 
     def _move(self, movements: DataFrame, number: int) -> None:
-        """Add movements to the totals. Only the partitions in which something moves are read and rewritten."""
+        """Add movements to the totals. Only the partitions in which something moves are read and rewritten.
+
+        In bulk, the totals that stay as they are there are copied rather than shuffled.
+        """
+        totals = self._totals
         with staged(self._horizon.unexpired(movements)) as kept:
             touched = touched_partitions(self.table, kept)
-            self.table.replace(self._totals.moved(self.table.read(touched), kept), touched, number)
+            stored = self.table.read(touched)
+            if is_bulky(stored, len(touched)):
+                doubtful, untouched = sifted(stored, kept, totals.key[1:])
+                moved = totals.moved(doubtful, kept).hint("rebalance", totals.partition)
+                self.table.replace(untouched.unionByName(moved), touched, number, gather=False)
+            else:
+                self.table.replace(totals.moved(stored, kept), touched, number)
 
 
 class StoredDailyCounts(BetTotals):
@@ -135,6 +151,23 @@ class StoredSlotTotals(BetTotals):
         super().__init__(spark, path, SlotTotals())
         self._whole_since = Mark(spark, path, "whole_entries_since")
 
+    def build_with(self, daily: StoredDailyCounts, feed: DataFrame, tables: Tables) -> None:
+        """``build`` these totals and the daily counts, finding the current version of each slot bet only once.
+
+        The daily entries of slot bets are copied from the slot entries, unless expiry strips some of those.
+        """
+        if self._horizon.kept().start is not None:
+            run_together(self._spark, *(partial(store.build, feed, tables) for store in (self, daily)))
+            return
+        self._begin_build(SlotTotals().entries(feed, f"{IS_BET} AS is_bet"), tables)
+        slot_bets = self.entries.table.read_last().withColumn("counts", F.col("is_bet"))
+
+        def build_daily() -> None:
+            daily._begin_build(DailyCounts().entries(feed.where("feed != 'slot'")), tables, slot_bets)
+            daily._finish()
+
+        run_together(self._spark, self._finish, build_daily)
+
     def expire(self, as_of: datetime, retention: timedelta = RETENTION) -> None:
         """Drop, for good, the totals that have reached the ``retention``. Of them, only the hour of the cut is read.
 

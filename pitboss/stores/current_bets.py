@@ -32,9 +32,13 @@ class CurrentBets:
         self._ids = IdRanges(spark, path, BET_HOUR)
         self._spark = spark
 
-    def build(self, versions: DataFrame, number: int | None = None) -> None:
-        """Make the highest version of each bet the whole table."""
-        self.table.replace(_highest(versions), number=number)
+    def build(self, versions: DataFrame, number: int | None = None, resolved: DataFrame | None = None) -> None:
+        """Make the highest version of each bet the whole table.
+
+        Further bets that another such table has ``resolved`` are copied from there, without a shuffle.
+        """
+        rows = _highest(versions)
+        self.table.replace(rows if resolved is None else rows.unionByName(resolved.select(rows.columns)), number=number)
 
     def upsert(self, versions: DataFrame) -> None:
         """Store each bet's row, unless a version at least as high is there already."""

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
+from pitboss.functions.clock import DAY, Span
+from pitboss.operators import locality
 from pitboss.plans import rollups, rollups_sql
 from pitboss.sources.dataset import Dataset
+from pitboss.stores import current_bets
 from pitboss.stores.bet_totals import StoredDailyCounts, StoredSlotTotals
 from tests.bulk.plans import BY_ID_RANGE, shuffles
 from tests.support.compare import assert_matches_sql
-from tests.support.tables import frame, listed
+from tests.support.stops import repeated_through_stops
+from tests.support.tables import at, frame, listed
 
 
 def test_building_and_restating_shuffles_each_stores_bets_once(spark, bulk_dir, tmp_path, written):
@@ -22,3 +28,48 @@ def test_building_and_restating_shuffles_each_stores_bets_once(spark, bulk_dir,
     assert [shuffles(plan) for plan in written["slots/entries"] + written["daily/entries"]] == [[BY_ID_RANGE]] * 2
     assert_matches_sql(slots.read(), bulk_dir, rollups_sql.SLOT_GGR_ROLLUP)
     assert_matches_sql(daily.read(), bulk_dir, rollups_sql.DAILY_ROLLUP)
+
+
+def test_building_both_stores_takes_the_daily_entries_of_slot_bets_from_the_slot_entries(spark, bulk_dir, tmp_path):
+    data, sources = Dataset(spark, bulk_dir), []
+    slots, daily = StoredSlotTotals(spark, f"{tmp_path}/slots"), StoredDailyCounts(spark, f"{tmp_path}/daily")
+
+    def counted(versions, **options):
+        sources.append(versions.count())
+        return locality.in_id_ranges(versions, **options)
+
+    with mock.patch.object(current_bets, "in_id_ranges", counted):
+        slots.build_with(daily, data.feed(), data)
+    assert sum(sources) == data.feed().count()
+    assert_matches_sql(slots.read(), bulk_dir, rollups_sql.SLOT_GGR_ROLLUP)
+    assert_matches_sql(daily.read(), bulk_dir, rollups_sql.DAILY_ROLLUP)
+
+
+def test_stores_built_together_through_stops_take_later_versions(spark, bulk_dir, tmp_path):
+    def stores():
+        return StoredSlotTotals(spark, f"{tmp_path}/slots"), StoredDailyCounts(spark, f"{tmp_path}/daily")
+
+    data, is_late = Dataset(spark, bulk_dir), Span(at("00:30")).contains("synced_at")
+    repeated_through_stops(lambda: StoredSlotTotals.build_with(*stores(), data.feed().where(~is_late), data))
+    for store, sql in zip(stores(), (rollups_sql.SLOT_GGR_ROLLUP, rollups_sql.DAILY_ROLLUP)):
+        store.apply(data.feed().where(is_late), data)
+        assert_matches_sql(store.read(), bulk_dir, sql)
+
+
+def test_daily_counts_built_with_expired_slot_totals_keep_all_history(spark, bulk_dir, tmp_path):
+    data = Dataset(spark, bulk_dir)
+    slots, daily = StoredSlotTotals(spark, f"{tmp_path}/slots"), StoredDailyCounts(spark, f"{tmp_path}/daily")
+    slots.expire(at("00:10", day=10), DAY)
+    slots.build_with(daily, data.feed(), data)
+    assert_matches_sql(daily.read(), bulk_dir, rollups_sql.DAILY_ROLLUP)
+
+
+def test_a_restatement_copies_the_totals_that_stay(spark, bulk_dir, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(locality, "ROWS_PER_TASK", 10)
+    data, slots = Dataset(spark, bulk_dir), StoredSlotTotals(spark, f"{tmp_path}/slots")
+    casinos = frame(spark, "casinos", [listed(wl_id="other", is_test=True)])
+    slots.build(data.feed(), {"casinos": casinos, "currencies": data["currencies"]})
+    slots.restate(data)
+    after_the_union, _, parts = written["slots"][-1].partition("Union")
+    assert parts and "Exchange" not in after_the_union
+    assert_matches_sql(slots.read(), bulk_dir, rollups_sql.SLOT_GGR_ROLLUP)
