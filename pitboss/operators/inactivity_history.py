@@ -119,7 +119,7 @@ def _silences(slices: DataFrame, rule: InactivityRule) -> DataFrame:
     shares = (share(window, days_ago * day, **{total: "bets"}) for days_ago, total in enumerate(windows))
     day_before = share(day, window, day_bets="bets", live_bets="if(feed = 'live', bets, 0)")
     return (
-        sliding_totals(slices, ["game_id"], day_before, *shares)
+        sliding_totals(slices, ["game_id"], day_before, *shares, combine=True)
         .where(f"{windows[0]} = 0 AND day_bets > 0")
         .withColumns({"game_type": F.expr("if(live_bets > 0, 'live', 'slot')"), "earlier": F.array(*windows[1:])})
     )

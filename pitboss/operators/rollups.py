@@ -19,6 +19,9 @@ CELL_KEY = ("minute_start", "feed", "game_id", "wl_id")
 # it the standard error is 0.2%, so a count is as good as never 1% off.
 SKETCH_LG_SIZE = 18
 
+# A key's bulk ends with the last arrival that has at least this share of the bets of its largest one.
+_BULK_SHARE = 1 / 16
+
 
 def minute_and_arrival() -> dict[str, Column]:
     """A feed row's ``minute_start``, and ``arrived_by``: the first full minute at which it was there."""
@@ -78,11 +81,32 @@ def count_cells(cells: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def count_as_known(cells: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per key and ``known_from``, the distinct ``bets`` that no cell known earlier holds. Keys should span minutes."""
+    """Per key and ``known_from``, the distinct ``bets`` that no cell known earlier holds. Keys should span minutes.
+
+    A running union costs its whole size at every arrival, and busier keys also have more late arrivals. So those after
+    a key's bulk get a union of their own, which starts from just the bets that they share with the bulk.
+    """
     arrivals = cells.groupBy(*keys, "known_from").agg(merged_sketch("bet_sketch").alias("bet_sketch"))
-    in_order = Window.partitionBy(*arrivals.columns[:-2]).orderBy("known_from")
-    so_far = arrivals.withColumn("bets", F.theta_sketch_estimate(merged_sketch("bet_sketch").over(in_order)))
-    return so_far.drop("bet_sketch").withColumn("bets", F.col("bets") - F.lag("bets", default=0).over(in_order))
+    names, sketch, is_late = arrivals.columns[:-2], F.col("bet_sketch"), F.col("is_late")
+    arrivals = _with_lateness(arrivals, names)
+    in_both = F.theta_intersection(merged_sketch(F.when(~is_late, sketch)), merged_sketch(F.when(is_late, sketch)))
+    starts = arrivals.groupBy(*names).agg(in_both.alias("bet_sketch"), F.bool_or(is_late).alias("is_late"))
+    parts = arrivals.unionByName(starts.where(is_late).withColumn("is_start", F.lit(True)), allowMissingColumns=True)
+    in_order = Window.partitionBy(*names, "is_late").orderBy("known_from")
+    return (
+        parts.withColumn("bets", F.theta_sketch_estimate(merged_sketch(sketch).over(in_order)))
+        .withColumn("bets", F.col("bets") - F.lag("bets", default=0).over(in_order))
+        .where("is_start IS NULL")
+        .select(*names, "known_from", "bets")
+    )
+
+
+def _with_lateness(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add whether each arrival ``is_late``, that is after the bulk of its key."""
+    whole_key, size = Window.partitionBy(*keys), F.theta_sketch_estimate("bet_sketch")
+    sized = arrivals.withColumn("is_large", size >= F.max(size).over(whole_key) * _BULK_SHARE)
+    bulk_end = F.max(F.expr("if(is_large, known_from, NULL)")).over(whole_key)
+    return sized.withColumn("is_late", (F.col("known_from") > bulk_end).eqNullSafe(True)).drop("is_large")
 
 
 def bets_by_day_and_overall(cells: DataFrame) -> DataFrame:

@@ -142,6 +142,12 @@ def score(totals: DataFrame, rule: RtpRule) -> DataFrame:
     )
 
 
+def can_breach(rule: RtpRule) -> Column:
+    """Whether a row of ``with_rtp`` meets all that breaching the rule's target takes and that needs no players."""
+    stake, actions = (F.col(gate) >= minimum(rule, gate) for gate in ("bet_eur", "actions"))
+    return stake & actions & (F.col("rtp_raw_pct") > _limits(rule, False)["threshold_pct"])
+
+
 @lru_cache
 def _limits(rule: RtpRule, own_targets: bool) -> dict[str, Column]:
     target = F.col("target_rtp_pct") if own_targets else F.lit(float(rule.target_pct))

@@ -23,6 +23,9 @@ PLAYER_IN_GAME = (*reversed(PLAYER_KEY), *GAME_KEY)
 
 _TOTALS = ("steps_played", *MEASURES)
 
+# Spark cannot foresee how few buckets are wanted, and would shuffle all play to pick them out.
+_MAX_BROADCAST_BUCKETS = 500_000
+
 
 def step_totals(play: DataFrame, keys: Sequence[str], grain: timedelta) -> DataFrame:
     """Play summed per key and ``step``."""
@@ -75,13 +78,38 @@ def scores_at_ticks(play: DataFrame, rule: RtpRule, first: int, last: int) -> Da
 
     Each row of play counts only at the ticks from ``known_from`` through ``known_to``; null leaves that side open.
     """
+    players = _known_stretches(play, PLAYER_IN_GAME, rule, first, last)
+    return rtp.score(_game_totals(players, rule.every, first, last), rule).withColumnRenamed("window_end", "eval_ts")
+
+
+def overpaying_ticks(play: DataFrame, rule: RtpRule, first: int, last: int) -> DataFrame:
+    """The games, windows and ticks (``step``) of ``scores_at_ticks`` that can breach, found from game totals alone.
+
+    Taking out the top winner never raises RTP, so these are the ones over the threshold with every winner in them.
+    """
+    games = rtp.with_rtp(_known_stretches(play, GAME_KEY, rule, first, last).withColumn("top_net_win_eur", F.lit(0)))
+    return each_step(games.where(rtp.can_breach(rule))).select(*WINDOW_KEY, "step")
+
+
+def scores_of(ticks: DataFrame, play: DataFrame, rule: RtpRule, first: int, last: int) -> DataFrame:
+    """``scores_at_ticks`` for some games, windows and ticks (``step``). Only the play in those windows is shuffled."""
+    end = F.floor(F.col("step") / (rule.bucket // rule.every))
+    width = rtp.per_window(rule, lambda window: rule.lengths[window.label] // rule.bucket)
+    buckets = ticks.select(*GAME_KEY, F.explode(F.sequence(end - width, end - 1)).alias("bucket")).distinct()
+    if buckets.count() <= _MAX_BROADCAST_BUCKETS:
+        buckets = F.broadcast(buckets)
+    play = play.withColumn("bucket", step_of("played_at", rule.bucket))
+    scores = scores_at_ticks(play.join(buckets, buckets.columns, "left_semi"), rule, first, last)
+    return scores.join(ticks, [*WINDOW_KEY, "step"], "left_semi")
+
+
+def _known_stretches(play: DataFrame, keys: Sequence[str], rule: RtpRule, first: int, last: int) -> DataFrame:
+    """The known play per key, window and stretch of ticks. It is dealt by key before it is repeated per window."""
     ticks = rule.bucket // rule.every
     start = f"greatest((step + 1) * {ticks}, known_from, {first})"
     end = f"least((step + width + 1) * {ticks} - 1, known_to, {last})"
-    steps = step_totals(play, (*PLAYER_IN_GAME, "known_from", "known_to"), rule.bucket)
-    counted = _per_window(steps, rule.lengths, rule.bucket).where(f"{start} <= {end}")
-    totals = _game_totals(_stretches(counted, PLAYER_IN_GAME, start, end), rule.every, first, last)
-    return rtp.score(totals, rule).withColumnRenamed("window_end", "eval_ts")
+    steps = step_totals(play, (*keys, "known_from", "known_to"), rule.bucket).repartition(*keys)
+    return _stretches(_per_window(steps, rule.lengths, rule.bucket).where(f"{start} <= {end}"), keys, start, end)
 
 
 def _game_totals(players: DataFrame, grain: timedelta, first: int | None, last: int) -> DataFrame:

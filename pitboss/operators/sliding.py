@@ -26,11 +26,12 @@ class Share(NamedTuple):
     amounts: Mapping[str, str]
 
 
-def sliding_totals(rows: DataFrame, keys: Sequence[str], *shares: Share) -> DataFrame:
+def sliding_totals(rows: DataFrame, keys: Sequence[str], *shares: Share, combine: bool = False) -> DataFrame:
     """The totals per key, one row per stretch (``first_step`` to ``last_step``) over which they hold.
 
     Stretches reach from a key's first share to its last, so some have totals of zero. Filter them and
-    then call ``each_step``.
+    then call ``each_step``. With ``combine``, a key's changes are summed per step before one task gets them all,
+    which is for rows that are split further than by step.
     """
     totals = list(dict.fromkeys(name for share in shares for name in share.amounts))
 
@@ -46,17 +47,15 @@ def sliding_totals(rows: DataFrame, keys: Sequence[str], *shares: Share) -> Data
         changes.append(per_change(name, ((amount, f"-({amount})") for amount in amounts)))
     in_order = Window.partitionBy(*keys).orderBy("first_step")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        rows.withColumn("change", F.expr(f"explode(sequence(0, {2 * len(shares) - 1}))"))
-        .selectExpr(*keys, *changes)
-        .select(
-            *keys,
-            "first_step",
-            (F.lead("first_step").over(in_order) - 1).alias("last_step"),
-            *(F.sum(name).over(so_far).alias(name) for name in totals),
-        )
-        .where("first_step <= last_step")
-    )
+    rows = rows.withColumn("change", F.expr(f"explode(sequence(0, {2 * len(shares) - 1}))")).selectExpr(*keys, *changes)
+    if combine:
+        rows = rows.groupBy(*keys, "first_step").agg(*(F.sum(name).alias(name) for name in totals))
+    return rows.select(
+        *keys,
+        "first_step",
+        (F.lead("first_step").over(in_order) - 1).alias("last_step"),
+        *(F.sum(name).over(so_far).alias(name) for name in totals),
+    ).where("first_step <= last_step")
 
 
 def each_step(stretches: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:

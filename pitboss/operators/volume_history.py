@@ -45,6 +45,7 @@ def counts_at_ticks(cells: DataFrame, rule: VolumeRule, first: int, last: int) -
         SERIES_KEY,
         while_judging(0, 0, "cur_bets"),
         while_judging(rule.gap // rule.bucket + 1, baseline_reach(rule), "base_bets"),
+        combine=True,
     )
     ticks = each_step(stretches.where(volume.is_judged(rule)), first, last)
     return ticks.withColumn("eval_ts", step_start(F.col("step"), rule.every))

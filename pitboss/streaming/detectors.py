@@ -17,19 +17,33 @@ from pyspark.sql import functions as F
 from pitboss import rulebook
 from pitboss.functions.clock import DAY, Span, floor_to, instant, step_at, step_from, step_start, utc_day
 from pitboss.isolation import attempt
-from pitboss.operators import inactivity, inactivity_history, quality, rollups, rtp, rtp_history, volume, volume_history
+from pitboss.operators import (
+    inactivity,
+    inactivity_history,
+    locality,
+    quality,
+    rollups,
+    rtp,
+    rtp_history,
+    volume,
+    volume_history,
+)
 from pitboss.operators.bets import bet_rows, real_money
 from pitboss.operators.dimensions import exclude_test_casinos, with_game_name
 from pitboss.operators.versions import tenures
 from pitboss.rulebook import AlertRule
-from pitboss.session import run_together
+from pitboss.session import materialize, run_together, staged
 from pitboss.settings import Settings
 from pitboss.sources.dataset import EVENT_DAY, Dataset
 from pitboss.sources.outputs import Editions
 from pitboss.sources.schemas import EVALUATION_LOG, combined_schema
+from pitboss.stores.backlog import Backlog
 from pitboss.stores.minute_rollup import MinuteRollup
 from pitboss.stores.retention import RETENTION
 
+# What the RTP rule needs of a live bet.
+_PLAY_COLUMNS = ("game_id", *rtp.PLAYER_KEY, "created_at", "converted_bet", "converted_win")
+
 
 class Ticks(NamedTuple):
     """The ticks of a schedule from ``first`` through ``last``."""
@@ -52,7 +66,7 @@ class Detectors:
     def __init__(self, data: Dataset, path: str, settings: Settings) -> None:
         self.rollup = MinuteRollup(data.spark, f"{path}/minute_rollup")
         self._live_rows = Editions(data.spark, f"{path}/live_rows", EVENT_DAY)
-        self._checked_values = Editions(data.spark, f"{path}/checked_values")
+        self._checked_values = Backlog(data.spark, f"{path}/checked_values", "created_at")
         self._coverage = Editions(data.spark, f"{path}/coverage")
         self._data, self._settings = data, settings
 
@@ -66,17 +80,16 @@ class Detectors:
         bets = bet_rows(feed).withColumns(rollups.minute_and_arrival())
         values = quality.values_in_time(feed, settings.quality)
         coverage = inactivity_history.coverage(bets, settings.inactivity)
-        if self._checked_values.has():
-            values = values.unionByName(self._checked_values.read())
         if self._coverage.has():
             coverage = coverage.unionByName(self._coverage.read()).agg(*(F.min(c).alias(c) for c in coverage.columns))
-        unchecked = Span(quality.window_at(evaluated_through, settings.quality).start).contains("created_at")
+        unchecked_from = quality.window_at(evaluated_through, settings.quality).start
         live = feed.where("feed = 'live'").withColumn(EVENT_DAY, utc_day("created_at"))
+        gather = feed.count() <= locality.ROWS_PER_TASK
         run_together(
             self._data.spark,
-            partial(self.rollup.add, rollups.minute_cells(bets, F.col("arrived_by"))),
-            partial(self._live_rows.append, live),
-            partial(self._checked_values.replace, values.where(unchecked), number=batch_id),
+            partial(self.rollup.add, rollups.minute_cells(bets, F.col("arrived_by")), gather=gather),
+            partial(self._live_rows.append, live, gather=gather),
+            partial(self._checked_values.add, values, batch_id, unchecked_from),
             partial(self._coverage.replace, coverage, number=batch_id),
         )
 
@@ -141,8 +154,11 @@ class Detectors:
         stored = self._live_rows.read()
         versions = tenures(stored, span, rule.every, stored.where(span.touches_day(EVENT_DAY)))
         live = real_money(versions, data["casinos"], data["currencies"])
-        play = rtp.combined_play(data.slot_ggr().where(span.contains("bucket_start")), live, "known_from", "known_to")
-        scores = rtp_history.scores_at_ticks(play, rule, **ticks.steps)
+        slots, known = data.slot_ggr().where(span.contains("bucket_start")), ("known_from", "known_to")
+        with staged(live.select(*_PLAY_COLUMNS, *known)) as resolved:
+            play = rtp.combined_play(slots, resolved, *known)
+            overpaying = materialize(rtp_history.overpaying_ticks(play, rule, **ticks.steps))
+            scores = materialize(rtp_history.scores_of(overpaying, play, rule, **ticks.steps))
         frame = rtp.label_breaches(scores, data["game_names"], rule, "eval_ts")
         return frame.withColumnRenamed("rtp_actual_pct", "sample_value")
 
